@@ -1,80 +1,51 @@
-"""Track records for forecasting. A day's record uses only earlier days, so nothing leaks from the future.
+"""Track records for forecasting. A day's record uses only earlier days, so nothing leaks from the future."""
 
-Rows are summed per day before any window is applied, so a window never holds more rows than the
-calendar has days, however many rows one player or team has.
-"""
-
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from dataclasses import dataclass
+from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchmart.analytics.archive import distinct_facts, team_matches
 from matchmart.functions.aggregates import or_zero
-from matchmart.settings import FULL_APPEARANCE_MINUTES
-
-# How many earlier match days each average looks back over; None is all of them.
-PLAYER_SPANS = {"last": 1, "recent": 3, "form": 8, "season": None}
-TEAM_SPANS = {"season": None}
-
-# Typical values per match. An average starts from these and moves off as evidence comes in.
-PLAYER_PRIORS = {"points": 2.0, "minutes": 45.0, "hour": 0.45, "appeared": 0.7, "xgi": 0.1}
-TEAM_PRIORS = {"xgf": 1.4, "xga": 1.4, "gf": 1.4, "ga": 1.4}
 
-PLAYER_RECORD = [f"{span}_{figure}" for span in PLAYER_SPANS for figure in PLAYER_PRIORS]
-TEAM_RECORD = [f"{span}_{figure}" for span in TEAM_SPANS for figure in TEAM_PRIORS]
 
+@dataclass(frozen=True)
+class TrackRecord:
+    """Averages of some figures over a player's or team's earlier match days.
 
-def track_records(
-    rows: DataFrame, key: str, priors: Mapping[str, float], spans: Mapping[str, int | None], prior_weight: float
-) -> DataFrame:
-    """Per `key` and `day`, the average of each figure over earlier days, as `<span>_<figure>`.
-
-    Null figures are skipped. Each prior counts like `prior_weight` rows.
+    `priors` names the figures and gives each a typical value, which counts like `prior_weight`
+    rows and so stands in where there is little history. `spans` says how many days each average
+    looks back over, with None for all of them.
     """
-    daily = rows.groupBy(key, "day").agg(
-        *(F.sum(figure).alias(figure) for figure in priors),
-        *(F.count(figure).alias(f"{figure}_rows") for figure in priors),
-    )
 
-    def average(figure: str, days: int | None) -> Column:
-        earlier = Window.partitionBy(key).orderBy("day").rowsBetween(-days if days else Window.unboundedPreceding, -1)
-        amount, count = (or_zero(F.sum(name).over(earlier)) for name in (figure, f"{figure}_rows"))
-        return (amount + priors[figure] * prior_weight) / (count + prior_weight)
+    priors: Mapping[str, float]
+    spans: Mapping[str, int | None]
+    prior_weight: float
 
-    averages = (average(figure, days).alias(f"{span}_{figure}") for span, days in spans.items() for figure in priors)
-    return daily.select(key, "day", *averages)
+    def columns(self, prefix: str = "") -> list[str]:
+        """The names of the averages: `<prefix><span>_<figure>`."""
+        return [f"{prefix}{span}_{figure}" for span in self.spans for figure in self.priors]
 
+    def by_day(self, rows: DataFrame, key: str) -> DataFrame:
+        """The record per `key` and `day` in `rows`. A row whose figures are all null only asks for its day.
 
-def player_fixtures(player_archive: DataFrame) -> DataFrame:
-    """Each player fixture once: what is known before it, how it went, and the player's `PLAYER_RECORD`."""
-    facts = distinct_facts(
-        player_archive,
-        F.col("kickoff_time").cast("date").alias("day"),
-        *("team_id", "opponent_id", "was_home", "position_code", "price"),
-        or_zero("points").alias("points"),
-        or_zero("minutes").alias("minutes"),
-        (or_zero("xg") + or_zero("xa")).alias("xgi"),
-    ).withColumns(
-        {
-            "hour": (F.col("minutes") >= FULL_APPEARANCE_MINUTES).cast("int"),
-            "appeared": (F.col("minutes") > 0).cast("int"),
-        }
-    )
-    return facts.join(track_records(facts, "player_id", PLAYER_PRIORS, PLAYER_SPANS, 0.5), ["player_id", "day"])
+        Rows are summed per day first, so the window never holds more rows than the calendar has
+        days, however many one key has.
+        """
+        observed = F.count(next(iter(self.priors))).alias("observed")
+        daily = rows.groupBy(key, "day").agg(observed, *(F.sum(figure).alias(figure) for figure in self.priors))
 
+        def average(figure: str, days: int | None) -> Column:
+            start = -days if days else Window.unboundedPreceding
+            earlier = Window.partitionBy(key).orderBy("day").rowsBetween(start, -1)
+            amount, count = (or_zero(F.sum(name).over(earlier)) for name in (figure, "observed"))
+            return (amount + self.priors[figure] * self.prior_weight) / (count + self.prior_weight)
 
-def with_team_records(rows: DataFrame, match_archive: DataFrame, roles: Sequence[str], days: DataFrame) -> DataFrame:
-    """Add `TEAM_RECORD` as of each row's `day` for the team in each `<role>_id`, prefixed with the role.
+        averages = (average(figure, days) for days in self.spans.values() for figure in self.priors)
+        return daily.select(key, "day", *(value.alias(name) for value, name in zip(averages, self.columns())))
 
-    `days` is a cheap table with the same `day` and id columns as `rows`. Records are worked out
-    for its days too, because the match archive may have no match on them.
-    """
-    asked = days.select(F.explode(F.array(*(f"{role}_id" for role in roles))).alias("team_id"), "day")
-    dated = match_archive.withColumnRenamed("match_date", "day").where(F.col("day").isNotNull())
-    played = team_matches(dated, "day").select("team_id", "day", *TEAM_PRIORS)
-    records = track_records(played.unionByName(asked, allowMissingColumns=True), "team_id", TEAM_PRIORS, TEAM_SPANS, 3)
-    for role in roles:
-        of_role = records.toDF(f"{role}_id", "day", *(f"{role}_{name}" for name in TEAM_RECORD))
-        rows = rows.join(of_role, [f"{role}_id", "day"])
-    return rows
+    def attach(self, rows: DataFrame, records: DataFrame, key: str, prefix: str = "") -> DataFrame:
+        """Add the record, from `by_day`, of the player or team in each row's `key`; the priors if that is null."""
+        typical = dict(zip(self.columns(prefix), cycle(self.priors.values())))
+        return rows.join(records.toDF(key, "day", *typical), [key, "day"], "left").fillna(typical)

@@ -4,19 +4,21 @@ Each model learns from the days before a cutoff and predicts every row from it o
 really happened, so its output is also its own held-out evaluation.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.analytics.archive import with_result
-from matchmart.models.features import PLAYER_RECORD, TEAM_RECORD, player_fixtures, with_team_records
-from matchmart.runtime import materialize
-from matchmart.settings import SQUAD_PLACES
+from matchmart.analytics.archive import distinct_facts, team_matches, with_result
+from matchmart.functions.aggregates import or_zero
+from matchmart.models.features import TrackRecord
+from matchmart.models.learning import learn_amount, learn_chances, split_examples
+from matchmart.settings import FULL_APPEARANCE_MINUTES, SQUAD_PLACES
+
+PLAYER_SPANS = {"last": 1, "form": 5, "season": None}
+SCORING_RECORD = TrackRecord({"points": 2.0, "minutes": 45.0, "ict": 2.0, "xgi": 0.1}, PLAYER_SPANS, prior_weight=0.5)
+SELECTION_RECORD = TrackRecord({"hour": 0.45, "appeared": 0.7, "minutes": 45.0}, PLAYER_SPANS, prior_weight=0.5)
+TEAM_RECORD = TrackRecord(dict.fromkeys(("xgf", "xga", "gf", "ga"), 1.4), {"season": None}, prior_weight=3)
 
 OUTCOMES = ("home", "draw", "away")
 TYPICAL_PRICE = 50
@@ -24,65 +26,64 @@ TYPICAL_PRICE = 50
 # No result is impossible: each gets at least this chance.
 LEAST_CHANCE = 0.001
 
-# The order in which tasks finish changes a fitted weight's last bits; rounding makes runs agree.
-_WEIGHT_DECIMALS = 7
-
-
-def _split(
-    rows: DataFrame, keep: Sequence[str], features: Sequence[Column | str], label: Column, cutoff: date
-) -> tuple[DataFrame, DataFrame]:
-    """Compute the features once, as the array `inputs`; return the training rows and the rows to predict."""
-    inputs = F.array(*features).cast("array<double>").alias("inputs")
-    examples = materialize(rows.select(*keep, "day", inputs, label.cast("double").alias("label")))
-    training = examples.where(F.col("day") < cutoff).select(array_to_vector("inputs").alias("features"), "label")
-    return training, examples.where(F.col("day") >= cutoff)
 
+def kickoff_day() -> Column:
+    """The UTC date of `kickoff_time`, as `day`."""
+    return F.col("kickoff_time").cast("date").alias("day")
 
-def _score(intercept: float, weights: Sequence[float]) -> Column:
-    terms = (F.col("inputs")[index] * round(float(weight), _WEIGHT_DECIMALS) for index, weight in enumerate(weights))
-    return sum(terms, F.lit(round(float(intercept), _WEIGHT_DECIMALS)))
 
-
-def _learn_amount(training: DataFrame) -> Column:
-    """Ridge regression, solved from one pass over the rows; 0 if there are none."""
-    if training.isEmpty():
-        return F.lit(0.0)
-    model = LinearRegression(solver="normal", regParam=0.02).fit(training)
-    return _score(model.intercept, model.coefficients.toArray())
+def listing_features() -> list[Column]:
+    """What the game's player list says before a match: position and price."""
+    positions = [F.col("position_code").eqNullSafe(code).cast("int") for code in SQUAD_PLACES]
+    return [*positions, F.coalesce("price", F.lit(TYPICAL_PRICE))]
 
 
-def _learn_chances(training: DataFrame, classes: int, penalty: float) -> list[Column]:
-    """Logistic regression, giving each class's chance. If a class never occurs, smoothed shares stand in."""
-    counts = training.agg(*(F.count_if(F.col("label") == label) for label in range(classes))).first()
-    if not all(counts):
-        return [F.lit((count + 1) / (sum(counts) + classes)) for count in counts]
-    model = LogisticRegression(family="multinomial", regParam=penalty, tol=1e-4).fit(training)
-    scores = [_score(*line) for line in zip(model.interceptVector.toArray(), model.coefficientMatrix.toArray())]
-    return [1 / sum((F.exp(other - own) for other in scores if other is not own), F.lit(1.0)) for own in scores]
+def setting_features(*strengths: Column) -> list[Column]:
+    """The venue and team `strengths`, scaled by the player's usual points: they move a substitute less."""
+    at_home = F.coalesce(F.col("was_home").cast("double"), F.lit(0.5))
+    return [factor * F.col("season_points") for factor in (at_home, *strengths)]
 
 
-def _player_features() -> list[Column | str]:
-    positions = [F.col("position_code").eqNullSafe(code).cast("int") for code in SQUAD_PLACES]
-    return [*PLAYER_RECORD, *positions, F.coalesce("price", F.lit(TYPICAL_PRICE))]
+def _with_team_records(rows: DataFrame, match_archive: DataFrame, roles: list[str], days: DataFrame) -> DataFrame:
+    """Add the record of the team in each `<role>_id`. `days` is a cheap table with the ids and days of `rows`."""
+    asked = days.select(F.explode(F.array(*(f"{role}_id" for role in roles))).alias("team_id"), "day")
+    dated = with_result(match_archive).withColumnRenamed("match_date", "day").where(F.col("day").isNotNull())
+    played = team_matches(dated, "day").withColumns({"xgf": F.coalesce("xgf", "gf"), "xga": F.coalesce("xga", "ga")})
+    records = TEAM_RECORD.by_day(played.unionByName(asked, allowMissingColumns=True), "team_id")
+    for role in roles:
+        rows = TEAM_RECORD.attach(rows, records, f"{role}_id", f"{role}_")
+    return rows
 
 
 def predict_player_points(player_archive: DataFrame, match_archive: DataFrame, cutoff: date) -> DataFrame:
     """Predict game points from the player's record, position and price, the venue and both teams' strength."""
-    days = player_archive.withColumn("day", F.col("kickoff_time").cast("date"))
-    rows = with_team_records(player_fixtures(player_archive), match_archive, ["team", "opponent"], days)
-    at_home = F.coalesce(F.col("was_home").cast("double"), F.lit(0.5))
-    setting = [at_home, *(F.col(f"{role}_season_{xg}") for role in ("team", "opponent") for xg in ("xgf", "xga"))]
-    # The setting matters only as far as the player is likely to be on the pitch.
-    features = [*_player_features(), *(factor * F.col("form_hour") for factor in setting)]
-    training, ahead = _split(rows, ["player_id", "fixture_id", "points"], features, F.col("points"), cutoff)
-    return ahead.select("player_id", "fixture_id", "points", _learn_amount(training).alias("predicted_points"))
+    facts = distinct_facts(
+        player_archive,
+        *(kickoff_day(), "team_id", "opponent_id", "was_home", "position_code", "price"),
+        *(or_zero(name).alias(name) for name in ("points", "minutes")),
+        or_zero("ict_index").alias("ict"),
+        (or_zero("xg") + or_zero("xa")).alias("xgi"),
+    )
+    rows = SCORING_RECORD.attach(facts, SCORING_RECORD.by_day(facts, "player_id"), "player_id")
+    rows = _with_team_records(rows, match_archive, ["team", "opponent"], player_archive.select("*", kickoff_day()))
+    strengths = (F.col(f"{role}_season_{xg}") for role in ("team", "opponent") for xg in ("xgf", "xga"))
+    features = [*SCORING_RECORD.columns(), *listing_features(), *setting_features(*strengths)]
+    training, ahead = split_examples(rows, ["player_id", "fixture_id", "points"], features, "points", cutoff)
+    return ahead.select("player_id", "fixture_id", "points", learn_amount(training).alias("predicted_points"))
 
 
 def predict_playing_time(player_archive: DataFrame, cutoff: date) -> DataFrame:
     """Predict the chance that a squad member plays at least an hour, from their record, position and price."""
-    rows = player_fixtures(player_archive)
-    training, ahead = _split(rows, ["player_id", "fixture_id"], _player_features(), F.col("hour"), cutoff)
-    _, chance = _learn_chances(training, classes=2, penalty=0.005)
+    facts = distinct_facts(player_archive, kickoff_day(), "position_code", "price", or_zero("minutes").alias("minutes"))
+    facts = facts.select(
+        "*",
+        (F.col("minutes") >= FULL_APPEARANCE_MINUTES).cast("int").alias("hour"),
+        (F.col("minutes") > 0).cast("int").alias("appeared"),
+    )
+    rows = SELECTION_RECORD.attach(facts, SELECTION_RECORD.by_day(facts, "player_id"), "player_id")
+    features = [*SELECTION_RECORD.columns(), *listing_features()]
+    training, ahead = split_examples(rows, ["player_id", "fixture_id"], features, "hour", cutoff)
+    _, chance = learn_chances(training, classes=2)
     played_hour = (F.col("label") == 1).alias("played_hour")
     return ahead.select("player_id", "fixture_id", played_hour, chance.alias("probability"))
 
@@ -92,15 +93,12 @@ def predict_match_outcome(match_archive: DataFrame, cutoff: date) -> DataFrame:
     finished = with_result(match_archive).where(F.col("match_date").isNotNull())
     margin = F.col("home_goals").cast("bigint") - F.col("away_goals")
     matches = finished.withColumns({"day": F.col("match_date"), "outcome_no": (1 - F.signum(margin)).cast("int")})
-    rows = with_team_records(matches, finished, ["home", "away"], days=matches)
-    gaps = [F.col(f"home_{name}") - F.col(f"away_{name}") for name in TEAM_RECORD]
-    training, ahead = _split(rows, ["fixture_id", "outcome_no"], gaps, F.col("outcome_no"), cutoff)
-    chances = _learn_chances(training, classes=len(OUTCOMES), penalty=0.02)
+    rows = _with_team_records(matches, match_archive, ["home", "away"], days=matches)
+    gaps = [F.col(f"home_{name}") - F.col(f"away_{name}") for name in TEAM_RECORD.columns()]
+    training, ahead = split_examples(rows, ["fixture_id", "outcome_no"], gaps, "outcome_no", cutoff)
+    chances = (LEAST_CHANCE + (1 - 3 * LEAST_CHANCE) * chance for chance in learn_chances(training, len(OUTCOMES)))
     return ahead.select(
         "fixture_id",
         F.get(F.lit(list(OUTCOMES)), "outcome_no").alias("outcome"),
-        *(
-            (LEAST_CHANCE + (1 - len(OUTCOMES) * LEAST_CHANCE) * chance).alias(f"p_{outcome}")
-            for outcome, chance in zip(OUTCOMES, chances)
-        ),
+        *(chance.alias(f"p_{outcome}") for outcome, chance in zip(OUTCOMES, chances)),
     )

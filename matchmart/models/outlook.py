@@ -1,77 +1,98 @@
-"""Forecast points of every listed player for the coming gameweeks of the running season."""
+"""Forecast points of every listed player for the coming gameweeks of the running season.
 
-from datetime import date
+Last season's archive, this season's scoring and the fixtures still to play are laid out as one
+timeline. A regression learns from the part that has happened and fills in the rest.
+"""
+
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.analytics.archive import distinct_facts
-from matchmart.functions.aggregates import or_zero, total
+from matchmart.functions.aggregates import or_zero
+from matchmart.models.features import TrackRecord
+from matchmart.models.forecasts import kickoff_day, listing_features, setting_features
+from matchmart.models.learning import learn_amount, split_examples
 from matchmart.operators.reshape import both_sides
 from matchmart.operators.selection import last_rows, top_rows
 from matchmart.runtime import materialize
 
-# A player's points per fixture blend this season's fixtures with last season's, which count
-# less, and with a few typical ones, which is all there is for a newcomer.
-LAST_SEASON_WEIGHT = 0.5
-TYPICAL_POINTS = 2.0
-TYPICAL_FIXTURES = 2
+# Long spans only: who missed the last match says little about a month from now.
+PLAYER_RECORD = TrackRecord({"points": 2.0, "minutes": 45.0, "ict": 2.0}, {"form": 8, "season": None}, prior_weight=1)
+CONCEDED_RECORD = TrackRecord({"points": 2.0}, {"season": None}, prior_weight=100)
+
+_LISTING = ["player_name", "position_code", "team_id", "price"]
 
-# An opponent starts as average, with the weight of this many points conceded.
-OPPONENT_PRIOR_POINTS = 300
-HOME_FACTOR, AWAY_FACTOR = 1.06, 0.94
 
+def _omission_chances(sides: DataFrame) -> DataFrame:
+    """Per team, the chance that a blank gameweek is only a match that is missing from the list.
 
-def coming_gameweeks(fixture_list: DataFrame, today: date, count: int) -> DataFrame:
-    """Each league's next `count` gameweeks. A gameweek is dated by its median day, as single dates go stale."""
-    dated = fixture_list.dropna(subset=["league_id", "gw", "match_date"])
-    gameweeks = dated.groupBy("league_id", "gw").agg(F.percentile_approx("match_date", 0.5).alias("day"))
-    return top_rows(gameweeks.where(F.col("day") > today), ["league_id"], ["gw"], count).select("league_id", "gw")
+    A real blank leaves a team with a full season, because the match is listed in another gameweek
+    or every team rests as often. What the team is short of that is spread over its blanks.
+    """
+    fixtures = sides.drop("match_date").distinct().groupBy("league_id", "team_id")
+    teams = fixtures.agg(F.count("*").alias("listed"), F.collect_set("gw").alias("busy"))
+    leagues = teams.withColumn("gw", F.explode("busy")).groupBy("league_id")
+    seasons = leagues.agg(F.max(F.size("busy")).alias("full"), F.size(F.collect_set("gw")).alias("gameweeks"))
+    chance = F.greatest(F.try_divide(F.col("full") - F.col("listed"), F.col("gameweeks") - F.size("busy")), F.lit(0))
+    return teams.join(seasons, "league_id").select("league_id", "team_id", chance.alias("omitted"))
 
 
-def scoring_rates(season: DataFrame, player_archive: DataFrame) -> DataFrame:
-    """Each player's `rate`: the points to expect from one fixture, missed ones included."""
-    recent = season.select("player_id", "points", F.lit(1.0).alias("weight"))
-    archived = distinct_facts(player_archive, "points").dropna().withColumn("weight", F.lit(LAST_SEASON_WEIGHT))
-    points = F.sum(F.col("points") * F.col("weight")) + TYPICAL_POINTS * TYPICAL_FIXTURES
-    fixtures = F.sum("weight") + TYPICAL_FIXTURES
-    return recent.unionByName(archived.drop("fixture_id")).groupBy("player_id").agg((points / fixtures).alias("rate"))
+def coming_fixtures(fixture_list: DataFrame, today: date, count: int) -> DataFrame:
+    """Each team's fixtures in its league's next `count` gameweeks, with the `chance` that they take place.
+
+    A blank is a row without an opponent. A gameweek is dated by its median day, because single
+    dates in the list go stale. A match dated about a week from there may as well have a mistyped
+    gameweek, so it is treated as missing and fills whichever blank it left.
+    """
+    week = ["league_id", "gw"]
+    listed = fixture_list.dropna(subset=[*week, "home_id", "away_id"])
+    dates = listed.groupBy(*week).agg(F.percentile_approx("match_date", 0.5).alias("median"))
+    gameweeks = top_rows(dates.where(F.col("median") > today), ["league_id"], ["gw"], count).select(*week)
+    trusted = listed.join(dates, week).where(~or_zero(F.abs(F.datediff("match_date", "median"))).between(5, 8))
+    sides = materialize(both_sides(trusted, [*week, "match_date"], id=("team_id", "opponent_id")))
+    to_play = sides.where(F.col("match_date").isNull() | (F.col("match_date") > today)).drop("match_date").distinct()
+    fixtures = _omission_chances(sides).join(gameweeks, "league_id").join(to_play, [*week, "team_id"], "left")
+    return fixtures.select(
+        *(*week, "team_id", "opponent_id"),
+        (F.col("side") == "home").alias("was_home"),
+        F.when(F.col("opponent_id").isNull(), F.col("omitted")).otherwise(1).alias("chance"),
+    )
 
 
-def opponent_ease(season: DataFrame, rates: DataFrame) -> DataFrame:
-    """Per team, the points scored against it as a multiple of what those players usually score."""
-    ease = (F.sum("points") + OPPONENT_PRIOR_POINTS) / (F.sum(F.abs("rate")) + OPPONENT_PRIOR_POINTS)
-    return season.join(rates, "player_id").groupBy("opponent_id").agg(ease.alias("ease"))
+def _results(scoring: DataFrame, today: date, *known_before: str) -> DataFrame:
+    """One row per player fixture up to `today`, with the figures that `PLAYER_RECORD` averages."""
+    figures = {"points": "points", "minutes": "minutes", "ict": "ict_index"}
+    return distinct_facts(
+        scoring.where((kickoff_day() <= today) & F.col("player_id").isNotNull()),
+        *(kickoff_day(), "opponent_id", *known_before),
+        *(or_zero(column).alias(name) for name, column in figures.items()),
+    )
 
 
 def forecast_gameweeks(
     players: DataFrame, history: DataFrame, fixture_list: DataFrame, player_archive: DataFrame, today: date, count: int
 ) -> DataFrame:
-    """`forecast_points` per league, coming gameweek and player: 0 in a blank, two fixtures' worth in a double.
+    """`forecast_points` per league, coming gameweek and player: 0 in a real blank, more in a double.
 
     `players` is the player dimension and `history` the API's scoring rows; those after `today`
     are not used.
     """
-    known = history.where(F.col("kickoff_time").cast("date") <= today)
-    season = materialize(known.select("player_id", "fixture_id", "opponent_id", "points").dropna().distinct())
-    rates = scoring_rates(season, player_archive)
-
-    gameweeks = coming_gameweeks(fixture_list, today, count)
-    listed = fixture_list.dropna(subset=["league_id", "home_id", "away_id"])
-    sides = both_sides(listed, ["league_id", "gw", "match_date"], id=("team_id", "opponent_id"))
-    to_play = sides.where(F.col("match_date").isNull() | (F.col("match_date") > today)).drop("match_date").distinct()
-    venue = F.when(F.col("side") == "home", HOME_FACTOR).otherwise(AWAY_FACTOR)
-    workloads = (
-        to_play.join(gameweeks, ["league_id", "gw"])
-        .join(opponent_ease(season, rates), "opponent_id", "left")
-        .groupBy("league_id", "gw", "team_id")
-        .agg(F.count("*").cast("int").alias("fixtures"), total(venue * F.coalesce("ease", F.lit(1.0))).alias("worth"))
+    tomorrow = today + timedelta(days=1)
+    once = last_rows(players.dropna(subset=["player_id"]).select("player_id", *_LISTING), ["player_id"], _LISTING)
+    slots = materialize(once.join(coming_fixtures(fixture_list, today, count), "team_id"))
+
+    archived = _results(player_archive, today, "was_home", "position_code", "price")
+    season = materialize(_results(history, today).join(once.drop("team_id", "player_name"), "player_id"))
+    unplayed = slots.withColumn("day", F.lit(tomorrow))
+    timeline = archived.unionByName(season, allowMissingColumns=True).unionByName(unplayed, allowMissingColumns=True)
+    rows = PLAYER_RECORD.attach(timeline, PLAYER_RECORD.by_day(timeline, "player_id"), "player_id")
+    rows = CONCEDED_RECORD.attach(rows, CONCEDED_RECORD.by_day(timeline, "opponent_id"), "opponent_id", "conceded_")
+    features = [*PLAYER_RECORD.columns(), *listing_features(), *setting_features(F.col("conceded_season_points"))]
+    weeks = ["league_id", "gw", "player_id", *_LISTING]
+    training, ahead = split_examples(rows, [*weeks, "opponent_id", "chance"], features, "points", tomorrow)
+    points = F.col("chance") * F.greatest(learn_amount(training), F.lit(0.0))
+    return ahead.groupBy(*weeks).agg(
+        F.count("opponent_id").cast("int").alias("fixtures"), F.round(F.sum(points), 3).alias("forecast_points")
     )
-    teams = sides.select("league_id", "team_id").distinct()
-    team_weeks = teams.join(gameweeks, "league_id").join(workloads, ["league_id", "gw", "team_id"], "left")
-
-    details = ["player_name", "position_code", "team_id", "price"]
-    once = last_rows(players.dropna(subset=["player_id"]).select("player_id", *details), ["player_id"], details)
-    forecast = F.round(F.coalesce("rate", F.lit(TYPICAL_POINTS)) * or_zero("worth"), 3).alias("forecast_points")
-    rows = once.join(rates, "player_id", "left").join(team_weeks, "team_id")
-    return rows.select("league_id", "gw", "player_id", *details, or_zero("fixtures").alias("fixtures"), forecast)

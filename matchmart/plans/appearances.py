@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.functions.football import clean_sheet_chance
-from matchmart.functions.keys import appearance_key, name_key
+from matchmart.functions.keys import DEFAULT_SITES, Sites, appearance_key, name_key
 from matchmart.operators.reshape import both_sides
 from matchmart.operators.upsert import UpsertRule
 from matchmart.schemas import APPEARANCE
@@ -41,9 +41,15 @@ def unmapped(appearances: DataFrame) -> DataFrame:
     return appearances.where(F.col("player_id").isNull())
 
 
-def fixtures_in_window(fixture_list: DataFrame, start: date, stop: date) -> DataFrame:
-    """The fixtures from `start` up to but excluding `stop`."""
-    return fixture_list.where((F.col("match_date") >= start) & (F.col("match_date") < stop))
+def fixtures_in_window(fixture_list: DataFrame, start: date, stop: date, sites: Sites = DEFAULT_SITES) -> DataFrame:
+    """The fixtures from `start` up to but excluding `stop`, each with the `url` of its report."""
+    fixtures = fixture_list.where((F.col("match_date") >= start) & (F.col("match_date") < stop))
+    return fixtures.withColumn("url", sites.report_url(sites.match_link(F.col("url_code"))))
+
+
+def lines_in_context(fixtures: DataFrame, lines: DataFrame) -> DataFrame:
+    """Report lines with the gameweek, date, team and opponent of each fixture that names their `url`."""
+    return lines.join(both_sides(fixtures, ["url", "gw", "match_date"], id=("team_id", "opponent_id")), ["url", "side"])
 
 
 def appearance_log(fixtures: DataFrame, lines: DataFrame, player_map: DataFrame, extract_date: Column) -> DataFrame:
@@ -51,8 +57,7 @@ def appearance_log(fixtures: DataFrame, lines: DataFrame, player_map: DataFrame,
 
     The extra column `load_order` settles the order in which rows that share a key are applied.
     """
-    sides = both_sides(fixtures, ["url", "gw", "match_date"], id=("team_id", "opponent_id"))
-    rows = resolve_players(lines.join(sides, ["url", "side"]), player_map)
+    rows = resolve_players(lines_in_context(fixtures, lines), player_map)
     load_order = F.struct("match_date", "url", (F.col("side") == "away").alias("away"), "row_no", "team_id")
     stamped = rows.withColumns({"appearance_key": appearance_key(), "extract_date": extract_date})
     return stamped.select(*APPEARANCE, load_order.alias("load_order"))

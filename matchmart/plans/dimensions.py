@@ -22,14 +22,18 @@ def api_positions(snapshots: DataFrame) -> DataFrame:
     return entries(snapshots, "element_types").drop("entry_no").distinct()
 
 
-def player_info(snapshots: DataFrame) -> DataFrame:
-    """The player dimension. Players whose position their snapshot does not list are dropped.
+def with_positions(snapshots: DataFrame) -> DataFrame:
+    """Listed players with their `position` entry. Those whose type their snapshot does not list are dropped.
 
     Positions come in the same document as the players, so they are matched without a shuffle.
     """
     positions = F.filter("element_types", lambda position: position["id"] == F.col("element_type"))
-    players = entries(snapshots, "elements", "element_types").withColumn("position", F.explode(positions))
-    return players.select(
+    return entries(snapshots, "elements", "url", "element_types").withColumn("position", F.explode(positions))
+
+
+def player_info(snapshots: DataFrame) -> DataFrame:
+    """The player dimension: every listed player of a known position."""
+    return with_positions(snapshots).select(
         F.col("code").alias("player_code"),
         F.col("id").alias("player_id"),
         F.col("now_cost").alias("price"),

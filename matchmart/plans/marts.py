@@ -33,12 +33,12 @@ class StarSchema:
     def match_list(self) -> DataFrame:
         """Every played match of the season, whatever the date range."""
         schedule = schedule_rows(self.documents.parsed("schedule_pages"))
-        return matches.match_list(schedule, self.documents.tables["team_map"])
+        return matches.with_team_ids(matches.played(schedule), self.documents.tables["team_map"])
 
     @cached_property
     def player_match_xg(self) -> DataFrame:
         """The appearances in the date range. No other match's report is parsed."""
-        in_range = self.match_list.where(F.col("match_date").between(self.start, self.stop))
+        in_range = matches.matches_between(self.match_list, self.start, self.stop)
         wanted = in_range.withColumn("url", self.sites.report_url(F.col("match_link")))
         lines = report_lines(self.documents.parsed("report_pages", wanted))
         return appearances.player_match_xg(wanted, lines, self.documents.tables["player_map"])
@@ -114,7 +114,6 @@ def appearance_batch(
 
     Only those fixtures' reports are parsed.
     """
-    fixtures = appearances.fixtures_in_window(documents.tables["fixture_list"], start, stop)
-    wanted = fixtures.withColumn("url", sites.report_url(sites.match_link(F.col("url_code"))))
+    wanted = appearances.fixtures_in_window(documents.tables["fixture_list"], start, stop, sites)
     lines = report_lines(documents.parsed("report_pages", wanted))
     return appearances.appearance_log(wanted, lines, documents.tables["player_map"], extract_date)

@@ -1,5 +1,7 @@
 """Played matches and the team fact table."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,20 +16,25 @@ def played(schedule: DataFrame) -> DataFrame:
     return schedule.where(F.col("match_link").isNotNull())
 
 
-def match_list(schedule: DataFrame, team_map: DataFrame) -> DataFrame:
-    """Played matches with both teams' API ids, found by exact name.
+def with_team_ids(schedule: DataFrame, team_map: DataFrame) -> DataFrame:
+    """Schedule rows with both teams' API ids, found by exact name.
 
     A match with an unlisted team is dropped, and a name listed twice doubles its matches;
     `quality.crosswalks.unmapped_teams` reports both. The crosswalk grows with the number of
     leagues, so Spark decides from its size whether to broadcast it.
     """
-    matches = played(schedule)
+    matches = schedule
     for side in ("home", "away"):
         teams = team_map.select(*(F.col(f"team_{part}").alias(f"{side}_{part}") for part in ("name", "id", "code")))
         matches = matches.join(teams, f"{side}_name")
     return matches.select(*_SCHEDULE_COLUMNS, "home_id", "home_code", "away_id", "away_code")
 
 
+def matches_between(matches: DataFrame, start: date, stop: date) -> DataFrame:
+    """The matches from `start` to `stop`, both included."""
+    return matches.where(F.col("match_date").between(start, stop))
+
+
 def matches_without_gameweek(matches: DataFrame) -> DataFrame:
     """Matches whose gameweek is not an integer. Their appearances cannot be joined to API rows."""
     return matches.where(F.col("gw").isNull())

@@ -12,9 +12,14 @@ _FACT_KEY = ["player_id", "gw", "team_id", "opponent_id"]
 _EXPECTED = ["played", "xg", "npxg", "xa", "xcs"]
 
 
+def teams_in(appearances: DataFrame) -> DataFrame:
+    """The distinct `team_id`s."""
+    return appearances.select("team_id").distinct()
+
+
 def squads_of(players: DataFrame, appearances: DataFrame) -> DataFrame:
     """The players of every team that occurs in `appearances`, whether or not they played."""
-    return players.join(appearances.select("team_id").distinct(), "team_id", "left_semi")
+    return players.join(teams_in(appearances), "team_id", "left_semi")
 
 
 def player_history(squads: DataFrame, history: DataFrame, start: date, stop: date) -> DataFrame:
@@ -28,15 +33,30 @@ def player_history(squads: DataFrame, history: DataFrame, start: date, stop: dat
     )
 
 
+def expected_figures(appearances: DataFrame) -> DataFrame:
+    """Appearances without the report's spelling of the name, which has served to find the id."""
+    return appearances.drop("player")
+
+
+def beside_expected(history: DataFrame, appearances: DataFrame) -> DataFrame:
+    """Every scoring row, with the position and expected figures of each matching appearance, or nulls."""
+    scoring = [name for name in history.columns if name not in _FACT_KEY]
+    facts = history.join(expected_figures(appearances), _FACT_KEY, "left")
+    return facts.select(*_FACT_KEY, "pos", *_EXPECTED, *scoring)
+
+
+def with_zero_expectations(facts: DataFrame) -> DataFrame:
+    """Make `played` and the expected figures 0 where they are null. An absent player's `xcs` is 0, not 1."""
+    return facts.fillna(0, [name for name in _EXPECTED if name in facts.columns])
+
+
 def player_statistics(history: DataFrame, appearances: DataFrame) -> DataFrame:
     """The main fact table: every scoring row with its expected figures, or zeros without any.
 
     `played` means that a report line was matched. It is 0, despite minutes, for an unmapped or
     transferred player and for a match whose gameweek differs between the sources.
     """
-    scoring = [name for name in history.columns if name not in _FACT_KEY]
-    facts = history.join(appearances.select(*_FACT_KEY, "pos", *_EXPECTED), _FACT_KEY, "left")
-    return facts.fillna(0, _EXPECTED).select(*_FACT_KEY, "pos", *_EXPECTED, *scoring)
+    return with_zero_expectations(beside_expected(history, appearances))
 
 
 def player_gameweeks(history: DataFrame, *carried: str) -> DataFrame:

@@ -12,25 +12,27 @@ from matchmart.sources.responses import current, fetch_summary, is_usable
 from matchmart.sources.schedules import schedule_rows
 from matchmart.sources.tables import Tables
 
+_LOG_OF_KIND = {"report": "report_pages", "player": "player_docs"}
 
-def never_fetched(needed: DataFrame, log: DataFrame) -> DataFrame:
-    """The urls in `needed` without any good response, with their `attempts` and `last_status`."""
-    urls = needed.select("url").dropna().distinct().join(fetch_summary(log), "url", "left")
-    return urls.where(F.col("fetch_id").isNull()).select("url", or_zero("fetches").alias("attempts"), "last_status")
 
-
-def missing_documents(tables: Tables, sites: Sites = DEFAULT_SITES) -> DataFrame:
-    """What to fetch next: the reports of scheduled or listed matches, and the documents of listed players."""
+def needed_urls(tables: Tables, sites: Sites = DEFAULT_SITES) -> dict[str, DataFrame]:
+    """The distinct urls by kind: the reports of scheduled or listed matches, and listed players' documents."""
     documents = Documents(tables)
     scheduled = schedule_rows(documents.parsed("schedule_pages")).select("match_link")
     listed = tables["fixture_list"].select(sites.match_link(F.col("url_code")).alias("match_link"))
     reports = scheduled.unionByName(listed).select(sites.report_url(F.col("match_link")).alias("url"))
     players = api_players(documents.parsed("snapshot_docs")).select(sites.player_url(F.col("id")).alias("url"))
-    missing = {
-        "report": never_fetched(reports, tables["report_pages"]),
-        "player": never_fetched(players, tables["player_docs"]),
+    return {"report": reports.dropna().distinct(), "player": players.dropna().distinct()}
+
+
+def missing_documents(tables: Tables, sites: Sites = DEFAULT_SITES) -> DataFrame:
+    """What to fetch next: the needed urls without any good response, with their `attempts` and `last_status`."""
+    looked_up = {
+        kind: urls.join(fetch_summary(tables[_LOG_OF_KIND[kind]]), "url", "left")
+        for kind, urls in needed_urls(tables, sites).items()
     }
-    return stack(missing, "kind")
+    missing = stack(looked_up, "kind").where(F.col("fetch_id").isNull())
+    return missing.select("kind", "url", or_zero("fetches").alias("attempts"), "last_status")
 
 
 def verdicts(tables: Tables) -> DataFrame:

@@ -31,6 +31,15 @@ HISTORY_FIELDS = {
     **dict.fromkeys(("kickoff_time", *INDICES), "string"),
 }
 
+# What the data model calls the history fields that it renames.
+MODEL_NAMES = {
+    "element": "player_id",
+    "fixture": "fixture_id",
+    "opponent_team": "opponent_id",
+    "round": "gw",
+    "total_points": "points",
+}
+
 
 def parse_snapshots(responses: DataFrame) -> DataFrame:
     """Add each snapshot's `elements`, `teams` and `element_types`, and a `verdict`."""
@@ -50,17 +59,11 @@ def entries(documents: DataFrame, array: str, *carried: str) -> DataFrame:
 
 def history_rows(histories: DataFrame, *carried: str) -> DataFrame:
     """One typed row per history entry under the model's names, then the document's `carried` columns."""
-    return entries(histories, "history", "url", *carried).select(
-        "url",
-        "entry_no",
-        F.col("element").alias("player_id"),
-        F.col("fixture").alias("fixture_id"),
-        F.col("opponent_team").alias("opponent_id"),
+    renamed = entries(histories, "history", "url", *carried).withColumnsRenamed(MODEL_NAMES)
+    return renamed.select(
+        *("url", "entry_no", "player_id", "fixture_id", "opponent_id"),
         to_utc_time(F.col("kickoff_time")).alias("kickoff_time"),
-        F.col("round").alias("gw"),
-        F.col("total_points").alias("points"),
-        "minutes",
-        *COUNTS,
+        *("gw", "points", "minutes", *COUNTS),
         *(to_number(F.col(name)).alias(name) for name in INDICES),
         "selected",
         *carried,

@@ -142,3 +142,8 @@ def has_headers(table: Column, names: Sequence[str]) -> Column:
 def header_positions(header: Column, names: Sequence[str]) -> Column:
     """Where each named column stands in a header, counted from 1 as `element_at` expects."""
     return F.array(*(F.array_position(header, name).cast("int") for name in names))
+
+
+def cells_by_header(names: Sequence[str]) -> dict[str, Column]:
+    """The named cells of a row that has the columns `cells` and, from `header_positions`, `positions`."""
+    return {name: F.element_at("cells", F.col("positions")[index]) for index, name in enumerate(names)}

@@ -44,7 +44,7 @@ def parse_record_arrays(responses: DataFrame, arrays: RecordArrays) -> DataFrame
     body, envelope, document = F.col("body"), F.col("_envelope"), F.col("_document")
     shape = ddl({name: f"array<struct<{ddl(fields)}>>" for name, fields in arrays.items()})
     parsed = with_costly_column(responses, "_envelope", _read_enveloped(body, f"struct<{shape}>"))
-    content = F.when(_holds_one_value(envelope), envelope["values"][0]).otherwise(_read_entry_by_entry(body, arrays))
+    content = F.coalesce(F.when(_holds_one_value(envelope), envelope["values"][0]), _read_entry_by_entry(body, arrays))
     verdict = F.when(document.isNull(), "not_json")
     for name in arrays:
         verdict = verdict.when(document[name].isNull(), "missing_array")

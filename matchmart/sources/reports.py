@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matchmart.functions.parsing import to_integer, to_number
 from matchmart.operators.reshape import with_costly_column
-from matchmart.sources.html_tables import has_headers, header_positions, page_tables
+from matchmart.sources.html_tables import cells_by_header, has_headers, header_positions, page_tables
 from matchmart.sources.responses import USABLE, is_usable
 
 # Where a report lists the home and the away players, and the headings read from those tables.
@@ -24,20 +24,25 @@ def parse_reports(responses: DataFrame) -> DataFrame:
     return with_costly_column(responses, "lineups", lineups).withColumn("verdict", verdict)
 
 
-def report_lines(reports: DataFrame, *carried: str) -> DataFrame:
-    """One typed row per player line, followed by the report's `carried` columns.
-
-    A line with any blank cell is dropped, which is what removes a table's totals row.
-    """
+def player_tables(reports: DataFrame, *carried: str) -> DataFrame:
+    """The `header` and `rows` of each `side` of the usable reports."""
     tables = reports.where(is_usable()).select("url", *carried, F.inline("lineups"))
-    tables = tables.withColumn("positions", header_positions(F.col("header"), HEADERS))
-    lines = tables.select("*", F.posexplode("rows").alias("row_no", "cells"))
+    return tables.withColumn("side", F.when(F.col("table_no") == HOME_TABLE, "home").otherwise("away"))
+
+
+def complete_lines(tables: DataFrame) -> DataFrame:
+    """The `cells` of each row that has no blank one, used or not. This is what removes a table's totals row."""
+    located = tables.withColumn("positions", header_positions(F.col("header"), HEADERS))
     # No cell is empty text, so this search gives false for a complete line and null for one with a gap.
-    complete = ~F.array_contains("cells", "")
-    cell = {name: F.element_at("cells", F.col("positions")[index]) for index, name in enumerate(HEADERS)}
-    return lines.where(complete).select(
+    return located.select("*", F.posexplode("rows").alias("row_no", "cells")).where(~F.array_contains("cells", ""))
+
+
+def report_lines(reports: DataFrame, *carried: str) -> DataFrame:
+    """One typed row per complete player line, followed by the report's `carried` columns."""
+    cell = cells_by_header(HEADERS)
+    return complete_lines(player_tables(reports, *carried)).select(
         "url",
-        F.when(F.col("table_no") == HOME_TABLE, "home").otherwise("away").alias("side"),
+        "side",
         "row_no",
         cell["Player"].alias("player"),
         cell["Pos"].alias("pos"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matchmart.functions.parsing import to_day, to_integer, to_number
 from matchmart.operators.reshape import with_costly_column
-from matchmart.sources.html_tables import has_headers, header_positions, page_tables
+from matchmart.sources.html_tables import cells_by_header, has_headers, header_positions, page_tables
 from matchmart.sources.responses import USABLE, is_usable
 
 # The schedule's column headings. The second xG column is the away side's.
@@ -27,19 +27,27 @@ def _is_report(href: Column) -> Column:
     return href.contains(F.col("competition"))
 
 
+def filled_rows(schedules: DataFrame) -> DataFrame:
+    """The rows of usable schedules that are not blank: `row_no` in the table, and `seq` among those kept."""
+
+    def located(cells: Column, row_no: Column) -> Column:
+        return F.struct(row_no.alias("row_no"), cells.alias("cells"), F.get("schedule.links", row_no).alias("links"))
+
+    rows = F.filter(F.transform("schedule.rows", located), lambda row: F.array_max(row["cells"]).isNotNull())
+    pages = schedules.where(is_usable()).withColumns(
+        {
+            "positions": header_positions(F.col("schedule.header"), HEADERS),
+            "report_links": F.array_distinct(F.filter(F.flatten("schedule.links"), _is_report)),
+        }
+    )
+    page = ("url", "competition", "positions", "report_links")
+    return pages.select(*page, F.posexplode(rows).alias("seq", "row")).select(*page, "seq", "row.*")
+
+
 def _typed_rows(schedules: DataFrame) -> DataFrame:
     """Non-blank rows, each with its own report link and with the one that its position points to."""
-    rows = F.arrays_zip(F.col("schedule.rows").alias("cells"), F.col("schedule.links").alias("links"))
-    pages = schedules.where(is_usable()).select(
-        "url",
-        "competition",
-        header_positions(F.col("schedule.header"), HEADERS).alias("positions"),
-        F.array_distinct(F.filter(F.flatten("schedule.links"), _is_report)).alias("report_links"),
-        rows.alias("rows"),
-    )
-    filled = F.filter("rows", lambda row: F.exists(row["cells"], lambda text: text.isNotNull()))
-    cell = {name: F.element_at("row.cells", F.col("positions")[index]) for index, name in enumerate(HEADERS)}
-    return pages.select("*", F.posexplode(filled).alias("seq", "row")).select(
+    cell = cells_by_header(HEADERS)
+    return filled_rows(schedules).select(
         "url",
         "seq",
         to_integer(cell["Wk"]).alias("gw"),
@@ -49,7 +57,7 @@ def _typed_rows(schedules: DataFrame) -> DataFrame:
         cell["Score"].alias("score"),
         to_number(cell["xG.1"]).alias("away_xg"),
         cell["Away"].alias("away_name"),
-        F.get(F.filter("row.links", _is_report), 0).alias("match_link"),
+        F.get(F.filter("links", _is_report), 0).alias("match_link"),
         F.get("report_links", "seq").alias("paired_link"),
     )
 

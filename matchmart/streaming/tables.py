@@ -38,6 +38,10 @@ class MergingTable:
             self._write_once(self.read(), f"base-{batch_id}")
         self._write_once(rows, f"changes-{batch_id}")
 
+    def holds(self, batch_id: int) -> bool:
+        """Whether the batch is stored already."""
+        return is_complete(self._spark, f"{self._path}/changes-{batch_id}")
+
     def read(self) -> DataFrame:
         """The table's present rows."""
         return self._merge(self.unmerged())

@@ -38,6 +38,9 @@ class WeeklyTeamTotals(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Overwrite the totals of the touched weeks."""
+        if self.totals.holds(batch_id):
+            # Spark saves its state only as a batch is consumed, so a replayed one must still be run.
+            batch.write.format("noop").mode("append").save()
         self.totals.upsert(batch.withColumn("batch_no", F.lit(batch_id)), batch_id)
 
     def result(self) -> DataFrame:
