@@ -1,6 +1,6 @@
 """Extracts that a dashboard can load without aggregating anything itself."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchmart.analytics.archive import distinct_facts
@@ -9,37 +9,52 @@ from matchmart.functions.aggregates import total
 # The dashboard's filters, each with the amount that it adds to `rolled_up` when it is not set.
 FILTERS = {"competition": 8, "gw": 4, "position_code": 2, "was_home": 1}
 
+_ALL_SUBSETS = list(range(sum(FILTERS.values()) + 1))
+_SEASON_SUBSETS = [subset for subset in _ALL_SUBSETS if subset & FILTERS["gw"]]
+_WEEKLY_SUBSETS = [subset for subset in _ALL_SUBSETS if not subset & FILTERS["gw"]]
 
-def _in_every_rollup(rows: DataFrame) -> DataFrame:
+
+def _rolled_up(rows: DataFrame, subsets: list[int]) -> DataFrame:
     """Each row once per subset of the filters, with the other filters blanked.
 
     Unlike `cube`, this keeps the rows' partitioning and leaves the aggregation to the caller.
     """
-    copies = rows.withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(FILTERS.values())))))
+    copies = rows.withColumn("rolled_up", F.explode(F.lit(subsets)))
     is_set = {name: F.col("rolled_up").bitwiseAND(bit) == 0 for name, bit in FILTERS.items()}
     return copies.withColumns({name: F.when(is_set[name], F.col(name)) for name in FILTERS})
 
 
+def _player_counts(player_archive: DataFrame) -> DataFrame:
+    """Rows whose `players` add up to each cube cell's distinct players.
+
+    Nearly every player is in just one finest cell per gameweek, and such rows can be counted
+    before they are rolled up. Only the others are copied and de-duplicated, within their task.
+    """
+    appeared = player_archive.where(F.col("minutes") > 0).select("player_id", *FILTERS)
+    # After `distinct`, even the busiest player has only one row per finest cell.
+    cells = appeared.distinct().repartition("player_id")
+    marked = cells.withColumn("alone", F.count("*").over(Window.partitionBy("player_id", "gw")) == 1)
+    counted = marked.where("alone").groupBy(*FILTERS).agg(F.count("*").alias("players"))
+    weekly = _rolled_up(marked.where("NOT alone").drop("alone"), _WEEKLY_SUBSETS).distinct()
+    seasonal = _rolled_up(cells.withColumn("gw", F.lit(0)).distinct(), _SEASON_SUBSETS).distinct()
+    one_each = weekly.unionByName(seasonal).drop("player_id").withColumn("players", F.lit(1))
+    return _rolled_up(counted, _WEEKLY_SUBSETS).unionByName(one_each)
+
+
 def dashboard_cube(player_archive: DataFrame) -> DataFrame:
     """Totals and distinct players for every combination of the dashboard's filters.
 
-    A plain cube would shuffle sixteen copies of the facts. Here sums are rolled up from the finest
-    cells, and a player's copies are made and de-duplicated within one task.
+    A plain cube would shuffle sixteen copies of the facts. Here the finest cells are summed first
+    and only they are copied.
     """
     facts = distinct_facts(player_archive, *FILTERS, "minutes", "points", F.col("goals_scored").alias("goals"), "xg")
     sums = ("minutes", "points", "goals", "xg")
     finest = facts.groupBy(*FILTERS).agg(
         F.count_if(F.col("minutes") > 0).alias("appearances"), *(F.sum(name).alias(name) for name in sums)
     )
-    # After `distinct`, even the busiest player has only one row per finest cell.
-    player_cells = player_archive.where(F.col("minutes") > 0).select("player_id", *FILTERS).distinct()
-    players = _in_every_rollup(player_cells.repartition("player_id")).distinct()
-    cells = _in_every_rollup(finest).unionByName(players, allowMissingColumns=True).groupBy("rolled_up", *FILTERS)
-    return cells.agg(
-        total("appearances").alias("appearances"),
-        F.count("player_id").alias("players"),
-        *(total(name).alias(name) for name in sums),
-    )
+    parts = _rolled_up(finest, _ALL_SUBSETS).unionByName(_player_counts(player_archive), allowMissingColumns=True)
+    figures = (total(name).alias(name) for name in ("appearances", "players", *sums))
+    return parts.groupBy("rolled_up", *FILTERS).agg(*figures)
 
 
 def player_dashboard_extract(player_info: DataFrame, team_info: DataFrame, player_statistics: DataFrame) -> DataFrame:

@@ -33,10 +33,10 @@ def position_percentiles(player_archive: DataFrame) -> DataFrame:
     sizes = histogram.groupBy(*scale).agg(F.sum("count").alias("peers"))
     shares = cumulated.join(sizes, scale).withColumn("share", F.col("no_better") / F.col("peers"))
 
-    distinct_values = histogram.count()
+    lookup_rows = histogram.agg(*(F.count_if(F.col("figure") == name).alias(name) for name in _PERCENTILES)).first()
     for figure, percentile in _PERCENTILES.items():
         lookup = shares.where(F.col("figure") == figure).select(*_PEERS, "value", "share")
-        lookup = broadcast_if_small(lookup.toDF(*_PEERS, figure, percentile), distinct_values)
+        lookup = broadcast_if_small(lookup.toDF(*_PEERS, figure, percentile), lookup_rows[figure])
         facts = facts.join(lookup, [*_PEERS, figure], "left")
     return facts.select("player_id", "fixture_id", *_PEERS, *_PERCENTILES.values())
 

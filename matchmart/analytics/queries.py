@@ -4,7 +4,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchmart.analytics import dashboards, distributions, fixtures, players, squads, standings, teammates, teams
+from matchmart.analytics import (
+    dashboards,
+    distributions,
+    fixtures,
+    players,
+    scoring,
+    squads,
+    standings,
+    teammates,
+    teams,
+)
 from matchmart.plans.dimensions import player_info, team_info
 from matchmart.plans.marts import StarSchema
 from matchmart.plans.matches import team_statistics
@@ -90,7 +100,12 @@ def player_form(spark: SparkSession, data_dir: str) -> DataFrame:
 def expected_player_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's game points with expected figures in place of the actual ones."""
     tables = InputFolder(spark, data_dir)
-    return players.expected_player_points(tables["player_archive"], tables["match_archive"])
+    return scoring.expected_player_points(tables["player_archive"], tables["match_archive"])
+
+
+def scoring_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each player's game points came from, and how many the scoring rules leave unexplained."""
+    return scoring.scoring_breakdown(read_table(spark, data_dir, "player_archive"))
 
 
 def best_value_players(spark: SparkSession, data_dir: str) -> DataFrame:

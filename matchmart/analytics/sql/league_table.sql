@@ -1,7 +1,8 @@
 -- Each league's final table.
 -- uses: team_matches
 SELECT league_id, team_id,
-       (row_number() OVER (PARTITION BY league_id ORDER BY points DESC, gf - ga DESC, gf DESC, team_id))::INTEGER AS place,
+       (row_number() OVER (PARTITION BY league_id
+                           ORDER BY points DESC, gf - ga DESC, gf DESC, team_id))::INTEGER AS place,
        * EXCLUDE (league_id, team_id)
 FROM (
     SELECT league_id, team_id, count(*) AS played, count(*) FILTER (earned = 3) AS won,

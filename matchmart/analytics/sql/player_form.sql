@@ -9,7 +9,8 @@ WITH formed AS (
            form AS (career ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING),
            earlier AS (career ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 )
-SELECT player_id, fixture_id, form_fixtures::INTEGER AS form_fixtures, coalesce(form_minutes, 0)::BIGINT AS form_minutes,
+SELECT player_id, fixture_id, form_fixtures::INTEGER AS form_fixtures,
+       coalesce(form_minutes, 0)::BIGINT AS form_minutes,
        coalesce(form_points, 0)::BIGINT AS form_points, round(coalesce(form_xgi, 0), 6) AS form_xgi,
        (count(*) FILTER (minutes > 0) OVER (PARTITION BY player_id, returns_so_far ORDER BY kickoff_time, fixture_id
                                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))::INTEGER AS drought

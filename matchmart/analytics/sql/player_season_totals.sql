@@ -1,6 +1,7 @@
 -- Each player's season sums and rates.
 -- uses: distinct_facts
-SELECT * EXCLUDE (goals_over_xg, assists_over_xa), CASE WHEN minutes > 0 THEN 90 * points / minutes END AS points_per_90,
+SELECT * EXCLUDE (goals_over_xg, assists_over_xa),
+       CASE WHEN minutes > 0 THEN 90 * points / minutes END AS points_per_90,
        CASE WHEN minutes > 0 THEN 90 * (xg + xa) / minutes END AS xgi_per_90, goals_over_xg, assists_over_xa
 FROM (
     SELECT player_id, last(team_id ORDER BY kickoff_time, fixture_id) AS team_id,

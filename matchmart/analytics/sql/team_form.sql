@@ -6,4 +6,5 @@ SELECT fixture_id, side, team_id, (count(*) OVER form)::INTEGER AS form_matches,
        (match_date - max(match_date) OVER form)::INTEGER AS rest_days
 FROM team_matches
 WHERE earned IS NOT NULL AND match_date IS NOT NULL
-WINDOW form AS (PARTITION BY team_id ORDER BY match_date, fixture_id, side DESC ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)
+WINDOW form AS (PARTITION BY team_id ORDER BY match_date, fixture_id, side DESC
+                ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)

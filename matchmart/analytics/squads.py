@@ -12,6 +12,7 @@ from matchmart.analytics.archive import KICKOFF_ORDER, distinct_facts
 from matchmart.functions.aggregates import total
 from matchmart.functions.football import by_position
 from matchmart.operators.selection import top_rows
+from matchmart.operators.skew import spread
 from matchmart.settings import BUDGET, FEWEST_STARTERS, MOST_STARTERS, SQUAD_PLACES, STARTERS
 
 _SQUAD = pa.schema(
@@ -104,5 +105,5 @@ def best_squad_in_budget(player_archive: DataFrame, budget: int = BUDGET) -> Dat
         row = (league["league_id"][0].as_py(), points[squad].sum(), prices[squad].sum(), np.sort(ids[squad]))
         return pa.table([[value] for value in row], schema=_SQUAD)
 
-    leagues = squad_candidates(players, ["league_id"], "points", budget).groupBy("league_id")
+    leagues = spread(squad_candidates(players, ["league_id"], "points", budget), "league_id").groupBy("league_id")
     return leagues.applyInArrow(solve_league, from_arrow_schema(_SQUAD))

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 _DECIMAL = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*$"
 _ISO_DATE = r"^\d{4}-\d\d-\d\d\z"
 _ISO_UTC_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
-_ISO_TIME = r"^(\d{4}-\d\d-\d\d)(?:[T ](\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+_ISO_TIME = r"^\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+
+# Where an ISO 8601 text may leave out its time, its seconds and its zone, and what stands in for each.
+_OMITTED_PARTS = ((r"^.{10}\z", "T00:00"), (r"^.{16}(?!:)", ":00"), (r"^.{19}[.\d]*\z", "Z"))
 
 
 def to_integer(text: Column, kind: str = "int") -> Column:
@@ -29,16 +32,13 @@ def to_day(text: Column) -> Column:
 def utc_wall_clock(instant: Column) -> Column:
     """An instant as the zoneless timestamp that a clock in UTC shows."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+    return epoch + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
 
 
 def to_utc_time(text: Column) -> Column:
     """ISO 8601 text as a zoneless UTC timestamp. Text without an offset is taken as UTC."""
-
-    def part(group: int, default: str) -> Column:
-        found = F.regexp_extract(text, _ISO_TIME, group)
-        return F.when(found != "", found).otherwise(default)
-
-    spelled_out = F.concat(part(1, ""), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
+    spelled_out = text
+    for place, default in _OMITTED_PARTS:
+        spelled_out = F.regexp_replace(spelled_out, place, f"$0{default}")
     complete = F.when(text.rlike(_ISO_UTC_TIME), text).when(text.rlike(_ISO_TIME), spelled_out)
     return utc_wall_clock(complete.try_cast("timestamp"))

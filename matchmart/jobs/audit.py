@@ -38,4 +38,5 @@ def audit_documents(warehouse: Warehouse, table: str, documents: AuditedDocument
 def measure(rows: DataFrame, nulls_as: str) -> DataFrame:
     """One row with a table's `row_count`, its `column_count` and, under `nulls_as`, its null cells."""
     nulls = sum(F.count("*") - F.count(rows[name]) for name in rows.columns)
-    return rows.agg(F.count("*").alias("row_count"), F.lit(len(rows.columns)).alias("column_count"), nulls.alias(nulls_as))
+    width = F.lit(len(rows.columns)).alias("column_count")
+    return rows.agg(F.count("*").alias("row_count"), width, nulls.alias(nulls_as))

@@ -11,7 +11,7 @@ from matchmart.runtime import run_together
 from matchmart.schemas import INPUT_TABLES, ddl
 from matchmart.sources import mapping_files
 from matchmart.sources.responses import LOGS
-from matchmart.sources.tables import read_table
+from matchmart.sources.tables import read_table, table_path
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +59,7 @@ def import_files(spark: SparkSession, data_dir: str, files_dir: str) -> DataFram
     }
 
     def store(name: str) -> DataFrame:
-        tables[name].select(*INPUT_TABLES[name]).write.parquet(f"{data_dir}/{name}.parquet")
+        tables[name].select(*INPUT_TABLES[name]).write.parquet(table_path(data_dir, name))
         return read_table(spark, data_dir, name).agg(F.count("*").alias("row_count"))
 
     return stack(dict(zip(tables, run_together(spark, [partial(store, name) for name in tables]))), "table_name")

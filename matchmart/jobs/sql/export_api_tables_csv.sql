@@ -5,7 +5,8 @@ WITH records AS (
            [code, id, element_type, team, team_code, now_cost]::VARCHAR[] || [web_name, selected_by_percent] AS fields
     FROM snapshot_dimensions WHERE source_table = 'players'
     UNION ALL
-    SELECT 'teams', [code::VARCHAR, id::VARCHAR, name, short_name] || [played, win, draw, loss, position, points]::VARCHAR[]
+    SELECT 'teams', [code::VARCHAR, id::VARCHAR, name, short_name]
+                    || [played, win, draw, loss, position, points]::VARCHAR[]
     FROM snapshot_dimensions WHERE source_table = 'teams'
     UNION ALL
     SELECT 'positions', [id::VARCHAR, singular_name, singular_name_short, plural_name]

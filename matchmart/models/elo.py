@@ -3,36 +3,45 @@
 Each match depends on the ones before it, so a league of ordinary size is rated in one sorted
 pass. A league too large for one task is rated by relaxation instead: all rating changes start
 at 0 and are recomputed together from each team's running sum until none of them moves. That
-has the same solution, and gets there in far fewer sweeps than a team has matches.
+has the same solution, and takes about a dozen sweeps for a season however many teams there are.
+
+Relaxation cannot hurry a single team through thousands of matches, since that chain is serial.
+A league with such a team keeps the sorted pass, which streams its rows and holds only ratings.
 """
 
 from collections.abc import Iterator
+from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchmart.analytics.archive import with_result
-from matchmart.operators.ordered import OrderedGroups
+from matchmart.functions.aggregates import or_zero
 from matchmart.operators.reshape import both_sides
-from matchmart.operators.skew import split_oversized
+from matchmart.operators.skew import broadcast_if_small, split_oversized, spread
 from matchmart.runtime import materialize
 
 START_RATING = 1500.0
 HOME_ADVANTAGE = 60
 RATING_SCALE = 400
 K_FACTOR = 20
+
 TOLERANCE = 1e-10
+LONGEST_RELAXED_SEASON = 200
+
+# The formulas below serve both plain numbers and Spark columns.
+Number = TypeVar("Number", float, Column)
 
 _MATCH = ["league_id", "match_date", "fixture_id", "home_id", "away_id", "result"]
 _GOING_IN = "fixture_id bigint, league_id bigint, result double, home_before double, away_before double"
 
 
-def _home_expected[Number: (float, Column)](home: Number, away: Number) -> Number:
+def _home_expected(home: Number, away: Number) -> Number:
     return 1 / (1 + 10 ** ((away - home - HOME_ADVANTAGE) / RATING_SCALE))
 
 
-def _home_gain[Number: (float, Column)](home: Number, away: Number, result: Number) -> Number:
+def _home_gain(home: Number, away: Number, result: Number) -> Number:
     return K_FACTOR * (result - _home_expected(home, away))
 
 
@@ -63,10 +72,12 @@ def _sweep(matches: DataFrame) -> DataFrame:
         id=("team_id", "opponent_id"),
         gain=("gain", "opponent_gain"),
     )
-    seasons = OrderedGroups.of(sides, ["league_id", "team_id"], ["match_date", "fixture_id"])
-    rating = START_RATING + (F.col("gained") - F.col("gain"))
-    going_in = (F.max(F.when(F.col("side") == side, rating)).alias(f"{side}_before") for side in ("home", "away"))
-    rated = seasons.running(F.sum, gained=F.col("gain")).rows.groupBy(*_MATCH, "home_gain").agg(*going_in)
+    season = Window.partitionBy("league_id", "team_id").orderBy("match_date", "fixture_id")
+    gained = or_zero(F.sum("gain").over(season.rowsBetween(Window.unboundedPreceding, -1)))
+    per_match = sides.withColumn("rating", START_RATING + gained).groupBy(*_MATCH, "home_gain")
+    rated = per_match.agg(
+        *(F.max(F.when(F.col("side") == side, F.col("rating"))).alias(f"{side}_before") for side in ("home", "away"))
+    )
     gain = _home_gain(F.col("home_before"), F.col("away_before"), F.col("result"))
     return rated.withColumns({"moved": F.abs(gain - F.col("home_gain")), "home_gain": gain})
 
@@ -79,17 +90,29 @@ def _rate_by_relaxation(matches: DataFrame) -> DataFrame:
             return rated
 
 
+def _split_by_method(matches: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The matches for the sorted pass, and those for relaxation if any league is oversized."""
+    ordinary, oversized, _ = split_oversized(matches, ["league_id"])
+    if oversized is None:
+        return ordinary, None
+    teams = both_sides(oversized, ["league_id"], id=("team_id", "opponent_id")).groupBy("league_id", "team_id").count()
+    serial = teams.where(F.col("count") > LONGEST_RELAXED_SEASON).select("league_id").distinct()
+    serial = broadcast_if_small(serial, serial.count())
+    in_sequence = ordinary.unionByName(oversized.join(serial, "league_id", "left_semi"))
+    return in_sequence, oversized.join(serial, "league_id", "left_anti")
+
+
 def elo_ratings(match_archive: DataFrame) -> DataFrame:
     """Both teams' ratings before and after every dated match with a result. Leagues are rated apart."""
     result = (F.signum(F.col("home_goals").cast("bigint") - F.col("away_goals")) + 1) / 2
     proper = F.col("match_date").isNotNull() & (F.col("home_id") != F.col("away_id"))
     matches = with_result(match_archive).where(proper).withColumn("result", result).select(*_MATCH)
 
-    ordinary, oversized, _ = split_oversized(matches, ["league_id"])
-    in_order = ordinary.repartition("league_id").sortWithinPartitions("league_id", "match_date", "fixture_id")
+    in_sequence, relaxed = _split_by_method(matches)
+    in_order = spread(in_sequence, "league_id").sortWithinPartitions("league_id", "match_date", "fixture_id")
     rated = in_order.mapInArrow(_rate_sorted, _GOING_IN)
-    if oversized is not None:
-        rated = rated.unionByName(_rate_by_relaxation(oversized).select(*rated.columns))
+    if relaxed is not None:
+        rated = rated.unionByName(_rate_by_relaxation(relaxed).select(*rated.columns))
 
     home, away = F.col("home_before"), F.col("away_before")
     gain = _home_gain(home, away, F.col("result"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchmart.functions.aggregates import or_zero
+from matchmart.operators.skew import split_oversized
 
 
 @dataclass(frozen=True)
@@ -33,19 +34,33 @@ class TrackRecord:
         Rows are summed per day first, so the window never holds more rows than the calendar has
         days, however many one key has.
         """
-        observed = F.count(next(iter(self.priors))).alias("observed")
-        daily = rows.groupBy(key, "day").agg(observed, *(F.sum(figure).alias(figure) for figure in self.priors))
+        sums = (F.sum(name).alias(name) for name in ("_observed", *self.priors))
+        daily = self._marked(rows).groupBy(key, "day").agg(*sums)
+        return self._with_averages(daily, key).select(key, "day", *self.columns())
 
-        def average(figure: str, days: int | None) -> Column:
-            start = -days if days else Window.unboundedPreceding
-            earlier = Window.partitionBy(key).orderBy("day").rowsBetween(start, -1)
-            amount, count = (or_zero(F.sum(name).over(earlier)) for name in (figure, "observed"))
-            return (amount + self.priors[figure] * self.prior_weight) / (count + self.prior_weight)
-
-        averages = (average(figure, days) for days in self.spans.values() for figure in self.priors)
-        return daily.select(key, "day", *(value.alias(name) for value, name in zip(averages, self.columns())))
+    def added_to(self, rows: DataFrame, key: str, sized_by: DataFrame) -> DataFrame:
+        """`rows`, each with the record of its own `key`. Only oversized keys take the way through `by_day`."""
+        ordinary, oversized, _ = split_oversized(rows, [key], sized_by)
+        result = self._with_averages(self._marked(ordinary), key)
+        if oversized is None:
+            return result
+        return result.unionByName(self.attach(oversized, self.by_day(oversized, key), key))
 
     def attach(self, rows: DataFrame, records: DataFrame, key: str, prefix: str = "") -> DataFrame:
         """Add the record, from `by_day`, of the player or team in each row's `key`; the priors if that is null."""
         typical = dict(zip(self.columns(prefix), cycle(self.priors.values())))
         return rows.join(records.toDF(key, "day", *typical), [key, "day"], "left").fillna(typical)
+
+    def _marked(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_observed", F.coalesce(*self.priors).isNotNull().cast("int"))
+
+    def _with_averages(self, rows: DataFrame, key: str) -> DataFrame:
+        def average(figure: str, days: int | None) -> Column:
+            start = -days if days else Window.unboundedPreceding
+            earlier = Window.partitionBy(key).orderBy("_day_no").rangeBetween(start, -1)
+            amount, count = (or_zero(F.sum(name).over(earlier)) for name in (figure, "_observed"))
+            return (amount + self.priors[figure] * self.prior_weight) / (count + self.prior_weight)
+
+        numbered = rows.withColumn("_day_no", F.dense_rank().over(Window.partitionBy(key).orderBy("day")))
+        averages = (average(figure, days) for days in self.spans.values() for figure in self.priors)
+        return numbered.withColumns(dict(zip(self.columns(), averages))).drop("_observed", "_day_no")

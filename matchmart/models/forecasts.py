@@ -44,15 +44,17 @@ def setting_features(*strengths: Column) -> list[Column]:
     return [factor * F.col("season_points") for factor in (at_home, *strengths)]
 
 
-def _with_team_records(rows: DataFrame, match_archive: DataFrame, roles: list[str], days: DataFrame) -> DataFrame:
-    """Add the record of the team in each `<role>_id`. `days` is a cheap table with the ids and days of `rows`."""
-    asked = days.select(F.explode(F.array(*(f"{role}_id" for role in roles))).alias("team_id"), "day")
+def _meeting_records(meetings: DataFrame, match_archive: DataFrame, roles: list[str]) -> DataFrame:
+    """For each distinct `day` and pair of `<role>_id` columns in `meetings`, both teams' records by role."""
+    ids = [f"{role}_id" for role in roles]
+    pairs = meetings.select(*ids, "day").distinct()
+    asked = pairs.select(F.explode(F.array(*ids)).alias("team_id"), "day")
     dated = with_result(match_archive).withColumnRenamed("match_date", "day").where(F.col("day").isNotNull())
     played = team_matches(dated, "day").withColumns({"xgf": F.coalesce("xgf", "gf"), "xga": F.coalesce("xga", "ga")})
     records = TEAM_RECORD.by_day(played.unionByName(asked, allowMissingColumns=True), "team_id")
     for role in roles:
-        rows = TEAM_RECORD.attach(rows, records, f"{role}_id", f"{role}_")
-    return rows
+        pairs = TEAM_RECORD.attach(pairs, records, f"{role}_id", f"{role}_")
+    return pairs
 
 
 def predict_player_points(player_archive: DataFrame, match_archive: DataFrame, cutoff: date) -> DataFrame:
@@ -64,8 +66,8 @@ def predict_player_points(player_archive: DataFrame, match_archive: DataFrame, c
         or_zero("ict_index").alias("ict"),
         (or_zero("xg") + or_zero("xa")).alias("xgi"),
     )
-    rows = SCORING_RECORD.attach(facts, SCORING_RECORD.by_day(facts, "player_id"), "player_id")
-    rows = _with_team_records(rows, match_archive, ["team", "opponent"], player_archive.select("*", kickoff_day()))
+    teams = _meeting_records(player_archive.select("*", kickoff_day()), match_archive, ["team", "opponent"])
+    rows = SCORING_RECORD.added_to(facts, "player_id", player_archive).join(teams, ["team_id", "opponent_id", "day"])
     strengths = (F.col(f"{role}_season_{xg}") for role in ("team", "opponent") for xg in ("xgf", "xga"))
     features = [*SCORING_RECORD.columns(), *listing_features(), *setting_features(*strengths)]
     training, ahead = split_examples(rows, ["player_id", "fixture_id", "points"], features, "points", cutoff)
@@ -80,7 +82,7 @@ def predict_playing_time(player_archive: DataFrame, cutoff: date) -> DataFrame:
         (F.col("minutes") >= FULL_APPEARANCE_MINUTES).cast("int").alias("hour"),
         (F.col("minutes") > 0).cast("int").alias("appeared"),
     )
-    rows = SELECTION_RECORD.attach(facts, SELECTION_RECORD.by_day(facts, "player_id"), "player_id")
+    rows = SELECTION_RECORD.added_to(facts, "player_id", player_archive)
     features = [*SELECTION_RECORD.columns(), *listing_features()]
     training, ahead = split_examples(rows, ["player_id", "fixture_id"], features, "hour", cutoff)
     _, chance = learn_chances(training, classes=2)
@@ -93,7 +95,7 @@ def predict_match_outcome(match_archive: DataFrame, cutoff: date) -> DataFrame:
     finished = with_result(match_archive).where(F.col("match_date").isNotNull())
     margin = F.col("home_goals").cast("bigint") - F.col("away_goals")
     matches = finished.withColumns({"day": F.col("match_date"), "outcome_no": (1 - F.signum(margin)).cast("int")})
-    rows = _with_team_records(matches, match_archive, ["home", "away"], days=matches)
+    rows = matches.join(_meeting_records(matches, match_archive, ["home", "away"]), ["home_id", "away_id", "day"])
     gaps = [F.col(f"home_{name}") - F.col(f"away_{name}") for name in TEAM_RECORD.columns()]
     training, ahead = split_examples(rows, ["fixture_id", "outcome_no"], gaps, "outcome_no", cutoff)
     chances = (LEAST_CHANCE + (1 - 3 * LEAST_CHANCE) * chance for chance in learn_chances(training, len(OUTCOMES)))

@@ -43,6 +43,8 @@ def learn_chances(training: DataFrame, classes: int, penalty: float = 0.02) -> l
     counts = training.agg(*(F.count_if(F.col("label") == label) for label in range(classes))).first()
     if not all(counts):
         return [F.lit((count + 1) / (sum(counts) + classes)) for count in counts]
-    model = LogisticRegression(family="multinomial", regParam=penalty, maxIter=15).fit(training)
+    model = LogisticRegression(regParam=penalty, maxIter=15).fit(training)
     scores = [_score(*line) for line in zip(model.interceptVector.toArray(), model.coefficientMatrix.toArray())]
+    if classes == 2:
+        scores.insert(0, F.lit(0.0))
     return [1 / sum((F.exp(other - own) for other in scores if other is not own), F.lit(1.0)) for own in scores]

@@ -16,7 +16,8 @@ from matchmart.models.forecasts import kickoff_day, listing_features, setting_fe
 from matchmart.models.learning import learn_amount, split_examples
 from matchmart.operators.reshape import both_sides
 from matchmart.operators.selection import last_rows, top_rows
-from matchmart.runtime import materialize
+from matchmart.operators.skew import never_broadcast
+from matchmart.runtime import materialize, materialize_together
 
 # Long spans only: who missed the last match says little about a month from now.
 PLAYER_RECORD = TrackRecord({"points": 2.0, "minutes": 45.0, "ict": 2.0}, {"form": 8, "season": None}, prior_weight=1)
@@ -80,14 +81,16 @@ def forecast_gameweeks(
     are not used.
     """
     tomorrow = today + timedelta(days=1)
-    once = last_rows(players.dropna(subset=["player_id"]).select("player_id", *_LISTING), ["player_id"], _LISTING)
-    slots = materialize(once.join(coming_fixtures(fixture_list, today, count), "team_id"))
+    listed = players.dropna(subset=["player_id"]).select("player_id", *_LISTING)
+    once = never_broadcast(last_rows(listed, ["player_id"], _LISTING))
+    season, unplayed = materialize_together(
+        _results(history, today).join(once.drop("team_id", "player_name"), "player_id"),
+        once.join(coming_fixtures(fixture_list, today, count), "team_id").withColumn("day", F.lit(tomorrow)),
+    )
 
     archived = _results(player_archive, today, "was_home", "position_code", "price")
-    season = materialize(_results(history, today).join(once.drop("team_id", "player_name"), "player_id"))
-    unplayed = slots.withColumn("day", F.lit(tomorrow))
     timeline = archived.unionByName(season, allowMissingColumns=True).unionByName(unplayed, allowMissingColumns=True)
-    rows = PLAYER_RECORD.attach(timeline, PLAYER_RECORD.by_day(timeline, "player_id"), "player_id")
+    rows = PLAYER_RECORD.added_to(timeline, "player_id", sized_by=player_archive)
     rows = CONCEDED_RECORD.attach(rows, CONCEDED_RECORD.by_day(timeline, "opponent_id"), "opponent_id", "conceded_")
     features = [*PLAYER_RECORD.columns(), *listing_features(), *setting_features(F.col("conceded_season_points"))]
     weeks = ["league_id", "gw", "player_id", *_LISTING]

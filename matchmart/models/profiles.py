@@ -46,8 +46,8 @@ def player_style_clusters(player_archive: DataFrame, styles: int = 6) -> DataFra
     count = players.count()
     if count:
         # Seeding draws per partition, so rows are laid out by the data alone to make runs repeatable.
-        spread = players.repartition(count // PLAYERS_PER_PARTITION + 1, "player_id")
-        laid_out = materialize(spread.sortWithinPartitions("player_id").withColumn("features", array_to_vector("vector")))
+        ordered = players.repartition(count // PLAYERS_PER_PARTITION + 1, "player_id").sortWithinPartitions("player_id")
+        laid_out = materialize(ordered.withColumn("features", array_to_vector("vector")))
         kmeans = KMeans(k=styles, seed=SEED, maxIter=100, tol=0.005, predictionCol="style")
         labelled = kmeans.fit(laid_out).transform(laid_out)
     else:

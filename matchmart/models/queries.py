@@ -4,10 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchmart.models import elo, forecasts, outlook, profiles, strength, transfers
+from matchmart.models import elo, forecasts, outlook, profiles, projection, strength, transfers
 from matchmart.plans.queries import player_info
 from matchmart.settings import LAST_SAVED_DAY, TRAINING_CUTOFF
-from matchmart.sources.queries import json_history_rows
+from matchmart.sources.queries import json_history_rows, schedule_rows
 from matchmart.sources.tables import InputFolder, read_table
 
 
@@ -21,6 +21,11 @@ def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return strength.team_strength_ratings(read_table(spark, data_dir, "match_archive"))
 
 
+def projected_league_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each team of the running season is heading: points so far plus those to expect from the rest."""
+    return projection.projected_league_table(schedule_rows(spark, data_dir))
+
+
 def similar_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each regular player's five closest stand-ins across all leagues."""
     return profiles.similar_players(read_table(spark, data_dir, "player_archive"))

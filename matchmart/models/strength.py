@@ -3,9 +3,6 @@
 A team's attack is what it created, divided by what an average team would have against the same
 defences; its defence likewise. Each depends on the other, so both are updated in turn until they
 settle. Leagues of ordinary size do that inside one task each, larger ones by joins.
-
-At the solution, a league's attacks and defences have equal sums. Restoring that after every
-sweep removes the slow drift between the two, and cuts hundreds of sweeps to about a dozen.
 """
 
 import numpy as np
@@ -14,12 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.analytics.archive import team_matches, with_xg
-from matchmart.operators.skew import broadcast_if_small, split_oversized
-from matchmart.runtime import materialize
+from matchmart.operators.skew import broadcast_if_small, split_oversized, spread
+from matchmart.runtime import materialize_as_table, materialize_together
 
 # Every team starts with this many expected goals at exactly average strength.
 PRIOR_GOALS = 5.0
-TOLERANCE = 1e-11
+TOLERANCE = 1e-10
+
+# Stepping past each update by this power of it, but at most by this factor, saves two sweeps in three.
+_OVERSHOOT, _MAX_OVERSHOOT = 0.4, 1.5
 
 _TEAM = ["league_id", "team_id"]
 _SIDES = ("home_id", "away_id", "home_xg", "away_xg")
@@ -39,43 +39,43 @@ def _rate_league(league: pa.Table) -> pa.Table:
     while moved > TOLERANCE:
         attack = created / (PRIOR_GOALS + np.bincount(attacker, baseline * defence[defender]))
         updated = allowed / (PRIOR_GOALS + np.bincount(defender, baseline * attack[attacker]))
+        # At the solution attacks and defences have equal sums; restoring that stops their slow drift.
         updated *= np.sqrt(attack.sum() / updated.sum())
         defence, moved = updated, np.abs(updated / defence - 1).max()
     columns = [np.full(len(teams), league["league_id"][0].as_py()), teams, np.bincount(attacker), attack, defence]
     return pa.table(columns, [*_TEAM, "matches", "attack", "defence"])
 
 
+def _update(ratings: DataFrame, meetings: DataFrame, rating: str, faced: str, xg: str, baseline: str) -> DataFrame:
+    """Recompute one `rating` of every team from its opponents' other one, and note in `moved` by how much."""
+    opponents = ratings.select("league_id", F.col("team_id").alias("opponent_id"), faced)
+    expected = F.sum(F.col(baseline) * F.col(faced)).alias("expected")
+    teams = ratings.join(meetings.join(opponents, ["league_id", "opponent_id"]).groupBy(*_TEAM).agg(expected), _TEAM)
+    step = (PRIOR_GOALS + F.col(xg)) / (PRIOR_GOALS + F.col("expected")) / F.col(rating)
+    updated = F.col(rating) * step * F.least(step**_OVERSHOOT, F.lit(_MAX_OVERSHOOT))
+    return teams.withColumns({rating: updated, "moved": F.greatest("moved", F.abs(step - 1))}).drop("expected")
+
+
 def _rate_by_joins(matches: DataFrame) -> DataFrame:
     means = matches.groupBy("league_id").agg(F.avg("home_xg").alias("home_mean"), F.avg("away_xg").alias("away_mean"))
-    means = materialize(means)
-    leagues = means.count()
-    with_means = matches.join(broadcast_if_small(means, leagues), "league_id")
+    with_means = matches.join(broadcast_if_small(means, means.count()), "league_id")
     sides = team_matches(with_means, "league_id", mean=("own_baseline", "opposing_baseline"))
-    sums = (F.sum(name).alias(name) for name in ("xgf", "xga", "own_baseline", "opposing_baseline"))
-    meetings = materialize(sides.groupBy(*_TEAM, "opponent_id").agg(F.count("*").alias("matches"), *sums))
-
-    def against(ratings: DataFrame, faced: str, xg: str, baseline: str, name: str) -> DataFrame:
-        opponents = ratings.select("league_id", F.col("team_id").alias("opponent_id"), faced)
-        rating = (PRIOR_GOALS + F.sum(xg)) / (PRIOR_GOALS + F.sum(F.col(baseline) * F.col(faced)))
-        teams = meetings.join(opponents, ["league_id", "opponent_id"]).groupBy(*_TEAM)
-        return teams.agg(F.sum("matches").alias("matches"), rating.alias(name))
-
-    balanced = meetings.select(*_TEAM).distinct().withColumn("previous", F.lit(1.0))
+    baselines = (F.sum(name).alias(name) for name in ("own_baseline", "opposing_baseline"))
+    meetings, teams = materialize_together(
+        sides.groupBy(*_TEAM, "opponent_id").agg(*baselines),
+        sides.groupBy(*_TEAM).agg(F.count("*").alias("matches"), F.sum("xgf").alias("xgf"), F.sum("xga").alias("xga")),
+    )
+    ratings = teams.withColumns({"attack": F.lit(1.0), "defence": F.lit(1.0)})
     while True:
-        attack = against(balanced, "previous", "xgf", "own_baseline", "attack")
-        defence = against(attack, "attack", "xga", "opposing_baseline", "defence").drop("matches")
-        swept = materialize(attack.join(defence, _TEAM).join(balanced, _TEAM))
-        scales = swept.groupBy("league_id").agg(F.sqrt(F.sum("attack") / F.sum("defence")).alias("scale"))
-        ratings = swept.join(broadcast_if_small(scales, leagues), "league_id")
-        ratings = ratings.withColumn("defence", F.col("defence") * F.col("scale"))
-        if ratings.where(F.abs(F.col("defence") / F.col("previous") - 1) > TOLERANCE).isEmpty():
+        ratings = _update(ratings.withColumn("moved", F.lit(0.0)), meetings, "attack", "defence", "xgf", "own_baseline")
+        ratings = materialize_as_table(_update(ratings, meetings, "defence", "attack", "xga", "opposing_baseline"))
+        if ratings.where(F.col("moved") > TOLERANCE).isEmpty():
             return ratings.select(*_TEAM, "matches", "attack", "defence")
-        balanced = ratings.select(*_TEAM, F.col("defence").alias("previous"))
 
 
 def team_strength_ratings(match_archive: DataFrame) -> DataFrame:
     """Each team's `attack` and `defence`, where 1 is its league's average and a lower defence is better."""
     ordinary, oversized, _ = split_oversized(with_xg(match_archive), ["league_id"])
-    leagues = ordinary.select("league_id", "fixture_id", *_SIDES).groupBy("league_id")
+    leagues = spread(ordinary.select("league_id", "fixture_id", *_SIDES), "league_id").groupBy("league_id")
     ratings = leagues.applyInArrow(_rate_league, _RATINGS)
     return ratings if oversized is None else ratings.unionByName(_rate_by_joins(oversized))

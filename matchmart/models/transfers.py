@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from matchmart.analytics.squads import best_eleven, solve_squad, squad_candidates
+from matchmart.operators.skew import spread
 from matchmart.runtime import materialize
 from matchmart.settings import BUDGET
 
@@ -81,7 +82,7 @@ def plan_transfers(forecasts: DataFrame, budget: int = BUDGET) -> DataFrame:
     def plan_league(league: pa.Table) -> pa.Table:
         return _plan_league(league, budget)
 
-    moves = market.groupBy("league_id").applyInArrow(plan_league, from_arrow_schema(_PLAN))
+    moves = spread(market, "league_id").groupBy("league_id").applyInArrow(plan_league, from_arrow_schema(_PLAN))
     plan = materialize(rated.select(*forecasts.columns).join(moves, _PLAN_ROW))
     elevens = best_eleven(plan.where(F.col("action") != "sell"), ["league_id", "gw"], "forecast_points")
     roles = elevens.select(*_PLAN_ROW, F.lit(True).alias("starter"), "captain")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.operators.skew import max_group_rows
-from matchmart.runtime import materialize
+from matchmart.runtime import materialize, materialize_as_table
 
 
 def _merge_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,4 +65,4 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
         links = materialize(ranges.mapInArrow(_merge_within_task, "high bigint, low bigint"))
         if tasks == 1 or _only_stars(links):
             return links.toDF("node", "component")
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize_as_table(_small_star(_large_star(links)))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.operators.selection import top_rows
-from matchmart.operators.skew import broadcast_if_small
+from matchmart.operators.skew import broadcast_if_small, spread
 from matchmart.runtime import materialize
 
 CELL_POINTS = 2048
@@ -124,9 +124,9 @@ def nearest_neighbours(points: DataFrame, dimensions: int, count: int, cell_poin
     searched = twins.drop("twin_no")
 
     levels = _divide_space(searched, dimensions, max(cell_points, count + 1))
-    cells = _visit_cells(searched, levels, F.lit(0.0)).groupBy("cell")
+    cells = spread(_visit_cells(searched, levels, F.lit(0.0)), "cell").groupBy("cell")
     reaches = cells.applyInArrow(with_reach, "id bigint, vector array<double>, reach double")
-    visits = _visit_cells(reaches, levels, F.col("reach")).groupBy("cell")
+    visits = spread(_visit_cells(reaches, levels, F.col("reach")), "cell").groupBy("cell")
     pairs = visits.cogroup(cells).applyInArrow(within_reach, "id bigint, neighbour_id bigint, distance double")
     pairs = pairs.unionByName(later_twins.select("id", "neighbour_id", F.lit(0.0).alias("distance")))
     nearest = top_rows(pairs, ["id"], ["distance", "neighbour_id"], count)

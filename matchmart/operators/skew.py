@@ -31,6 +31,22 @@ def broadcast_if_small(narrow_rows: DataFrame, counted: int) -> DataFrame:
     return F.broadcast(narrow_rows) if counted <= BROADCAST_ROWS else narrow_rows
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make the next join of `rows` a shuffle join.
+
+    Spark takes rows that were parsed out of documents to be no larger than the compressed file,
+    which can be a hundred times too low, and would broadcast them on that guess.
+    """
+    return rows.hint("merge")
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by `keys` over all cores, for work on few bytes that adaptive execution would put in one task."""
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)
+
+
 def split_oversized(rows: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None) -> GroupSplit:
     """Set apart the groups above `max_group_rows`, at the price of one pre-aggregated count.
 

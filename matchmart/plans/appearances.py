@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matchmart.functions.football import clean_sheet_chance
 from matchmart.functions.keys import DEFAULT_SITES, Sites, appearance_key, name_key
 from matchmart.operators.reshape import both_sides
+from matchmart.operators.skew import never_broadcast
 from matchmart.operators.upsert import UpsertRule
 from matchmart.schemas import APPEARANCE
 
@@ -27,7 +28,7 @@ def player_match_xg(matches: DataFrame, lines: DataFrame, player_map: DataFrame)
     `xcs` is the team's chance for the whole match, however long the player was on.
     """
     sides = both_sides(matches, ["url", "gw"], id=("team_id", "opponent_id"), xg=("xgf", "xga"))
-    return resolve_players(lines.join(sides, ["url", "side"]), player_map).select(
+    return resolve_players(never_broadcast(lines).join(sides, ["url", "side"]), player_map).select(
         *("gw", "player", "player_id", "pos"),
         F.lit(1).alias("played"),
         *("xg", "npxg", "xa"),
@@ -49,7 +50,8 @@ def fixtures_in_window(fixture_list: DataFrame, start: date, stop: date, sites:
 
 def lines_in_context(fixtures: DataFrame, lines: DataFrame) -> DataFrame:
     """Report lines with the gameweek, date, team and opponent of each fixture that names their `url`."""
-    return lines.join(both_sides(fixtures, ["url", "gw", "match_date"], id=("team_id", "opponent_id")), ["url", "side"])
+    sides = both_sides(fixtures, ["url", "gw", "match_date"], id=("team_id", "opponent_id"))
+    return never_broadcast(lines).join(sides, ["url", "side"])
 
 
 def appearance_log(fixtures: DataFrame, lines: DataFrame, player_map: DataFrame, extract_date: Column) -> DataFrame:

@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.functions.keys import DEFAULT_SITES, Sites
+from matchmart.operators.skew import never_broadcast
 from matchmart.plans import appearances, dimensions, matches, player_facts
-from matchmart.runtime import materialize
+from matchmart.plans.player_versions import player_versions, with_version_at_kickoff
+from matchmart.runtime import materialize, materialize_together
 from matchmart.settings import LAST_SAVED_DAY, SEASON_START
 from matchmart.sources.documents import Documents
 from matchmart.sources.game_api import history_rows
@@ -39,7 +41,7 @@ class StarSchema:
     def player_match_xg(self) -> DataFrame:
         """The appearances in the date range. No other match's report is parsed."""
         in_range = matches.matches_between(self.match_list, self.start, self.stop)
-        wanted = in_range.withColumn("url", self.sites.report_url(F.col("match_link")))
+        wanted = materialize(in_range.withColumn("url", self.sites.report_url(F.col("match_link"))))
         lines = report_lines(self.documents.parsed("report_pages", wanted))
         return appearances.player_match_xg(wanted, lines, self.documents.tables["player_map"])
 
@@ -54,18 +56,32 @@ class StarSchema:
         return self.documents.parsed("snapshot_docs")
 
     @cached_property
-    def player_history(self) -> DataFrame:
+    def squad_scoring(self) -> DataFrame:
         """Scoring rows in the date range for the whole squads of the teams that played in it."""
         squads = player_facts.squads_of(dimensions.player_info(self.snapshots), self.stored_appearances)
-        wanted = squads.withColumn("url", self.sites.player_url(F.col("player_id")))
+        urls = squads.select(self.sites.player_url(F.col("player_id")).alias("url"), "team_id")
+        wanted = never_broadcast(materialize(urls))
         history = history_rows(self.documents.parsed("player_docs", wanted))
-        return player_facts.player_history(wanted, history, self.start, self.stop)
+        return player_facts.squad_scoring(wanted, history, self.start, self.stop)
+
+    @cached_property
+    def player_history(self) -> DataFrame:
+        """`squad_scoring` as it is published."""
+        return self.squad_scoring.drop("kickoff_time")
 
     @cached_property
     def player_statistics(self) -> DataFrame:
         """Actual beside expected performance per player and fixture."""
         return player_facts.player_statistics(self.player_history, self.stored_appearances)
 
+    @cached_property
+    def player_statistics_as_of(self) -> DataFrame:
+        """`player_statistics` under each player's team at kickoff, so that a transfer loses no expected figures."""
+        versions = player_versions(self.documents.tables["snapshot_docs"]).drop("element_type", "price", "valid_to")
+        dated = with_version_at_kickoff(*materialize_together(self.squad_scoring, versions))
+        history = dated.withColumn("team_id", F.coalesce("version.team_id", "team_id")).drop("version", "kickoff_time")
+        return player_facts.player_statistics(history, self.stored_appearances)
+
     def published_tables(self) -> dict[str, DataFrame]:
         """The six tables that dashboards load, by name."""
         return {
@@ -98,7 +114,8 @@ class ApiTables:
     @cached_property
     def player_gameweeks(self) -> DataFrame:
         """The whole scoring history of every player that a current snapshot lists."""
-        wanted = self.dimension_tables["players"].select(self.sites.player_url(F.col("id")).alias("url"))
+        urls = self.dimension_tables["players"].select(self.sites.player_url(F.col("id")).alias("url"))
+        wanted = never_broadcast(urls)
         history = history_rows(self.documents.parsed("player_docs", wanted))
         return player_facts.player_gameweeks(history.join(wanted, "url"))
 

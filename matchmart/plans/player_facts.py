@@ -9,6 +9,7 @@ from matchmart.functions.keys import appearance_key
 from matchmart.schemas import COUNTS, INDICES
 
 _FACT_KEY = ["player_id", "gw", "team_id", "opponent_id"]
+_SCORING = ["player_id", "fixture_id", "minutes", "points", "gw", *COUNTS, *INDICES, "team_id", "opponent_id"]
 _EXPECTED = ["played", "xg", "npxg", "xa", "xcs"]
 
 
@@ -22,15 +23,13 @@ def squads_of(players: DataFrame, appearances: DataFrame) -> DataFrame:
     return players.join(teams_in(appearances), "team_id", "left_semi")
 
 
-def player_history(squads: DataFrame, history: DataFrame, start: date, stop: date) -> DataFrame:
+def squad_scoring(squads: DataFrame, history: DataFrame, start: date, stop: date) -> DataFrame:
     """Scoring rows from `start` to `stop`, both included, for the players whose `url` is in `squads`.
 
     `team_id` is the player's present team, also for matches before a transfer.
     """
     in_range = history.where(F.col("kickoff_time").cast("date").between(start, stop))
-    return in_range.join(squads.select("url", "team_id"), "url").select(
-        "player_id", "fixture_id", "minutes", "points", "gw", *COUNTS, *INDICES, "team_id", "opponent_id"
-    )
+    return in_range.join(squads.select("url", "team_id"), "url").select(*_SCORING, "kickoff_time")
 
 
 def expected_figures(appearances: DataFrame) -> DataFrame:

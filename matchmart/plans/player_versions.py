@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.operators.ordered import OrderedGroups, as_of_join
-from matchmart.runtime import materialize
+from matchmart.operators.skew import never_broadcast
+from matchmart.runtime import materialize, materialize_together
 from matchmart.sources.game_api import entries, parse_snapshots
 from matchmart.sources.responses import FETCH_ORDER, good_responses
 
@@ -45,15 +46,20 @@ def player_versions(snapshot_log: DataFrame) -> DataFrame:
     )
 
 
+def with_version_at_kickoff(history: DataFrame, versions: DataFrame) -> DataFrame:
+    """Scoring rows with the struct `version`: their player's at kickoff, or null if none had begun."""
+    return as_of_join(
+        history, versions, "player_id", at="kickoff_time", since="valid_from", sequence="version_no", name="version"
+    )
+
+
 def history_team_as_of(history: DataFrame, versions: DataFrame) -> DataFrame:
     """Each scoring row with the team and price that its player had at kickoff, beside today's team."""
     events = history.select("url", "entry_no", "player_id", "fixture_id", "kickoff_time")
-    events, versions = materialize(events), materialize(versions.drop("element_type", "valid_to"))
-    then = as_of_join(
-        events, versions, "player_id", at="kickoff_time", since="valid_from", sequence="version_no", name="version"
-    )
+    events, versions = materialize_together(events, versions.drop("element_type", "valid_to"))
+    then = with_version_at_kickoff(events, versions)
     now = versions.groupBy("player_id").agg(F.max_by("team_id", "version_no").alias("team_now"))
-    return then.join(now, "player_id", "left").select(
+    return then.join(never_broadcast(now), "player_id", "left").select(
         *("url", "entry_no", "player_id", "fixture_id"),
         F.col("version.team_id").alias("team_then"),
         F.col("version.price").alias("price_then"),

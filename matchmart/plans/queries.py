@@ -61,6 +61,13 @@ def player_statistics(
     return StarSchema(_documents(spark, data_dir), start, stop).player_statistics
 
 
+def player_statistics_as_of(
+    spark: SparkSession, data_dir: str, start: date = SEASON_START, stop: date = LAST_SAVED_DAY
+) -> DataFrame:
+    """The main fact table by each player's team at kickoff, which keeps transferred players' expected figures."""
+    return StarSchema(_documents(spark, data_dir), start, stop).player_statistics_as_of
+
+
 def appearance_log(
     spark: SparkSession, data_dir: str, start: date = SEASON_START, run_date: date = LAST_SAVED_DAY
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.operators.ordered import OrderedGroups
+from matchmart.operators.skew import never_broadcast
 from matchmart.plans.appearances import APPEARANCE_RULE, without_key
 from matchmart.runtime import materialize
 from matchmart.sources.reports import parse_reports, report_lines
@@ -28,7 +29,8 @@ def report_revisions(report_log: DataFrame) -> DataFrame:
     steps = fetches.look_back(1, lambda window: {"previous_fetch_id": F.lag("fetch_id").over(window)}).rows
 
     line = ["side", "row_no", "player"]
-    lines = report_lines(pages, "fetch_id").select("fetch_id", *line, F.struct(*_EXPECTED_FIGURES).alias("new"))
+    expected = F.struct(*_EXPECTED_FIGURES).alias("new")
+    lines = never_broadcast(report_lines(pages, "fetch_id").select("fetch_id", *line, expected))
     earlier = lines.withColumnsRenamed({"fetch_id": "previous_fetch_id", "new": "old"})
     paired = lines.join(steps.dropna(), "fetch_id").join(earlier, ["previous_fetch_id", *line])
     figures = (F.col(f"{age}.{name}").alias(f"{age}_{name}") for name in _EXPECTED_FIGURES for age in ("old", "new"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from matchmart.functions.aggregates import or_zero
 from matchmart.functions.text import fold_name
 from matchmart.operators.components import connected_components
+from matchmart.operators.skew import never_broadcast, spread
 from matchmart.plans.matches import played
 from matchmart.runtime import materialize
 from matchmart.sources.game_api import entries
@@ -54,13 +55,8 @@ def suggest_player_mappings(unmapped: DataFrame, snapshots: DataFrame) -> DataFr
     names = unmapped.select("player", "team_id").dropna(subset=["team_id"]).distinct()
     names = materialize(names.withColumn("folded", fold_name(F.col("player"))))
     listed = entries(snapshots, "elements").dropna(subset=["id", "team"])
-    squads = materialize(
-        listed.select(
-            F.col("team").alias("team_id"),
-            F.col("id").alias("player_id"),
-            fold_name(F.concat_ws(" ", "first_name", "second_name")).alias("folded"),
-        ).distinct()
-    )
+    spelled = listed.select("team", "id", fold_name(F.concat_ws(" ", "first_name", "second_name")))
+    squads = never_broadcast(materialize(spelled.toDF("team_id", "player_id", "folded").distinct()))
     exact = squads.groupBy("team_id", "folded").agg(
         F.min("player_id").alias("player_id"), F.lit(0).alias("distance"), F.count("*").alias("tied")
     )
@@ -81,7 +77,7 @@ def _nearest_spelling(names: DataFrame, squads: DataFrame) -> DataFrame:
     )
     # Grouping by the join key as well keeps the compared pairs inside the task that made them.
     name = ["team_id", "share", "player"]
-    pairs = dealt.repartition("team_id", "share").join(copies, ["team_id", "share"], "left")
+    pairs = spread(dealt, "team_id", "share").join(copies, ["team_id", "share"], "left")
     by_distance = pairs.groupBy(*name, F.levenshtein("folded", "candidate").alias("distance")).agg(
         F.min("player_id").alias("player_id"), F.count_distinct("player_id").alias("tied")
     )

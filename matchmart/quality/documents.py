@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from matchmart.functions.aggregates import or_zero
 from matchmart.functions.keys import DEFAULT_SITES, Sites
-from matchmart.operators.reshape import stack
+from matchmart.operators.reshape import both_sides, stack
+from matchmart.operators.skew import never_broadcast
 from matchmart.plans.dimensions import api_players
+from matchmart.runtime import materialize_together
 from matchmart.sources.documents import PARSERS, Documents
 from matchmart.sources.responses import current, fetch_summary, is_usable
 from matchmart.sources.schedules import schedule_rows
@@ -35,7 +37,27 @@ def missing_documents(tables: Tables, sites: Sites = DEFAULT_SITES) -> DataFrame
     return missing.select("kind", "url", or_zero("fetches").alias("attempts"), "last_status")
 
 
+def player_document_freshness(
+    players: DataFrame, matches: DataFrame, player_log: DataFrame, sites: Sites = DEFAULT_SITES
+) -> DataFrame:
+    """When each player's current document was fetched, and on how many later days their team has played.
+
+    Where that is not 0, the scoring history is silently short until the player is fetched again.
+    """
+    sides = both_sides(matches, ["match_date"], id=("team_id", "opponent_id"))
+    calendars = sides.groupBy("team_id").agg(F.collect_set("match_date").alias("match_days"))
+    listed = players.select("player_id", "team_id", sites.player_url(F.col("player_id")).alias("url")).distinct()
+    fetched = never_broadcast(listed).join(fetch_summary(player_log), "url").join(calendars, "team_id")
+    missed = F.filter("match_days", lambda day: day > F.col("fetched_at").cast("date"))
+    return fetched.dropna(subset=["fetched_at"]).select(
+        *("player_id", "team_id", "url", "fetched_at"),
+        F.array_max("match_days").alias("last_match_date"),
+        F.size(missed).alias("missed_match_days"),
+    )
+
+
 def verdicts(tables: Tables) -> DataFrame:
-    """The verdict on every current document. Only unusable ones keep their `body`."""
+    """The verdict on every current document, computed now. Only unusable ones keep their `body`."""
     columns = ("url", "fetch_id", "verdict", F.when(~is_usable(), F.col("body")).alias("body"))
-    return stack({log: parse(current(tables[log])).select(*columns) for log, parse in PARSERS.items()}, "source_table")
+    checks = [parse(current(tables[log])).select(*columns) for log, parse in PARSERS.items()]
+    return stack(dict(zip(PARSERS, materialize_together(*checks))), "source_table")

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchmart.jobs.audit import write_audit
-from matchmart.plans.queries import appearance_log, audit_unmapped_players, player_gameweeks
+from matchmart.plans.queries import appearance_log, audit_unmapped_players, match_list, player_gameweeks, player_info
 from matchmart.quality import changes, crosswalks, documents, reconciliation
-from matchmart.runtime import materialize
 from matchmart.sinks.warehouse import Target, open_warehouse
 from matchmart.sources.queries import parsed_log, report_player_rows, schedule_rows
 from matchmart.sources.responses import is_usable
@@ -19,9 +18,15 @@ def missing_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.missing_documents(InputFolder(spark, data_dir))
 
 
+def player_document_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of their team's match days each player's current document is too old to know of."""
+    player_log = read_table(spark, data_dir, "player_docs")
+    return documents.player_document_freshness(player_info(spark, data_dir), match_list(spark, data_dir), player_log)
+
+
 def document_validation(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
     """The verdict on every current document. Unusable ones are quarantined with their body."""
-    checked = materialize(documents.verdicts(InputFolder(spark, data_dir)))
+    checked = documents.verdicts(InputFolder(spark, data_dir))
     write_audit(open_warehouse(spark, target), QUARANTINE, checked.where(~is_usable()))
     return checked.drop("body")
 

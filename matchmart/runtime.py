@@ -4,10 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SESSION_DEFAULTS = {
@@ -17,6 +21,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -28,22 +36,24 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
-    """This application's folder on the storage that all executors share.
+    """The folder that all executors share, as the session names it in `spark.checkpoint.dir`.
 
-    Only a single-machine session may go without `spark.checkpoint.dir`.
+    Only a single-machine session may leave it unset, and then gets a temporary one.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not context.master.startswith("local"):
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="matchmart-"))
-    return context.getCheckpointDir()
+        folder = tempfile.mkdtemp(prefix="matchmart-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path on shared storage, for output whose place the caller left open."""
-    return f"{checkpoint_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{checkpoint_folder(spark)}/matchmart/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -52,7 +62,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet, for loops of self-joins.
+
+    A checkpoint inherits its plan's size estimate, which such a loop squares on every pass until
+    planning stalls. A table is measured afresh.
+    """
+    path = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent actions at once, so that a small one does not leave the cluster idle.
 
     Results come in the order of `actions`. All of them finish before the first error is raised.
@@ -60,3 +81,8 @@ def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def materialize_together(*tables: DataFrame) -> list[DataFrame]:
+    """`materialize` several independent tables at once."""
+    return run_together(tables[0].sparkSession, [partial(materialize, rows) for rows in tables])

@@ -8,18 +8,22 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def entry_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's files and subfolders; none if it does not exist."""
+    files, location = _resolve(spark, folder)
+    return [entry.getPath().getName() for entry in files.listStatus(location)] if files.exists(location) else []
+
+
 def numbered_folders(spark: SparkSession, parent: str, prefix: str) -> dict[int, str]:
     """The folders `<parent>/<prefix><number>` by number, highest first."""
-    files, location = _resolve(spark, parent)
-    names = [entry.getPath().getName() for entry in files.listStatus(location)] if files.exists(location) else []
-    suffixes = (name.removeprefix(prefix) for name in names if name.startswith(prefix))
+    suffixes = (name.removeprefix(prefix) for name in entry_names(spark, parent) if name.startswith(prefix))
     found = {int(suffix): f"{parent}/{prefix}{suffix}" for suffix in suffixes if suffix.isdigit()}
     return dict(sorted(found.items(), reverse=True))
 
 
-def write_marked(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_marked(rows: DataFrame, path: str) -> None:
     """Write Parquet files and then the marker that `is_complete` looks for."""
-    rows.write.mode(mode).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

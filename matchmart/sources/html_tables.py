@@ -6,9 +6,11 @@ to Spark expressions. Tables that the caller does not ask for are skipped unpars
 """
 
 import re
-from collections import Counter
-from collections.abc import Collection, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
+from functools import lru_cache
 from html import unescape
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -22,26 +24,22 @@ _TABLES = pa.list_(
 
 # The widest colspan that the HTML standard honours.
 _MAX_COLSPAN = 1000
-
-# What follows a tag's name, up to the ">" that is not inside a quoted value.
-_ATTRIBUTES = r"""(?:[\s/](?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)?+"""
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*))""")
-_HIDDEN = re.compile(r"<(?:!--.*?(?:-->|\Z)|(script|style)[\s/>].*?(?:</\1\s*>|\Z))", re.I | re.S)
-_TABLE_TAG = re.compile(rf"<(/?)table{_ATTRIBUTES}>", re.I)
-_ROW_TAG = re.compile(rf"<(/?t(?:r|head|body|foot)){_ATTRIBUTES}>", re.I)
-_CELL = re.compile(rf"<t([dh])({_ATTRIBUTES})>([^<]*+(?:<(?!/?t[dh][\s/>])[^<]*+)*+)", re.I)
-_ANCHOR = re.compile(rf"<a({_ATTRIBUTES})>", re.I)
-_ANY_TAG = re.compile(rf"</?[a-zA-Z][^\s/>]*+{_ATTRIBUTES}>")
+_REMEMBERED = 4096
+
+# What follows a tag's name, through the ">" that is not inside a quoted value or to where the page is cut off.
+_TAG_REST = r"""(?:[\s/](?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)?+(?:>|\Z)"""
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*))""")
+_HIDDEN = re.compile(r"<(?=[!s])(?:!--.*?(?:-->|\Z)|(script|style)[\s/>].*?(?:</\1\s*>|\Z))", re.I | re.S | re.A)
+_TABLE_START = re.compile(rf"<table{_TAG_REST}", re.I | re.A)
+_ROW_TAG = re.compile(rf"<(t(?:r|head|body|foot)|/t(?:head|able)){_TAG_REST}", re.I | re.A)
+_CELL_START = re.compile(r"<[tT](?=[dhDH][\s/>])", re.A)
+_CELL = re.compile(rf"([dh])({_TAG_REST})([^<]*+(?:<(?!/t[dhr][\s>])[^<]*+)*+)", re.I | re.A)
+_ANCHOR = re.compile(rf"<[aA]({_TAG_REST})")
+_ANY_TAG = re.compile(rf"</?[a-zA-Z][^\s/>]*+{_TAG_REST}")
 _ENTITY = re.compile(r"&#?\w+;")
 
-_Cell = tuple[str, str, str]
-_Spans = dict[int, tuple[str | None, int]]
-
-
-def _text(markup: str) -> str | None:
-    if "<" in markup:
-        markup = _ANY_TAG.sub("", markup)
-    return " ".join(unescape(markup).split()) or None
+# Cells that reach down into the next row: their column, their text and the rows they still cover.
+_Spans = tuple[tuple[int, str | None, int], ...]
 
 
 def _attribute(attributes: str, name: str) -> str | None:
@@ -49,71 +47,79 @@ def _attribute(attributes: str, name: str) -> str | None:
     return next(values, None)
 
 
-def _span(attributes: str, name: str) -> int:
-    digits = re.match(r"\s*(\d{1,9})", _attribute(attributes, name) or "")
+def _text(cell: str) -> str | None:
+    return " ".join(unescape(_ANY_TAG.sub("", _CELL.match(cell)[3])).split()) or None
+
+
+def _link(cell: str) -> str | None:
+    kind, _, content = _CELL.match(cell).groups()
+    anchor = _ANCHOR.search(content) if kind in "dD" else None
+    href = _attribute(anchor[1], "href") if anchor else None
+    # Only terminated entities count in an address: "&copy=1" is a query parameter.
+    return href and _ENTITY.sub(lambda entity: unescape(entity[0]), href)
+
+
+def _span(cell: str, name: str) -> int:
+    digits = re.match(r"\s*(\d{1,9})", _attribute(_CELL.match(cell)[2], name) or "")
     return max(int(digits[1]), 1) if digits else 1
 
 
-def _lay_out(cells: list[_Cell], spans: _Spans) -> tuple[list[str | None], _Spans]:
+def _lay_out(cells: tuple[str, ...], spans: _Spans) -> tuple[list[str | None], _Spans]:
     """Place a row's cells around those that reach down from above; also return what reaches on."""
-    placed = {column: (text, rows_left - 1) for column, (text, rows_left) in spans.items()}
+    placed = {column: (text, rows - 1) for column, text, rows in spans}
     column = 0
-    for _, attributes, markup in cells:
-        cell = (_text(markup), _span(attributes, "rowspan") - 1)
-        for _ in range(min(_span(attributes, "colspan"), _MAX_COLSPAN)):
+    for cell in cells:
+        content = (_text(cell), _span(cell, "rowspan") - 1)
+        for _ in range(min(_span(cell, "colspan"), _MAX_COLSPAN)):
             while column in placed:
                 column += 1
-            placed[column] = cell
+            placed[column] = content
     texts = [placed[column][0] if column in placed else None for column in range(max(placed, default=-1) + 1)]
-    return texts, {column: cell for column, cell in placed.items() if cell[1]}
-
-
-def _links(cells: list[_Cell]) -> Iterator[str]:
-    for kind, _, markup in cells:
-        anchor = _ANCHOR.search(markup) if kind in "dD" else None
-        href = _attribute(anchor[1], "href") if anchor else None
-        if href is not None:
-            # Only terminated entities count in an address: "&copy=1" is a query parameter.
-            yield _ENTITY.sub(lambda entity: unescape(entity[0]), href)
-
-
-def _distinct_names(names: list[str | None]) -> Iterator[str | None]:
-    seen = Counter()
-    for name in names:
-        yield f"{name}.{seen[name]}" if name and seen[name] else name
-        seen[name] += 1
-
-
-def _grid(table: str, with_links: bool) -> tuple[list, list, list]:
-    header, rows, links, spans, in_head = [], [], [], {}, False
-    pieces = ["tbody", *_ROW_TAG.split(table)]
-    for tag, markup in zip(map(str.lower, pieces[::2]), pieces[1::2]):
-        if tag not in ("tr", "/tr"):
-            in_head, spans = tag == "thead", {}
-        cells = _CELL.findall(markup)
-        if tag != "tr" and not cells:
-            continue
-        if spans or "span" in markup.lower():
-            texts, spans = _lay_out(cells, spans)
-        else:
-            texts = [_text(content) for _, _, content in cells]
-        if in_head:
-            header = texts
-        else:
+    return texts, tuple((column, text, rows) for column, (text, rows) in placed.items() if rows)
+
+
+def _distinct_names(names: tuple[str | None, ...]) -> list[str | None]:
+    seen = defaultdict(count)
+    return [f"{name}.{repeat}" if name and (repeat := next(seen[name])) else name for name in names]
+
+
+class TableReader:
+    """Reads page after page. Most cells and headers recur, so the latest are remembered, not read again."""
+
+    def __init__(self, numbers: Collection[int] | None = None, with_links: bool = False):
+        self._numbers = numbers
+        self._with_links = with_links
+        remembered = map(lru_cache(_REMEMBERED), (_text, _link, _lay_out, _distinct_names))
+        self._text, self._link, self._lay_out, self._distinct_names = remembered
+
+    def read(self, page: str) -> list[tuple]:
+        """One page's tables as `(table_no, header, rows, links)`; see `page_tables`."""
+        tables = enumerate(_TABLE_START.split(_HIDDEN.sub("", page))[1:])
+        wanted = self._numbers
+        return [(number, *self._grid(markup)) for number, markup in tables if wanted is None or number in wanted]
+
+    def _grid(self, table: str) -> tuple[list, list, list]:
+        header, rows, links, spans, in_head = [], [], [], (), False
+        pieces = ["tbody", *_ROW_TAG.split(table)]
+        for tag, markup in zip(map(str.lower, pieces[::2]), pieces[1::2]):
+            if tag == "/table":
+                break
+            cells = _CELL_START.split(markup)[1:]
+            if tag != "tr":
+                in_head, spans = tag == "thead", ()
+                if not cells:
+                    continue
+            if spans or "span" in markup.lower():
+                texts, spans = self._lay_out(tuple(cells), spans)
+            else:
+                texts = list(map(self._text, cells))
+            if in_head:
+                header = self._distinct_names(tuple(texts))
+                continue
             rows.append(texts)
-            links.append(list(_links(cells)) if with_links else None)
-    return list(_distinct_names(header)), [row + [None] * (len(header) - len(row)) for row in rows], links
-
-
-def read_tables(page: str, numbers: Collection[int] | None = None, with_links: bool = False) -> list[tuple]:
-    """One page's tables as `(table_no, header, rows, links)`; see `page_tables`."""
-    pieces = _TABLE_TAG.split(_HIDDEN.sub("", page))
-    tables = (markup for closing, markup in zip(pieces[1::2], pieces[2::2]) if not closing)
-    return [
-        (number, *_grid(markup, with_links))
-        for number, markup in enumerate(tables)
-        if numbers is None or number in numbers
-    ]
+            if self._with_links:
+                links.append([href for href in map(self._link, cells) if href is not None])
+        return header, [row + [None] * (len(header) - len(row)) for row in rows], links
 
 
 def page_tables(page: Column, numbers: Collection[int] | None = None, with_links: bool = False) -> Column:
@@ -129,7 +135,8 @@ def page_tables(page: Column, numbers: Collection[int] | None = None, with_links
 
     @F.arrow_udf(from_arrow_type(_TABLES))
     def html_tables(pages: pa.Array) -> pa.Array:
-        return pa.array((read_tables(body.as_py() or "", numbers, with_links) for body in pages), _TABLES, size=len(pages))
+        reader = TableReader(numbers, with_links)
+        return pa.array([reader.read(body.as_py() or "") for body in pages], _TABLES)
 
     return html_tables(page)
 

@@ -24,8 +24,8 @@ def current_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def html_table_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of every table on the current HTML pages, as cells beside their header."""
-    pages = {log: current(read_table(spark, data_dir, log)) for log in ("schedule_pages", "report_pages")}
-    tables = stack(pages, "source_table").select("source_table", "url", F.inline(page_tables(F.col("body"))))
+    logs = {log: read_table(spark, data_dir, log) for log in ("schedule_pages", "report_pages")}
+    tables = current(stack(logs, "source_table")).select("source_table", "url", F.inline(page_tables(F.col("body"))))
     rows = tables.select("*", F.posexplode("rows").alias("row_no", "cells"))
     return rows.select("source_table", "url", "table_no", "row_no", "header", "cells")
 

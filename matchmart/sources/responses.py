@@ -32,9 +32,11 @@ def current(log: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """The latest good response of each url, or of each url in the `url` column of `wanted`.
 
     Each task keeps only its newest body per url, so refetched pages are dropped before the
-    shuffle. Unwanted urls are dropped before anything parses them.
+    shuffle. Unwanted urls are dropped before anything parses them. Several logs may be stacked,
+    with their names in `source_table`.
     """
-    latest = last_rows(log.where(is_good()).drop("status"), ["url"], FETCH_ORDER)
+    identity = [name for name in ("source_table", "url") if name in log.columns]
+    latest = last_rows(log.where(is_good()).drop("status"), identity, FETCH_ORDER)
     if wanted is None:
         return latest
     return latest.join(wanted.select("url").distinct(), "url", "left_semi")

@@ -22,8 +22,8 @@ WITH sections AS (
         lambda raw: array_to_string(list_transform(regexp_extract_all(raw, '&#?\w+;|[^&]+|&'), lambda piece: CASE
             WHEN piece LIKE '&#x%;' THEN chr(('0' || piece[3:-2])::INTEGER)
             WHEN piece LIKE '&#%;' THEN chr(piece[3:-2]::INTEGER)
-            ELSE coalesce(MAP {'&amp;': '&', '&quot;': '"', '&lt;': '<', '&gt;': '>', '&nbsp;': ' ', '&ndash;': '–'}[piece],
-                          piece) END), '')) AS texts
+            ELSE coalesce(MAP {'&amp;': '&', '&quot;': '"', '&lt;': '<', '&gt;': '>',
+                               '&nbsp;': ' ', '&ndash;': '–'}[piece], piece) END), '')) AS texts
     FROM split
 )
 SELECT source_table, fetch_id, table_no, in_head, row_no, cell_no,

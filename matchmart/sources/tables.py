@@ -9,9 +9,14 @@ from matchmart.schemas import INPUT_TABLES, ddl
 Tables = Mapping[str, DataFrame]
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies, as one file or as a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
-    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(table_path(data_dir, name))
 
 
 class InputFolder(Tables):

@@ -53,7 +53,8 @@ class ActualVersusExpected(StreamJob):
         )
 
         touched = self._keys_touched_by(batch_id)
-        actual = last_rows(self.actual.read().join(touched, _KEY, "left_semi"), [_KEY], ["url", "entry_no"])
+        entries = self.actual.still_current(self.actual.rows.unmerged().join(touched, _KEY, "left_semi"))
+        actual = last_rows(entries, [_KEY], ["url", "entry_no"])
         # A key whose entry has vanished is written with a null player, which withdraws its row.
         combined = self.expected.read().join(touched, _KEY, "left_semi").join(actual, _KEY, "left")
         self.combined.upsert(combined.select(_KEY, *_ACTUAL, *_EXPECTED, F.lit(batch_id).alias("batch_no")), batch_id)
@@ -61,9 +62,8 @@ class ActualVersusExpected(StreamJob):
     def _keys_touched_by(self, batch_id: int) -> DataFrame:
         """The keys that the batch staged, and those in its documents or in the ones that they replace."""
         in_batch = F.col("batch_no") == batch_id
-        entries = self.actual.table.unmerged()
-        urls = entries.where(in_batch & F.col("is_marker")).select("url")
-        documented = entries.where(F.col(_KEY).isNotNull()).join(urls, "url", "left_semi").select(_KEY)
+        urls = self.actual.newest.unmerged().where(in_batch)
+        documented = self.actual.rows.unmerged().join(urls, "url", "left_semi").select(_KEY)
         return documented.unionByName(self.expected.unmerged().where(in_batch).select(_KEY)).distinct()
 
     def result(self) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.plans.player_facts import player_gameweeks
@@ -12,46 +12,44 @@ from matchmart.sources.game_api import history_rows, parse_histories
 from matchmart.sources.reports import parse_reports, report_lines
 from matchmart.sources.responses import FETCH_ORDER, current, is_usable
 from matchmart.streaming.job import StreamJob, cached
-from matchmart.streaming.tables import MergingTable, Transform
-
-
-def _of_newest_response(rows: DataFrame) -> DataFrame:
-    """A url has one document per batch at most, so this window stays small between compactions."""
-    newest_first = Window.partitionBy("url").orderBy(*map(F.desc, (*FETCH_ORDER, "batch_no")))
-    return rows.withColumn("age", F.rank().over(newest_first)).where(F.col("age") == 1).drop("age")
+from matchmart.streaming.tables import MergingTable, Transform, last_wins
 
 
 class DocumentRows:
     """A newer response replaces all rows of its url; failed, older and repeated ones change nothing.
 
-    `parse` and `flatten` are a document kind's two reading steps from `matchmart.sources`.
+    `parse` and `flatten` are a document kind's two reading steps from `matchmart.sources`. The
+    narrow table `newest` says which stored response of each url counts, so a document without
+    rows still displaces an older one.
     """
 
     def __init__(self, spark: SparkSession, folder: str, parse: Transform, flatten: Callable[..., DataFrame]):
         self._parse = parse
         self._flatten = flatten
-        self.table = MergingTable(spark, f"{folder}/rows", _of_newest_response)
-        self.quarantine = MergingTable(spark, f"{folder}/quarantine", lambda rows: rows.dropDuplicates(["fetch_id"]))
+        self.newest = last_wins(spark, f"{folder}/newest", ["url"], *FETCH_ORDER, "batch_no")
+        self.rows = MergingTable(spark, f"{folder}/rows", self.still_current)
+        self.quarantine = last_wins(spark, f"{folder}/quarantine", ["fetch_id"], "batch_no")
+
+    def still_current(self, rows: DataFrame) -> DataFrame:
+        """Those of some stored rows that no newer response has replaced."""
+        return rows.join(self.newest.read(), ["url", "fetch_id", "batch_no"], "left_semi").select(*rows.columns)
 
     def replace(self, responses: DataFrame, batch_id: int) -> None:
         """Store the newest document per url in a batch of responses, and quarantine it if it is unusable."""
-        evidence = F.when(~is_usable(), F.col("body"))
-        with cached(self._parse(current(responses)).withColumn("body", evidence)) as documents:
-            # The marker makes a document without rows displace those of an older one.
-            markers = documents.select("url", *FETCH_ORDER, F.lit(True).alias("is_marker"))
-            rows = self._flatten(documents, *FETCH_ORDER).unionByName(markers, allowMissingColumns=True)
-            unusable = documents.where(~is_usable()).select("url", *FETCH_ORDER, "verdict", "body")
+        kept = {"body": F.when(~is_usable(), F.col("body")), "batch_no": F.lit(batch_id)}
+        with cached(self._parse(current(responses)).withColumns(kept)) as documents:
+            # Rows go first: they become visible only once `newest` points to them.
+            self.rows.upsert(self._flatten(documents, "fetch_id", "batch_no"), batch_id)
+            versions = documents.select("url", *FETCH_ORDER, "batch_no")
+            unusable = documents.where(~is_usable()).select(*versions.columns, "verdict", "body")
             run_together(
                 responses.sparkSession,
-                [
-                    partial(self.table.upsert, rows.withColumn("batch_no", F.lit(batch_id)), batch_id),
-                    partial(self.quarantine.upsert, unusable, batch_id),
-                ],
+                [partial(self.newest.upsert, versions, batch_id), partial(self.quarantine.upsert, unusable, batch_id)],
             )
 
     def read(self) -> DataFrame:
         """The rows of every url's newest document."""
-        return self.table.read().where(F.col("is_marker").isNull()).drop("is_marker", "batch_no", "fetched_at")
+        return self.rows.read().drop("batch_no")
 
 
 class ReportIngest(StreamJob):

@@ -14,11 +14,13 @@ from matchmart.operators.reshape import stack
 from matchmart.runtime import run_together
 from matchmart.schemas import INPUT_TABLES, ddl
 from matchmart.sinks.folders import numbered_folders, rename
-from matchmart.sources.tables import Tables
+from matchmart.sources.tables import InputFolder, Tables, table_path
+
+FILES_PER_BATCH = 10_000
 
 
 class StreamJob(ABC):
-    """Applies Parquet files from `<inbox>/<input table>/` to tables in `folder`, batch by batch.
+    """Applies Parquet files from `<inbox>/<input table>.parquet/` to tables in `folder`, batch by batch.
 
     Progress is saved in `folder` too, so a job that is started again resumes where it stopped.
     """
@@ -42,12 +44,11 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as of the last finished batch."""
 
-    def start(self, inbox: str, interval: str | None = None, files_per_batch: int = 10_000) -> StreamingQuery:
+    def start(self, inbox: str, interval: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
         """Look for new files every `interval`, or without one take what is there and then stop."""
-        options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
+        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
         streams = {
-            name: self.spark.readStream.schema(ddl(INPUT_TABLES[name])).options(**options).parquet(f"{inbox}/{name}")
-            for name in self.inputs
+            name: reader.schema(ddl(INPUT_TABLES[name])).parquet(table_path(inbox, name)) for name in self.inputs
         }
         writer = self.prepare(stack(streams, "source_table")).writeStream.outputMode("update").foreachBatch(self.apply)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
@@ -80,12 +81,23 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def replay(job: StreamJob, tables: Tables, deliveries: int = 3) -> DataFrame:
-    """Backfill a new job from saved tables, and return its result.
+def replay(job: StreamJob, data_dir: str, batches: int = 3) -> DataFrame:
+    """Backfill a new job from a folder of saved tables in at least `batches` batches, and return its result.
 
-    All rows are dealt, unchanged, into `deliveries` sets of files. The job is started for each
-    set and stopped after it, so every set but the first resumes from saved progress.
+    Tables of many files are streamed where they lie. A batch cannot hold part of a file, so
+    tables of fewer files are first dealt, unchanged, into several deliveries.
     """
+    tables = InputFolder(job.spark, data_dir)
+    files = min(len(tables[name].inputFiles()) for name in job.inputs)
+    if files > batches:
+        job.start(data_dir, files_per_batch=min(files // batches, FILES_PER_BATCH)).awaitTermination()
+    else:
+        _replay_in_deliveries(job, tables, batches)
+    return job.result()
+
+
+def _replay_in_deliveries(job: StreamJob, tables: Tables, deliveries: int) -> None:
+    """Start the job for each delivery and stop it after, so that all but the first resume from saved progress."""
     outbox, inbox = f"{job.folder}/outbox", f"{job.folder}/inbox"
 
     def deal(name: str) -> dict[int, str]:
@@ -100,6 +112,5 @@ def replay(job: StreamJob, tables: Tables, deliveries: int = 3) -> DataFrame:
     for number in range(deliveries):
         for name, folders in zip(job.inputs, parcels):
             if number in folders:
-                rename(job.spark, folders[number], f"{inbox}/{name}/{number}")
+                rename(job.spark, folders[number], f"{table_path(inbox, name)}/{number}")
         job.start(inbox).awaitTermination()
-    return job.result()

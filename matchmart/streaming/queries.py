@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchmart.runtime import scratch_folder
-from matchmart.sources.tables import InputFolder
+from matchmart.sources.tables import read_table
 from matchmart.streaming.actual_vs_expected import ActualVersusExpected
 from matchmart.streaming.appearances import AppearanceUpsert
 from matchmart.streaming.documents import HistoryIngest, ReportIngest
@@ -14,32 +14,30 @@ from matchmart.streaming.weekly_totals import WeeklyTeamTotals
 
 def stream_appearance_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored appearance table after all staged rows have streamed into it."""
-    tables = InputFolder(spark, data_dir)
-    job = AppearanceUpsert(spark, scratch_folder(spark, "appearance-upsert"), tables["appearance_store"])
-    return replay(job, tables)
+    store = read_table(spark, data_dir, "appearance_store")
+    return replay(AppearanceUpsert(spark, scratch_folder(spark, "appearance-upsert"), store), data_dir)
 
 
 def stream_report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest player lines of every report after all report responses have streamed in."""
-    return replay(ReportIngest(spark, scratch_folder(spark, "report-ingest")), InputFolder(spark, data_dir))
+    return replay(ReportIngest(spark, scratch_folder(spark, "report-ingest")), data_dir)
 
 
 def stream_player_gameweeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring history after all player documents have streamed in."""
-    return replay(HistoryIngest(spark, scratch_folder(spark, "history-ingest")), InputFolder(spark, data_dir))
+    return replay(HistoryIngest(spark, scratch_folder(spark, "history-ingest")), data_dir)
 
 
 def stream_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of price changes after all API snapshots have streamed in."""
-    return replay(PriceChanges(spark, scratch_folder(spark, "price-changes")), InputFolder(spark, data_dir))
+    return replay(PriceChanges(spark, scratch_folder(spark, "price-changes")), data_dir)
 
 
 def stream_weekly_team_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly team totals after all player facts have streamed in."""
-    return replay(WeeklyTeamTotals(spark, scratch_folder(spark, "weekly-totals")), InputFolder(spark, data_dir))
+    return replay(WeeklyTeamTotals(spark, scratch_folder(spark, "weekly-totals")), data_dir)
 
 
 def stream_actual_vs_expected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points beside expected figures after staged appearances and player documents have streamed in."""
-    job = ActualVersusExpected(spark, scratch_folder(spark, "actual-vs-expected"))
-    return replay(job, InputFolder(spark, data_dir))
+    return replay(ActualVersusExpected(spark, scratch_folder(spark, "actual-vs-expected")), data_dir)

@@ -21,7 +21,7 @@ JOBS = {
 def follow_inbox(
     spark: SparkSession, data_dir: str, job: str, output_dir: str, interval: str | None = None
 ) -> DataFrame:
-    """Apply the new files in `<data_dir>/<input table>/` to the job's tables in `output_dir`.
+    """Apply the new files in `<data_dir>/<input table>.parquet/` to the job's tables in `output_dir`.
 
     With an `interval` such as "1 minute", the job keeps looking for files until it is stopped.
     """

@@ -1,12 +1,14 @@
 """Keyed Parquet tables that a stream upserts into at a cost that follows the batch, not the table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchmart.operators.selection import last_rows
-from matchmart.sinks.folders import is_complete, numbered_folders, write_marked
+from matchmart.sinks.folders import numbered_folders
+from matchmart.sinks.warehouse import ParquetWarehouse
 
 COMPACT_EVERY = 16
 
@@ -22,8 +24,7 @@ class MergingTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, merge: Transform, compact_every: int = COMPACT_EVERY):
-        self._spark = spark
-        self._path = path
+        self._layers = ParquetWarehouse(spark, path)
         self._merge = merge
         self._compact_every = compact_every
         self._schema = None
@@ -40,7 +41,7 @@ class MergingTable:
 
     def holds(self, batch_id: int) -> bool:
         """Whether the batch is stored already."""
-        return is_complete(self._spark, f"{self._path}/changes-{batch_id}")
+        return self._layers.exists(f"changes-{batch_id}")
 
     def read(self) -> DataFrame:
         """The table's present rows."""
@@ -48,22 +49,25 @@ class MergingTable:
 
     def unmerged(self) -> DataFrame:
         """The stored rows, with those that have been superseded since the last base."""
-        finished = partial(is_complete, self._spark)
-        bases = numbered_folders(self._spark, self._path, "base-")
-        since, base = next(((number, [path]) for number, path in bases.items() if finished(path)), (0, []))
-        changes = numbered_folders(self._spark, self._path, "changes-")
-        folders = base + [path for number, path in changes.items() if number >= since and finished(path)]
-        if not folders:
-            raise FileNotFoundError(f"no batch has reached {self._path} yet")
-        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        return reader.parquet(*folders)
-
-    def _write_once(self, rows: DataFrame, folder: str) -> None:
+        base = dict(islice(self._finished("base-"), 1))
+        changes = dict(self._finished("changes-", since=max(base, default=0)))
+        if not base and not changes:
+            raise FileNotFoundError(f"no batch has reached {self._layers.root} yet")
+        reader = self._layers.spark.read
+        return (reader.schema(self._schema) if self._schema else reader).parquet(*base.values(), *changes.values())
+
+    def _finished(self, prefix: str, since: int = 0) -> Iterator[tuple[int, str]]:
+        """The number and folder of each finished layer of one kind, newest first."""
+        for number in numbered_folders(self._layers.spark, self._layers.root, prefix):
+            if number >= since and (location := self._layers.location(f"{prefix}{number}")):
+                yield number, location
+
+    def _write_once(self, rows: DataFrame, layer: str) -> None:
         self._schema = rows.schema
-        if not is_complete(self._spark, f"{self._path}/{folder}"):
-            write_marked(rows, f"{self._path}/{folder}", mode="overwrite")
+        if not self._layers.exists(layer):
+            self._layers.replace(layer, rows)
 
 
-def last_wins(spark: SparkSession, path: str, keys: Sequence[str], order: str) -> MergingTable:
-    """A table with one row per key: the one with the highest value in `order`."""
-    return MergingTable(spark, path, partial(last_rows, keys=keys, order=[order]))
+def last_wins(spark: SparkSession, path: str, keys: Sequence[str], *order: str) -> MergingTable:
+    """A table with one row per key: the one that comes last in `order`."""
+    return MergingTable(spark, path, partial(last_rows, keys=keys, order=order))

@@ -48,7 +48,8 @@ def test_results_hold_when_large_groups_are_sliced(spark, archives, limit_groups
 
 def test_an_overfull_lineup_still_counts_for_the_pairs_that_need_it(spark, tmp_path):
     def played(players, fixtures_played) -> list[dict]:
-        return [fact(player, number, minutes=90, points=player * number % 7) for player, number in product(players, fixtures_played)]
+        keys = product(players, fixtures_played)
+        return [fact(player, number, minutes=90, points=player * number % 7) for player, number in keys]
 
     # Players 1 and 2 reach five matches only with the crowd; 3 and 4 stay one short.
     rows = played([1, 2], range(4)) + played([3, 4], range(4, 7)) + played(range(1, 60), [50])

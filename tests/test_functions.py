@@ -22,6 +22,7 @@ CASES = {
     to_utc_time: {
         **dict.fromkeys(["2022-08-05T19:00:00Z", "2022-08-06T04:00:00+09:00", "2022-08-05T15:30:00-0330"], EVENING),
         **dict.fromkeys(["2022-08-05T19:00Z", "2022-08-05T19:00:00", "2022-08-05T20:00:00.000+01"], EVENING),
+        "2022-08-05": datetime(2022, 8, 5),
         **dict.fromkeys(["2022-13-05T19:00:00Z", "T19:00:00Z", "2022", "soon", None]),
     },
     fold_name: {" Zoë  MÜLLER ": "zoe muller", "Zoe\u0308": "zoe", "Йона\xa0Ø": "иона ø", None: ""},

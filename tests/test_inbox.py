@@ -2,7 +2,11 @@
 
 import csv
 import io
-from datetime import date
+import re
+import zipfile
+from collections import defaultdict
+from datetime import date, timedelta
+from html import unescape
 
 from matchmart.jobs import inbox
 from matchmart.sinks.warehouse import ParquetWarehouse
@@ -47,6 +51,56 @@ def test_team_records_are_kept_and_marked(spark, tmp_path):
     assert unusable == [("not utf-8", "unreadable"), ("other header", "missing_column")]
 
 
+def sheets_by_pattern(data_dir: str, kind: str):
+    """An independent reading of the sample's workbooks: each file's path, header and later rows by column letter."""
+
+    def plain(markup: str) -> str:
+        return unescape(re.sub("<[^>]*>", "", markup))
+
+    for file in read_rows(data_dir, "mapping_files"):
+        if file["kind"] != kind or not zipfile.is_zipfile(io.BytesIO(file["file_bytes"])):
+            continue
+        with zipfile.ZipFile(io.BytesIO(file["file_bytes"])) as book:
+            parts = {name.removeprefix("xl/"): book.read(name).decode() for name in book.namelist()}
+        relation = re.search(r'r:id="(\w+)"', parts["workbook.xml"])[1]
+        sheet = parts[re.search(rf'Id="{relation}"[^>]*Target="([^"]+)"', parts["_rels/workbook.xml.rels"])[1]]
+        shared = [plain(item) for item in re.findall("<si>(.*?)</si>", parts.get("sharedStrings.xml", ""))]
+        rows = defaultdict(dict)
+        for letter, number, how, markup in re.findall(r'<c r="([A-Z])(\d+)"([^>]*)>(.*?)</c>', sheet):
+            text = plain(markup)
+            rows[int(number)][letter] = shared[int(text)] if 't="s"' in how else text if "Str" in how else float(text)
+        yield file["file_path"], {name: letter for letter, name in rows.pop(1, {}).items()}, rows
+
+
+def whole(value: float | str | None) -> int | None:
+    return int(value) if value is not None and (value.isdigit() if isinstance(value, str) else value % 1 == 0) else None
+
+
+def test_player_workbooks_equal_an_independent_reading(spark, sample):
+    expected = [
+        (path, number, cells.get(header["key"]), whole(cells.get(header["player_id"])))
+        for path, header, rows in sheets_by_pattern(sample, "players")
+        if {"key", "player_id"} <= header.keys()
+        for number, cells in rows.items()
+    ]
+    assert_rows(inbox.read_player_map_workbooks(spark, sample), expected)
+
+
+def test_fixture_workbooks_equal_an_independent_reading(spark, sample):
+    def day(value: float | str | None) -> date | None:
+        if isinstance(value, float):
+            return date(1899, 12, 30) + timedelta(days=int(value))
+        return date.fromisoformat(value) if re.fullmatch(r"\d{4}-\d\d-\d\d", value or "") else None
+
+    expected = []
+    for path, header, rows in sheets_by_pattern(sample, "fixtures"):
+        for number, cells in rows.items() if "Match_Date" in header else ():
+            gw, _, _, code, home, away = (cells.get(letter) for letter in "ABCDEFG" if letter != header["Match_Date"])
+            played_on = day(cells.get(header["Match_Date"]))
+            expected.append((path, number, played_on, whole(gw), code, whole(home), whole(away)))
+    assert_rows(inbox.read_fixture_workbooks(spark, sample), expected)
+
+
 def test_player_workbooks_survive_a_round_trip(spark, tmp_path):
     far = [None] * 26
     sheet = {

@@ -13,7 +13,18 @@ from pyspark.sql import functions as F
 from matchmart.models import forecasts, queries, transfers
 from matchmart.models.outlook import coming_fixtures
 from matchmart.settings import FEWEST_STARTERS, MOST_STARTERS, SQUAD_PLACES, TRAINING_CUTOFF
-from tests.building import POSITIONS, element, fact, random_facts, random_matches, read_rows, response, snapshot, table, write_folder
+from tests.building import (
+    POSITIONS,
+    element,
+    fact,
+    random_facts,
+    random_matches,
+    read_rows,
+    response,
+    snapshot,
+    table,
+    write_folder,
+)
 from tests.comparing import assert_rows, rows_of, stated_rows
 
 
@@ -33,7 +44,8 @@ def split_facts(data_dir: str) -> tuple[list[dict], list[dict]]:
 def test_player_forecasts_beat_the_training_mean(spark, sample, query, outcome, allowed_error):
     training, held_out = split_facts(sample)
     predicted = rows_of(query(spark, sample))
-    assert_rows((row[:3] for row in predicted), ((row["player_id"], row["fixture_id"], outcome(row)) for row in held_out))
+    happened = [(row["player_id"], row["fixture_id"], outcome(row)) for row in held_out]
+    assert_rows((row[:3] for row in predicted), happened)
     mean = fmean(map(outcome, training))
     error = fmean((actual - forecast) ** 2 for *_, actual, forecast in predicted)
     assert error <= allowed_error * fmean((outcome(row) - mean) ** 2 for row in held_out)
@@ -133,13 +145,15 @@ def test_styles_are_tight_settled_and_repeatable(spark, request, folder):
 
 
 def test_gameweek_forecasts_beat_a_flat_guess_on_later_weeks(spark, sample):
-    actual = Counter()
-    for player, _, gw, points in set(rows_of(stated_rows("json_history_rows", sample), "player_id", "fixture_id", "gw", "points")):
+    actual, scoring = Counter(), stated_rows("json_history_rows", sample)
+    for player, _, gw, points in set(rows_of(scoring, "player_id", "fixture_id", "gw", "points")):
         actual[player, gw] += points or 0
     forecast = queries.forecast_gameweek_points(spark, sample, run_date=date(2022, 8, 31), gameweeks=3)
-    pairs = [(points, actual[tuple(key)]) for *key, points in rows_of(forecast, "player_id", "gw", "forecast_points") if tuple(key) in actual]
+    weeks = rows_of(forecast, "player_id", "gw", "forecast_points")
+    pairs = [(points, actual[player, gw]) for player, gw, points in weeks if (player, gw) in actual]
     mean = fmean(scored for _, scored in pairs)
-    assert fmean((points - scored) ** 2 for points, scored in pairs) < 0.9 * fmean((mean - scored) ** 2 for _, scored in pairs)
+    error = fmean((points - scored) ** 2 for points, scored in pairs)
+    assert error < 0.9 * fmean((mean - scored) ** 2 for _, scored in pairs)
 
 
 def test_a_blank_gameweek_forecasts_nothing_and_a_double_one_twice_as_much(spark, tmp_path):
@@ -181,7 +195,8 @@ def assert_follows_the_rules(plan: list) -> None:
         assert sum(row.action == "buy" for row in rows) <= 1
         held[league] = {row.player_id for row in squad}
         eleven = Counter(row.position_code for row in squad if row.starter)
-        assert eleven.total() == 11 and all(FEWEST_STARTERS[code] <= eleven[code] <= MOST_STARTERS[code] for code in POSITIONS)
+        assert eleven.total() == 11
+        assert all(FEWEST_STARTERS[code] <= eleven[code] <= MOST_STARTERS[code] for code in POSITIONS)
         assert [row.forecast_points for row in rows if row.captain] == [max(row.forecast_points for row in squad)]
 
 
@@ -202,7 +217,7 @@ def test_each_transfer_is_the_best_of_all_possible_swaps(spark):
     assert_follows_the_rules(plan)
     assert {row.league_id for row in plan} == {1}
     for gw in (2, 3):
-        worth = {player: sum(points[player, later] * 0.8 ** (later - gw) for later in range(gw, 4)) for player in market}
+        worth = {player: sum(points[player, gw + wait] * 0.8**wait for wait in range(4 - gw)) for player in market}
         before = [row for row in plan if row.gw == gw - 1 and row.action != "sell"]
         _, sold, bought = max(
             (worth[player] - worth[row.player_id], row.player_id, player)
@@ -210,4 +225,5 @@ def test_each_transfer_is_the_best_of_all_possible_swaps(spark):
             for player in market.keys() - {row.player_id for row in before}
             if market[player][0] == row.position_code and market[player][1] <= row.price + row.bank
         )
-        assert {row.action: row.player_id for row in plan if row.gw == gw and row.action != "keep"} == {"sell": sold, "buy": bought}
+        moves = {row.action: row.player_id for row in plan if row.gw == gw and row.action != "keep"}
+        assert moves == {"sell": sold, "buy": bought}

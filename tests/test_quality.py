@@ -9,7 +9,18 @@ import pytest
 from matchmart.quality import crosswalks, queries
 from matchmart.sinks.warehouse import ParquetWarehouse
 from matchmart.sources.game_api import parse_snapshots
-from tests.building import REPORTS, element, line, player_url, report_page, response, snapshot, staged, table, write_folder
+from tests.building import (
+    REPORTS,
+    element,
+    line,
+    player_url,
+    report_page,
+    response,
+    snapshot,
+    staged,
+    table,
+    write_folder,
+)
 from tests.comparing import assert_as_stated, assert_rows, rows_of, stated_rows
 from tests.season import NEVER_FETCHED, season_tables
 
@@ -51,7 +62,9 @@ def test_suggestions_for_a_very_large_team_equal_brute_force(spark):
     def word() -> str:
         return "".join(dice.choices("aáeëЙи B", k=dice.randint(1, 4)))
 
-    listed = [element(dice.randint(1, 30), first_name=dice.choice([None, word()]), second_name=word()) for _ in range(40)]
+    listed = [
+        element(dice.randint(1, 30), first_name=dice.choice([None, word()]), second_name=word()) for _ in range(40)
+    ]
     listed += [element(None, first_name="a", second_name="a"), element(77, team=2, first_name=None, second_name=None)]
     names = {(f"{word()} {word()}", 1) for _ in range(200)} | {("Ann", 2), ("Ann", 3), ("Ann", None)}
     snapshots = parse_snapshots(table(spark, "snapshot_docs", [response(1, "s", snapshot(*listed))]))
@@ -69,7 +82,16 @@ def test_missing_and_unusable_documents_are_told_apart(spark, tmp_path):
     ]
     assert_as_stated(queries.document_validation(spark, folder, warehouse), "document_validation", folder)
     (cut_off,) = (row["body"] for row in tables["player_docs"] if row["url"] == player_url(99))
-    assert rows_of(warehouse.read(queries.QUARANTINE), "url", "verdict", "body") == [(player_url(99), "not_json", cut_off)]
+    quarantined = rows_of(warehouse.read(queries.QUARANTINE), "url", "verdict", "body")
+    assert quarantined == [(player_url(99), "not_json", cut_off)]
+
+
+def test_a_document_is_stale_once_its_team_has_played_on_a_later_day(spark, tmp_path):
+    fetches = [response(player, player_url(player), "{}", day) for player, day in ((18, 19), (19, 18.4), (159, 4))]
+    fetches.append(response(1, player_url(159), "{}", day=30, status=500))
+    folder = write_folder(tmp_path, **{**season_tables(), "player_docs": fetches})
+    ages = queries.player_document_freshness(spark, folder)
+    assert rows_of(ages, "player_id", "missed_match_days") == [(18, 0), (19, 1), (159, 2)]
 
 
 def test_each_team_name_gets_its_most_serious_problem(spark):
@@ -94,7 +116,8 @@ def test_revisions_of_a_much_fetched_report_skip_unusable_fetches(spark, tmp_pat
         lines = [line(dice.choice(["Ann", "Ann", "Ann", "Bo"]), xg=dice.choice([0.1, 0.2, "?"])) for _ in range(2)]
         return report_page(lines, lines[::-1]) if dice.random() > 0.2 else "<p>Back soon"
 
-    fetches = [response(number, "hot", page(), dice.randint(0, 9), dice.choice([200] * 6 + [500])) for number in range(30)]
+    statuses = [200] * 6 + [500]
+    fetches = [response(number, "hot", page(), dice.randint(0, 9), dice.choice(statuses)) for number in range(30)]
     folder = write_folder(tmp_path, report_pages=[*fetches, *fetches[:5], response(99, "once", page())])
     revisions = queries.report_revisions(spark, folder)
     assert not revisions.isEmpty()

@@ -1,14 +1,17 @@
 """Team ratings against plain Python, by the one-task path and by the distributed one."""
 
+import math
 from collections import defaultdict
+from itertools import product
 from statistics import fmean
 
 import pytest
 
 from matchmart.models.elo import elo_ratings
+from matchmart.models.projection import TYPICAL_XG, projected_league_table
 from matchmart.models.strength import team_strength_ratings
 from tests.building import random_matches, read_rows, table
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 
 
 def elo_match_by_match(matches: list[dict]):
@@ -25,8 +28,12 @@ def elo_match_by_match(matches: list[dict]):
             yield match["fixture_id"], match["league_id"], *before, expected, ratings[home], ratings[away]
 
 
+def with_usable_xg(matches: list[dict]) -> list[dict]:
+    return [m for m in matches if all(m[xg] is not None and m[xg] >= 0 for xg in ("home_xg", "away_xg"))]
+
+
 def strength_by_plain_iteration(matches: list[dict]):
-    usable = [m for m in matches if all(m[xg] is not None and m[xg] >= 0 for xg in ("home_xg", "away_xg"))]
+    usable = with_usable_xg(matches)
     for league in {match["league_id"] for match in usable}:
         played = [match for match in usable if match["league_id"] == league]
         attacks, defences = defaultdict(list), defaultdict(list)
@@ -58,9 +65,46 @@ def test_ratings_of_the_sample(spark, sample, rate, brute_force):
     assert_rows(rate(table(spark, "match_archive", matches)), brute_force(matches))
 
 
+@pytest.mark.parametrize(("rate", "brute_force"), RATINGS)
+def test_ratings_when_one_team_is_in_most_matches(spark, limit_groups, rate, brute_force):
+    limit_groups(50)
+    matches = [{**match, "home_id": 1} for match in random_matches(320, teams=150)]
+    assert_rows(rate(table(spark, "match_archive", matches)), brute_force(matches))
+
+
 @pytest.mark.parametrize("group_limit", [50, 1000])
 @pytest.mark.parametrize(("rate", "brute_force"), RATINGS)
 def test_ratings_of_a_league_that_holds_most_matches(spark, limit_groups, rate, brute_force, group_limit):
     limit_groups(group_limit)
     matches = random_matches(150)
     assert_rows(rate(table(spark, "match_archive", matches)), brute_force(matches))
+
+
+def test_the_projected_table_adds_the_worth_of_unplayed_matches(spark):
+    matches = random_matches(60, teams=5) + [dict(random_matches(1)[0], league_id=3, home_xg=None, home_goals=None)]
+    ratings = defaultdict(lambda: (1, 1), {row[:2]: row[3:] for row in strength_by_plain_iteration(matches)})
+
+    def forecast_xg(match: dict, own: str, other: str) -> float:
+        rated = [m for m in with_usable_xg(matches) if m["league_id"] == match["league_id"]]
+        mean = fmean(m[f"{own}_xg"] for m in rated) if rated else TYPICAL_XG[own]
+        (attack, _), (_, defence) = (ratings[match["league_id"], match[f"{side}_id"]] for side in (own, other))
+        return mean * attack * defence
+
+    def poisson(mean: float) -> list[tuple[int, float]]:
+        return [(goals, math.exp(-mean) * mean**goals / math.factorial(goals)) for goals in range(26)]
+
+    points = defaultdict(float)
+    for match, sides in product(matches, (("home", "away"), ("away", "home"))):
+        goals = [[(match[f"{side}_goals"], 1)] for side in sides]
+        if None in (match["home_goals"], match["away_goals"]):
+            goals = [poisson(forecast_xg(match, *sides)), poisson(forecast_xg(match, *sides[::-1]))]
+        worth = sum(p * q * (3 * (own > other) + (own == other)) for (own, p), (other, q) in product(*goals))
+        points[str(match["league_id"]), str(match[f"{sides[0]}_id"])] += worth
+
+    schedule = table(spark, "match_archive", matches).selectExpr(
+        *("string(league_id) AS url", "fixture_id AS seq", "1 AS gw", "home_goals || '–' || away_goals AS score"),
+        *("string(home_id) AS home_name", "string(away_id) AS away_name", "home_xg", "away_xg"),
+    )
+    projected = rows_of(projected_league_table(schedule), "url", "projected_place", "team_name", "projected_points")
+    assert projected == sorted(projected, key=lambda row: (row[0], -row[3], row[2]))
+    assert {(url, team): worth for url, _, team, worth in projected} == pytest.approx(points, abs=1e-6)

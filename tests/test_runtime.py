@@ -39,7 +39,9 @@ def test_json_is_read_in_the_jvm_after_one_pre_aggregated_shuffle(spark, sample,
     assert not re.search(r"Filter .*from_json", plan)
 
 
-@pytest.mark.parametrize("query", ["best_value_players", "ownership_movers", "team_of_the_week", "best_squad_in_budget"])
+@pytest.mark.parametrize(
+    "query", ["best_value_players", "ownership_movers", "team_of_the_week", "best_squad_in_budget"]
+)
 def test_rankings_are_cut_before_the_shuffle(spark, sample, capsys, query):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(spark, sample, query, capsys))
 

@@ -66,6 +66,14 @@ def test_csv_can_be_sorted_and_an_empty_table_replaces_it_with_a_header(spark, t
     assert lines() == ["number"]
 
 
+def test_csv_never_replaces_a_folder_that_holds_other_files(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text("kept")
+    for path in (tmp_path, tmp_path / "notes.csv"):
+        with pytest.raises(FileExistsError, match="notes.csv"):
+            write_csv(spark.range(1), str(path))
+    assert (tmp_path / "notes.csv").read_text() == "kept"
+
+
 def test_replace_changes_rows_and_columns_and_keeps_every_value(spark, warehouse):
     assert not warehouse.exists("some_table")
     warehouse.replace("some_table", spark.range(5))
@@ -89,7 +97,7 @@ def test_upsert_compares_keys_as_exact_text_and_can_be_repeated(spark, warehouse
 
 def test_a_failed_write_leaves_the_old_table_and_the_next_one_succeeds(spark, warehouse):
     warehouse.replace("target", spark.range(3))
-    failing = spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("stop")).alias("id"))
+    failing = spark.range(100).withColumn("id", F.when(F.col("id") < 99, 0).otherwise(F.raise_error("stop")))
     with pytest.raises(Exception, match="stop"):
         warehouse.replace("target", failing)
     assert warehouse.read("target").count() == 3

@@ -8,14 +8,28 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from matchmart.operators.reshape import stack
 from matchmart.operators.selection import last_rows
 from matchmart.streaming.actual_vs_expected import ActualVersusExpected
 from matchmart.streaming.appearances import AppearanceUpsert
 from matchmart.streaming.documents import HistoryIngest, ReportIngest
+from matchmart.streaming.job import replay
 from matchmart.streaming.prices import PriceChanges
-from matchmart.streaming.tables import MergingTable
+from matchmart.streaming.tables import COMPACT_EVERY, MergingTable
 from matchmart.streaming.weekly_totals import WeeklyTeamTotals
-from tests.building import arrow_table, element, entry, fact, history, line, report_page, response, snapshot, staged, table
+from tests.building import (
+    arrow_table,
+    element,
+    entry,
+    fact,
+    history,
+    line,
+    report_page,
+    response,
+    snapshot,
+    staged,
+    table,
+)
 from tests.comparing import rows_of
 
 
@@ -29,9 +43,9 @@ def deliver(spark, tmp_path):
     def run(make_job, crash: bool = False, **tables):
         job = make_job(spark, str(tmp_path / "job"))
         for name in job.inputs:
-            (tmp_path / "inbox" / name).mkdir(parents=True, exist_ok=True)
+            (tmp_path / f"inbox/{name}.parquet").mkdir(parents=True, exist_ok=True)
         for name, rows in tables.items():
-            pq.write_table(arrow_table(name, rows), tmp_path / "inbox" / name / f"{uuid.uuid4()}.parquet")
+            pq.write_table(arrow_table(name, rows), tmp_path / f"inbox/{name}.parquet/{uuid.uuid4()}.parquet")
         if crash:
             failing = make_job(spark, str(tmp_path / "job"))
 
@@ -50,8 +64,8 @@ def deliver(spark, tmp_path):
 
 def test_a_table_ignores_replays_and_unfinished_folders_and_compacts(spark, tmp_path):
     stored = MergingTable(spark, str(tmp_path), partial(last_rows, keys=["key"], order=["turn"]), compact_every=2)
-    (tmp_path / "changes-2").mkdir()
-    (tmp_path / "changes-2" / "part-0.parquet").write_bytes(b"half a file, made up for the test")
+    (tmp_path / "changes-2/v000001").mkdir(parents=True)
+    (tmp_path / "changes-2/v000001/part-0.parquet").write_bytes(b"half a file, made up for the test")
     for batch_id in (0, 1, 1, 2):
         stored.upsert(spark.createDataFrame([("a", batch_id), (str(batch_id), 0)], "key string, turn int"), batch_id)
         assert rows_of(stored.read()) == [*((str(number), 0) for number in range(batch_id + 1)), ("a", batch_id)]
@@ -77,13 +91,14 @@ def test_only_a_newer_good_response_replaces_a_report(deliver):
     def page(*players: str) -> str:
         return report_page([line(player) for player in players])
 
-    first = [response(number, url, page("Ann", "Bo"), day=5) for number, url in enumerate(["kept", "shorter", "broken"])]
+    first = [response(n, url, page("Ann", "Bo"), day=5) for n, url in enumerate(["kept", "shorter", "broken"])]
     deliver(ReportIngest, report_pages=first)
     second = [first[0], response(4, "shorter", page("Cy"), day=5), response(5, "broken", "<p>Back soon", day=6)]
     deliver(ReportIngest, crash=True, report_pages=second)
     third = [response(6, "kept", page("Failed"), day=9, status=500), response(7, "broken", page("Older"), day=1)]
     job = deliver(ReportIngest, report_pages=third)
-    assert rows_of(job.result(), "url", "player", "fetch_id") == [("kept", "Ann", 0), ("kept", "Bo", 0), ("shorter", "Cy", 4)]
+    lines = rows_of(job.result(), "url", "player", "fetch_id")
+    assert lines == [("kept", "Ann", 0), ("kept", "Bo", 0), ("shorter", "Cy", 4)]
     assert rows_of(job.documents.quarantine.read(), "url", "verdict") == [("broken", "missing_table")]
 
 
@@ -94,9 +109,11 @@ def test_entries_vanish_with_the_document_that_had_them(deliver):
 
 
 def test_a_late_snapshot_corrects_the_changes_around_it(deliver):
+    def quoting(day: int, price: int) -> dict:
+        return response(day, "s", snapshot(*(element(1, now_cost=cost) for cost in (99, price, None))), day)
+
     def changes(prices: dict[int, int], crash: bool = False) -> list[tuple]:
-        bodies = {day: snapshot(*(element(1, now_cost=cost) for cost in (99, price, None))) for day, price in prices.items()}
-        job = deliver(PriceChanges, crash, snapshot_docs=[response(day, "s", body, day) for day, body in bodies.items()])
+        job = deliver(PriceChanges, crash, snapshot_docs=[quoting(day, price) for day, price in prices.items()])
         return rows_of(job.result(), "fetch_id", "old_price", "new_price")
 
     assert changes({2: 50, 6: 51, 9: 51}) == [(6, 50, 51)]
@@ -107,11 +124,12 @@ def test_a_late_snapshot_corrects_the_changes_around_it(deliver):
 def test_weeks_start_on_friday_and_facts_count_once(deliver):
     thursday = fact(1, 1, kickoff_time=datetime(2021, 8, 12, 23, 59), minutes=90, points=2)
     friday = fact(1, 2, kickoff_time=datetime(2021, 8, 13), minutes=0, points=None)
+    teammate = {**thursday, "player_id": 2, "points": 5}
     deliver(WeeklyTeamTotals, player_archive=[friday, thursday, thursday])
-    job = deliver(WeeklyTeamTotals, crash=True, player_archive=[thursday, {**thursday, "player_id": 2, "points": 5}])
+    job = deliver(WeeklyTeamTotals, crash=True, player_archive=[thursday, teammate])
     weeks = rows_of(job.result(), "week_start", "appearances", "points", "xg")
     assert weeks == [(date(2021, 8, 6), 2, 7, 0.0), (date(2021, 8, 13), 0, 0, 0.0)]
-    job = deliver(WeeklyTeamTotals, player_archive=[{**thursday, "player_id": 2, "points": 5}, {**thursday, "player_id": 3}])
+    job = deliver(WeeklyTeamTotals, player_archive=[teammate, {**thursday, "player_id": 3}])
     assert rows_of(job.result(), "appearances", "points") == [(0, 0), (3, 9)]
 
 
@@ -127,3 +145,25 @@ def test_either_side_may_come_first_be_corrected_or_vanish(deliver):
     late = [staged(4, "1_1_7", xg=0.4), staged(6, "1_2_7", xg=None)]
     assert combined(appearance_batches=late) == [("1_1_7", 4, 0.5), ("1_2_7", 6, None)]
     assert combined(crash=True, player_docs=[document(3, "b")]) == [("1_1_7", 2, 0.5)]
+
+
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
+    documents = [response(number, "p", history(entry(1, gw=number))) for number in range(8)]
+    table(spark, "player_docs", documents).repartition(4).write.parquet(f"{tmp_path}/player_docs.parquet")
+    result = replay(HistoryIngest(spark, f"{tmp_path}/job"), str(tmp_path), batches=2)
+    assert rows_of(result, "gw") == [(7,)]
+    assert (tmp_path / "job/rows/changes-1").exists() and not (tmp_path / "job/outbox").exists()
+
+
+def test_an_entry_is_withdrawn_also_in_a_batch_that_compacts(spark, tmp_path):
+    job = ActualVersusExpected(spark, str(tmp_path))
+
+    def apply(batch_id: int, gameweeks: list[int], keys: list[str]) -> list[tuple]:
+        document = response(batch_id, "p", history(*(entry(1, gw) for gw in gameweeks)))
+        batch = {"player_docs": [document], "appearance_batches": [staged(*row) for row in enumerate(keys)]}
+        job.apply(stack({name: table(spark, name, rows) for name, rows in batch.items()}, "source_table"), batch_id)
+        return rows_of(job.result(), "appearance_key")
+
+    assert apply(COMPACT_EVERY - 1, [1, 2], ["1_1_7", "1_2_7"]) == [("1_1_7",), ("1_2_7",)]
+    assert apply(COMPACT_EVERY, [2], []) == [("1_2_7",)]
+    assert (tmp_path / f"actual/rows/base-{COMPACT_EVERY}").exists()
