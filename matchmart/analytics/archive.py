@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from matchmart.functions.football import league_points
 from matchmart.operators.reshape import both_sides
+from matchmart.operators.skew import as_lookup
 
 # The order of a player's fixtures. Gameweeks will not do, because matches get postponed.
 KICKOFF_ORDER = ("kickoff_time", "fixture_id")
@@ -34,6 +35,6 @@ def team_matches(matches: DataFrame, *keep: str, **more: tuple[str, str]) -> Dat
 def with_empty_gameweeks(sides: DataFrame) -> DataFrame:
     """Add an otherwise null row for every team in every gameweek of its league, so that grouping finds rests."""
     calendars = sides.groupBy("league_id").agg(F.collect_set("gw").alias("gameweeks"))
-    teams = sides.select("league_id", "team_id").distinct().join(calendars, "league_id")
+    teams = sides.select("league_id", "team_id").distinct().join(as_lookup(calendars), "league_id")
     empty = teams.select("league_id", "team_id", F.explode("gameweeks").alias("gw"))
     return sides.unionByName(empty, allowMissingColumns=True)

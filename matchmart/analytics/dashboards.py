@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from matchmart.analytics.archive import distinct_facts
 from matchmart.functions.aggregates import total
+from matchmart.operators.skew import as_lookup
 
 # The dashboard's filters, each with the amount that it adds to `rolled_up` when it is not set.
 FILTERS = {"competition": 8, "gw": 4, "position_code": 2, "was_home": 1}
@@ -71,7 +72,7 @@ def player_dashboard_extract(player_info: DataFrame, team_info: DataFrame, playe
         *(F.sum(name).alias(name) for name in sums),
         F.sum(F.when(F.col("played") == 0, F.col("minutes"))).alias("unmatched_minutes"),
     )
-    team_names = team_info.groupBy("team_id").agg(F.min("team_name").alias("team_name"))
+    team_names = as_lookup(team_info.groupBy("team_id").agg(F.min("team_name").alias("team_name")))
     figures = ["fixtures", *sums, "unmatched_minutes"]
     players = player_info.join(team_names, "team_id", "left").join(seasons, "player_id", "left").fillna(0, figures)
     return players.select("player_id", "player_name", "position_code", "price", "team_name", *figures)

@@ -10,6 +10,7 @@ from matchmart.functions.aggregates import or_zero
 from matchmart.functions.football import clean_sheet_chance
 from matchmart.operators.reshape import both_sides
 from matchmart.operators.selection import top_rows
+from matchmart.operators.skew import as_lookup
 
 
 def matches_per_day(fixture_list: DataFrame, start: date, stop: date) -> DataFrame:
@@ -33,7 +34,7 @@ def fixture_difficulty(fixture_list: DataFrame, team_statistics: DataFrame, toda
     opponents = team_statistics.groupBy(F.col("team_id").alias("opponent_id")).agg(
         F.avg("xgf").alias("opponent_xgf"), F.avg("xga").alias("opponent_xga")
     )
-    return coming.join(opponents, "opponent_id", "left").select(
+    return coming.join(as_lookup(opponents), "opponent_id", "left").select(
         *("team_id", "next_no", "match_date", "opponent_id", "at_home", "opponent_xgf", "opponent_xga"),
         clean_sheet_chance(F.col("opponent_xgf")).alias("xcs"),
     )

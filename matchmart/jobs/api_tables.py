@@ -1,18 +1,19 @@
 """Publishing the game API's content: as warehouse tables, or as CSV."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchmart.functions.keys import DEFAULT_SITES, Sites
-from matchmart.jobs.audit import audit_documents, measure
+from matchmart.jobs.audit import audit_documents, measure, run_audited
 from matchmart.operators.reshape import stack
 from matchmart.plans.marts import ApiTables
-from matchmart.runtime import run_together, scratch_folder
+from matchmart.runtime import scratch_folder
 from matchmart.sinks.csv_folders import read_csv_records, write_csv
 from matchmart.sinks.warehouse import ParquetWarehouse, Target, Warehouse, open_warehouse
 from matchmart.sources.documents import AuditedDocuments
-from matchmart.sources.tables import InputFolder, Tables
+from matchmart.sources.tables import InputFolder
 
 BAD_API_DOCUMENTS = "bad_api_documents"
 
@@ -20,11 +21,20 @@ BAD_API_DOCUMENTS = "bad_api_documents"
 CSV_FOLDERS = {"players": "elements", "teams": "teams", "element_types": "positions", "player_gw": "player_gw"}
 
 
-def _extract(tables: Tables, audits: Warehouse, strict: bool, sites: Sites) -> dict[str, DataFrame]:
-    documents = AuditedDocuments(tables)
-    extracted = ApiTables(documents, sites).published_tables()
-    audit_documents(audits, BAD_API_DOCUMENTS, documents, strict)
-    return extracted
+def _publish_all(
+    spark: SparkSession,
+    data_dir: str,
+    publish: Callable[[str, DataFrame], DataFrame],
+    findings: Warehouse,
+    strict: bool,
+    sites: Sites,
+) -> dict[str, DataFrame]:
+    """Extract the four tables, list bad documents in `findings`, and return what `publish` makes of each table."""
+    documents = AuditedDocuments(InputFolder(spark, data_dir))
+    tables = ApiTables(documents, sites).published_tables()
+    writes = [partial(publish, name, rows) for name, rows in tables.items()]
+    audit = partial(audit_documents, findings, BAD_API_DOCUMENTS, documents, strict)
+    return dict(zip(tables, run_audited(spark, writes, [audit], strict)))
 
 
 def replace_api_tables(
@@ -36,14 +46,12 @@ def replace_api_tables(
     unusable document ends the run before any of them is touched.
     """
     warehouse = open_warehouse(spark, target)
-    tables = _extract(InputFolder(spark, data_dir), warehouse, strict, sites)
 
-    def publish(name: str) -> DataFrame:
-        warehouse.replace(name, tables[name])
+    def replace(name: str, rows: DataFrame) -> DataFrame:
+        warehouse.replace(name, rows)
         return measure(warehouse.read(name), nulls_as="null_cells")
 
-    sizes = run_together(spark, [partial(publish, name) for name in tables])
-    return stack(dict(zip(tables, sizes)), "table_name")
+    return stack(_publish_all(spark, data_dir, replace, warehouse, strict, sites), "table_name")
 
 
 def export_api_tables_csv(
@@ -58,8 +66,11 @@ def export_api_tables_csv(
     Returns the records of the three dimensions exactly as the files hold them.
     """
     output_dir = output_dir or scratch_folder(spark, "api-export")
-    tables = _extract(InputFolder(spark, data_dir), ParquetWarehouse(spark, f"{output_dir}/audit"), strict, sites)
-    paths = {name: f"{output_dir}/{folder}" for name, folder in CSV_FOLDERS.items()}
-    run_together(spark, [partial(write_csv, tables[name], path) for name, path in paths.items()])
-    records = {CSV_FOLDERS[name]: read_csv_records(spark, path) for name, path in paths.items() if name != "player_gw"}
-    return stack(records, "table_name")
+
+    def export(name: str, rows: DataFrame) -> DataFrame:
+        path = f"{output_dir}/{CSV_FOLDERS[name]}"
+        write_csv(rows, path)
+        return read_csv_records(spark, path)
+
+    records = _publish_all(spark, data_dir, export, ParquetWarehouse(spark, f"{output_dir}/audit"), strict, sites)
+    return stack({CSV_FOLDERS[name]: lines for name, lines in records.items() if name != "player_gw"}, "table_name")

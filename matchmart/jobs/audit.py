@@ -1,10 +1,12 @@
 """Keeping what a job could not use, and measuring what it wrote."""
 
 import logging
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchmart.runtime import T, run_together
 from matchmart.sinks.warehouse import Warehouse
 from matchmart.sources.documents import AuditedDocuments
 
@@ -35,6 +37,16 @@ def audit_documents(warehouse: Warehouse, table: str, documents: AuditedDocument
         raise BadDocumentsError(f"{count} documents are missing or unusable, all listed in {table}: {examples}")
 
 
+def run_audited(
+    spark: SparkSession, writes: Sequence[Callable[[], T]], audits: Sequence[Callable[[], None]], strict: bool
+) -> list[T]:
+    """Run writes beside their audits and return the writes' results. If `strict`, the audits must pass first."""
+    if strict:
+        run_together(spark, audits)
+        return run_together(spark, writes)
+    return run_together(spark, [*writes, *audits])[: len(writes)]
+
+
 def measure(rows: DataFrame, nulls_as: str) -> DataFrame:
     """One row with a table's `row_count`, its `column_count` and, under `nulls_as`, its null cells."""
     nulls = sum(F.count("*") - F.count(rows[name]) for name in rows.columns)

@@ -16,7 +16,7 @@ from matchmart.models.forecasts import kickoff_day, listing_features, setting_fe
 from matchmart.models.learning import learn_amount, split_examples
 from matchmart.operators.reshape import both_sides
 from matchmart.operators.selection import last_rows, top_rows
-from matchmart.operators.skew import never_broadcast
+from matchmart.operators.skew import as_lookup, never_broadcast
 from matchmart.runtime import materialize, materialize_together
 
 # Long spans only: who missed the last match says little about a month from now.
@@ -37,7 +37,7 @@ def _omission_chances(sides: DataFrame) -> DataFrame:
     leagues = teams.withColumn("gw", F.explode("busy")).groupBy("league_id")
     seasons = leagues.agg(F.max(F.size("busy")).alias("full"), F.size(F.collect_set("gw")).alias("gameweeks"))
     chance = F.greatest(F.try_divide(F.col("full") - F.col("listed"), F.col("gameweeks") - F.size("busy")), F.lit(0))
-    return teams.join(seasons, "league_id").select("league_id", "team_id", chance.alias("omitted"))
+    return teams.join(as_lookup(seasons), "league_id").select("league_id", "team_id", chance.alias("omitted"))
 
 
 def coming_fixtures(fixture_list: DataFrame, today: date, count: int) -> DataFrame:
@@ -51,11 +51,12 @@ def coming_fixtures(fixture_list: DataFrame, today: date, count: int) -> DataFra
     listed = fixture_list.dropna(subset=[*week, "home_id", "away_id"])
     dates = listed.groupBy(*week).agg(F.percentile_approx("match_date", 0.5).alias("median"))
     gameweeks = top_rows(dates.where(F.col("median") > today), ["league_id"], ["gw"], count).select(*week)
-    trusted = listed.join(dates, week).where(~or_zero(F.abs(F.datediff("match_date", "median"))).between(5, 8))
+    days_off = or_zero(F.abs(F.datediff("match_date", "median")))
+    trusted = listed.join(as_lookup(dates), week).where(~days_off.between(5, 8))
     sides = materialize(both_sides(trusted, [*week, "match_date"], id=("team_id", "opponent_id")))
     to_play = sides.where(F.col("match_date").isNull() | (F.col("match_date") > today)).drop("match_date").distinct()
-    fixtures = _omission_chances(sides).join(gameweeks, "league_id").join(to_play, [*week, "team_id"], "left")
-    return fixtures.select(
+    team_weeks = _omission_chances(sides).join(as_lookup(gameweeks), "league_id")
+    return team_weeks.join(to_play, [*week, "team_id"], "left").select(
         *(*week, "team_id", "opponent_id"),
         (F.col("side") == "home").alias("was_home"),
         F.when(F.col("opponent_id").isNull(), F.col("omitted")).otherwise(1).alias("chance"),

@@ -14,10 +14,11 @@ from matchmart.settings import REGULAR_MINUTES
 RATES = ("xg", "xa", "influence", "bps", "saves")
 
 SEED = 7
-PLAYERS_PER_PARTITION = 25_000
+PLAYERS_PER_PARTITION = 500_000
+FEWEST_PARTITIONS = 8
 
-# A spread this small beside the mean is rounding noise in a constant rate.
-_NOISE = 1e-12
+# Rates are rounded so that equal ones come out equal, in whatever order their rows were added up.
+_RATE_DECIMALS = 11
 
 
 def profiles(player_archive: DataFrame) -> DataFrame:
@@ -25,12 +26,10 @@ def profiles(player_archive: DataFrame) -> DataFrame:
     seasons = distinct_facts(player_archive, "minutes", *RATES).groupBy("player_id")
     sums = seasons.agg(*(total(name).alias(name) for name in ("minutes", *RATES)))
     regulars = sums.where(F.col("minutes") >= REGULAR_MINUTES)
-    rates = materialize(regulars.withColumns({name: F.col(name) * 90 / F.col("minutes") for name in RATES}))
+    per_90 = {name: F.round(F.col(name) * 90 / F.col("minutes"), _RATE_DECIMALS) for name in RATES}
+    rates = materialize(regulars.withColumns(per_90))
     moments = rates.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in RATES)).first()
-    scores = (
-        (F.col(name) - mean) / spread if spread and spread > _NOISE * abs(mean) else F.lit(0.0)
-        for name, (mean, spread) in zip(RATES, moments)
-    )
+    scores = ((F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(RATES, moments))
     return rates.select("player_id", "minutes", F.array(*scores).alias("vector"))
 
 
@@ -46,7 +45,8 @@ def player_style_clusters(player_archive: DataFrame, styles: int = 6) -> DataFra
     count = players.count()
     if count:
         # Seeding draws per partition, so rows are laid out by the data alone to make runs repeatable.
-        ordered = players.repartition(count // PLAYERS_PER_PARTITION + 1, "player_id").sortWithinPartitions("player_id")
+        partitions = max(count // PLAYERS_PER_PARTITION, FEWEST_PARTITIONS)
+        ordered = players.repartition(partitions, "player_id").sortWithinPartitions("player_id")
         laid_out = materialize(ordered.withColumn("features", array_to_vector("vector")))
         kmeans = KMeans(k=styles, seed=SEED, maxIter=100, tol=0.005, predictionCol="style")
         labelled = kmeans.fit(laid_out).transform(laid_out)

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.operators.skew import max_group_rows
+from matchmart.operators.skew import as_lookup, max_group_rows
 from matchmart.runtime import materialize, materialize_as_table
 
 
@@ -37,7 +37,7 @@ def _merge_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to the lowest node around it."""
     lowest = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
-    moved = links.join(lowest, F.col("low") == F.col("node"), "left")
+    moved = links.join(as_lookup(lowest), F.col("low") == F.col("node"), "left")
     return moved.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
@@ -45,7 +45,8 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
     lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
     follower = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return links.join(lowest, "high").select(follower.alias("high"), F.col("lowest").alias("low")).distinct()
+    moved = links.join(as_lookup(lowest), "high")
+    return moved.select(follower.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
 def _only_stars(links: DataFrame) -> bool:

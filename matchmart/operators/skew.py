@@ -40,6 +40,15 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def as_lookup(per_key: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join with rows among which one key may be hot.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, but
+    an aggregate is partitioned by its key already and would get none. This hides that partitioning.
+    """
+    return per_key.select(F.inline(F.array(F.struct("*"))))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by `keys` over all cores, for work on few bytes that adaptive execution would put in one task."""
     spark = rows.sparkSession

@@ -14,7 +14,7 @@ from matchmart.functions.keys import DEFAULT_SITES, Sites
 from matchmart.operators.skew import never_broadcast
 from matchmart.plans import appearances, dimensions, matches, player_facts
 from matchmart.plans.player_versions import player_versions, with_version_at_kickoff
-from matchmart.runtime import materialize, materialize_together
+from matchmart.runtime import materialize, materialize_together, run_together
 from matchmart.settings import LAST_SAVED_DAY, SEASON_START
 from matchmart.sources.documents import Documents
 from matchmart.sources.game_api import history_rows
@@ -58,7 +58,9 @@ class StarSchema:
     @cached_property
     def squad_scoring(self) -> DataFrame:
         """Scoring rows in the date range for the whole squads of the teams that played in it."""
-        squads = player_facts.squads_of(dimensions.player_info(self.snapshots), self.stored_appearances)
+        # The two sources do not depend on each other up to here, so they are read side by side.
+        sources = [lambda: dimensions.player_info(self.snapshots), lambda: self.stored_appearances]
+        squads = player_facts.squads_of(*run_together(self.match_list.sparkSession, sources))
         urls = squads.select(self.sites.player_url(F.col("player_id")).alias("url"), "team_id")
         wanted = never_broadcast(materialize(urls))
         history = history_rows(self.documents.parsed("player_docs", wanted))

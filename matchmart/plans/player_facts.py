@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.functions.keys import appearance_key
+from matchmart.operators.skew import as_lookup
 from matchmart.schemas import COUNTS, INDICES
 
 _FACT_KEY = ["player_id", "gw", "team_id", "opponent_id"]
@@ -20,7 +21,7 @@ def teams_in(appearances: DataFrame) -> DataFrame:
 
 def squads_of(players: DataFrame, appearances: DataFrame) -> DataFrame:
     """The players of every team that occurs in `appearances`, whether or not they played."""
-    return players.join(teams_in(appearances), "team_id", "left_semi")
+    return players.join(as_lookup(teams_in(appearances)), "team_id", "left_semi")
 
 
 def squad_scoring(squads: DataFrame, history: DataFrame, start: date, stop: date) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.operators.ordered import OrderedGroups, as_of_join
-from matchmart.operators.skew import never_broadcast
+from matchmart.operators.skew import as_lookup, never_broadcast
 from matchmart.runtime import materialize, materialize_together
 from matchmart.sources.game_api import entries, parse_snapshots
 from matchmart.sources.responses import FETCH_ORDER, good_responses
@@ -59,7 +59,7 @@ def history_team_as_of(history: DataFrame, versions: DataFrame) -> DataFrame:
     events, versions = materialize_together(events, versions.drop("element_type", "valid_to"))
     then = with_version_at_kickoff(events, versions)
     now = versions.groupBy("player_id").agg(F.max_by("team_id", "version_no").alias("team_now"))
-    return then.join(never_broadcast(now), "player_id", "left").select(
+    return then.join(never_broadcast(as_lookup(now)), "player_id", "left").select(
         *("url", "entry_no", "player_id", "fixture_id"),
         F.col("version.team_id").alias("team_then"),
         F.col("version.price").alias("price_then"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.operators.ordered import OrderedGroups
-from matchmart.operators.skew import never_broadcast
+from matchmart.operators.skew import as_lookup, never_broadcast
 from matchmart.plans.appearances import APPEARANCE_RULE, without_key
 from matchmart.runtime import materialize
 from matchmart.sources.reports import parse_reports, report_lines
@@ -22,7 +22,7 @@ def report_revisions(report_log: DataFrame) -> DataFrame:
     """
     answered = report_log.where(F.col("status") == 200).groupBy("url")
     refetched = answered.agg((F.min("fetch_id") < F.max("fetch_id")).alias("again")).where("again")
-    pages = parse_reports(good_responses(report_log.join(refetched, "url", "left_semi")))
+    pages = parse_reports(good_responses(report_log.join(as_lookup(refetched), "url", "left_semi")))
     pages = materialize(pages.where(is_usable()).drop("body"))
 
     fetches = OrderedGroups.of(pages.select("url", *FETCH_ORDER), ["url"], FETCH_ORDER, sized_by=report_log)

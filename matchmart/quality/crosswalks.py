@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from matchmart.functions.aggregates import or_zero
 from matchmart.functions.text import fold_name
 from matchmart.operators.components import connected_components
-from matchmart.operators.skew import never_broadcast, spread
+from matchmart.operators.skew import as_lookup, never_broadcast, spread
 from matchmart.plans.matches import played
 from matchmart.runtime import materialize
 from matchmart.sources.game_api import entries
@@ -67,7 +67,7 @@ def suggest_player_mappings(unmapped: DataFrame, snapshots: DataFrame) -> DataFr
 
 def _nearest_spelling(names: DataFrame, squads: DataFrame) -> DataFrame:
     """Measure names against their team's squad. A team with many names is dealt into several shares."""
-    shares = names.groupBy("team_id").agg(F.ceil(F.count("*") / NAMES_PER_SHARE).alias("shares"))
+    shares = as_lookup(names.groupBy("team_id").agg(F.ceil(F.count("*") / NAMES_PER_SHARE).alias("shares")))
     dealt = names.join(shares, "team_id").withColumn("share", F.pmod(F.xxhash64("player"), "shares"))
     copies = squads.join(shares, "team_id").select(
         "team_id",
@@ -92,7 +92,7 @@ def identity_clusters(player_map: DataFrame) -> DataFrame:
     """
     ties = player_map.select("name_key", "player_id").dropna().distinct()
     owners = ties.groupBy("name_key").agg(F.min("player_id").alias("owner_id"))
-    ties = materialize(ties.join(owners, "name_key").select("player_id", "owner_id"))
+    ties = materialize(ties.join(as_lookup(owners), "name_key").select("player_id", "owner_id"))
     components = connected_components(ties, "player_id", "owner_id").withColumnRenamed("node", "player_id")
     # Each key is counted once, for the lowest id that it names.
     players = ties.groupBy("player_id").agg(F.count_if(F.col("player_id") == F.col("owner_id")).alias("keys"))
@@ -101,4 +101,5 @@ def identity_clusters(player_map: DataFrame) -> DataFrame:
     sizes = members.groupBy("cluster_id").agg(
         F.count("*").alias("cluster_players"), F.sum("keys").alias("cluster_keys")
     )
-    return members.join(sizes, "cluster_id").select("player_id", "cluster_id", "cluster_players", "cluster_keys")
+    sized = members.join(as_lookup(sizes), "cluster_id")
+    return sized.select("player_id", "cluster_id", "cluster_players", "cluster_keys")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from matchmart.functions.aggregates import or_zero
 from matchmart.functions.keys import DEFAULT_SITES, Sites
 from matchmart.operators.reshape import both_sides, stack
-from matchmart.operators.skew import never_broadcast
+from matchmart.operators.skew import as_lookup, never_broadcast
 from matchmart.plans.dimensions import api_players
 from matchmart.runtime import materialize_together
 from matchmart.sources.documents import PARSERS, Documents
@@ -47,7 +47,7 @@ def player_document_freshness(
     sides = both_sides(matches, ["match_date"], id=("team_id", "opponent_id"))
     calendars = sides.groupBy("team_id").agg(F.collect_set("match_date").alias("match_days"))
     listed = players.select("player_id", "team_id", sites.player_url(F.col("player_id")).alias("url")).distinct()
-    fetched = never_broadcast(listed).join(fetch_summary(player_log), "url").join(calendars, "team_id")
+    fetched = never_broadcast(listed).join(fetch_summary(player_log), "url").join(as_lookup(calendars), "team_id")
     missed = F.filter("match_days", lambda day: day > F.col("fetched_at").cast("date"))
     return fetched.dropna(subset=["fetched_at"]).select(
         *("player_id", "team_id", "url", "fetched_at"),

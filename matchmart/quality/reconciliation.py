@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from matchmart.functions.aggregates import or_zero
 from matchmart.functions.keys import DEFAULT_SITES, Sites
 from matchmart.operators.reshape import both_sides
-from matchmart.operators.skew import never_broadcast
+from matchmart.operators.skew import as_lookup, never_broadcast
 from matchmart.plans.matches import played
 
 # The figures that both fact tables hold: their common name, then the report's and the API's column.
@@ -50,7 +50,7 @@ def team_xg_reconciliation(schedule: DataFrame, lines: DataFrame, sites: Sites =
     sums = lines.groupBy(F.col("url").alias("report_url"), "side").agg(
         F.count("*").alias("players"), F.sum("mins").alias("player_minutes"), F.sum("xg").alias("player_xg")
     )
-    return sides.join(never_broadcast(sums), ["report_url", "side"], "left").select(
+    return sides.join(never_broadcast(as_lookup(sums)), ["report_url", "side"], "left").select(
         *("url", "seq", "side", "team_xg"),
         or_zero("players").alias("players"),
         *("player_minutes", "player_xg"),

@@ -21,6 +21,12 @@ def numbered_folders(spark: SparkSession, parent: str, prefix: str) -> dict[int,
     return dict(sorted(found.items(), reverse=True))
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    files, location = _resolve(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
 def write_marked(rows: DataFrame, path: str) -> None:
     """Write Parquet files and then the marker that `is_complete` looks for."""
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)

@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchmart.operators.reshape import stack
-from matchmart.runtime import run_together
+from matchmart.runtime import run_together, session_settings
 from matchmart.schemas import INPUT_TABLES, ddl
-from matchmart.sinks.folders import numbered_folders, rename
+from matchmart.sinks.folders import numbered_folders, rename, size_in_bytes
 from matchmart.sources.tables import InputFolder, Tables, table_path
 
 FILES_PER_BATCH = 10_000
+INPUT_BYTES_PER_PARTITION = 16 * 2**20
+
+# Otherwise a cached batch is written as one file per shuffle partition, however small it is.
+_SHARED_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 class StreamJob(ABC):
@@ -52,26 +56,10 @@ class StreamJob(ABC):
         }
         writer = self.prepare(stack(streams, "source_table")).writeStream.outputMode("update").foreachBatch(self.apply)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        with _session_settings(self.spark, self.settings):
+        with session_settings(self.spark, {**_SHARED_SETTINGS, **self.settings}):
             return writer.option("checkpointLocation", f"{self.folder}/progress").start()
 
 
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so they can be put back straight after."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for several writes of one batch. Spark recomputes any part that an executor loses."""
@@ -89,13 +77,21 @@ def replay(job: StreamJob, data_dir: str, batches: int = 3) -> DataFrame:
     """
     tables = InputFolder(job.spark, data_dir)
     files = min(len(tables[name].inputFiles()) for name in job.inputs)
-    if files > batches:
-        job.start(data_dir, files_per_batch=min(files // batches, FILES_PER_BATCH)).awaitTermination()
-    else:
-        _replay_in_deliveries(job, tables, batches)
+    with session_settings(job.spark, {"spark.sql.shuffle.partitions": str(_partitions_for(job, data_dir))}):
+        if files > batches:
+            job.start(data_dir, files_per_batch=min(files // batches, FILES_PER_BATCH)).awaitTermination()
+        else:
+            _replay_in_deliveries(job, tables, batches)
     return job.result()
 
 
+def _partitions_for(job: StreamJob, data_dir: str) -> int:
+    """As many shuffle partitions as the input can fill, since Spark never merges those that hold state."""
+    size = sum(size_in_bytes(job.spark, table_path(data_dir, name)) for name in job.inputs)
+    needed = max(size // INPUT_BYTES_PER_PARTITION, job.spark.sparkContext.defaultParallelism)
+    return min(needed, int(job.spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _replay_in_deliveries(job: StreamJob, tables: Tables, deliveries: int) -> None:
     """Start the job for each delivery and stop it after, so that all but the first resume from saved progress."""
     outbox, inbox = f"{job.folder}/outbox", f"{job.folder}/inbox"

@@ -124,8 +124,10 @@ def test_similar_players_equal_brute_force(spark, request, folder):
     data_dir, expected = request.getfixturevalue(folder), []
     players, profiles = standard_profiles(data_dir)
     for player, profile in zip(players, profiles):
-        others = sorted(pair for pair in zip(np.linalg.norm(profiles - profile, axis=1), players) if pair[1] != player)
-        expected += [(player, place, other, distance) for place, (distance, other) in enumerate(others[:5], 1)]
+        distances = np.linalg.norm(profiles - profile, axis=1)
+        # Distances that differ only by floating-point noise are ties, which go to the lowest id.
+        nearest = [other for other in np.argsort(distances.round(12), kind="stable")[:6] if players[other] != player]
+        expected += [(player, place, players[other], distances[other]) for place, other in enumerate(nearest[:5], 1)]
     assert_rows(queries.similar_players(spark, data_dir), expected)
 
 
