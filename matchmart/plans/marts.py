@@ -61,10 +61,9 @@ class StarSchema:
         # The two sources do not depend on each other up to here, so they are read side by side.
         sources = [lambda: dimensions.player_info(self.snapshots), lambda: self.stored_appearances]
         squads = player_facts.squads_of(*run_together(self.match_list.sparkSession, sources))
-        urls = squads.select(self.sites.player_url(F.col("player_id")).alias("url"), "team_id")
-        wanted = never_broadcast(materialize(urls))
+        wanted = materialize(squads.select(self.sites.player_url(F.col("player_id")).alias("url"), "team_id"))
         history = history_rows(self.documents.parsed("player_docs", wanted))
-        return player_facts.squad_scoring(wanted, history, self.start, self.stop)
+        return player_facts.squad_scoring(wanted, never_broadcast(history), self.start, self.stop)
 
     @cached_property
     def player_history(self) -> DataFrame:
@@ -116,10 +115,9 @@ class ApiTables:
     @cached_property
     def player_gameweeks(self) -> DataFrame:
         """The whole scoring history of every player that a current snapshot lists."""
-        urls = self.dimension_tables["players"].select(self.sites.player_url(F.col("id")).alias("url"))
-        wanted = never_broadcast(urls)
+        wanted = materialize(self.dimension_tables["players"].select(self.sites.player_url(F.col("id")).alias("url")))
         history = history_rows(self.documents.parsed("player_docs", wanted))
-        return player_facts.player_gameweeks(history.join(wanted, "url"))
+        return player_facts.player_gameweeks(never_broadcast(history).join(wanted, "url"))
 
     def published_tables(self) -> dict[str, DataFrame]:
         """All four tables, by name."""

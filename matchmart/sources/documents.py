@@ -6,7 +6,7 @@ from matchmart.operators.reshape import stack
 from matchmart.runtime import materialize
 from matchmart.sources.game_api import parse_histories, parse_snapshots
 from matchmart.sources.reports import parse_reports
-from matchmart.sources.responses import current, document_problems
+from matchmart.sources.responses import current, current_among, document_problems
 from matchmart.sources.schedules import parse_schedules
 from matchmart.sources.tables import Tables
 
@@ -26,7 +26,8 @@ class Documents:
 
     def parsed(self, log: str, wanted: DataFrame | None = None) -> DataFrame:
         """One row per current document of a log, or per document whose `url` is in `wanted`."""
-        return PARSERS[log](current(self.tables[log], wanted)).drop("body")
+        responses = current(self.tables[log]) if wanted is None else current_among(self.tables[log], wanted)
+        return PARSERS[log](responses).drop("body")
 
 
 class AuditedDocuments(Documents):

@@ -36,7 +36,8 @@ _CELL_START = re.compile(r"<[tT](?=[dhDH][\s/>])", re.A)
 _CELL = re.compile(rf"([dh])({_TAG_REST})([^<]*+(?:<(?!/t[dhr][\s>])[^<]*+)*+)", re.I | re.A)
 _ANCHOR = re.compile(rf"<[aA]({_TAG_REST})")
 _ANY_TAG = re.compile(rf"</?[a-zA-Z][^\s/>]*+{_TAG_REST}")
-_ENTITY = re.compile(r"&#?\w+;")
+_ENTITY = re.compile(r"&#?\w{1,32};")
+_OVERLONG_CODE_POINT = re.compile(r"&#\d{33,};?")
 
 # Cells that reach down into the next row: their column, their text and the rows they still cover.
 _Spans = tuple[tuple[int, str | None, int], ...]
@@ -48,7 +49,10 @@ def _attribute(attributes: str, name: str) -> str | None:
 
 
 def _text(cell: str) -> str | None:
-    return " ".join(unescape(_ANY_TAG.sub("", _CELL.match(cell)[3])).split()) or None
+    text = _ANY_TAG.sub("", _CELL.match(cell)[3])
+    if "&" in text:
+        text = unescape(_OVERLONG_CODE_POINT.sub("\N{REPLACEMENT CHARACTER}", text))
+    return " ".join(text.split()) or None
 
 
 def _link(cell: str) -> str | None:

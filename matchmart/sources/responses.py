@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.operators.selection import last_rows
+from matchmart.operators.skew import BROADCAST_ROWS, never_broadcast
 
 LOGS = ("schedule_pages", "report_pages", "snapshot_docs", "player_docs")
 
@@ -28,18 +29,25 @@ def good_responses(log: DataFrame) -> DataFrame:
     return log.where(is_good()).drop("status").dropDuplicates(["fetch_id"])
 
 
-def current(log: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-    """The latest good response of each url, or of each url in the `url` column of `wanted`.
+def current(log: DataFrame) -> DataFrame:
+    """The latest good response of each url. Several logs may be stacked, with their names in `source_table`.
 
-    Each task keeps only its newest body per url, so refetched pages are dropped before the
-    shuffle. Unwanted urls are dropped before anything parses them. Several logs may be stacked,
-    with their names in `source_table`.
+    Each task keeps only its newest body per url, so refetched pages are dropped before the shuffle.
     """
     identity = [name for name in ("source_table", "url") if name in log.columns]
-    latest = last_rows(log.where(is_good()).drop("status"), identity, FETCH_ORDER)
-    if wanted is None:
-        return latest
-    return latest.join(wanted.select("url").distinct(), "url", "left_semi")
+    return last_rows(log.where(is_good()).drop("status"), identity, FETCH_ORDER)
+
+
+def current_among(log: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The current responses of the urls in `wanted`, which is counted and so should be cheap to compute.
+
+    A short list is broadcast, so that other bodies are dropped in the scan. A long one is joined
+    after the shuffle, by when a much-fetched url has shrunk to one row.
+    """
+    urls = wanted.select("url").dropna()
+    if urls.count() <= BROADCAST_ROWS:
+        return current(log.join(F.broadcast(urls), "url", "left_semi"))
+    return current(log).join(never_broadcast(urls.distinct()), "url", "left_semi")
 
 
 def fetch_summary(log: DataFrame) -> DataFrame:

@@ -53,10 +53,9 @@ class ActualVersusExpected(StreamJob):
         )
 
         touched = self._keys_touched_by(batch_id)
-        entries = self.actual.still_current(self.actual.rows.unmerged().join(touched, _KEY, "left_semi"))
-        actual = last_rows(entries, [_KEY], ["url", "entry_no"])
+        actual = last_rows(self.actual.rows.read_matching(touched), [_KEY], ["url", "entry_no"])
         # A key whose entry has vanished is written with a null player, which withdraws its row.
-        combined = self.expected.read().join(touched, _KEY, "left_semi").join(actual, _KEY, "left")
+        combined = self.expected.read_matching(touched).join(actual, _KEY, "left")
         self.combined.upsert(combined.select(_KEY, *_ACTUAL, *_EXPECTED, F.lit(batch_id).alias("batch_no")), batch_id)
 
     def _keys_touched_by(self, batch_id: int) -> DataFrame:

@@ -27,10 +27,10 @@ class DocumentRows:
         self._parse = parse
         self._flatten = flatten
         self.newest = last_wins(spark, f"{folder}/newest", ["url"], *FETCH_ORDER, "batch_no")
-        self.rows = MergingTable(spark, f"{folder}/rows", self.still_current)
+        self.rows = MergingTable(spark, f"{folder}/rows", self._still_current)
         self.quarantine = last_wins(spark, f"{folder}/quarantine", ["fetch_id"], "batch_no")
 
-    def still_current(self, rows: DataFrame) -> DataFrame:
+    def _still_current(self, rows: DataFrame) -> DataFrame:
         """Those of some stored rows that no newer response has replaced."""
         return rows.join(self.newest.read(), ["url", "fetch_id", "batch_no"], "left_semi").select(*rows.columns)
 

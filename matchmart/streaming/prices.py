@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.operators.ordered import OrderedGroups
-from matchmart.operators.skew import as_lookup
 from matchmart.plans.player_versions import sightings
 from matchmart.sources.game_api import parse_snapshots
 from matchmart.sources.responses import FETCH_ORDER, good_responses
@@ -40,9 +39,8 @@ class PriceChanges(StreamJob):
 
         is_new = F.col("batch_no") == batch_id
         stored = self.quotes.unmerged()
-        touched = as_lookup(stored.where(is_new).select("player_id").distinct())
-        of_touched_players = stored.join(touched, "player_id", "left_semi")
-        timelines = OrderedGroups.of(_first_arrivals(of_touched_players), ["player_id"], FETCH_ORDER, sized_by=stored)
+        of_touched_players = self.quotes.read_matching(stored.where(is_new).select("player_id").distinct())
+        timelines = OrderedGroups.of(of_touched_players, ["player_id"], FETCH_ORDER, sized_by=stored)
         quote = F.struct("price", "batch_no")
         steps = timelines.look_back(1, lambda window: {"before": F.lag(quote).over(window)}).rows
         adds_change = is_new & (F.col("price") != F.col("before.price"))

@@ -7,6 +7,7 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 
 from matchmart.operators.selection import last_rows
+from matchmart.operators.skew import as_lookup
 from matchmart.sinks.folders import numbered_folders
 from matchmart.sinks.warehouse import ParquetWarehouse
 
@@ -47,6 +48,10 @@ class MergingTable:
         """The table's present rows."""
         return self._merge(self.unmerged())
 
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The present rows that match a row of `keys`. No other rows are merged."""
+        return self._merge(self.unmerged().join(as_lookup(keys), keys.columns, "left_semi"))
+
     def unmerged(self) -> DataFrame:
         """The stored rows, with those that have been superseded since the last base."""
         base = dict(islice(self._finished("base-"), 1))

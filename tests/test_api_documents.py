@@ -2,9 +2,11 @@
 
 from datetime import datetime
 
+import pytest
+
 from matchmart.plans.dimensions import api_positions, player_info
 from matchmart.sources.game_api import history_rows, parse_histories, parse_snapshots
-from matchmart.sources.responses import current, fetch_summary
+from matchmart.sources.responses import current, current_among, fetch_summary
 from tests.building import NOON, element, entry, history, response, snapshot, table
 from tests.comparing import rows_of
 
@@ -53,6 +55,14 @@ def test_the_latest_good_response_is_current_even_if_it_is_useless(spark):
     ]
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_wanted_urls_are_picked_alike_from_a_short_and_a_long_list(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("matchmart.sources.responses.BROADCAST_ROWS", broadcast_rows)
+    log = table(spark, "player_docs", [response(1, "a", "old"), response(2, "a", "new"), response(3, "b", "unwanted")])
+    wanted = spark.createDataFrame([("a",), ("a",), ("never fetched",), (None,)], "url string")
+    assert rows_of(current_among(log, wanted), "url", "body") == [("a", "new")]
+
+
 def test_only_a_complete_object_with_the_array_is_usable(spark):
     documents = parse_histories(log_of(spark, *VERDICTS))
     assert dict(rows_of(documents, "body", "verdict")) == VERDICTS

@@ -46,6 +46,11 @@ def test_rankings_are_cut_before_the_shuffle(spark, sample, capsys, query):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(spark, sample, query, capsys))
 
 
+def test_a_short_load_drops_other_reports_before_the_shuffle(spark, sample, capsys):
+    plan = plan_of(spark, sample, "appearance_log", capsys)
+    assert plan.index("partial_max_by") < plan.index("LeftSemi")
+
+
 def test_filters_and_column_lists_reach_the_scans(spark, sample, capsys):
     assert "LessThan(match_date,2022-09-25)" in plan_of(spark, sample, "appearance_log", capsys, "formatted")
     scans = re.findall(r"ReadSchema: (.*)", plan_of(spark, sample, "approx_distinct_players", capsys, "formatted"))
