@@ -17,8 +17,8 @@ SEED = 7
 PLAYERS_PER_PARTITION = 500_000
 FEWEST_PARTITIONS = 8
 
-# Rates are rounded so that equal ones come out equal, in whatever order their rows were added up.
-_RATE_DECIMALS = 11
+# A spread this small beside the mean is floating-point noise in a constant rate.
+_NOISE = 1e-12
 
 
 def profiles(player_archive: DataFrame) -> DataFrame:
@@ -26,10 +26,12 @@ def profiles(player_archive: DataFrame) -> DataFrame:
     seasons = distinct_facts(player_archive, "minutes", *RATES).groupBy("player_id")
     sums = seasons.agg(*(total(name).alias(name) for name in ("minutes", *RATES)))
     regulars = sums.where(F.col("minutes") >= REGULAR_MINUTES)
-    per_90 = {name: F.round(F.col(name) * 90 / F.col("minutes"), _RATE_DECIMALS) for name in RATES}
-    rates = materialize(regulars.withColumns(per_90))
+    rates = materialize(regulars.withColumns({name: F.col(name) * 90 / F.col("minutes") for name in RATES}))
     moments = rates.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in RATES)).first()
-    scores = ((F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(RATES, moments))
+    scores = (
+        (F.col(name) - mean) / spread if spread and spread > _NOISE * abs(mean) else F.lit(0.0)
+        for name, (mean, spread) in zip(RATES, moments)
+    )
     return rates.select("player_id", "minutes", F.array(*scores).alias("vector"))
 
 

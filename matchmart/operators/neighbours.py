@@ -21,6 +21,9 @@ CELL_POINTS = 2048
 _SLABS = 8
 _QUERIES_PER_BLOCK = 64
 
+# Distances are rounded so that floating-point noise does not decide a tie. The slack makes up for that.
+_DECIMALS, _SLACK = 12, 1e-9
+
 
 def _cuts(placed: DataFrame, dimensions: int, cell_points: int) -> DataFrame:
     """For each cell that is too full: its widest `axis`, and the ascending `cuts` along it."""
@@ -87,7 +90,8 @@ def _search_cell(queries: pa.Table, residents: pa.Table, count: int) -> tuple[np
     distances = np.empty((len(queries), count))
     for start in range(0, len(queries), _QUERIES_PER_BLOCK):
         block = slice(start, start + _QUERIES_PER_BLOCK)
-        apart = np.sqrt(sum((own[:, None] - theirs) ** 2 for own, theirs in zip(query_vectors[block].T, axes)))
+        squares = sum((own[:, None] - theirs) ** 2 for own, theirs in zip(query_vectors[block].T, axes))
+        apart = np.sqrt(squares).round(_DECIMALS)
         apart[query_ids[block, None] == ids] = np.inf
         rows = np.arange(len(apart))
         for place in range(count):
@@ -106,7 +110,7 @@ def nearest_neighbours(points: DataFrame, dimensions: int, count: int, cell_poin
 
     def with_reach(cell: pa.Table) -> pa.Table:
         _, distances = _search_cell(cell, cell, count)
-        return cell.select(["id", "vector"]).append_column("reach", pa.array(distances[:, -1] * (1 + 1e-9)))
+        return cell.select(["id", "vector"]).append_column("reach", pa.array(distances[:, -1] * (1 + _SLACK) + _SLACK))
 
     def within_reach(visitors: pa.Table, cell: pa.Table) -> pa.Table:
         found, distances = np.empty((len(visitors), 0), dtype=np.int64), np.empty((len(visitors), 0))

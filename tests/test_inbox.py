@@ -10,6 +10,7 @@ from html import unescape
 
 from matchmart.jobs import inbox
 from matchmart.sinks.warehouse import ParquetWarehouse
+from matchmart.steps import reading
 from tests.building import handed_in, read_rows, workbook, write_folder
 from tests.comparing import assert_rows, rows_of
 
@@ -156,6 +157,24 @@ def test_fixture_columns_count_by_position_around_the_date(spark, tmp_path):
     assert rows_of(warehouse.read(inbox.BAD_FIXTURE_FILES)) == [("no date", "missing_column")]
 
 
+def test_raw_fields_and_cells_survive_a_round_trip(spark, tmp_path):
+    files = [
+        handed_in("list", "teams", f'{HEADER}\n"Up, Town",007,tbc\n\n,1'.encode()),
+        handed_in("book", "players", workbook({1: ["any", None, "heading"], 3: [None, 4.5, " Zoë "]})),
+        handed_in("no header", "fixtures", workbook({2: [44778]})),
+        handed_in("damaged", "fixtures", b"PK"),
+    ]
+    folder = write_folder(tmp_path, mapping_files=files)
+    assert rows_of(reading.scan_csv(spark, folder)) == [
+        ("list", 1, "Up, Town", "007", "tbc", False),
+        ("list", 2, None, "1", None, True),
+    ]
+    assert rows_of(reading.scan_xlsx(spark, folder)) == [
+        ("book", 3, ["any", None, "heading"], [None, "4.5", " Zoë "]),
+        ("no header", 2, None, ["44778"]),
+    ]
+
+
 def test_the_newest_correction_replaces_all_rows_of_its_key(spark, tmp_path):
     def corrections(*rows) -> bytes:
         return workbook(dict(enumerate([("key", "player_id"), *rows], 1)))
