@@ -29,6 +29,8 @@ from matchmart.runtime import materialize_as_table
 _FLAGS = dict.fromkeys(("furniture", "mostly_links", "bare"), pa.bool_())
 _BLOCK = pa.struct({"text": pa.binary(), "place": pa.int64(), "scope": pa.int8(), **_FLAGS})
 _COUNTS = ("n_blocks", "n_repeated_blocks", "n_marked_blocks")
+# A page below this share of its host's mean length lacks something that the others have.
+_SHORT_PAGE = 0.9
 # The tokens for the start and the end of a block. No UTF-8 text holds these bytes.
 _OPEN, _CLOSE = b"\xfe ", b" \xff"
 
@@ -141,7 +143,7 @@ def _clean(
     results = []
     for start, stop in pairwise(streams.block_offsets.tolist()):
         tokens = int(streams.token_offsets[stop] - streams.token_offsets[start])
-        short = 100 * tokens * host_pages < limits.site_percent * host_tokens
+        short = tokens * host_pages < _SHORT_PAGE * host_tokens
         results.append(_clean_page(blocks[start:stop], covering, site_wide, short, limits))
     types = {"text": pa.string(), **dict.fromkeys(_COUNTS, pa.int64())}
     columns = pa.array(results, pa.struct(types)).take(streams.page_of_row).flatten()
