@@ -22,14 +22,16 @@ _TABLES = pa.list_(
     pa.struct({"table_no": pa.int32(), "header": _TEXTS, "rows": pa.list_(_TEXTS), "links": pa.list_(_TEXTS)})
 )
 
-# The widest colspan that the HTML standard honours.
-_MAX_COLSPAN = 1000
+# A few bytes of colspan can ask for more cells than a worker has memory. Such a table is reported, not cut.
+MAX_SPANNED_CELLS = 1_000_000
 _REMEMBERED = 4096
 
 # What follows a tag's name, through the ">" that is not inside a quoted value or to where the page is cut off.
 _TAG_REST = r"""(?:[\s/](?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)?+(?:>|\Z)"""
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*))""")
 _HIDDEN = re.compile(r"<(?=[!s])(?:!--.*?(?:-->|\Z)|(script|style)[\s/>].*?(?:</\1\s*>|\Z))", re.I | re.S | re.A)
+_BRACKET_IN_VALUE = re.compile(r"""=\s*+(?:"[^"<]*+|'[^'<]*+|[^\s<>]*+)<""")
+_HIDDEN_OR_TAG = re.compile(rf"{_HIDDEN.pattern}|<(/?[a-z][^\s/>]*+{_TAG_REST})", _HIDDEN.flags)
 _TABLE_START = re.compile(rf"<table{_TAG_REST}", re.I | re.A)
 _ROW_TAG = re.compile(rf"<(t(?:r|head|body|foot)|/t(?:head|able)){_TAG_REST}", re.I | re.A)
 _CELL_START = re.compile(r"<[tT](?=[dhDH][\s/>])", re.A)
@@ -43,6 +45,20 @@ _OVERLONG_CODE_POINT = re.compile(r"&#\d{33,};?")
 _Spans = tuple[tuple[int, str | None, int], ...]
 
 
+class _OversizedTable(Exception):
+    """A table's spans cover more than `MAX_SPANNED_CELLS` positions."""
+
+
+def _visible_markup(page: str) -> str:
+    """The page without comments, scripts and styles, and with every `<` inside a tag escaped.
+
+    Tags can then be searched for anywhere. Only a page that may have such a `<` is read tag by tag.
+    """
+    if not _BRACKET_IN_VALUE.search(page):
+        return _HIDDEN.sub("", page)
+    return _HIDDEN_OR_TAG.sub(lambda found: "<" + found[2].replace("<", "&lt;") if found[2] else "", page)
+
+
 def _attribute(attributes: str, name: str) -> str | None:
     values = ("".join(value) for found, *value in _ATTRIBUTE.findall(attributes) if found.lower() == name)
     return next(values, None)
@@ -64,7 +80,7 @@ def _link(cell: str) -> str | None:
 
 
 def _span(cell: str, name: str) -> int:
-    digits = re.match(r"\s*(\d{1,9})", _attribute(_CELL.match(cell)[2], name) or "")
+    digits = re.match(r"\s*0*(\d{1,9})", _attribute(_CELL.match(cell)[2], name) or "")
     return max(int(digits[1]), 1) if digits else 1
 
 
@@ -74,7 +90,10 @@ def _lay_out(cells: tuple[str, ...], spans: _Spans) -> tuple[list[str | None], _
     column = 0
     for cell in cells:
         content = (_text(cell), _span(cell, "rowspan") - 1)
-        for _ in range(min(_span(cell, "colspan"), _MAX_COLSPAN)):
+        width = _span(cell, "colspan")
+        if len(placed) + width - len(cells) > MAX_SPANNED_CELLS:
+            raise _OversizedTable
+        for _ in range(width):
             while column in placed:
                 column += 1
             placed[column] = content
@@ -98,12 +117,18 @@ class TableReader:
 
     def read(self, page: str) -> list[tuple]:
         """One page's tables as `(table_no, header, rows, links)`; see `page_tables`."""
-        tables = enumerate(_TABLE_START.split(_HIDDEN.sub("", page))[1:])
+        tables = enumerate(_TABLE_START.split(_visible_markup(page))[1:])
         wanted = self._numbers
         return [(number, *self._grid(markup)) for number, markup in tables if wanted is None or number in wanted]
 
     def _grid(self, table: str) -> tuple[list, list, list]:
-        header, rows, links, spans, in_head = [], [], [], (), False
+        try:
+            return self._laid_out(table)
+        except _OversizedTable:
+            return [], [None], []
+
+    def _laid_out(self, table: str) -> tuple[list, list, list]:
+        header, rows, links, spans, in_head, spanned = [], [], [], (), False, 0
         pieces = ["tbody", *_ROW_TAG.split(table)]
         for tag, markup in zip(map(str.lower, pieces[::2]), pieces[1::2]):
             if tag == "/table":
@@ -115,6 +140,8 @@ class TableReader:
                     continue
             if spans or "span" in markup.lower():
                 texts, spans = self._lay_out(tuple(cells), spans)
+                if (spanned := spanned + len(texts) - len(cells)) > MAX_SPANNED_CELLS:
+                    raise _OversizedTable
             else:
                 texts = list(map(self._text, cells))
             if in_head:
@@ -135,6 +162,9 @@ def page_tables(page: Column, numbers: Collection[int] | None = None, with_links
     - `rows` holds the cell texts of all other rows, padded to the header's width. A blank
       cell is null, and a spanning cell repeats in every position that it covers.
     - `links`, if asked for, holds per row the address of each `td`'s first anchor.
+
+    A table whose spans add over `MAX_SPANNED_CELLS` cells has no header and one null row. Jobs
+    that need it list its page as unusable.
     """
 
     @F.arrow_udf(from_arrow_type(_TABLES))

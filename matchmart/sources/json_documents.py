@@ -1,6 +1,7 @@
 """Strict reading of JSON objects that hold arrays of records, with built-in functions only."""
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,17 +12,21 @@ from matchmart.sources.responses import USABLE
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
 
+# No body can guess this, so none can close the envelope around it and forge the rest.
+_SEAL = f"seal{uuid.uuid4().hex}"
+_SEAL_OBJECT = f'{{"{_SEAL}":true}}'
+
 RecordArrays = Mapping[str, dict[str, str]]
 
 
 def _read_enveloped(body: Column, value_type: str) -> Column:
-    """Parse a body inside an envelope, because `from_json` ignores whatever follows a value."""
-    envelope = F.concat(F.lit('{"values":['), body, F.lit('],"closed":true}'))
-    return F.from_json(envelope, f"values array<{value_type}>, closed boolean, flaw string", _STRICT)
+    """Parse a body in an array before the seal, because `from_json` ignores whatever follows a value."""
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), body, F.lit(f",{_SEAL_OBJECT}]}}"))
+    return F.from_json(envelope, f"{_SEAL} array<{value_type}>, flaw string", _STRICT)
 
 
-def _holds_one_value(envelope: Column) -> Column:
-    return envelope["flaw"].isNull() & envelope["closed"] & (F.size(envelope["values"]) == 1)
+def _holds_one_value(envelope: Column, is_seal: Callable[[Column], Column]) -> Column:
+    return envelope["flaw"].isNull() & (F.size(envelope[_SEAL]) == 2) & is_seal(F.get(envelope[_SEAL], 1))
 
 
 def _read_entry_by_entry(body: Column, arrays: RecordArrays) -> Column:
@@ -31,7 +36,7 @@ def _read_entry_by_entry(body: Column, arrays: RecordArrays) -> Column:
     def records(name: str) -> Column:
         return F.transform(texts[name], lambda entry: F.from_json(entry, ddl(arrays[name]), _STRICT))
 
-    is_json = _holds_one_value(_read_enveloped(body, "string"))
+    is_json = _holds_one_value(_read_enveloped(body, "string"), lambda last: last == _SEAL_OBJECT)
     return F.when(is_json, F.struct(*(records(name).alias(name) for name in arrays)))
 
 
@@ -43,8 +48,9 @@ def parse_record_arrays(responses: DataFrame, arrays: RecordArrays) -> DataFrame
     """
     body, envelope, document = F.col("body"), F.col("_envelope"), F.col("_document")
     shape = ddl({name: f"array<struct<{ddl(fields)}>>" for name, fields in arrays.items()})
-    parsed = with_costly_column(responses, "_envelope", _read_enveloped(body, f"struct<{shape}>"))
-    content = F.coalesce(F.when(_holds_one_value(envelope), envelope["values"][0]), _read_entry_by_entry(body, arrays))
+    parsed = with_costly_column(responses, "_envelope", _read_enveloped(body, f"struct<{shape}, {_SEAL} boolean>"))
+    regular = F.when(_holds_one_value(envelope, lambda last: last[_SEAL]), envelope[_SEAL][0].dropFields(_SEAL))
+    content = F.coalesce(regular, _read_entry_by_entry(body, arrays))
     verdict = F.when(document.isNull(), "not_json")
     for name in arrays:
         verdict = verdict.when(document[name].isNull(), "missing_array")

@@ -34,6 +34,9 @@ VERDICTS = {
     '{"history": []}{"history": []}': "not_json",
     '{"history": []},{"history": []}': "not_json",
     '{"history": []}]}': "not_json",
+    '{"history":[{"element":1}]}],"x":[1': "not_json",
+    '{"history":[{"element":1}]},{}],"x":[1': "not_json",
+    '{"history": []}],"closed":true}': "not_json",
 }
 
 
