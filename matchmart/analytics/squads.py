@@ -47,16 +47,22 @@ def team_of_the_week(player_archive: DataFrame) -> DataFrame:
     return best_eleven(weeks, ["competition", "gw"], "points")
 
 
-def squad_candidates(players: DataFrame, keys: Sequence[str], score: str, budget: int) -> DataFrame:
+def squad_candidates(
+    players: DataFrame, keys: Sequence[str], score: str, budget: int, club_limit: int | None = None
+) -> DataFrame:
     """The players that a best squad per key can need, however many there are to begin with.
 
     Among players of one position and price, only as many as that position has places can be in
-    it. That loses no optimum and leaves at most fifteen rows per price within the budget.
+    it. That loses no optimum and leaves at most fifteen rows per price within the budget. With a
+    `club_limit`, each `team_id` offers only that many, and full clubs can bar up to fourteen of them.
     """
     eligible = players.where(F.col("position_code").isin(*SQUAD_PLACES) & F.col("price").between(1, budget))
-    equals = [*keys, "position_code", "price"]
-    ranked = top_rows(eligible, equals, [F.desc(score), "player_id"], max(SQUAD_PLACES.values()), "_depth")
-    return ranked.where(F.col("_depth") <= by_position(SQUAD_PLACES)).drop("_depth")
+    equals, order, barred = [*keys, "position_code", "price"], [F.desc(score), "player_id"], 0
+    if club_limit:
+        eligible = top_rows(eligible, [*equals, "team_id"], order, club_limit, "_depth")
+        barred = sum(SQUAD_PLACES.values()) - 1
+    ranked = top_rows(eligible, equals, order, max(SQUAD_PLACES.values()) + barred, "_depth")
+    return ranked.where(F.col("_depth") <= by_position(SQUAD_PLACES) + barred).drop("_depth")
 
 
 def solve_squad(positions: np.ndarray, prices: np.ndarray, scores: np.ndarray, budget: int) -> list[int]:

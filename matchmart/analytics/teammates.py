@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.analytics.archive import distinct_facts
+from matchmart.operators.skew import as_lookup, never_broadcast, spread
 from matchmart.runtime import materialize
 from matchmart.settings import FULL_APPEARANCE_MINUTES
 
 # No real side has more players with an hour on the pitch. A fuller one comes from bad ids.
 LINEUP_LIMIT = 16
+PLAYERS_PER_BLOCK = 256
 
 _LINEUP = ["team_id", "fixture_id"]
 _PAIR = ["team_id", "player_a", "player_b"]
@@ -23,6 +25,20 @@ def _side_by_side(rows: DataFrame) -> DataFrame:
     return _as_member(rows, "a").join(_as_member(rows, "b"), _LINEUP).where(F.col("player_a") < F.col("player_b"))
 
 
+def side_by_side_in_blocks(rows: DataFrame, block_size: int = PLAYERS_PER_BLOCK) -> DataFrame:
+    """The same for line-ups of any size: each is dealt into blocks, and every two blocks meet in one task."""
+    sizes = rows.groupBy(*_LINEUP).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    dealt, tile = rows.join(as_lookup(sizes), _LINEUP), [*_LINEUP, "block_a", "block_b"]
+
+    def members(letter: str, other: str) -> DataFrame:
+        own = F.pmod(F.xxhash64("player_id"), "blocks").alias(f"block_{letter}")
+        every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias(f"block_{other}")
+        return spread(_as_member(dealt.select(*rows.columns, own, every), letter), *tile)
+
+    pairs = never_broadcast(members("a", "b")).join(members("b", "a"), tile)
+    return pairs.where(F.col("player_a") < F.col("player_b")).drop("block_a", "block_b")
+
+
 def _shared_matches(facts: DataFrame, min_matches: int) -> DataFrame:
     """All shared matches of every pair that can reach `min_matches`, without pairing up overfull line-ups.
 
@@ -36,10 +52,10 @@ def _shared_matches(facts: DataFrame, min_matches: int) -> DataFrame:
     proper = _side_by_side(facts.join(overfull, _LINEUP, "left_anti"))
     crowd = materialize(facts.join(overfull, _LINEUP, "left_semi"))
     frequent = crowd.groupBy("team_id", "player_id").count().where(F.col("count") >= min_matches)
-    among_frequent = _side_by_side(crowd.join(frequent, ["team_id", "player_id"], "left_semi"))
-    known = proper.select(*_PAIR).unionByName(among_frequent.select(*_PAIR)).distinct()
-    with_first = known.join(_as_member(crowd, "a"), ["team_id", "player_a"])
-    return proper.unionByName(with_first.join(_as_member(crowd, "b"), [*_LINEUP, "player_b"]))
+    among_frequent = side_by_side_in_blocks(crowd.join(as_lookup(frequent), ["team_id", "player_id"], "left_semi"))
+    with_first = proper.select(*_PAIR).distinct().join(_as_member(crowd, "a"), ["team_id", "player_a"])
+    looked_up = with_first.join(_as_member(crowd, "b"), [*_LINEUP, "player_b"])
+    return proper.unionByName(looked_up.unionByName(among_frequent).distinct())
 
 
 def teammate_correlation(player_archive: DataFrame, min_matches: int = 5) -> DataFrame:

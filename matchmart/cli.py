@@ -13,7 +13,18 @@ from pyspark.sql import DataFrame
 
 from matchmart.analytics import queries as analytics
 from matchmart.functions.keys import Sites
-from matchmart.jobs import api_tables, appearances, importing, inbox, refresh, staged, star_schema
+from matchmart.jobs import (
+    api_tables,
+    appearances,
+    archiving,
+    importing,
+    inbox,
+    intake,
+    mending,
+    refresh,
+    staged,
+    star_schema,
+)
 from matchmart.models import queries as models
 from matchmart.plans import queries as plans
 from matchmart.quality import queries as quality
@@ -21,12 +32,13 @@ from matchmart.runtime import build_session
 from matchmart.sinks.csv_folders import write_csv
 from matchmart.sinks.database import DatabaseWarehouse
 from matchmart.sources import queries as sources
+from matchmart.sources.schedules import PAIRINGS
 from matchmart.steps import joining, reading, storing
 from matchmart.streaming import queries as streaming
 from matchmart.streaming import service
 
-_JOB_MODULES = (star_schema, refresh, appearances, api_tables, staged, inbox, importing, service)
-_QUERY_MODULES = (sources, plans, quality, analytics, models, streaming, reading, joining, storing)
+_JOB_MODULES = (star_schema, refresh, intake, appearances, api_tables, staged, inbox, mending, archiving, importing)
+_QUERY_MODULES = (sources, plans, quality, analytics, models, streaming, service, reading, joining, storing)
 
 
 def _json_file(path: str) -> dict[str, str]:
@@ -38,10 +50,12 @@ _JDBC = {"type": _json_file, "metavar": "FILE", "help": "a JSON file of Spark JD
 
 # How to read the parameters that are not plain text.
 _OPTIONS = {
-    **dict.fromkeys(("start", "stop", "run_date", "cutoff"), _DAY),
-    "gameweeks": {"type": int},
+    **dict.fromkeys(("start", "stop", "run_date", "first_run_date", "cutoff"), _DAY),
+    **dict.fromkeys(("gameweeks", "club_limit", "team_id"), {"type": int}),
     "job": {"choices": service.JOBS},
+    "lists": {"metavar": "FOLDER", "help": "a Parquet warehouse whose mended lists are to be used"},
     "options": _JDBC,
+    "pairing": {"choices": PAIRINGS},
     "strict": {"action": "store_true", "help": "fail on missing or unusable documents"},
     "target": {"metavar": "FOLDER", "help": "the Parquet warehouse to write to"},
 }

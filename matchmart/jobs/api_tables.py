@@ -3,7 +3,8 @@
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from matchmart.functions.keys import DEFAULT_SITES, Sites
 from matchmart.jobs.audit import audit_documents, measure, run_audited
@@ -13,7 +14,7 @@ from matchmart.runtime import scratch_folder
 from matchmart.sinks.csv_folders import read_csv_records, write_csv
 from matchmart.sinks.warehouse import ParquetWarehouse, Target, Warehouse, open_warehouse
 from matchmart.sources.documents import AuditedDocuments
-from matchmart.sources.tables import InputFolder
+from matchmart.sources.tables import InputFolder, Tables
 
 BAD_API_DOCUMENTS = "bad_api_documents"
 
@@ -23,20 +24,35 @@ CSV_FOLDERS = {"players": "elements", "teams": "teams", "element_types": "positi
 
 def _publish_all(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Tables,
     publish: Callable[[str, DataFrame], DataFrame],
     findings: Warehouse,
     strict: bool,
     sites: Sites,
 ) -> dict[str, DataFrame]:
     """Extract the four tables, list bad documents in `findings`, and return what `publish` makes of each table."""
-    documents = AuditedDocuments(InputFolder(spark, data_dir))
+    documents = AuditedDocuments(inputs)
     tables = ApiTables(documents, sites).published_tables()
     writes = [partial(publish, name, rows) for name, rows in tables.items()]
     audit = partial(audit_documents, findings, BAD_API_DOCUMENTS, documents, strict)
     return dict(zip(tables, run_audited(spark, writes, [audit], strict)))
 
 
+def replace_from_documents(
+    spark: SparkSession, inputs: Tables, warehouse: Warehouse, strict: bool, sites: Sites
+) -> DataFrame:
+    """Replace the four tables. Returns `rows_in`, counted on their way to the warehouse, and their sizes read back."""
+
+    def replace(name: str, rows: DataFrame) -> DataFrame:
+        offered = Observation()
+        warehouse.replace(name, rows.observe(offered, F.count("*").alias("rows")))
+        # Spark reports nothing for a plan that it found to be empty without running it.
+        rows_in = F.lit(offered.get.get("rows", 0)).cast("bigint")
+        return measure(warehouse.read(name), nulls_as="null_cells").withColumn("rows_in", rows_in)
+
+    return stack(_publish_all(spark, inputs, replace, warehouse, strict, sites), "table_name")
+
+
 def replace_api_tables(
     spark: SparkSession, data_dir: str, target: Target = None, strict: bool = False, sites: Sites = DEFAULT_SITES
 ) -> DataFrame:
@@ -46,12 +62,7 @@ def replace_api_tables(
     unusable document ends the run before any of them is touched.
     """
     warehouse = open_warehouse(spark, target)
-
-    def replace(name: str, rows: DataFrame) -> DataFrame:
-        warehouse.replace(name, rows)
-        return measure(warehouse.read(name), nulls_as="null_cells")
-
-    return stack(_publish_all(spark, data_dir, replace, warehouse, strict, sites), "table_name")
+    return replace_from_documents(spark, InputFolder(spark, data_dir), warehouse, strict, sites).drop("rows_in")
 
 
 def export_api_tables_csv(
@@ -72,5 +83,6 @@ def export_api_tables_csv(
         write_csv(rows, path)
         return read_csv_records(spark, path)
 
-    records = _publish_all(spark, data_dir, export, ParquetWarehouse(spark, f"{output_dir}/audit"), strict, sites)
+    findings = ParquetWarehouse(spark, f"{output_dir}/audit")
+    records = _publish_all(spark, InputFolder(spark, data_dir), export, findings, strict, sites)
     return stack({CSV_FOLDERS[name]: lines for name, lines in records.items() if name != "player_gw"}, "table_name")

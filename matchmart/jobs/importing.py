@@ -9,8 +9,9 @@ from matchmart.functions.parsing import to_integer, utc_wall_clock
 from matchmart.operators.reshape import stack
 from matchmart.runtime import run_together
 from matchmart.schemas import INPUT_TABLES, ddl
+from matchmart.sinks.folders import entry_names
 from matchmart.sources import mapping_files
-from matchmart.sources.responses import LOGS
+from matchmart.sources.responses import LOGS, unseen_responses
 from matchmart.sources.tables import read_table, table_path
 
 
@@ -23,7 +24,7 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
 
 def _responses(files: DataFrame) -> DataFrame:
     return files.select(
-        F.xxhash64("path").alias("fetch_id"),
+        F.xxhash64("path", "modificationTime", "length").alias("fetch_id"),
         F.url_decode("name").alias("url"),
         utc_wall_clock(F.col("modificationTime")).alias("fetched_at"),
         F.lit(200).alias("status"),
@@ -38,12 +39,15 @@ def _handed_in(files: DataFrame) -> DataFrame:
 
 
 def import_files(spark: SparkSession, data_dir: str, files_dir: str) -> DataFrame:
-    """Create the running season's input tables in `data_dir` from the files in `files_dir`; return their sizes.
+    """Create or extend the season's input tables in `data_dir` from the files in `files_dir`; return their sizes.
 
     `files_dir` has a folder for each request log, whose files are named by their percent-encoded
     url, and the folders `teams`, `players` and `fixtures` with the hand-kept CSV files and
     workbooks. Schedules stand in a subfolder named after their competition, and fixture lists in
-    one named by their league id. Tables that exist already are an error, not overwritten.
+    one named by their league id.
+
+    A later run adds the files that are new or have changed, and overwrites nothing. Those for the
+    hand-kept lists then count as corrections, for `apply_corrections_and_reload` to merge.
     """
     kinds = {kind: _handed_in(_files(spark, f"{files_dir}/{kind}")) for kind in ("teams", "players", "fixtures")}
     lists = stack(kinds, "kind")
@@ -59,7 +63,14 @@ def import_files(spark: SparkSession, data_dir: str, files_dir: str) -> DataFram
     }
 
     def store(name: str) -> DataFrame:
-        tables[name].select(*INPUT_TABLES[name]).write.parquet(table_path(data_dir, name))
+        rows, path = tables[name].select(*INPUT_TABLES[name]), table_path(data_dir, name)
+        if not entry_names(spark, path, "*.parquet"):
+            rows.write.mode("append").parquet(path)
+        elif name in LOGS:
+            unseen_responses(rows, read_table(spark, data_dir, name)).write.mode("append").parquet(path)
+        elif name == "mapping_files":
+            known = read_table(spark, data_dir, name)
+            rows.join(known, ["file_path", "modified_at"], "left_anti").write.mode("append").parquet(path)
         return read_table(spark, data_dir, name).agg(F.count("*").alias("row_count"))
 
     return stack(dict(zip(tables, run_together(spark, [partial(store, name) for name in tables]))), "table_name")

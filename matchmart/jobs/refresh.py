@@ -6,11 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.functions.keys import DEFAULT_SITES, Sites
-from matchmart.jobs.api_tables import replace_api_tables
+from matchmart.jobs.api_tables import replace_from_documents
 from matchmart.jobs.appearances import APPEARANCES, load_match_days
 from matchmart.settings import LAST_SAVED_DAY, SEASON_START
-from matchmart.sinks.warehouse import Target, open_warehouse
-from matchmart.sources.tables import InputFolder
+from matchmart.sinks.warehouse import Target, Warehouse, open_warehouse
+from matchmart.sources.tables import InputFolder, Tables
+
+
+def refresh_from(
+    spark: SparkSession, tables: Tables, warehouse: Warehouse, start: date, run_date: date, strict: bool, sites: Sites
+) -> DataFrame:
+    """`refresh_warehouse`, on any source of the input tables."""
+    batch = load_match_days(tables, warehouse, start, run_date, F.lit(run_date), strict, sites)
+    upserted = warehouse.read(APPEARANCES).agg(
+        F.lit(APPEARANCES).alias("table_name"),
+        F.lit("upsert").alias("write_mode"),
+        F.lit(batch.offered).cast("bigint").alias("rows_in"),
+        F.lit(batch.rejected).cast("bigint").alias("rows_rejected"),
+        F.count("*").alias("row_count"),
+    )
+    replaced = replace_from_documents(spark, tables, warehouse, strict, sites)
+    replaced = replaced.withColumns({"write_mode": F.lit("replace"), "rows_rejected": F.lit(0)})
+    return upserted.unionByName(replaced.select(*upserted.columns))
 
 
 def refresh_warehouse(
@@ -28,20 +45,8 @@ def refresh_warehouse(
     effect, so after a stop at any point the job is simply started again. Returns per table how
     it was written and how many rows were offered, rejected and read back.
     """
-    run_date = run_date or date.today()
     warehouse = open_warehouse(spark, target)
-    batch = load_match_days(InputFolder(spark, data_dir), warehouse, start, run_date, F.lit(run_date), strict, sites)
-    upserted = warehouse.read(APPEARANCES).agg(
-        F.lit(APPEARANCES).alias("table_name"),
-        F.lit("upsert").alias("write_mode"),
-        F.lit(batch.offered).cast("bigint").alias("rows_in"),
-        F.lit(batch.rejected).cast("bigint").alias("rows_rejected"),
-        F.count("*").alias("row_count"),
-    )
-    replaced = replace_api_tables(spark, data_dir, warehouse, strict, sites).withColumns(
-        {"write_mode": F.lit("replace"), "rows_in": F.col("row_count"), "rows_rejected": F.lit(0)}
-    )
-    return upserted.unionByName(replaced.select(*upserted.columns))
+    return refresh_from(spark, InputFolder(spark, data_dir), warehouse, start, run_date or date.today(), strict, sites)
 
 
 def refresh_saved_season(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:

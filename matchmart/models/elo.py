@@ -6,7 +6,7 @@ at 0 and are recomputed together from each team's running sum until none of them
 has the same solution, and takes about a dozen sweeps for a season however many teams there are.
 
 Relaxation cannot hurry a single team through thousands of matches, since that chain is serial.
-A league with such a team keeps the sorted pass, which streams its rows and holds only ratings.
+So in each sweep, the matches of a league's busy teams, and only those, stream through the sorted pass.
 """
 
 from collections.abc import Iterator
@@ -21,6 +21,7 @@ from matchmart.functions.aggregates import or_zero
 from matchmart.operators.reshape import both_sides
 from matchmart.operators.skew import broadcast_if_small, split_oversized, spread
 from matchmart.runtime import materialize
+from matchmart.schemas import ddl
 
 START_RATING = 1500.0
 HOME_ADVANTAGE = 60
@@ -29,12 +30,14 @@ K_FACTOR = 20
 
 TOLERANCE = 1e-10
 LONGEST_RELAXED_SEASON = 200
+MAX_SWEEPS = 300
 
 # The formulas below serve both plain numbers and Spark columns.
 Number = TypeVar("Number", float, Column)
 
 _MATCH = ["league_id", "match_date", "fixture_id", "home_id", "away_id", "result"]
-_GOING_IN = "fixture_id bigint, league_id bigint, result double, home_before double, away_before double"
+_SIDES = ("home", "away")
+_GOING_IN = ["home_before", "away_before"]
 
 
 def _home_expected(home: Number, away: Number) -> Number:
@@ -50,56 +53,66 @@ def _rate_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rated_league, ratings = None, {}
     for batch in batches:
         home_before, away_before = [], []
-        columns = (batch[name].to_pylist() for name in ("league_id", "home_id", "away_id", "result"))
-        for league, home_id, away_id, result in zip(*columns):
+        columns = (batch[name].to_pylist() for name in ("league_id", "home_id", "away_id", "result", *_GOING_IN))
+        for league, home_id, away_id, result, home_given, away_given in zip(*columns):
             if league != rated_league:
                 rated_league, ratings = league, {}
-            home, away = ratings.get(home_id, START_RATING), ratings.get(away_id, START_RATING)
+            home = ratings.get(home_id, START_RATING) if home_given is None else home_given
+            away = ratings.get(away_id, START_RATING) if away_given is None else away_given
             gain = _home_gain(home, away, result)
-            ratings[home_id], ratings[away_id] = home + gain, away - gain
+            if home_given is None:
+                ratings[home_id] = home + gain
+            if away_given is None:
+                ratings[away_id] = away - gain
             home_before.append(home)
             away_before.append(away)
-        rated = batch.select(["fixture_id", "league_id", "result"])
-        rated = rated.append_column("home_before", pa.array(home_before, pa.float64()))
+        rated = batch.drop_columns(_GOING_IN).append_column("home_before", pa.array(home_before, pa.float64()))
         yield rated.append_column("away_before", pa.array(away_before, pa.float64()))
 
 
-def _sweep(matches: DataFrame) -> DataFrame:
+def _rate_in_sequence(matches: DataFrame) -> DataFrame:
+    """Fill in the ratings going into each match where they are null, by following those teams through their league."""
+    rows = matches.select(*(name for name in matches.columns if name not in _GOING_IN), *_GOING_IN)
+    in_order = spread(rows, "league_id").sortWithinPartitions("league_id", "match_date", "fixture_id")
+    return in_order.mapInArrow(_rate_sorted, ddl(dict(rows.dtypes)))
+
+
+def _sweep(matches: DataFrame, any_busy: bool) -> DataFrame:
     """Recompute every match's ratings and `home_gain` from the present gains of the matches before it."""
+    match = [*_MATCH, "home_busy", "away_busy", "home_gain"]
     sides = both_sides(
         matches.withColumn("away_gain", -F.col("home_gain")),
-        [*_MATCH, "home_gain"],
+        match,
         id=("team_id", "opponent_id"),
         gain=("gain", "opponent_gain"),
+        busy=("busy", "opponent_busy"),
     )
-    season = Window.partitionBy("league_id", "team_id").orderBy("match_date", "fixture_id")
-    gained = or_zero(F.sum("gain").over(season.rowsBetween(Window.unboundedPreceding, -1)))
-    per_match = sides.withColumn("rating", START_RATING + gained).groupBy(*_MATCH, "home_gain")
-    rated = per_match.agg(
-        *(F.max(F.when(F.col("side") == side, F.col("rating"))).alias(f"{side}_before") for side in ("home", "away"))
+    # A busy team's matches each get a window of their own, and no rating from it.
+    team = Window.partitionBy("league_id", "team_id", F.when(F.col("busy"), F.col("fixture_id")))
+    earlier = team.orderBy("match_date", "fixture_id").rowsBetween(Window.unboundedPreceding, -1)
+    rating = F.when(~F.col("busy"), START_RATING + or_zero(F.sum("gain").over(earlier)))
+    rated = sides.withColumn("rating", rating).groupBy(*match).agg(
+        *(F.max(F.when(F.col("side") == side, F.col("rating"))).alias(f"{side}_before") for side in _SIDES)
     )
+    if any_busy:
+        rated, serial = materialize(rated), F.col("home_busy") | F.col("away_busy")
+        rated = rated.where(~serial).unionByName(_rate_in_sequence(rated.where(serial)))
     gain = _home_gain(F.col("home_before"), F.col("away_before"), F.col("result"))
     return rated.withColumns({"moved": F.abs(gain - F.col("home_gain")), "home_gain": gain})
 
 
 def _rate_by_relaxation(matches: DataFrame) -> DataFrame:
-    rated = matches.withColumn("home_gain", F.lit(0.0))
-    while True:
-        rated = materialize(_sweep(rated))
+    teams = both_sides(matches, ["league_id"], id=("team_id", "opponent_id")).groupBy("league_id", "team_id").count()
+    busy = materialize(teams.where(F.col("count") > LONGEST_RELAXED_SEASON).withColumn("count", F.lit(True)))
+    busy_teams, rated = busy.count(), matches.withColumn("home_gain", F.lit(0.0))
+    for side in _SIDES:
+        flags = broadcast_if_small(busy.toDF("league_id", f"{side}_id", f"{side}_busy"), busy_teams)
+        rated = rated.join(flags, ["league_id", f"{side}_id"], "left").fillna({f"{side}_busy": False})
+    for _ in range(MAX_SWEEPS):
+        rated = materialize(_sweep(rated, busy_teams > 0))
         if rated.where(F.col("moved") > TOLERANCE).isEmpty():
             return rated
-
-
-def _split_by_method(matches: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The matches for the sorted pass, and those for relaxation if any league is oversized."""
-    ordinary, oversized, _ = split_oversized(matches, ["league_id"])
-    if oversized is None:
-        return ordinary, None
-    teams = both_sides(oversized, ["league_id"], id=("team_id", "opponent_id")).groupBy("league_id", "team_id").count()
-    serial = teams.where(F.col("count") > LONGEST_RELAXED_SEASON).select("league_id").distinct()
-    serial = broadcast_if_small(serial, serial.count())
-    in_sequence = ordinary.unionByName(oversized.join(serial, "league_id", "left_semi"))
-    return in_sequence, oversized.join(serial, "league_id", "left_anti")
+    raise ArithmeticError(f"the Elo ratings did not settle in {MAX_SWEEPS} sweeps")
 
 
 def elo_ratings(match_archive: DataFrame) -> DataFrame:
@@ -108,9 +121,8 @@ def elo_ratings(match_archive: DataFrame) -> DataFrame:
     proper = F.col("match_date").isNotNull() & (F.col("home_id") != F.col("away_id"))
     matches = with_result(match_archive).where(proper).withColumn("result", result).select(*_MATCH)
 
-    in_sequence, relaxed = _split_by_method(matches)
-    in_order = spread(in_sequence, "league_id").sortWithinPartitions("league_id", "match_date", "fixture_id")
-    rated = in_order.mapInArrow(_rate_sorted, _GOING_IN)
+    in_sequence, relaxed, _ = split_oversized(matches, ["league_id"])
+    rated = _rate_in_sequence(in_sequence.withColumns(dict.fromkeys(_GOING_IN, F.lit(None).cast("double"))))
     if relaxed is not None:
         rated = rated.unionByName(_rate_by_relaxation(relaxed).select(*rated.columns))
 

@@ -5,8 +5,9 @@ timeline. A regression learns from the part that has happened and fills in the r
 """
 
 from datetime import date, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.analytics.archive import distinct_facts
@@ -17,13 +18,16 @@ from matchmart.models.learning import learn_amount, split_examples
 from matchmart.operators.reshape import both_sides
 from matchmart.operators.selection import last_rows, top_rows
 from matchmart.operators.skew import as_lookup, never_broadcast
-from matchmart.runtime import materialize, materialize_together
+from matchmart.runtime import materialize_together
 
 # Long spans only: who missed the last match says little about a month from now.
 PLAYER_RECORD = TrackRecord({"points": 2.0, "minutes": 45.0, "ict": 2.0}, {"form": 8, "season": None}, prior_weight=1)
 CONCEDED_RECORD = TrackRecord({"points": 2.0}, {"season": None}, prior_weight=100)
 
 _LISTING = ["player_name", "position_code", "team_id", "price"]
+_WEEK = ["league_id", "gw"]
+# A gameweek's matches lie within this many days of its median one.
+_DAYS_FROM_MEDIAN = 3
 
 
 def _omission_chances(sides: DataFrame) -> DataFrame:
@@ -40,24 +44,42 @@ def _omission_chances(sides: DataFrame) -> DataFrame:
     return teams.join(as_lookup(seasons), "league_id").select("league_id", "team_id", chance.alias("omitted"))
 
 
+def _moved_fixtures(to_play: DataFrame, weeks_ahead: DataFrame) -> DataFrame:
+    """Fixtures that are dated away from their gameweek, under the coming one whose median day is nearest."""
+    calendars = weeks_ahead.groupBy("league_id").agg(F.collect_list(F.struct("gw", "median")).alias("calendar"))
+
+    def distance(week: Column) -> Column:
+        return F.struct(F.abs(F.datediff("match_date", week["median"])), week["gw"].alias("gw"))
+
+    moved = to_play.where("doubtful").join(as_lookup(calendars), "league_id")
+    return moved.withColumn("gw", F.array_min(F.transform("calendar", distance))["gw"]).drop("calendar")
+
+
 def coming_fixtures(fixture_list: DataFrame, today: date, count: int) -> DataFrame:
     """Each team's fixtures in its league's next `count` gameweeks, with the `chance` that they take place.
 
     A blank is a row without an opponent. A gameweek is dated by its median day, because single
-    dates in the list go stale. A match dated about a week from there may as well have a mistyped
-    gameweek, so it is treated as missing and fills whichever blank it left.
+    dates in the list go stale. Every unplayed fixture of these gameweeks counts there, whatever its
+    date. One of another gameweek, or of none, counts where its date falls, as a postponed match
+    does. `doubtful` marks a fixture whose date and listed gameweek disagree.
     """
-    week = ["league_id", "gw"]
-    listed = fixture_list.dropna(subset=[*week, "home_id", "away_id"])
-    dates = listed.groupBy(*week).agg(F.percentile_approx("match_date", 0.5).alias("median"))
-    gameweeks = top_rows(dates.where(F.col("median") > today), ["league_id"], ["gw"], count).select(*week)
-    days_off = or_zero(F.abs(F.datediff("match_date", "median")))
-    trusted = listed.join(as_lookup(dates), week).where(~days_off.between(5, 8))
-    sides = materialize(both_sides(trusted, [*week, "match_date"], id=("team_id", "opponent_id")))
-    to_play = sides.where(F.col("match_date").isNull() | (F.col("match_date") > today)).drop("match_date").distinct()
+    listed = fixture_list.dropna(subset=["league_id", "home_id", "away_id"])
+    dates = listed.dropna(subset=["gw"]).groupBy(*_WEEK).agg(F.percentile_approx("match_date", 0.5).alias("median"))
+    weeks_ahead = dates.where(F.col("median") > today)
+    in_its_week = (F.col("median") > today) & (F.abs(F.datediff("match_date", "median")) <= _DAYS_FROM_MEDIAN)
+    doubtful = F.col("match_date").isNotNull() & ~in_its_week.eqNullSafe(True)
+    dated = listed.join(as_lookup(dates), _WEEK, "left").withColumn("doubtful", doubtful)
+    sides, gameweeks = materialize_together(
+        both_sides(dated, [*_WEEK, "match_date", "doubtful"], id=("team_id", "opponent_id")),
+        top_rows(weeks_ahead, ["league_id"], ["gw"], count).select(*_WEEK),
+    )
+    to_play = sides.where(F.col("match_date").isNull() | (F.col("match_date") > today))
+    moved = _moved_fixtures(to_play.join(gameweeks, _WEEK, "left_anti"), weeks_ahead)
+    fixtures = to_play.unionByName(moved).groupBy(*_WEEK, "team_id", "opponent_id", "side")
+    once = fixtures.agg(F.bool_and("doubtful").alias("doubtful"))
     team_weeks = _omission_chances(sides).join(as_lookup(gameweeks), "league_id")
-    return team_weeks.join(to_play, [*week, "team_id"], "left").select(
-        *(*week, "team_id", "opponent_id"),
+    return team_weeks.join(once, [*_WEEK, "team_id"], "left").select(
+        *(*_WEEK, "team_id", "opponent_id", "doubtful"),
         (F.col("side") == "home").alias("was_home"),
         F.when(F.col("opponent_id").isNull(), F.col("omitted")).otherwise(1).alias("chance"),
     )
@@ -78,25 +100,28 @@ def forecast_gameweeks(
 ) -> DataFrame:
     """`forecast_points` per league, coming gameweek and player: 0 in a real blank, more in a double.
 
-    `players` is the player dimension and `history` the API's scoring rows; those after `today`
-    are not used.
+    `players` is the player dimension and `history` the API's scoring rows with their setting; those
+    after `today` are not used. `doubtful_fixtures` counts the fixtures whose listing deserves a look.
     """
     tomorrow = today + timedelta(days=1)
     listed = players.dropna(subset=["player_id"]).select("player_id", *_LISTING)
     once = never_broadcast(last_rows(listed, ["player_id"], _LISTING))
     season, unplayed = materialize_together(
-        _results(history, today).join(once.drop("team_id", "player_name"), "player_id"),
+        _results(history, today, "was_home", "price").join(once.select("player_id", "position_code"), "player_id"),
         once.join(coming_fixtures(fixture_list, today, count), "team_id").withColumn("day", F.lit(tomorrow)),
     )
 
     archived = _results(player_archive, today, "was_home", "position_code", "price")
     timeline = archived.unionByName(season, allowMissingColumns=True).unionByName(unplayed, allowMissingColumns=True)
-    rows = PLAYER_RECORD.added_to(timeline, "player_id", sized_by=player_archive)
+    everyone = reduce(DataFrame.union, (part.select("player_id") for part in (player_archive, season, unplayed)))
+    rows = PLAYER_RECORD.added_to(timeline, "player_id", sized_by=everyone)
     rows = CONCEDED_RECORD.attach(rows, CONCEDED_RECORD.by_day(timeline, "opponent_id"), "opponent_id", "conceded_")
     features = [*PLAYER_RECORD.columns(), *listing_features(), *setting_features(F.col("conceded_season_points"))]
     weeks = ["league_id", "gw", "player_id", *_LISTING]
-    training, ahead = split_examples(rows, [*weeks, "opponent_id", "chance"], features, "points", tomorrow)
+    training, ahead = split_examples(rows, [*weeks, "opponent_id", "chance", "doubtful"], features, "points", tomorrow)
     points = F.col("chance") * F.greatest(learn_amount(training), F.lit(0.0))
     return ahead.groupBy(*weeks).agg(
-        F.count("opponent_id").cast("int").alias("fixtures"), F.round(F.sum(points), 3).alias("forecast_points")
+        F.count("opponent_id").cast("int").alias("fixtures"),
+        F.count_if("doubtful").cast("int").alias("doubtful_fixtures"),
+        F.round(F.sum(points), 3).alias("forecast_points"),
     )

@@ -19,7 +19,8 @@ TYPICAL_XG = {"home": 1.5, "away": 1.2}
 def _as_archive(schedule: DataFrame) -> DataFrame:
     """Schedule rows in the match archive's shape. Ids are hashed from names, so no crosswalk gap loses a match."""
     home_goals, away_goals = split_score(F.col("score"))
-    return schedule.dropna(subset=["gw", "home_name", "away_name"]).select(
+    repeats_header = F.col("gw").isNull() & (F.col("home_name") == "Home") & (F.col("away_name") == "Away")
+    return schedule.dropna(subset=["home_name", "away_name"]).where(~repeats_header).select(
         *("url", "home_name", "away_name", "home_xg", "away_xg"),
         F.xxhash64("url").alias("league_id"),
         F.col("seq").alias("fixture_id"),
@@ -42,14 +43,18 @@ def _with_forecast_xg(unplayed: DataFrame, matches: DataFrame) -> DataFrame:
     return rated.withColumns({"home_xg": home_xg, "away_xg": away_xg}).select(*unplayed.columns)
 
 
-def projected_league_table(schedule: DataFrame) -> DataFrame:
-    """Per schedule page and team: points so far, plus those that the matches without a score are worth."""
+def season_outlook(schedule: DataFrame) -> DataFrame:
+    """Every scheduled match with its goals or, without a score, the chances `home_win`, `draw` and `away_win`."""
     matches = materialize(_as_archive(schedule))
     decided = F.col("home_goals").isNotNull()
     forecast = spread(_with_forecast_xg(matches.where(~decided), matches), "url")
     forecast = with_costly_column(forecast, "chances", result_chances(F.col("home_xg"), F.col("away_xg")))
-    season = matches.where(decided).unionByName(forecast.select("*", "chances.*"), allowMissingColumns=True)
+    return matches.where(decided).unionByName(forecast.select("*", "chances.*"), allowMissingColumns=True)
+
 
+def projected_league_table(schedule: DataFrame) -> DataFrame:
+    """Per schedule page and team: points so far, plus those that the matches without a score are worth."""
+    season = season_outlook(schedule)
     sides = both_sides(season, ["url", "draw"], name=("team_name", "opponent"), goals=("gf", "ga"), win=("win", "loss"))
     points = F.sum(league_points(F.col("gf"), F.col("ga")))
     teams = sides.groupBy("url", "team_name").agg(

@@ -1,13 +1,16 @@
 """Model queries over a folder of input tables."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchmart.models import elo, forecasts, outlook, profiles, projection, strength, transfers
-from matchmart.plans.queries import player_info
-from matchmart.settings import LAST_SAVED_DAY, TRAINING_CUTOFF
-from matchmart.sources.queries import json_history_rows, schedule_rows
+from matchmart.models import elo, forecasts, outlook, places, profiles, projection, strength, transfers
+from matchmart.plans.dimensions import player_info
+from matchmart.settings import CLUB_LIMIT, LAST_SAVED_DAY, TRAINING_CUTOFF
+from matchmart.sources.documents import Documents
+from matchmart.sources.game_api import history_rows_with_setting
+from matchmart.sources.queries import schedule_rows
+from matchmart.sources.responses import fetched_before
 from matchmart.sources.tables import InputFolder, read_table
 
 
@@ -26,6 +29,11 @@ def projected_league_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return projection.projected_league_table(schedule_rows(spark, data_dir))
 
 
+def season_place_chances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's chance of finishing the running season in every place of its league."""
+    return places.place_chances(projection.season_outlook(schedule_rows(spark, data_dir)))
+
+
 def similar_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each regular player's five closest stand-ins across all leagues."""
     return profiles.similar_players(read_table(spark, data_dir, "player_archive"))
@@ -55,16 +63,26 @@ def predict_match_outcome(spark: SparkSession, data_dir: str, cutoff: date = TRA
 def forecast_gameweek_points(
     spark: SparkSession, data_dir: str, run_date: date = LAST_SAVED_DAY, gameweeks: int = 5
 ) -> DataFrame:
-    """Every listed player's forecast points in each of the next `gameweeks` after `run_date`."""
-    tables = InputFolder(spark, data_dir)
-    players, history = player_info(spark, data_dir), json_history_rows(spark, data_dir)
+    """Every listed player's forecast points in each of the next `gameweeks` after `run_date`.
+
+    Only responses fetched up to that day are read, so a past date gives what could have been forecast then.
+    """
+    tables, tomorrow = InputFolder(spark, data_dir), run_date + timedelta(days=1)
+    known = Documents({log: fetched_before(tables[log], tomorrow) for log in ("snapshot_docs", "player_docs")})
+    players = player_info(known.parsed("snapshot_docs"))
+    history = history_rows_with_setting(known.parsed("player_docs"))
     return outlook.forecast_gameweeks(
         players, history, tables["fixture_list"], tables["player_archive"], run_date, gameweeks
     )
 
 
 def plan_transfers(
-    spark: SparkSession, data_dir: str, run_date: date = LAST_SAVED_DAY, gameweeks: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = LAST_SAVED_DAY,
+    gameweeks: int = 5,
+    club_limit: int = CLUB_LIMIT,
 ) -> DataFrame:
     """A recommended squad, eleven, captain and transfer for each of the next `gameweeks` in every league."""
-    return transfers.plan_transfers(forecast_gameweek_points(spark, data_dir, run_date, gameweeks))
+    forecast = forecast_gameweek_points(spark, data_dir, run_date, gameweeks)
+    return transfers.plan_transfers(forecast, club_limit=club_limit)

@@ -17,6 +17,8 @@ from matchmart.runtime import materialize_as_table, materialize_together
 # Every team starts with this many expected goals at exactly average strength.
 PRIOR_GOALS = 5.0
 TOLERANCE = 1e-10
+MAX_PASSES_IN_TASK = 1_000_000
+MAX_PASSES_BY_JOINS = 2_000
 
 # Stepping past each update by this power of it, but at most by this factor, saves two sweeps in three.
 _OVERSHOOT, _MAX_OVERSHOOT = 0.4, 1.5
@@ -27,7 +29,7 @@ _RATINGS = "league_id bigint, team_id bigint, matches bigint, attack double, def
 
 
 def _rate_league(league: pa.Table) -> pa.Table:
-    league = league.sort_by("fixture_id")
+    league, league_id = league.sort_by("fixture_id"), league["league_id"][0].as_py()
     home_id, away_id, home_xg, away_xg = (league[name].to_numpy() for name in _SIDES)
     teams, attacker = np.unique(np.concatenate([home_id, away_id]), return_inverse=True)
     defender = np.roll(attacker, len(league))
@@ -35,15 +37,17 @@ def _rate_league(league: pa.Table) -> pa.Table:
     baseline = np.repeat([home_xg.mean(), away_xg.mean()], len(league))
     created, allowed = PRIOR_GOALS + np.bincount(attacker, xg), PRIOR_GOALS + np.bincount(defender, xg)
 
-    defence, moved = np.ones(len(teams)), np.inf
-    while moved > TOLERANCE:
+    defence = np.ones(len(teams))
+    for _ in range(MAX_PASSES_IN_TASK):
         attack = created / (PRIOR_GOALS + np.bincount(attacker, baseline * defence[defender]))
         updated = allowed / (PRIOR_GOALS + np.bincount(defender, baseline * attack[attacker]))
         # At the solution attacks and defences have equal sums; restoring that stops their slow drift.
         updated *= np.sqrt(attack.sum() / updated.sum())
         defence, moved = updated, np.abs(updated / defence - 1).max()
-    columns = [np.full(len(teams), league["league_id"][0].as_py()), teams, np.bincount(attacker), attack, defence]
-    return pa.table(columns, [*_TEAM, "matches", "attack", "defence"])
+        if not moved > TOLERANCE:
+            columns = [np.full(len(teams), league_id), teams, np.bincount(attacker), attack, defence]
+            return pa.table(columns, [*_TEAM, "matches", "attack", "defence"])
+    raise ArithmeticError(f"the ratings of league {league_id} did not settle in {MAX_PASSES_IN_TASK} passes")
 
 
 def _update(ratings: DataFrame, meetings: DataFrame, rating: str, faced: str, xg: str, baseline: str) -> DataFrame:
@@ -66,11 +70,12 @@ def _rate_by_joins(matches: DataFrame) -> DataFrame:
         sides.groupBy(*_TEAM).agg(F.count("*").alias("matches"), F.sum("xgf").alias("xgf"), F.sum("xga").alias("xga")),
     )
     ratings = teams.withColumns({"attack": F.lit(1.0), "defence": F.lit(1.0)})
-    while True:
+    for _ in range(MAX_PASSES_BY_JOINS):
         ratings = _update(ratings.withColumn("moved", F.lit(0.0)), meetings, "attack", "defence", "xgf", "own_baseline")
         ratings = materialize_as_table(_update(ratings, meetings, "defence", "attack", "xga", "opposing_baseline"))
         if ratings.where(F.col("moved") > TOLERANCE).isEmpty():
             return ratings.select(*_TEAM, "matches", "attack", "defence")
+    raise ArithmeticError(f"the ratings of the largest leagues did not settle in {MAX_PASSES_BY_JOINS} passes")
 
 
 def team_strength_ratings(match_archive: DataFrame) -> DataFrame:

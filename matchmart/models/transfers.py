@@ -2,19 +2,23 @@
 
 The opening squad is the exact best one for the gameweeks ahead, with nearer ones counting more.
 Before each later gameweek the plan spends its one free transfer on the affordable swap that
-gains most, or skips it if none gains. Prices are taken to stay as they are today.
+gains most, or skips it if none gains. Prices are taken to stay as they are today, and no
+squad ever holds more players of one club than the game allows.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from matchmart.analytics.squads import best_eleven, solve_squad, squad_candidates
+from matchmart.analytics.squads import best_eleven, squad_candidates
+from matchmart.models.club_squads import solve_squad_by_clubs
 from matchmart.operators.skew import spread
 from matchmart.runtime import materialize
-from matchmart.settings import BUDGET
+from matchmart.settings import BUDGET, CLUB_LIMIT
 
 # What a point one gameweek later is worth: forecasts fade, and there is a transfer to come.
 DISCOUNT = 0.8
@@ -37,28 +41,40 @@ def _with_outlook(forecasts: DataFrame) -> DataFrame:
     )
 
 
+class Market(NamedTuple):
+    """A league's players, as parallel arrays."""
+
+    positions: np.ndarray
+    clubs: np.ndarray
+    prices: np.ndarray
+
+
 def best_swap(
-    squad: list[int], positions: np.ndarray, prices: np.ndarray, outlook: np.ndarray, bank: int
+    squad: list[int], market: Market, outlook: np.ndarray, bank: int, club_limit: int
 ) -> tuple[int, int] | None:
     """The indices of the player to sell and the player to buy that gain most, or None if nothing gains."""
+    positions, clubs, prices = market
+    same_club = clubs[squad, None] == clubs
     possible = (positions[squad, None] == positions) & (prices <= prices[squad, None] + bank)
+    possible &= same_club | (same_club.sum(axis=0) < club_limit)
     possible[:, squad] = False
     gains = np.where(possible, outlook - outlook[squad, None], 0)
     place, bought = np.unravel_index(gains.argmax(), gains.shape)
     return (squad[place], bought) if gains[place, bought] > 0 else None
 
 
-def _plan_league(league: pa.Table, budget: int) -> pa.Table:
+def _plan_league(league: pa.Table, budget: int, club_limit: int) -> pa.Table:
     league = league.sort_by("player_id")
-    ids, positions, prices = (league[name].to_numpy() for name in ("player_id", "position_code", "price"))
+    market = Market(*(league[name].to_numpy() for name in ("position_code", "team_id", "price")))
+    ids, prices = league["player_id"].to_numpy(), market.prices
     outlooks = np.array(league["outlooks"].to_pylist())
-    squad = solve_squad(positions, prices, outlooks[:, 0], budget)
+    squad = solve_squad_by_clubs(*market, outlooks[:, 0], budget, club_limit)
     if not squad:
         return _PLAN.empty_table()
     league_id, rows = league["league_id"][0].as_py(), []
     for week, gw in enumerate(league["gameweeks"][0].as_py()):
         actions = dict.fromkeys(squad, "keep" if week else "pick")
-        swap = best_swap(squad, positions, prices, outlooks[:, week], budget - prices[squad].sum()) if week else None
+        swap = best_swap(squad, market, outlooks[:, week], budget - prices[squad].sum(), club_limit) if week else None
         if swap:
             actions.update(zip(swap, ("sell", "buy")))
             squad = [player for player, action in actions.items() if action != "sell"]
@@ -67,20 +83,21 @@ def _plan_league(league: pa.Table, budget: int) -> pa.Table:
     return pa.Table.from_pylist(rows, _PLAN)
 
 
-def plan_transfers(forecasts: DataFrame, budget: int = BUDGET) -> DataFrame:
+def plan_transfers(forecasts: DataFrame, budget: int = BUDGET, club_limit: int = CLUB_LIMIT) -> DataFrame:
     """The plan for `outlook.forecast_gameweeks`: a row per league, gameweek and player held or sold.
 
     `action` is `pick` for the opening squad and then `keep`, `buy` or `sell`. `starter` and
     `captain` give the eleven to field, and `bank` is the money left. A league without an
-    affordable squad has no rows.
+    affordable squad within the `club_limit` has no rows.
     """
     rated = materialize(_with_outlook(forecasts))
     # Whoever is worth buying in some gameweek is among its candidates, so this loses no plan.
-    candidates = squad_candidates(rated, ["league_id", "gw"], "outlook", budget)
-    market = candidates.select("league_id", "player_id", "position_code", "price", "outlooks", "gameweeks").distinct()
+    candidates = squad_candidates(rated, ["league_id", "gw"], "outlook", budget, club_limit)
+    listing = ("league_id", "player_id", "position_code", "team_id", "price")
+    market = candidates.select(*listing, "outlooks", "gameweeks").distinct()
 
     def plan_league(league: pa.Table) -> pa.Table:
-        return _plan_league(league, budget)
+        return _plan_league(league, budget, club_limit)
 
     moves = spread(market, "league_id").groupBy("league_id").applyInArrow(plan_league, from_arrow_schema(_PLAN))
     plan = materialize(rated.select(*forecasts.columns).join(moves, _PLAN_ROW))

@@ -73,3 +73,23 @@ def split_oversized(rows: DataFrame, keys: Sequence[str], sized_by: DataFrame |
     return GroupSplit(
         rows.join(hot_keys, same_key, "left_anti"), rows.join(hot_keys, same_key, "left_semi"), hot_rows
     )
+
+
+def join_in_shares(listings: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """An inner join in which the `listings` of an oversized key are dealt into shares, each with its own task.
+
+    Adaptive execution judges skew by input bytes, so it misses a key whose few bytes multiply in the
+    join. `listings` must be materialized, which makes the dealing repeatable.
+    """
+    sizes = listings.groupBy(key).agg(F.ceil(F.count("*") / max_group_rows(listings.sparkSession)).alias("_shares"))
+    hot = sizes.where(F.col("_shares") > 1)
+    hot_keys = hot.count()
+    if not hot_keys:
+        return rows.join(listings, key)
+    hot, shares = broadcast_if_small(materialize(hot), hot_keys), F.coalesce("_shares", F.lit(1))
+    numbered = listings.withColumn("_number", F.monotonically_increasing_id()).join(hot, key, "left")
+    dealt = numbered.select(*listings.columns, F.pmod(F.xxhash64("_number"), shares).alias("_share"))
+    copies = rows.join(hot, key, "left").select(
+        *rows.columns, F.explode(F.sequence(F.lit(0), shares - 1)).alias("_share")
+    )
+    return never_broadcast(copies).join(spread(dealt, key, "_share"), [key, "_share"]).drop("_share")

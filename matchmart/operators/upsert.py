@@ -6,14 +6,25 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SECTIONS = 1000
+
 
 @dataclass(frozen=True)
 class UpsertRule:
-    """A table's columns, its unique `key`, and the columns that are `kept` once a key is stored."""
+    """A table's columns, its unique `key`, and the columns that are `kept` once a key is stored.
+
+    The group of the pattern `section_in_key` finds a number in a key that the rows of one load tend to share.
+    """
 
     columns: Sequence[str]
     key: str
     kept: Sequence[str]
+    section_in_key: str = r"(\d+)"
+
+    def section(self) -> Column:
+        """The part of the table, below `SECTIONS`, that holds a key. Keys without the number are in part 0."""
+        number = F.regexp_extract(self.key, self.section_in_key, 1).try_cast("bigint")
+        return F.coalesce(number % SECTIONS, F.lit(0))
 
     @property
     def updated(self) -> list[str]:

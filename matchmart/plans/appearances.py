@@ -13,7 +13,10 @@ from matchmart.operators.upsert import UpsertRule
 from matchmart.schemas import APPEARANCE
 
 # A later load corrects an appearance's figures, but not who or which fixture it is about.
-APPEARANCE_RULE = UpsertRule(tuple(APPEARANCE), key="appearance_key", kept=("player_id", "opponent_id", "gw", "player"))
+# It covers few gameweeks, so the table is stored by the gameweek in the key.
+APPEARANCE_RULE = UpsertRule(
+    tuple(APPEARANCE), "appearance_key", kept=("player_id", "opponent_id", "gw", "player"), section_in_key=r"_(\d+)_"
+)
 
 
 def resolve_players(lines: DataFrame, player_map: DataFrame) -> DataFrame:
@@ -22,18 +25,18 @@ def resolve_players(lines: DataFrame, player_map: DataFrame) -> DataFrame:
     return keyed.join(player_map.select("name_key", "player_id"), "name_key", "left").drop("name_key")
 
 
-def player_match_xg(matches: DataFrame, lines: DataFrame, player_map: DataFrame) -> DataFrame:
+def player_match_xg(matches: DataFrame, lines: DataFrame, player_map: DataFrame, *carried: str) -> DataFrame:
     """The expected figures of every appearance in `matches`, whose `url` names their report.
 
     `xcs` is the team's chance for the whole match, however long the player was on.
     """
-    sides = both_sides(matches, ["url", "gw"], id=("team_id", "opponent_id"), xg=("xgf", "xga"))
+    sides = both_sides(matches, ["url", "gw", *carried], id=("team_id", "opponent_id"), xg=("xgf", "xga"))
     return resolve_players(never_broadcast(lines).join(sides, ["url", "side"]), player_map).select(
         *("gw", "player", "player_id", "pos"),
         F.lit(1).alias("played"),
         *("xg", "npxg", "xa"),
         clean_sheet_chance(F.col("xga")).alias("xcs"),
-        *("team_id", "opponent_id"),
+        *("team_id", "opponent_id", *carried),
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.functions.keys import DEFAULT_SITES, Sites
-from matchmart.operators.skew import never_broadcast
+from matchmart.operators.skew import join_in_shares, never_broadcast
 from matchmart.plans import appearances, dimensions, matches, player_facts
 from matchmart.plans.player_versions import player_versions, with_version_at_kickoff
 from matchmart.runtime import materialize, materialize_together, run_together
@@ -19,22 +19,28 @@ from matchmart.settings import LAST_SAVED_DAY, SEASON_START
 from matchmart.sources.documents import Documents
 from matchmart.sources.game_api import history_rows
 from matchmart.sources.reports import report_lines
-from matchmart.sources.schedules import schedule_rows
+from matchmart.sources.schedules import PAIRINGS
 
 
 @dataclass
 class StarSchema:
-    """The dashboard model for the matches from `start` to `stop`, both included."""
+    """The dashboard model for the matches from `start` to `stop`, both included.
+
+    `pairing` says how matches get their reports (see `PAIRINGS`), and a `team_id` confines the player
+    facts to that team's squad.
+    """
 
     documents: Documents
     start: date = SEASON_START
     stop: date = LAST_SAVED_DAY
     sites: Sites = DEFAULT_SITES
+    pairing: str = "row"
+    team_id: int | None = None
 
     @cached_property
     def match_list(self) -> DataFrame:
         """Every played match of the season, whatever the date range."""
-        schedule = schedule_rows(self.documents.parsed("schedule_pages"))
+        schedule = PAIRINGS[self.pairing](self.documents.parsed("schedule_pages"))
         return matches.with_team_ids(matches.played(schedule), self.documents.tables["team_map"])
 
     @cached_property
@@ -61,6 +67,8 @@ class StarSchema:
         # The two sources do not depend on each other up to here, so they are read side by side.
         sources = [lambda: dimensions.player_info(self.snapshots), lambda: self.stored_appearances]
         squads = player_facts.squads_of(*run_together(self.match_list.sparkSession, sources))
+        if self.team_id is not None:
+            squads = player_facts.squad_of(squads, self.team_id)
         wanted = materialize(squads.select(self.sites.player_url(F.col("player_id")).alias("url"), "team_id"))
         history = history_rows(self.documents.parsed("player_docs", wanted))
         return player_facts.squad_scoring(wanted, never_broadcast(history), self.start, self.stop)
@@ -84,14 +92,15 @@ class StarSchema:
         return player_facts.player_statistics(history, self.stored_appearances)
 
     def published_tables(self) -> dict[str, DataFrame]:
-        """The six tables that dashboards load, by name."""
+        """The six tables that dashboards load, by name. The scoring rows that two of them share are computed once."""
+        history = materialize(self.player_history)
         return {
             "team_statistics": matches.team_statistics(self.match_list),
             "audit_unmapped_players": appearances.unmapped(self.stored_appearances),
             "player_info": dimensions.player_info(self.snapshots),
             "team_info": dimensions.team_info(self.snapshots),
-            "player_history": self.player_history,
-            "player_statistics": self.player_statistics,
+            "player_history": history,
+            "player_statistics": player_facts.player_statistics(history, self.stored_appearances),
         }
 
 
@@ -117,7 +126,7 @@ class ApiTables:
         """The whole scoring history of every player that a current snapshot lists."""
         wanted = materialize(self.dimension_tables["players"].select(self.sites.player_url(F.col("id")).alias("url")))
         history = history_rows(self.documents.parsed("player_docs", wanted))
-        return player_facts.player_gameweeks(never_broadcast(history).join(wanted, "url"))
+        return player_facts.player_gameweeks(join_in_shares(wanted, never_broadcast(history), "url"))
 
     def published_tables(self) -> dict[str, DataFrame]:
         """All four tables, by name."""

@@ -16,8 +16,8 @@ def played(schedule: DataFrame) -> DataFrame:
     return schedule.where(F.col("match_link").isNotNull())
 
 
-def with_team_ids(schedule: DataFrame, team_map: DataFrame) -> DataFrame:
-    """Schedule rows with both teams' API ids, found by exact name.
+def with_team_ids(schedule: DataFrame, team_map: DataFrame, *carried: str) -> DataFrame:
+    """Schedule rows with both teams' API ids, found by exact name, and then their `carried` columns.
 
     A match with an unlisted team is dropped, and a name listed twice doubles its matches;
     `quality.crosswalks.unmapped_teams` reports both. The crosswalk grows with the number of
@@ -27,7 +27,7 @@ def with_team_ids(schedule: DataFrame, team_map: DataFrame) -> DataFrame:
     for side in ("home", "away"):
         teams = team_map.select(*(F.col(f"team_{part}").alias(f"{side}_{part}") for part in ("name", "id", "code")))
         matches = matches.join(teams, f"{side}_name")
-    return matches.select(*_SCHEDULE_COLUMNS, "home_id", "home_code", "away_id", "away_code")
+    return matches.select(*_SCHEDULE_COLUMNS, "home_id", "home_code", "away_id", "away_code", *carried)
 
 
 def matches_between(matches: DataFrame, start: date, stop: date) -> DataFrame:

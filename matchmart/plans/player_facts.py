@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.functions.keys import appearance_key
-from matchmart.operators.skew import as_lookup
+from matchmart.operators.skew import as_lookup, join_in_shares
 from matchmart.schemas import COUNTS, INDICES
 
 _FACT_KEY = ["player_id", "gw", "team_id", "opponent_id"]
@@ -19,18 +19,23 @@ def teams_in(appearances: DataFrame) -> DataFrame:
     return appearances.select("team_id").distinct()
 
 
+def squad_of(players: DataFrame, team_id: int | None) -> DataFrame:
+    """The players of one team."""
+    return players.where(F.col("team_id") == team_id)
+
+
 def squads_of(players: DataFrame, appearances: DataFrame) -> DataFrame:
     """The players of every team that occurs in `appearances`, whether or not they played."""
     return players.join(as_lookup(teams_in(appearances)), "team_id", "left_semi")
 
 
 def squad_scoring(squads: DataFrame, history: DataFrame, start: date, stop: date) -> DataFrame:
-    """Scoring rows from `start` to `stop`, both included, for the players whose `url` is in `squads`.
+    """Scoring rows from `start` to `stop`, both included, for the players whose `url` is in the stored `squads`.
 
     `team_id` is the player's present team, also for matches before a transfer.
     """
     in_range = history.where(F.col("kickoff_time").cast("date").between(start, stop))
-    return in_range.join(squads.select("url", "team_id"), "url").select(*_SCORING, "kickoff_time")
+    return join_in_shares(squads.select("url", "team_id"), in_range, "url").select(*_SCORING, "kickoff_time")
 
 
 def expected_figures(appearances: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matchmart.operators.reshape import stack
 from matchmart.plans import appearances, dimensions, player_versions
 from matchmart.plans.marts import ApiTables, StarSchema, appearance_batch
+from matchmart.plans.season import SeasonArchive
 from matchmart.settings import LAST_SAVED_DAY, SEASON_START
 from matchmart.sources.documents import Documents
 from matchmart.sources.queries import json_history_rows, parsed_log
@@ -23,6 +24,11 @@ def match_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return StarSchema(_documents(spark, data_dir)).match_list
 
 
+def link_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The match dimension: each API fixture with its match on the report site, even if their gameweeks differ."""
+    return SeasonArchive(_documents(spark, data_dir)).fixtures
+
+
 def player_match_xg(
     spark: SparkSession, data_dir: str, start: date = SEASON_START, stop: date = LAST_SAVED_DAY
 ) -> DataFrame:

@@ -66,7 +66,24 @@ def suggest_player_mappings(unmapped: DataFrame, snapshots: DataFrame) -> DataFr
 
 
 def _nearest_spelling(names: DataFrame, squads: DataFrame) -> DataFrame:
-    """Measure names against their team's squad. A team with many names is dealt into several shares."""
+    """Two names are at least as many edits apart as their lengths differ.
+
+    So spellings of nearly the same length are measured first. They settle a slip of one letter, and
+    for any other name they bound both the lengths and the distances that are worth measuring.
+    """
+    first = _nearest_within(names.withColumns({"reach": F.lit(1), "bound": F.lit(None).cast("int")}), squads)
+    first = materialize(first)
+    settled = F.coalesce(F.col("distance") <= 1, F.lit(False))
+    limits = dict.fromkeys(("reach", "bound"), F.col("distance"))
+    rest = first.where(~settled).withColumns(limits).select("player", "team_id", "folded", *limits)
+    return first.where(settled).unionByName(_nearest_within(rest, squads)).drop("folded")
+
+
+def _nearest_within(names: DataFrame, squads: DataFrame) -> DataFrame:
+    """Measure names against the team-mates within `reach` in length and `bound` in edits, where those are set.
+
+    A team with many names is dealt into several shares.
+    """
     shares = as_lookup(names.groupBy("team_id").agg(F.ceil(F.count("*") / NAMES_PER_SHARE).alias("shares")))
     dealt = names.join(shares, "team_id").withColumn("share", F.pmod(F.xxhash64("player"), "shares"))
     copies = squads.join(shares, "team_id").select(
@@ -76,13 +93,18 @@ def _nearest_spelling(names: DataFrame, squads: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"),
     )
     # Grouping by the join key as well keeps the compared pairs inside the task that made them.
-    name = ["team_id", "share", "player"]
+    name = ["team_id", "share", "player", "folded"]
     pairs = spread(dealt, "team_id", "share").join(copies, ["team_id", "share"], "left")
-    by_distance = pairs.groupBy(*name, F.levenshtein("folded", "candidate").alias("distance")).agg(
+    lengths = F.length("folded"), F.length("candidate")
+    longer = F.greatest(*lengths)
+    edits = F.call_function("levenshtein", "folded", "candidate", F.coalesce("bound", longer))
+    within_reach = F.abs(lengths[0] - lengths[1]) <= F.coalesce("reach", longer)
+    by_distance = pairs.groupBy(*name, F.when(within_reach, edits).alias("distance")).agg(
         F.min("player_id").alias("player_id"), F.count_distinct("player_id").alias("tied")
     )
-    nearest = by_distance.groupBy(*name).agg(F.min(F.struct("distance", "player_id", "tied")).alias("nearest"))
-    return nearest.select("player", "team_id", "nearest.*")
+    measured = F.when(F.col("distance") >= 0, F.struct("distance", "player_id", "tied"))
+    nearest = by_distance.groupBy(*name).agg(F.min(measured).alias("nearest"))
+    return nearest.select("player", "team_id", "folded", "nearest.*").fillna({"tied": 0})
 
 
 def identity_clusters(player_map: DataFrame) -> DataFrame:

@@ -40,19 +40,31 @@ def missing_documents(tables: Tables, sites: Sites = DEFAULT_SITES) -> DataFrame
 def player_document_freshness(
     players: DataFrame, matches: DataFrame, player_log: DataFrame, sites: Sites = DEFAULT_SITES
 ) -> DataFrame:
-    """When each player's current document was fetched, and on how many later days their team has played.
+    """For every listed player: when their document was fetched, and on how many later days their team has played.
 
-    Where that is not 0, the scoring history is silently short until the player is fetched again.
+    `status` is `fresh`, or `stale` if there are such days, so that the scoring history is silently
+    short. Where that cannot be told it says why: `no_id`, `never_fetched`, `always_failed`, or
+    `no_matches` for a team that has not played or that the crosswalk lacks.
     """
     sides = both_sides(matches, ["match_date"], id=("team_id", "opponent_id"))
     calendars = sides.groupBy("team_id").agg(F.collect_set("match_date").alias("match_days"))
     listed = players.select("player_id", "team_id", sites.player_url(F.col("player_id")).alias("url")).distinct()
-    fetched = never_broadcast(listed).join(fetch_summary(player_log), "url").join(as_lookup(calendars), "team_id")
-    missed = F.filter("match_days", lambda day: day > F.col("fetched_at").cast("date"))
-    return fetched.dropna(subset=["fetched_at"]).select(
+    fetched = never_broadcast(listed).join(as_lookup(fetch_summary(player_log)), "url", "left")
+    later_days = F.filter("match_days", lambda day: day > F.col("fetched_at").cast("date"))
+    missed = F.when(F.col("fetched_at").isNotNull(), F.array_size(later_days))
+    status = (
+        F.when(F.col("player_id").isNull(), "no_id")
+        .when(F.col("fetches").isNull(), "never_fetched")
+        .when(F.col("fetched_at").isNull(), "always_failed")
+        .when(missed.isNull(), "no_matches")
+        .when(missed > 0, "stale")
+        .otherwise("fresh")
+    )
+    return fetched.join(as_lookup(calendars), "team_id", "left").select(
         *("player_id", "team_id", "url", "fetched_at"),
         F.array_max("match_days").alias("last_match_date"),
-        F.size(missed).alias("missed_match_days"),
+        missed.alias("missed_match_days"),
+        status.alias("status"),
     )
 
 

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchmart.jobs.audit import write_audit
-from matchmart.plans.queries import appearance_log, audit_unmapped_players, match_list, player_gameweeks, player_info
-from matchmart.quality import changes, crosswalks, documents, reconciliation
+from matchmart.plans.dimensions import api_players
+from matchmart.plans.marts import StarSchema
+from matchmart.plans.queries import appearance_log, audit_unmapped_players, match_list, player_gameweeks
+from matchmart.quality import changes, crosswalks, documents, keys, reconciliation
 from matchmart.sinks.warehouse import Target, open_warehouse
+from matchmart.sources.documents import AuditedDocuments
 from matchmart.sources.queries import parsed_log, report_player_rows, schedule_rows
 from matchmart.sources.responses import is_usable
 from matchmart.sources.tables import InputFolder, read_table
@@ -21,7 +24,9 @@ def missing_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_document_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of their team's match days each player's current document is too old to know of."""
     player_log = read_table(spark, data_dir, "player_docs")
-    return documents.player_document_freshness(player_info(spark, data_dir), match_list(spark, data_dir), player_log)
+    listed = api_players(parsed_log(spark, data_dir, "snapshot_docs"))
+    players = listed.withColumnsRenamed({"id": "player_id", "team": "team_id"})
+    return documents.player_document_freshness(players, match_list(spark, data_dir), player_log)
 
 
 def document_validation(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
@@ -31,6 +36,11 @@ def document_validation(spark: SparkSession, data_dir: str, target: Target = Non
     return checked.drop("body")
 
 
+def check_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys of the dashboard model that would be counted twice or drop out of a dashboard's joins."""
+    return keys.key_problems(StarSchema(AuditedDocuments(InputFolder(spark, data_dir))).published_tables())
+
+
 def unmapped_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team names that make played matches vanish, lose their ids or multiply."""
     return crosswalks.unmapped_teams(schedule_rows(spark, data_dir), read_table(spark, data_dir, "team_map"))

@@ -90,6 +90,11 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's guess at a table's size, which for a scan is that of its files. No job is run."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent actions at once, so that a small one does not leave the cluster idle.
 

@@ -3,6 +3,7 @@
 from datetime import date
 
 SEASON_START = date(2022, 8, 5)
+FIRST_INTAKE_DAY = date(2022, 9, 10)
 LAST_SAVED_DAY = date(2022, 9, 25)
 
 # Models learn from the archive before this day and predict from it on.
@@ -14,6 +15,7 @@ FEWEST_STARTERS = {"GKP": 1, "DEF": 3, "MID": 2, "FWD": 1}
 MOST_STARTERS = {"GKP": 1, "DEF": 5, "MID": 5, "FWD": 3}
 STARTERS = 11
 BUDGET = 1000
+CLUB_LIMIT = 3
 
 # Minutes in one match that earn clean-sheet points, and in a season that make a regular.
 FULL_APPEARANCE_MINUTES = 60

@@ -8,10 +8,13 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def entry_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of a folder's files and subfolders; none if it does not exist."""
+def entry_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The names of a folder's files and subfolders that match a glob; none if it does not exist."""
     files, location = _resolve(spark, folder)
-    return [entry.getPath().getName() for entry in files.listStatus(location)] if files.exists(location) else []
+    if not files.exists(location):
+        return []
+    matching = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+    return [entry.getPath().getName() for entry in files.listStatus(location, matching)]
 
 
 def numbered_folders(spark: SparkSession, parent: str, prefix: str) -> dict[int, str]:
@@ -27,21 +30,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return files.getContentSummary(location).getLength()
 
 
-def write_marked(rows: DataFrame, path: str) -> None:
+def write_marked(rows: DataFrame, path: str, *partitions: str) -> None:
     """Write Parquet files and then the marker that `is_complete` looks for."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path, partitionBy=partitions)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether the write to this folder finished."""
     files, marker = _resolve(spark, f"{path}/_SUCCESS")
     return files.exists(marker)
-
-
-def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a folder a new path on the same file system."""
-    files, origin = _resolve(spark, source)
-    _, destination = _resolve(spark, target)
-    files.mkdirs(destination.getParent())
-    if files.exists(destination) or not files.rename(origin, destination):
-        raise OSError(f"could not rename {source} to {target}")

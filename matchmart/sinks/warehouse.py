@@ -5,13 +5,17 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchmart.operators.upsert import UpsertRule
 from matchmart.runtime import scratch_folder
-from matchmart.sinks.folders import is_complete, numbered_folders, write_marked
+from matchmart.sinks.folders import entry_names, is_complete, numbered_folders, write_marked
 
 log = logging.getLogger(__name__)
 
+# The subfolders of a version: all sections of a table, the sections that it rewrote, or rows that it added.
+_WHOLE, _PATCH, _ADDED = "section", "patch", "added"
+
 
 class Warehouse(Protocol):
     """What a job needs of its target. `ParquetWarehouse` and `DatabaseWarehouse` both provide it."""
@@ -22,8 +26,11 @@ class Warehouse(Protocol):
     def read(self, table: str) -> DataFrame:
         """The table's present rows."""
 
-    def replace(self, table: str, rows: DataFrame, key: str | None = None) -> None:
-        """Make `rows` the table's whole content and schema. Name the `key` if upserts will follow."""
+    def replace(self, table: str, rows: DataFrame, rule: UpsertRule | None = None) -> None:
+        """Make `rows` the table's whole content and schema. Give the `rule` if upserts will follow."""
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add `rows` to an existing table that takes no upserts: all of them or none."""
 
     def upsert(self, table: str, changes: DataFrame, rule: UpsertRule) -> None:
         """Apply `changes`, which have one row per key, to an existing table: all of them or none."""
@@ -33,9 +40,10 @@ class Warehouse(Protocol):
 class ParquetWarehouse:
     """Tables as folders of numbered versions, `<root>/<table>/v<number>`.
 
-    Every write makes a new version, and readers take the highest one whose write finished. So a
-    stop leaves the old table whole, and a table can be rewritten from itself. Old versions are
-    never deleted here. One table takes one writer at a time.
+    Every write makes a new version, which counts once its write has finished. So a stop leaves the old
+    table whole, and a table can be rewritten from itself. An upsert's version holds only the sections
+    that it touched and an append's only the new rows; readers take the rest from the versions before.
+    Old versions are never deleted here. One table takes one writer at a time.
     """
 
     spark: SparkSession = field(repr=False)
@@ -45,28 +53,61 @@ class ParquetWarehouse:
         """The folders of all versions, finished or not, newest first."""
         return numbered_folders(self.spark, f"{self.root}/{table}", "v")
 
-    def location(self, table: str) -> str | None:
-        """The folder that holds the table's present rows."""
-        return next((path for path in self.versions(table).values() if is_complete(self.spark, path)), None)
+    def locations(self, table: str) -> list[str]:
+        """The folders that hold the table's present rows. Any others of the table can be expired."""
+        sections, others = self._layout(table)
+        return [*sections.values(), *others]
+
+    def _layout(self, table: str) -> tuple[dict[int, str], list[str]]:
+        """The newest folder of each section, and the folders that are not divided into sections."""
+        sections, others = {}, []
+        for version in self.versions(table).values():
+            if not is_complete(self.spark, version):
+                continue
+            parts = [name.split("=") for name in entry_names(self.spark, version, "*=*")]
+            sections = {int(part): f"{version}/{kind}={part}" for kind, part in parts if kind != _ADDED} | sections
+            others += [f"{version}/{kind}={part}" for kind, part in parts if kind == _ADDED]
+            if not parts:
+                return sections, [*others, version]
+            if parts[0][0] == _WHOLE:
+                break
+        return sections, others
 
     def exists(self, table: str) -> bool:
         """Whether any write of the table has finished."""
-        return self.location(table) is not None
+        return any(is_complete(self.spark, path) for path in self.versions(table).values())
 
     def read(self, table: str) -> DataFrame:
-        """The present version. Later writes do not change what the result holds."""
-        location = self.location(table)
-        if location is None:
+        """The present rows. Later writes do not change what the result holds."""
+        locations = self.locations(table)
+        if not locations:
             raise FileNotFoundError(f"no table {table} in {self.root}")
-        return self.spark.read.parquet(location)
+        return self.spark.read.parquet(*locations)
+
+    def replace(self, table: str, rows: DataFrame, rule: UpsertRule | None = None) -> None:
+        """Write `rows` as the next version. An empty table has no section to keep its schema, so it gets none."""
+        if rule is None or rows.isEmpty():
+            self._write(table, rows)
+        else:
+            self._write(table, rows.withColumn(_WHOLE, rule.section()), _WHOLE)
 
-    def replace(self, table: str, rows: DataFrame, key: str | None = None) -> None:
-        """Write `rows` as the next version."""
-        write_marked(rows, f"{self.root}/{table}/v{max(self.versions(table), default=0) + 1:06d}")
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Write only `rows`, if there are any."""
+        if not rows.isEmpty():
+            self._write(table, rows.withColumn(_ADDED, F.lit(0)), _ADDED)
 
     def upsert(self, table: str, changes: DataFrame, rule: UpsertRule) -> None:
-        """Write the present version, merged with `changes`, as the next one."""
-        self.replace(table, rule.merge(self.read(table), changes))
+        """Read and rewrite the sections that `changes` touch. A table without sections is divided this once."""
+        sections, undivided = self._layout(table)
+        if undivided or not sections:
+            self.replace(table, rule.merge(self.read(table), changes), rule)
+        elif touched := changes.agg(F.collect_set(rule.section())).first()[0]:
+            folders = [sections[section] for section in touched if section in sections]
+            stored = self.spark.read.parquet(*folders) if folders else changes.limit(0)
+            self._write(table, rule.merge(stored, changes).withColumn(_PATCH, rule.section()), _PATCH)
+
+    def _write(self, table: str, rows: DataFrame, *partitions: str) -> None:
+        write_marked(rows, f"{self.root}/{table}/v{max(self.versions(table), default=0) + 1:06d}", *partitions)
 
 
 Target = Warehouse | str | None

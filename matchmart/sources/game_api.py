@@ -29,6 +29,8 @@ HISTORY_FIELDS = {
     **dict.fromkeys(("element", "fixture", "opponent_team"), "bigint"),
     **dict.fromkeys(("round", "total_points", "minutes", *COUNTS, "selected"), "int"),
     **dict.fromkeys(("kickoff_time", *INDICES), "string"),
+    "value": "int",
+    "was_home": "boolean",
 }
 
 # What the data model calls the history fields that it renames.
@@ -38,6 +40,7 @@ MODEL_NAMES = {
     "opponent_team": "opponent_id",
     "round": "gw",
     "total_points": "points",
+    "value": "price",
 }
 
 
@@ -59,12 +62,17 @@ def entries(documents: DataFrame, array: str, *carried: str) -> DataFrame:
 
 def history_rows(histories: DataFrame, *carried: str) -> DataFrame:
     """One typed row per history entry under the model's names, then the document's `carried` columns."""
+    return history_rows_with_setting(histories, *carried).drop("price", "was_home")
+
+
+def history_rows_with_setting(histories: DataFrame, *carried: str) -> DataFrame:
+    """`history_rows` with what was known at kickoff: the player's `price`, and `was_home`."""
     renamed = entries(histories, "history", "url", *carried).withColumnsRenamed(MODEL_NAMES)
     return renamed.select(
         *("url", "entry_no", "player_id", "fixture_id", "opponent_id"),
         to_utc_time(F.col("kickoff_time")).alias("kickoff_time"),
         *("gw", "points", "minutes", *COUNTS),
         *(to_number(F.col(name)).alias(name) for name in INDICES),
-        "selected",
+        *("selected", "price", "was_home"),
         *carried,
     )

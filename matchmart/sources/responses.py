@@ -1,15 +1,22 @@
 """Request logs: which of a url's saved responses counts."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchmart.operators.membership import split_by_membership
 from matchmart.operators.selection import last_rows
 from matchmart.operators.skew import BROADCAST_ROWS, never_broadcast
+from matchmart.runtime import estimated_bytes
 
 LOGS = ("schedule_pages", "report_pages", "snapshot_docs", "player_docs")
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
 
+SHUFFLED_LOG_SETTING = "spark.matchmart.maxShuffledLogBytes"
+DEFAULT_SHUFFLED_LOG_BYTES = 1 << 30
+
 # The verdict on a document that has everything the jobs need.
 USABLE = "ok"
 
@@ -29,25 +36,55 @@ def good_responses(log: DataFrame) -> DataFrame:
     return log.where(is_good()).drop("status").dropDuplicates(["fetch_id"])
 
 
+def fetched_before(log: DataFrame, day: date) -> DataFrame:
+    """The log as it stood when `day` began."""
+    return log.where(F.col("fetched_at").cast("date") < day)
+
+
+def unseen_responses(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Once each, the offered responses whose `fetch_id` is not stored. Other bodies are dropped in the scan."""
+    new_ids = offered.select("fetch_id").subtract(stored.select("fetch_id"))
+    likely, _ = split_by_membership(offered, new_ids, "fetch_id")
+    return likely.dropDuplicates(["fetch_id"]).join(new_ids, "fetch_id", "left_semi")
+
+
+def _is_large(log: DataFrame) -> bool:
+    limit = int(log.sparkSession.conf.get(SHUFFLED_LOG_SETTING, str(DEFAULT_SHUFFLED_LOG_BYTES)))
+    return estimated_bytes(log) > limit
+
+
+def _newest(responses: DataFrame, log: DataFrame) -> DataFrame:
+    """The latest good one per url among `responses`, which are rows of `log`."""
+    identity = [name for name in ("source_table", "url") if name in log.columns]
+    good = responses.where(is_good()).drop("status")
+    if not _is_large(log):
+        return last_rows(good, identity, FETCH_ORDER)
+    refetched = log.where(F.col("status") == 200).groupBy("url").count().where(F.col("count") > 1)
+    contested, single = split_by_membership(good, refetched, "url")
+    return last_rows(contested, identity, FETCH_ORDER).unionByName(single)
+
+
 def current(log: DataFrame) -> DataFrame:
     """The latest good response of each url. Several logs may be stacked, with their names in `source_table`.
 
-    Each task keeps only its newest body per url, so refetched pages are dropped before the shuffle.
+    Of a large log, only urls with several responses are shuffled; they are found without reading any
+    body, and each task sends just its newest of each. A small log is shuffled whole, which is what
+    spreads the parsing of its few files over all cores.
     """
-    identity = [name for name in ("source_table", "url") if name in log.columns]
-    return last_rows(log.where(is_good()).drop("status"), identity, FETCH_ORDER)
+    return _newest(log, log)
 
 
 def current_among(log: DataFrame, wanted: DataFrame) -> DataFrame:
     """The current responses of the urls in `wanted`, which is counted and so should be cheap to compute.
 
-    A short list is broadcast, so that other bodies are dropped in the scan. A long one is joined
-    after the shuffle, by when a much-fetched url has shrunk to one row.
+    Other bodies are dropped in the scan: by the list itself if it is short, and else by a filter of
+    fixed size, with the exact join after a much-fetched url has shrunk to one row.
     """
     urls = wanted.select("url").dropna()
     if urls.count() <= BROADCAST_ROWS:
-        return current(log.join(F.broadcast(urls), "url", "left_semi"))
-    return current(log).join(never_broadcast(urls.distinct()), "url", "left_semi")
+        return _newest(log.join(F.broadcast(urls), "url", "left_semi"), log)
+    likely, _ = split_by_membership(log, urls, "url")
+    return _newest(likely, log).join(never_broadcast(urls.distinct()), "url", "left_semi")
 
 
 def fetch_summary(log: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def filled_rows(schedules: DataFrame) -> DataFrame:
     return pages.select(*page, F.posexplode(rows).alias("seq", "row")).select(*page, "seq", "row.*")
 
 
-def _typed_rows(schedules: DataFrame) -> DataFrame:
+def _typed_rows(schedules: DataFrame, *carried: str) -> DataFrame:
     """Non-blank rows, each with its own report link and with the one that its position points to."""
     cell = cells_by_header(HEADERS)
     return filled_rows(schedules).select(
@@ -59,6 +59,7 @@ def _typed_rows(schedules: DataFrame) -> DataFrame:
         cell["Away"].alias("away_name"),
         F.get(F.filter("links", _is_report), 0).alias("match_link"),
         F.get("report_links", "seq").alias("paired_link"),
+        *carried,
     )
 
 
@@ -67,6 +68,11 @@ def schedule_rows(schedules: DataFrame) -> DataFrame:
     return _typed_rows(schedules).drop("paired_link")
 
 
+def schedule_rows_with_competition(schedules: DataFrame) -> DataFrame:
+    """`schedule_rows` with the `competition` of their page."""
+    return _typed_rows(schedules, "competition").drop("paired_link")
+
+
 def rows_paired_by_position(schedules: DataFrame) -> DataFrame:
     """Schedule rows with `paired_link`: the page's n-th distinct report link for its n-th row.
 
@@ -77,6 +83,14 @@ def rows_paired_by_position(schedules: DataFrame) -> DataFrame:
     return paired.withColumn("shifted", ~F.col("paired_link").eqNullSafe(F.col("match_link")))
 
 
+def _relinked_by_position(schedules: DataFrame) -> DataFrame:
+    return rows_paired_by_position(schedules).withColumn("match_link", F.col("paired_link"))
+
+
+# A match's report is the one linked in its own row or, for pages that list links apart, the one at its position.
+PAIRINGS = {"row": schedule_rows, "position": _relinked_by_position}
+
+
 def schedule_links(schedules: DataFrame) -> DataFrame:
     """Every link of each schedule table in page order; `report_no` numbers the distinct reports.
 

@@ -5,6 +5,8 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from matchmart.schemas import INPUT_TABLES, ddl
+from matchmart.sinks.folders import entry_names
+from matchmart.sinks.warehouse import ParquetWarehouse
 
 Tables = Mapping[str, DataFrame]
 
@@ -15,7 +17,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema."""
+    """Read one input table with its declared schema. A Parquet warehouse that holds it does as a folder too."""
+    warehouse = ParquetWarehouse(spark, data_dir)
+    if warehouse.exists(name) and not entry_names(spark, table_path(data_dir, name)):
+        return warehouse.read(name)
     return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(table_path(data_dir, name))
 
 

@@ -13,11 +13,11 @@ from matchmart.operators.reshape import both_sides
 from matchmart.plans import appearances, dimensions, matches, player_facts
 from matchmart.plans.marts import StarSchema
 from matchmart.plans.queries import match_list, player_info, player_match_xg
+from matchmart.runtime import materialize
 from matchmart.settings import LAST_SAVED_DAY, SEASON_START
 from matchmart.sources.documents import Documents
 from matchmart.sources.queries import parsed_log, report_player_rows, schedule_rows
-from matchmart.sources.responses import current
-from matchmart.sources.schedules import rows_paired_by_position
+from matchmart.sources.responses import current_among
 from matchmart.sources.tables import InputFolder, read_table
 
 
@@ -28,9 +28,7 @@ def join_team_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match list as it comes out if each page's n-th report link goes to its n-th row."""
-    paired = rows_paired_by_position(parsed_log(spark, data_dir, "schedule_pages"))
-    relinked = paired.withColumn("match_link", F.col("paired_link"))
-    return matches.with_team_ids(relinked, read_table(spark, data_dir, "team_map"))
+    return StarSchema(Documents(InputFolder(spark, data_dir)), pairing="position").match_list
 
 
 def filter_date_between(
@@ -55,7 +53,7 @@ def count_matches_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fixture of the load window with the saved report that is read for it."""
     fixtures = filter_date_window(spark, data_dir)
-    pages = current(read_table(spark, data_dir, "report_pages"))
+    pages = current_among(read_table(spark, data_dir, "report_pages"), fixtures)
     return fixtures.join(pages, "url").select(*fixtures.columns, "fetch_id", "body")
 
 
@@ -87,9 +85,13 @@ def join_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.select("url", "id", "element_type", "position.singular_name_short", "position.singular_name")
 
 
-def filter_equals(spark: SparkSession, data_dir: str, column: str = "position_code", value: str = "MID") -> DataFrame:
-    """The players with one value in one column of their dimension, such as a team id or a position."""
-    return player_info(spark, data_dir).where(F.col(column) == value)
+def filter_equals(spark: SparkSession, data_dir: str, team_id: int | None = None) -> DataFrame:
+    """One team's players: by default the largest squad, where mistaken listings gather, with ties to the lowest id."""
+    players = materialize(player_info(spark, data_dir))
+    if team_id is None:
+        squads = players.dropna(subset=["team_id"]).groupBy("team_id").count()
+        team_id = squads.agg(F.min_by("team_id", F.struct(-F.col("count"), "team_id"))).first()[0]
+    return player_facts.squad_of(players, team_id)
 
 
 def distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:

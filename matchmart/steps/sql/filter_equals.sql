@@ -1,3 +1,6 @@
--- The midfielders.
+-- The largest squad.
 -- uses: player_info
-SELECT * FROM player_info WHERE position_code = 'MID'
+SELECT * FROM player_info
+WHERE team_id = (
+    SELECT team_id FROM player_info WHERE team_id IS NOT NULL GROUP BY team_id ORDER BY count(*) DESC, team_id LIMIT 1
+)

@@ -11,7 +11,7 @@ from matchmart.runtime import run_together
 from matchmart.schemas import RESPONSE
 from matchmart.sources.game_api import history_rows, parse_histories
 from matchmart.streaming.documents import DocumentRows
-from matchmart.streaming.job import StreamJob
+from matchmart.streaming.job import StreamJob, cached
 from matchmart.streaming.tables import last_wins
 
 _KEY = "appearance_key"
@@ -36,7 +36,7 @@ class ActualVersusExpected(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.expected = last_wins(spark, f"{folder}/expected", [_KEY], "row_id")
-        self.actual = DocumentRows(spark, f"{folder}/actual", parse_histories, _keyed_scoring)
+        self.actual = DocumentRows(spark, f"{folder}/actual", parse_histories, _keyed_scoring, _KEY, "url")
         self.combined = last_wins(spark, f"{folder}/combined", [_KEY], "batch_no")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -52,18 +52,19 @@ class ActualVersusExpected(StreamJob):
             ],
         )
 
-        touched = self._keys_touched_by(batch_id)
-        actual = last_rows(self.actual.rows.read_matching(touched), [_KEY], ["url", "entry_no"])
+        with cached(self._keys_touched_by(batch_id)) as touched:
+            self._combine(touched, batch_id)
+
+    def _combine(self, touched: DataFrame, batch_id: int) -> None:
+        actual = last_rows(self.actual.read_matching(touched), [_KEY], ["url", "entry_no"])
         # A key whose entry has vanished is written with a null player, which withdraws its row.
         combined = self.expected.read_matching(touched).join(actual, _KEY, "left")
         self.combined.upsert(combined.select(_KEY, *_ACTUAL, *_EXPECTED, F.lit(batch_id).alias("batch_no")), batch_id)
 
     def _keys_touched_by(self, batch_id: int) -> DataFrame:
         """The keys that the batch staged, and those in its documents or in the ones that they replace."""
-        in_batch = F.col("batch_no") == batch_id
-        urls = self.actual.newest.unmerged().where(in_batch)
-        documented = self.actual.rows.unmerged().join(urls, "url", "left_semi").select(_KEY)
-        return documented.unionByName(self.expected.unmerged().where(in_batch).select(_KEY)).distinct()
+        documented = self.actual.rows.unmerged_matching(self.actual.newest.changes(batch_id).select("url"))
+        return documented.select(_KEY).union(self.expected.changes(batch_id).select(_KEY)).distinct()
 
     def result(self) -> DataFrame:
         """One row per key of which both sides have arrived."""

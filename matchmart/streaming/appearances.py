@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from matchmart.plans.appearances import APPEARANCE_RULE, without_key
 from matchmart.runtime import run_together
+from matchmart.sinks.folders import entry_names
+from matchmart.sources.tables import read_table, table_path
 from matchmart.streaming.job import StreamJob
 from matchmart.streaming.tables import MergingTable
 
@@ -41,7 +43,15 @@ class AppearanceUpsert(StreamJob):
         self.table = MergingTable(spark, f"{folder}/appearances", _merge)
         self.rejected = MergingTable(spark, f"{folder}/rejected", lambda rows: rows.distinct())
         if initial is not None:
-            self.table.seed(_with_origin(initial.withColumn("row_id", F.lit(None))))
+            self._start_as(initial)
+
+    def _start_as(self, rows: DataFrame) -> None:
+        self.table.seed(_with_origin(rows.withColumn("row_id", F.lit(None))))
+
+    def seed(self, data_dir: str) -> None:
+        """Start as the folder's `appearance_store`, if it has one."""
+        if entry_names(self.spark, table_path(data_dir, "appearance_store")):
+            self._start_as(read_table(self.spark, data_dir, "appearance_store"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Upsert the batch's keyed rows and audit the others."""

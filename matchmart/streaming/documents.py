@@ -20,19 +20,27 @@ class DocumentRows:
 
     `parse` and `flatten` are a document kind's two reading steps from `matchmart.sources`. The
     narrow table `newest` says which stored response of each url counts, so a document without
-    rows still displaces an older one.
+    rows still displaces an older one. Rows can be looked up by any of `keys`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, parse: Transform, flatten: Callable[..., DataFrame]):
+    def __init__(
+        self, spark: SparkSession, folder: str, parse: Transform, flatten: Callable[..., DataFrame], *keys: str
+    ):
         self._parse = parse
         self._flatten = flatten
         self.newest = last_wins(spark, f"{folder}/newest", ["url"], *FETCH_ORDER, "batch_no")
-        self.rows = MergingTable(spark, f"{folder}/rows", self._still_current)
+        self.rows = MergingTable(spark, f"{folder}/rows", self._still_current, looked_up_by=keys)
         self.quarantine = last_wins(spark, f"{folder}/quarantine", ["fetch_id"], "batch_no")
 
-    def _still_current(self, rows: DataFrame) -> DataFrame:
+    def _still_current(self, rows: DataFrame, newest: DataFrame | None = None) -> DataFrame:
         """Those of some stored rows that no newer response has replaced."""
-        return rows.join(self.newest.read(), ["url", "fetch_id", "batch_no"], "left_semi").select(*rows.columns)
+        newest = self.newest.read() if newest is None else newest
+        return rows.join(newest, ["url", "fetch_id", "batch_no"], "left_semi").select(*rows.columns)
+
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The current rows that match `keys`, without reading the rest of either table."""
+        stored = self.rows.unmerged_matching(keys)
+        return self._still_current(stored, self.newest.read_matching(stored.select("url")))
 
     def replace(self, responses: DataFrame, batch_id: int) -> None:
         """Store the newest document per url in a batch of responses, and quarantine it if it is unusable."""

@@ -4,23 +4,33 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
-from typing import ClassVar
+from math import ceil
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchmart.operators.reshape import stack
 from matchmart.runtime import run_together, session_settings
 from matchmart.schemas import INPUT_TABLES, ddl
-from matchmart.sinks.folders import numbered_folders, rename, size_in_bytes
-from matchmart.sources.tables import InputFolder, Tables, table_path
+from matchmart.sinks.folders import size_in_bytes
+from matchmart.sources.tables import read_table, table_path
 
 FILES_PER_BATCH = 10_000
 INPUT_BYTES_PER_PARTITION = 16 * 2**20
 
 # Otherwise a cached batch is written as one file per shuffle partition, however small it is.
 _SHARED_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+# A stream runs its first batch at once. With this interval it then waits, and can be stopped between batches.
+_NEVER_AGAIN = "100000 days"
+_POLL_SECONDS = 0.05
+
+
+class Feed(NamedTuple):
+    """The folder in which an input's files arrive, and how many of them a batch takes."""
+
+    path: str
+    files_per_batch: int = FILES_PER_BATCH
 
 
 class StreamJob(ABC):
@@ -36,6 +46,9 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    def seed(self, data_dir: str) -> None:
+        """Store whatever in `data_dir` the job's tables start with. Doing it again changes nothing."""
+
     def prepare(self, rows: DataFrame) -> DataFrame:
         """Streaming steps between the inputs, stacked and labelled in `source_table`, and `apply`."""
         return rows
@@ -48,13 +61,20 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as of the last finished batch."""
 
-    def start(self, inbox: str, interval: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
+    def start(self, inbox: str, interval: str | None = None) -> StreamingQuery:
         """Look for new files every `interval`, or without one take what is there and then stop."""
-        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-        streams = {
-            name: reader.schema(ddl(INPUT_TABLES[name])).parquet(table_path(inbox, name)) for name in self.inputs
-        }
-        writer = self.prepare(stack(streams, "source_table")).writeStream.outputMode("update").foreachBatch(self.apply)
+        return self.start_on({name: Feed(table_path(inbox, name)) for name in self.inputs}, interval)
+
+    def start_on(self, feeds: Mapping[str, Feed], interval: str | None = None) -> StreamingQuery:
+        """`start`, with each input's own folder and batch size."""
+
+        def stream(name: str) -> DataFrame:
+            path, files_per_batch = feeds[name]
+            reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+            return reader.schema(ddl(INPUT_TABLES[name])).parquet(path)
+
+        rows = self.prepare(stack({name: stream(name) for name in self.inputs}, "source_table"))
+        writer = rows.writeStream.outputMode("update").foreachBatch(self.apply)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         with session_settings(self.spark, {**_SHARED_SETTINGS, **self.settings}):
             return writer.option("checkpointLocation", f"{self.folder}/progress").start()
@@ -70,43 +90,39 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def replay(job: StreamJob, data_dir: str, batches: int = 3) -> DataFrame:
-    """Backfill a new job from a folder of saved tables in at least `batches` batches, and return its result.
+    """Backfill a new job from a folder of saved tables in about `batches` batches, and return its result.
 
-    Tables of many files are streamed where they lie. A batch cannot hold part of a file, so
-    tables of fewer files are first dealt, unchanged, into several deliveries.
+    The job is stopped after its first batch and resumed from its saved progress, so a folder that
+    cannot keep progress is noticed early. More batches are needed only beyond `FILES_PER_BATCH` files each.
     """
-    tables = InputFolder(job.spark, data_dir)
-    files = min(len(tables[name].inputFiles()) for name in job.inputs)
+    job.seed(data_dir)
+    preparations = [partial(_feed, job, data_dir, name, batches) for name in job.inputs]
+    feeds = dict(zip(job.inputs, run_together(job.spark, preparations)))
     with session_settings(job.spark, {"spark.sql.shuffle.partitions": str(_partitions_for(job, data_dir))}):
-        if files > batches:
-            job.start(data_dir, files_per_batch=min(files // batches, FILES_PER_BATCH)).awaitTermination()
-        else:
-            _replay_in_deliveries(job, tables, batches)
+        first_run = job.start_on(feeds, interval=_NEVER_AGAIN)
+        try:
+            while first_run.lastProgress is None and not first_run.awaitTermination(_POLL_SECONDS):
+                pass
+        finally:
+            first_run.stop()
+        job.start_on(feeds).awaitTermination()
     return job.result()
 
 
+def _feed(job: StreamJob, data_dir: str, name: str, batches: int) -> Feed:
+    """An input where it lies. A batch cannot hold part of a file, so one with too few files is first cut into more."""
+    rows, path = read_table(job.spark, data_dir, name), table_path(data_dir, name)
+    files = len(rows.inputFiles())
+    if files < batches:
+        inbox = f"{job.folder}/inbox"
+        path = table_path(inbox, name)
+        rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(path)
+        files = len(read_table(job.spark, inbox, name).inputFiles())
+    return Feed(path, min(ceil(files / batches), FILES_PER_BATCH))
+
+
 def _partitions_for(job: StreamJob, data_dir: str) -> int:
     """As many shuffle partitions as the input can fill, since Spark never merges those that hold state."""
     size = sum(size_in_bytes(job.spark, table_path(data_dir, name)) for name in job.inputs)
     needed = max(size // INPUT_BYTES_PER_PARTITION, job.spark.sparkContext.defaultParallelism)
     return min(needed, int(job.spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-def _replay_in_deliveries(job: StreamJob, tables: Tables, deliveries: int) -> None:
-    """Start the job for each delivery and stop it after, so that all but the first resume from saved progress."""
-    outbox, inbox = f"{job.folder}/outbox", f"{job.folder}/inbox"
-
-    def deal(name: str) -> dict[int, str]:
-        dealt = tables[name].withColumn("delivery", F.pmod(F.monotonically_increasing_id(), F.lit(deliveries)))
-        dealt.write.partitionBy("delivery").parquet(f"{outbox}/{name}")
-        if 0 not in numbered_folders(job.spark, f"{outbox}/{name}", "delivery="):
-            # A stream cannot start without its inbox, so the first delivery brings at least an empty file.
-            tables[name].where(F.lit(False)).write.parquet(f"{outbox}/{name}/delivery=0")
-        return numbered_folders(job.spark, f"{outbox}/{name}", "delivery=")
-
-    parcels = run_together(job.spark, [partial(deal, name) for name in job.inputs])
-    for number in range(deliveries):
-        for name, folders in zip(job.inputs, parcels):
-            if number in folders:
-                rename(job.spark, folders[number], f"{table_path(inbox, name)}/{number}")
-        job.start(inbox).awaitTermination()

@@ -28,7 +28,7 @@ class PriceChanges(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.quotes = MergingTable(spark, f"{folder}/quotes", _first_arrivals)
+        self.quotes = MergingTable(spark, f"{folder}/quotes", _first_arrivals, looked_up_by=["player_id"])
         self.changes = last_wins(spark, f"{folder}/price_changes", ["player_id", "fetch_id"], "batch_no")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -38,9 +38,8 @@ class PriceChanges(StreamJob):
         self.quotes.upsert(quoted.withColumn("batch_no", F.lit(batch_id)), batch_id)
 
         is_new = F.col("batch_no") == batch_id
-        stored = self.quotes.unmerged()
-        of_touched_players = self.quotes.read_matching(stored.where(is_new).select("player_id").distinct())
-        timelines = OrderedGroups.of(of_touched_players, ["player_id"], FETCH_ORDER, sized_by=stored)
+        stored = self.quotes.unmerged_matching(self.quotes.changes(batch_id).select("player_id"))
+        timelines = OrderedGroups.of(_first_arrivals(stored), ["player_id"], FETCH_ORDER, sized_by=stored)
         quote = F.struct("price", "batch_no")
         steps = timelines.look_back(1, lambda window: {"before": F.lag(quote).over(window)}).rows
         adds_change = is_new & (F.col("price") != F.col("before.price"))

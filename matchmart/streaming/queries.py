@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchmart.runtime import scratch_folder
-from matchmart.sources.tables import read_table
 from matchmart.streaming.actual_vs_expected import ActualVersusExpected
 from matchmart.streaming.appearances import AppearanceUpsert
 from matchmart.streaming.documents import HistoryIngest, ReportIngest
@@ -14,8 +13,7 @@ from matchmart.streaming.weekly_totals import WeeklyTeamTotals
 
 def stream_appearance_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored appearance table after all staged rows have streamed into it."""
-    store = read_table(spark, data_dir, "appearance_store")
-    return replay(AppearanceUpsert(spark, scratch_folder(spark, "appearance-upsert"), store), data_dir)
+    return replay(AppearanceUpsert(spark, scratch_folder(spark, "appearance-upsert")), data_dir)
 
 
 def stream_report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,8 +23,10 @@ def follow_inbox(
 ) -> DataFrame:
     """Apply the new files in `<data_dir>/<input table>.parquet/` to the job's tables in `output_dir`.
 
-    With an `interval` such as "1 minute", the job keeps looking for files until it is stopped.
+    With an `interval` such as "1 minute", the job keeps looking for files until it is stopped. The
+    appearance table starts as the folder's `appearance_store`, if it has one.
     """
     stream = JOBS[job](spark, output_dir)
+    stream.seed(data_dir)
     stream.start(data_dir, interval).awaitTermination()
     return stream.result()

@@ -7,6 +7,7 @@ import pytest
 
 from matchmart.operators.skew import GROUP_ROWS_SETTING
 from matchmart.runtime import build_session
+from tests.building import write_folder
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -45,3 +46,9 @@ def limit_groups(spark):
     """Call with a row count to make larger groups take the paths meant for hot keys."""
     yield lambda rows: spark.conf.set(GROUP_ROWS_SETTING, rows)
     spark.conf.unset(GROUP_ROWS_SETTING)
+
+
+@pytest.fixture
+def run_on(spark, tmp_path_factory):
+    """Call with a query and some input tables, to run it on a new folder of them."""
+    return lambda query, **tables: query(spark, write_folder(tmp_path_factory.mktemp("input"), **tables))

@@ -89,9 +89,20 @@ def test_missing_and_unusable_documents_are_told_apart(spark, tmp_path):
 def test_a_document_is_stale_once_its_team_has_played_on_a_later_day(spark, tmp_path):
     fetches = [response(player, player_url(player), "{}", day) for player, day in ((18, 19), (19, 18.4), (159, 4))]
     fetches.append(response(1, player_url(159), "{}", day=30, status=500))
-    folder = write_folder(tmp_path, **{**season_tables(), "player_docs": fetches})
-    ages = queries.player_document_freshness(spark, folder)
-    assert rows_of(ages, "player_id", "missed_match_days") == [(18, 0), (19, 1), (159, 2)]
+    fetches += [response(2, player_url(30), None, status=None), response(3, player_url(200), "{}")]
+    tables = {**season_tables(), "player_docs": fetches}
+    tables["snapshot_docs"].append(response(2, "other", snapshot(element(200, team=50, element_type=9), element(None))))
+    ages = queries.player_document_freshness(spark, write_folder(tmp_path, **tables))
+    assert rows_of(ages, "player_id", "missed_match_days", "status") == [
+        (18, 0, "fresh"),
+        (19, 1, "stale"),
+        (30, None, "always_failed"),
+        (99, None, "never_fetched"),
+        (159, 2, "stale"),
+        (162, None, "never_fetched"),
+        (200, None, "no_matches"),
+        (None, None, "no_id"),
+    ]
 
 
 def test_each_team_name_gets_its_most_serious_problem(spark):

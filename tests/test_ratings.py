@@ -8,7 +8,8 @@ from statistics import fmean
 import pytest
 
 from matchmart.models.elo import elo_ratings
-from matchmart.models.projection import TYPICAL_XG, projected_league_table
+from matchmart.models.places import place_chances
+from matchmart.models.projection import TYPICAL_XG, projected_league_table, season_outlook
 from matchmart.models.strength import team_strength_ratings
 from tests.building import random_matches, read_rows, table
 from tests.comparing import assert_rows, rows_of
@@ -102,9 +103,45 @@ def test_the_projected_table_adds_the_worth_of_unplayed_matches(spark):
         points[str(match["league_id"]), str(match[f"{sides[0]}_id"])] += worth
 
     schedule = table(spark, "match_archive", matches).selectExpr(
-        *("string(league_id) AS url", "fixture_id AS seq", "1 AS gw", "home_goals || '–' || away_goals AS score"),
+        *("string(league_id) AS url", "fixture_id AS seq", "gw", "home_goals || '–' || away_goals AS score"),
         *("string(home_id) AS home_name", "string(away_id) AS away_name", "home_xg", "away_xg"),
     )
     projected = rows_of(projected_league_table(schedule), "url", "projected_place", "team_name", "projected_points")
     assert projected == sorted(projected, key=lambda row: (row[0], -row[3], row[2]))
     assert {(url, team): worth for url, _, team, worth in projected} == pytest.approx(points, abs=1e-6)
+
+
+def schedule_of(spark, *matches: tuple):
+    columns = "gw int, home_name string, away_name string, score string, home_xg double, away_xg double"
+    rows = [("s", seq, *match) for seq, match in enumerate(matches)]
+    return spark.createDataFrame(rows, f"url string, seq int, {columns}")
+
+
+def test_a_win_under_a_blank_gameweek_scores_and_a_repeated_header_is_no_match(spark):
+    header = (None, "Home", "Away", "Score", None, None)
+    schedule = schedule_of(spark, (1, "A", "B", "1–0", 1.0, 1.0), header, (None, "B", "A", "0–2", 1.0, 1.0))
+    assert rows_of(projected_league_table(schedule), "team_name", "played", "points") == [("A", 2, 6), ("B", 2, 0)]
+
+
+@pytest.mark.parametrize("results_per_task", [10**9, 30_000])
+def test_place_chances_are_near_those_of_trying_every_ending(spark, monkeypatch, results_per_task):
+    monkeypatch.setattr("matchmart.models.places._RESULTS_PER_TASK", results_per_task)
+    played = [(1, "A", other, "2–0", 2.0, 0.5) for other in "BCD"] + [(2, "B", "C", "1–1", 1.0, 1.4)]
+    left = [(3, home, away, None, None, None) for home, away in ("BD", "DC", "CB", "BA")]
+    season = season_outlook(schedule_of(spark, *played, *left))
+    remaining, exact = season.where("home_goals IS NULL").collect(), defaultdict(float)
+    for ending in product([("home_win", 3, 0), ("draw", 1, 1), ("away_win", 0, 3)], repeat=len(remaining)):
+        points = {"A": 9, "B": 1, "C": 1, "D": 0}
+        for match, (_, home, away) in zip(remaining, ending):
+            points[match.home_name] += home
+            points[match.away_name] += away
+        chance = math.prod(match[outcome] for match, (outcome, *_) in zip(remaining, ending))
+        ranked = sorted(points.values(), reverse=True)
+        for (team, own), (place, there) in product(points.items(), enumerate(ranked, 1)):
+            exact[team, place] += chance * (own == there) / ranked.count(own)
+    rows = rows_of(place_chances(season))
+    found = {(team, place): chance for _, team, place, chance in rows}
+    assert found == pytest.approx(exact, abs=0.02) and all(found[cell] == 0 for cell in exact if not exact[cell])
+    for line in (*"ABCD", 1, 2, 3, 4):
+        assert sum(chance for cell, chance in found.items() if line in cell) == pytest.approx(1, abs=1e-9)
+    assert rows_of(place_chances(season.repartition(3))) == rows

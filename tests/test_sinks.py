@@ -1,5 +1,6 @@
 """CSV folders, and the Parquet and database warehouses."""
 
+import shutil
 from datetime import date, datetime
 from pathlib import Path
 
@@ -87,7 +88,7 @@ def test_replace_changes_rows_and_columns_and_keeps_every_value(spark, warehouse
 
 
 def test_upsert_compares_keys_as_exact_text_and_can_be_repeated(spark, warehouse):
-    warehouse.replace("target", spark.createDataFrame([("a", "old", 1.0), ("b", None, 2.0)], SCHEMA), "key")
+    warehouse.replace("target", spark.createDataFrame([("a", "old", 1.0), ("b", None, 2.0)], SCHEMA), RULE)
     changes = spark.createDataFrame([("a", "new", None), ("a ", "padded", 3.0), ("A", None, 4.0)], SCHEMA)
     for _ in range(2):
         warehouse.upsert("target", changes, RULE)
@@ -105,6 +106,33 @@ def test_a_failed_write_leaves_the_old_table_and_the_next_one_succeeds(spark, wa
     assert warehouse.read("target").count() == 2
 
 
+def test_appended_rows_join_the_stored_ones(spark, warehouse):
+    warehouse.replace("log", spark.range(2))
+    for added in (spark.range(0), spark.range(1, 3), spark.range(5, 6)):
+        warehouse.append("log", added)
+    assert rows_of(warehouse.read("log")) == [(0,), (1,), (1,), (2,), (5,)]
+
+
+def test_an_upsert_reads_and_writes_only_the_sections_that_it_touches(spark, parquet):
+    parquet.replace("target", spark.createDataFrame([(f"k{n}", "old", 0.0) for n in (1, 2, 1002)], SCHEMA), RULE)
+    (untouched,) = Path(parquet.root, "target/v000001/section=1").glob("*.parquet")
+    content = untouched.read_bytes()
+    untouched.write_bytes(b"unreadable for the time of the upserts, made up for the test")
+    for key in ("k2", "k3"):
+        parquet.upsert("target", spark.createDataFrame([(key, "new", 1.0)], SCHEMA), RULE)
+    untouched.write_bytes(content)
+    folders = sorted(folder.removeprefix(f"{parquet.root}/target/") for folder in parquet.locations("target"))
+    assert folders == ["v000001/section=1", "v000002/patch=2", "v000003/patch=3"]
+    stored = [("k1", "old", 0.0), ("k1002", "old", 0.0), ("k2", "old", 1.0), ("k3", "new", 1.0)]
+    assert rows_of(parquet.read("target")) == stored
+
+    parquet.upsert("target", spark.createDataFrame([("k1", "", 5.0), ("k2", "", 5.0)], SCHEMA), RULE)
+    finished = Path(parquet.root, "target/v000004")
+    assert parquet.read("target").where("figure = 5").count() == 2
+    shutil.copytree(finished.with_name("v000002"), finished.with_name("v000005"), ignore=lambda *_: ["_SUCCESS"])
+    assert parquet.read("target").where("figure = 5").count() == 2
+
+
 def test_a_version_without_its_marker_is_not_read(spark, parquet):
     parquet.replace("target", spark.range(3))
     unfinished = Path(parquet.root, "target", "v000002")
@@ -114,7 +142,7 @@ def test_a_version_without_its_marker_is_not_read(spark, parquet):
 
 
 def test_a_leftover_staging_table_is_replaced_and_then_dropped(spark, database):
-    database.replace("target", spark.createDataFrame([], SCHEMA), "key")
+    database.replace("target", spark.createDataFrame([], SCHEMA), RULE)
     database.replace("target_staging", spark.range(3))
     database.upsert("target", spark.createDataFrame([("a", "new", 1.0)], SCHEMA), RULE)
     assert rows_of(database.read("target")) == [("a", "new", 1.0)]
@@ -122,7 +150,7 @@ def test_a_leftover_staging_table_is_replaced_and_then_dropped(spark, database):
 
 
 def test_a_merge_that_fails_changes_nothing(spark, database):
-    database.replace("target", spark.createDataFrame([("a", "old", 1.0)], SCHEMA), "key")
+    database.replace("target", spark.createDataFrame([("a", "old", 1.0)], SCHEMA), RULE)
     twice = spark.createDataFrame([("a", "new", 2.0), ("b", "one", 3.0), ("b", "two", 4.0)], SCHEMA)
     with pytest.raises(Exception, match="duplicate key"):
         database.upsert("target", twice, RULE)
@@ -152,5 +180,6 @@ def test_mysql_upserts_with_one_statement_on_a_binary_key():
         "CREATE TABLE `odd``name`"
         " (`key` VARCHAR(700) CHARACTER SET utf8mb4 COLLATE utf8mb4_0900_bin NOT NULL, `gw` INT)"
     )
+    assert mysql.swap("t", "new", "old") == ["RENAME TABLE `t` TO `old`, `new` TO `t`", "DROP TABLE `old`"]
     with pytest.raises(ValueError, match="jdbc:mysql:"):
         dialect_for("jdbc:other://db.example")

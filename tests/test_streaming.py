@@ -10,12 +10,14 @@ from pyspark.errors import StreamingQueryException
 
 from matchmart.operators.reshape import stack
 from matchmart.operators.selection import last_rows
+from matchmart.runtime import session_settings
 from matchmart.streaming.actual_vs_expected import ActualVersusExpected
 from matchmart.streaming.appearances import AppearanceUpsert
 from matchmart.streaming.documents import HistoryIngest, ReportIngest
 from matchmart.streaming.job import replay
 from matchmart.streaming.prices import PriceChanges
-from matchmart.streaming.tables import COMPACT_EVERY, MergingTable
+from matchmart.streaming.service import follow_inbox
+from matchmart.streaming.tables import COMPACT_EVERY, MergingTable, last_wins
 from matchmart.streaming.weekly_totals import WeeklyTeamTotals
 from tests.building import (
     arrow_table,
@@ -147,12 +149,43 @@ def test_either_side_may_come_first_be_corrected_or_vanish(deliver):
     assert combined(crash=True, player_docs=[document(3, "b")]) == [("1_1_7", 2, 0.5)]
 
 
-def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
-    documents = [response(number, "p", history(entry(1, gw=number))) for number in range(8)]
-    table(spark, "player_docs", documents).repartition(4).write.parquet(f"{tmp_path}/player_docs.parquet")
-    result = replay(HistoryIngest(spark, f"{tmp_path}/job"), str(tmp_path), batches=2)
-    assert rows_of(result, "gw") == [(7,)]
-    assert (tmp_path / "job/rows/changes-1").exists() and not (tmp_path / "job/outbox").exists()
+def test_inputs_of_few_and_many_files_are_replayed_alike_with_a_restart(spark, tmp_path):
+    tables = {
+        "player_docs": [response(n, f"p{n % 4}", history(entry(n % 4, total_points=n))) for n in range(8)],
+        "appearance_batches": [staged(n, f"{n % 5}_1_7", xg=float(n)) for n in range(40)],
+    }
+
+    def replayed(folder: str, *files: int) -> tuple:
+        for (name, rows), count in zip(tables.items(), files):
+            (tmp_path / f"{folder}/{name}.parquet").mkdir(parents=True)
+            for part in range(count):
+                pq.write_table(arrow_table(name, rows[part::count]), tmp_path / f"{folder}/{name}.parquet/{part}")
+        job, runs = ActualVersusExpected(spark, f"{tmp_path}/{folder}-job"), []
+        start_on = job.start_on
+        job.start_on = lambda *given, **named: runs.append(start_on(*given, **named)) or runs[-1]
+        result = rows_of(replay(job, f"{tmp_path}/{folder}"), "appearance_key", "points", "xg")
+        return result, [[progress.batchId for progress in run.recentProgress] for run in runs]
+
+    expected = [(f"{n}_1_7", n + 4, n + 35.0) for n in range(4)], [[0], [1, 2]]
+    assert replayed("many", 4, 40) == replayed("single", 1, 1) == expected
+    assert not (tmp_path / "many-job/inbox").exists()
+
+
+def test_the_live_appearance_table_starts_as_the_store(spark, tmp_path):
+    for name, rows in (("appearance_store", [dict(appearance_key="old")]), ("appearance_batches", [staged(1, "new")])):
+        table(spark, name, rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    result = follow_inbox(spark, str(tmp_path), "appearances", f"{tmp_path}/job")
+    assert rows_of(result, "appearance_key", "last_row_id") == [("new", 1), ("old", None)]
+
+
+def test_a_lookup_reads_only_the_stored_rows_near_its_keys(spark, tmp_path):
+    stored = last_wins(spark, str(tmp_path), ["key"], "turn")
+    stored.seed(spark.range(1_000_000).selectExpr("(id * 7 % 1000000) || '_1_7' AS key", "0 AS turn"))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = stored.read_matching(spark.sql("VALUES ('5_1_7'), ('900000_1_7') AS keys (key)"))
+        assert sorted(found.collect()) == [("5_1_7", 0), ("900000_1_7", 0)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 2 <= scan.metrics().apply("numOutputRows").value() < 100_000
 
 
 def test_an_entry_is_withdrawn_also_in_a_batch_that_compacts(spark, tmp_path):
