@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -39,6 +40,7 @@ from matchmart.streaming import service
 
 _JOB_MODULES = (star_schema, refresh, intake, appearances, api_tables, staged, inbox, mending, archiving, importing)
 _QUERY_MODULES = (sources, plans, quality, analytics, models, streaming, service, reading, joining, storing)
+_MODULES = (*_JOB_MODULES, *_QUERY_MODULES)
 
 
 def _json_file(path: str) -> dict[str, str]:
@@ -51,7 +53,6 @@ _JDBC = {"type": _json_file, "metavar": "FILE", "help": "a JSON file of Spark JD
 # How to read the parameters that are not plain text.
 _OPTIONS = {
     **dict.fromkeys(("start", "stop", "run_date", "first_run_date", "cutoff"), _DAY),
-    **dict.fromkeys(("gameweeks", "club_limit", "team_id"), {"type": int}),
     "job": {"choices": service.JOBS},
     "lists": {"metavar": "FOLDER", "help": "a Parquet warehouse whose mended lists are to be used"},
     "options": _JDBC,
@@ -61,11 +62,11 @@ _OPTIONS = {
 }
 
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
+def commands(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job and query modules that takes a session and a data folder."""
     return {
         name: function
-        for module in (*_JOB_MODULES, *_QUERY_MODULES)
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -81,6 +82,8 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
                 parser.add_argument(f"--{field.name.replace('_', '-')}", default=field.default)
             continue
         settings = {"required": parameter.default is parameter.empty, **_OPTIONS.get(parameter.name, {})}
+        if parameter.annotation in (int, int | None):
+            settings["type"] = int
         parser.add_argument(f"--{parameter.name.replace('_', '-')}", default=argparse.SUPPRESS, **settings)
         if parameter.name == "target":
             parser.add_argument("--database", default=argparse.SUPPRESS, **_JDBC)
@@ -88,10 +91,10 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
     parser.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="the format for --save")
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="matchmart", description=__doc__)
     choices = parser.add_subparsers(metavar="COMMAND", required=True)
-    for name, command in commands().items():
+    for name, command in commands(modules).items():
         description = inspect.getdoc(command)
         choice = choices.add_parser(name, help=description.splitlines()[0], description=description)
         choice.set_defaults(command=command)
@@ -99,9 +102,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Parse the command line, run the command, and show or save what it returns."""
-    parser = _parser()
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
+    """Parse the command line, run the command of `modules`, and show or save what it returns."""
+    parser = _parser(modules)
     arguments = vars(parser.parse_args(argv))
     if "database" in arguments and "target" in arguments:
         parser.error("give --target or --database, not both")

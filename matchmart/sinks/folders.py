@@ -39,3 +39,9 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether the write to this folder finished."""
     files, marker = _resolve(spark, f"{path}/_SUCCESS")
     return files.exists(marker)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and root that Spark would read into it."""
+    files, location = _resolve(spark, path)
+    return files.makeQualified(location).toString()
