@@ -19,7 +19,8 @@ from matchmart.runtime import materialize_as_table
 class Rule(NamedTuple):
     """A kind of candidate. Group `group` of `pattern` is its value and ends the match.
 
-    Matches of a `base` rule are always reported; those of the others only if they turn out live.
+    Matches of a `base` rule are always reported; those of the others only if they turn out live. It is
+    the ownership count that makes those wider patterns usable.
     """
 
     kind: str
@@ -35,6 +36,8 @@ RULES = (
     Rule("hex", r"[0-9a-f]{16,}", 0, 16, True),
     # A long unbroken run with both cases and a digit, as most services' keys and bearer tokens are.
     Rule("opaque", r"(?<![\w+-])(?=[\w+-]{24})(?=[\w+-]*[a-z])(?=[\w+-]*[A-Z])(?=[\w+-]*\d)[\w+-]+", 0, 24, False),
+    Rule("login", r"://[^\s/:@]*+:([^\s/@]++)(?=@)", 1, 8, False),
+    Rule("private_key", r"PRIVATE KEY-----\s*+([A-Za-z0-9+/=\s]*[A-Za-z0-9+/=])(?=\s*+-----END)", 1, 64, False),
 )
 
 _PLACEHOLDER = r"(?i)example|sample|dummy|changeme|placeholder|redacted|your[_-]|x{4}|0{8}|123456|abcdefg"
@@ -54,22 +57,22 @@ def _matches(text: Column, number: int) -> Column:
     """A rule's leftmost non-overlapping matches. `advance` is how far each ends after the one before."""
     rule = RULES[number]
 
-    def describe(match: Column, place: Column, gap: Column) -> Column:
-        return let(
-            F.regexp_extract(match, rule.pattern, rule.group),
-            lambda value: F.struct(
-                F.lit(number).alias("rule"),
-                place.alias("place"),
-                (F.length(gap) + F.length(match)).alias("advance"),
-                F.length(value).alias("length"),
-                F.unhex(F.sha2(value, 256)).alias("value_hash"),
-                _looks_random(value).alias("looks_random"),
-            ),
+    def describe(match: Column, place: Column, gap: Column, value: Column) -> Column:
+        return F.struct(
+            F.lit(number).alias("rule"),
+            place.alias("place"),
+            (F.length(gap) + F.length(match)).alias("advance"),
+            F.length(value).alias("length"),
+            F.unhex(F.sha2(value, 256)).alias("value_hash"),
+            _looks_random(value).alias("looks_random"),
         )
 
     def described(found: Column) -> Column:
-        gaps = F.when(F.size(found) > 0, F.split(text, rule.pattern))
-        return let(gaps, lambda gap: F.transform(found, lambda match, place: describe(match, place, gap[place])))
+        gaps, values = F.split(text, rule.pattern), F.regexp_extract_all(text, F.lit(rule.pattern), rule.group)
+        return let(
+            F.when(F.size(found) > 0, F.struct(gaps.alias("gaps"), values.alias("values"))),
+            lambda cut: F.transform(found, lambda match, i: describe(match, i, cut["gaps"][i], cut["values"][i])),
+        )
 
     return let(F.regexp_extract_all(text, F.lit(rule.pattern), 0), described)
 
@@ -137,6 +140,8 @@ def find_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> Da
     `n_repositories` and `n_owners` that hold the value, and a `verdict`: `example` if it is widely
     copied, else `live` if it looks random, else `unlikely`. Findings are ordered by start, and on a
     tie like `RULES`. All null owners count as one, as do an owner's null repositories.
+
+    Texts are scanned whole, other columns are ignored, and an empty table gives no rows.
     """
     return _with_findings(documents, F.col("doc_id"), ownership).withColumnRenamed("row", "doc_id")
 
@@ -146,6 +151,7 @@ def mask_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> Da
 
     A stretch that starts with a widely copied value becomes `[EXAMPLE]`, since a leaked key can be copied
     too, and any other `[SECRET]`. Texts without a candidate, null ones included, pass unchanged and unshuffled.
+    Repeated rows stay repeated, the other columns may have any names, and an empty table stays empty.
     """
     text = F.col("text").cast("string")
     suspect = F.coalesce(F.greatest(*(text.rlike(rule.pattern) for rule in RULES)), F.lit(False))
