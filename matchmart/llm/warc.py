@@ -22,6 +22,7 @@ from matchmart.llm.batches import SLICE_BYTES, SLICE_ROWS, utf8
 from matchmart.llm.warc_format import DamagedRecord, labelled_sha1, read_archive, serialize, write_archive
 from matchmart.operators.skew import as_lookup, broadcast_if_small
 from matchmart.runtime import materialize_as_table
+from matchmart.sinks.folders import qualified
 
 MIN_REVISIT_BYTES = 1000
 PAGE_ID_HEADER = "page-id"
@@ -44,8 +45,8 @@ _RECORD = pa.struct(
 
 
 def _locate(path: str) -> tuple[FileSystem, str]:
-    """The file system of an absolute path or an unescaped URI, as Spark spells them, and the path within it."""
-    return FileSystem.from_uri(path if path.startswith("/") else quote(path, safe="/:@"))
+    """The file system of an unescaped URI, as Spark spells them, and the path within it."""
+    return FileSystem.from_uri(quote(path, safe="/:@"))
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
@@ -84,14 +85,16 @@ def _record(page: dict, date: str) -> bytes:
 def write_warc(
     pages: DataFrame, folder: str, captured_at: datetime | None = None, min_revisit_bytes: int = MIN_REVISIT_BYTES
 ) -> None:
-    """Write a record for each row of `page_id`, `url` and `html` into `folder`, an absolute path or URI that is new.
+    """Write a record for each row of `page_id`, `url` and `html` into `folder`, which must not exist yet.
 
     Of equal payloads of `min_revisit_bytes` or more, that with the largest id is a response and the
     others are revisits of it; rows that tie on that id are all responses. A null page is empty, a null
-    id ranks lowest, and a null address is replaced by the record's id. Other columns are ignored.
+    id ranks lowest, and a null address is replaced by the record's id. Pages of any length are stored
+    whole, other columns are ignored, and an empty table leaves an empty folder.
 
     An archive gets its name only when it is complete, so a task that is run again leaves no duplicates.
     """
+    folder = qualified(pages.sparkSession, folder)
     files, root = _locate(folder)
     if files.get_file_info(root).type != FileType.NotFound:
         raise FileExistsError(folder)
