@@ -1,4 +1,7 @@
-"""Running NumPy code on a text column, a bounded slice of it at a time."""
+"""Running NumPy code on a text column, a bounded slice of it at a time.
+
+A text is never cut, so a Python worker needs up to some 50 times the longest text's size in memory.
+"""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple

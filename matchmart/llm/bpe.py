@@ -198,7 +198,8 @@ def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Encode every text and decode it again, in one pass. There is one row for each row, repeated ones included.
 
     The columns are `doc_id`, `token_ids`, `ids_sha256` (of the ids as little-endian 32-bit integers)
-    and `decoded`. A null text is empty, and other columns are ignored.
+    and `decoded`. A null text is empty, a long one is encoded whole, other columns are ignored, and an
+    empty table gives no rows.
     """
     codec = Codec(vocabulary)
 

@@ -174,6 +174,7 @@ def find_contamination(
 
     Null and empty texts have no words, on either side. Repeated documents each get their row. An id
     that several items share is listed once, and a null id is not listed, though its item hits.
+    Texts are streamed whole, other columns are ignored, and an empty benchmark hits nothing.
     """
     found = _with_hits(documents, F.col("doc_id"), benchmark, limits).withColumnRenamed("row", "doc_id")
     spans = F.transform("spans", _in_letters).alias("spans")

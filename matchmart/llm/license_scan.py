@@ -158,6 +158,7 @@ def scan_licenses(documents: DataFrame, model: LicenseModel, limits: LicenseLimi
     `similarity` and `paragraph_no`; a tie goes to the first paragraph, and a bare reservation of rights
     yields to any licence. Without one, as for null and empty texts, it is `unknown` and those four are null.
     `n_unconfirmed` counts the predictions that no template bore out, which are worth a look.
+    Texts are read whole, a null id is an id like any other, and an empty table gives no rows.
     """
     rank = F.struct(F.col("family") != PROPRIETARY, F.round("probability", 9), -F.col("paragraph_no"))
     evidence = F.struct("family", "probability", "template", "similarity", "paragraph_no")

@@ -4,6 +4,7 @@ The model is fitted on a bounded sample. Every document is then counted and scor
 over Arrow batches, without a shuffle.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -34,9 +35,10 @@ class QualityLimits(NamedTuple):
     min_probability: float = 0.5
 
 
-def _grams(texts: list[bytes], words: Words) -> list[Grams]:
-    unigrams = word_unigrams(words)
-    return [unigrams, bigrams(unigrams), character_grams(texts, 2), character_grams(texts, 3)]
+def _grams(texts: list[bytes], words: Words) -> Iterator[Grams]:
+    yield (unigrams := word_unigrams(words))
+    yield bigrams(unigrams)
+    yield from (character_grams(texts, length) for length in (2, 3))
 
 
 class QualityModel(NamedTuple):
@@ -55,7 +57,7 @@ class QualityModel(NamedTuple):
 
 def _packed_features(texts: list[bytes]) -> tuple[list[bytes], list[bytes]]:
     """Each text's feature numbers and shares. However long it is, there are at most `2 ** _FEATURE_BITS`."""
-    kinds = _grams(texts, split_words(texts))
+    kinds = list(_grams(texts, split_words(texts)))
     cells, places = np.unique(np.concatenate([grams.cells(_FEATURE_BITS) for grams in kinds]), return_inverse=True)
     each = np.concatenate([np.repeat(1 / np.maximum(grams.counts, 1), grams.counts) for grams in kinds])
     cuts = np.searchsorted(cells, np.arange(1, len(texts)) << _FEATURE_BITS)
@@ -118,6 +120,8 @@ def judge_quality(documents: DataFrame, model: QualityModel, limits: QualityLimi
     - `n_repeat_words`: words in a run of three that occurs at least twice.
     - `base_failed`: too few words, or too many of them repeated. Null and empty texts count 0 and fail.
     - `kept`: not failed, and the model's `probability` reaches the limit; a tie is kept.
+
+    Texts are measured whole, other columns are ignored, and an empty table gives no rows.
     """
     failed, kept = _verdicts(limits)
     measured = documents.select("doc_id", _measures(model))

@@ -62,7 +62,8 @@ def near_duplicate_groups(
 
     Fingerprints within `max_distance` bits are linked, and `component_id` is the smallest id that can
     be reached. Null ids are passed over, so it is null only if all are. `root`, the group's smallest
-    fingerprint, tells groups apart even where ids are null or reused. Blank texts form one group.
+    fingerprint, tells groups apart even where ids are null or reused. Null and blank texts form one
+    group, long ones are hashed whole, and an empty table gives no rows.
     """
     signed = materialize_as_table(documents.select("doc_id", fingerprint("text", shingle_words)))
     distinct = materialize_as_table(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
@@ -79,7 +80,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group, that with the smallest id, with all its columns whatever they are called.
 
-    Of rows that tie on that id, or that all have none, one is chosen by a hash of its text.
+    Of rows that tie on that id, or that all have none, one is chosen by a hash of its text. An empty
+    table stays empty.
     """
     groups = materialize_as_table(near_duplicate_groups(documents, shingle_words, max_distance))
     first = F.col("doc_id").eqNullSafe(F.col("component_id"))

@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from matchmart.cli import main
+from matchmart.llm import queries
 from matchmart.llm.queries import balanced_shards
 from matchmart.llm.sharding import assign_shards, write_shards
 from matchmart.llm.statements import BALANCED_SHARDS
@@ -60,3 +62,8 @@ def test_the_sample_matches_its_statement(spark, sample):
         connection.read_parquet(f"{sample}/documents.parquet").create_view("documents")
         expected = connection.sql(BALANCED_SHARDS).fetchall()
     assert_rows(balanced_shards(spark, sample).select("doc_id", "size", "shard", "slot"), expected)
+
+
+def test_the_command_line_takes_a_shard_count(spark, sample, tmp_path):
+    main(["balanced_shards", sample, "--shards", "3", "--save", f"{tmp_path}/out"], [queries])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out").select("shard").distinct(), [(0,), (1,), (2,)])
