@@ -2,6 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder, which
 also holds the `labels` and the `benchmark`. All but the last return the columns of `documents`.
+
+In every stage, texts are processed whole, any column may hold nulls, further columns may have any
+names, and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,27 +27,36 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, among them null and empty ones."""
+    """Drop the documents that the quality rules reject, among them null and empty ones. Repeats fare alike."""
     return keep_good_documents(docs, train_quality_model(docs, read_corpus_table(spark, sf_dir, "labels")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of repeated rows, copies and near copies: that with the smallest id."""
+    """Keep one document of each group of repeated rows, copies and near copies: that with the smallest id.
+
+    Null and blank texts are copies of each other, and of rows that tie on the id one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop contaminated documents, and cut benchmark passages out of those that they are a small part of."""
+    """Drop contaminated documents, and cut benchmark passages out of those that they are a small part of.
+
+    Null and empty texts stay, repeats fare alike, and a document exactly at the coverage limit goes.
+    """
     return _recounted(decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark")))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials. Every document stays."""
+    """Mask credentials. Every row stays, repeated ones too, and null and empty texts are unchanged."""
     return _recounted(mask_secrets(docs))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, with their number and digests that prove the round trip."""
+    """Each document's token ids, with their number and digests that prove the round trip.
+
+    Null and empty texts have no tokens, and repeated rows each get their own.
+    """
     return summarize_tokens(round_trip(docs, default_vocabulary()))
 
 
