@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from matchmart.llm.batches import matrix_sum, measure_texts, split_words, text_slices, utf8
 from matchmart.llm.labels import labelled_sample
 from matchmart.llm.ngrams import character_grams, word_unigrams
-from matchmart.operators.skew import spread
 from matchmart.runtime import materialize
 
 _TERM_BITS = 12
 _TERMS = 1 << _TERM_BITS
 _ITERATIONS = 3
+_SAMPLE_ROWS_PER_TASK = 2000
 _BLOCK_VECTORS = 4096
 # Similarities this close count as tied, so that rounding cannot choose between equal texts.
 _TIE = 1e-9
@@ -99,7 +99,9 @@ def train_neighbour_model(
 ) -> NeighbourModel:
     """Embed at most `max_labelled_rows` labelled documents. That bounds the broadcast: 5.5 MB by default."""
     idf = _inverse_frequencies(documents)
-    sample = materialize(spread(labelled_sample(documents, labels, label, max_labelled_rows), "doc_id"))
+    # Every task returns a whole matrix, so their number follows the sample and not the corpus.
+    tasks = -(-max_labelled_rows // _SAMPLE_ROWS_PER_TASK)
+    sample = materialize(labelled_sample(documents, labels, label, max_labelled_rows).repartition(tasks))
     basis = _latent_basis(sample, idf, dimensions)
 
     def embed(texts: list[bytes]) -> list:
