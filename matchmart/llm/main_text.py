@@ -11,19 +11,20 @@ them count the nominees in their suffix arrays, and the sums decide (Savasere et
 """
 
 from collections import Counter
+from collections.abc import Callable
 from functools import partial
 from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from matchmart.llm.batches import measure_texts, offsets_of, split_words, text_or_empty
 from matchmart.llm.html_blocks import ANYWHERE, BlockReader
 from matchmart.llm.suffix_array import streams_sharing
-from matchmart.operators.skew import broadcast_if_small
+from matchmart.operators.skew import broadcast_if_small, spread
 from matchmart.runtime import materialize_as_table
 
 _FLAGS = dict.fromkeys(("furniture", "mostly_links", "bare"), pa.bool_())
@@ -31,6 +32,7 @@ _BLOCK = pa.struct({"text": pa.binary(), "place": pa.int64(), "scope": pa.int8()
 _COUNTS = ("n_blocks", "n_repeated_blocks", "n_marked_blocks")
 # A page below this share of its host's mean length lacks something that the others have.
 _SHORT_PAGE = 0.9
+_MAX_BUNDLES = 1024
 # The tokens for the start and the end of a block. No UTF-8 text holds these bytes.
 _OPEN, _CLOSE = b"\xfe ", b" \xff"
 
@@ -234,35 +236,48 @@ def _parsed(pages: DataFrame, *carried: Column | str) -> DataFrame:
 def _large_hosts(pages: DataFrame, limits: RepeatLimits, part_bytes: int) -> DataFrame:
     """`host` and its number of `parts`, where that is over 1."""
     by_size = F.ceil(F.sum(F.octet_length(text_or_empty("html"))) / part_bytes)
-    # In a smaller part, a substring of one or two pages would be frequent, and all would be nominated.
-    by_count = F.floor(F.count("*") * limits.min_percent / 250)
+    # In too small a part, rare substrings are frequent by chance, and the more parts there are the more often.
+    sightings = F.greatest(F.log2(F.count("*") / 1000), F.lit(2.5))
+    by_count = F.floor(F.count("*") * limits.min_percent / 100 / sightings)
     hosts = pages.groupBy("host").agg(F.least(by_size, by_count).alias("parts"))
     large = materialize_as_table(hosts.where(F.col("parts") > 1))
     return broadcast_if_small(large, large.count())
 
 
+def _in_every_part(
+    parts: GroupedData, substrings: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Run `step` on each part's pages and all `substrings` of its host, which several tasks send out in bundles."""
+    bundle = F.pmod(F.xxhash64("substring"), F.least("parts", F.lit(_MAX_BUNDLES)))
+    bundles = spread(substrings.withColumn("bundle", bundle), "host", "bundle").groupBy("host", "parts", "bundle")
+    sent = bundles.agg(F.collect_list(F.struct(*substrings.columns)).alias("rows")).select(
+        "host", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "rows"
+    )
+
+    def unbundled(pages: pa.Table, received: pa.Table) -> pa.Table:
+        return step(pages, pa.Table.from_struct_array(received["rows"].combine_chunks().flatten()))
+
+    return parts.cogroup(sent.groupBy("host", "part")).applyInArrow(unbundled, schema)
+
+
 def _clean_in_parts(pages: DataFrame, limits: RepeatLimits, schema: str) -> DataFrame:
     """The pages are parsed and shuffled once; all three passes read that shuffle."""
     parts = _parsed(pages, "parts", F.pmod("identity", "parts").alias("part")).groupBy("host", "part")
     key = "host string, parts bigint, substring binary"
 
-    def meet(substrings: DataFrame, step: partial, result: str) -> DataFrame:
-        copies = substrings.select(F.inline(F.array(F.struct("*"))))
-        copies = copies.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        return parts.cogroup(copies.groupBy("host", "part")).applyInArrow(lambda own, sent: step(own, sent), result)
-
     def nominate(part: pa.Table) -> pa.Table:
         return _nominate(limits, part)
 
     nominees = parts.applyInArrow(nominate, key).distinct()
     sums = ("pages", "host_pages", "host_tokens")
-    counts = meet(nominees, partial(_count_nominees, limits), ", ".join([key, *(f"{name} bigint" for name in sums)]))
+    counted = ", ".join([key, *(f"{name} bigint" for name in sums)])
+    counts = _in_every_part(parts, nominees, partial(_count_nominees, limits), counted)
     totals = counts.groupBy("host", "parts", "substring").agg(*(F.sum(name).alias(name) for name in sums))
     elected = totals.where(_frequent(F.col("pages"), F.col("host_pages"), limits))
-    return meet(elected, partial(_clean_part, limits), schema)
+    return _in_every_part(parts, elected, partial(_clean_part, limits), schema)
 
 
-def extract_main_text(pages: DataFrame, limits: RepeatLimits = RepeatLimits(), part_bytes: int = 4 << 20) -> DataFrame:
+def extract_main_text(pages: DataFrame, limits: RepeatLimits = RepeatLimits(), part_bytes: int = 1 << 20) -> DataFrame:
     """The article of each row of `page_id`, `url` and `html`, as blocks joined by blank lines.
 
     Returns `page_id`, `url` and `text`, with the page's `n_blocks`, of which `n_repeated_blocks` went as
@@ -271,7 +286,7 @@ def extract_main_text(pages: DataFrame, limits: RepeatLimits = RepeatLimits(), p
     get their result but count as one page, copies of an article all keep it, and a tie between two places
     goes to the first. Rows without an address form one host, and other columns are ignored.
 
-    A task holds about `part_bytes` of HTML, or a few hundred pages if that is more.
+    A task holds about `part_bytes` of HTML, or some hundreds of pages (thousands of a vast host) if that is more.
     """
     identity = F.xxhash64("page_id", "url", "html").alias("identity")
     pages = pages.select(_host(F.col("url")).alias("host"), "page_id", F.col("url").cast("string"), identity, "html")

@@ -6,18 +6,19 @@ import numpy as np
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes sorted by their first `depth` tokens, and which of them agree on those with the one before.
 
-    This is prefix doubling (Manber and Myers, 1990), which takes log2(depth) sorts however repetitive
-    the tokens are. They must be numbered from 0 without large gaps, and `depth` be at least 2.
+    This is prefix doubling that sorts only the suffixes still tied (Larsson and Sadakane, 2007). It takes
+    log2(depth) sorts however repetitive the tokens are. They must be numbered from 0, and `depth` be at least 2.
     """
-    ranks, sorted_to = tokens + 1, 1
+    ranks, sorted_to = np.pad(tokens + 1, (0, depth)), 1
+    order, tied, agrees = np.arange(len(tokens)), np.arange(len(tokens)), np.zeros(len(tokens), bool)
     while sorted_to < depth:
-        step = min(sorted_to, depth - sorted_to)
-        keys = ranks * (ranks.max(initial=0) + 1)
-        keys[:-step] += ranks[step:]
-        order = np.argsort(keys)
-        agrees = np.diff(keys[order], prepend=-1) == 0
-        ranks[order] = np.cumsum(~agrees)
-        sorted_to += step
+        step, suffixes = min(sorted_to, depth - sorted_to), order[tied]
+        keys = ranks[suffixes] * (ranks.max() + 1) + ranks[suffixes + step]
+        ascending = np.argsort(keys)
+        order[tied] = suffixes = suffixes[ascending]
+        agrees[tied] = same = np.diff(keys[ascending], prepend=-1) == 0
+        ranks[suffixes] = np.maximum.accumulate(np.where(same, 0, tied)) + 1
+        tied, sorted_to = tied[same | np.roll(same, -1)], sorted_to + step
     return order, agrees
 
 
