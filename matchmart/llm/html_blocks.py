@@ -44,14 +44,19 @@ _FURNITURE_WORDS = set(
     cookie cookies consent notice banner popup modal newsletter subscribe share social
     ad ads advert adverts advertisement sponsor sponsored promo comment comments replies disqus""".split()
 )
+# Signs that some sites put on an element around the whole page.
+_WRAPPER_SIGNS = set("form nav navbar navigation menu header footer sidebar".split())
 # First words of class names that describe a wrapper or a topic, such as `has-sidebar` and `tag-social`.
 _DESCRIBING_WORDS = set("has with without no layout tag category".split())
+# Words that make a header the article's own.
+_ARTICLE_WORDS = {"article", "entry", "post"}
 
-ANYWHERE, IN_MAIN, IN_ARTICLE = range(3)
+# How far the markup vouches for a text. An article inside furniture is a teaser, unless the page has nothing else.
+IN_WRAPPED_ARTICLE, ANYWHERE, IN_MAIN, IN_ARTICLE = range(-1, 3)
 
 
 class Block(NamedTuple):
-    """`place` is a hash of the containers around the text; `scope` is `ANYWHERE`, `IN_MAIN` or `IN_ARTICLE`.
+    """`place` is a hash of the containers around the text; `scope` is `ANYWHERE` or one of the `IN_` values.
 
     `bare` text stands directly in a container, not in a paragraph, heading, list or table.
     """
@@ -65,11 +70,11 @@ class Block(NamedTuple):
 
 
 class _Context(NamedTuple):
-    """What holds inside an element. `furniture` names the element that made it so."""
+    """What holds inside an element. `furniture` has the signs that it is not the article."""
 
     place: int = 0
     scope: int = ANYWHERE
-    furniture: str = ""
+    furniture: frozenset[str] = frozenset()
     hidden: bool = False
     link: bool = False
 
@@ -83,18 +88,18 @@ def _inside(outer: _Context, name: str, markup: str) -> _Context:
     words = {word for label in parts if _DESCRIBING_WORDS.isdisjoint(label[:-1]) for word in label}
     role = attributes.get("role", "").lower()
     signs = (words & _FURNITURE_WORDS) | ({name} & _FURNITURE) | ({role} & _FURNITURE_ROLES)
-    if outer.scope:
+    if outer.scope or words & _ARTICLE_WORDS:
         signs.discard("header")
     hidden = name in _INVISIBLE or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
     if name not in _BLOCKS:
         return outer._replace(hidden=outer.hidden or hidden or bool(signs), link=outer.link or name == "a")
 
-    scope, furniture = outer.scope, outer.furniture or (name if signs else "")
+    scope, furniture = outer.scope, outer.furniture | signs
     if name == "main" or role == "main":
-        scope, furniture = max(scope, IN_MAIN), ""
+        scope, furniture = max(scope, IN_MAIN), frozenset()
     elif name == "article" or role == "article" or attributes.get("itemprop") == "articleBody":
-        # Some sites wrap the whole page in a form.
-        scope, furniture = IN_ARTICLE, "" if furniture == "form" and not signs else furniture
+        scope = IN_WRAPPED_ARTICLE if outer.furniture - {"form"} else IN_ARTICLE
+        furniture = (outer.furniture - _WRAPPER_SIGNS) | signs
     label = attributes.get("class") or ("" if name in _PROSE else attributes.get("id", ""))
     look = " ".join(_NAME_PART.findall(label))
     place = outer.place if name in _PROSE and not look else crc32(f"{name} {look}".encode(), outer.place)

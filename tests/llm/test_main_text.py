@@ -83,6 +83,15 @@ def test_markup_removes_what_does_not_repeat(spark):
     assert texts_of(spark, [page, links]) == ["Title\n\nText with a long link.", "Plain text"]
 
 
+def test_an_article_inside_furniture_counts_only_if_there_is_nothing_else(spark):
+    pages = [
+        "<div class='sidebar-left'><nav>Home</nav><article>Story</article></div>",
+        "<div class=entry-header>Title</div><div>Story</div><div class=sidebar><article>Teaser</article></div>",
+        "<div class=comments><article>Reply</article></div>",
+    ]
+    assert texts_of(spark, pages) == ["Story", "Title\n\nStory", ""]
+
+
 def test_a_host_in_parts_gives_what_the_whole_host_does(spark):
     chance = random.Random(1)
     adverts = [int(chance.expovariate(0.15)) for _ in range(600)]
