@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ from matchmart.operators.skew import broadcast_if_small, spread
 from matchmart.runtime import materialize_as_table
 
 _FLAGS = dict.fromkeys(("furniture", "mostly_links", "bare"), pa.bool_())
-_BLOCK = pa.struct({"text": pa.binary(), "place": pa.int64(), "scope": pa.int8(), **_FLAGS})
+_BLOCK = pa.struct({"place": pa.int64(), "scope": pa.int8(), **_FLAGS})
 _COUNTS = ("n_blocks", "n_repeated_blocks", "n_marked_blocks")
 # A page below this share of its host's mean length lacks something that the others have.
 _SHORT_PAGE = 0.9
@@ -73,9 +74,11 @@ class _Streams:
         _, firsts, self.page_of_row = np.unique(pages["identity"].to_numpy(), return_index=True, return_inverse=True)
         lists = pages["blocks"].take(firsts).combine_chunks()
         self.page_count, self.block_offsets = len(firsts), offsets_of(lists.value_lengths().to_numpy())
-        self.columns = [column.to_numpy(zero_copy_only=False).tolist() for column in lists.flatten().flatten()]
+        unpacked = map(zstandard.ZstdDecompressor().decompress, pages["texts"].take(firsts).to_pylist())
+        texts = [text for page in unpacked for text in page.splitlines()]
+        self.columns = [texts, *(field.to_numpy(zero_copy_only=False).tolist() for field in lists.flatten().flatten())]
         wanted = nominees["substring"].to_pylist() if nominees else []
-        self.words = split_words([*(_OPEN + text + _CLOSE for text in self.columns[0]), *wanted])
+        self.words = split_words([*(_OPEN + text + _CLOSE for text in texts), *wanted])
         self.token_offsets = self.words.offsets[: self.block_offsets[-1] + 1]
         self.nominee_starts = self.words.offsets[self.block_offsets[-1] : -1]
         starts = np.concatenate([self.token_offsets[self.block_offsets[:-1]], self.nominee_starts])
@@ -225,11 +228,15 @@ def _host(url: Column) -> Column:
 
 
 def _parsed(pages: DataFrame, *carried: Column | str) -> DataFrame:
-    def read(htmls: list[bytes]) -> list:
-        reader = BlockReader()
-        return [[reader.read(html.decode(errors="replace")) for html in htmls]]
+    """Each page's `blocks` and, one to a line, their `texts`, packed more tightly than the shuffle would."""
 
-    blocks = measure_texts("html", read, blocks=pa.list_(_BLOCK))
+    def read(htmls: list[bytes]) -> tuple[list, list]:
+        reader, packer = BlockReader(), zstandard.ZstdCompressor(level=1)
+        found = [reader.read(html.decode(errors="replace")) for html in htmls]
+        texts = [packer.compress("\n".join(block.text for block in page).encode()) for page in found]
+        return texts, [[block[1:] for block in page] for page in found]
+
+    blocks = measure_texts("html", read, texts=pa.binary(), blocks=pa.list_(_BLOCK))
     return pages.select("host", *carried, "page_id", "url", "identity", blocks)
 
 
