@@ -3,14 +3,14 @@
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.functions.keys import DEFAULT_SITES, Sites
 from matchmart.jobs.audit import audit_documents, measure, run_audited
 from matchmart.operators.reshape import stack
 from matchmart.plans.marts import ApiTables
-from matchmart.runtime import scratch_folder
+from matchmart.runtime import counting, scratch_folder
 from matchmart.sinks.csv_folders import read_csv_records, write_csv
 from matchmart.sinks.warehouse import ParquetWarehouse, Target, Warehouse, open_warehouse
 from matchmart.sources.documents import AuditedDocuments
@@ -44,10 +44,8 @@ def replace_from_documents(
     """Replace the four tables. Returns `rows_in`, counted on their way to the warehouse, and their sizes read back."""
 
     def replace(name: str, rows: DataFrame) -> DataFrame:
-        offered = Observation()
-        warehouse.replace(name, rows.observe(offered, F.count("*").alias("rows")))
-        # Spark reports nothing for a plan that it found to be empty without running it.
-        rows_in = F.lit(offered.get.get("rows", 0)).cast("bigint")
+        _, offered = counting(rows, partial(warehouse.replace, name))
+        rows_in = F.lit(offered).cast("bigint")
         return measure(warehouse.read(name), nulls_as="null_cells").withColumn("rows_in", rows_in)
 
     return stack(_publish_all(spark, inputs, replace, warehouse, strict, sites), "table_name")

@@ -75,15 +75,15 @@ def split_oversized(rows: DataFrame, keys: Sequence[str], sized_by: DataFrame |
     )
 
 
-def join_in_shares(listings: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+def join_in_shares(listings: DataFrame, rows: DataFrame, key: str, counted: int) -> DataFrame:
     """An inner join in which the `listings` of an oversized key are dealt into shares, each with its own task.
 
     Adaptive execution judges skew by input bytes, so it misses a key whose few bytes multiply in the
-    join. `listings` must be materialized, which makes the dealing repeatable.
+    join. `listings` must be materialized, which makes the dealing repeatable, and have `counted` rows.
     """
-    sizes = listings.groupBy(key).agg(F.ceil(F.count("*") / max_group_rows(listings.sparkSession)).alias("_shares"))
-    hot = sizes.where(F.col("_shares") > 1)
-    hot_keys = hot.count()
+    limit = max_group_rows(listings.sparkSession)
+    hot = listings.groupBy(key).agg(F.ceil(F.count("*") / limit).alias("_shares")).where(F.col("_shares") > 1)
+    hot_keys = hot.count() if counted > limit else 0
     if not hot_keys:
         return rows.join(listings, key)
     hot, shares = broadcast_if_small(materialize(hot), hot_keys), F.coalesce("_shares", F.lit(1))

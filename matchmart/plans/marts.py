@@ -14,7 +14,7 @@ from matchmart.functions.keys import DEFAULT_SITES, Sites
 from matchmart.operators.skew import join_in_shares, never_broadcast
 from matchmart.plans import appearances, dimensions, matches, player_facts
 from matchmart.plans.player_versions import player_versions, with_version_at_kickoff
-from matchmart.runtime import materialize, materialize_together, run_together
+from matchmart.runtime import counting, materialize, materialize_together, run_together
 from matchmart.settings import LAST_SAVED_DAY, SEASON_START
 from matchmart.sources.documents import Documents
 from matchmart.sources.game_api import history_rows
@@ -22,6 +22,13 @@ from matchmart.sources.reports import report_lines
 from matchmart.sources.schedules import PAIRINGS
 
 
+def _history_of(listings: DataFrame, documents: Documents) -> DataFrame:
+    """Each listing with every history row of the document at its `url`. No other document is parsed."""
+    wanted, count = counting(listings, materialize)
+    history = history_rows(documents.parsed("player_docs", wanted, count))
+    return join_in_shares(wanted, never_broadcast(history), "url", count)
+
+
 @dataclass
 class StarSchema:
     """The dashboard model for the matches from `start` to `stop`, both included.
@@ -47,8 +54,8 @@ class StarSchema:
     def player_match_xg(self) -> DataFrame:
         """The appearances in the date range. No other match's report is parsed."""
         in_range = matches.matches_between(self.match_list, self.start, self.stop)
-        wanted = materialize(in_range.withColumn("url", self.sites.report_url(F.col("match_link"))))
-        lines = report_lines(self.documents.parsed("report_pages", wanted))
+        wanted, count = counting(in_range.withColumn("url", self.sites.report_url(F.col("match_link"))), materialize)
+        lines = report_lines(self.documents.parsed("report_pages", wanted, count))
         return appearances.player_match_xg(wanted, lines, self.documents.tables["player_map"])
 
     @cached_property
@@ -69,9 +76,8 @@ class StarSchema:
         squads = player_facts.squads_of(*run_together(self.match_list.sparkSession, sources))
         if self.team_id is not None:
             squads = player_facts.squad_of(squads, self.team_id)
-        wanted = materialize(squads.select(self.sites.player_url(F.col("player_id")).alias("url"), "team_id"))
-        history = history_rows(self.documents.parsed("player_docs", wanted))
-        return player_facts.squad_scoring(wanted, never_broadcast(history), self.start, self.stop)
+        listings = squads.select(self.sites.player_url(F.col("player_id")).alias("url"), "team_id")
+        return player_facts.squad_scoring(_history_of(listings, self.documents), self.start, self.stop)
 
     @cached_property
     def player_history(self) -> DataFrame:
@@ -124,9 +130,8 @@ class ApiTables:
     @cached_property
     def player_gameweeks(self) -> DataFrame:
         """The whole scoring history of every player that a current snapshot lists."""
-        wanted = materialize(self.dimension_tables["players"].select(self.sites.player_url(F.col("id")).alias("url")))
-        history = history_rows(self.documents.parsed("player_docs", wanted))
-        return player_facts.player_gameweeks(join_in_shares(wanted, never_broadcast(history), "url"))
+        listings = self.dimension_tables["players"].select(self.sites.player_url(F.col("id")).alias("url"))
+        return player_facts.player_gameweeks(_history_of(listings, self.documents))
 
     def published_tables(self) -> dict[str, DataFrame]:
         """All four tables, by name."""

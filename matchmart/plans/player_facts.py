@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.functions.keys import appearance_key
-from matchmart.operators.skew import as_lookup, join_in_shares
+from matchmart.operators.skew import as_lookup
 from matchmart.schemas import COUNTS, INDICES
 
 _FACT_KEY = ["player_id", "gw", "team_id", "opponent_id"]
@@ -29,13 +29,13 @@ def squads_of(players: DataFrame, appearances: DataFrame) -> DataFrame:
     return players.join(as_lookup(teams_in(appearances)), "team_id", "left_semi")
 
 
-def squad_scoring(squads: DataFrame, history: DataFrame, start: date, stop: date) -> DataFrame:
-    """Scoring rows from `start` to `stop`, both included, for the players whose `url` is in the stored `squads`.
+def squad_scoring(listed_history: DataFrame, start: date, stop: date) -> DataFrame:
+    """The scoring rows from `start` to `stop`, both included, of history rows joined to their player's listing.
 
     `team_id` is the player's present team, also for matches before a transfer.
     """
-    in_range = history.where(F.col("kickoff_time").cast("date").between(start, stop))
-    return join_in_shares(squads.select("url", "team_id"), in_range, "url").select(*_SCORING, "kickoff_time")
+    in_range = listed_history.where(F.col("kickoff_time").cast("date").between(start, stop))
+    return in_range.select(*_SCORING, "kickoff_time")
 
 
 def expected_figures(appearances: DataFrame) -> DataFrame:

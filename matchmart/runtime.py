@@ -9,7 +9,8 @@ from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
@@ -79,6 +80,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def counting(rows: DataFrame, action: Callable[[DataFrame], T]) -> tuple[T, int]:
+    """What an action that reads all of `rows` once returns, and how many they were. No further job is run."""
+    seen = Observation()
+    result = action(rows.observe(seen, F.count("*").alias("rows")))
+    # Spark reports nothing for a plan that it found to be empty without running it.
+    return result, seen.get.get("rows", 0)
+
+
 def materialize_as_table(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but as Parquet, for loops of self-joins.
 

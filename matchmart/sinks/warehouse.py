@@ -103,8 +103,10 @@ class ParquetWarehouse:
             self.replace(table, rule.merge(self.read(table), changes), rule)
         elif touched := changes.agg(F.collect_set(rule.section())).first()[0]:
             folders = [sections[section] for section in touched if section in sections]
-            stored = self.spark.read.parquet(*folders) if folders else changes.limit(0)
-            self._write(table, rule.merge(stored, changes).withColumn(_PATCH, rule.section()), _PATCH)
+            stored = self.spark.read.schema(changes.schema).parquet(*folders) if folders else changes.limit(0)
+            merged = rule.merge(stored, changes).withColumn(_PATCH, rule.section())
+            # Otherwise every task would write a small file into every section. Spark splits a large one.
+            self._write(table, merged.hint("rebalance", _PATCH), _PATCH)
 
     def _write(self, table: str, rows: DataFrame, *partitions: str) -> None:
         write_marked(rows, f"{self.root}/{table}/v{max(self.versions(table), default=0) + 1:06d}", *partitions)

@@ -24,9 +24,10 @@ class Documents:
     def __init__(self, tables: Tables):
         self.tables = tables
 
-    def parsed(self, log: str, wanted: DataFrame | None = None) -> DataFrame:
-        """One row per current document of a log, or per document whose `url` is in `wanted`."""
-        responses = current(self.tables[log]) if wanted is None else current_among(self.tables[log], wanted)
+    def parsed(self, log: str, wanted: DataFrame | None = None, counted: int | None = None) -> DataFrame:
+        """One row per current document of a log, or per document whose `url` is in `wanted`, of `counted` rows."""
+        saved = self.tables[log]
+        responses = current(saved) if wanted is None else current_among(saved, wanted, counted)
         return PARSERS[log](responses).drop("body")
 
 
@@ -37,9 +38,9 @@ class AuditedDocuments(Documents):
         super().__init__(tables)
         self._problems: dict[str, DataFrame] = {}
 
-    def parsed(self, log: str, wanted: DataFrame | None = None) -> DataFrame:
+    def parsed(self, log: str, wanted: DataFrame | None = None, counted: int | None = None) -> DataFrame:
         """As `Documents.parsed`, but computed now and kept on shared storage."""
-        documents = materialize(super().parsed(log, wanted))
+        documents = materialize(super().parsed(log, wanted, counted))
         self._problems[log] = document_problems(documents, self.tables[log] if wanted is None else wanted)
         return documents
 

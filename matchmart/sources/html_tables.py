@@ -30,7 +30,7 @@ _REMEMBERED = 4096
 _TAG_REST = r"""(?:[\s/](?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)?+(?:>|\Z)"""
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*))""")
 _HIDDEN = re.compile(r"<(?=[!s])(?:!--.*?(?:-->|\Z)|(script|style)[\s/>].*?(?:</\1\s*>|\Z))", re.I | re.S | re.A)
-_BRACKET_IN_VALUE = re.compile(r"""=\s*+(?:"[^"<]*+|'[^'<]*+|[^\s<>]*+)<""")
+_BRACKET_IN_VALUE = re.compile(r"""=\s*+(?>"[^"<]*|'[^'<]*|[^\s<>]*)<""")
 _HIDDEN_OR_TAG = re.compile(rf"{_HIDDEN.pattern}|<(/?[a-z][^\s/>]*+{_TAG_REST})", _HIDDEN.flags)
 _TABLE_START = re.compile(rf"<table{_TAG_REST}", re.I | re.A)
 _ROW_TAG = re.compile(rf"<(t(?:r|head|body|foot)|/t(?:head|able)){_TAG_REST}", re.I | re.A)
@@ -54,8 +54,9 @@ def _visible_markup(page: str) -> str:
 
     Tags can then be searched for anywhere. Only a page that may have such a `<` is read tag by tag.
     """
-    if not _BRACKET_IN_VALUE.search(page):
-        return _HIDDEN.sub("", page)
+    pieces = _HIDDEN.split(page)[::2]
+    if not _BRACKET_IN_VALUE.search("<".join(pieces)):
+        return "".join(pieces)
     return _HIDDEN_OR_TAG.sub(lambda found: "<" + found[2].replace("<", "&lt;") if found[2] else "", page)
 
 

@@ -74,14 +74,14 @@ def current(log: DataFrame) -> DataFrame:
     return _newest(log, log)
 
 
-def current_among(log: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The current responses of the urls in `wanted`, which is counted and so should be cheap to compute.
+def current_among(log: DataFrame, wanted: DataFrame, counted: int | None = None) -> DataFrame:
+    """The current responses of the urls in `wanted`, whose rows are counted unless they have been `counted`.
 
     Other bodies are dropped in the scan: by the list itself if it is short, and else by a filter of
     fixed size, with the exact join after a much-fetched url has shrunk to one row.
     """
     urls = wanted.select("url").dropna()
-    if urls.count() <= BROADCAST_ROWS:
+    if (urls.count() if counted is None else counted) <= BROADCAST_ROWS:
         return _newest(log.join(F.broadcast(urls), "url", "left_semi"), log)
     likely, _ = split_by_membership(log, urls, "url")
     return _newest(likely, log).join(never_broadcast(urls.distinct()), "url", "left_semi")
