@@ -40,9 +40,11 @@ _FURNITURE_ROLES = set(
     "navigation menu menubar banner contentinfo complementary search form dialog alertdialog".split()
 )
 _FURNITURE_WORDS = set(
-    """nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead footer sidebar aside widget related
-    cookie cookies consent notice banner popup modal newsletter subscribe share social
-    ad ads advert adverts advertisement sponsor sponsored promo comment comments replies disqus""".split()
+    """nav navbar navigation menu breadcrumb breadcrumbs pagination toolbar topbar
+    header masthead footer copyright sidebar aside widget related
+    cookie cookies consent gdpr notice banner popup modal newsletter subscribe share social
+    ad ads advert adverts advertisement advertising sponsor sponsored promo
+    comment comments reply replies disqus""".split()
 )
 # Signs that some sites put on an element around the whole page.
 _WRAPPER_SIGNS = set("form nav navbar navigation menu header footer sidebar".split())
@@ -79,20 +81,30 @@ class _Context(NamedTuple):
     link: bool = False
 
 
+def _naming_words(name: str, attributes: dict[str, str]) -> set[str]:
+    """The words that say what an element is. The id of a heading or section tends to spell its title instead."""
+    *labels, own_id = (
+        [part.lower() for part in _NAME_PART.findall(label)]
+        for label in (*attributes.get("class", "").split(), attributes.get("id", ""))
+    )
+    if name not in _PROSE and (name != "section" or _FURNITURE_WORDS.issuperset(set(own_id) - {"section", "list"})):
+        labels.append(own_id)
+    return {word for label in labels if _DESCRIBING_WORDS.isdisjoint(label[:-1]) for word in label}
+
+
 def _inside(outer: _Context, name: str, markup: str) -> _Context:
     if name in ("html", "body"):
         return outer
     attributes = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(markup)}
-    labels = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
-    parts = [[part.lower() for part in _NAME_PART.findall(label)] for label in labels]
-    words = {word for label in parts if _DESCRIBING_WORDS.isdisjoint(label[:-1]) for word in label}
-    role = attributes.get("role", "").lower()
+    words, role = _naming_words(name, attributes), attributes.get("role", "").lower()
     signs = (words & _FURNITURE_WORDS) | ({name} & _FURNITURE) | ({role} & _FURNITURE_ROLES)
     if outer.scope or words & _ARTICLE_WORDS:
         signs.discard("header")
     hidden = name in _INVISIBLE or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
     if name not in _BLOCKS:
-        return outer._replace(hidden=outer.hidden or hidden or bool(signs), link=outer.link or name == "a")
+        # An inline comment is one in highlighted source code.
+        hidden = hidden or bool(signs - {"comment"})
+        return outer._replace(hidden=outer.hidden or hidden, link=outer.link or name == "a")
 
     scope, furniture = outer.scope, outer.furniture | signs
     if name == "main" or role == "main":

@@ -1,7 +1,7 @@
 """Contiguous shards of nearly equal size, from global prefix sums.
 
-The rows are sorted into range partitions. Only each partition's total comes to the driver, which
-turns the totals into starting offsets. Every task then adds its own running sum and cuts at the
+The rows are sorted into range partitions. Only each partition's total is collected, and the
+totals are added up into starting offsets. Every task then adds its own running sum and cuts at the
 same equal targets, so no task sees more than its partition.
 """
 

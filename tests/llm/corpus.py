@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-ODD_TEXTS = [None, "", " \t\r\n\v\f", "one", "Straße ÉCOLE İ 😀 a b c\x1cd e\x85f \0", "same words", "same words"]
+ODD_TEXTS = [None, "", " \t\r\n\v\f", "one", "Straße ÉCOLE İ 😀 a\xa0b c\x1cd e\x85f \0", "same words", "same words"]
 # Names that the operators use for their own columns.
 CLASHING = """row size part shard slot position first key0 fingerprint root component_id n_words probability kept score
 label spans digest matches findings row_no owner host parts identity blocks payload family words count n""".split()

@@ -16,7 +16,7 @@ from matchmart.llm.queries import default_vocabulary, read_corpus_table, token_d
 from matchmart.llm.vocabulary import load_vocabulary
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table, with_clashing_columns
 
-PIECES = [*"as1 \n\t!é€😀\0  \x1c'", "  ", "'s", "'ll", "'re", "'T", "the", "<|endoftext|>", "<|", "٣"]
+PIECES = [*"as1 \n\t!é€😀\0\xa0\u2003\x1c'", "  ", "'s", "'ll", "'re", "'T", "the", "<|endoftext|>", "<|", "٣"]
 
 
 @pytest.fixture(scope="module")

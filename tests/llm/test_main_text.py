@@ -83,6 +83,12 @@ def test_markup_removes_what_does_not_repeat(spark):
     assert texts_of(spark, [page, links]) == ["Title\n\nText with a long link.", "Plain text"]
 
 
+def test_anchors_and_highlighted_code_are_not_mistaken_for_furniture(spark):
+    page = """<article><section id=related-work><h2 id=social>Social</h2><pre>x <span class=comment># why</span></pre>
+        </section><section id=comment-list>first!</section></article>"""
+    assert texts_of(spark, [page]) == ["Social\n\nx # why"]
+
+
 def test_an_article_inside_furniture_counts_only_if_there_is_nothing_else(spark):
     pages = [
         "<div class='sidebar-left'><nav>Home</nav><article>Story</article></div>",

@@ -34,7 +34,7 @@ def counts_of(text: str | None) -> tuple:
 
 def test_counts_of_odd_rows_with_no_labels_to_learn_from(spark):
     chance = random.Random(2)
-    pieces = [*"abÉ#<😀", " ", " ", "\n", "\r\n", " "]
+    pieces = [*"abÉ#<😀", " ", " ", "\n", "\r\n", "\xa0"]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(300))) for _ in range(1500)]
     texts += [
         *ODD_TEXTS, prose(1, 49), prose(1, 50), f"{prose(2, 15)} {prose(3, 30)} {prose(2, 15)}", prose(4, 150_000)
