@@ -35,7 +35,7 @@ def solve_squad_by_clubs(
     offered = _contenders(roles, clubs, prices, scores, club_limit) & (extra <= spare)
     best = np.full((club_limit + 1, *(_PLACES + 1), spare + 1), -np.inf)
     best[(0,) * (best.ndim - 1)] = 0
-    rounds = []
+    by_club = []
     for club in np.unique(clubs[offered]):
         offers = []
         for player in np.flatnonzero(offered & (clubs == club)):
@@ -44,13 +44,13 @@ def solve_squad_by_clubs(
             without_player = best[tuple(slice(start, None) for start in step)]
             offers.append((player, step, np.packbits(with_player > without_player, axis=-1)))
             np.maximum(without_player, with_player, out=without_player)
-        rounds.append((offers, best.argmax(axis=0).astype(np.int8)))
+        by_club.append((offers, best.argmax(axis=0).astype(np.int8)))
         best[0], best[1:] = best.max(axis=0), -np.inf
 
     squad, state = [], np.array([0, *_PLACES, spare])
     if best[tuple(state)] == -np.inf:
         return []
-    for offers, taken in reversed(rounds):
+    for offers, taken in reversed(by_club):
         state[0] = taken[tuple(state[1:])]
         for player, step, improved in reversed(offers):
             before = state - step

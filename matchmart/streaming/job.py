@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from matchmart.operators.reshape import stack
 from matchmart.runtime import run_together, session_settings
 from matchmart.schemas import INPUT_TABLES, ddl
-from matchmart.sinks.folders import size_in_bytes
+from matchmart.sinks.folders import entry_names, size_in_bytes
 from matchmart.sources.tables import read_table, table_path
 
 FILES_PER_BATCH = 10_000
@@ -110,10 +110,10 @@ def replay(job: StreamJob, data_dir: str, batches: int = 3) -> DataFrame:
 
 
 def _feed(job: StreamJob, data_dir: str, name: str, batches: int) -> Feed:
-    """An input where it lies. A batch cannot hold part of a file, so one with too few files is first cut into more."""
+    """An input's own folder. A batch cannot hold part of a file, so without enough files there, a copy is cut up."""
     rows, path = read_table(job.spark, data_dir, name), table_path(data_dir, name)
     files = len(rows.inputFiles())
-    if files < batches:
+    if files < max(batches, 2) or not entry_names(job.spark, path):
         inbox = f"{job.folder}/inbox"
         path = table_path(inbox, name)
         rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(path)
