@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from matchmart.functions.keys import appearance_key
 from matchmart.operators.selection import last_rows
-from matchmart.runtime import run_together
+from matchmart.runtime import materialize, run_together
 from matchmart.schemas import RESPONSE
 from matchmart.sources.game_api import history_rows, parse_histories
 from matchmart.streaming.documents import DocumentRows
-from matchmart.streaming.job import StreamJob, cached
+from matchmart.streaming.job import StreamJob
 from matchmart.streaming.tables import last_wins
 
 _KEY = "appearance_key"
@@ -52,13 +52,11 @@ class ActualVersusExpected(StreamJob):
             ],
         )
 
-        with cached(self._keys_touched_by(batch_id)) as touched:
-            self._combine(touched, batch_id)
-
-    def _combine(self, touched: DataFrame, batch_id: int) -> None:
-        actual = last_rows(self.actual.read_matching(touched), [_KEY], ["url", "entry_no"])
+        touched = materialize(self._keys_touched_by(batch_id))
+        lookups = [partial(side.read_matching, touched) for side in (self.expected, self.actual)]
+        expected, entries = run_together(self.spark, lookups)
         # A key whose entry has vanished is written with a null player, which withdraws its row.
-        combined = self.expected.read_matching(touched).join(actual, _KEY, "left")
+        combined = expected.join(last_rows(entries, [_KEY], ["url", "entry_no"]), _KEY, "left")
         self.combined.upsert(combined.select(_KEY, *_ACTUAL, *_EXPECTED, F.lit(batch_id).alias("batch_no")), batch_id)
 
     def _keys_touched_by(self, batch_id: int) -> DataFrame:
