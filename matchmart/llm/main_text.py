@@ -34,6 +34,8 @@ _COUNTS = ("n_blocks", "n_repeated_blocks", "n_marked_blocks")
 # A page below this share of its host's mean length lacks something that the others have.
 _SHORT_PAGE = 0.9
 _MAX_BUNDLES = 1024
+# What even an empty page costs a task.
+_LEAST_PAGE_BYTES = 200
 # The tokens for the start and the end of a block. No UTF-8 text holds these bytes.
 _OPEN, _CLOSE = b"\xfe ", b" \xff"
 
@@ -242,7 +244,7 @@ def _parsed(pages: DataFrame, *carried: Column | str) -> DataFrame:
 
 def _large_hosts(pages: DataFrame, limits: RepeatLimits, part_bytes: int) -> DataFrame:
     """`host` and its number of `parts`, where that is over 1."""
-    by_size = F.ceil(F.sum(F.octet_length(text_or_empty("html"))) / part_bytes)
+    by_size = F.ceil(F.sum(F.greatest(F.octet_length("html"), F.lit(_LEAST_PAGE_BYTES))) / part_bytes)
     # In too small a part, rare substrings are frequent by chance, and the more parts there are the more often.
     sightings = F.greatest(F.log2(F.count("*") / 1000), F.lit(2.5))
     by_count = F.floor(F.count("*") * limits.min_percent / 100 / sightings)

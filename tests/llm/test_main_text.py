@@ -110,6 +110,12 @@ def test_a_host_in_parts_gives_what_the_whole_host_does(spark):
         assert whole[number].n_repeated_blocks == 2 + (adverts.count(advert) >= 0.05 * 601)
 
 
+@pytest.mark.parametrize("words", [0, 20])
+def test_a_host_in_parts_that_repeats_nothing(spark, words):
+    articles = [prose(seed, words) for seed in range(800)]
+    assert texts_of(spark, [article or None for article in articles], part_bytes=10_000) == articles
+
+
 def test_odd_rows(spark):
     long, copied = prose(1, 200_000), prose(2, 30)
     rows = [(1, None, None), (2, "", ""), (3, "::", "<nav>only</nav>"), (None, None, "bare"), (4, "//a.example", long)]
