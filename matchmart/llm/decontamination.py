@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from matchmart.llm.batches import measure_texts, split_words, text_or_empty, utf8
 from matchmart.llm.spans import merge_spans, replace_spans
-from matchmart.llm.suffix_automaton import SuffixAutomaton
+from matchmart.llm.suffix_automaton import UNKNOWN, SuffixAutomaton
 from matchmart.operators.skew import as_lookup
 from matchmart.runtime import materialize_as_table
 
@@ -36,13 +36,13 @@ _HITS = {
 class OverlapLimits(NamedTuple):
     """A match counts from `window` words, and spoils a document from `coverage_percent` of its words.
 
-    `automaton_bytes` is about how much benchmark text one automaton takes. It needs some 100 times as much
-    memory in each Python worker, and does not affect results.
+    `automaton_bytes` is about how much benchmark text one automaton takes. It needs some 12 times as much
+    memory in each Python worker and 50 times while it is built, and does not affect results.
     """
 
     window: int = 13
     coverage_percent: int = 5
-    automaton_bytes: int = 1_000_000
+    automaton_bytes: int = 8_000_000
 
 
 def _letter_offsets(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -54,67 +54,36 @@ def _letter_offsets(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return letters[::2], letters[1::2]
 
 
-class _Overlap:
-    """What one document shares with the benchmark."""
-
-    def __init__(self):
-        self.longest = 0
-        self.windows: set[tuple[int, int]] = set()
-        self.spans: list[tuple[int, int]] = []
-
-    def add(self, end: int, matched: int, state: int, length: int) -> None:
-        start = end - length
-        while self.spans and self.spans[-1][1] > start:
-            start = min(start, self.spans.pop()[0])
-        self.spans.append((start, end))
-        self.windows.add((state, length))
-        self.longest = max(self.longest, matched)
+def _spans(text: bytes, starts: np.ndarray, ends: np.ndarray) -> list[tuple]:
+    """Windows with ascending ends, merged where they share a word, and placed by both words and code points."""
+    starts = np.sort(starts)
+    apart = starts[1:] >= ends[:-1]
+    starts, ends = starts[np.append(True, apart)], ends[np.append(apart, True)]
+    first_letters, last_letters = _letter_offsets(text)
+    return list(zip(zip(starts, first_letters[starts]), zip(ends, last_letters[ends - 1])))
 
 
 class _Matcher:
-    """The automaton of some test items, callable on a slice of documents."""
+    """The automaton of some `item_id` and `text` rows, callable on a slice of documents."""
 
-    def __init__(self, items: list[tuple[str | None, bytes]], window: int):
-        words = split_words([text.lower() for _, text in items], _SEPARATORS)
-        self._item_ids = [item_id for item_id, _ in items]
+    def __init__(self, items: pa.Table, window: int):
+        words = split_words([text.lower() for text in items["text"].to_pylist()], _SEPARATORS)
+        self._item_ids = items["item_id"].combine_chunks()
         self._vocabulary = words.vocabulary
-        sequences = [words.codes[start:end].tolist() for start, end in zip(words.offsets, words.offsets[1:])]
-        self._automaton = SuffixAutomaton(sequences, window)
+        self._automaton = SuffixAutomaton(words.codes, words.offsets, window)
 
     def __call__(self, texts: list[bytes]) -> tuple:
         words = split_words([text.lower() for text in texts], _SEPARATORS)
-        tokens = pc.index_in(words.vocabulary, self._vocabulary).fill_null(-1).to_numpy()[words.codes]
-        overlaps = [_Overlap() for _ in texts]
-        for number, start, stop in self._known_stretches(tokens, words.offsets):
-            before = start - int(words.offsets[number])
-            for end, *match in self._automaton.windows_in(tokens[start:stop].tolist()):
-                overlaps[number].add(before + end, *match)
-        longest = [overlap.longest for overlap in overlaps]
-        return words.counts, longest, list(map(self._items, overlaps)), list(map(self._spans, overlaps, texts))
-
-    def _known_stretches(self, tokens: np.ndarray, offsets: np.ndarray) -> list[list[int]]:
-        """The text number, start and stop of each run of benchmark words that is long enough for a window.
-
-        Any other word sends the automaton back to its start, so it has nothing to find outside them.
-        """
-        known = tokens >= 0
-        joins_previous = np.append(known & np.roll(known, 1), False)
-        joins_previous[offsets] = False
-        starts, stops = np.flatnonzero(known & ~joins_previous[:-1]), np.flatnonzero(known & ~joins_previous[1:]) + 1
-        long_enough = stops - starts >= self._automaton.shortest_window
-        starts, stops = starts[long_enough], stops[long_enough]
-        return np.column_stack([np.searchsorted(offsets, starts, "right") - 1, starts, stops]).tolist()
-
-    def _items(self, overlap: _Overlap) -> list[str]:
-        numbers = {number for window in overlap.windows for number in self._automaton.sequences_with[window]}
-        return sorted({self._item_ids[number] for number in numbers} - {None})
-
-    @staticmethod
-    def _spans(overlap: _Overlap, text: bytes) -> list[tuple]:
-        if not overlap.spans:
-            return []
-        starts, ends = _letter_offsets(text)
-        return [((start, starts[start]), (end, ends[end - 1])) for start, end in overlap.spans]
+        tokens = pc.index_in(words.vocabulary, self._vocabulary).fill_null(UNKNOWN).to_numpy()[words.codes]
+        found = self._automaton.windows_in(tokens, words.offsets)
+        longest, item_ids, spans = [0] * len(texts), [()] * len(texts), [()] * len(texts)
+        for number in np.flatnonzero(np.diff(found.offsets)):
+            own = slice(*found.offsets[number : number + 2])
+            items = self._item_ids.take(self._automaton.sequences_with(found.windows[own]))
+            longest[number] = found.matched[own].max()
+            item_ids[number] = sorted(set(items.to_pylist()) - {None})
+            spans[number] = _spans(texts[number], found.starts[own], found.ends[own])
+        return words.counts, longest, item_ids, spans
 
 
 def _with_hits(documents: DataFrame, carried: Column, benchmark: DataFrame, limits: OverlapLimits) -> DataFrame:
@@ -124,8 +93,8 @@ def _with_hits(documents: DataFrame, carried: Column, benchmark: DataFrame, limi
     automata = -(-size // limits.automaton_bytes)
 
     def hits(number: int) -> Column:
-        dealt = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(automata)) == number).collect()
-        return measure_texts("text", _Matcher([(name, bytes(text)) for name, text in dealt], limits.window), **_HITS)
+        dealt = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(automata)) == number)
+        return measure_texts("text", _Matcher(dealt.toArrow(), limits.window), **_HITS)
 
     digest = F.unhex(F.sha2(text_or_empty("text"), 256)).alias("digest")
     found = documents.select(carried.alias("row"), digest, hits(0))

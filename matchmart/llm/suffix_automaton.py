@@ -1,92 +1,207 @@
 """A generalised suffix automaton over token sequences (Blumer et al., 1985 and 1987).
 
 It has at most two states per token, and one pass over a text yields, at every token, the longest
-run ending there that occurs in any of the sequences.
+run ending there that occurs in any of the sequences. Once built it is a few flat arrays, which are
+small enough for every task to have and let a text be streamed in many lanes at once.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from array import array
+from collections.abc import Iterable
+from itertools import pairwise
+from typing import NamedTuple
 
+import numpy as np
 
-class SuffixAutomaton:
-    """Finds windows: any `window` consecutive tokens of a sequence, or the whole of a shorter one.
+from matchmart.llm.batches import offsets_of
 
-    A window is named by its state and its length. `sequences_with` maps that name to the numbers of
-    the sequences that have the window.
-    """
+# A token of no sequence. It ends every match.
+UNKNOWN = -1
+
+_LANE_TOKENS = 32
+_LOW_HALF = (1 << 32) - 1
+# The multiplier of Fibonacci hashing. It is odd, so no two keys get the same hash.
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _packed(high: np.ndarray | int, low: np.ndarray | int) -> np.ndarray | int:
+    return high << 32 | low
+
+
+def _separated(tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens with an unknown one after each sequence, and the sequences' offsets among them."""
+    return np.insert(tokens, offsets[1:], UNKNOWN), offsets + np.arange(len(offsets))
+
+
+def _nearest_marked(link: np.ndarray, marked: np.ndarray) -> np.ndarray:
+    """The first marked state on each state's chain of suffix links, itself included, or else the start."""
+    nearest = np.where(marked, np.arange(len(link), dtype=link.dtype), link)
+    while ((further := nearest[nearest]) != nearest).any():
+        nearest = further
+    return nearest
 
-    def __init__(self, sequences: Sequence[Sequence[int]], window: int):
-        self._window = window
-        self._moves: list[dict[int, int]] = [{}]
-        self._link = [-1]
-        self._length = [0]
-        ends = [self._insert(tokens) for tokens in sequences]
-        self.shortest_window = min([window, *(len(tokens) for tokens in sequences if tokens)])
-        self._mark_windows({end for end, tokens in zip(ends, sequences) if 0 < len(tokens) < window})
-        holders = defaultdict(set)
-        for number, tokens in enumerate(sequences):
-            for _, _, state, length in self.windows_in(tokens):
-                if length == min(window, len(tokens)):
-                    holders[state, length].add(number)
-        self.sequences_with = {name: tuple(numbers) for name, numbers in holders.items()}
-
-    def _new_state(self, length: int, link: int, moves: dict[int, int]) -> int:
-        self._length.append(length)
-        self._link.append(link)
-        self._moves.append(moves)
-        return len(self._moves) - 1
+
+class _Builder:
+    """The online construction. `moves` maps a packed state and token to the next state; state 0 is the start."""
+
+    def __init__(self):
+        self.moves: dict[int, int] = {}
+        self.link, self.length = array("i", [-1]), array("i", [0])
+        # Each state's tokens as a linked list, from which its clone copies the moves.
+        self._newest, self._earlier, self._tokens = array("i", [-1]), array("i"), array("i")
+
+    def _add_state(self, length: int, link: int) -> int:
+        self.length.append(length)
+        self.link.append(link)
+        self._newest.append(-1)
+        return len(self.link) - 1
+
+    def _add_move(self, state: int, token: int, target: int) -> None:
+        self.moves[_packed(state, token)] = target
+        self._earlier.append(self._newest[state])
+        self._newest[state] = len(self._tokens)
+        self._tokens.append(token)
 
     def _split(self, state: int, token: int) -> int:
         """The state whose longest run is that of `state` and then `token`, cloned off a longer one if need be."""
-        target = self._moves[state][token]
-        if self._length[target] == self._length[state] + 1:
+        target = self.moves[_packed(state, token)]
+        if self.length[target] == self.length[state] + 1:
             return target
-        clone = self._new_state(self._length[state] + 1, self._link[target], dict(self._moves[target]))
-        self._link[target] = clone
-        while state >= 0 and self._moves[state].get(token) == target:
-            self._moves[state][token] = clone
-            state = self._link[state]
+        clone, entry = self._add_state(self.length[state] + 1, self.link[target]), self._newest[target]
+        while entry >= 0:
+            self._add_move(clone, self._tokens[entry], self.moves[_packed(target, self._tokens[entry])])
+            entry = self._earlier[entry]
+        self.link[target] = clone
+        while state >= 0 and self.moves.get(_packed(state, token)) == target:
+            self.moves[_packed(state, token)] = clone
+            state = self.link[state]
         return clone
 
-    def _insert(self, tokens: Iterable[int]) -> int:
+    def insert(self, tokens: Iterable[int]) -> int:
+        """Add a sequence, and return the state whose longest run is the whole of it."""
         last = 0
         for token in tokens:
-            if token in self._moves[last]:
+            if _packed(last, token) in self.moves:
                 last = self._split(last, token)
                 continue
-            state, last = last, self._new_state(self._length[last] + 1, 0, {})
-            while state >= 0 and token not in self._moves[state]:
-                self._moves[state][token] = last
-                state = self._link[state]
+            state, last = last, self._add_state(self.length[last] + 1, 0)
+            while state >= 0 and _packed(state, token) not in self.moves:
+                self._add_move(state, token, last)
+                state = self.link[state]
             if state >= 0:
-                self._link[last] = self._split(state, token)
+                self.link[last] = self._split(state, token)
         return last
 
-    def _mark_windows(self, short_ends: set[int]) -> None:
-        """For each state, note that of its last `window` tokens and of the longest short sequence that it ends with."""
-        self._full = [0] * len(self._link)
-        self._short = [0] * len(self._link)
-        for state in sorted(range(1, len(self._link)), key=self._length.__getitem__):
-            link = self._link[state]
-            self._full[state] = self._full[link] if self._length[link] >= self._window else state
-            self._short[state] = state if state in short_ends else self._short[link]
-
-    def windows_in(self, tokens: Iterable[int]) -> Iterator[tuple[int, int, int, int]]:
-        """Each occurrence as its exclusive end, the longest match that ends there, and its state and length."""
-        moves, link, length, shortest = self._moves, self._link, self._length, self.shortest_window
-        state = matched = 0
-        for end, token in enumerate(tokens, 1):
-            while state and token not in moves[state]:
-                state = link[state]
-                matched = length[state]
-            state = moves[state].get(token, 0)
-            matched = matched + 1 if state else 0
-            if matched < shortest:
-                continue
-            if matched >= self._window:
-                yield end, matched, self._full[state], self._window
-            short = self._short[state]
-            while short:
-                if length[short] <= matched:
-                    yield end, matched, short, length[short]
-                short = self._short[link[short]]
+
+class _MoveTable:
+    """The moves as an ordered hash table (Amble and Knuth, 1974), in which many are looked up at once."""
+
+    def __init__(self, moves: dict[int, int]):
+        hashes = np.fromiter(moves, np.uint64) * _MIX
+        ascending, ranks = np.argsort(hashes), np.arange(len(moves))
+        self._slots = 2 * len(moves)
+        places = np.maximum.accumulate(self._homes(hashes[ascending]) - ranks) + ranks
+        self._hashes = np.full(places.max(initial=self._slots) + 2, np.iinfo(np.uint64).max)
+        self._targets = np.zeros(len(self._hashes), np.int32)
+        self._hashes[places] = hashes[ascending]
+        self._targets[places] = np.fromiter(moves.values(), np.int32)[ascending]
+
+    def _homes(self, hashes: np.ndarray) -> np.ndarray:
+        return ((hashes >> 32) * self._slots >> 32).view(np.int64)
+
+    def targets(self, states: np.ndarray | int, tokens: np.ndarray) -> np.ndarray:
+        """Where each state goes on its token; 0 if nowhere."""
+        wanted = _packed(states, tokens).view(np.uint64) * _MIX
+        places = self._homes(wanted)
+        behind = np.flatnonzero(self._hashes[places] < wanted)
+        while len(behind):
+            places[behind] += 1
+            behind = behind[self._hashes[places[behind]] < wanted[behind]]
+        return np.where(self._hashes[places] == wanted, self._targets[places], np.int64(0))
+
+
+class Occurrences(NamedTuple):
+    """Windows found in several texts, ordered by text and end. Those of text `i` are `offsets[i]` to `offsets[i + 1]`.
+
+    `starts` and exclusive `ends` count their own text's tokens. `matched` is the longest match that
+    ends with the window, and `windows` the state that names it.
+    """
+
+    starts: np.ndarray
+    ends: np.ndarray
+    matched: np.ndarray
+    windows: np.ndarray
+    offsets: np.ndarray
+
+
+class SuffixAutomaton:
+    """Finds windows: any `window` consecutive tokens of a sequence, or the whole of a shorter one.
+
+    Sequences and texts are given as tokens numbered from 0, laid end to end and cut by `offsets`.
+    """
+
+    def __init__(self, tokens: np.ndarray, offsets: np.ndarray, window: int):
+        builder = _Builder()
+        wholes = [builder.insert(tokens[start:stop].tolist()) for start, stop in pairwise(offsets)]
+        self._link, self._length = np.maximum(builder.link, 0), np.array(builder.length)
+        self._moves, self._window = _MoveTable(builder.moves), window
+        del builder
+
+        self._from_start = self._moves.targets(0, np.append(np.arange(tokens.max(initial=-1) + 1), UNKNOWN))
+        is_whole = np.isin(np.arange(len(self._link)), wholes)
+        self._full = _nearest_marked(self._link, self._length[self._link] < window)
+        self._short = _nearest_marked(self._link, is_whole & (self._length < window))
+
+        own, sizes = self.windows_in(tokens, offsets), np.diff(offsets)
+        sequences = np.repeat(np.arange(len(sizes)), np.diff(own.offsets))
+        of_itself = own.ends - own.starts == np.minimum(sizes, window)[sequences]
+        self._holders = np.unique(_packed(own.windows, sequences)[of_itself])
+
+    def longest_matches(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """At every token, the length and the state of the longest run ending there that a sequence has.
+
+        Lanes set out at even distances and move in step. Each runs on into the next one's tokens for
+        as long as its match began among its own, so the longest match is always seen by one of them.
+        """
+        best = np.zeros(len(tokens), np.int64)
+        place = np.arange(0, len(tokens), _LANE_TOKENS)
+        stop, state, matched = place + _LANE_TOKENS, np.zeros_like(place), np.zeros_like(place)
+        while len(place):
+            token, shorter = tokens[place], self._link[state]
+            target, afresh = self._moves.targets(state, token), self._from_start[token]
+            moved, can_shorten = target > 0, shorter > 0
+            state = np.where(moved, target, np.where(can_shorten, shorter, afresh))
+            matched = np.where(moved, matched + 1, np.where(can_shorten, self._length[shorter], afresh > 0))
+            consumed = moved | ~can_shorten
+            np.maximum.at(best, place, _packed(matched, state) * consumed)
+            place += consumed
+            if not (running := (place - matched < stop) & (place < len(tokens))).all():
+                place, stop, state, matched = (lane[running] for lane in (place, stop, state, matched))
+        return best >> 32, best & _LOW_HALF
+
+    def windows_in(self, tokens: np.ndarray, offsets: np.ndarray) -> Occurrences:
+        """Every occurrence of a window in some texts."""
+        tokens, offsets = _separated(tokens, offsets)
+        matched, states = self.longest_matches(tokens)
+        places = np.flatnonzero(matched >= self._window)
+        found = [(places, self._full[states[places]])]
+        places = np.flatnonzero(self._short[states])
+        short = self._short[states[places]]
+        while len(places):
+            is_whole = self._length[short] <= matched[places]
+            found.append((places[is_whole], short[is_whole]))
+            short = self._short[self._link[short]]
+            places, short = places[short > 0], short[short > 0]
+        places, windows = map(np.concatenate, zip(*found))
+        ascending = np.argsort(places)
+        places, windows = places[ascending], windows[ascending].astype(np.int64)
+        cuts = np.searchsorted(places, offsets)
+        ends = places + 1 - np.repeat(offsets[:-1], np.diff(cuts))
+        return Occurrences(ends - np.minimum(self._length[windows], self._window), ends, matched[places], windows, cuts)
+
+    def sequences_with(self, windows: np.ndarray) -> np.ndarray:
+        """The numbers of the sequences that have any of these windows."""
+        distinct = np.unique(windows)
+        firsts, stops = (self._holders.searchsorted(_packed(distinct + step, 0)) for step in (0, 1))
+        offsets = offsets_of(stops - firsts)
+        entries = np.repeat(firsts - offsets[:-1], stops - firsts) + np.arange(offsets[-1])
+        return np.unique(self._holders[entries] & _LOW_HALF)

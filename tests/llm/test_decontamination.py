@@ -5,10 +5,13 @@ import re
 from collections import defaultdict
 from hashlib import sha256
 
+import numpy as np
 import pytest
 
+from matchmart.llm.batches import offsets_of
 from matchmart.llm.decontamination import OverlapLimits, decontaminate, find_contamination
 from matchmart.llm.queries import benchmark_overlap, read_corpus_table
+from matchmart.llm.suffix_automaton import UNKNOWN, SuffixAutomaton
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table, with_clashing_columns
 
 ITEMS = "item_id bigint, text string"
@@ -50,6 +53,33 @@ def test_overlapping_items_over_a_tiny_alphabet(spark, automaton_bytes):
         assert (row.n_words, row.n_hit, row.item_ids) == expected[row.doc_id]
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_longest_matches_are_exact_across_lanes(seed):
+    chance = random.Random(seed)
+    items = [bytes(chance.choices(range(3), k=chance.choice([0, 2, 9, 300]))) for _ in range(8)] + [b"\2" * 150]
+    pieces = [item[chance.randrange(5) :] for item in chance.choices([*items, b"\xff" * 5], k=15)]
+    text = b"".join(pieces)
+
+    def tokens(spelled: bytes) -> np.ndarray:
+        return np.array([UNKNOWN if byte == 0xFF else byte for byte in spelled], np.int64)
+
+    automaton = SuffixAutomaton(tokens(b"".join(items)), offsets_of(list(map(len, items))), window=13)
+    expected, start = [], 0
+    for end in range(1, len(text) + 1):
+        while not any(text[start:end] in item for item in items):
+            start += 1
+        expected.append(end - start)
+    assert automaton.longest_matches(tokens(text))[0].tolist() == expected
+
+
+def test_a_benchmark_of_megabytes_costs_one_pass_over_the_corpus(spark, capsys):
+    items = [(number, prose(number, 60)) for number in range(6000)]
+    found = find_contamination(documents(spark, [items[5999][1], prose(-9000, 60)]), table(spark, items, ITEMS))
+    found.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert {row.doc_id: row.item_ids for row in found.collect()} == {0: ["5999"], 1: []}
+
+
 def test_the_coverage_limit_drops_documents_and_the_length_limit_cuts_spans(spark):
     item = prose(1, 20)
     texts = [
