@@ -2,36 +2,41 @@
 
 Each task streams its own files, one record at a time, on any file system that PyArrow reaches:
 local or mounted folders, HDFS, S3 and GCS. Pages are not shuffled unless very many payloads repeat.
+An outsized archive is cut between frames, so that several tasks share it.
 """
 
 import io
 import uuid
+from collections import deque
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from itertools import chain
+from itertools import chain, islice
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from matchmart.llm.batches import SLICE_BYTES, SLICE_ROWS, utf8
 from matchmart.llm.warc_format import DamagedRecord, labelled_sha1, read_archive, serialize, write_archive
-from matchmart.operators.skew import as_lookup, broadcast_if_small
+from matchmart.operators.skew import as_lookup, broadcast_if_small, spread
 from matchmart.runtime import materialize_as_table
 from matchmart.sinks.folders import qualified
 
 MIN_REVISIT_BYTES = 1000
 PAGE_ID_HEADER = "page-id"
+# Twice the customary size of an archive, so that ordinary ones are read only once.
+SPLIT_BYTES = 2 << 30
 
 _SUFFIX = ".warc.zst"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 _BUFFER_BYTES = 1 << 20
+_TRIAL_OFFSETS = 4096
 _RECORD = pa.struct(
     {
         "path": pa.string(),
@@ -117,35 +122,75 @@ def write_warc(
     written.write.format("noop").mode("append").save()
 
 
-def read_warc(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+def _open(path: str) -> io.BufferedReader:
+    files, inner_path = _locate(path)
+    return io.BufferedReader(files.open_input_file(inner_path), _BUFFER_BYTES)
+
+
+def _trial_reads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Read each piece blindly from its first byte. Add the first `offsets` on the way, and where the read `ends`."""
+    for piece in chain.from_iterable(batch.to_pylist() for batch in batches):
+        with _open(piece["path"]) as stream:
+            records = read_archive(stream, piece["start"], piece["stop"])
+            offsets = [record.offset for record in islice(records, _TRIAL_OFFSETS)]
+            deque(records, maxlen=0)
+            yield pa.RecordBatch.from_pylist([{**piece, "offsets": [*offsets, stream.tell()], "ends": stream.tell()}])
+
+
+def _cut_between_frames(archives: DataFrame, split_bytes: int) -> DataFrame:
+    """`path`, `start` and `stop` of byte ranges that together give exactly what reading each file in one go would.
+
+    A payload can hold bytes that look like a frame, so a cut cannot be found by searching alone. But
+    once a piece's trial read has met the place where the one before it ended, it is on the true path,
+    and its own end is a true cut. From a piece that fails this test, the rest of the file is one range.
+    """
+    starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))).alias("start")
+    pieces = archives.select("path", "length", starts).withColumn("stop", F.col("start") + split_bytes)
+    schema = "path string, length bigint, start bigint, stop bigint, offsets array<bigint>, ends bigint"
+    in_file = Window.partitionBy("path").orderBy("start")
+    trials = spread(pieces, "path", "start").mapInArrow(_trial_reads, schema)
+    trials = trials.withColumn("cut", F.lag("ends", default=0).over(in_file))
+    strayed = (F.col("start") != F.col("cut")) & ~F.array_contains("offsets", F.col("cut"))
+    strays_before = F.count_if(strayed).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    proven = trials.withColumn("strays_before", strays_before).where(F.col("strays_before") == 0)
+    ranges = proven.select("path", "cut", F.coalesce(F.lead("cut").over(in_file), "length"))
+    return spread(ranges.toDF("path", "start", "stop"), "path", "start")
+
+
+def read_warc(spark: SparkSession, folder: str, strict: bool = False, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Every record of the `*.warc.zst` files in `folder`; none if there are no files.
 
     The columns are the frame's `path`, `offset` and `length`, the `headers` by lower-case name, and the
     `payload` without any HTTP head. Where a frame cannot be decoded, or its record has a wrong version,
     length or digest or lacks a mandatory header, the row has only an `error`. With `strict` that ends the job.
+
+    A file above `split_bytes` is read twice, in pieces of about that size. The rows do not depend on it.
     """
 
-    def records(path: str) -> Iterator[tuple]:
-        files, inner_path = _locate(path)
-        with io.BufferedReader(files.open_input_file(inner_path), _BUFFER_BYTES) as stream:
-            for record in read_archive(stream):
+    def records(path: str, start: int, stop: int) -> Iterator[tuple]:
+        with _open(path) as stream:
+            for record in read_archive(stream, start, stop):
                 if strict and record.error:
                     raise DamagedRecord(f"{path} at byte {record.offset}: {record.error}")
                 yield record
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-            for record in records(path):
-                rows.append((path, *record))
+        for piece in chain.from_iterable(batch.to_pylist() for batch in batches):
+            for record in records(**piece):
+                rows.append((piece["path"], *record))
                 size += len(record.payload or b"")
                 if size >= SLICE_BYTES or len(rows) >= SLICE_ROWS:
                     yield pa.RecordBatch.from_struct_array(pa.array(rows, _RECORD))
                     rows, size = [], 0
         yield pa.RecordBatch.from_struct_array(pa.array(rows, _RECORD))
 
-    paths = spark.read.format("binaryFile").option("pathGlobFilter", f"*{_SUFFIX}").load(folder).select("path")
-    return paths.mapInArrow(read, from_arrow_type(_RECORD))
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", f"*{_SUFFIX}").load(folder)
+    archives, outsized = listing.select("path", "length"), F.col("length") > split_bytes
+    ranges = archives.where(~outsized).select("path", F.lit(0).alias("start"), F.col("length").alias("stop"))
+    if not archives.where(outsized).isEmpty():
+        ranges = ranges.union(_cut_between_frames(archives.where(outsized), split_bytes))
+    return ranges.mapInArrow(read, from_arrow_type(_RECORD))
 
 
 def index_pages(records: DataFrame) -> DataFrame:

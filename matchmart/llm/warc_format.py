@@ -7,7 +7,9 @@ its own, so that it can be read from its offset alone. This is the per-file help
 import hashlib
 from base64 import b32encode
 from collections.abc import Iterable, Iterator, Mapping
+from contextlib import suppress
 from itertools import chain
+from math import inf
 from struct import pack
 from typing import BinaryIO, NamedTuple
 
@@ -127,6 +129,10 @@ def _decompress(decompressor: zstandard.ZstdDecompressor, frame: bytes) -> bytes
     return b"".join(pieces)
 
 
+def _rest_of_skippable_frame(stream: BinaryIO) -> bytes:
+    return _read_exactly(stream, int.from_bytes(_read_exactly(stream, 4), "little"))
+
+
 def _with_dictionary(content: bytes) -> zstandard.ZstdDecompressor:
     if content.startswith(zstandard.FRAME_HEADER):
         content = _decompress(zstandard.ZstdDecompressor(), content)
@@ -144,17 +150,26 @@ def _seek_next_frame(stream: BinaryIO, position: int) -> None:
         position += _SEARCH_BYTES - len(zstandard.FRAME_HEADER)
 
 
-def read_archive(stream: BinaryIO) -> Iterator[Record]:
-    """One record at a time. A damaged stretch is reported, and reading goes on at the next frame."""
-    decompressor, offset = zstandard.ZstdDecompressor(), 0
-    while magic := stream.read(4):
+def read_archive(stream: BinaryIO, start: int = 0, stop: float = inf) -> Iterator[Record]:
+    """One record at a time, from byte `start` to the last frame that begins before `stop`.
+
+    A damaged stretch is reported, and reading goes on at the next frame. A damaged dictionary is
+    reported only by the read that starts at 0.
+    """
+    decompressor, offset = zstandard.ZstdDecompressor(), start
+    stream.seek(0)
+    if start and stream.read(4) == _DICTIONARY_FRAME:
+        with suppress(DamagedRecord, zstandard.ZstdError):
+            decompressor = _with_dictionary(_rest_of_skippable_frame(stream))
+    stream.seek(start)
+    while offset < stop and (magic := stream.read(4)):
         record = None
         try:
             if magic == zstandard.FRAME_HEADER:
                 record = _decompress(decompressor, _rest_of_frame(stream))
                 yield Record(offset, stream.tell() - offset, *parse_record(record), None)
             elif magic[1:] == _DICTIONARY_FRAME[1:] and magic[0] >> 4 == 5:
-                skipped = _read_exactly(stream, int.from_bytes(_read_exactly(stream, 4), "little"))
+                skipped = _rest_of_skippable_frame(stream)
                 if magic == _DICTIONARY_FRAME and offset == 0:
                     decompressor = _with_dictionary(skipped)
             else:

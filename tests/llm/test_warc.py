@@ -1,6 +1,7 @@
 """WARC archives: exact round trips, and a reader that reports damage. The damaged records are made up."""
 
 import io
+import random
 import struct
 from hashlib import sha1
 
@@ -8,11 +9,12 @@ import duckdb
 import pytest
 import zstandard
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from matchmart.llm.queries import archived_pages
 from matchmart.llm.statements import ARCHIVED_PAGES
 from matchmart.llm.warc import index_pages, read_warc, write_warc
-from matchmart.llm.warc_format import read_archive
+from matchmart.llm.warc_format import read_archive, serialize, write_archive
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashing_columns
 
@@ -66,6 +68,43 @@ def test_a_strict_read_names_the_damaged_file(spark, tmp_path):
         read_warc(spark, str(tmp_path), strict=True).collect()
 
 
+def resource(block: bytes) -> bytes:
+    return serialize({"WARC-Type": "resource", "WARC-Record-ID": "<urn:x:2>", "WARC-Date": "2020"}, block)
+
+
+def stored_frame(record: bytes) -> bytes:
+    """A frame of one uncompressed block, in which a payload's own frames look like the archive's."""
+    return zstandard.FRAME_HEADER + b"\x00\x58" + (len(record) << 3 | 1).to_bytes(3, "little") + record
+
+
+def archive(blocks: list[bytes]) -> bytes:
+    write_archive(stream := io.BytesIO(), map(resource, blocks))
+    return stream.getvalue()
+
+
+@pytest.mark.parametrize("split_bytes", [97, 1500, 20_000])
+def test_archives_read_in_pieces_give_the_same_rows(spark, tmp_path, split_bytes):
+    noise, good = random.Random(1).randbytes, zstandard.compress(RECORD)
+    whole = archive([*(prose(seed, 80).encode() for seed in range(150)), noise(9000), b""])
+    inner = b"".join(zstandard.compress(resource(noise(700))) for _ in range(40))
+    leap = struct.pack("<II", 0x184D2A50, 30_000)
+    nested, misleading = stored_frame(resource(inner)), stored_frame(resource(inner + leap + noise(9000)))
+    files = {
+        "whole": whole,
+        "damaged": whole[:20_000] + noise(3000) + whole[20_010:-5],
+        "nested": good * 9 + nested + good * 9,
+        "misleading": misleading + good * 300,
+        "small": good[:50],
+    }
+    for name, content in files.items():
+        (tmp_path / f"{name}.warc.zst").write_bytes(content)
+    rows = read_warc(spark, str(tmp_path), split_bytes=split_bytes).withColumn("task", F.spark_partition_id()).collect()
+    for name, content in files.items():
+        own = sorted((row for row in rows if row.path.endswith(f"/{name}.warc.zst")), key=lambda row: row.offset)
+        assert [row[1:-1] for row in own] == read(content)
+        assert name != "whole" or len({row.task for row in own}) > 1
+
+
 def test_odd_pages_come_back_byte_for_byte(spark, tmp_path):
     htmls = [*ODD_TEXTS, RECORD.decode(), prose(0, 300_000), *(prose(seed, 99) for seed in range(300))]
     urls = [None, "http://a.example/é b\r\nWARC-Type: revisit", ""]
