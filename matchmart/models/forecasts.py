@@ -38,10 +38,23 @@ def listing_features() -> list[Column]:
     return [*positions, F.coalesce("price", F.lit(TYPICAL_PRICE))]
 
 
+def _at_home() -> Column:
+    return F.coalesce(F.col("was_home").cast("double"), F.lit(0.5))
+
+
 def setting_features(*strengths: Column) -> list[Column]:
     """The venue and team `strengths`, scaled by the player's usual points: they move a substitute less."""
-    at_home = F.coalesce(F.col("was_home").cast("double"), F.lit(0.5))
-    return [factor * F.col("season_points") for factor in (at_home, *strengths)]
+    return [factor * F.col("season_points") for factor in (_at_home(), *strengths)]
+
+
+def position_features(*strengths: Column) -> list[Column]:
+    """Each position's own return on minutes, price, venue, team `strengths` and involvement.
+
+    The game pays defenders for clean sheets and forwards for goals, so one weight cannot serve both.
+    """
+    *positions, price = listing_features()
+    on_pitch = [factor * F.col("season_minutes") for factor in (F.lit(1), price, _at_home(), *strengths)]
+    return [position * factor for position in positions for factor in (*on_pitch, F.col("season_ict"))]
 
 
 def _meeting_records(meetings: DataFrame, match_archive: DataFrame, roles: list[str]) -> DataFrame:

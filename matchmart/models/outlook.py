@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from matchmart.analytics.archive import distinct_facts
 from matchmart.functions.aggregates import or_zero
 from matchmart.models.features import TrackRecord
-from matchmart.models.forecasts import kickoff_day, listing_features, setting_features
+from matchmart.models.forecasts import kickoff_day, listing_features, position_features, setting_features
 from matchmart.models.learning import learn_amount, split_examples
 from matchmart.operators.reshape import both_sides
 from matchmart.operators.selection import last_rows, top_rows
@@ -116,7 +116,8 @@ def forecast_gameweeks(
     everyone = reduce(DataFrame.union, (part.select("player_id") for part in (player_archive, season, unplayed)))
     rows = PLAYER_RECORD.added_to(timeline, "player_id", sized_by=everyone)
     rows = CONCEDED_RECORD.attach(rows, CONCEDED_RECORD.by_day(timeline, "opponent_id"), "opponent_id", "conceded_")
-    features = [*PLAYER_RECORD.columns(), *listing_features(), *setting_features(F.col("conceded_season_points"))]
+    ease = F.col("conceded_season_points")
+    features = [*PLAYER_RECORD.columns(), *listing_features(), *setting_features(ease), *position_features(ease)]
     weeks = ["league_id", "gw", "player_id", *_LISTING]
     training, ahead = split_examples(rows, [*weeks, "opponent_id", "chance", "doubtful"], features, "points", tomorrow)
     points = F.col("chance") * F.greatest(learn_amount(training), F.lit(0.0))

@@ -151,8 +151,8 @@ def test_styles_are_tight_settled_and_repeatable(spark, request, folder):
     assert_rows(queries.player_style_clusters(spark, data_dir), found)
 
 
-@pytest.mark.parametrize(("folder", "allowed_error"), [("large_sample", 0.9), ("sample", 0.91)])
-def test_gameweek_forecasts_beat_a_flat_guess_on_later_weeks(spark, request, folder, allowed_error):
+@pytest.mark.parametrize("folder", ["large_sample", "sample"])
+def test_gameweek_forecasts_beat_a_flat_guess_on_later_weeks(spark, request, folder):
     sample = request.getfixturevalue(folder)
     actual, scoring = Counter(), stated_rows("json_history_rows", sample)
     for player, _, gw, points in set(rows_of(scoring, "player_id", "fixture_id", "gw", "points")):
@@ -162,7 +162,7 @@ def test_gameweek_forecasts_beat_a_flat_guess_on_later_weeks(spark, request, fol
     pairs = [(points, actual[player, gw]) for player, gw, points in weeks if (player, gw) in actual]
     mean = fmean(scored for _, scored in pairs)
     error = fmean((points - scored) ** 2 for points, scored in pairs)
-    assert error < allowed_error * fmean((mean - scored) ** 2 for _, scored in pairs)
+    assert error < 0.9 * fmean((mean - scored) ** 2 for _, scored in pairs)
 
 
 def test_a_blank_gameweek_forecasts_nothing_and_a_double_one_twice_as_much(spark, tmp_path):
