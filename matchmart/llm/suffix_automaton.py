@@ -151,7 +151,9 @@ class SuffixAutomaton:
         self._full = _nearest_marked(self._link, self._length[self._link] < window)
         self._short = _nearest_marked(self._link, is_whole & (self._length < window))
 
-        own, sizes = self.windows_in(tokens, offsets), np.diff(offsets)
+        sizes = np.diff(offsets)
+        self._shortest = sizes[sizes > 0].min(initial=window)
+        own = self.windows_in(tokens, offsets)
         sequences = np.repeat(np.arange(len(sizes)), np.diff(own.offsets))
         of_itself = own.ends - own.starts == np.minimum(sizes, window)[sequences]
         self._holders = np.unique(_packed(own.windows, sequences)[of_itself])
@@ -179,9 +181,11 @@ class SuffixAutomaton:
         return best >> 32, best & _LOW_HALF
 
     def windows_in(self, tokens: np.ndarray, offsets: np.ndarray) -> Occurrences:
-        """Every occurrence of a window in some texts."""
+        """Every occurrence of a window in some texts. Runs of known tokens too short for any are passed over."""
         tokens, offsets = _separated(tokens, offsets)
-        matched, states = self.longest_matches(tokens)
+        runs = np.diff(np.flatnonzero(tokens == UNKNOWN), prepend=-1)
+        streamed = np.flatnonzero(np.repeat(runs > self._shortest, runs))
+        matched, states = self.longest_matches(tokens[streamed])
         places = np.flatnonzero(matched >= self._window)
         found = [(places, self._full[states[places]])]
         places = np.flatnonzero(self._short[states])
@@ -194,8 +198,8 @@ class SuffixAutomaton:
         places, windows = map(np.concatenate, zip(*found))
         ascending = np.argsort(places)
         places, windows = places[ascending], windows[ascending].astype(np.int64)
-        cuts = np.searchsorted(places, offsets)
-        ends = places + 1 - np.repeat(offsets[:-1], np.diff(cuts))
+        cuts = np.searchsorted(streamed[places], offsets)
+        ends = streamed[places] + 1 - np.repeat(offsets[:-1], np.diff(cuts))
         return Occurrences(ends - np.minimum(self._length[windows], self._window), ends, matched[places], windows, cuts)
 
     def sequences_with(self, windows: np.ndarray) -> np.ndarray:
