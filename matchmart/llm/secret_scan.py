@@ -146,6 +146,23 @@ def find_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> Da
     return _with_findings(documents, F.col("doc_id"), ownership).withColumnRenamed("row", "doc_id")
 
 
+def _stretches(findings: Column) -> Column:
+    """The findings merged where they overlap or touch, each with the `mask` of the value that it starts with."""
+
+    def edge(place: Column, secret: Column) -> Column:
+        return F.struct(place.alias("place"), secret.alias("secret"))
+
+    def marked(finding: Column) -> Column:
+        start, end = edge(finding["start"], finding["verdict"] != "example"), edge(finding["end"], F.lit(True))
+        return F.struct(start.alias("start"), end.alias("end"))
+
+    def with_mask(span: Column) -> Column:
+        mask = F.when(span["start"]["secret"], "[SECRET]").otherwise("[EXAMPLE]")
+        return F.struct(span["start"]["place"].alias("start"), span["end"]["place"].alias("end"), mask.alias("mask"))
+
+    return F.transform(merge_spans(F.transform(findings, marked)), with_mask)
+
+
 def mask_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
     """All rows and columns, with the findings of `find_secrets` masked in `text`.
 
@@ -156,14 +173,6 @@ def mask_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> Da
     text = F.col("text").cast("string")
     suspect = F.coalesce(F.greatest(*(text.rlike(rule.pattern) for rule in RULES)), F.lit(False))
     found = _with_findings(documents.where(suspect), F.struct("*"), ownership)
-    examples = F.filter("findings", lambda finding: finding["verdict"] == "example")["start"]
-    found = found.select("row", merge_spans(F.col("findings")).alias("spans"), examples.alias("examples"))
-
-    def masked(starts: Column) -> Column:
-        def mask(span: Column) -> Column:
-            return F.when(F.array_contains(starts, span["start"]), "[EXAMPLE]").otherwise("[SECRET]")
-
-        return replace_spans(F.col("row.text"), F.col("spans"), mask)
-
-    cleaned = found.select(F.col("row").withField("text", let(F.col("examples"), masked)).alias("row"))
+    masked = replace_spans(F.col("row.text"), _stretches(F.col("findings")), lambda stretch: stretch["mask"])
+    cleaned = found.select(F.col("row").withField("text", masked).alias("row"))
     return documents.where(~suspect).union(cleaned.select("row.*"))
