@@ -44,12 +44,14 @@ _FURNITURE_WORDS = set(
     header masthead footer copyright sidebar aside widget related
     cookie cookies consent gdpr notice banner popup modal newsletter subscribe share social
     ad ads advert adverts advertisement advertising sponsor sponsored promo
-    comment comments reply replies disqus""".split()
+    comment comments reply replies respond disqus""".split()
 )
 # Signs that some sites put on an element around the whole page.
 _WRAPPER_SIGNS = set("form nav navbar navigation menu header footer sidebar".split())
 # First words of class names that describe a wrapper or a topic, such as `has-sidebar` and `tag-social`.
 _DESCRIBING_WORDS = set("has with without no layout tag category".split())
+# Last words of class names that give a state of the page, such as `comments-open`.
+_STATE_WORDS = {"open", "closed", "enabled", "disabled"}
 # Words that make a header the article's own.
 _ARTICLE_WORDS = {"article", "entry", "post"}
 
@@ -89,7 +91,8 @@ def _naming_words(name: str, attributes: dict[str, str]) -> set[str]:
     )
     if name not in _PROSE and (name != "section" or _FURNITURE_WORDS.issuperset(set(own_id) - {"section", "list"})):
         labels.append(own_id)
-    return {word for label in labels if _DESCRIBING_WORDS.isdisjoint(label[:-1]) for word in label}
+    names = (label for label in labels if _DESCRIBING_WORDS.isdisjoint(label[:-1]))
+    return {word for label in names if _STATE_WORDS.isdisjoint(label[-1:]) for word in label}
 
 
 def _inside(outer: _Context, name: str, markup: str) -> _Context:
@@ -126,7 +129,7 @@ class BlockReader:
 
     def read(self, html: str) -> list[Block]:
         """The blocks with any text, in page order: character references decoded, white space collapsed."""
-        self._blocks, self._texts, self._linked = [], [], 0
+        self._blocks, self._signs, self._texts, self._linked = [], [], [], 0
         self._open, self._open_blocks, self._depths = [("", _Context())], [""], Counter()
         pieces = _MARKUP.split(html)
         self._add_text(pieces[0])
@@ -138,6 +141,9 @@ class BlockReader:
             if text:
                 self._add_text(text)
         self._finish_block()
+        if all("form" in signs for signs in self._signs) and any(len(signs) > 1 for signs in self._signs):
+            # A form around the whole page, menus and all, says nothing about what is inside it.
+            return [block._replace(furniture=len(signs) > 1) for block, signs in zip(self._blocks, self._signs)]
         return self._blocks
 
     def _add_text(self, text: str) -> None:
@@ -157,6 +163,7 @@ class BlockReader:
             place, scope, furniture, *_ = self._open[-1][1]
             mostly_links, bare = 2 * self._linked > len(text), self._open_blocks[-1] not in _PROSE
             self._blocks.append(Block(text, place, scope, bool(furniture), mostly_links, bare))
+            self._signs.append(furniture)
         self._texts, self._linked = [], 0
 
     def _start(self, name: str, attributes: str) -> None:

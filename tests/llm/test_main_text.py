@@ -98,6 +98,16 @@ def test_an_article_inside_furniture_counts_only_if_there_is_nothing_else(spark)
     assert texts_of(spark, pages) == ["Story", "Title\n\nStory", ""]
 
 
+def test_a_page_state_or_a_form_around_the_page_does_not_hide_the_article(spark):
+    pages = [
+        "<article class='post comments-open share-enabled'>First<div id=respond>Leave a reply</div></article>",
+        "<form><div class='menu menu-open'>Home</div><div class=story>Second</div></form>",
+        "<form>Sign in</form>",
+        "<nav><form>Search</form> Home</nav><form>Sign up</form>",
+    ]
+    assert texts_of(spark, pages) == ["First", "Second", "", ""]
+
+
 def test_a_host_in_parts_gives_what_the_whole_host_does(spark):
     chance = random.Random(1)
     adverts = [int(chance.expovariate(0.15)) for _ in range(600)]
