@@ -154,6 +154,7 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, limits: OverlapLim
     """Drop the contaminated documents, and cut the spans of `limits.window` words or more out of the others.
 
     All columns stay, whatever they are called, and a text without such a span is untouched, even if null.
+    Spans are those of the given text; a window that forms only when a cut closes takes another call.
     """
     kept = _with_hits(documents, F.struct("*"), benchmark, limits).where(~F.col("contaminated"))
     long_spans = F.transform(F.filter("spans", lambda span: _words_in(span) >= limits.window), _in_letters)
