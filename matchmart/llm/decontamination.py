@@ -20,6 +20,9 @@ from matchmart.llm.suffix_automaton import UNKNOWN, SuffixAutomaton
 from matchmart.operators.skew import as_lookup
 from matchmart.runtime import materialize_as_table
 
+# What stands where a passage was cut. The ellipsis is a word, so the words on either side do not become one run.
+OMISSION = "[…]"
+
 # Words are runs of digits, lower-cased ASCII letters and everything beyond ASCII.
 _SEPARATORS = bytes(byte for byte in range(0x80) if not chr(byte).isalnum())
 _IN_WORD = bytes(byte not in _SEPARATORS for byte in range(0x100))
@@ -153,10 +156,11 @@ def find_contamination(
 def decontaminate(documents: DataFrame, benchmark: DataFrame, limits: OverlapLimits = OverlapLimits()) -> DataFrame:
     """Drop the contaminated documents, and cut the spans of `limits.window` words or more out of the others.
 
-    All columns stay, whatever they are called, and a text without such a span is untouched, even if null.
-    Spans are those of the given text; a window that forms only when a cut closes takes another call.
+    Each cut is marked by `OMISSION`, because closing it could piece another item together. All columns stay,
+    whatever they are called, and a text without such a span is untouched, even if null. Repeated rows fare
+    alike, a document exactly at the coverage limit goes, and an empty benchmark removes nothing.
     """
     kept = _with_hits(documents, F.struct("*"), benchmark, limits).where(~F.col("contaminated"))
     long_spans = F.transform(F.filter("spans", lambda span: _words_in(span) >= limits.window), _in_letters)
-    text = replace_spans(F.col("row.text"), long_spans, lambda _: F.lit(""))
+    text = replace_spans(F.col("row.text"), long_spans, lambda _: F.lit(OMISSION))
     return kept.select(F.col("row").withField("text", text).alias("row")).select("row.*")

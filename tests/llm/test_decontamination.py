@@ -97,14 +97,26 @@ def test_the_coverage_limit_drops_documents_and_the_length_limit_cuts_spans(spar
     cleaned = decontaminate(rows, items)
     assert cleaned.dtypes == rows.dtypes
     assert {row.doc_id: row.text for row in cleaned.collect()} == {
-        1: texts[1].replace(item.upper(), ""),
+        1: texts[1].replace(item.upper(), "[…]"),
         2: texts[2],
         3: texts[3],
         4: None,
-        5: texts[5].removesuffix(item),
+        5: texts[5].removesuffix(item) + "[…]",
     }
 
 
+@pytest.mark.parametrize("automaton_bytes", [10**6, 150])
+def test_a_cut_does_not_join_the_halves_of_another_item(spark, automaton_bytes):
+    head, inner, tail = prose(1, 10), prose(2, 20), prose(3, 10)
+    items = [(1, f"{head} {tail}"), (2, inner)]
+    rows = documents(spark, [f"{prose(4, 500)} {head} {inner} {tail}"])
+    limits = OverlapLimits(automaton_bytes=automaton_bytes)
+    [cleaned] = decontaminate(rows, table(spark, items, ITEMS), limits).collect()
+    [(_, hit, _)] = brute_force([cleaned.text], items)
+    assert hit == 0
+    assert cleaned.text.startswith(f"{prose(4, 500)} {head} ") and cleaned.text.endswith(f" {tail}")
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), table(spark, [(1, "a")], ITEMS)).isEmpty()
     assert decontaminate(documents(spark, ODD_TEXTS), table(spark, [], ITEMS)).count() == len(ODD_TEXTS)

@@ -30,7 +30,7 @@ def test_every_stage_catches_its_case_and_leaves_clean_documents_alone(spark, tm
     labels = [(number, 1) for number in range(20)] + [(number, 0) for number in range(42, 52)]
     encoded = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, clean + edited + dropped, labels))
     texts = dict(encoded.select("doc_id", decoded_text("token_ids", default_vocabulary())).collect())
-    assert texts == dict(enumerate([*clean, f"{prose(50, 900)}. . End", f"{prose(51, 90)} api_key=[SECRET]"]))
+    assert texts == dict(enumerate([*clean, f"{prose(50, 900)}. […]. End", f"{prose(51, 90)} api_key=[SECRET]"]))
 
 
 @pytest.mark.parametrize(("stage", "rows_out"), [(0, 2), (1, 5), (2, 16), (3, 16), (4, 16)])
