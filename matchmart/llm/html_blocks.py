@@ -54,8 +54,10 @@ _DESCRIBING_WORDS = set("has with without no layout tag category".split())
 _STATE_WORDS = {"open", "closed", "enabled", "disabled"}
 # Words that make a header the article's own.
 _ARTICLE_WORDS = {"article", "entry", "post"}
+# Words that name the article's container on a page without `main` and `article` elements.
+_CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main", "story"}
 
-# How far the markup vouches for a text. An article inside furniture is a teaser, unless the page has nothing else.
+# How far the markup vouches for a text. An article inside furniture is a teaser, unless the page has little else.
 IN_WRAPPED_ARTICLE, ANYWHERE, IN_MAIN, IN_ARTICLE = range(-1, 3)
 
 
@@ -113,8 +115,11 @@ def _inside(outer: _Context, name: str, markup: str) -> _Context:
     if name == "main" or role == "main":
         scope, furniture = max(scope, IN_MAIN), frozenset()
     elif name == "article" or role == "article" or attributes.get("itemprop") == "articleBody":
-        scope = IN_WRAPPED_ARTICLE if outer.furniture - {"form"} else IN_ARTICLE
+        scope = IN_WRAPPED_ARTICLE if outer.furniture - {"form"} or scope == IN_WRAPPED_ARTICLE else IN_ARTICLE
         furniture = (outer.furniture - _WRAPPER_SIGNS) | signs
+    elif scope == ANYWHERE and words & _CONTENT_WORDS and furniture - {"form"} == {"sidebar"}:
+        # Layouts are named after the sidebar that they make room for, as `content-sidebar-wrap` is.
+        scope, furniture = IN_WRAPPED_ARTICLE, frozenset()
     label = attributes.get("class") or ("" if name in _PROSE else attributes.get("id", ""))
     look = " ".join(_NAME_PART.findall(label))
     place = outer.place if name in _PROSE and not look else crc32(f"{name} {look}".encode(), outer.place)

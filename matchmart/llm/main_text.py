@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from matchmart.llm.batches import measure_texts, offsets_of, split_words, text_or_empty
-from matchmart.llm.html_blocks import ANYWHERE, BlockReader
+from matchmart.llm.html_blocks import ANYWHERE, IN_WRAPPED_ARTICLE, BlockReader
 from matchmart.llm.suffix_array import streams_sharing
 from matchmart.operators.skew import broadcast_if_small, spread
 from matchmart.runtime import materialize_as_table
@@ -33,6 +33,8 @@ _BLOCK = pa.struct({"place": pa.int64(), "scope": pa.int8(), **_FLAGS})
 _COUNTS = ("n_blocks", "n_repeated_blocks", "n_marked_blocks")
 # A page below this share of its host's mean length lacks something that the others have.
 _SHORT_PAGE = 0.9
+# An article inside furniture is no teaser if it has over this many times the words of the rest of its page.
+_WRAPPED_LEAD = 5
 _MAX_BUNDLES = 1024
 # What even an empty page costs a task.
 _LEAST_PAGE_BYTES = 200
@@ -167,11 +169,23 @@ def _measure(streams: _Streams, covering: np.ndarray) -> list[_Measured]:
     return list(map(_Measured, *streams.columns, *(figure.tolist() for figure in figures)))
 
 
-def _locate_article(blocks: list[_Measured]) -> tuple[int, int | None, int]:
+def _article_scope(prose: list[_Measured], site_wide: int) -> int:
+    """The scope that the markup vouches for most, unless that is stray or site-wide text around a wrapped article."""
+    words = Counter()
+    for block in prose:
+        words[block.scope] += block.words if block.pages < site_wide else 0
+    scope = max(words, default=ANYWHERE)
+    if scope == ANYWHERE and words[IN_WRAPPED_ARTICLE] > _WRAPPED_LEAD * words[ANYWHERE]:
+        return IN_WRAPPED_ARTICLE
+    return scope
+
+
+def _locate_article(blocks: list[_Measured], site_wide: int) -> tuple[int, int | None, int]:
     """The article's scope, the place with the most text of the page's own, and how many pages share that text."""
     content = [block for block in blocks if not block.furniture]
-    prose = [block for block in content if not block.mostly_links] or [block for block in content if block.scope]
-    scope = max((block.scope for block in prose), default=ANYWHERE)
+    vouched_for = [block for block in content if block.scope > ANYWHERE]
+    prose = [block for block in content if not block.mostly_links] or vouched_for
+    scope = _article_scope(prose, site_wide)
     own_words = Counter()
     for block in prose:
         if block.scope == scope:
@@ -190,8 +204,8 @@ def _clean_page(
     blocks: list[_Measured], covering: np.ndarray, site_wide: int, short: bool, limits: RepeatLimits
 ) -> tuple[bytes, int, int, int]:
     """The text, and the numbers of all blocks, of repeated ones, and of further ones that the markup rules out."""
-    scope, place, copies = _locate_article(blocks)
-    if scope:
+    scope, place, copies = _locate_article(blocks, site_wide)
+    if scope > ANYWHERE:
         site_wide = max(site_wide, limits.site_pages)
     elif short and copies >= site_wide:
         # Everything here is also on the host's longer pages: a bare template, not one of many copies.

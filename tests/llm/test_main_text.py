@@ -108,6 +108,25 @@ def test_a_page_state_or_a_form_around_the_page_does_not_hide_the_article(spark)
     assert texts_of(spark, pages) == ["First", "Second", "", ""]
 
 
+def test_a_layout_named_after_its_sidebar_does_not_hide_the_article(spark):
+    pages = [
+        "<div class=content-sidebar-wrap><h1>First</h1><p>Story<div class=sidebar-content>Blurb</div></div>",
+        "<div class=right-sidebar><nav>Home</nav><div id=content>Second</div><aside>Blurb</aside></div>",
+        f"<div class=brand>Our site</div><div class=content-sidebar-wrap><article>{prose(1, 40)}</article></div>",
+        "<article>Fourth</article><div class=sidebar-content><article>A longer teaser</article></div>",
+        f"<p>{prose(2, 20)}<div class=sidebar><div class=content>{prose(3, 40)}</div></div>",
+        "<div class=sidebar-content><a href=1>Archive</a></div><footer><div class=content>Imprint</div></footer>",
+    ]
+    assert texts_of(spark, pages) == ["First\n\nStory", "Second", prose(1, 40), "Fourth", prose(2, 20), ""]
+
+
+def test_the_template_neither_outweighs_a_wrapped_article_nor_stands_in_for_a_missing_one(spark):
+    articles = [prose(11, 60), prose(12, 60), prose(13, 60), ""]
+    wrapped = [f"<div>{prose(-1, 90)}</div><div class=content-sidebar-wrap><p>{text}</div>" for text in articles]
+    beside = [f"<div class=sidebar-content>{prose(-1, 90)}</div><div><p>{text}</div>" for text in articles]
+    assert texts_of(spark, wrapped) == texts_of(spark, beside) == articles
+
+
 def test_a_host_in_parts_gives_what_the_whole_host_does(spark):
     chance = random.Random(1)
     adverts = [int(chance.expovariate(0.15)) for _ in range(600)]
