@@ -53,6 +53,23 @@ class Ownership(NamedTuple):
     example_repositories: int = 3
 
 
+def _may_hold(text: Column, rule: Rule) -> Column:
+    """A test that every text with a long enough value of the rule passes, at a fraction of its pattern's cost.
+
+    The patterns try alternatives or look around at every character. These give up on most after one comparison.
+    """
+    least, half = rule.min_length, rule.min_length // 2
+    signs = {
+        "assign": text.rlike(rf"""[:=] *+["']?[\w+/.=-]{{{least}}}"""),
+        "access": text.contains("AKIA"),
+        "hex": text.rlike(rf"\p{{XDigit}}{{{least}}}"),
+        # Wherever its digit stands, half of the value lies on one side of it.
+        "opaque": text.rlike(rf"\d(?:[\w+-]{{{half}}}|(?<=[\w+-]{{{half}}}\d))"),
+        "login": text.contains("://"),
+    }
+    return signs.get(rule.kind, F.lit(True))
+
+
 def _matches(text: Column, number: int) -> Column:
     """A rule's leftmost non-overlapping matches. `advance` is how far each ends after the one before."""
     rule = RULES[number]
@@ -74,7 +91,8 @@ def _matches(text: Column, number: int) -> Column:
             lambda cut: F.transform(found, lambda match, i: describe(match, i, cut["gaps"][i], cut["values"][i])),
         )
 
-    return let(F.regexp_extract_all(text, F.lit(rule.pattern), 0), described)
+    searched = F.when(_may_hold(text, rule), text).otherwise("")
+    return let(F.regexp_extract_all(searched, F.lit(rule.pattern), 0), described)
 
 
 def _looks_random(value: Column) -> Column:
@@ -171,7 +189,8 @@ def mask_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> Da
     Repeated rows stay repeated, the other columns may have any names, and an empty table stays empty.
     """
     text = F.col("text").cast("string")
-    suspect = F.coalesce(F.greatest(*(text.rlike(rule.pattern) for rule in RULES)), F.lit(False))
+    matching = (_may_hold(text, rule) & text.rlike(rule.pattern) for rule in RULES)
+    suspect = F.coalesce(F.greatest(*matching), F.lit(False))
     found = _with_findings(documents.where(suspect), F.struct("*"), ownership)
     masked = replace_spans(F.col("row.text"), _stretches(F.col("findings")), lambda stretch: stretch["mask"])
     cleaned = found.select(F.col("row").withField("text", masked).alias("row"))
