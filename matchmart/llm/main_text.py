@@ -5,13 +5,11 @@ substrings that several distinct pages share are the site's template; the text t
 and the unique runs stay. Repetition cannot reveal reader comments, or anything on a host of one page,
 so a check of the markup follows.
 
-A host too large for one task is dealt into parts, with the same result. A substring on a given share
-of the host's pages is on that share of at least one part's. So the parts nominate substrings, all of
-them count the nominees in their suffix arrays, and the sums decide (Savasere et al., 1995).
+A host too large for one task is dealt into parts, with the same result. Each part counts its substrings'
+pages in its own suffix array, and the counts are summed over the host by the substrings' 64-bit hashes.
 """
 
 from collections import Counter
-from collections.abc import Callable
 from functools import partial
 from itertools import groupby, pairwise
 from typing import NamedTuple
@@ -19,13 +17,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from matchmart.llm.batches import measure_texts, offsets_of, split_words, text_or_empty
+from matchmart.llm.host_counts import Tally, apply_with_host_counts
 from matchmart.llm.html_blocks import ANYWHERE, IN_WRAPPED_ARTICLE, BlockReader
 from matchmart.llm.suffix_array import streams_sharing
-from matchmart.operators.skew import broadcast_if_small, spread
+from matchmart.operators.skew import broadcast_if_small
 from matchmart.runtime import materialize_as_table
 
 _FLAGS = dict.fromkeys(("furniture", "mostly_links", "bare"), pa.bool_())
@@ -35,7 +35,10 @@ _COUNTS = ("n_blocks", "n_repeated_blocks", "n_marked_blocks")
 _SHORT_PAGE = 0.9
 # An article inside furniture is no teaser if it has over this many times the words of the rest of its page.
 _WRAPPED_LEAD = 5
-_MAX_BUNDLES = 1024
+# An odd multiplier, which mixes a hash without losing any of it.
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+# The hashes under which a part's numbers of pages and of tokens are summed along with its substrings.
+_SIZE_HASHES = np.array([0, 1], np.uint64)
 # What even an empty page costs a task.
 _LEAST_PAGE_BYTES = 200
 # The tokens for the start and the end of a block. No UTF-8 text holds these bytes.
@@ -45,13 +48,12 @@ _OPEN, _CLOSE = b"\xfe ", b" \xff"
 class RepeatLimits(NamedTuple):
     """What counts as template.
 
-    A repeat is `min_tokens` words and block edges in a row, on two pages or more and on `min_percent`
-    of a host's. Articles quote each other, so among the article's own paragraphs a repeat must be on
-    `site_percent` of the pages; where the markup vouches for the article, also on `site_pages` of them.
+    A repeat is `min_tokens` words and block edges in a row, on two pages or more of a host of any size.
+    Articles quote each other, so among the article's own paragraphs a repeat must be on `site_percent`
+    of the pages; where the markup vouches for the article, also on `site_pages` of them.
     """
 
     min_tokens: int = 8
-    min_percent: int = 1
     site_percent: int = 80
     site_pages: int = 5
 
@@ -72,21 +74,18 @@ class _Measured(NamedTuple):
 
 
 class _Streams:
-    """Some pages of one host, concatenated and followed by any `nominees` to look up. Repeated rows are one page."""
+    """Some pages of one host, concatenated. Repeated rows are one page."""
 
-    def __init__(self, pages: pa.Table, limits: RepeatLimits, nominees: pa.Table | None = None):
+    def __init__(self, pages: pa.Table, limits: RepeatLimits):
         _, firsts, self.page_of_row = np.unique(pages["identity"].to_numpy(), return_index=True, return_inverse=True)
         lists = pages["blocks"].take(firsts).combine_chunks()
         self.page_count, self.block_offsets = len(firsts), offsets_of(lists.value_lengths().to_numpy())
         unpacked = map(zstandard.ZstdDecompressor().decompress, pages["texts"].take(firsts).to_pylist())
         texts = [text for page in unpacked for text in page.splitlines()]
         self.columns = [texts, *(field.to_numpy(zero_copy_only=False).tolist() for field in lists.flatten().flatten())]
-        wanted = nominees["substring"].to_pylist() if nominees else []
-        self.words = split_words([*(_OPEN + text + _CLOSE for text in texts), *wanted])
-        self.token_offsets = self.words.offsets[: self.block_offsets[-1] + 1]
-        self.nominee_starts = self.words.offsets[self.block_offsets[-1] : -1]
-        starts = np.concatenate([self.token_offsets[self.block_offsets[:-1]], self.nominee_starts])
-        streams = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(self.words.codes)))
+        self.words = split_words([_OPEN + text + _CLOSE for text in texts])
+        self.token_offsets = self.words.offsets
+        streams = np.repeat(np.arange(len(firsts)), np.diff(self.token_offsets[self.block_offsets]))
         self.pages_with, self.substrings = streams_sharing(self.words.codes, streams, len(firsts), limits.min_tokens)
 
     @property
@@ -94,50 +93,39 @@ class _Streams:
         return int(self.token_offsets[-1])
 
 
-def _frequent(pages_with: np.ndarray | Column, pages: int | Column, limits: RepeatLimits) -> np.ndarray | Column:
-    return 100 * pages_with >= limits.min_percent * pages
+def _tally(streams: _Streams, limits: RepeatLimits) -> tuple[Tally, np.ndarray]:
+    """The numbers of pages and of tokens followed by each distinct substring's pages, and which substrings they are."""
+    words = np.fromiter(map(xxh3_64_intdigest, streams.words.vocabulary.to_pylist()), np.uint64)
+    tokens, hashes = np.pad(words[streams.words.codes], (0, limits.min_tokens)), np.uint64(0)
+    for shift in range(limits.min_tokens):
+        hashes = (hashes ^ tokens[shift : shift + streams.token_count]) * _MIX
+        hashes ^= hashes >> 32
+    whole, starts = np.flatnonzero(streams.pages_with), np.full(streams.token_count, -1)
+    starts[streams.substrings[whole]] = whole
+    starts = starts[starts >= 0]
+    starts = starts[np.argsort(hashes[starts])]
+    counts = np.append([streams.page_count, streams.token_count], streams.pages_with[starts])
+    return Tally(np.append(_SIZE_HASHES, hashes[starts]), counts), streams.substrings[starts]
 
 
-def _with_host(pages: pa.Table, **columns) -> pa.Table:
-    table = pa.table(columns)
-    for name in ("host", "parts"):
-        table = table.append_column(name, pa.repeat(pages[name][0], len(table)))
-    return table
-
-
-def _nominate(limits: RepeatLimits, pages: pa.Table) -> pa.Table:
-    """The substrings that are frequent within one part."""
-    streams = _Streams(pages, limits)
-    starts = np.flatnonzero(_frequent(streams.pages_with, streams.page_count, limits))
-    starts = starts[np.unique(streams.substrings[starts], return_index=True)[1]]
-    vocabulary = streams.words.vocabulary.to_numpy(zero_copy_only=False)
-    spelled = vocabulary[streams.words.codes[starts[:, None] + np.arange(limits.min_tokens)]]
-    return _with_host(pages, substring=pa.array(map(b" ".join, spelled), pa.binary()))
-
-
-def _count_nominees(limits: RepeatLimits, pages: pa.Table, nominees: pa.Table) -> pa.Table:
-    """One part's share of each nominee's pages, and of the host's pages and tokens."""
-    counts = np.zeros((3, len(nominees)), np.int64)
-    if len(pages) and len(nominees):
-        streams = _Streams(pages, limits, nominees)
-        counts[0] = streams.pages_with[streams.nominee_starts]
-        counts[1], counts[2] = streams.page_count, streams.token_count
-    keys = nominees.select(["host", "parts", "substring"])
-    return pa.table([*keys.columns, *counts], [*keys.column_names, "pages", "host_pages", "host_tokens"])
+def _tally_part(limits: RepeatLimits, pages: pa.Table) -> Tally:
+    return _tally(_Streams(pages, limits), limits)[0]
 
 
 def _clean_whole_host(limits: RepeatLimits, pages: pa.Table) -> pa.Table:
     streams = _Streams(pages, limits)
-    repeats = streams.pages_with * _frequent(streams.pages_with, streams.page_count, limits)
-    return _clean(pages, streams, repeats, streams.page_count, streams.token_count, limits)
+    return _clean(pages, streams, streams.pages_with, streams.page_count, streams.token_count, limits)
 
 
-def _clean_part(limits: RepeatLimits, pages: pa.Table, elected: pa.Table) -> pa.Table:
-    streams = _Streams(pages, limits, elected)
-    counts = np.zeros(len(streams.substrings), np.int64)
-    counts[streams.substrings[streams.nominee_starts]] = elected["pages"].to_numpy()
-    host_size = (elected[name][0].as_py() if len(elected) else 0 for name in ("host_pages", "host_tokens"))
-    return _clean(pages, streams, counts[streams.substrings], *host_size, limits)
+def _clean_part(limits: RepeatLimits, pages: pa.Table, places: np.ndarray, sums: np.ndarray) -> pa.Table:
+    """`sums` are the whole host's counts, at the `places` of the part's tally where they are not just its own."""
+    streams = _Streams(pages, limits)
+    (_, counts), substrings = _tally(streams, limits)
+    counts[places] = sums
+    host_size, pages_with = np.split(counts, [len(_SIZE_HASHES)])
+    repeats = np.zeros(streams.token_count, np.int64)
+    repeats[substrings] = pages_with
+    return _clean(pages, streams, repeats[streams.substrings] * (streams.pages_with > 0), *host_size.tolist(), limits)
 
 
 def _clean(
@@ -256,48 +244,22 @@ def _parsed(pages: DataFrame, *carried: Column | str) -> DataFrame:
     return pages.select("host", *carried, "page_id", "url", "identity", blocks)
 
 
-def _large_hosts(pages: DataFrame, limits: RepeatLimits, part_bytes: int) -> DataFrame:
+def _large_hosts(pages: DataFrame, part_bytes: int) -> DataFrame:
     """`host` and its number of `parts`, where that is over 1."""
     by_size = F.ceil(F.sum(F.greatest(F.octet_length("html"), F.lit(_LEAST_PAGE_BYTES))) / part_bytes)
-    # In too small a part, rare substrings are frequent by chance, and the more parts there are the more often.
-    sightings = F.greatest(F.log2(F.count("*") / 1000), F.lit(2.5))
-    by_count = F.floor(F.count("*") * limits.min_percent / 100 / sightings)
+    by_count = F.floor(F.count("*") / 100 / F.greatest(F.log2(F.count("*") / 1000), F.lit(2.5)))
     hosts = pages.groupBy("host").agg(F.least(by_size, by_count).alias("parts"))
     large = materialize_as_table(hosts.where(F.col("parts") > 1))
     return broadcast_if_small(large, large.count())
 
 
-def _in_every_part(
-    parts: GroupedData, substrings: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], schema: str
-) -> DataFrame:
-    """Run `step` on each part's pages and all `substrings` of its host, which several tasks send out in bundles."""
-    bundle = F.pmod(F.xxhash64("substring"), F.least("parts", F.lit(_MAX_BUNDLES)))
-    bundles = spread(substrings.withColumn("bundle", bundle), "host", "bundle").groupBy("host", "parts", "bundle")
-    sent = bundles.agg(F.collect_list(F.struct(*substrings.columns)).alias("rows")).select(
-        "host", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "rows"
-    )
-
-    def unbundled(pages: pa.Table, received: pa.Table) -> pa.Table:
-        return step(pages, pa.Table.from_struct_array(received["rows"].combine_chunks().flatten()))
-
-    return parts.cogroup(sent.groupBy("host", "part")).applyInArrow(unbundled, schema)
-
-
-def _clean_in_parts(pages: DataFrame, limits: RepeatLimits, schema: str) -> DataFrame:
+def _clean_in_parts(pages: DataFrame, limits: RepeatLimits, part_bytes: int, schema: str) -> DataFrame:
     """The pages are parsed and shuffled once; all three passes read that shuffle."""
-    parts = _parsed(pages, "parts", F.pmod("identity", "parts").alias("part")).groupBy("host", "part")
-    key = "host string, parts bigint, substring binary"
-
-    def nominate(part: pa.Table) -> pa.Table:
-        return _nominate(limits, part)
-
-    nominees = parts.applyInArrow(nominate, key).distinct()
-    sums = ("pages", "host_pages", "host_tokens")
-    counted = ", ".join([key, *(f"{name} bigint" for name in sums)])
-    counts = _in_every_part(parts, nominees, partial(_count_nominees, limits), counted)
-    totals = counts.groupBy("host", "parts", "substring").agg(*(F.sum(name).alias(name) for name in sums))
-    elected = totals.where(_frequent(F.col("pages"), F.col("host_pages"), limits))
-    return _in_every_part(parts, elected, partial(_clean_part, limits), schema)
+    parts = _parsed(pages, "parts", F.pmod("identity", "parts").alias("part"))
+    # A word and the space after it take two bytes at least.
+    most_tokens = -(-part_bytes // 2)
+    tally, clean = partial(_tally_part, limits), partial(_clean_part, limits)
+    return apply_with_host_counts(parts, tally, clean, schema, most_tokens)
 
 
 def extract_main_text(pages: DataFrame, limits: RepeatLimits = RepeatLimits(), part_bytes: int = 1 << 20) -> DataFrame:
@@ -315,10 +277,10 @@ def extract_main_text(pages: DataFrame, limits: RepeatLimits = RepeatLimits(), p
     pages = pages.select(_host(F.col("url")).alias("host"), "page_id", F.col("url").cast("string"), identity, "html")
     counts = ", ".join(f"{name} bigint" for name in _COUNTS)
     schema = f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string, {counts}"
-    large = _large_hosts(pages, limits, part_bytes)
+    large = _large_hosts(pages, part_bytes)
 
     def clean(host: pa.Table) -> pa.Table:
         return _clean_whole_host(limits, host)
 
     whole = _parsed(pages.join(large, "host", "left_anti")).groupBy("host").applyInArrow(clean, schema)
-    return whole.union(_clean_in_parts(pages.join(large, "host"), limits, schema))
+    return whole.union(_clean_in_parts(pages.join(large, "host"), limits, part_bytes, schema))

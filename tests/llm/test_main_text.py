@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from matchmart.llm.html_blocks import BlockReader
-from matchmart.llm.main_text import RepeatLimits, extract_main_text
+from matchmart.llm.main_text import extract_main_text
 from matchmart.llm.queries import page_texts, read_corpus_table
 from matchmart.llm.suffix_array import streams_sharing, suffix_array
 from tests.llm.corpus import by_id, prose, table, with_clashing_columns
@@ -132,11 +132,18 @@ def test_a_host_in_parts_gives_what_the_whole_host_does(spark):
     adverts = [int(chance.expovariate(0.15)) for _ in range(600)]
     htmls = [unmarked_page([prose(1000 + number, 30)], advert) for number, advert in enumerate(adverts)]
     rows = [(number, f"http://hot.example/{number}", page) for number, page in enumerate(htmls)]
-    pages, limits = table(spark, [*rows, (-1, "http://hot.example/", None)], PAGES), RepeatLimits(min_percent=5)
-    whole = by_id(extract_main_text(pages, limits))
-    assert by_id(extract_main_text(pages, limits, part_bytes=100_000)) == whole
+    pages = table(spark, [*rows, (-1, "http://hot.example/", None)], PAGES)
+    whole = by_id(extract_main_text(pages, part_bytes=1 << 30))
+    assert by_id(extract_main_text(pages)) == by_id(extract_main_text(pages, part_bytes=100_000)) == whole
     for number, advert in enumerate(adverts):
-        assert whole[number].n_repeated_blocks == 2 + (adverts.count(advert) >= 0.05 * 601)
+        assert whole[number].n_repeated_blocks == 2 + (adverts.count(advert) >= 2)
+
+
+@pytest.mark.parametrize("part_bytes", [1 << 30, 30_000])
+def test_an_advert_on_two_pages_of_a_large_host_is_removed(spark, part_bytes):
+    articles = [prose(1000 + number, 30) for number in range(600)]
+    pages = [unmarked_page([article], number // 2) for number, article in enumerate(articles)]
+    assert texts_of(spark, pages, part_bytes=part_bytes) == articles
 
 
 @pytest.mark.parametrize("words", [0, 20])
