@@ -247,8 +247,7 @@ def _parsed(pages: DataFrame, *carried: Column | str) -> DataFrame:
 def _large_hosts(pages: DataFrame, part_bytes: int) -> DataFrame:
     """`host` and its number of `parts`, where that is over 1."""
     by_size = F.ceil(F.sum(F.greatest(F.octet_length("html"), F.lit(_LEAST_PAGE_BYTES))) / part_bytes)
-    by_count = F.floor(F.count("*") / 100 / F.greatest(F.log2(F.count("*") / 1000), F.lit(2.5)))
-    hosts = pages.groupBy("host").agg(F.least(by_size, by_count).alias("parts"))
+    hosts = pages.groupBy("host").agg(by_size.alias("parts"))
     large = materialize_as_table(hosts.where(F.col("parts") > 1))
     return broadcast_if_small(large, large.count())
 
@@ -271,7 +270,7 @@ def extract_main_text(pages: DataFrame, limits: RepeatLimits = RepeatLimits(), p
     get their result but count as one page, copies of an article all keep it, and a tie between two places
     goes to the first. Rows without an address form one host, and other columns are ignored.
 
-    A task holds about `part_bytes` of HTML, or some hundreds of pages (thousands of a vast host) if that is more.
+    A host is dealt by hash into parts that average at most `part_bytes` of HTML. A page is never cut.
     """
     identity = F.xxhash64("page_id", "url", "html").alias("identity")
     pages = pages.select(_host(F.col("url")).alias("host"), "page_id", F.col("url").cast("string"), identity, "html")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from matchmart.llm.html_blocks import BlockReader
-from matchmart.llm.main_text import extract_main_text
+from matchmart.llm.main_text import _large_hosts, extract_main_text
 from matchmart.llm.queries import page_texts, read_corpus_table
 from matchmart.llm.suffix_array import streams_sharing, suffix_array
 from tests.llm.corpus import by_id, prose, table, with_clashing_columns
@@ -146,6 +146,23 @@ def test_an_advert_on_two_pages_of_a_large_host_is_removed(spark, part_bytes):
     assert texts_of(spark, pages, part_bytes=part_bytes) == articles
 
 
+def test_a_host_of_few_long_pages_is_dealt_into_parts_by_its_bytes(spark):
+    articles = [prose(1000 + number, 3000) for number in range(20)]
+    pages = [unmarked_page([article], number // 2) for number, article in enumerate(articles)]
+    part_bytes = sum(map(len, pages)) // 10 + 1
+    hosts = table(spark, [("site.example", page) for page in pages], "host string, html string")
+    assert _large_hosts(hosts, part_bytes).collect() == [("site.example", 10)]
+    assert texts_of(spark, pages, part_bytes=part_bytes) == articles
+
+
+def test_parts_of_single_pages_give_what_the_whole_host_does(spark):
+    htmls = [unmarked_page([prose(number % 7, 40)], number % 4) for number in range(10)]
+    htmls += [unmarked_page([]), None, "", "two words"]
+    rows = [(number, f"//{host}.example", page) for host in "ab" for number, page in enumerate(htmls)]
+    pages = table(spark, [*rows, *rows[:3], (20, "//c.example", htmls[0])], PAGES)
+    assert sorted(extract_main_text(pages, part_bytes=50).collect()) == sorted(extract_main_text(pages).collect())
+
+
 @pytest.mark.parametrize("words", [0, 20])
 def test_a_host_in_parts_that_repeats_nothing(spark, words):
     articles = [prose(seed, words) for seed in range(800)]
