@@ -3,22 +3,29 @@
 The normalised test items go into a generalised suffix automaton, and each document's words are
 streamed through it, so the corpus is read but not shuffled. An automaton holds a bounded number of
 words. A larger benchmark is dealt into several, each with its own pass, and their hits are merged.
+Each is built by a task and stored in the shared scratch area, from which the scanning tasks load it.
 """
 
-from functools import reduce
+import pickle
+import uuid
+from functools import cached_property, reduce
 from typing import NamedTuple
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.llm.batches import measure_texts, split_words, text_or_empty, utf8
 from matchmart.llm.spans import merge_spans, replace_spans
 from matchmart.llm.suffix_automaton import UNKNOWN, SuffixAutomaton
-from matchmart.operators.skew import as_lookup
-from matchmart.runtime import materialize_as_table
+from matchmart.operators.skew import as_lookup, spread
+from matchmart.runtime import materialize_as_table, scratch_folder
+from matchmart.sinks.folders import qualified
 
 # What stands where a passage was cut. The ellipsis is a word, so the words on either side do not become one run.
 OMISSION = "[…]"
@@ -89,20 +96,58 @@ class _Matcher:
         return words.counts, longest, item_ids, spans
 
 
-def _with_hits(documents: DataFrame, carried: Column, benchmark: DataFrame, limits: OverlapLimits) -> DataFrame:
-    """`carried` as `row`, the columns of `_HITS`, `n_hit` and `contaminated`."""
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    """The file system of an unescaped URI, as Spark spells them, and the path within it."""
+    return FileSystem.from_uri(quote(uri, safe="/:@"))
+
+
+class _StoredMatcher:
+    """Stands for a `_Matcher` in a file, which a task loads when it first has documents to scan."""
+
+    def __init__(self, uri: str):
+        self._uri = uri
+
+    @cached_property
+    def _matcher(self) -> _Matcher:
+        files, path = _locate(self._uri)
+        with files.open_input_stream(path) as stream:
+            return pickle.load(stream)
+
+    def __call__(self, texts: list[bytes]) -> tuple:
+        return self._matcher(texts)
+
+
+def _build_matchers(benchmark: DataFrame, limits: OverlapLimits) -> list[_StoredMatcher]:
+    """Build and store an automaton for each share of the items. Only the files' names leave the executors."""
+    spark = benchmark.sparkSession
     items = benchmark.select(F.col("item_id").cast("string"), utf8("text").alias("text")).distinct()
-    size = items.agg(F.sum(F.length("text") + 1)).first()[0] or 1
-    automata = -(-size // limits.automaton_bytes)
+    size = items.agg(F.sum(F.length("text") + 1)).first()[0]
+    if not size:
+        # The documents' words must still be counted, so an item that hits nothing stands in.
+        items, size = spark.range(1).select(F.lit(None).cast("string").alias("item_id"), F.lit(b"").alias("text")), 1
+    folder = qualified(spark, scratch_folder(spark, "automata"))
+
+    def build(dealt: pa.Table) -> pa.Table:
+        # Every attempt has a file of its own, so a failed or repeated task cannot spoil the one that is read.
+        (files, root), name = _locate(folder), uuid.uuid4().hex
+        matcher = _Matcher(dealt, limits.window)
+        files.create_dir(root)
+        with files.open_output_stream(f"{root}/{name}") as stream:
+            cloudpickle.dump(matcher, stream)
+        return pa.table({"uri": [f"{folder}/{name}"]})
+
+    share = F.pmod(F.xxhash64("item_id", "text"), F.lit(-(-size // limits.automaton_bytes)))
+    built = spread(items.withColumn("share", share), "share").groupBy("share").applyInArrow(build, "uri string")
+    return [_StoredMatcher(row.uri) for row in built.collect()]
 
-    def hits(number: int) -> Column:
-        dealt = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(automata)) == number)
-        return measure_texts("text", _Matcher(dealt.toArrow(), limits.window), **_HITS)
 
+def _with_hits(documents: DataFrame, carried: Column, benchmark: DataFrame, limits: OverlapLimits) -> DataFrame:
+    """`carried` as `row`, the columns of `_HITS`, `n_hit` and `contaminated`."""
+    first, *further = (measure_texts("text", matcher, **_HITS) for matcher in _build_matchers(benchmark, limits))
     digest = F.unhex(F.sha2(text_or_empty("text"), 256)).alias("digest")
-    found = documents.select(carried.alias("row"), digest, hits(0))
-    if automata > 1:
-        passes = (documents.select(digest, hits(number)).where(F.size("spans") > 0) for number in range(1, automata))
+    found = documents.select(carried.alias("row"), digest, first)
+    if further:
+        passes = (documents.select(digest, hits).where(F.size("spans") > 0) for hits in further)
         found = _add_hits(found, reduce(DataFrame.union, map(materialize_as_table, passes)))
     n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + _words_in(span))
     covered = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= limits.coverage_percent * F.col("n_words"))

@@ -1,5 +1,6 @@
 """The suffix automaton's hits against a plain search for every window."""
 
+import os
 import random
 import re
 from collections import defaultdict
@@ -80,6 +81,22 @@ def test_a_benchmark_of_megabytes_costs_one_pass_over_the_corpus(spark, capsys):
     assert {row.doc_id: row.item_ids for row in found.collect()} == {0: ["5999"], 1: []}
 
 
+@pytest.mark.parametrize("automaton_bytes", [10**6, 400])
+def test_automata_are_built_only_by_tasks(spark, monkeypatch, automaton_bytes):
+    caller, build = os.getpid(), SuffixAutomaton.__init__
+
+    def build_elsewhere(*arguments):
+        if os.getpid() == caller:
+            raise AssertionError("the calling process builds an automaton")
+        build(*arguments)
+
+    monkeypatch.setattr(SuffixAutomaton, "__init__", build_elsewhere)
+    items = [(number, prose(number, 20)) for number in range(8)]
+    rows, limits = documents(spark, [text for _, text in items]), OverlapLimits(automaton_bytes=automaton_bytes)
+    found = find_contamination(rows, table(spark, items, ITEMS), limits).collect()
+    assert {row.doc_id: row.item_ids for row in found} == {number: [str(number)] for number in range(8)}
+
+
 def test_the_coverage_limit_drops_documents_and_the_length_limit_cuts_spans(spark):
     item = prose(1, 20)
     texts = [
