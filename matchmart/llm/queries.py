@@ -1,7 +1,8 @@
 """Each corpus operator on a whole table of a data folder, with digests in place of bulky outputs.
 
 The folder holds Parquet tables: `documents` (doc_id, text, source), `pages` (page_id, url, html),
-`labels` (doc_id, quality) and `benchmark` (item_id, text). A query needs only those that it reads.
+`labels` (doc_id, quality), `benchmark` (item_id, text) and `embeddings` (vec_id, embedding). A query needs
+only those that it reads.
 """
 
 import os
@@ -9,19 +10,22 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchmart.llm import whitening
 from matchmart.llm.batches import utf8
 from matchmart.llm.bpe import round_trip
 from matchmart.llm.decontamination import find_contamination
 from matchmart.llm.license_scan import background_paragraphs, scan_licenses, train_license_model
 from matchmart.llm.main_text import extract_main_text
+from matchmart.llm.merkle import proof_siblings, write_manifest
 from matchmart.llm.quality_neighbours import score_by_neighbours, train_neighbour_model
 from matchmart.llm.quality_rules import judge_quality, train_quality_model
 from matchmart.llm.secret_scan import RULES, find_secrets
 from matchmart.llm.sharding import assign_shards
 from matchmart.llm.simhash import near_duplicate_groups
+from matchmart.llm.url_filter import example_table, judge_urls, rule_table, train_url_model
 from matchmart.llm.vocabulary import Vocabulary, load_vocabulary
 from matchmart.llm.warc import index_pages, read_warc, write_warc
-from matchmart.runtime import scratch_folder
+from matchmart.runtime import materialize_as_table, scratch_folder
 from matchmart.sources.tables import table_path
 
 
@@ -142,3 +146,50 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_corpus_table(spark, data_dir, "documents")
     model = train_neighbour_model(documents, read_corpus_table(spark, data_dir, "labels").where(~held_out))
     return score_by_neighbours(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def summarize_proofs(verified: DataFrame) -> DataFrame:
+    """The result of `Manifest.verify` with a digest of its siblings in place of each proof."""
+    digest = F.sha2(F.array_join(proof_siblings(F.col("proof")), ""), 256).alias("proof_sha256")
+    return verified.select("doc_id", "leaf", "subroot", "root", digest, "folded_root", "verified")
+
+
+def manifest_proofs(
+    spark: SparkSession, data_dir: str, manifest_dir: str | None = None, copy_dir: str | None = None
+) -> DataFrame:
+    """Write the documents' Merkle manifest, and verify against it every document, or those of a copy in `copy_dir`."""
+    folder = manifest_dir or scratch_folder(spark, "manifest")
+    manifest = write_manifest(read_corpus_table(spark, data_dir, "documents"), folder)
+    return summarize_proofs(manifest.verify(read_corpus_table(spark, copy_dir or data_dir, "documents")))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 4) -> DataFrame:
+    """Each finite embedding's whitened coordinate along each leading component, with how well the whitening holds.
+
+    Vectors are rounded down to 256ths, and each distinct one is fitted once, so copies do not bend the components.
+    """
+    finite = read_corpus_table(spark, data_dir, "embeddings").where(whitening.is_finite(F.col("embedding")))
+    rows = finite.select("vec_id", whitening.quantized(F.col("embedding")).alias("vector"))
+    distinct = materialize_as_table(rows.select("vector").distinct())
+    model = whitening.fit_whitening(distinct, "vector", components)
+    deviation = whitening.scaled_deviation(F.col("vector"), model)
+    projected = whitening.whiten(rows, "vector", model).select("*", F.explode(F.array(deviation)).alias("deviation"))
+    return projected.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.count).cast("bigint").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(whitening.identity_error(distinct, "vector", model)).alias("identity_error"),
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str, labels: str | None = None, rules: str | None = None) -> DataFrame:
+    """Whether each page's address is allowed or blocked, by a listed rule or else by a classifier.
+
+    `labels` (url, blocked) and `rules` (host, path, verdict) name Parquet tables to use in place of the built-in ones.
+    """
+    model = train_url_model(spark.read.parquet(labels) if labels else example_table(spark))
+    listed = spark.read.parquet(rules) if rules else rule_table(spark)
+    return judge_urls(read_corpus_table(spark, data_dir, "pages"), model, listed)
