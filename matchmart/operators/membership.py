@@ -16,10 +16,15 @@ def _place(key: str) -> tuple[Column, Column]:
     return F.pmod(F.shiftright(code, 6), F.lit(BITMAP_WORDS)), bit
 
 
-def split_by_membership(rows: DataFrame, members: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows whose `key` may be in `members`, and those whose key surely is not. Neither are shuffled."""
+def with_membership(rows: DataFrame, members: DataFrame, key: str) -> tuple[DataFrame, Column]:
+    """The rows with two helper columns, and a test on those of whether their `key` may be in `members`."""
     word, bit = _place(key)
     bitmap = members.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
-    possible = F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))
+    return marked, F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))
+
+
+def split_by_membership(rows: DataFrame, members: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `key` may be in `members`, and those whose key surely is not. Neither are shuffled."""
+    marked, possible = with_membership(rows, members, key)
     return marked.where(possible).select(*rows.columns), marked.where(~possible).select(*rows.columns)
