@@ -1,12 +1,16 @@
 """Counts by hash, summed over all parts of a host however rare a hash is.
 
 Each part sends its counts to buckets by range of hash. A bucket adds them up and answers only where the
-sum is more than the part's own. Most hashes are in one part alone, so a first exchange of just their
-leading bits rules those out, and the second carries only the others in full.
+sum exceeds 1. Most hashes are on one page alone, so a first exchange of just their leading bits rules
+those out, and the second carries only the others in full.
+
+A row for each hash would be several times the size of the pages, so a row holds all that one sender has
+for one receiver. Where a host has so many buckets that those rows would dwindle, they are passed on in
+several hops, each of which settles one digit of the bucket's number.
 """
 
 from collections.abc import Callable
-from itertools import pairwise
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -14,101 +18,147 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, GroupedData
 
-from matchmart.llm.batches import offsets_of
-
+MOST_RECEIVERS = 512
 _PARTS_PER_BUCKET = 16
 # Prefixes take this many times as many values as a host can have hashes, so that few agree by chance.
 _PREFIX_ROOM = 4
-_MESSAGE = "host string, part bigint, bucket bigint, packed binary"
+_MESSAGE = "host string, parts bigint, receiver bigint, packed binary"
+
+# Takes a part's rows, the ascending places in its tally that got an answer, and the sums there.
+Answered = Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table]
 
 
 class Tally(NamedTuple):
-    """One part's unsigned 64-bit `hashes` in ascending order, and their positive `counts`."""
+    """One part's distinct unsigned 64-bit `hashes` in ascending order, and their `counts`."""
 
     hashes: np.ndarray
     counts: np.ndarray
 
 
-def _pack(counts: np.ndarray, *ascending: np.ndarray) -> bytes:
-    """Columns of equal length. Ascending ones become their gaps, and bytes of equal weight go together."""
-    columns = np.stack([column.astype("<u8") for column in (counts, *ascending)])
+def _pack(entries: np.ndarray) -> bytes:
+    """Counts, addresses and keys. The last two become their gaps, and bytes of equal weight go together."""
+    columns = entries.astype("<u8", order="C")
     columns[1:, 1:] = np.diff(columns[1:])
     return zstandard.compress(columns.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
-def _unpack(packed: bytes, width: int) -> np.ndarray:
+def _unpack(packed: bytes) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    columns = np.stack(planes, axis=1).view("<u8").reshape(width, -1)
+    columns = np.stack(planes, axis=1).view("<u8").reshape(3, -1)
     np.cumsum(columns[1:], axis=1, out=columns[1:])
     return columns
 
 
-def _messages(host: pa.Scalar, rows: list[tuple[int, int, bytes]]) -> pa.Table:
-    types = {"part": pa.int64(), "bucket": pa.int64(), "packed": pa.binary()}
-    return pa.table([pa.repeat(host, len(rows)), *pa.array(rows, pa.struct(types)).flatten()], ["host", *types])
-
-
-def _send(rows: pa.Table, places: np.ndarray, tally: Tally, bits: int = 64) -> pa.Table:
-    """For each bucket, the counts and leading `bits` of its hashes, with their `places` in the part's whole tally."""
-    keys, bucket_count = tally.hashes >> (64 - bits), -(-rows["parts"][0].as_py() // _PARTS_PER_BUCKET)
-    buckets, firsts = np.unique((keys << (64 - bits) >> 32) * bucket_count >> 32, return_index=True)
-    packed = map(_pack, *(np.split(column, firsts[1:]) for column in (tally.counts, places, keys)))
-    part = rows["part"][0].as_py()
-    return _messages(rows["host"][0], [(part, *message) for message in zip(buckets.tolist(), packed)])
-
-
-def _add_up(sent: pa.Table) -> pa.Table:
-    """One bucket's answer to each part: the sums that exceed its own counts, and their places."""
-    received = [_unpack(packed, 3) for packed in sent["packed"].to_pylist()]
-    offsets = offsets_of([columns.shape[1] for columns in received])
-    counts, places, keys = np.hstack(received)
-    del received
-    distinct, numbers = np.unique(keys, return_inverse=True)
-    sums = np.zeros(len(distinct), np.uint64)
-    np.add.at(sums, numbers, counts)
-    grown = np.flatnonzero(sums[numbers] > counts)
-    bucket, answers = sent["bucket"][0].as_py(), []
-    for part, (start, stop) in zip(sent["part"].to_pylist(), pairwise(np.searchsorted(grown, offsets))):
-        if len(own := grown[start:stop]):
-            answers.append((part, bucket, _pack(sums[numbers[own]], places[own])))
-    return _messages(sent["host"][0], answers)
-
-
-def _exchange(
-    parts: GroupedData, sent: DataFrame, step: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table], schema: str
-) -> DataFrame:
-    """Add up what was `sent`, and run `step` on each part's rows and the ascending places and sums it gets back."""
-
-    def answered(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        received = (_unpack(packed, 2) for packed in answers.sort_by("bucket")["packed"].to_pylist())
-        sums, places = np.hstack([np.zeros((2, 0), np.uint64), *received]).astype(np.int64)
-        return step(rows, places, sums)
-
-    answers = sent.groupBy("host", "bucket").applyInArrow(_add_up, _MESSAGE)
-    return parts.cogroup(answers.groupBy("host", "part")).applyInArrow(answered, schema)
-
-
-def apply_with_host_counts(
-    rows: DataFrame,
-    tally: Callable[[pa.Table], Tally],
-    finish: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table],
-    schema: str,
-    part_hashes: int,
-) -> DataFrame:
-    """Run `finish` on each `part` of a `host`, with the places in its tally that others add to, and the sums there.
-
-    `rows` also have their host's number of `parts`. They are shuffled once and read three times, so `tally` must
-    not depend on their order. `part_hashes` is about the most that a part has, and does not affect results.
-    """
-    parts = rows.groupBy("host", "part")
+def _entries(messages: pa.Table) -> np.ndarray:
+    """The counts, addresses and keys in some messages. An address is a part's number and a place in its tally."""
+    return np.hstack([np.zeros((3, 0), np.uint64), *map(_unpack, messages["packed"].to_pylist())])
 
-    def send_prefixes(part: pa.Table) -> pa.Table:
-        hashes = tally(part).hashes
-        bits = min(64, (_PREFIX_ROOM * part_hashes * part["parts"][0].as_py() - 1).bit_length())
-        return _send(part, np.arange(len(hashes)), Tally(hashes, np.ones(len(hashes), np.int64)), bits)
 
-    def send_counts(part: pa.Table, places: np.ndarray, _: np.ndarray) -> pa.Table:
-        return _send(part, places, Tally(*(column[places] for column in tally(part))))
+def _messages(rows: pa.Table, entries: np.ndarray, receivers: np.ndarray) -> pa.Table:
+    """One message for each receiver of any entries, on the host of `rows`."""
+    order = np.argsort(receivers, kind="stable")
+    distinct, firsts = np.unique(receivers[order], return_index=True)
+    packed = pa.array([_pack(entries[:, own]) for own in np.split(order, firsts)[1:]], pa.binary())
+    host = rows.select(["host", "parts"]).take(np.zeros(len(distinct), int))
+    return host.append_column("receiver", pa.array(distinct, pa.int64())).append_column("packed", packed)
+
+
+class Exchange(NamedTuple):
+    """One round of sending, adding up and answering, in `hops` steps each way.
+
+    Given the `part_hashes` that a part has at most, only as many leading bits are sent as tell most hashes apart.
+    """
 
-    counts = _exchange(parts, parts.applyInArrow(send_prefixes, _MESSAGE), send_counts, _MESSAGE)
-    return _exchange(parts, counts, finish, schema)
+    hops: int
+    part_hashes: int | None = None
+
+    def _bits(self, rows: pa.Table) -> int:
+        if self.part_hashes is None:
+            return 64
+        return min(64, (_PREFIX_ROOM * self.part_hashes * rows["parts"][0].as_py() - 1).bit_length())
+
+    def _radix(self, rows: pa.Table) -> int:
+        """The host's buckets are numbered by `hops` digits in this base."""
+        wanted = -(-rows["parts"][0].as_py() // _PARTS_PER_BUCKET)
+        return next(radix for radix in count(1) if radix**self.hops >= wanted)
+
+    def _pass_on(self, rows: pa.Table, entries: np.ndarray, sender: int, hop: int) -> pa.Table:
+        """Hops from 0 lead to the bucket of each key, and those from `hops` on back to the part of each address."""
+        _, addresses, keys = entries
+        if hop == 2 * self.hops - 1:
+            return _messages(rows, entries, addresses >> 32)
+        radix = self._radix(rows)
+        buckets, digit = radix**self.hops, radix ** (hop % self.hops)
+        goals = (keys << (64 - self._bits(rows)) >> 32) * buckets >> 32 if hop < self.hops else addresses >> 32
+        without_digit = sender % buckets - sender // digit % radix * digit
+        return _messages(rows, entries, without_digit + goals // digit % radix * digit)
+
+    def send(self, rows: pa.Table, places: np.ndarray, tally: Tally) -> pa.Table:
+        """A part's messages about these `places` of its tally."""
+        part = rows["part"][0].as_py()
+        columns = tally.counts[places], part << 32 | places, tally.hashes[places] >> (64 - self._bits(rows))
+        return self._pass_on(rows, np.stack([column.astype(np.uint64) for column in columns]), part, 0)
+
+    def relay(self, messages: pa.Table, hop: int) -> pa.Table:
+        """What one bucket sends on. Where the keys have arrived, that is their sums above 1."""
+        entries = _entries(messages)
+        if hop == self.hops:
+            distinct, numbers = np.unique(entries[2], return_inverse=True)
+            sums = np.zeros(len(distinct), np.uint64)
+            np.add.at(sums, numbers, entries[0])
+            entries[0], entries[2] = sums[numbers], 0
+            entries = entries[:, entries[0] > 1]
+        return self._pass_on(messages, entries, messages["receiver"][0].as_py(), hop)
+
+    def answer(self, parts: GroupedData, sent: DataFrame, step: Answered, schema: str) -> DataFrame:
+        """Add up what was `sent`, and run `step` on each part."""
+
+        def relay_at(hop: int) -> Callable[[pa.Table], pa.Table]:
+            return lambda messages: self.relay(messages, hop)
+
+        def answered(rows: pa.Table, answers: pa.Table) -> pa.Table:
+            sums, addresses, _ = _entries(answers).astype(np.int64)
+            ascending = np.argsort(addresses)
+            return step(rows, addresses[ascending] & 0xFFFFFFFF, sums[ascending])
+
+        for hop in range(1, 2 * self.hops):
+            sent = sent.groupBy("host", "receiver").applyInArrow(relay_at(hop), _MESSAGE)
+        return parts.cogroup(sent.groupBy("host", "receiver")).applyInArrow(answered, schema)
+
+
+class HostCounter(NamedTuple):
+    """For hosts of up to `most_parts` parts, each with about `part_hashes` hashes at most. Neither affects results."""
+
+    most_parts: int
+    part_hashes: int
+
+    @property
+    def hops(self) -> int:
+        """As few as leave no part with over `MOST_RECEIVERS` messages to send."""
+        return next(hops for hops in count(1) if MOST_RECEIVERS**hops * _PARTS_PER_BUCKET >= self.most_parts)
+
+    def apply(
+        self,
+        rows: DataFrame,
+        hashes: Callable[[pa.Table], np.ndarray],
+        tally: Callable[[pa.Table], Tally],
+        finish: Answered,
+        schema: str,
+    ) -> DataFrame:
+        """Run `finish` on each `part` of a `host`, with the places in its `tally` where the host's sums exceed 1.
+
+        `rows` also have their host's number of `parts`, and are shuffled once. `hashes` must give those of
+        the tally, and neither may depend on the rows' order.
+        """
+        parts, rough, exact = rows.groupBy("host", "part"), Exchange(self.hops, self.part_hashes), Exchange(self.hops)
+
+        def send_prefixes(part: pa.Table) -> pa.Table:
+            own = hashes(part)
+            return rough.send(part, np.arange(len(own)), Tally(own, np.ones(len(own), np.int64)))
+
+        def send_counts(part: pa.Table, places: np.ndarray, _: np.ndarray) -> pa.Table:
+            own = tally(part)
+            return exact.send(part, np.union1d(places, np.flatnonzero(own.counts > 1)), own)
+
+        counts = rough.answer(parts, parts.applyInArrow(send_prefixes, _MESSAGE), send_counts, _MESSAGE)
+        return exact.answer(parts, counts, finish, schema)

@@ -6,11 +6,13 @@ the elements that HTML lets a page leave open.
 
 import re
 from collections import Counter
+from dataclasses import dataclass
 from functools import lru_cache
-from html import unescape
 from typing import NamedTuple
 from zlib import crc32
 
+from matchmart.sources.markup import decode_references
+
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
     rf"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?
@@ -19,13 +21,13 @@ _MARKUP = re.compile(
     re.I | re.S | re.A | re.X,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
-_OVERLONG_CODE_POINT = re.compile(r"&#\d{33,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Elements by what they mean for the text.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_PROSE = set("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre hr figure figcaption".split())
+_LISTS = {"ul", "ol", "dl"}
+_PROSE = _LISTS | set("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre hr figure figcaption".split())
 _PROSE |= set("table caption thead tbody tfoot tr td th".split())
 _FURNITURE = set("nav menu header footer aside form dialog".split())
 _CONTAINERS = set("html body main article section div center address details summary fieldset".split())
@@ -39,103 +41,143 @@ _CLOSES |= {"tr": {"td", "th", "tr"}}
 _FURNITURE_ROLES = set(
     "navigation menu menubar banner contentinfo complementary search form dialog alertdialog".split()
 )
-_FURNITURE_WORDS = set(
+_COMMENT_WORDS = set("comment comments reply replies respond disqus".split())
+_FURNITURE_WORDS = _COMMENT_WORDS | set(
     """nav navbar navigation menu breadcrumb breadcrumbs pagination toolbar topbar
     header masthead footer copyright sidebar aside widget related
     cookie cookies consent gdpr notice banner popup modal newsletter subscribe share social
-    ad ads advert adverts advertisement advertising sponsor sponsored promo
-    comment comments reply replies respond disqus""".split()
+    ad ads advert adverts advertisement advertising sponsor sponsored promo""".split()
 )
-# Signs that some sites put on an element around the whole page.
-_WRAPPER_SIGNS = set("form nav navbar navigation menu header footer sidebar".split())
+# Furniture that a missing end tag can stretch around the article.
+_WRAPPERS = frozenset("nav menu header footer".split())
 # First words of class names that describe a wrapper or a topic, such as `has-sidebar` and `tag-social`.
 _DESCRIBING_WORDS = set("has with without no layout tag category".split())
 # Last words of class names that give a state of the page, such as `comments-open`.
 _STATE_WORDS = {"open", "closed", "enabled", "disabled"}
 # Words that make a header the article's own.
 _ARTICLE_WORDS = {"article", "entry", "post"}
-# Words that name the article's container on a page without `main` and `article` elements.
-_CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main", "story"}
 
-# How far the markup vouches for a text. An article inside furniture is a teaser, unless the page has little else.
-IN_WRAPPED_ARTICLE, ANYWHERE, IN_MAIN, IN_ARTICLE = range(-1, 3)
+# How far the markup vouches for a text.
+ANYWHERE, IN_MAIN, IN_ARTICLE = range(3)
 
 
 class Block(NamedTuple):
-    """`place` is a hash of the containers around the text; `scope` is `ANYWHERE` or one of the `IN_` values.
+    """A paragraph, heading or other run of text.
 
-    `bare` text stands directly in a container, not in a paragraph, heading, list or table.
+    - `place` is a hash of the containers around it.
+    - `region` numbers the nearest element around it that is an article, the main part or named like furniture.
+      `look` is that element's place, and `article` the number of the outermost article, or 0.
+    - `scope` is `ANYWHERE` or one of the `IN_` values.
+    - `doubts` counts the elements around it that are named like furniture; `furniture` means that it surely is.
+    - `set_apart` text stands directly in a container, or in a paragraph with a class name that hints at furniture.
+    - A `headline` is a top heading in no furniture but a header.
     """
 
     text: str
     place: int
+    region: int
+    look: int
+    article: int
     scope: int
+    doubts: int
     furniture: bool
     mostly_links: bool
-    bare: bool
+    set_apart: bool
+    headline: bool
+
+
+class _Tag(NamedTuple):
+    """What a start tag says. `bars` are the sure signs of furniture: elements, roles and names for comments."""
+
+    look: bytes = b""
+    scope: int = ANYWHERE
+    bars: frozenset[str] = frozenset()
+    doubtful: bool = False
+    hinted: bool = False
+    hidden: bool = False
+
+
+@dataclass(slots=True)
+class _Region:
+    """An element that says what its content is. A landmark is an article, the main part or a top heading."""
+
+    number: int = 0
+    parent: "_Region | None" = None
+    tag: _Tag = _Tag()
+    look: int = 0
+    scope: int = ANYWHERE
+    holds_landmark: bool = False
+    holds_region: bool = False
+    holds_body_text: bool = False
+    article: int = 0
+    doubts: int = 0
+    bars: frozenset[str] = frozenset()
+
+    def inherit(self) -> None:
+        """Work out what holds here from the regions around, once the page has been read."""
+        outer, tag = self.parent, self.tag
+        # A form around the whole page, menus and all, says little about what is inside it.
+        wraps = "form" in tag.bars and (self.holds_landmark or self.holds_region)
+        self.bars = {ANYWHERE: outer.bars, IN_MAIN: frozenset(), IN_ARTICLE: outer.bars - _WRAPPERS}[tag.scope]
+        self.doubts = 0 if tag.scope == IN_MAIN else outer.doubts + (tag.doubtful or wraps or self.bars != outer.bars)
+        self.bars |= tag.bars - {"form"} if wraps else tag.bars
+        self.article = outer.article or (self.number if tag.scope == IN_ARTICLE else 0)
 
 
 class _Context(NamedTuple):
-    """What holds inside an element. `furniture` has the signs that it is not the article."""
+    """What holds inside an element."""
 
+    region: _Region
     place: int = 0
-    scope: int = ANYWHERE
-    furniture: frozenset[str] = frozenset()
     hidden: bool = False
     link: bool = False
+    hinted: bool = False
 
 
-def _naming_words(name: str, attributes: dict[str, str]) -> set[str]:
-    """The words that say what an element is. The id of a heading or section tends to spell its title instead."""
+def _names(name: str, attributes: dict[str, str]) -> list[set[str]]:
+    """The words of each name that says what an element is. The id of a heading or section tends to spell its title."""
     *labels, own_id = (
         [part.lower() for part in _NAME_PART.findall(label)]
         for label in (*attributes.get("class", "").split(), attributes.get("id", ""))
     )
     if name not in _PROSE and (name != "section" or _FURNITURE_WORDS.issuperset(set(own_id) - {"section", "list"})):
         labels.append(own_id)
-    names = (label for label in labels if _DESCRIBING_WORDS.isdisjoint(label[:-1]))
-    return {word for label in names if _STATE_WORDS.isdisjoint(label[-1:]) for word in label}
+    names = (label for label in labels if label and _DESCRIBING_WORDS.isdisjoint(label[:-1]))
+    return [set(label) for label in names if label[-1] not in _STATE_WORDS]
 
 
-def _inside(outer: _Context, name: str, markup: str) -> _Context:
+def _read_tag(name: str, markup: str, outer_scope: int) -> _Tag:
     if name in ("html", "body"):
-        return outer
+        return _Tag()
     attributes = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(markup)}
-    words, role = _naming_words(name, attributes), attributes.get("role", "").lower()
-    signs = (words & _FURNITURE_WORDS) | ({name} & _FURNITURE) | ({role} & _FURNITURE_ROLES)
-    if outer.scope or words & _ARTICLE_WORDS:
-        signs.discard("header")
+    names, role = _names(name, attributes), attributes.get("role", "").lower()
+    words = set().union(*names)
+    harmless = {"header"} if outer_scope or words & _ARTICLE_WORDS else set()
+    hinted = bool(words & _FURNITURE_WORDS - harmless)
+    named = any(label <= _FURNITURE_WORDS - harmless for label in names)
+    bars = frozenset(({name} & _FURNITURE) | ({role} & _FURNITURE_ROLES) | (words & _COMMENT_WORDS)) - harmless
     hidden = name in _INVISIBLE or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
     if name not in _BLOCKS:
         # An inline comment is one in highlighted source code.
-        hidden = hidden or bool(signs - {"comment"})
-        return outer._replace(hidden=outer.hidden or hidden, link=outer.link or name == "a")
-
-    scope, furniture = outer.scope, outer.furniture | signs
-    if name == "main" or role == "main":
-        scope, furniture = max(scope, IN_MAIN), frozenset()
-    elif name == "article" or role == "article" or attributes.get("itemprop") == "articleBody":
-        scope = IN_WRAPPED_ARTICLE if outer.furniture - {"form"} or scope == IN_WRAPPED_ARTICLE else IN_ARTICLE
-        furniture = (outer.furniture - _WRAPPER_SIGNS) | signs
-    elif scope == ANYWHERE and words & _CONTENT_WORDS and furniture - {"form"} == {"sidebar"}:
-        # Layouts are named after the sidebar that they make room for, as `content-sidebar-wrap` is.
-        scope, furniture = IN_WRAPPED_ARTICLE, frozenset()
-    label = attributes.get("class") or ("" if name in _PROSE else attributes.get("id", ""))
-    look = " ".join(_NAME_PART.findall(label))
-    place = outer.place if name in _PROSE and not look else crc32(f"{name} {look}".encode(), outer.place)
-    return _Context(place, scope, furniture, outer.hidden or hidden, outer.link)
+        return _Tag(hidden=hidden or role in _FURNITURE_ROLES or (named and "comment" not in words))
+
+    is_body = attributes.get("itemprop") == "articleBody" and outer_scope != IN_ARTICLE
+    scope = IN_MAIN if "main" in (name, role) else IN_ARTICLE if is_body or "article" in (name, role) else ANYWHERE
+    label = " ".join([name, *_NAME_PART.findall(attributes.get("class") or attributes.get("id", ""))])
+    look = b"" if name in _PROSE and not hinted else label.encode()
+    return _Tag(look, scope, bars, named if name in _PROSE - _LISTS else hinted, hinted and name in _PROSE, hidden)
 
 
 class BlockReader:
-    """Reads page after page. Most tags recur in the same surroundings, so the latest are remembered."""
+    """Reads page after page. Most tags recur, so the latest are remembered."""
 
     def __init__(self):
-        self._inside = lru_cache(8192)(_inside)
+        self._read_tag = lru_cache(8192)(_read_tag)
 
     def read(self, html: str) -> list[Block]:
         """The blocks with any text, in page order: character references decoded, white space collapsed."""
-        self._blocks, self._signs, self._texts, self._linked = [], [], [], 0
-        self._open, self._open_blocks, self._depths = [("", _Context())], [""], Counter()
+        self._found, self._texts, self._linked, self._regions = [], [], 0, [_Region()]
+        self._open, self._open_blocks, self._depths = [("", _Context(self._regions[0]))], [""], Counter()
         pieces = _MARKUP.split(html)
         self._add_text(pieces[0])
         for tag, attributes, text in zip(pieces[2::4], pieces[3::4], pieces[4::4]):
@@ -146,31 +188,51 @@ class BlockReader:
             if text:
                 self._add_text(text)
         self._finish_block()
-        if all("form" in signs for signs in self._signs) and any(len(signs) > 1 for signs in self._signs):
-            # A form around the whole page, menus and all, says nothing about what is inside it.
-            return [block._replace(furniture=len(signs) > 1) for block, signs in zip(self._blocks, self._signs)]
-        return self._blocks
+        return self._blocks()
+
+    def _blocks(self) -> list[Block]:
+        """A name alone makes text furniture only if the page has an article in less doubt."""
+        for region in self._regions[1:]:
+            region.inherit()
+        articles = [region for region in self._regions[1:] if region.article == region.number and not region.bars]
+        plain = [region.doubts for region in articles if region.holds_body_text or not region.holds_region]
+        most_doubts, blocks = min(plain, default=len(self._regions)), []
+        for text, (region, place, _, _, hinted), name, mostly_links in self._found:
+            furniture = bool(region.bars) or (region.doubts > most_doubts and not region.holds_landmark)
+            around = region.number, region.look, region.article, region.scope, region.doubts, furniture
+            set_apart, headline = hinted or name not in _PROSE, name == "h1" and region.bars <= {"header"}
+            blocks.append(Block(text, place, *around, mostly_links, set_apart, headline))
+        return blocks
 
     def _add_text(self, text: str) -> None:
         context = self._open[-1][1]
-        if context.hidden:
-            return
-        if "&" in text:
-            text = unescape(_OVERLONG_CODE_POINT.sub("\N{REPLACEMENT CHARACTER}", text))
-        self._texts.append(text)
-        if context.link:
-            self._linked += len(text.strip())
+        if not context.hidden:
+            self._texts.append(decode_references(text))
+            if context.link:
+                self._linked += len(self._texts[-1].strip())
 
     def _finish_block(self) -> None:
         if not self._texts:
             return
         if text := " ".join("".join(self._texts).split()):
-            place, scope, furniture, *_ = self._open[-1][1]
-            mostly_links, bare = 2 * self._linked > len(text), self._open_blocks[-1] not in _PROSE
-            self._blocks.append(Block(text, place, scope, bool(furniture), mostly_links, bare))
-            self._signs.append(furniture)
+            context, name = self._open[-1][1], self._open_blocks[-1]
+            context.region.holds_body_text |= name != "h1"
+            self._found.append((text, context, name, 2 * self._linked > len(text)))
         self._texts, self._linked = [], 0
 
+    def _inside(self, name: str, attributes: str) -> _Context:
+        region, place, hidden, link, hinted = self._open[-1][1]
+        tag = self._read_tag(name, attributes, region.scope)
+        place = crc32(tag.look, place)
+        if tag.scope or tag.bars or tag.doubtful:
+            region.holds_region = True
+            region = _Region(len(self._regions), region, tag, place, max(region.scope, tag.scope))
+            self._regions.append(region)
+        around = region if tag.scope or name == "h1" else None
+        while around and not around.holds_landmark:
+            around.holds_landmark, around = True, around.parent
+        return _Context(region, place, hidden or tag.hidden, link or name == "a", hinted or tag.hinted)
+
     def _start(self, name: str, attributes: str) -> None:
         if name in _BLOCKS:
             self._finish_block()
@@ -180,7 +242,7 @@ class BlockReader:
             self._add_text(" ")
         if name in _VOID or (name in _INVISIBLE and attributes.endswith("/")):
             return
-        self._open.append((name, self._inside(self._open[-1][1], name, attributes)))
+        self._open.append((name, self._inside(name, attributes)))
         self._depths[name] += 1
         if name in _BLOCKS:
             self._open_blocks.append(name)

@@ -1,18 +1,15 @@
 """The main text of web pages: what is left when the text that a host repeats is taken away.
 
 A host's pages become token streams, which are concatenated and indexed by a suffix array. Long
-substrings that several distinct pages share are the site's template; the text that they cover goes
-and the unique runs stay. Repetition cannot reveal reader comments, or anything on a host of one page,
-so a check of the markup follows.
+substrings that several distinct pages share are the site's template. The unique runs show where each
+page's article is; `articles` keeps those and removes the text that the template covers.
 
 A host too large for one task is dealt into parts, with the same result. Each part counts its substrings'
 pages in its own suffix array, and the counts are summed over the host by the substrings' 64-bit hashes.
 """
 
-from collections import Counter
 from functools import partial
-from itertools import groupby, pairwise
-from typing import NamedTuple
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,56 +18,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from matchmart.llm.articles import HostSize, MeasuredBlock, RepeatLimits, clean_page
 from matchmart.llm.batches import measure_texts, offsets_of, split_words, text_or_empty
-from matchmart.llm.host_counts import Tally, apply_with_host_counts
-from matchmart.llm.html_blocks import ANYWHERE, IN_WRAPPED_ARTICLE, BlockReader
+from matchmart.llm.host_counts import HostCounter, Tally
+from matchmart.llm.html_blocks import Block, BlockReader
 from matchmart.llm.suffix_array import streams_sharing
 from matchmart.operators.skew import broadcast_if_small
 from matchmart.runtime import materialize_as_table
 
-_FLAGS = dict.fromkeys(("furniture", "mostly_links", "bare"), pa.bool_())
-_BLOCK = pa.struct({"place": pa.int64(), "scope": pa.int8(), **_FLAGS})
 _COUNTS = ("n_blocks", "n_repeated_blocks", "n_marked_blocks")
-# A page below this share of its host's mean length lacks something that the others have.
-_SHORT_PAGE = 0.9
-# An article inside furniture is no teaser if it has over this many times the words of the rest of its page.
-_WRAPPED_LEAD = 5
 # An odd multiplier, which mixes a hash without losing any of it.
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-# The hashes under which a part's numbers of pages and of tokens are summed along with its substrings.
+# The hashes under which a part's numbers of pages and of words are summed along with its substrings.
 _SIZE_HASHES = np.array([0, 1], np.uint64)
 # What even an empty page costs a task.
 _LEAST_PAGE_BYTES = 200
 # The tokens for the start and the end of a block. No UTF-8 text holds these bytes.
 _OPEN, _CLOSE = b"\xfe ", b" \xff"
+_VOICES = 8
 
 
-class RepeatLimits(NamedTuple):
-    """What counts as template.
-
-    A repeat is `min_tokens` words and block edges in a row, on two pages or more of a host of any size.
-    Articles quote each other, so among the article's own paragraphs a repeat must be on `site_percent`
-    of the pages; where the markup vouches for the article, also on `site_pages` of them.
-    """
-
-    min_tokens: int = 8
-    site_percent: int = 80
-    site_pages: int = 5
-
-
-class _Measured(NamedTuple):
-    """A block, with the pages that share at least half of its words, and those that share each word."""
-
-    text: bytes
-    place: int
-    scope: int
-    furniture: bool
-    mostly_links: bool
-    bare: bool
-    words: int
-    pages: int
-    most_pages: int
-    first_token: int
+def _voices(marks: Block) -> np.ndarray:
+    """Tokens match only within a voice, so a link or teaser on other pages does not count against its article."""
+    by_doubt = np.minimum(3 + marks.doubts, _VOICES - 1)
+    return np.select([marks.headline > 0, marks.furniture > 0, marks.mostly_links > 0], [0, 1, 2], by_doubt)
 
 
 class _Streams:
@@ -78,152 +49,86 @@ class _Streams:
 
     def __init__(self, pages: pa.Table, limits: RepeatLimits):
         _, firsts, self.page_of_row = np.unique(pages["identity"].to_numpy(), return_index=True, return_inverse=True)
-        lists = pages["blocks"].take(firsts).combine_chunks()
-        self.page_count, self.block_offsets = len(firsts), offsets_of(lists.value_lengths().to_numpy())
-        unpacked = map(zstandard.ZstdDecompressor().decompress, pages["texts"].take(firsts).to_pylist())
-        texts = [text for page in unpacked for text in page.splitlines()]
-        self.columns = [texts, *(field.to_numpy(zero_copy_only=False).tolist() for field in lists.flatten().flatten())]
-        self.words = split_words([_OPEN + text + _CLOSE for text in texts])
-        self.token_offsets = self.words.offsets
-        streams = np.repeat(np.arange(len(firsts)), np.diff(self.token_offsets[self.block_offsets]))
-        self.pages_with, self.substrings = streams_sharing(self.words.codes, streams, len(firsts), limits.min_tokens)
-
-    @property
-    def token_count(self) -> int:
-        return int(self.token_offsets[-1])
-
-
-def _tally(streams: _Streams, limits: RepeatLimits) -> tuple[Tally, np.ndarray]:
-    """The numbers of pages and of tokens followed by each distinct substring's pages, and which substrings they are."""
-    words = np.fromiter(map(xxh3_64_intdigest, streams.words.vocabulary.to_pylist()), np.uint64)
-    tokens, hashes = np.pad(words[streams.words.codes], (0, limits.min_tokens)), np.uint64(0)
-    for shift in range(limits.min_tokens):
-        hashes = (hashes ^ tokens[shift : shift + streams.token_count]) * _MIX
-        hashes ^= hashes >> 32
-    whole, starts = np.flatnonzero(streams.pages_with), np.full(streams.token_count, -1)
-    starts[streams.substrings[whole]] = whole
-    starts = starts[starts >= 0]
-    starts = starts[np.argsort(hashes[starts])]
-    counts = np.append([streams.page_count, streams.token_count], streams.pages_with[starts])
-    return Tally(np.append(_SIZE_HASHES, hashes[starts]), counts), streams.substrings[starts]
+        unpacked = list(map(zstandard.ZstdDecompressor().decompress, pages["blocks"].take(firsts).to_pylist()))
+        counts, width = pages["block_count"].to_numpy()[firsts], len(Block._fields) - 1
+        cuts = (4 * width * counts).tolist()
+        texts = [text for page, cut in zip(unpacked, cuts) for text in page[cut:].splitlines()]
+        marks = np.frombuffer(b"".join(page[:cut] for page, cut in zip(unpacked, cuts)), "<u4").reshape(-1, width)
+        self.blocks, self.block_offsets = Block(texts, *marks.T.astype(np.int64)), offsets_of(counts)
+        self.words, self.length = split_words([_OPEN + text + _CLOSE for text in texts]), limits.min_tokens
+        self.voices = np.repeat(_voices(self.blocks), self.words.counts)
+        self.page_of_token = np.repeat(np.arange(len(firsts)), np.diff(self.words.offsets[self.block_offsets]))
+        self.size = HostSize(np.count_nonzero(counts), len(self.voices) - 2 * len(texts))
+
+    def pages_sharing(self) -> np.ndarray:
+        """By the suffix array: for each token, how many of these pages have the substring that starts there."""
+        tokens = self.words.codes * _VOICES + self.voices
+        return streams_sharing(tokens, self.page_of_token, len(self.block_offsets) - 1, self.length)[0]
+
+    def substrings(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where the substrings start that lie within one page, and their hashes."""
+        words = np.fromiter(map(xxh3_64_intdigest, self.words.vocabulary.to_numpy(zero_copy_only=False)), np.uint64)
+        tokens, hashes = np.pad(words[self.words.codes] + self.voices.astype(np.uint64), (0, self.length)), np.uint64(0)
+        for shift in range(self.length):
+            hashes = (hashes ^ tokens[shift : shift + len(self.voices)]) * _MIX
+            hashes ^= hashes >> 32
+        starts = np.flatnonzero(self.page_of_token[: 1 - self.length] == self.page_of_token[self.length - 1 :])
+        return starts, np.maximum(hashes[starts], len(_SIZE_HASHES))
+
+
+def _hashes_of_part(limits: RepeatLimits, pages: pa.Table) -> np.ndarray:
+    hashes = np.sort(np.append(_SIZE_HASHES, _Streams(pages, limits).substrings()[1]))
+    return hashes[np.append(True, hashes[1:] != hashes[:-1])]
 
 
 def _tally_part(limits: RepeatLimits, pages: pa.Table) -> Tally:
-    return _tally(_Streams(pages, limits), limits)[0]
+    streams = _Streams(pages, limits)
+    starts, hashes = streams.substrings()
+    distinct, numbers = np.unique(hashes, return_inverse=True)
+    counts = np.zeros(len(distinct), np.int64)
+    counts[numbers] = streams.pages_sharing()[starts]
+    return Tally(np.append(_SIZE_HASHES, distinct), np.append(streams.size, counts))
 
 
 def _clean_whole_host(limits: RepeatLimits, pages: pa.Table) -> pa.Table:
     streams = _Streams(pages, limits)
-    return _clean(pages, streams, streams.pages_with, streams.page_count, streams.token_count, limits)
+    return _clean(pages, streams, streams.pages_sharing(), streams.size, limits)
 
 
 def _clean_part(limits: RepeatLimits, pages: pa.Table, places: np.ndarray, sums: np.ndarray) -> pa.Table:
-    """`sums` are the whole host's counts, at the `places` of the part's tally where they are not just its own."""
+    """`sums` are the whole host's counts, at the `places` of the part's tally where they exceed 1."""
     streams = _Streams(pages, limits)
-    (_, counts), substrings = _tally(streams, limits)
+    starts, hashes = streams.substrings()
+    distinct, numbers = np.unique(hashes, return_inverse=True)
+    counts, repeats = np.ones(len(_SIZE_HASHES) + len(distinct), np.int64), np.zeros(len(streams.voices), np.int64)
     counts[places] = sums
     host_size, pages_with = np.split(counts, [len(_SIZE_HASHES)])
-    repeats = np.zeros(streams.token_count, np.int64)
-    repeats[substrings] = pages_with
-    return _clean(pages, streams, repeats[streams.substrings] * (streams.pages_with > 0), *host_size.tolist(), limits)
+    repeats[starts] = pages_with[numbers]
+    return _clean(pages, streams, repeats, HostSize(*host_size.tolist()), limits)
 
 
-def _clean(
-    pages: pa.Table, streams: _Streams, repeats: np.ndarray, host_pages: int, host_tokens: int, limits: RepeatLimits
-) -> pa.Table:
+def _clean(pages: pa.Table, streams: _Streams, repeats: np.ndarray, host: HostSize, limits: RepeatLimits) -> pa.Table:
     """`repeats` has, for each token, the host's pages with the substring that starts there."""
-    covering = np.ones(streams.token_count, np.int64)
+    covering = np.ones(len(repeats), np.int64)
     for shift in range(min(limits.min_tokens, len(covering))):
         np.maximum(covering[shift:], repeats[: len(covering) - shift], out=covering[shift:])
     blocks = _measure(streams, covering)
-    site_wide = max(2, -(-limits.site_percent * host_pages // 100))
-    results = []
-    for start, stop in pairwise(streams.block_offsets.tolist()):
-        tokens = int(streams.token_offsets[stop] - streams.token_offsets[start])
-        short = tokens * host_pages < _SHORT_PAGE * host_tokens
-        results.append(_clean_page(blocks[start:stop], covering, site_wide, short, limits))
+    results = [clean_page(blocks[start:stop], host, limits) for start, stop in pairwise(streams.block_offsets.tolist())]
     types = {"text": pa.string(), **dict.fromkeys(_COUNTS, pa.int64())}
     columns = pa.array(results, pa.struct(types)).take(streams.page_of_row).flatten()
     return pa.table([pages["page_id"], pages["url"], *columns], ["page_id", "url", *types])
 
 
-def _measure(streams: _Streams, covering: np.ndarray) -> list[_Measured]:
-    starts, ends = streams.token_offsets[:-1], streams.token_offsets[1:]
-    top, counts = covering.max(initial=0) + 1, covering.copy()
-    counts[starts] = counts[ends - 1] = 0
-    ascending = np.sort(np.repeat(np.arange(len(starts)) * top, ends - starts) + counts)
+def _measure(streams: _Streams, covering: np.ndarray) -> list[MeasuredBlock]:
+    starts, ends = streams.words.offsets[:-1], streams.words.offsets[1:]
+    top = covering.max(initial=0) + 1
+    covering[starts] = covering[ends - 1] = 0
+    ascending = np.sort(np.repeat(np.arange(len(starts)) * top, ends - starts) + covering)
     words = ends - starts - 2
-    figures = words, ascending[starts + 2 + words // 2] % top, ascending[ends - 1] % top, starts + 1
-    return list(map(_Measured, *streams.columns, *(figure.tolist() for figure in figures)))
-
-
-def _article_scope(prose: list[_Measured], site_wide: int) -> int:
-    """The scope that the markup vouches for most, unless that is stray or site-wide text around a wrapped article."""
-    words = Counter()
-    for block in prose:
-        words[block.scope] += block.words if block.pages < site_wide else 0
-    scope = max(words, default=ANYWHERE)
-    if scope == ANYWHERE and words[IN_WRAPPED_ARTICLE] > _WRAPPED_LEAD * words[ANYWHERE]:
-        return IN_WRAPPED_ARTICLE
-    return scope
-
-
-def _locate_article(blocks: list[_Measured], site_wide: int) -> tuple[int, int | None, int]:
-    """The article's scope, the place with the most text of the page's own, and how many pages share that text."""
-    content = [block for block in blocks if not block.furniture]
-    vouched_for = [block for block in content if block.scope > ANYWHERE]
-    prose = [block for block in content if not block.mostly_links] or vouched_for
-    scope = _article_scope(prose, site_wide)
-    own_words = Counter()
-    for block in prose:
-        if block.scope == scope:
-            own_words[block.place] += block.words / block.pages**2
-    place = max(own_words, key=own_words.get, default=None)
-    there = sorted((block.pages, block.words) for block in prose if block.place == place)
-    # The rarest tenth of the words, so that one changed line does not hide that a page is a copy.
-    remaining = sum(words for _, words in there) / 10
-    for copies, words in there:
-        if (remaining := remaining - words) <= 0:
-            return scope, place, copies
-    return scope, place, 1
-
-
-def _clean_page(
-    blocks: list[_Measured], covering: np.ndarray, site_wide: int, short: bool, limits: RepeatLimits
-) -> tuple[bytes, int, int, int]:
-    """The text, and the numbers of all blocks, of repeated ones, and of further ones that the markup rules out."""
-    scope, place, copies = _locate_article(blocks, site_wide)
-    if scope > ANYWHERE:
-        site_wide = max(site_wide, limits.site_pages)
-    elif short and copies >= site_wide:
-        # Everything here is also on the host's longer pages: a bare template, not one of many copies.
-        copies = 1
-    among_article = max(site_wide, 2 * copies)
-    # A copied article's title and captions may stand apart from it, and are shared about as often as it is.
-    elsewhere = max(copies + 1, min(2 * copies, site_wide))
-    unique = []
-    for block in blocks:
-        if block.place == place or block.pages < (2 if block.bare else elsewhere):
-            touched = block.most_pages >= among_article
-            if text := _unique_runs(block, covering, among_article, limits) if touched else block.text:
-                unique.append((block, text))
-    main = [
-        text
-        for block, text in unique
-        if block.scope == scope and not block.furniture and (scope or block.place == place or not block.mostly_links)
-    ]
-    return b"\n\n".join(main), len(blocks), len(blocks) - len(unique), len(unique) - len(main)
-
-
-def _unique_runs(block: _Measured, covering: np.ndarray, limit: int, limits: RepeatLimits) -> bytes:
-    """A block without its long runs of words that `limit` pages share, and empty if they share all."""
-    shared = covering[block.first_token : block.first_token + block.words] >= limit
-    kept = []
-    for is_shared, run in groupby(zip(shared, block.text.split(b" ")), key=lambda pair: pair[0]):
-        words = [word for _, word in run]
-        if not is_shared or len(words) < min(limits.min_tokens, block.words):
-            kept += words
-    return b" ".join(kept)
+    texts, *marks = streams.blocks
+    figures = *marks, words, ascending[starts + 2 + words // 2] % top, ascending[ends - 1] % top
+    by_word = (covering[start + 1 : end - 1] for start, end in zip(starts.tolist(), ends.tolist()))
+    return list(map(MeasuredBlock, texts, *(figure.tolist() for figure in figures), by_word))
 
 
 def _host(url: Column) -> Column:
@@ -232,15 +137,16 @@ def _host(url: Column) -> Column:
 
 
 def _parsed(pages: DataFrame, *carried: Column | str) -> DataFrame:
-    """Each page's `blocks` and, one to a line, their `texts`, packed more tightly than the shuffle would."""
+    """Each page's `blocks`: their marks and then their texts, one to a line, packed tighter than the shuffle would."""
 
     def read(htmls: list[bytes]) -> tuple[list, list]:
         reader, packer = BlockReader(), zstandard.ZstdCompressor(level=1)
         found = [reader.read(html.decode(errors="replace")) for html in htmls]
-        texts = [packer.compress("\n".join(block.text for block in page).encode()) for page in found]
-        return texts, [[block[1:] for block in page] for page in found]
+        marks = (np.array([block[1:] for block in page], "<u4").tobytes() for page in found)
+        texts = ("\n".join(block.text for block in page).encode() for page in found)
+        return list(map(packer.compress, map(bytes.__add__, marks, texts))), list(map(len, found))
 
-    blocks = measure_texts("html", read, texts=pa.binary(), blocks=pa.list_(_BLOCK))
+    blocks = measure_texts("html", read, blocks=pa.binary(), block_count=pa.int64())
     return pages.select("host", *carried, "page_id", "url", "identity", blocks)
 
 
@@ -248,17 +154,7 @@ def _large_hosts(pages: DataFrame, part_bytes: int) -> DataFrame:
     """`host` and its number of `parts`, where that is over 1."""
     by_size = F.ceil(F.sum(F.greatest(F.octet_length("html"), F.lit(_LEAST_PAGE_BYTES))) / part_bytes)
     hosts = pages.groupBy("host").agg(by_size.alias("parts"))
-    large = materialize_as_table(hosts.where(F.col("parts") > 1))
-    return broadcast_if_small(large, large.count())
-
-
-def _clean_in_parts(pages: DataFrame, limits: RepeatLimits, part_bytes: int, schema: str) -> DataFrame:
-    """The pages are parsed and shuffled once; all three passes read that shuffle."""
-    parts = _parsed(pages, "parts", F.pmod("identity", "parts").alias("part"))
-    # A word and the space after it take two bytes at least.
-    most_tokens = -(-part_bytes // 2)
-    tally, clean = partial(_tally_part, limits), partial(_clean_part, limits)
-    return apply_with_host_counts(parts, tally, clean, schema, most_tokens)
+    return materialize_as_table(hosts.where(F.col("parts") > 1))
 
 
 def extract_main_text(pages: DataFrame, limits: RepeatLimits = RepeatLimits(), part_bytes: int = 1 << 20) -> DataFrame:
@@ -267,8 +163,9 @@ def extract_main_text(pages: DataFrame, limits: RepeatLimits = RepeatLimits(), p
     Returns `page_id`, `url` and `text`, with the page's `n_blocks`, of which `n_repeated_blocks` went as
     repeats and a further `n_marked_blocks` because the markup shows them to be menus, adverts, comments
     and the like. A null or empty page, or one without an article, has the empty text. Repeated rows each
-    get their result but count as one page, copies of an article all keep it, and a tie between two places
-    goes to the first. Rows without an address form one host, and other columns are ignored.
+    get their result but count as one page, copies of an article all keep it, and a tie between two candidates
+    goes to the first. Rows without an address form one host, other columns are ignored, and an empty table
+    gives no rows.
 
     A host is dealt by hash into parts that average at most `part_bytes` of HTML. A page is never cut.
     """
@@ -277,9 +174,15 @@ def extract_main_text(pages: DataFrame, limits: RepeatLimits = RepeatLimits(), p
     counts = ", ".join(f"{name} bigint" for name in _COUNTS)
     schema = f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string, {counts}"
     large = _large_hosts(pages, part_bytes)
+    hosts, most_parts = large.agg(F.count("*"), F.max("parts")).first()
+    large = broadcast_if_small(large, hosts)
 
     def clean(host: pa.Table) -> pa.Table:
         return _clean_whole_host(limits, host)
 
     whole = _parsed(pages.join(large, "host", "left_anti")).groupBy("host").applyInArrow(clean, schema)
-    return whole.union(_clean_in_parts(pages.join(large, "host"), limits, part_bytes, schema))
+    parts = _parsed(pages.join(large, "host"), "parts", F.pmod("identity", "parts").alias("part"))
+    # A word and the space after it take two bytes at least.
+    counter = HostCounter(most_parts or 1, part_hashes=-(-part_bytes // 2))
+    steps = (partial(step, limits) for step in (_hashes_of_part, _tally_part, _clean_part))
+    return whole.union(counter.apply(parts, *steps, schema))

@@ -3,10 +3,14 @@
 import html
 import random
 import re
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from matchmart.llm import host_counts
+from matchmart.llm.host_counts import Exchange, HostCounter, Tally
 from matchmart.llm.html_blocks import BlockReader
 from matchmart.llm.main_text import _large_hosts, extract_main_text
 from matchmart.llm.queries import page_texts, read_corpus_table
@@ -52,8 +56,9 @@ def test_the_suffix_array_counts_distinct_streams(length):
         ("<p hidden>a<p style='display: none'>b<p>c<button>d</button><svg/>e<span class=ad>f</span>", ["ce"]),
         ("</div></b>a<p>b<a href='cut", ["a", "b"]),
         ("<div>" * 50_000 + "deep" + "</span>" * 50_000, ["deep"]),
+        (f"&#{'0' * 5000}65; at <span class=share-price>41 dollars</span> today", ["A at 41 dollars today"]),
     ],
-    ids=range(6),
+    ids=range(7),
 )
 def test_blocks(page, blocks):
     assert [block.text for block in BlockReader().read(page)] == blocks
@@ -127,6 +132,129 @@ def test_the_template_neither_outweighs_a_wrapped_article_nor_stands_in_for_a_mi
     assert texts_of(spark, wrapped) == texts_of(spark, beside) == articles
 
 
+@pytest.mark.parametrize("element", ["article", "main", "div"])
+@pytest.mark.parametrize("sidebar", ["<aside>{}</aside>", "<div class=x>{}</div>"])
+def test_headlines_that_other_pages_link_to_and_shared_quotes_stay(spark, element, sidebar):
+    titles, quote = [prose(seed, 9) for seed in range(6)], prose(-3, 25)
+    articles = [[title, prose(10 + n, 60), *[quote] * (n < 2), prose(20 + n, 40)] for n, title in enumerate(titles)]
+
+    def page(title: str, first: str, *rest: str, linked: list[str]) -> str:
+        body = f"<p class=lead>{first}" + "".join(f"<blockquote class=quote>{text}</blockquote>" for text in rest)
+        links = sidebar.format("".join(f"<li><a href=x>{other}</a>" for other in linked))
+        return f"<{element}><h1 class=entry-title>{title}</h1>{body}</{element}>{links}"
+
+    expected = ["\n\n".join(article) for article in articles]
+    assert texts_of(spark, [page(*article, linked=[titles[n - 1]]) for n, article in enumerate(articles)]) == expected
+    assert texts_of(spark, [page(*article, linked=titles) for article in articles]) == expected
+
+
+LAYOUTS = [
+    "<main><h1>{title}</h1>{story}</main><article>Teaser text</article>",
+    "<article><h1>Teaser</h1>text</article><div id=content><h1>{title}</h1>{story}</div>",
+    "<div class='page fixed-header'><nav>Home</nav><h1>{title}</h1><div>{story}</div><div class=ad>Buy</div></div>",
+    "<div class='page fixed-header'><p>{title}{story}</div><footer>Imprint</footer>",
+    "<header><h1>Our site</h1></header><main><h1>{title}</h1><article>{story}</article></main>",
+    "<article><h1>{title}</h1><div class='text share-top'>{story}</div><article>First!</article></article>",
+    "<form><h1>{title}</h1>{story}<div class=comments><p>{title} Nice</div></form>",
+    "<article><h1>{title}</h1><table class=share-prices><td>{story}</table></article>",
+]
+
+
+@pytest.mark.parametrize("host_pages", [1, 2, 6])
+def test_unique_words_outweigh_misleading_markup(spark, host_pages):
+    rows, expected = [], []
+    for host, layout in enumerate(LAYOUTS):
+        for number in range(host_pages):
+            title, *story = (prose(10 * number + part, words) for part, words in enumerate((4, 150, 150)))
+            rows.append((len(rows), f"//{host}.example", layout.format(title=title, story="<p>" + "<p>".join(story))))
+            expected.append("\n\n".join([title, *story]))
+    assert [row.text for row in sorted(extract_main_text(table(spark, rows, PAGES)).collect())] == expected
+
+
+def test_a_tie_goes_to_the_first_and_an_empty_article_is_not_replaced_by_an_advert(spark):
+    tied = "<article><h1>One</h1><p>two</article><article><h1>Three</h1><p>four</article>"
+    assert texts_of(spark, [tied, f"<div class=ad>{prose(1, 30)}</div><article></article>"]) == ["One\n\ntwo", ""]
+
+
+@pytest.mark.parametrize(("promoted", "host_pages"), [(3, 3), (4, 4), (5, 5), (79, 100), (700, 1000)])
+def test_a_site_wide_promotion_goes_on_a_host_of_any_size(spark, promoted, host_pages):
+    articles, promotion = [prose(seed, 40) for seed in range(10, 10 + host_pages)], f"<p>{prose(1, 14)}"
+    pages = [f"<article><p>{text}{promotion * (number < promoted)}</article>" for number, text in enumerate(articles)]
+    assert texts_of(spark, pages) == articles
+
+
+def unique_blocks(pages: list[list[str]]) -> list[str]:
+    """Brute force: each page's blocks in which most words lie in no run of eight tokens that another page has."""
+    streams = [[token for block in page for token in ("<", *block.split(), ">")] for page in pages]
+    runs = [list(zip(*(stream[shift:] for shift in range(8)))) for stream in streams]
+    pages_with, texts = Counter(run for own in runs for run in set(own)), []
+    for page, own in zip(pages, runs):
+        covered = {start + shift for start, run in enumerate(own) if pages_with[run] > 1 for shift in range(8)}
+        kept, start = [], 1
+        for block in page:
+            words = range(start, start + len(block.split()))
+            kept += [block] * (2 * len(covered.intersection(words)) < len(words))
+            start = words.stop + 2
+        texts.append("\n\n".join(kept))
+    return texts
+
+
+@pytest.mark.parametrize("part_bytes", [1 << 20, 4000])
+def test_random_sites_equal_brute_force_and_their_known_articles(spark, part_bytes):
+    chance, rows, known, forced = random.Random(8), [], [], []
+    layouts = [
+        "<div>{0}</div><article><h1>{title}</h1>{story}<div class=k>{1}</div></article><div>{2}</div>",
+        "<div class=a><p>{0}</div><div class=t><h2>{title}</h2></div><div class=b>{story}</div><div>{1}<p>{2}</div>",
+        "<table><tr><td>{0}<td><div><b>{title}</b>{story}</div><td>{1}<tr><td>{2}</table>",
+        "<header>{0}</header><main><h1>{title}</h1><section>{story}</section><div><p>{1}</div></main><p>{2}",
+        "<p>{0}<h3>{title}</h3>{story}<center>{1}</center><p>{2}",
+    ]
+
+    def text(low: int, high: int) -> str:
+        return prose(chance.getrandbits(40), chance.randint(low, high))
+
+    for host, layout in enumerate(layouts * 6):
+        top, bottom, pages = text(6, 300), text(6, 300), []
+        for advert in [text(6, 30) for _ in range(chance.randint(1, 6))] * chance.randint(2, 3):
+            title, story = f"{len(rows)} {text(0, 8)}".strip(), [text(10, 90) for _ in range(chance.randint(1, 5))]
+            pages.append(layout.format(top, advert, bottom, title=title, story="<p>" + "<p>".join(story)))
+            rows.append((len(rows), f"//{host}.example", pages[-1]))
+            known.append("\n\n".join([title, *story]))
+        forced += unique_blocks([list(filter(None, re.split("<[^>]*>", page))) for page in pages])
+    found = extract_main_text(table(spark, rows, PAGES), part_bytes=part_bytes)
+    assert [row.text for row in sorted(found.collect())] == forced == known
+
+
+@pytest.mark.parametrize("parts", [64, 256, 1024])
+def test_the_rows_of_every_shuffle_grow_in_proportion_to_the_parts(monkeypatch, parts):
+    monkeypatch.setattr(host_counts, "MOST_RECEIVERS", 4)
+    exchange, chance = Exchange(HostCounter(parts, 200).hops), np.random.default_rng(parts)
+    pool = chance.integers(1 << 64, size=150 * parts, dtype=np.uint64)
+    hashes = [np.unique(chance.choice(pool, 200)) for _ in range(parts)]
+    senders = [pa.table({"host": ["hot"], "parts": [parts], "part": [part]}) for part in range(parts)]
+    tallies = [Tally(own, np.ones(len(own))) for own in hashes]
+    sent = [exchange.send(part, np.arange(len(tally.hashes)), tally) for part, tally in zip(senders, tallies)]
+    for hop in range(1, 2 * exchange.hops + 1):
+        inboxes = defaultdict(list)
+        for message in pa.concat_tables(sent).to_pylist():
+            inboxes[message["receiver"]].append(message)
+        assert sum(map(len, sent)) <= 4 * parts and max(map(len, inboxes.values())) <= 64
+        if hop < 2 * exchange.hops:
+            sent = [exchange.relay(pa.Table.from_pylist(inbox), hop) for inbox in inboxes.values()]
+    totals = Counter(np.concatenate(hashes).tolist())
+    for part, own in enumerate(hashes):
+        sums, addresses, _ = host_counts._entries(pa.Table.from_pylist(inboxes[part])).tolist()
+        expected = {part << 32 | place: totals[key] for place, key in enumerate(own.tolist()) if totals[key] > 1}
+        assert dict(zip(addresses, sums)) == expected
+
+
+def test_counts_that_take_several_hops_give_the_same_texts(spark, monkeypatch):
+    monkeypatch.setattr(host_counts, "MOST_RECEIVERS", 2)
+    articles = [prose(1000 + number, 30) for number in range(200)]
+    pages = [unmarked_page([article], number // 2) for number, article in enumerate(articles)]
+    assert texts_of(spark, pages, part_bytes=4000) == articles
+
+
 def test_a_host_in_parts_gives_what_the_whole_host_does(spark):
     chance = random.Random(1)
     adverts = [int(chance.expovariate(0.15)) for _ in range(600)]
