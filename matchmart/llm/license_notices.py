@@ -1,16 +1,19 @@
 """The wording of common licence notices: templates to compare with, and examples to train on."""
 
 import random
+from functools import partial
+from itertools import product
+from typing import NamedTuple
 
 UNKNOWN = "unknown"
 PROPRIETARY = "proprietary"
 
 # The names under which notices cite each family.
 NAMES = {
-    "MIT": ["MIT License", "MIT licensed", "Expat License", "License: MIT", "SPDX-License-Identifier: MIT"],
+    "MIT": ["MIT License", "MIT licensed", "MIT-style license", "Expat License"],
     "Apache": ["Apache License", "Apache License, Version 2.0", "Apache Software License", "Apache-2.0"],
     "BSD": ["BSD License", "BSD-style license", "BSD-2-Clause", "BSD-3-Clause", "3-clause BSD License"],
-    "ISC": ["ISC License", "License: ISC", "SPDX-License-Identifier: ISC"],
+    "ISC": ["ISC License", "ISC licensed"],
     "GPL": ["GNU General Public License", "GNU GPL", "GPL license", "GPL-2.0", "GPL-3.0", "GPLv2", "GPLv3"],
     "LGPL": ["GNU Lesser General Public License", "GNU Library General Public License", "LGPL", "LGPL-2.1", "LGPLv3"],
     "AGPL": ["GNU Affero General Public License", "Affero GPL", "AGPL", "AGPL-3.0", "AGPLv3"],
@@ -23,6 +26,11 @@ NAMES = {
     "public-domain": ["CC0", "CC0 1.0 Universal", "Creative Commons Zero", "Unlicense", "Public Domain Dedication"],
 }
 
+# Families that are also cited by their bare name, which out of context may mean something else.
+SHORT_NAMES = ("MIT", "Apache", "BSD", "ISC", "GPL", "MPL", "EPL")
+# Licences of no family here.
+OTHER_NAMES = ["Boost Software License", "zlib License", "SIL Open Font License", "European Union Public License"]
+
 # The sentences in which notices cite a name.
 PHRASINGS = [
     "{}",
@@ -38,7 +46,65 @@ PHRASINGS = [
     "This project is licensed under the {}; see the LICENSE file for details.",
     "Text is available under the {}; additional terms may apply.",
     "Use of this source code is governed by the {}.",
+    "You can use, copy and share it under the {}.",
+    "We make the data available under the {}, without any warranty.",
+    "The package is provided under the conditions of the {}.",
+    "Unless stated otherwise, content on this site is subject to the {}.",
+    "{} Version 2, January 2004",
+    "{} terms and conditions",
+    "Image by the author ({})",
+    "Photo credit: the artist, {}",
+    "Free and open source software, {}",
+    'license = "{}"',
+]
+# The sentences in which they offer two.
+DUAL_PHRASINGS = [
+    "{} OR {}",
+    "SPDX-License-Identifier: {} AND {}",
+    "Dual-licensed under the {} and the {}.",
+    "Licensed under either the {} or the {}, at your option.",
+    "The code is released under the {}, and the documentation under the {}.",
+]
+# Made-up sentences that name a licence without granting it.
+MENTIONS = [
+    "Our terms are compatible with the {}.",
+    "Many projects choose a license such as the {}.",
+    "The court discussed whether the {} is enforceable.",
+    "What is the difference between the {} and other licenses?",
+    "If that is what you want, consider the {} instead.",
+    "Read our article about the history of the {}.",
+    "The {} was written by lawyers and is popular among developers.",
+    "The {} requires that changes be documented.",
+    "Critics of the {} say that it is too long.",
+    "This talk explains how the {} works.",
+    'The term "Other License" means the {}.',
+    "They compared the {} with similar agreements.",
+    "A short guide to the {}.",
+    "Why we left the {}.",
+    "The company was accused of violating the {}.",
+    "Students often confuse the {} with a contract.",
+    "Does anyone understand the {}?",
+    "The foundation announced a revision of the {}.",
+    "A survey found that the {} is gaining ground.",
+    "Some people prefer the {}.",
+    "Frequently asked questions on the {}",
+    "The committee approved the {} last year.",
+]
+
+# Verbs that make further grants and mentions, and the ways in which a name follows them.
+_GRANTING = [f"{verb} under" for verb in "licensed released distributed published available offered shared".split()]
+_MENTIONING = "discussed explained criticised quoted ignored predates resembles describes replaced studied".split()
+_ENDINGS = ["the {}.", "{}.", "a {} license.", "the {} terms."]
+
+# The words that lead up to a name in a grant, and those that may stand among and after the names.
+GRANT_CUES = [
+    *("under", "licensed", "governed by", "covered by", "subject to", "license is", "in compliance with"),
+    *("shared as", "released as", "published as", "available as", "offered with", "released with"),
 ]
+CITATION_WORDS = """or and either the a gnu license licenses licensed version v only later clause style international
+unported generic universal""".split()
+# The words that deny what follows them in their clause.
+DENIALS = ["not", "never", "cannot", "neither", "nor", "no longer", "formerly", "previously", "unlike", "instead of"]
 
 _GNU_GRANT = (
     "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public"
@@ -118,18 +184,47 @@ LOOKALIKES = [
 _COPYRIGHT_LINES = ["", "", "Copyright (c) 2020 The authors. ", "Copyright 2015. All rights reserved. "]
 
 
-def templates() -> list[tuple[str, str]]:
-    """Each family's names and passages, as `(text, family)`."""
-    return [(text, family) for table in (NAMES, PASSAGES) for family, texts in table.items() for text in texts]
+class Example(NamedTuple):
+    """A paragraph, the families that it is about, whether it `grants` them, and a `wording` that its like share."""
+
+    text: str
+    families: tuple[str, ...] = ()
+    grants: bool = False
+    wording: str = ""
+
+
+def names() -> list[tuple[str, str]]:
+    """Each family's full names, as `(text, family)`."""
+    return [(name, family) for family, own in NAMES.items() for name in own]
+
+
+def passages() -> list[tuple[str, str]]:
+    """Each family's passages, as `(text, family)`."""
+    return [(text, family) for family, texts in PASSAGES.items() for text in texts]
 
 
-def labelled_notices() -> list[tuple[str, str]]:
-    """Examples as `(paragraph, family)`: every name in every phrasing, the passages, and the lookalikes."""
+def labelled_notices() -> list[Example]:
+    """Every name as a title and in every phrasing and mention, pairs of names, the passages, and the lookalikes."""
     chance = random.Random(0)
-    cited = [
-        (phrasing.format(name), family) for family, names in NAMES.items() for name in names for phrasing in PHRASINGS
+    cited = [(name, (family,)) for name, family in [*names(), *zip(SHORT_NAMES, SHORT_NAMES)]]
+    some_names = partial(chance.sample, cited, len(cited) // 4)
+    others = [(name, ()) for name in ("", "License", *OTHER_NAMES)]
+    examples = [Example(form.format(name), own, bool(own), form) for name, own in cited + others for form in PHRASINGS]
+    examples += [Example(name, (family,), True) for name, family in names()] * len(PHRASINGS)
+    examples += [Example(form.format(name), own, False, form) for form in MENTIONS for name, own in some_names()]
+    for verb, ending in product(_GRANTING + GRANT_CUES + _MENTIONING, _ENDINGS):
+        form = f"It {verb} {ending}"
+        examples += [Example(form.format(name), own, verb not in _MENTIONING, verb) for name, own in some_names()]
+    for form in DUAL_PHRASINGS * 3:
+        pairs = zip(cited, chance.sample(cited, len(cited)))
+        examples += [Example(form.format(one, other), own + more, True, form) for (one, own), (other, more) in pairs]
+    examples += [Example(text, (family,), True) for text, family in passages()] * len(PHRASINGS)
+    # A passage counts whatever else its paragraph says.
+    asides = [form.format("matter") for form in MENTIONS]
+    examples += [Example(f"{aside} {text}", (family,), True) for text, family in passages() for aside in asides]
+    examples += [Example(text, wording=text) for text in LOOKALIKES] * 4
+    lines = (chance.choice(_COPYRIGHT_LINES if example.grants else _COPYRIGHT_LINES[:-1]) for example in examples)
+    return [
+        example._replace(text=line + example.text, families=example.families + (PROPRIETARY,) * ("reserved" in line))
+        for line, example in zip(lines, examples)
     ]
-    quoted = [(text, family) for family, texts in PASSAGES.items() for text in texts] * len(PHRASINGS)
-    notices = [(chance.choice(_COPYRIGHT_LINES) + text, family) for text, family in cited + quoted]
-    nameless = [phrasing.format("") for phrasing in PHRASINGS] + [phrasing.format("License") for phrasing in PHRASINGS]
-    return notices + [(text, UNKNOWN) for text in [*LOOKALIKES, *nameless, _COPYRIGHT_LINES[2]]] * 4

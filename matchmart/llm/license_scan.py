@@ -1,45 +1,55 @@
 """Finding the licences that documents declare, paragraph by paragraph.
 
-A multinomial logistic regression on word unigrams and bigrams names a paragraph's licence family or
-calls it unknown, with probabilities calibrated on held-out examples. A prediction stands only if the
-paragraph also contains most of one of that family's templates.
+Logistic regressions on word unigrams and bigrams say which families a paragraph is about, and whether it is
+of the unknown class: one that grants none, though it may mention some. That chance is calibrated on wordings that
+were held out. A prediction stands only if the paragraph also fits a template: a title or grant around the family's
+name, or a known passage.
 
-The model is sparse: it knows only the n-grams of notices. So all n-grams of the corpus are looked up in a
-broadcast table, and only the few that match are shuffled. Scoring uses Spark's own functions alone.
+The model is sparse: it knows only the n-grams of its notices and mentions. So all n-grams of the corpus are looked
+up in a broadcast table, and only those that match are shuffled. Scoring uses Spark's own functions alone.
 """
 
 import json
 import re
 from collections.abc import Sequence
-from itertools import pairwise
+from itertools import compress, pairwise
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchmart.llm.license_notices import PROPRIETARY, UNKNOWN, labelled_notices, templates
+from matchmart.llm.batches import text_or_empty
+from matchmart.llm.license_citations import DENIED, FAMILY_OF_NAME, TITLE, affirmed, citations
+from matchmart.llm.license_notices import PROPRIETARY, UNKNOWN, Example, labelled_notices, names, passages
 from matchmart.llm.logistic import calibrate, fit_logistic, logits, sparse_blocks
+from matchmart.operators.membership import split_by_membership
+from matchmart.operators.reshape import with_costly_column
+from matchmart.runtime import materialize_as_table
 
 # A blank line ends a paragraph, and so does a line that ends a sentence. Wrapped lines stay together.
 _PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\n|[.!?]\r\n)|[ \t\r]*\n)"
+# How the legal text of a licence refers to itself.
+_OWN_TERMS = r"(?i)this\s+licen[sc]e\b"
+# A word put before every paragraph, so that a name at its start makes a bigram of its own.
+_START = "paragraphstart"
 # Words that say nothing about a licence, alone or in pairs.
-_FUNCTION_WORDS = set("a an and are as at be by for from in is it of on or that the this to was with".split())
-_PENALTY = 1e-4
-_CALIBRATION_SHARE = 0.2
-_LONGEST_BACKGROUND = 2000
-_PARAGRAPH = ("doc_id", "text_hash", "paragraph_no")
+_FUNCTION_WORDS = {_START, *"a an and are as at be by for from in is it of on or that the this to was with".split()}
+_FUNCTION_WORDS |= set("i we you they my our your their has have".split())
+_FAMILY_PENALTY, _GRANT_PENALTY = 1e-6, 1e-4
+_CALIBRATION_FOLDS = 5
+_PARAGRAPH = ["document", "paragraph_no"]
 
 
 class LicenseLimits(NamedTuple):
-    """A family is declared from this probability, if the paragraph has this share of a template's n-grams."""
+    """A family is predicted from this probability. A passage confirms it from this share of the passage's n-grams."""
 
     min_probability: float = 0.5
     min_similarity: float = 0.75
 
 
 class LicenseModel(NamedTuple):
-    """`weights` has a row per family and a column per n-gram; with `bias` it gives log odds against unknown."""
+    """`weights` has a column per n-gram. With `bias`, its rows give the log odds of each family and then of a grant."""
 
     families: list[str]
     grams: list[str]
@@ -47,55 +57,69 @@ class LicenseModel(NamedTuple):
     bias: np.ndarray
 
 
-def _words(paragraph: Column) -> Column:
-    return F.split(F.replace(F.lower(paragraph), F.lit("licenc"), F.lit("licens")), r"[^\p{L}\p{N}]+")
-
-
 def grams_of(paragraph: str) -> set[str]:
-    """The n-grams of a training example or template, split as `_words` splits the corpus."""
-    words = re.findall(r"[^\W_]+", paragraph.lower().replace("licenc", "licens"))
+    """The n-grams of a training example or template, read as `_known_grams` reads the corpus."""
+    words = [_START, *re.findall(r"[^\W_]+", re.sub(DENIED, " not ", paragraph.lower().replace("licenc", "licens")))]
     runs = [*zip(words), *pairwise(words)]
     return {" ".join(run) for run in runs if not _FUNCTION_WORDS.issuperset(run)}
 
 
-def _paragraphs(documents: DataFrame) -> DataFrame:
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    keyed = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), text.alias("text"))
-    return keyed.select(
-        "doc_id", "text_hash", F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph_no", "paragraph")
-    )
+def _keyed(documents: DataFrame) -> DataFrame:
+    """Each `text` under a `document` key that is never null and tells apart rows that share an id."""
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    return documents.select(key.alias("document"), text_or_empty("text").alias("text"))
+
 
+def _paragraphs(keyed: DataFrame) -> DataFrame:
+    return keyed.select("document", F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph_no", "paragraph"))
 
-def background_paragraphs(documents: DataFrame, max_rows: int = 1000) -> list[tuple[str, str]]:
-    """At most `max_rows` short paragraphs of a corpus that resemble no template, as examples of the unknown class."""
+
+def background_paragraphs(documents: DataFrame, max_rows: int = 1000) -> list[Example]:
+    """At most `max_rows` whole paragraphs of a corpus that resemble no template, as examples of the unknown class."""
     share = min(1.0, max_rows / max(documents.count(), 1))
-    drawn = _paragraphs(documents.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= share))
-    short = drawn.select("paragraph").where(F.length("paragraph").between(1, _LONGEST_BACKGROUND)).distinct()
-    sample = [row[0] for row in short.orderBy(F.xxhash64("paragraph")).limit(max_rows).collect()]
-    known = [grams_of(text) for text, _ in templates()]
+    drawn = _paragraphs(_keyed(documents.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= share)))
+    sample = drawn.select("paragraph").distinct().orderBy(F.xxhash64("paragraph")).limit(max_rows).collect()
+    known = [grams_of(text) for text, _ in [*names(), *passages()]]
 
     def resembles_notice(grams: set[str]) -> bool:
         return any(2 * len(grams & template) > len(template) for template in known)
 
-    return [(paragraph, UNKNOWN) for paragraph in sample if not resembles_notice(grams_of(paragraph))]
+    return [Example(text, wording=text) for (text,) in sample if not resembles_notice(grams_of(text))]
+
+
+def _fit(rows: np.ndarray, labels: np.ndarray, width: int, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+    return fit_logistic(sparse_blocks(rows, len(rows)), labels.astype(int), 2, width, penalty)
 
 
-def train_license_model(more_examples: Sequence[tuple[str, str]] = ()) -> LicenseModel:
-    """Fit on the built-in notices and any further `(paragraph, family)` examples, a fifth held out for calibration."""
-    examples = [(grams_of(text), family) for text, family in [*labelled_notices(), *more_examples]]
-    families = sorted({family for _, family in examples} - {UNKNOWN})
-    grams = sorted(set().union(*(own for own, family in examples if family != UNKNOWN)))
+def _fit_grants(examples: Sequence[Example], rows: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The odds that a family is granted and not just mentioned, calibrated by fits that had not seen the wording."""
+    grants, scores = np.array([example.grants for example in examples], int), np.zeros((len(examples), 1))
+    wordings = dict.fromkeys(example.wording for example in examples if example.wording)
+    fold_of = {wording: number % _CALIBRATION_FOLDS for number, wording in enumerate(wordings)}
+    folds = np.array([fold_of.get(example.wording, -1) for example in examples])
+    for held_out in (folds == fold for fold in range(_CALIBRATION_FOLDS)):
+        fitted = _fit(rows[~held_out], grants[~held_out], width, _GRANT_PENALTY)
+        scores[held_out] = logits(sparse_blocks(rows[held_out]), *fitted)
+    scale, shift = calibrate(scores[folds >= 0], grants[folds >= 0])
+    weights, bias = _fit(rows, grants, width, _GRANT_PENALTY)
+    return weights * scale, bias * scale + shift
+
+
+def train_license_model(more_examples: Sequence[Example] = ()) -> LicenseModel:
+    """Fit on the built-in examples and any further ones."""
+    built_in = labelled_notices()
+    examples = [*built_in, *more_examples]
+    families = sorted({family for example in examples for family in example.families})
+    telling = [*built_in, *(example for example in more_examples if example.families)]
+    grams = sorted(set().union(*(grams_of(example.text) for example in telling)))
     numbers = {gram: number for number, gram in enumerate(grams)}
-    order = np.random.default_rng(0).permutation(len(examples))
-    columns = [np.array(sorted(numbers[gram] for gram in examples[row][0] if gram in numbers), int) for row in order]
-    rows = [(own, np.ones(len(own))) for own in columns]
-    labels = np.array([[UNKNOWN, *families].index(examples[row][1]) for row in order])
-    held_out = int(len(rows) * _CALIBRATION_SHARE)
-    weights, bias = fit_logistic(
-        sparse_blocks(rows[held_out:]), labels[held_out:], len(families) + 1, len(grams), _PENALTY
-    )
-    scale, shift = calibrate(logits(sparse_blocks(rows[:held_out]), weights, bias), labels[:held_out])
-    return LicenseModel(families, grams, weights * scale, bias * scale + shift)
+    columns = [sorted(map(numbers.get, grams_of(example.text) & numbers.keys())) for example in examples]
+    rows = np.fromiter(((np.array(own, int), np.ones(len(own))) for own in columns), object)
+    about = (np.array([family in example.families for example in examples]) for family in families)
+    fits = [_fit(rows, labels, len(grams), _FAMILY_PENALTY) for labels in about]
+    naming = [bool(example.families) for example in examples]
+    weights, biases = zip(*fits, _fit_grants(list(compress(examples, naming)), rows[naming], len(grams)))
+    return LicenseModel(families, grams, np.vstack(weights), np.concatenate(biases))
 
 
 def _model_table(spark: SparkSession, rows: list[dict], fields: str) -> DataFrame:
@@ -105,8 +129,9 @@ def _model_table(spark: SparkSession, rows: list[dict], fields: str) -> DataFram
 
 
 def _known_grams(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
-    """One row for each `gram` of the model that a paragraph has, however often."""
-    words = paragraphs.select(*_PARAGRAPH, _words(F.col("paragraph")).alias("words"))
+    """One row for each `gram` of the model that a paragraph affirms, however often."""
+    text = F.concat(F.lit(f"{_START} "), affirmed(F.col("paragraph")))
+    words = paragraphs.select(*_PARAGRAPH, F.split(text, r"[^\p{L}\p{N}]+").alias("words"))
     placed = words.select(*_PARAGRAPH, "words", F.posexplode("words").alias("place", "word"))
     pairs = placed.select(*_PARAGRAPH, "word", F.get("words", F.col("place") + 1).alias("next"))
     entries = [
@@ -118,63 +143,111 @@ def _known_grams(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
     return sets.select(*_PARAGRAPH, F.explode(F.sort_array("grams")).alias("gram"))
 
 
-def _predictions(grams: DataFrame, model: LicenseModel) -> DataFrame:
-    """Each paragraph's `grams`, its likeliest `family` and that family's `probability`."""
+def _predictions(grams: DataFrame, model: LicenseModel, limits: LicenseLimits) -> DataFrame:
+    """A row for each `family` that a paragraph likely grants, with its `probability` and the paragraph's `grams`."""
     entries = [{"gram": number, "weights": column.tolist()} for number, column in enumerate(model.weights.T)]
     weighted = grams.join(_model_table(grams.sparkSession, entries, "gram int, weights array<double>"), "gram")
-    scores = F.array(*(F.sum(F.col("weights")[number]) + float(bias) for number, bias in enumerate(model.bias)))
-    scored = weighted.groupBy(*_PARAGRAPH).agg(F.collect_list("gram").alias("grams"), scores.alias("scores"))
-    best = F.array_max("scores")
-    total = sum((F.exp(F.col("scores")[number] - best) for number in range(len(model.bias))), F.exp(-best))
-    family = F.element_at(F.lit(model.families), F.array_position("scores", best).cast("int"))
-    return scored.select(*_PARAGRAPH, "grams", family.alias("family"), (1 / total).alias("probability"))
+    odds = (F.sum(F.col("weights")[number]) + float(bias) for number, bias in enumerate(model.bias))
+    *about, grant = (1 / (1 + F.exp(-log_odds)) for log_odds in odds)
+    scored = weighted.groupBy(*_PARAGRAPH).agg(
+        F.collect_list("gram").alias("grams"), F.array(*about).alias("about"), grant.alias("grant")
+    )
+    about_none = F.aggregate("about", F.lit(1.0), lambda so_far, chance: so_far * (1 - chance))
+    by_family = scored.select("*", F.posexplode("about")).select(
+        *(*_PARAGRAPH, "grams", F.lit(model.families)[F.col("pos")].alias("family")),
+        (F.col("grant") * F.col("col")).alias("probability"),
+        (1 - F.col("grant") * (1 - about_none)).alias("unknown_probability"),
+    )
+    return by_family.where(F.col("probability") >= limits.min_probability)
 
 
-def license_paragraphs(documents: DataFrame, model: LicenseModel, limits: LicenseLimits = LicenseLimits()) -> DataFrame:
-    """The paragraphs in which the model sees a licence, by `doc_id`, `text_hash` and `paragraph_no`.
+def _cited(paragraphs: DataFrame) -> DataFrame:
+    """The first citation of each `family` in each paragraph, and its `order` there.
 
-    Each has its `family` and `probability`, the family's nearest `template`, the `similarity` to it,
-    and whether that has `confirmed` the prediction. Repeated rows are listed once.
+    Amid the terms of a licence, which speak of "this License", others are named as conditions and not granted.
     """
-    numbers = {gram: number for number, gram in enumerate(model.grams)}
+    read = with_costly_column(paragraphs, "cited", citations(F.col("paragraph")))
+    terms = F.when(F.col("paragraph").rlike(_OWN_TERMS), F.col("paragraph_no")).alias("terms")
+    telling = read.select(*_PARAGRAPH, "cited", terms).where("size(cited) > 0 OR terms IS NOT NULL").distinct()
+    whole, number = Window.partitionBy("document"), F.col("paragraph_no")
+    amid = F.coalesce((F.min("terms").over(whole) < number) & (number < F.max("terms").over(whole)), F.lit(False))
+    each = telling.withColumn("amid", amid).select(*_PARAGRAPH, "amid", F.posexplode("cited").alias("order", "it"))
+    standing = each.where(~F.col("amid") | (F.col("it.evidence") == TITLE)).groupBy(*_PARAGRAPH, "it.family")
+    return standing.agg(F.min(F.struct("order", "it.name", "it.evidence")).alias("citation"))
+
+
+def _nearest_passage(model: LicenseModel) -> Column:
+    """The `similarity` of `grams` to the nearest passage of `family`, and its `text`.
+
+    Passages that name a licence differ in little else, so those must be confirmed by the name.
+    """
+    numbers, named = {gram: number for number, gram in enumerate(model.grams)}, list(map(grams_of, FAMILY_OF_NAME))
     entries = [
-        {"family": family, "template": text, "wanted": sorted(numbers.get(gram, -1) for gram in grams_of(text))}
-        for text, family in templates()
+        {"family": family, "text": text, "wanted": sorted(numbers.get(gram, -1) for gram in grams_of(text))}
+        for text, family in passages()
+        if not any(len(name) > 1 and name <= grams_of(text) for name in named)
     ]
-    table = _model_table(documents.sparkSession, entries, "family string, template string, wanted array<int>")
-    predicted = _predictions(_known_grams(_paragraphs(documents), model), model)
-    compared = predicted.where(F.col("probability") >= limits.min_probability).join(table, "family", "left")
-    similarity = F.coalesce(F.size(F.array_intersect("grams", "wanted")) / F.size("wanted"), F.lit(0.0))
-    nearest = F.max(F.struct(similarity.alias("similarity"), F.size("wanted"), "template")).alias("nearest")
-    keys = [*_PARAGRAPH, "family", "probability"]
-    best = compared.groupBy(*keys).agg(nearest).select(*keys, "nearest.template", "nearest.similarity")
-    return best.withColumn("confirmed", F.col("similarity") >= limits.min_similarity)
+    known = F.from_json(F.lit(json.dumps(entries)), "array<struct<family string, text string, wanted array<int>>>")
+
+    def compared(passage: Column) -> Column:
+        similarity = F.size(F.array_intersect("grams", passage["wanted"])) / F.size(passage["wanted"])
+        return F.struct(similarity.alias("similarity"), passage["text"].alias("text"))
+
+    return F.array_max(F.transform(F.filter(known, lambda passage: passage["family"] == F.col("family")), compared))
+
+
+def license_paragraphs(documents: DataFrame, model: LicenseModel, limits: LicenseLimits = LicenseLimits()) -> DataFrame:
+    """Each `family` that the model sees in a paragraph, by `document` (its id and text's hash) and `paragraph_no`.
+
+    A row has the family's `probability`, and the `unknown_probability` that the paragraph grants none. `template`
+    is the name cited, in this `order`, or the nearest passage with its `similarity`. `evidence` says whether a
+    `title`, `grant` or `passage` has `confirmed` the prediction. Repeated rows are listed once.
+    """
+    keyed = _keyed(documents)
+    predicted = materialize_as_table(_predictions(_known_grams(_paragraphs(keyed), model), model, limits))
+    likely, _ = split_by_membership(keyed, predicted, "document")
+    compared = predicted.join(_cited(_paragraphs(likely)), [*_PARAGRAPH, "family"], "left")
+    compared = with_costly_column(compared, "passage", _nearest_passage(model))
+    evidence = F.coalesce("citation.evidence", F.when(F.col("passage.similarity") >= limits.min_similarity, "passage"))
+    return compared.select(
+        *(*_PARAGRAPH, "family", "probability", "unknown_probability", "citation.order"),
+        F.coalesce("citation.name", "passage.text").alias("template"),
+        F.coalesce(F.when(F.col("citation").isNotNull(), 1.0), "passage.similarity", F.lit(0.0)).alias("similarity"),
+        evidence.alias("evidence"),
+        evidence.isNotNull().alias("confirmed"),
+    )
 
 
 def scan_licenses(documents: DataFrame, model: LicenseModel, limits: LicenseLimits = LicenseLimits()) -> DataFrame:
     """The licences of each row, repeated ones included; columns other than `doc_id` and `text` are ignored.
 
-    `families` lists all that are confirmed. `family` is the likeliest, with its `probability`, `template`,
-    `similarity` and `paragraph_no`; a tie goes to the first paragraph, and a bare reservation of rights
-    yields to any licence. Without one, as for null and empty texts, it is `unknown` and those four are null.
+    `families` lists all that are confirmed. `family` is the one that the whole document speaks for: that of its
+    first title, or else that of most paragraphs, and on a tie the first. A bare reservation of rights yields to
+    any licence. `probability`, `template`, `similarity`, `paragraph_no` and `evidence` are of the family's first
+    paragraph. Without a family, as for null and empty texts, it is `unknown` and those five are null.
     `n_unconfirmed` counts the predictions that no template bore out, which are worth a look.
     Texts are read whole, a null id is an id like any other, and an empty table gives no rows.
     """
-    rank = F.struct(F.col("family") != PROPRIETARY, F.round("probability", 9), -F.col("paragraph_no"))
-    evidence = F.struct("family", "probability", "template", "similarity", "paragraph_no")
-    found = license_paragraphs(documents, model, limits).groupBy(F.struct("doc_id", "text_hash").alias("key")).agg(
-        F.max_by(evidence, F.when(F.col("confirmed"), rank)).alias("best"),
-        F.sort_array(F.collect_set(F.when(F.col("confirmed"), F.col("family")))).alias("families"),
-        F.count_if(~F.col("confirmed")).alias("n_unconfirmed"),
+    confirmed, number = F.col("confirmed"), F.col("paragraph_no")
+    details = F.struct(F.round("probability", 9).alias("probability"), "template", "similarity", number, "evidence")
+    by_family = license_paragraphs(documents, model, limits).groupBy("document", "family").agg(
+        F.min_by(details, F.when(confirmed, number)).alias("first"),
+        F.max(F.when(F.col("evidence") == TITLE, -number)).alias("titled"),
+        F.count_if(confirmed).alias("paragraphs"),
+        F.max(F.when(confirmed, F.struct(-number, -F.col("order")))).alias("early"),
+        F.count_if(~confirmed).alias("unconfirmed"),
+    )
+    declared = F.col("paragraphs") > 0
+    rank = F.struct(F.col("family") != PROPRIETARY, "titled", "paragraphs", "early", "family")
+    found = by_family.groupBy("document").agg(
+        F.max_by(F.struct("family", "first"), F.when(declared, rank)).alias("best"),
+        F.sort_array(F.collect_list(F.when(declared, F.col("family")))).alias("families"),
+        F.sum("unconfirmed").alias("n_unconfirmed"),
     )
-    rows = documents.select("doc_id", F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"))
-    return rows.join(found, "key", "left").select(
-        "doc_id",
+    return _keyed(documents).select("document").join(found, "document", "left").select(
+        "document.doc_id",
         F.coalesce("best.family", F.lit(UNKNOWN)).alias("family"),
-        F.round("best.probability", 9).alias("probability"),
-        "best.template",
-        "best.similarity",
-        "best.paragraph_no",
+        "best.first.*",
         F.coalesce("families", F.array()).alias("families"),
         F.coalesce("n_unconfirmed", F.lit(0)).alias("n_unconfirmed"),
     )

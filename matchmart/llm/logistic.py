@@ -25,9 +25,9 @@ class SparseRows(NamedTuple):
         return np.bincount(self.columns, np.repeat(errors, np.diff(self.offsets)) * self.values, width)
 
 
-def sparse_blocks(rows: Sequence[tuple[np.ndarray, np.ndarray]]) -> list[SparseRows]:
+def sparse_blocks(rows: Sequence[tuple[np.ndarray, np.ndarray]], block_rows: int = _BLOCK_ROWS) -> list[SparseRows]:
     """Pack `(columns, values)` rows in blocks, which keep the arrays of a product small."""
-    blocks = (zip(*rows[start : start + _BLOCK_ROWS]) for start in range(0, len(rows), _BLOCK_ROWS))
+    blocks = (zip(*rows[start : start + block_rows]) for start in range(0, len(rows), block_rows))
     return [
         SparseRows(np.concatenate(columns), np.concatenate(values), offsets_of(list(map(len, columns))))
         for columns, values in blocks

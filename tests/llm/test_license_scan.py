@@ -1,11 +1,20 @@
 """Licence families of made-up notices that the model was not trained on."""
 
 import re
+from pathlib import Path
 
+import numpy as np
 import pytest
 
-from matchmart.llm.license_notices import labelled_notices, templates
-from matchmart.llm.license_scan import background_paragraphs, license_paragraphs, scan_licenses, train_license_model
+from matchmart.llm.license_notices import labelled_notices, names, passages
+from matchmart.llm.license_scan import (
+    LicenseLimits,
+    background_paragraphs,
+    grams_of,
+    license_paragraphs,
+    scan_licenses,
+    train_license_model,
+)
 from matchmart.llm.queries import declared_licenses, read_corpus_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table, with_clashing_columns
 
@@ -30,7 +39,26 @@ HELD_OUT = [
     ("Restart Apache after the change.", "unknown"),
     ("The general public has rights.", "unknown"),
     ("Licensed under the Made-Up Community License.", "unknown"),
+    ("// SPDX-License-Identifier: ISC", "ISC"),
+    ('"license": "MIT",', "MIT"),
+    ("This file is not released under the MIT License.", "unknown"),
+    ("It isn't GPL-3.0 but is licensed under the BSD License.", "BSD"),
+    ("Copies are allowed under the terms of the GNU Free Documentation License, Version 1.3.", "unknown"),
+    ("Yesterday I printed the Apache License for my neighbour.", "unknown"),
 ]
+DUAL = {
+    "MIT OR Apache-2.0": ["MIT", "Apache"],
+    "/* SPDX-License-Identifier: (GPL-2.0-only OR BSD-3-Clause) */": ["GPL", "BSD"],
+    "This crate is dual licensed under the Apache License, Version 2.0, and the MIT license.": ["Apache", "MIT"],
+    "Available under the GNU Lesser General Public License or the GNU General Public License.": ["LGPL", "GPL"],
+}
+# The full texts that Debian systems keep, and their families.
+SYSTEM_TEXTS = Path("/usr/share/common-licenses")
+FULL_TEXTS = {
+    **{"Apache-2.0": "Apache", "BSD": "BSD", "CC0-1.0": "public-domain", "MPL-1.1": "MPL", "MPL-2.0": "MPL"},
+    **{name: name.split("-")[0] for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-2.1", "LGPL-3")},
+    **dict.fromkeys(("Artistic", "GFDL-1.2", "GFDL-1.3"), "unknown"),
+}
 
 
 @pytest.fixture(scope="module")
@@ -39,13 +67,64 @@ def model():
 
 
 def test_held_out_notices_and_lookalikes(spark, model):
-    assert not set(HELD_OUT) & set(labelled_notices())
-    cases = HELD_OUT + templates()
+    assert not dict(HELD_OUT).keys() & {example.text for example in labelled_notices()}
+    cases = HELD_OUT + names() + passages()
     texts = [f"{prose(seed, 30)}.\n{text}\n\n{prose(-seed, 30)}" for seed, (text, _) in enumerate(cases)]
     found = by_id(scan_licenses(documents(spark, texts), model))
     assert [(text, found[number].family) for number, (text, _) in enumerate(cases)] == cases
 
 
+def test_a_dual_licence_lists_both_and_is_named_after_the_first(spark, model):
+    found = sorted(scan_licenses(documents(spark, DUAL), model).collect())
+    assert [(row.family, row.families) for row in found] == [(both[0], sorted(both)) for both in DUAL.values()]
+
+
+@pytest.mark.skipif(not all((SYSTEM_TEXTS / name).exists() for name in FULL_TEXTS), reason="no licence texts here")
+def test_full_texts_get_their_own_family_and_none_that_they_mention(spark, model):
+    texts = [(SYSTEM_TEXTS / name).read_text() for name in FULL_TEXTS]
+    found = sorted(scan_licenses(documents(spark, texts), model).collect())
+    assert {name: row.family for name, row in zip(FULL_TEXTS, found)} == FULL_TEXTS
+    assert [set(row.families) - {row.family, "proprietary"} for row in found] == [set()] * len(found)
+
+
+def test_the_whole_document_decides_among_its_families(spark, model):
+    mit, bsd = "Released under the MIT License.", "Released under the BSD License."
+    texts = [f"{mit}\n{bsd}\n{bsd}", f"{mit}\n{mit}\nApache License", f"Read this License.\n{mit}\nKeep this License."]
+    found = sorted(scan_licenses(documents(spark, texts), model).collect())
+    assert [row.family for row in found] == ["BSD", "Apache", "unknown"]
+
+
+def plain_chances(model, text: str) -> dict[str, float]:
+    present = np.isin(model.grams, list(grams_of(text)))
+    *about, grant = 1 / (1 + np.exp(-model.weights @ present - model.bias))
+    unknown = 1 - grant * (1 - np.prod(1 - np.array(about)))
+    return {"unknown": unknown, **{family: chance * grant for family, chance in zip(model.families, about)}}
+
+
+def test_scores_equal_a_plain_scorer(spark, model):
+    texts = [*dict(HELD_OUT), *DUAL]
+    found = license_paragraphs(documents(spark, texts), model, LicenseLimits(min_probability=0)).collect()
+    expected = [plain_chances(model, text) for text in texts]
+    assert len(found) == len(texts) * len(model.families)
+    for row in found:
+        chances = expected[row.document.doc_id]
+        assert row.probability == pytest.approx(chances[row.family])
+        assert row.unknown_probability == pytest.approx(chances["unknown"])
+
+
+def test_probabilities_are_calibrated_on_wordings_that_were_never_seen(model):
+    grants = ["Feel free to reuse this under the {}.", "All tutorials come under the {}", "Code: {}"]
+    grants += ["The maps are covered by the {}.", "Our fonts are offered under the {}.", "Relicensed to {} in 2030."]
+    mentions = ["A blog post about the {}.", "Is the {} right for my startup?", "Lawyers dislike the {}."]
+    mentions += ["The seminar compared the {} with its rivals.", "We never used the {}.", "He misread the {}."]
+    cases = [(form.format(name), family, form in grants) for form in grants + mentions for name, family in names()]
+    chances = np.array([plain_chances(model, text)[family] for text, family, _ in cases])
+    granted = np.array([is_grant for *_, is_grant in cases])
+    bins = np.digitize(chances, [0.2, 0.5, 0.8])
+    assert np.abs(np.bincount(bins, chances - granted)).sum() / len(cases) < 0.12
+    assert np.mean((chances - granted) ** 2) < 0.15
+
+
 def test_a_prediction_needs_its_template(spark, model):
     rows = documents(spark, ["GNU Affero General terms"])
     (paragraph,) = license_paragraphs(rows, model).collect()
@@ -71,7 +150,8 @@ def test_odd_rows(spark, model):
 def test_the_background_is_bounded_and_free_of_notices(spark):
     rows = documents(spark, [f"{prose(seed, 9)}.\nAll rights reserved." for seed in range(200)])
     background = background_paragraphs(rows, 20)
-    assert 0 < len(background) <= 20 and not any("rights" in text for text, _ in background)
+    assert 0 < len(background) <= 20 and not any("rights" in text for text, *_ in background)
+    assert [example.text for example in background_paragraphs(documents(spark, [prose(1, 5000)]))] == [prose(1, 5000)]
     assert background_paragraphs(documents(spark, [])) == []
 
 
