@@ -2,29 +2,30 @@
 
 The normalised test items go into a generalised suffix automaton, and each document's words are
 streamed through it, so the corpus is read but not shuffled. An automaton holds a bounded number of
-words. A larger benchmark is dealt into several, each with its own pass, and their hits are merged.
-Each is built by a task and stored in the shared scratch area, from which the scanning tasks load it.
+words. A larger benchmark is dealt into several, and the one scan of the corpus goes through all of them.
+Each is built by a task and stored in the shared scratch area, from which a worker loads it once.
 """
 
 import pickle
 import uuid
-from functools import cached_property, reduce
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.llm.batches import measure_texts, split_words, text_or_empty, utf8
-from matchmart.llm.spans import merge_spans, replace_spans
+from matchmart.llm.batches import Words, measure_texts, split_words, utf8
+from matchmart.llm.spans import replace_spans
 from matchmart.llm.suffix_automaton import UNKNOWN, SuffixAutomaton
-from matchmart.operators.skew import as_lookup, spread
-from matchmart.runtime import materialize_as_table, scratch_folder
+from matchmart.operators.skew import spread
+from matchmart.runtime import scratch_folder
 from matchmart.sinks.folders import qualified
 
 # What stands where a passage was cut. The ellipsis is a word, so the words on either side do not become one run.
@@ -46,13 +47,17 @@ _HITS = {
 class OverlapLimits(NamedTuple):
     """A match counts from `window` words, and spoils a document from `coverage_percent` of its words.
 
-    `automaton_bytes` is about how much benchmark text one automaton takes. It needs some 12 times as much
-    memory in each Python worker and 50 times while it is built, and does not affect results.
+    From the documents that stay, spans of `cut_words` or more are cut. Shorter items are everyday phrases too.
+
+    `automaton_bytes` is about how much benchmark text one automaton takes, and does not affect results. Building
+    it needs 50 times as much memory. The scan needs 12 times the whole benchmark: once per machine if the scratch
+    area is a mounted folder, and otherwise in each Python worker.
     """
 
     window: int = 13
     coverage_percent: int = 5
     automaton_bytes: int = 8_000_000
+    cut_words: int = 5
 
 
 def _letter_offsets(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -65,8 +70,8 @@ def _letter_offsets(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _spans(text: bytes, starts: np.ndarray, ends: np.ndarray) -> list[tuple]:
-    """Windows with ascending ends, merged where they share a word, and placed by both words and code points."""
-    starts = np.sort(starts)
+    """Windows, merged where they share a word, and placed by both words and code points."""
+    starts, ends = np.sort(starts), np.sort(ends)
     apart = starts[1:] >= ends[:-1]
     starts, ends = starts[np.append(True, apart)], ends[np.append(apart, True)]
     first_letters, last_letters = _letter_offsets(text)
@@ -74,7 +79,7 @@ def _spans(text: bytes, starts: np.ndarray, ends: np.ndarray) -> list[tuple]:
 
 
 class _Matcher:
-    """The automaton of some `item_id` and `text` rows, callable on a slice of documents."""
+    """The automaton of some `item_id` and `text` rows."""
 
     def __init__(self, items: pa.Table, window: int):
         words = split_words([text.lower() for text in items["text"].to_pylist()], _SEPARATORS)
@@ -82,18 +87,29 @@ class _Matcher:
         self._vocabulary = words.vocabulary
         self._automaton = SuffixAutomaton(words.codes, words.offsets, window)
 
-    def __call__(self, texts: list[bytes]) -> tuple:
-        words = split_words([text.lower() for text in texts], _SEPARATORS)
+    def hits(self, words: Words) -> Iterator[tuple]:
+        """For each text with any windows: its number, its longest match, the items' ids, and the starts and ends."""
         tokens = pc.index_in(words.vocabulary, self._vocabulary).fill_null(UNKNOWN).to_numpy()[words.codes]
         found = self._automaton.windows_in(tokens, words.offsets)
-        longest, item_ids, spans = [0] * len(texts), [()] * len(texts), [()] * len(texts)
         for number in np.flatnonzero(np.diff(found.offsets)):
             own = slice(*found.offsets[number : number + 2])
             items = self._item_ids.take(self._automaton.sequences_with(found.windows[own]))
-            longest[number] = found.matched[own].max()
-            item_ids[number] = sorted(set(items.to_pylist()) - {None})
-            spans[number] = _spans(texts[number], found.starts[own], found.ends[own])
-        return words.counts, longest, item_ids, spans
+            yield number, found.matched[own].max(), items.to_pylist(), found.starts[own], found.ends[own]
+
+
+def _scan(texts: list[bytes], matchers: Sequence[_Matcher]) -> tuple:
+    """The columns of `_HITS`. The texts are split into words once, for all automata."""
+    words, hits = split_words([text.lower() for text in texts], _SEPARATORS), defaultdict(list)
+    for matcher in matchers:
+        for number, *found in matcher.hits(words):
+            hits[number].append(found)
+    longest, item_ids, spans = [0] * len(texts), [()] * len(texts), [()] * len(texts)
+    for number, found in hits.items():
+        lengths, items, starts, ends = zip(*found)
+        longest[number] = max(lengths)
+        item_ids[number] = sorted(set().union(*items) - {None})
+        spans[number] = _spans(texts[number], np.concatenate(starts), np.concatenate(ends))
+    return words.counts, longest, item_ids, spans
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:
@@ -101,23 +117,23 @@ def _locate(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(uri, safe="/:@"))
 
 
-class _StoredMatcher:
-    """Stands for a `_Matcher` in a file, which a task loads when it first has documents to scan."""
-
-    def __init__(self, uri: str):
-        self._uri = uri
+def _store(matcher: _Matcher, files: FileSystem, path: str) -> None:
+    """Write a matcher's pickle and then each of its arrays, so that they can be used where they lie."""
+    arrays, schema = [], pa.schema({"piece": pa.large_binary()})
+    pickled = cloudpickle.dumps(matcher, protocol=5, buffer_callback=arrays.append)
+    with files.open_output_stream(path) as stream, pa.ipc.new_stream(stream, schema) as writer:
+        for piece in (pickled, *arrays):
+            writer.write(pa.record_batch([[bytes(piece)]], schema))
 
-    @cached_property
-    def _matcher(self) -> _Matcher:
-        files, path = _locate(self._uri)
-        with files.open_input_stream(path) as stream:
-            return pickle.load(stream)
 
-    def __call__(self, texts: list[bytes]) -> tuple:
-        return self._matcher(texts)
+def _load(uri: str) -> _Matcher:
+    files, path = _locate(uri)
+    with pa.memory_map(path) if isinstance(files, LocalFileSystem) else files.open_input_stream(path) as stream:
+        pickled, *arrays = (batch["piece"][0].as_buffer() for batch in pa.ipc.open_stream(stream))
+    return pickle.loads(pickled, buffers=arrays)
 
 
-def _build_matchers(benchmark: DataFrame, limits: OverlapLimits) -> list[_StoredMatcher]:
+def _build_matchers(benchmark: DataFrame, limits: OverlapLimits) -> list[str]:
     """Build and store an automaton for each share of the items. Only the files' names leave the executors."""
     spark = benchmark.sparkSession
     items = benchmark.select(F.col("item_id").cast("string"), utf8("text").alias("text")).distinct()
@@ -130,44 +146,29 @@ def _build_matchers(benchmark: DataFrame, limits: OverlapLimits) -> list[_Stored
     def build(dealt: pa.Table) -> pa.Table:
         # Every attempt has a file of its own, so a failed or repeated task cannot spoil the one that is read.
         (files, root), name = _locate(folder), uuid.uuid4().hex
-        matcher = _Matcher(dealt, limits.window)
         files.create_dir(root)
-        with files.open_output_stream(f"{root}/{name}") as stream:
-            cloudpickle.dump(matcher, stream)
+        _store(_Matcher(dealt, limits.window), files, f"{root}/{name}")
         return pa.table({"uri": [f"{folder}/{name}"]})
 
     share = F.pmod(F.xxhash64("item_id", "text"), F.lit(-(-size // limits.automaton_bytes)))
     built = spread(items.withColumn("share", share), "share").groupBy("share").applyInArrow(build, "uri string")
-    return [_StoredMatcher(row.uri) for row in built.collect()]
+    return [row.uri for row in built.collect()]
 
 
 def _with_hits(documents: DataFrame, carried: Column, benchmark: DataFrame, limits: OverlapLimits) -> DataFrame:
     """`carried` as `row`, the columns of `_HITS`, `n_hit` and `contaminated`."""
-    first, *further = (measure_texts("text", matcher, **_HITS) for matcher in _build_matchers(benchmark, limits))
-    digest = F.unhex(F.sha2(text_or_empty("text"), 256)).alias("digest")
-    found = documents.select(carried.alias("row"), digest, first)
-    if further:
-        passes = (documents.select(digest, hits).where(F.size("spans") > 0) for hits in further)
-        found = _add_hits(found, reduce(DataFrame.union, map(materialize_as_table, passes)))
-    n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + _words_in(span))
-    covered = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= limits.coverage_percent * F.col("n_words"))
-    return found.withColumn("n_hit", n_hit).withColumn("contaminated", covered).drop("digest")
+    uris = _build_matchers(benchmark, limits)
+    # A worker keeps the value of a broadcast from task to task, and with it what a task has put there.
+    loaded = documents.sparkSession.sparkContext.broadcast([])
 
+    def scan(texts: list[bytes]) -> tuple:
+        loaded.value.extend(map(_load, uris[len(loaded.value) :]))
+        return _scan(texts, loaded.value)
 
-def _add_hits(found: DataFrame, further: DataFrame) -> DataFrame:
-    """Merge in what further automata found in the same texts."""
-    gathered = further.distinct().groupBy("digest").agg(
-        F.max("longest_match").alias("more_longest"),
-        F.flatten(F.collect_list("item_ids")).alias("more_ids"),
-        F.flatten(F.collect_list("spans")).alias("more_spans"),
-    )
-    return found.join(as_lookup(gathered), "digest", "left").select(
-        "row",
-        "n_words",
-        F.greatest("longest_match", "more_longest").alias("longest_match"),
-        F.sort_array(F.array_union("item_ids", F.coalesce("more_ids", F.array()))).alias("item_ids"),
-        merge_spans(F.concat("spans", F.coalesce("more_spans", F.array()))).alias("spans"),
-    )
+    found = documents.select(carried.alias("row"), measure_texts("text", scan, **_HITS))
+    n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + _words_in(span))
+    covered = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= limits.coverage_percent * F.col("n_words"))
+    return found.withColumn("n_hit", n_hit).withColumn("contaminated", covered)
 
 
 def _words_in(span: Column) -> Column:
@@ -199,13 +200,13 @@ def find_contamination(
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, limits: OverlapLimits = OverlapLimits()) -> DataFrame:
-    """Drop the contaminated documents, and cut the spans of `limits.window` words or more out of the others.
+    """Drop the contaminated documents, and cut the spans of `limits.cut_words` or more out of the others.
 
     Each cut is marked by `OMISSION`, because closing it could piece another item together. All columns stay,
     whatever they are called, and a text without such a span is untouched, even if null. Repeated rows fare
     alike, a document exactly at the coverage limit goes, and an empty benchmark removes nothing.
     """
     kept = _with_hits(documents, F.struct("*"), benchmark, limits).where(~F.col("contaminated"))
-    long_spans = F.transform(F.filter("spans", lambda span: _words_in(span) >= limits.window), _in_letters)
+    long_spans = F.transform(F.filter("spans", lambda span: _words_in(span) >= limits.cut_words), _in_letters)
     text = replace_spans(F.col("row.text"), long_spans, lambda _: F.lit(OMISSION))
     return kept.select(F.col("row").withField("text", text).alias("row")).select("row.*")

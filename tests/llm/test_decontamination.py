@@ -73,12 +73,24 @@ def test_longest_matches_are_exact_across_lanes(seed):
     assert automaton.longest_matches(tokens(text))[0].tolist() == expected
 
 
-def test_a_benchmark_of_megabytes_costs_one_pass_over_the_corpus(spark, capsys):
+@pytest.mark.parametrize("automaton_bytes", [8_000_000, 400_000])
+def test_a_benchmark_of_megabytes_costs_one_pass_over_the_corpus(spark, tmp_path, capsys, automaton_bytes):
     items = [(number, prose(number, 60)) for number in range(6000)]
-    found = find_contamination(documents(spark, [items[5999][1], prose(-9000, 60)]), table(spark, items, ITEMS))
+    documents(spark, [items[5999][1], prose(-9000, 60)]).write.parquet(f"{tmp_path}/documents")
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    rows = spark.read.parquet(f"{tmp_path}/documents").mapInArrow(counted, "doc_id bigint, text string")
+    found = find_contamination(rows, table(spark, items, ITEMS), OverlapLimits(automaton_bytes=automaton_bytes))
     found.explain()
-    assert "Join" not in capsys.readouterr().out
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and plan.count("FileScan") == 1
     assert {row.doc_id: row.item_ids for row in found.collect()} == {0: ["5999"], 1: []}
+    assert rows_read.value == 2
 
 
 @pytest.mark.parametrize("automaton_bytes", [10**6, 400])
@@ -134,6 +146,13 @@ def test_a_cut_does_not_join_the_halves_of_another_item(spark, automaton_bytes):
     assert cleaned.text.startswith(f"{prose(4, 500)} {head} ") and cleaned.text.endswith(f" {tail}")
 
 
+def test_a_whole_item_shorter_than_the_window_is_cut_too(spark):
+    item, before = prose(1, 7), prose(2, 400)
+    rows, items = documents(spark, [f"{before} {item}."]), table(spark, [(1, item)], ITEMS)
+    assert decontaminate(rows, items).first().text == f"{before} […]."
+    assert decontaminate(rows, items, OverlapLimits(cut_words=8)).first().text == f"{before} {item}."
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), table(spark, [(1, "a")], ITEMS)).isEmpty()
     assert decontaminate(documents(spark, ODD_TEXTS), table(spark, [], ITEMS)).count() == len(ODD_TEXTS)
