@@ -6,12 +6,15 @@ hashes counted by distinct repositories and owners over the whole corpus. Only h
 are shuffled, and everything is done by Spark's own functions.
 """
 
+from collections.abc import Mapping
+from types import MappingProxyType
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchmart.llm.spans import let, merge_spans, replace_spans
+from matchmart.operators.membership import with_membership
 from matchmart.operators.skew import as_lookup
 from matchmart.runtime import materialize_as_table
 
@@ -19,8 +22,8 @@ from matchmart.runtime import materialize_as_table
 class Rule(NamedTuple):
     """A kind of candidate. Group `group` of `pattern` is its value and ends the match.
 
-    Matches of a `base` rule are always reported; those of the others only if they turn out live. It is
-    the ownership count that makes those wider patterns usable.
+    Matches of a `base` rule are always reported; those of the others only if they turn out live or shared.
+    It is the ownership count that makes those wider patterns usable.
     """
 
     kind: str
@@ -40,6 +43,9 @@ RULES = (
     Rule("private_key", r"PRIVATE KEY-----\s*+([A-Za-z0-9+/=\s]*[A-Za-z0-9+/=])(?=\s*+-----END)", 1, 64, False),
 )
 
+# What stands in for a value, by its verdict. Examples are masked too, since a leaked key can be copied as well.
+MASKS = MappingProxyType({"example": "[EXAMPLE]", "shared": "[SECRET]", "live": "[SECRET]"})
+
 _PLACEHOLDER = r"(?i)example|sample|dummy|changeme|placeholder|redacted|your[_-]|x{4}|0{8}|123456|abcdefg"
 _MIN_DISTINCT_CHARACTERS = 8
 
@@ -81,7 +87,8 @@ def _matches(text: Column, number: int) -> Column:
             (F.length(gap) + F.length(match)).alias("advance"),
             F.length(value).alias("length"),
             F.unhex(F.sha2(value, 256)).alias("value_hash"),
-            _looks_random(value).alias("looks_random"),
+            _is_varied(value).alias("varied"),
+            value.rlike(_PLACEHOLDER).alias("placeholder"),
         )
 
     def described(found: Column) -> Column:
@@ -95,9 +102,9 @@ def _matches(text: Column, number: int) -> Column:
     return let(F.regexp_extract_all(searched, F.lit(rule.pattern), 0), described)
 
 
-def _looks_random(value: Column) -> Column:
+def _is_varied(value: Column) -> Column:
     varied = F.size(F.array_distinct(F.split(value, ""))) >= _MIN_DISTINCT_CHARACTERS
-    return varied & value.rlike("[0-9]") & value.rlike("[A-Za-z]") & ~value.rlike(_PLACEHOLDER)
+    return varied & value.rlike("[0-9]") & value.rlike("[A-Za-z]")
 
 
 def _rule_value(field: str) -> Column:
@@ -123,9 +130,8 @@ def _spread_of_values(candidates: DataFrame) -> DataFrame:
     return by_owner.groupBy("value_hash").agg(F.sum("count").alias("n_repositories"), F.count("*").alias("n_owners"))
 
 
-def _with_findings(documents: DataFrame, carried: Column, ownership: Ownership) -> DataFrame:
-    """`carried` as `row`, and its `findings`."""
-    scanned = _scanned(documents, carried, ownership)
+def _with_findings(scanned: DataFrame, ownership: Ownership) -> DataFrame:
+    """Each scanned `row` and its `findings`."""
     matches = scanned.select("row_no", "owner", "repository", F.inline("matches"))
     long_enough = F.col("length") >= _rule_value("min_length")
     so_far = Window.partitionBy("row_no", "rule").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
@@ -134,7 +140,13 @@ def _with_findings(documents: DataFrame, carried: Column, ownership: Ownership)
 
     owners, repositories = F.col("n_owners"), F.col("n_repositories")
     copied = (owners >= ownership.example_owners) & (repositories >= ownership.example_repositories)
-    verdict = F.when(copied, "example").when(F.col("looks_random"), "live").otherwise("unlikely")
+    varied, placeholder = F.col("varied"), F.col("placeholder")
+    verdict = (
+        F.when(copied & (varied | placeholder), "example")
+        .when(~varied | placeholder, "unlikely")
+        .when(owners == 1, "live")
+        .otherwise("shared")
+    )
     finding = F.struct(
         (F.col("end") - F.col("length")).alias("start"),
         "rule",
@@ -145,7 +157,7 @@ def _with_findings(documents: DataFrame, carried: Column, ownership: Ownership)
         "n_repositories",
         "n_owners",
     )
-    reported = counted.where(_rule_value("base") | (verdict == "live"))
+    reported = counted.where(_rule_value("base") | verdict.isin("live", "shared"))
     per_row = reported.groupBy("row_no").agg(F.sort_array(F.collect_list(finding)).alias("findings"))
     findings = F.transform(F.coalesce("findings", F.array()), lambda each: each.dropFields("rule"))
     return scanned.join(per_row, "row_no", "left").select("row", findings.alias("findings"))
@@ -155,43 +167,55 @@ def find_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> Da
     """`doc_id` and `findings` for each row, repeated ones included. Null and empty texts have none.
 
     A finding has the `start` and `end` of a value in code points, its rule's `kind` and `base`, the
-    `n_repositories` and `n_owners` that hold the value, and a `verdict`: `example` if it is widely
-    copied, else `live` if it looks random, else `unlikely`. Findings are ordered by start, and on a
-    tie like `RULES`. All null owners count as one, as do an owner's null repositories.
+    `n_repositories` and `n_owners` that hold the value, and a `verdict`. A value that looks random is `live`
+    under one owner, `shared` under a few and an `example` if it is widely copied, as is a copied placeholder.
+    Any other, such as a long number, is `unlikely`. Findings are ordered by start, and on a tie like `RULES`.
+    All null owners count as one, as do an owner's null repositories.
 
     Texts are scanned whole, other columns are ignored, and an empty table gives no rows.
     """
-    return _with_findings(documents, F.col("doc_id"), ownership).withColumnRenamed("row", "doc_id")
+    return _with_findings(_scanned(documents, F.col("doc_id"), ownership), ownership).withColumnRenamed("row", "doc_id")
 
 
-def _stretches(findings: Column) -> Column:
-    """The findings merged where they overlap or touch, each with the `mask` of the value that it starts with."""
+def _stretches(findings: Column, masks: Mapping[str, str]) -> Column:
+    """The findings that have a mask, merged where they overlap or touch, each with the `mask` of its first value."""
 
-    def edge(place: Column, secret: Column) -> Column:
-        return F.struct(place.alias("place"), secret.alias("secret"))
+    def edge(place: Column, preference: Column) -> Column:
+        return F.struct(place.alias("place"), preference.cast("int").alias("preference"))
 
     def marked(finding: Column) -> Column:
-        start, end = edge(finding["start"], finding["verdict"] != "example"), edge(finding["end"], F.lit(True))
-        return F.struct(start.alias("start"), end.alias("end"))
+        start = edge(finding["start"], F.array_position(F.lit(list(masks)), finding["verdict"]))
+        return F.struct(start.alias("start"), edge(finding["end"], F.lit(len(masks))).alias("end"))
 
     def with_mask(span: Column) -> Column:
-        mask = F.when(span["start"]["secret"], "[SECRET]").otherwise("[EXAMPLE]")
+        mask = F.element_at(F.lit(list(masks.values())), span["start"]["preference"])
         return F.struct(span["start"]["place"].alias("start"), span["end"]["place"].alias("end"), mask.alias("mask"))
 
-    return F.transform(merge_spans(F.transform(findings, marked)), with_mask)
+    to_mask = F.filter(findings, lambda finding: finding["verdict"].isin(*masks))
+    return F.transform(merge_spans(F.transform(to_mask, marked)), with_mask)
 
 
-def mask_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
-    """All rows and columns, with the findings of `find_secrets` masked in `text`.
+def mask_secrets(
+    documents: DataFrame, ownership: Ownership = Ownership(), masks: Mapping[str, str] = MASKS
+) -> DataFrame:
+    """All rows and columns, with each finding of `find_secrets` in `text` replaced by the mask of its verdict, if any.
 
-    A stretch that starts with a widely copied value becomes `[EXAMPLE]`, since a leaked key can be copied
-    too, and any other `[SECRET]`. Texts without a candidate, null ones included, pass unchanged and unshuffled.
-    Repeated rows stay repeated, the other columns may have any names, and an empty table stays empty.
+    Of findings that start together, the verdict listed first in `masks` counts. Texts are read whole, and those
+    without a candidate, null and empty ones included, pass unchanged and unshuffled. Repeated rows stay repeated,
+    the other columns may have any names, and an empty table stays empty.
     """
-    text = F.col("text").cast("string")
-    matching = (_may_hold(text, rule) & text.rlike(rule.pattern) for rule in RULES)
-    suspect = F.coalesce(F.greatest(*matching), F.lit(False))
-    found = _with_findings(documents.where(suspect), F.struct("*"), ownership)
-    masked = replace_spans(F.col("row.text"), _stretches(F.col("findings")), lambda stretch: stretch["mask"])
-    cleaned = found.select(F.col("row").withField("text", masked).alias("row"))
-    return documents.where(~suspect).union(cleaned.select("row.*"))
+
+    def is_suspect(text: Column) -> Column:
+        matching = (_may_hold(text, rule) & text.rlike(rule.pattern) for rule in RULES)
+        return F.coalesce(F.greatest(*matching), F.lit(False))
+
+    suspects = _scanned(documents.where(is_suspect(F.col("text").cast("string"))), F.struct("*"), ownership)
+    text = F.col("row.text").cast("string")
+    masked = replace_spans(text, _stretches(F.col("findings"), masks), lambda stretch: stretch["mask"])
+    cleaned = _with_findings(suspects, ownership).select(F.col("row").withField("text", masked).alias("row"))
+
+    # The suspects' hashes clear the other texts without a second run of the patterns.
+    text_hash = F.xxhash64(text).alias("text_hash")
+    rows = documents.select(F.struct("*").alias("row")).select("row", text_hash)
+    rows, may_be_suspect = with_membership(rows, suspects.select(text_hash), "text_hash")
+    return rows.where(~(may_be_suspect & is_suspect(text))).select("row.*").union(cleaned.select("row.*"))
