@@ -14,13 +14,12 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchmart.llm.spans import let
-from matchmart.operators.ordered import OrderedGroups
-from matchmart.operators.skew import as_lookup, never_broadcast
-from matchmart.runtime import materialize_as_table
+from matchmart.operators.skew import as_lookup, broadcast_if_small, never_broadcast
+from matchmart.runtime import counting, materialize_as_table
 
 LEAF_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
@@ -59,10 +58,19 @@ def _leaf(fields: Sequence[str]) -> Column:
 
 
 def _ranked(nodes: DataFrame, *order: str) -> DataFrame:
-    """Add each node's `rank` in its `tree`, from 0. A large tree is numbered in slices, even if all its nodes tie."""
-    stored = materialize_as_table(nodes.withColumn("copy_no", F.monotonically_increasing_id()))
-    numbered = OrderedGroups.of(stored, ["tree"], [*order, "copy_no"]).numbered("rank").rows
-    return numbered.withColumn("rank", F.col("rank") - 1).drop("copy_no")
+    """Add each node's `rank` in its `tree`, from 0: its place in a sorted range, plus the sizes of those before.
+
+    The nodes are stored first, so that finding the ranges hashes no text again. Even nodes that tie are spread.
+    """
+    stored = materialize_as_table(nodes.withColumn("serial", F.monotonically_increasing_id()))
+    ordered = stored.repartitionByRange("tree", *order, "serial").sortWithinPartitions("tree", *order)
+    places = {"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    placed = materialize_as_table(ordered.withColumns(places))
+    runs = placed.groupBy("tree", "range").agg(F.count("*").alias("size"), F.max("serial").alias("last"))
+    shift = F.sum("size").over(Window.partitionBy("tree").orderBy("range")) - 1 - F.col("last")
+    shifts = counting(runs.select("tree", "range", shift.alias("shift")), materialize_as_table)
+    shifted = placed.join(broadcast_if_small(*shifts), ["tree", "range"])
+    return shifted.select(*nodes.columns, (F.col("serial") + F.col("shift")).alias("rank"))
 
 
 def _packed(nodes: DataFrame, shape: TreeShape) -> DataFrame:
@@ -179,9 +187,7 @@ class Manifest:
         empty table gives no rows.
         """
         requests, root = materialize_as_table(self._requests(documents)), F.lit(self.head.root).cast("string")
-        start = self._read("head").select(
-            F.lit(0).alias("tree"), F.unhex("root").alias("digest"), F.array().cast(_PATH).alias("path")
-        )
+        start = self._read("head").select("tree", F.unhex("root").alias("digest"), F.array().cast(_PATH).alias("path"))
         groups = self._read("top/leaves").drop("digest")
         asked_for = groups.join(requests.select(F.col("tree").alias("group")).distinct(), "group", "left_semi")
         subroots = self._descend(asked_for, start, "top").select(F.col("group").alias("tree"), "digest", "path")
@@ -214,14 +220,14 @@ def write_manifest(
     if shape.fan_out < 2 or shape.pack_levels < 1:
         raise ValueError(f"no tree can be built in {shape}")
     # Inside a struct, null is a group that joins like any other.
-    tree = F.struct(F.col(group).alias("name")).alias("tree")
+    tree, top_tree = F.struct(F.col(group).alias("name")).alias("tree"), F.lit(0).alias("tree")
     leaves = documents.select(tree, "doc_id", _leaf(fields).alias("digest"))
     subroots, groups_tiers = _write_trees(_ranked(leaves, "doc_id", "digest"), f"{folder}/groups", shape)
-    top_leaves = subroots.select(F.lit(0).alias("tree"), F.col("tree").alias("group"), "digest")
+    top_leaves = subroots.select(top_tree, F.col("tree").alias("group"), "digest")
     roots, top_tiers = _write_trees(_ranked(top_leaves, "group"), f"{folder}/top", shape)
     facts = {**shape._asdict(), "fields": list(fields), "groups_tiers": groups_tiers, "top_tiers": top_tiers}
     head = roots.agg(_hex(F.max("digest")).alias("root"), *(F.lit(fact).alias(name) for name, fact in facts.items()))
-    head.write.parquet(f"{folder}/head")
+    head.withColumn("tree", top_tree).write.parquet(f"{folder}/head")
     return Manifest(documents.sparkSession, folder)
 
 
