@@ -3,4 +3,5 @@
 Each kind of document is read in two steps. `parse_*` gives one row per document, with a
 `verdict` and its content nested; a second function flattens that into rows. Jobs keep the
 first step's result, so one parse serves both their tables and their list of bad documents.
+A workbook can be too large for one row, so there each sheet row carries the file's verdict.
 """

@@ -32,6 +32,7 @@ HISTORY_FIELDS = {
     "value": "int",
     "was_home": "boolean",
 }
+DECLARED_ARRAYS = {"snapshot_docs": SNAPSHOT_ARRAYS, "player_docs": {"history": HISTORY_FIELDS}}
 
 # What the data model calls the history fields that it renames.
 MODEL_NAMES = {
@@ -51,7 +52,7 @@ def parse_snapshots(responses: DataFrame) -> DataFrame:
 
 def parse_histories(responses: DataFrame) -> DataFrame:
     """Add each player document's `history`, and a `verdict`."""
-    return parse_record_arrays(responses, {"history": HISTORY_FIELDS})
+    return parse_record_arrays(responses, DECLARED_ARRAYS["player_docs"])
 
 
 def entries(documents: DataFrame, array: str, *carried: str) -> DataFrame:

@@ -1,177 +1,82 @@
-"""The tables of an HTML page as grids of text.
+"""The tables of HTML pages as grids of text.
 
 Spark has no HTML reader and its XML functions refuse ordinary web pages, so this one step runs
 in Python, on Arrow batches. It only lays out cells; choosing, checking and typing them is left
 to Spark expressions. Tables that the caller does not ask for are skipped unparsed.
 """
 
-import re
-from collections import defaultdict
-from collections.abc import Collection, Sequence
-from functools import lru_cache
-from html import unescape
-from itertools import count
+from collections.abc import Collection, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from matchmart.operators.batching import Sized, bounded_batches, expand_rows
+from matchmart.sources.table_layout import TableReader, TooLargeError
+
+# The verdict on a page whose tables no Spark value can hold.
+TOO_LARGE = "too_large"
+
 _TEXTS = pa.list_(pa.string())
 _TABLES = pa.list_(
     pa.struct({"table_no": pa.int32(), "header": _TEXTS, "rows": pa.list_(_TEXTS), "links": pa.list_(_TEXTS)})
 )
+_ROW = {
+    **dict.fromkeys(("table_no", "row_no", "parent_table_no"), pa.int32()),
+    **dict.fromkeys(("header", "cells", "hrefs"), _TEXTS),
+}
 
-# A few bytes of colspan can ask for more cells than a worker has memory. Such a table is reported, not cut.
-MAX_SPANNED_CELLS = 1_000_000
-_REMEMBERED = 4096
 
-# What follows a tag's name, through the ">" that is not inside a quoted value or to where the page is cut off.
-_TAG_REST = r"""(?:[\s/](?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)?+(?:>|\Z)"""
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*))""")
-_HIDDEN = re.compile(r"<(?=[!s])(?:!--.*?(?:-->|\Z)|(script|style)[\s/>].*?(?:</\1\s*>|\Z))", re.I | re.S | re.A)
-_BRACKET_IN_VALUE = re.compile(r"""=\s*+(?>"[^"<]*|'[^'<]*|[^\s<>]*)<""")
-_HIDDEN_OR_TAG = re.compile(rf"{_HIDDEN.pattern}|<(/?[a-z][^\s/>]*+{_TAG_REST})", _HIDDEN.flags)
-_TABLE_START = re.compile(rf"<table{_TAG_REST}", re.I | re.A)
-_ROW_TAG = re.compile(rf"<(t(?:r|head|body|foot)|/t(?:head|able)){_TAG_REST}", re.I | re.A)
-_CELL_START = re.compile(r"<[tT](?=[dhDH][\s/>])", re.A)
-_CELL = re.compile(rf"([dh])({_TAG_REST})([^<]*+(?:<(?!/t[dhr][\s>])[^<]*+)*+)", re.I | re.A)
-_ANCHOR = re.compile(rf"<[aA]({_TAG_REST})")
-_ANY_TAG = re.compile(rf"</?[a-zA-Z][^\s/>]*+{_TAG_REST}")
-_ENTITY = re.compile(r"&#?\w{1,32};")
-_OVERLONG_CODE_POINT = re.compile(r"&#\d{33,};?")
+def table_rows(pages: DataFrame, *carried: str, with_hrefs: bool = False) -> DataFrame:
+    """One row for each row outside a `thead` in each `body`, after the page's `carried` columns and `url`.
 
-# Cells that reach down into the next row: their column, their text and the rows they still cover.
-_Spans = tuple[tuple[int, str | None, int], ...]
+    - `table_no` counts start tags from 0, except in comments and scripts, and `row_no` a table's own rows.
+    - `parent_table_no` is that of the nearest table around it, if any.
+    - `header` is the last `thead` row; a repeated name gets `.1`, `.2` and so on.
+    - `cells` holds the texts, padded to the header's width. A blank cell is null, a spanning cell
+      repeats in every position that it covers, and a cell's text includes that of the tables inside it.
+    - `hrefs`, if asked for, holds beside each `td` the address of its first anchor at any depth.
 
+    Rows leave the worker as they are laid out, so a table may have any size. A single row beyond
+    Spark's limit of 2 GiB ends the query with an error that names its url.
+    """
 
-class _OversizedTable(Exception):
-    """A table's spans cover more than `MAX_SPANNED_CELLS` positions."""
+    def rows(batch: pa.RecordBatch) -> Sized:
+        reader = TableReader(with_links=with_hrefs)
+        for place, body in enumerate(batch["body"]):
+            try:
+                for number, parent, header, laid_out in reader.tables(body.as_py() or ""):
+                    header_bytes = len(repr(header))
+                    for row_no, (cells, hrefs, _, size) in enumerate(laid_out):
+                        yield (place, number, row_no, parent, header, cells, hrefs), header_bytes + size
+            except TooLargeError:
+                raise TooLargeError(f"a table row of {batch['url'][place]} is larger than Spark can hold") from None
 
+    laid_out = expand_rows(pages.select(*carried, "url", "body"), rows, [*carried, "url"], _ROW)
+    return laid_out if with_hrefs else laid_out.drop("hrefs")
 
-def _visible_markup(page: str) -> str:
-    """The page without comments, scripts and styles, and with every `<` inside a tag escaped.
 
-    Tags can then be searched for anywhere. Only a page that may have such a `<` is read tag by tag.
-    """
-    pieces = _HIDDEN.split(page)[::2]
-    if not _BRACKET_IN_VALUE.search("<".join(pieces)):
-        return "".join(pieces)
-    return _HIDDEN_OR_TAG.sub(lambda found: "<" + found[2].replace("<", "&lt;") if found[2] else "", page)
-
-
-def _attribute(attributes: str, name: str) -> str | None:
-    values = ("".join(value) for found, *value in _ATTRIBUTE.findall(attributes) if found.lower() == name)
-    return next(values, None)
-
-
-def _text(cell: str) -> str | None:
-    text = _ANY_TAG.sub("", _CELL.match(cell)[3])
-    if "&" in text:
-        text = unescape(_OVERLONG_CODE_POINT.sub("\N{REPLACEMENT CHARACTER}", text))
-    return " ".join(text.split()) or None
-
-
-def _link(cell: str) -> str | None:
-    kind, _, content = _CELL.match(cell).groups()
-    anchor = _ANCHOR.search(content) if kind in "dD" else None
-    href = _attribute(anchor[1], "href") if anchor else None
-    # Only terminated entities count in an address: "&copy=1" is a query parameter.
-    return href and _ENTITY.sub(lambda entity: unescape(entity[0]), href)
-
-
-def _span(cell: str, name: str) -> int:
-    digits = re.match(r"\s*0*(\d{1,9})", _attribute(_CELL.match(cell)[2], name) or "")
-    return max(int(digits[1]), 1) if digits else 1
-
-
-def _lay_out(cells: tuple[str, ...], spans: _Spans) -> tuple[list[str | None], _Spans]:
-    """Place a row's cells around those that reach down from above; also return what reaches on."""
-    placed = {column: (text, rows - 1) for column, text, rows in spans}
-    column = 0
-    for cell in cells:
-        content = (_text(cell), _span(cell, "rowspan") - 1)
-        width = _span(cell, "colspan")
-        if len(placed) + width - len(cells) > MAX_SPANNED_CELLS:
-            raise _OversizedTable
-        for _ in range(width):
-            while column in placed:
-                column += 1
-            placed[column] = content
-    texts = [placed[column][0] if column in placed else None for column in range(max(placed, default=-1) + 1)]
-    return texts, tuple((column, text, rows) for column, (text, rows) in placed.items() if rows)
-
-
-def _distinct_names(names: tuple[str | None, ...]) -> list[str | None]:
-    seen = defaultdict(count)
-    return [f"{name}.{repeat}" if name and (repeat := next(seen[name])) else name for name in names]
-
-
-class TableReader:
-    """Reads page after page. Most cells and headers recur, so the latest are remembered, not read again."""
-
-    def __init__(self, numbers: Collection[int] | None = None, with_links: bool = False):
-        self._numbers = numbers
-        self._with_links = with_links
-        remembered = map(lru_cache(_REMEMBERED), (_text, _link, _lay_out, _distinct_names))
-        self._text, self._link, self._lay_out, self._distinct_names = remembered
-
-    def read(self, page: str) -> list[tuple]:
-        """One page's tables as `(table_no, header, rows, links)`; see `page_tables`."""
-        tables = enumerate(_TABLE_START.split(_visible_markup(page))[1:])
-        wanted = self._numbers
-        return [(number, *self._grid(markup)) for number, markup in tables if wanted is None or number in wanted]
-
-    def _grid(self, table: str) -> tuple[list, list, list]:
-        try:
-            return self._laid_out(table)
-        except _OversizedTable:
-            return [], [None], []
-
-    def _laid_out(self, table: str) -> tuple[list, list, list]:
-        header, rows, links, spans, in_head, spanned = [], [], [], (), False, 0
-        pieces = ["tbody", *_ROW_TAG.split(table)]
-        for tag, markup in zip(map(str.lower, pieces[::2]), pieces[1::2]):
-            if tag == "/table":
-                break
-            cells = _CELL_START.split(markup)[1:]
-            if tag != "tr":
-                in_head, spans = tag == "thead", ()
-                if not cells:
-                    continue
-            if spans or "span" in markup.lower():
-                texts, spans = self._lay_out(tuple(cells), spans)
-                if (spanned := spanned + len(texts) - len(cells)) > MAX_SPANNED_CELLS:
-                    raise _OversizedTable
-            else:
-                texts = list(map(self._text, cells))
-            if in_head:
-                header = self._distinct_names(tuple(texts))
-                continue
-            rows.append(texts)
-            if self._with_links:
-                links.append([href for href in map(self._link, cells) if href is not None])
-        return header, [row + [None] * (len(header) - len(row)) for row in rows], links
-
-
-def page_tables(page: Column, numbers: Collection[int] | None = None, with_links: bool = False) -> Column:
-    """All tables of a page, or those with the given `numbers`, as an array of structs.
-
-    - `table_no` counts from 0 and skips tables in comments and scripts. A nested table ends
-      the one around it.
-    - `header` is the last `thead` row; a repeated name gets `.1`, `.2` and so on.
-    - `rows` holds the cell texts of all other rows, padded to the header's width. A blank
-      cell is null, and a spanning cell repeats in every position that it covers.
-    - `links`, if asked for, holds per row the address of each `td`'s first anchor.
+def page_tables(page: Column, numbers: Collection[int], with_links: bool = False) -> Column:
+    """The tables with the given `numbers` as an array of structs, for readers that judge a page as a whole.
 
-    A table whose spans add over `MAX_SPANNED_CELLS` cells has no header and one null row. Jobs
-    that need it list its page as unusable.
+    `table_no`, `header` and `rows` of cells are as in `table_rows`. `links`, if asked for, holds per row
+    the address of each `td`'s first anchor. The array is null if it would exceed Spark's limit of 2 GiB.
     """
 
-    @F.arrow_udf(from_arrow_type(_TABLES))
-    def html_tables(pages: pa.Array) -> pa.Array:
+    def read(batch: pa.Array) -> Sized:
         reader = TableReader(numbers, with_links)
-        return pa.array([reader.read(body.as_py() or "") for body in pages], _TABLES)
+        for body in batch:
+            try:
+                yield reader.whole(body.as_py() or "")
+            except TooLargeError:
+                yield None, 0
+
+    @F.arrow_udf(from_arrow_type(_TABLES))
+    def html_tables(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for pages in bounded_batches(read(batch)):
+                yield pa.array(pages, _TABLES)
 
     return html_tables(page)
 

@@ -19,10 +19,13 @@ _SEAL_OBJECT = f'{{"{_SEAL}":true}}'
 RecordArrays = Mapping[str, dict[str, str]]
 
 
+def _enveloped(body: Column) -> Column:
+    """A body in an array before the seal, because Spark's JSON functions ignore whatever follows a value."""
+    return F.concat(F.lit(f'{{"{_SEAL}":['), body, F.lit(f",{_SEAL_OBJECT}]}}"))
+
+
 def _read_enveloped(body: Column, value_type: str) -> Column:
-    """Parse a body in an array before the seal, because `from_json` ignores whatever follows a value."""
-    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), body, F.lit(f",{_SEAL_OBJECT}]}}"))
-    return F.from_json(envelope, f"{_SEAL} array<{value_type}>, flaw string", _STRICT)
+    return F.from_json(_enveloped(body), f"{_SEAL} array<{value_type}>, flaw string", _STRICT)
 
 
 def _holds_one_value(envelope: Column, is_seal: Callable[[Column], Column]) -> Column:
@@ -57,3 +60,11 @@ def parse_record_arrays(responses: DataFrame, arrays: RecordArrays) -> DataFrame
     return with_costly_column(parsed, "_document", content).select(
         *responses.columns, "_document.*", verdict.otherwise(USABLE).alias("verdict")
     )
+
+
+def parse_objects(responses: DataFrame, *carried: str) -> DataFrame:
+    """The `carried` columns of the responses whose `body` is one complete JSON object, and that as a VARIANT `value`."""
+    objects = responses.where(F.col("body").rlike(r"^\s*\{"))
+    parsed = with_costly_column(objects, "_envelope", F.try_parse_json(_enveloped(F.col("body"))))
+    sealed = parsed.where(F.try_variant_get("_envelope", f"$.{_SEAL}[1].{_SEAL}", "boolean"))
+    return sealed.select(*carried, F.variant_get("_envelope", f"$.{_SEAL}[0]", "variant").alias("value"))

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from matchmart.operators.reshape import stack
 from matchmart.sources import game_api, reports, schedules
 from matchmart.sources.documents import Documents
-from matchmart.sources.html_tables import page_tables
-from matchmart.sources.responses import LOGS, current, fetch_summary
+from matchmart.sources.html_tables import table_rows
+from matchmart.sources.json_fields import field_inventory, field_values
+from matchmart.sources.responses import HTML_LOGS, JSON_LOGS, LOGS, current, fetch_summary, good_responses
 from matchmart.sources.tables import InputFolder, read_table
+from matchmart.sources.workbook_files import read_workbooks
 
 
 def parsed_log(spark: SparkSession, data_dir: str, log: str) -> DataFrame:
@@ -24,10 +26,18 @@ def current_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def html_table_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of every table on the current HTML pages, as cells beside their header."""
-    logs = {log: read_table(spark, data_dir, log) for log in ("schedule_pages", "report_pages")}
-    tables = current(stack(logs, "source_table")).select("source_table", "url", F.inline(page_tables(F.col("body"))))
-    rows = tables.select("*", F.posexplode("rows").alias("row_no", "cells"))
-    return rows.select("source_table", "url", "table_no", "row_no", "header", "cells")
+    logs = {log: read_table(spark, data_dir, log) for log in HTML_LOGS}
+    return table_rows(current(stack(logs, "source_table")), "source_table").drop("parent_table_no")
+
+
+def rows_with_nesting(pages: DataFrame) -> DataFrame:
+    """Every table row of some `url` and `body` pages with its cells' links, and the table that its own lies in."""
+    return table_rows(pages, with_hrefs=True).drop("header")
+
+
+def nested_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row and link of the current schedule pages' tables at any depth, and which table lies inside which."""
+    return rows_with_nesting(current(read_table(spark, data_dir, "schedule_pages")))
 
 
 def html_link_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +65,25 @@ def report_player_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_history_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history entries of every current player document."""
     return game_api.history_rows(parsed_log(spark, data_dir, "player_docs"))
+
+
+def api_field_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value in the game API's current documents by its path, also of fields that no table declares."""
+    documents = {log: current(read_table(spark, data_dir, log)) for log in JSON_LOGS}
+    return field_values(stack(documents, "source_table"), "source_table", "url").drop("field")
+
+
+def api_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field that the game API has ever sent, by kind of value: since when, how often, and if a table reads it."""
+    documents = {log: good_responses(read_table(spark, data_dir, log)) for log in JSON_LOGS}
+    values = field_values(stack(documents, "source_table"), "source_table", "fetch_id", "fetched_at")
+    return field_inventory(values, game_api.DECLARED_ARRAYS)
+
+
+def scan_workbook_files(spark: SparkSession, data_dir: str, sheet: str | None = None) -> DataFrame:
+    """The first or the named sheet of every XLSX file below `data_dir`, as rows of cell texts beside their header.
+
+    A file that cannot be read has a single row 0 without cells.
+    """
+    rows = read_workbooks(spark, data_dir, sheet).where((F.col("sheet_row") > 1) | F.col("cells").isNull())
+    return rows.select("file_path", "sheet_row", "header", F.col("cells.text").alias("cells"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matchmart.functions.parsing import to_integer, to_number
 from matchmart.operators.reshape import with_costly_column
-from matchmart.sources.html_tables import cells_by_header, has_headers, header_positions, page_tables
+from matchmart.sources.html_tables import TOO_LARGE, cells_by_header, has_headers, header_positions, page_tables
 from matchmart.sources.responses import USABLE, is_usable
 
 # Where a report lists the home and the away players, and the headings read from those tables.
@@ -17,7 +17,8 @@ def parse_reports(responses: DataFrame) -> DataFrame:
     """Add each report's two player tables as `lineups`, and a `verdict` on them."""
     lineups = page_tables(F.col("body"), numbers=[HOME_TABLE, AWAY_TABLE])
     verdict = (
-        F.when(F.size("lineups") < 2, "missing_table")
+        F.when(F.col("lineups").isNull(), TOO_LARGE)
+        .when(F.size("lineups") < 2, "missing_table")
         .when(has_headers(F.get("lineups", 0), HEADERS) & has_headers(F.get("lineups", 1), HEADERS), USABLE)
         .otherwise("missing_column")
     )

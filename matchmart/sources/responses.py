@@ -10,10 +10,16 @@ from matchmart.operators.selection import last_rows
 from matchmart.operators.skew import BROADCAST_ROWS, never_broadcast
 from matchmart.runtime import estimated_bytes
 
-LOGS = ("schedule_pages", "report_pages", "snapshot_docs", "player_docs")
+HTML_LOGS, JSON_LOGS = ("schedule_pages", "report_pages"), ("snapshot_docs", "player_docs")
+LOGS = (*HTML_LOGS, *JSON_LOGS)
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
 
+# The columns by which a compacted log is partitioned: whether a response is known not to be its url's current one,
+# and the match day under which a current report is filed. The table `REPORT_DAYS` gives that day by url.
+SUPERSEDED, MATCH_DAY, REPORT_DAYS = "superseded", "match_day", "report_days"
+UNFILED = {SUPERSEDED: False, MATCH_DAY: date.max}
+
 SHUFFLED_LOG_SETTING = "spark.matchmart.maxShuffledLogBytes"
 DEFAULT_SHUFFLED_LOG_BYTES = 1 << 30
 
@@ -33,12 +39,12 @@ def is_usable() -> Column:
 
 def good_responses(log: DataFrame) -> DataFrame:
     """Every good response once, spread by request so that a much-fetched url is no hot spot."""
-    return log.where(is_good()).drop("status").dropDuplicates(["fetch_id"])
+    return log.where(is_good()).drop("status", *UNFILED).dropDuplicates(["fetch_id"])
 
 
 def fetched_before(log: DataFrame, day: date) -> DataFrame:
     """The log as it stood when `day` began."""
-    return log.where(F.col("fetched_at").cast("date") < day)
+    return log.where(F.col("fetched_at").cast("date") < day).drop(*UNFILED)
 
 
 def unseen_responses(offered: DataFrame, stored: DataFrame) -> DataFrame:
@@ -57,6 +63,8 @@ def _newest(responses: DataFrame, log: DataFrame) -> DataFrame:
     """The latest good one per url among `responses`, which are rows of `log`."""
     identity = [name for name in ("source_table", "url") if name in log.columns]
     good = responses.where(is_good()).drop("status")
+    if SUPERSEDED in log.columns:
+        return last_rows(good.where(~F.col(SUPERSEDED).eqNullSafe(True)).drop(*UNFILED), identity, FETCH_ORDER)
     if not _is_large(log):
         return last_rows(good, identity, FETCH_ORDER)
     refetched = log.where(F.col("status") == 200).groupBy("url").count().where(F.col("count") > 1)
@@ -69,7 +77,7 @@ def current(log: DataFrame) -> DataFrame:
 
     Of a large log, only urls with several responses are shuffled; they are found without reading any
     body, and each task sends just its newest of each. A small log is shuffled whole, which is what
-    spreads the parsing of its few files over all cores.
+    spreads the parsing of its few files over all cores. A compacted log is bucketed by url, and not shuffled at all.
     """
     return _newest(log, log)
 
@@ -87,6 +95,16 @@ def current_among(log: DataFrame, wanted: DataFrame, counted: int | None = None)
     return _newest(likely, log).join(never_broadcast(urls.distinct()), "url", "left_semi")
 
 
+def on_match_days(reports: DataFrame, wanted: DataFrame, report_days: DataFrame) -> DataFrame:
+    """The partitions of a compacted report log that can hold the urls in `wanted`. No others are opened.
+
+    The calendar bounds the days, so they are broadcast, which lets Spark prune the scan by them as it runs.
+    """
+    filed = report_days.join(wanted.select("url"), "url", "left_semi").select(MATCH_DAY)
+    days = filed.union(reports.sparkSession.range(1, numPartitions=1).select(F.lit(UNFILED[MATCH_DAY])))
+    return reports.join(F.broadcast(days.distinct()), MATCH_DAY, "left_semi")
+
+
 def fetch_summary(log: DataFrame) -> DataFrame:
     """Per url: its current response, its numbers of requests and failures, and its last status.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matchmart.functions.parsing import to_day, to_integer, to_number
 from matchmart.operators.reshape import with_costly_column
-from matchmart.sources.html_tables import cells_by_header, has_headers, header_positions, page_tables
+from matchmart.sources.html_tables import TOO_LARGE, cells_by_header, has_headers, header_positions, page_tables
 from matchmart.sources.responses import USABLE, is_usable
 
 # The schedule's column headings. The second xG column is the away side's.
@@ -14,13 +14,14 @@ HEADERS = ("Wk", "Date", "Home", "xG", "Score", "xG.1", "Away")
 
 def parse_schedules(responses: DataFrame) -> DataFrame:
     """Add each page's first table as `schedule`, and a `verdict` on it."""
-    first_table = F.get(page_tables(F.col("body"), numbers=[0], with_links=True), 0)
+    parsed = with_costly_column(responses, "tables", page_tables(F.col("body"), numbers=[0], with_links=True))
     verdict = (
-        F.when(F.col("schedule").isNull(), "missing_table")
+        F.when(F.col("tables").isNull(), TOO_LARGE)
+        .when(F.col("schedule").isNull(), "missing_table")
         .when(~has_headers(F.col("schedule"), HEADERS), "missing_column")
         .otherwise(USABLE)
     )
-    return with_costly_column(responses, "schedule", first_table).withColumn("verdict", verdict)
+    return parsed.withColumn("schedule", F.get("tables", 0)).withColumn("verdict", verdict).drop("tables")
 
 
 def _is_report(href: Column) -> Column:

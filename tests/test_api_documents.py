@@ -1,10 +1,12 @@
 """Request logs and the game API's JSON. The broken documents are made up for the tests."""
 
+import json
 from datetime import datetime
 
 import pytest
 
 from matchmart.plans.dimensions import api_positions, player_info
+from matchmart.plans.queries import snapshot_dimensions
 from matchmart.sources.game_api import history_rows, parse_histories, parse_snapshots
 from matchmart.sources.responses import current, current_among, fetch_summary
 from tests.building import NOON, element, entry, history, response, snapshot, table
@@ -101,3 +103,28 @@ def test_players_need_a_position_of_their_own_snapshot(spark):
         (2, None, None, None, None, "MID"),
     ]
     assert api_positions(snapshots).count() == 4
+
+
+def test_the_three_snapshot_tables_by_hand(run_on):
+    player = dict(code=7, id=1, element_type=9, team=2, team_code=30, now_cost=45)
+    player |= dict(web_name=" Zoë ", selected_by_percent="n/a")
+    team = dict(code=30, id=2, name="Harbour", short_name="HAR", played=8, win=5, draw=2, loss=1, position=3, points=17)
+    keeper = dict(id=1, singular_name="Goalkeeper", singular_name_short="GKP", plural_name="Goalkeepers")
+
+    def body(elements: list, teams: list, *positions: dict) -> str:
+        return json.dumps(dict(elements=elements, teams=teams, element_types=positions))
+
+    log = [
+        response(1, "one", body([dict(id=99)], [dict(id=99)], dict(id=99))),
+        response(2, "one", body([player, {**player, "first_name": "Z"}], [team, team], keeper), day=1),
+        response(3, "one", body([], []), day=2, status=500),
+        response(4, "two", body([dict(id=5, now_cost="50")], [dict(id=6, win=1.5, points=-3)], keeper, dict(id=1))),
+        response(5, "three", json.dumps(dict(elements=[player], teams=[team]))),
+    ]
+    rows = run_on(snapshot_dimensions, snapshot_docs=log).orderBy("source_table", "id", "plural_name").collect()
+    filled = [{name: value for name, value in row.asDict().items() if value is not None} for row in rows]
+    assert [(row.pop("source_table"), row) for row in filled] == [
+        *(("element_types", position) for position in (dict(id=1), keeper)),
+        *(("players", listed) for listed in (player, player, dict(id=5))),
+        *(("teams", listed) for listed in (team, team, dict(id=6, points=-3))),
+    ]

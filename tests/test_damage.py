@@ -52,7 +52,10 @@ def test_damaged_pages_give_rows_or_a_verdict(spark):
     readers = {"schedule_pages": (parse_schedules, schedule_rows), "report_pages": (parse_reports, report_lines)}
     for name, (parse, flatten) in readers.items():
         parsed = parse(log_of(spark, name, damaged(season_tables()[name][0]["body"], pieces)))
-        assert set(rows_of(parsed.select("verdict"))) == {("ok",), ("missing_table",), ("missing_column",)}
+        too_large = parsed.where("verdict = 'too_large'")
+        assert rows_of(too_large.select(too_large.body.contains("colspan=9999")).distinct()) == [(True,)]
+        verdicts = {verdict for (verdict,) in rows_of(parsed.select("verdict"))}
+        assert verdicts == {"ok", "missing_table", "missing_column", "too_large"}
         assert rows_of(flatten(parsed))
 
 
