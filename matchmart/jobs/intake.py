@@ -13,42 +13,49 @@ from matchmart.jobs.appearances import APPEARANCES, ensure_appearances
 from matchmart.jobs.refresh import refresh_from
 from matchmart.operators.differences import row_changes
 from matchmart.operators.reshape import stack
-from matchmart.runtime import materialize_together, run_together
+from matchmart.runtime import counting, run_together
+from matchmart.schemas import INPUT_TABLES
 from matchmart.settings import FIRST_INTAKE_DAY, LAST_SAVED_DAY, SEASON_START
 from matchmart.sinks.warehouse import Target, Warehouse, open_warehouse
-from matchmart.sources.responses import LOGS, fetched_before, unseen_responses
+from matchmart.sources.responses import LOGS, REPORT_DAYS, UNFILED, fetched_before, unseen_responses
 from matchmart.sources.tables import InputFolder, Tables
 
-_TABLES = (*LOGS, APPEARANCES, *CSV_FOLDERS)
+_REFRESHED = (APPEARANCES, *CSV_FOLDERS)
 
 
-def _store_new_responses(warehouse: Warehouse, log: str, offered: DataFrame) -> None:
-    if warehouse.exists(log):
-        warehouse.append(log, unseen_responses(offered, warehouse.read(log)))
-    else:
-        warehouse.replace(log, offered.dropDuplicates(["fetch_id"]))
+def store_new_responses(warehouse: Warehouse, log: str, offered: DataFrame) -> int:
+    """Add to a stored log, once each, the offered responses whose `fetch_id` it lacks. Returns how many they were."""
+    offered = offered.select(*INPUT_TABLES[log])
+    if not warehouse.exists(log):
+        return counting(offered.dropDuplicates(["fetch_id"]), partial(warehouse.replace, log))[1]
+    stored = warehouse.read(log)
+    unfiled = {name: F.lit(value) for name, value in UNFILED.items() if name in stored.columns}
+    return counting(unseen_responses(offered, stored).withColumns(unfiled), partial(warehouse.append, log))[1]
 
 
-def _state(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """A copy of the tables that exist, to compare. Bodies are reduced to digests, and the day of loading left out."""
-
-    def comparable(name: str) -> DataFrame:
-        rows = warehouse.read(name).drop("extract_date")
-        return rows.withColumn("body", F.sha2("body", 256)) if name in LOGS else rows
-
-    names = list(filter(warehouse.exists, _TABLES))
-    return dict(zip(names, materialize_together(*map(comparable, names))))
+def _snapshots(spark: SparkSession, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The refreshed tables that exist, to compare, so without the day of loading."""
+    names = list(filter(warehouse.exists, _REFRESHED))
+    tables = run_together(spark, [partial(warehouse.snapshot, name) for name in names])
+    return {name: rows.drop("extract_date") for name, rows in zip(names, tables)}
 
 
 def _take_in(
     spark: SparkSession, offered: Tables, warehouse: Warehouse, start: date, run_date: date, strict: bool, sites: Sites
 ) -> DataFrame:
+    def grow(log: str) -> DataFrame:
+        """A log loses nothing, so what was appended is all that changed, and no stored body has to be read."""
+        added = store_new_responses(warehouse, log, offered[log])
+        counts = {"rows_after": warehouse.read(log).count(), "rows_added": added, "rows_removed": 0}
+        return spark.range(1, numPartitions=1).select(*(F.lit(n).cast("bigint").alias(k) for k, n in counts.items()))
+
     ensure_appearances(warehouse, offered)
-    before = _state(warehouse)
-    run_together(spark, [partial(_store_new_responses, warehouse, log, offered[log]) for log in LOGS])
-    stored = ChainMap({log: warehouse.read(log) for log in LOGS}, offered)
-    refresh_from(spark, stored, warehouse, start, run_date, strict, sites)
-    changes = {name: row_changes(before.get(name, rows.limit(0)), rows) for name, rows in _state(warehouse).items()}
+    before = _snapshots(spark, warehouse)
+    changes = dict(zip(LOGS, run_together(spark, [partial(grow, log) for log in LOGS])))
+    stored = {name: warehouse.read(name) for name in (*LOGS, REPORT_DAYS) if warehouse.exists(name)}
+    refresh_from(spark, ChainMap(stored, offered), warehouse, start, run_date, strict, sites)
+    for name, rows in _snapshots(spark, warehouse).items():
+        changes[name] = row_changes(before.get(name, rows.limit(0)), rows)
     sizes = (F.col("rows_after").alias("row_count"), "rows_added", "rows_removed")
     return stack(changes, "table_name").select(F.lit(run_date).alias("run_date"), "table_name", *sizes)
 

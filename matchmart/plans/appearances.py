@@ -13,10 +13,7 @@ from matchmart.operators.upsert import UpsertRule
 from matchmart.schemas import APPEARANCE
 
 # A later load corrects an appearance's figures, but not who or which fixture it is about.
-# It covers few gameweeks, so the table is stored by the gameweek in the key.
-APPEARANCE_RULE = UpsertRule(
-    tuple(APPEARANCE), "appearance_key", kept=("player_id", "opponent_id", "gw", "player"), section_in_key=r"_(\d+)_"
-)
+APPEARANCE_RULE = UpsertRule(tuple(APPEARANCE), "appearance_key", kept=("player_id", "opponent_id", "gw", "player"))
 
 
 def resolve_players(lines: DataFrame, player_map: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
-"""Listing and renaming folders on whichever file system a path names."""
+"""Listing and marking folders on whichever file system a path names."""
 
-from pyspark.sql import DataFrame, SparkSession
+import secrets
+from contextlib import closing
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -30,9 +33,33 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return files.getContentSummary(location).getLength()
 
 
-def write_marked(rows: DataFrame, path: str, *partitions: str) -> None:
-    """Write Parquet files and then the marker that `is_complete` looks for."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path, partitionBy=partitions)
+def marked_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that ends with the marker that `is_complete` looks for.
+
+    It stages its files under a number of its own, or it would commit those that a killed write left along with them.
+    """
+    return rows.write.options(
+        **{
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+            "mapreduce.job.application.attempt.id": secrets.randbits(31),
+        }
+    )
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Put a short text in a new file."""
+    files, location = _resolve(spark, path)
+    with closing(files.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a short file, if it exists."""
+    files, location = _resolve(spark, path)
+    if not files.exists(location):
+        return None
+    with closing(files.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

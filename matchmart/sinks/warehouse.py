@@ -1,20 +1,22 @@
 """Named tables that jobs replace or upsert, and their Parquet implementation."""
 
+import hashlib
+import json
 import logging
 from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matchmart.operators.upsert import UpsertRule
 from matchmart.runtime import scratch_folder
-from matchmart.sinks.folders import entry_names, is_complete, numbered_folders, write_marked
+from matchmart.sinks import catalog
+from matchmart.sinks.catalog import Layout
+from matchmart.sinks.folders import is_complete, marked_writer, numbered_folders, read_note, write_note
 
 log = logging.getLogger(__name__)
 
-# The subfolders of a version: all sections of a table, the sections that it rewrote, or rows that it added.
-_WHOLE, _PATCH, _ADDED = "section", "patch", "added"
+_LAYOUT_NOTE = "_layout.json"
 
 
 class Warehouse(Protocol):
@@ -26,11 +28,14 @@ class Warehouse(Protocol):
     def read(self, table: str) -> DataFrame:
         """The table's present rows."""
 
+    def snapshot(self, table: str) -> DataFrame:
+        """The table's present rows, which stay as they are when it is replaced or upserted."""
+
     def replace(self, table: str, rows: DataFrame, rule: UpsertRule | None = None) -> None:
         """Make `rows` the table's whole content and schema. Give the `rule` if upserts will follow."""
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Add `rows` to an existing table that takes no upserts: all of them or none."""
+        """Add `rows` to an existing table that takes no upserts. After a stop, some of them may be there."""
 
     def upsert(self, table: str, changes: DataFrame, rule: UpsertRule) -> None:
         """Apply `changes`, which have one row per key, to an existing table: all of them or none."""
@@ -40,10 +45,9 @@ class Warehouse(Protocol):
 class ParquetWarehouse:
     """Tables as folders of numbered versions, `<root>/<table>/v<number>`.
 
-    Every write makes a new version, which counts once its write has finished. So a stop leaves the old
-    table whole, and a table can be rewritten from itself. An upsert's version holds only the sections
-    that it touched and an append's only the new rows; readers take the rest from the versions before.
-    Old versions are never deleted here. One table takes one writer at a time.
+    A replace or upsert writes the whole table as a new version, which counts once its write has finished. So a
+    stop leaves the old table whole, a table can be rewritten from itself, and any Parquet reader can open a
+    version. Old versions are never deleted here. One table takes one writer at a time.
     """
 
     spark: SparkSession = field(repr=False)
@@ -53,63 +57,85 @@ class ParquetWarehouse:
         """The folders of all versions, finished or not, newest first."""
         return numbered_folders(self.spark, f"{self.root}/{table}", "v")
 
-    def locations(self, table: str) -> list[str]:
-        """The folders that hold the table's present rows. Any others of the table can be expired."""
-        sections, others = self._layout(table)
-        return [*sections.values(), *others]
-
-    def _layout(self, table: str) -> tuple[dict[int, str], list[str]]:
-        """The newest folder of each section, and the folders that are not divided into sections."""
-        sections, others = {}, []
-        for version in self.versions(table).values():
-            if not is_complete(self.spark, version):
-                continue
-            parts = [name.split("=") for name in entry_names(self.spark, version, "*=*")]
-            sections = {int(part): f"{version}/{kind}={part}" for kind, part in parts if kind != _ADDED} | sections
-            others += [f"{version}/{kind}={part}" for kind, part in parts if kind == _ADDED]
-            if not parts:
-                return sections, [*others, version]
-            if parts[0][0] == _WHOLE:
-                break
-        return sections, others
+    def location(self, table: str) -> str:
+        """The folder that holds the table's present rows. Any others of the table can be expired."""
+        for path in self.versions(table).values():
+            if is_complete(self.spark, path):
+                return path
+        raise FileNotFoundError(f"no table {table} in {self.root}")
 
     def exists(self, table: str) -> bool:
         """Whether any write of the table has finished."""
         return any(is_complete(self.spark, path) for path in self.versions(table).values())
 
     def read(self, table: str) -> DataFrame:
-        """The present rows. Later writes do not change what the result holds."""
-        locations = self.locations(table)
-        if not locations:
-            raise FileNotFoundError(f"no table {table} in {self.root}")
-        return self.spark.read.parquet(*locations)
+        """The present rows. A later version does not change what the result holds."""
+        path = self.location(table)
+        name = self._arranged_name(path)
+        return self.spark.table(name) if name else self.spark.read.parquet(path)
+
+    snapshot = read
 
     def replace(self, table: str, rows: DataFrame, rule: UpsertRule | None = None) -> None:
-        """Write `rows` as the next version. An empty table has no section to keep its schema, so it gets none."""
-        if rule is None or rows.isEmpty():
-            self._write(table, rows)
-        else:
-            self._write(table, rows.withColumn(_WHOLE, rule.section()), _WHOLE)
+        """Write `rows` as the next version."""
+        marked_writer(rows).parquet(self._next_version(table))
+
+    def arrange(self, table: str, rows: DataFrame, layout: Layout) -> None:
+        """`replace`, with the files in a `layout` that later reads and appends use. Its partition columns go last."""
+        path, note = self._next_version(table), {"columns": rows.schema.toNullable().toDDL(), **layout._asdict()}
+        write_note(self.spark, f"{path}/{_LAYOUT_NOTE}", json.dumps(note))
+        self._add(rows, path)
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Write only `rows`, if there are any."""
-        if not rows.isEmpty():
-            self._write(table, rows.withColumn(_ADDED, F.lit(0)), _ADDED)
+        """Add files to the present version."""
+        self._add(rows, self.location(table))
 
     def upsert(self, table: str, changes: DataFrame, rule: UpsertRule) -> None:
-        """Read and rewrite the sections that `changes` touch. A table without sections is divided this once."""
-        sections, undivided = self._layout(table)
-        if undivided or not sections:
-            self.replace(table, rule.merge(self.read(table), changes), rule)
-        elif touched := changes.agg(F.collect_set(rule.section())).first()[0]:
-            folders = [sections[section] for section in touched if section in sections]
-            stored = self.spark.read.schema(changes.schema).parquet(*folders) if folders else changes.limit(0)
-            merged = rule.merge(stored, changes).withColumn(_PATCH, rule.section())
-            # Otherwise every task would write a small file into every section. Spark splits a large one.
-            self._write(table, merged.hint("rebalance", _PATCH), _PATCH)
-
-    def _write(self, table: str, rows: DataFrame, *partitions: str) -> None:
-        write_marked(rows, f"{self.root}/{table}/v{max(self.versions(table), default=0) + 1:06d}", *partitions)
+        """Write the table with `changes` applied as the next version."""
+        self.replace(table, rule.merge(self.read(table), changes), rule)
+
+    def _next_version(self, table: str) -> str:
+        return f"{self.root}/{table}/v{max(self.versions(table), default=0) + 1:06d}"
+
+    def _definition(self, path: str) -> tuple[str, Layout] | None:
+        """The columns and layout of a version that was arranged."""
+        note = json.loads(read_note(self.spark, f"{path}/{_LAYOUT_NOTE}") or "null")
+        return note and (note.pop("columns"), Layout(**note))
+
+    def _arranged_name(self, path: str) -> str | None:
+        """Spark knows buckets only from its catalog, which may end with the session, so a version is entered on use."""
+        if not (definition := self._definition(path)):
+            return None
+        digest = hashlib.sha256(f"{path} {definition}".encode()).hexdigest()
+        name = catalog.quoted("default", f"matchmart_{digest[:32]}")
+        catalog.attach(self.spark, name, path, *definition)
+        return name
+
+    def _add(self, rows: DataFrame, path: str) -> None:
+        if name := self._arranged_name(path):
+            marked_writer(rows.select(*self.spark.table(name).columns)).insertInto(name)
+        else:
+            marked_writer(rows).mode("append").parquet(path)
+
+
+@dataclass(frozen=True)
+class PublishedWarehouse(ParquetWarehouse):
+    """A Parquet warehouse whose tables plain SQL can read as `<namespace>.<table>`, as soon as each is written."""
+
+    namespace: str
+
+    def replace(self, table: str, rows: DataFrame, rule: UpsertRule | None = None) -> None:
+        """Write the next version, and publish it."""
+        super().replace(table, rows, rule)
+        self.publish(table)
+
+    def publish(self, table: str) -> None:
+        """Give the table's name to its present version, whatever had that name before and whatever its columns."""
+        name, path = catalog.quoted(self.namespace, table), self.location(table)
+        definition = self._definition(path) or (self.spark.read.parquet(path).schema.toDDL(), Layout())
+        catalog.create_namespace(self.spark, self.namespace, f"{self.root}/{self.namespace}.db")
+        catalog.release(self.spark, name)
+        catalog.attach(self.spark, name, path, *definition)
 
 
 Target = Warehouse | str | None

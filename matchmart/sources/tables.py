@@ -5,7 +5,7 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from matchmart.schemas import INPUT_TABLES, ddl
-from matchmart.sinks.folders import entry_names
+from matchmart.sinks.folders import entry_names, size_in_bytes
 from matchmart.sinks.warehouse import ParquetWarehouse
 
 Tables = Mapping[str, DataFrame]
@@ -16,12 +16,28 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether `read_table` would find this table."""
+    return bool(entry_names(spark, table_path(data_dir, name))) or ParquetWarehouse(spark, data_dir).exists(name)
+
+
+def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The size of the files that `read_table` would read."""
+    path, warehouse = table_path(data_dir, name), ParquetWarehouse(spark, data_dir)
+    in_warehouse = warehouse.exists(name) and not entry_names(spark, path)
+    return size_in_bytes(spark, warehouse.location(name) if in_warehouse else path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema. A Parquet warehouse that holds it does as a folder too."""
-    warehouse = ParquetWarehouse(spark, data_dir)
+    """Read one input table with its declared schema. A Parquet warehouse that holds it does as a folder too.
+
+    Either may be partitioned. The declared columns still come in their order, before any that a warehouse adds.
+    """
+    warehouse, declared = ParquetWarehouse(spark, data_dir), INPUT_TABLES.get(name, {})
     if warehouse.exists(name) and not entry_names(spark, table_path(data_dir, name)):
-        return warehouse.read(name)
-    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(table_path(data_dir, name))
+        rows = warehouse.read(name)
+        return rows.select(*dict.fromkeys([*declared, *rows.columns]))
+    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(table_path(data_dir, name)).select(*declared)
 
 
 class InputFolder(Tables):

@@ -1,5 +1,6 @@
 """Jobs that keep tables current as files arrive.
 
+Each is a streaming aggregate in Spark's state store, whose changes are published as Parquet tables.
 No row is ever too late, so there are no watermarks. Results do not depend on the order of
 arrival, on how rows are cut into batches, on repeated rows or on restarts.
 """

@@ -7,63 +7,57 @@ from pyspark.sql import functions as F
 
 from matchmart.functions.keys import appearance_key
 from matchmart.operators.selection import last_rows
-from matchmart.runtime import materialize, run_together
-from matchmart.schemas import RESPONSE
+from matchmart.runtime import run_together
 from matchmart.sources.game_api import history_rows, parse_histories
-from matchmart.streaming.documents import DocumentRows
-from matchmart.streaming.job import StreamJob
-from matchmart.streaming.tables import last_wins
+from matchmart.sources.responses import FETCH_ORDER, is_good
+from matchmart.streaming.job import StreamJob, cached
 
 _KEY = "appearance_key"
 _ACTUAL = ("player_id", "fixture_id", "minutes", "points", "goals_scored", "assists")
 _EXPECTED = ("xg", "npxg", "xa")
 
 
-def _keyed_scoring(histories: DataFrame, *carried: str) -> DataFrame:
-    rows = history_rows(histories, *carried).withColumn(_KEY, appearance_key())
-    return rows.where(F.col(_KEY).isNotNull()).select(_KEY, "url", "entry_no", *_ACTUAL, *carried)
+def _paired(entries: DataFrame, expected: DataFrame) -> DataFrame:
+    return last_rows(entries, [_KEY], ["url", "entry_no"]).join(expected, _KEY).drop("entry_no")
 
 
 class ActualVersusExpected(StreamJob):
     """Pairs each key's last staged appearance with its entry in the newest player documents.
 
-    Spark's stream-to-stream join cannot take back a row, but a newer document may drop an entry.
-    So both sides are stored, and each batch joins them again for the keys that it touched.
+    Spark's stream-to-stream join cannot take back a row, but a newer document may drop an entry. So the
+    state only settles what is newest on either side, and each batch joins the two again for the keys that it touched.
     """
 
     inputs = ("appearance_batches", "player_docs")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.expected = last_wins(spark, f"{folder}/expected", [_KEY], "row_id")
-        self.actual = DocumentRows(spark, f"{folder}/actual", parse_histories, _keyed_scoring, _KEY, "url")
-        self.combined = last_wins(spark, f"{folder}/combined", [_KEY], "batch_no")
+        self.expected, self.actual, self.combined = map(self.table, ("expected", "actual", "combined"))
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """Remember each key's last staged figures and each url's newest document. A row has a key or a url."""
+        staged = rows.dropna(subset=[_KEY]).select(_KEY, "row_id", *_EXPECTED)
+        documents = parse_histories(rows.where(is_good()).select("url", *FETCH_ORDER, "body")).drop("body")
+        return last_rows(staged.unionByName(documents, True), [_KEY, "url"], ["row_id", *FETCH_ORDER])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Store both sides of the batch, then rewrite the combined rows of its keys."""
-        staged = batch.where((F.col("source_table") == "appearance_batches") & F.col(_KEY).isNotNull())
-        newest = last_rows(staged.select(_KEY, "row_id", *_EXPECTED), [_KEY], ["row_id"])
-        responses = batch.where(F.col("source_table") == "player_docs").select(*RESPONSE)
+        """Store both sides of the batch, then rewrite the combined rows of its keys and of its documents' old ones."""
+        staged, urls = batch.dropna(subset=[_KEY]).select(_KEY, *_EXPECTED), batch.select("url").dropna()
+        entries = history_rows(batch).withColumn(_KEY, appearance_key()).dropna(subset=[_KEY])
+        entries = entries.select(_KEY, "url", "entry_no", *_ACTUAL)
         run_together(
             batch.sparkSession,
             [
-                partial(self.expected.upsert, newest.withColumn("batch_no", F.lit(batch_id)), batch_id),
-                partial(self.actual.replace, responses, batch_id),
+                partial(self.expected.replace, staged.select(_KEY), staged),
+                partial(self.actual.replace, urls, entries),
+                partial(self.combined.seed, _paired(entries, staged).limit(0)),
             ],
         )
-
-        touched = materialize(self._keys_touched_by(batch_id))
-        lookups = [partial(side.read_matching, touched) for side in (self.expected, self.actual)]
-        expected, entries = run_together(self.spark, lookups)
-        # A key whose entry has vanished is written with a null player, which withdraws its row.
-        combined = expected.join(last_rows(entries, [_KEY], ["url", "entry_no"]), _KEY, "left")
-        self.combined.upsert(combined.select(_KEY, *_ACTUAL, *_EXPECTED, F.lit(batch_id).alias("batch_no")), batch_id)
-
-    def _keys_touched_by(self, batch_id: int) -> DataFrame:
-        """The keys that the batch staged, and those in its documents or in the ones that they replace."""
-        documented = self.actual.rows.unmerged_matching(self.actual.newest.changes(batch_id).select("url"))
-        return documented.select(_KEY).union(self.expected.changes(batch_id).select(_KEY)).distinct()
+        outdated = self.combined.read().join(urls, "url", "left_semi")
+        with cached(staged.select(_KEY).union(entries.select(_KEY)).union(outdated.select(_KEY)).distinct()) as touched:
+            sides = (side.read().join(touched, _KEY, "left_semi") for side in (self.actual, self.expected))
+            self.combined.replace(touched, _paired(*sides))
 
     def result(self) -> DataFrame:
         """One row per key of which both sides have arrived."""
-        return self.combined.read().where(F.col("player_id").isNotNull()).drop("batch_no")
+        return self.combined.read().drop("url")

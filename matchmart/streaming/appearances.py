@@ -7,27 +7,11 @@ from pyspark.sql import functions as F
 
 from matchmart.plans.appearances import APPEARANCE_RULE, without_key
 from matchmart.runtime import run_together
-from matchmart.sinks.folders import entry_names
-from matchmart.sources.tables import read_table, table_path
+from matchmart.schemas import INPUT_TABLES
+from matchmart.sources.tables import has_table, read_table
 from matchmart.streaming.job import StreamJob
-from matchmart.streaming.tables import MergingTable
 
-
-def _merge(rows: DataFrame) -> DataFrame:
-    """The partial upsert, made independent of arrival by remembering where each half of a row came from.
-
-    Rows that were in the table from the start have null row ids, which come before all others.
-    """
-    ends = rows.groupBy(APPEARANCE_RULE.key).agg(
-        F.min(F.struct("first_row_id", *APPEARANCE_RULE.kept)).alias("first"),
-        F.max(F.struct("last_row_id", *APPEARANCE_RULE.updated)).alias("last"),
-    )
-    return ends.select(APPEARANCE_RULE.key, "first.*", "last.*")
-
-
-def _with_origin(rows: DataFrame) -> DataFrame:
-    row_id = F.col("row_id").cast("bigint")
-    return rows.select(*APPEARANCE_RULE.columns, row_id.alias("first_row_id"), row_id.alias("last_row_id"))
+_KEY = APPEARANCE_RULE.key
 
 
 class AppearanceUpsert(StreamJob):
@@ -40,28 +24,42 @@ class AppearanceUpsert(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, initial: DataFrame | None = None):
         super().__init__(spark, folder)
-        self.table = MergingTable(spark, f"{folder}/appearances", _merge)
-        self.rejected = MergingTable(spark, f"{folder}/rejected", lambda rows: rows.distinct())
+        self.appearances, self.initial, self.rejected = map(self.table, ("appearances", "initial", "rejected"))
         if initial is not None:
             self._start_as(initial)
 
     def _start_as(self, rows: DataFrame) -> None:
-        self.table.seed(_with_origin(rows.withColumn("row_id", F.lit(None))))
+        self.initial.seed(rows.select(_KEY, F.struct(*APPEARANCE_RULE.kept).alias("stored")))
+        self.appearances.seed(rows.select(*APPEARANCE_RULE.columns, F.lit(None).cast("bigint").alias("last_row_id")))
 
     def seed(self, data_dir: str) -> None:
         """Start as the folder's `appearance_store`, if it has one."""
-        if entry_names(self.spark, table_path(data_dir, "appearance_store")):
+        if has_table(self.spark, data_dir, "appearance_store"):
             self._start_as(read_table(self.spark, data_dir, "appearance_store"))
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """Remember the kept columns of each key's first row and the others of its last. A keyless row stands alone."""
+        return rows.groupBy(_KEY, F.when(F.col(_KEY).isNull(), F.col("row_id")).alias("keyless_row")).agg(
+            F.min_by(F.struct(*APPEARANCE_RULE.kept), "row_id").alias("first"),
+            F.max(F.struct("row_id", "batch_id", *APPEARANCE_RULE.updated)).alias("last"),
+        )
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Upsert the batch's keyed rows and audit the others."""
-        changes = _merge(_with_origin(batch.where(F.col(APPEARANCE_RULE.key).isNotNull())))
-        rejected = without_key(batch).drop("source_table")
+        """Store the keys that the batch touched, with the kept columns of any that the table started with."""
+        keyless = without_key(batch.select(_KEY, "first.*", "last.*")).select(*INPUT_TABLES["appearance_batches"])
+        self._start_as(keyless.limit(0))
+        keyed = batch.dropna(subset=[_KEY])
+        known = keyed.join(self.initial.read().join(keyed.select(_KEY), _KEY, "left_semi"), _KEY, "left")
+        merged = known.withColumn("first", F.coalesce("stored", "first")).select(_KEY, "first.*", "last.*")
+        changes = merged.select(*APPEARANCE_RULE.columns, F.col("row_id").alias("last_row_id"))
         run_together(
             batch.sparkSession,
-            [partial(self.table.upsert, changes, batch_id), partial(self.rejected.upsert, rejected, batch_id)],
+            [
+                partial(self.appearances.replace, keyed.select(_KEY), changes),
+                partial(self.rejected.replace, keyless.select("row_id"), keyless),
+            ],
         )
 
     def result(self) -> DataFrame:
         """The appearance table, with the id of the last staged row that each key received."""
-        return self.table.read().select(*APPEARANCE_RULE.columns, "last_row_id")
+        return self.appearances.read()

@@ -1,96 +1,72 @@
 """Tables that hold the rows of each url's newest document, kept current from a stream of responses."""
 
-from collections.abc import Callable
+from abc import abstractmethod
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchmart.operators.selection import last_rows
 from matchmart.plans.player_facts import player_gameweeks
 from matchmart.runtime import run_together
-from matchmart.sources.game_api import history_rows, parse_histories
-from matchmart.sources.reports import parse_reports, report_lines
-from matchmart.sources.responses import FETCH_ORDER, current, is_usable
-from matchmart.streaming.job import StreamJob, cached
-from matchmart.streaming.tables import MergingTable, Transform, last_wins
+from matchmart.sources.documents import PARSERS
+from matchmart.sources.game_api import history_rows
+from matchmart.sources.reports import report_lines
+from matchmart.sources.responses import FETCH_ORDER, is_good, is_usable
+from matchmart.streaming.job import StreamJob
 
 
-class DocumentRows:
+class DocumentIngest(StreamJob):
     """A newer response replaces all rows of its url; failed, older and repeated ones change nothing.
 
-    `parse` and `flatten` are a document kind's two reading steps from `matchmart.sources`. The
-    narrow table `newest` says which stored response of each url counts, so a document without
-    rows still displaces an older one. Rows can be looked up by any of `keys`.
+    The state holds each url's newest document as parsed, so one without rows still displaces an older one.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, parse: Transform, flatten: Callable[..., DataFrame], *keys: str
-    ):
-        self._parse = parse
-        self._flatten = flatten
-        self.newest = last_wins(spark, f"{folder}/newest", ["url"], *FETCH_ORDER, "batch_no")
-        self.rows = MergingTable(spark, f"{folder}/rows", self._still_current, looked_up_by=keys)
-        self.quarantine = last_wins(spark, f"{folder}/quarantine", ["fetch_id"], "batch_no")
-
-    def _still_current(self, rows: DataFrame, newest: DataFrame | None = None) -> DataFrame:
-        """Those of some stored rows that no newer response has replaced."""
-        newest = self.newest.read() if newest is None else newest
-        return rows.join(newest, ["url", "fetch_id", "batch_no"], "left_semi").select(*rows.columns)
-
-    def read_matching(self, keys: DataFrame) -> DataFrame:
-        """The current rows that match `keys`, without reading the rest of either table."""
-        stored = self.rows.unmerged_matching(keys)
-        return self._still_current(stored, self.newest.read_matching(stored.select("url")))
-
-    def replace(self, responses: DataFrame, batch_id: int) -> None:
-        """Store the newest document per url in a batch of responses, and quarantine it if it is unusable."""
-        kept = {"body": F.when(~is_usable(), F.col("body")), "batch_no": F.lit(batch_id)}
-        with cached(self._parse(current(responses)).withColumns(kept)) as documents:
-            # Rows go first: they become visible only once `newest` points to them.
-            self.rows.upsert(self._flatten(documents, "fetch_id", "batch_no"), batch_id)
-            versions = documents.select("url", *FETCH_ORDER, "batch_no")
-            unusable = documents.where(~is_usable()).select(*versions.columns, "verdict", "body")
-            run_together(
-                responses.sparkSession,
-                [partial(self.newest.upsert, versions, batch_id), partial(self.quarantine.upsert, unusable, batch_id)],
-            )
-
-    def read(self) -> DataFrame:
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.rows, self.quarantine = self.table("rows"), self.table("quarantine")
+
+    @abstractmethod
+    def flatten(self, documents: DataFrame) -> DataFrame:
+        """The table's rows for some parsed documents, each with its `url`."""
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """Parse each good response and remember the newest per url. Only an unusable one keeps its body."""
+        (log,) = self.inputs
+        parsed = PARSERS[log](rows.where(is_good()).select("url", *FETCH_ORDER, "body"))
+        return last_rows(parsed.withColumn("body", F.when(~is_usable(), F.col("body"))), ["url"], FETCH_ORDER)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Replace the rows of the urls in the batch, and quarantine their newest document if it is unusable."""
+        unusable = batch.where(~is_usable()).select("url", *FETCH_ORDER, "verdict", "body")
+        run_together(
+            batch.sparkSession,
+            [
+                partial(self.rows.replace, batch.select("url"), self.flatten(batch)),
+                partial(self.quarantine.replace, unusable.select("fetch_id"), unusable),
+            ],
+        )
+
+    def result(self) -> DataFrame:
         """The rows of every url's newest document."""
-        return self.rows.read().drop("batch_no")
+        return self.rows.read()
 
 
-class ReportIngest(StreamJob):
+class ReportIngest(DocumentIngest):
     """Parses match reports as they arrive and keeps the newest version of each one's player lines."""
 
     inputs = ("report_pages",)
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.documents = DocumentRows(spark, folder, parse_reports, report_lines)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Replace the lines of the reports in the batch."""
-        self.documents.replace(batch, batch_id)
-
-    def result(self) -> DataFrame:
+    def flatten(self, documents: DataFrame) -> DataFrame:
         """The player lines, each with the `fetch_id` that it came from."""
-        return self.documents.read()
+        return report_lines(documents, "fetch_id")
 
 
-class HistoryIngest(StreamJob):
-    """Keeps the scoring history current player by player, instead of replacing the whole table."""
+class HistoryIngest(DocumentIngest):
+    """Keeps the scoring history current player by player, instead of parsing every document again."""
 
     inputs = ("player_docs",)
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.documents = DocumentRows(spark, folder, parse_histories, history_rows)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Replace the history of the players in the batch."""
-        self.documents.replace(batch, batch_id)
-
-    def result(self) -> DataFrame:
+    def flatten(self, documents: DataFrame) -> DataFrame:
         """The scoring rows, each with the document and `fetch_id` that it came from."""
-        return player_gameweeks(self.documents.read(), "url", "entry_no", "fetch_id")
+        return player_gameweeks(history_rows(documents, "fetch_id"), "url", "entry_no", "fetch_id")

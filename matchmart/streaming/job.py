@@ -11,16 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from matchmart.operators.reshape import stack
+from matchmart.operators.skew import as_lookup
 from matchmart.runtime import run_together, session_settings
 from matchmart.schemas import INPUT_TABLES, ddl
-from matchmart.sinks.folders import entry_names, size_in_bytes
-from matchmart.sources.tables import read_table, table_path
+from matchmart.sinks.folders import entry_names
+from matchmart.sinks.warehouse import ParquetWarehouse
+from matchmart.sources.tables import read_table, table_bytes, table_path
+from matchmart.streaming.tables import ResultTable
 
 FILES_PER_BATCH = 10_000
 INPUT_BYTES_PER_PARTITION = 16 * 2**20
 
-# Otherwise a cached batch is written as one file per shuffle partition, however small it is.
-_SHARED_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_SETTINGS = {
+    # No row is too late, so no key is ever forgotten. The state is kept on disk, and only its changes are saved.
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise cached rows are written as one file per shuffle partition, however few they are.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 # A stream runs its first batch at once. With this interval it then waits, and can be stopped between batches.
 _NEVER_AGAIN = "100000 days"
 _POLL_SECONDS = 0.05
@@ -36,26 +46,36 @@ class Feed(NamedTuple):
 class StreamJob(ABC):
     """Applies Parquet files from `<inbox>/<input table>.parquet/` to tables in `folder`, batch by batch.
 
-    Progress is saved in `folder` too, so a job that is started again resumes where it stopped.
+    That is a Parquet warehouse. Progress and state are saved there too, so a job that is started again resumes
+    where it stopped.
     """
 
     inputs: ClassVar[tuple[str, ...]]
-    settings: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
+    def table(self, name: str) -> ResultTable:
+        """One of the job's tables."""
+        return ResultTable(ParquetWarehouse(self.spark, self.folder), name)
+
     def seed(self, data_dir: str) -> None:
         """Store whatever in `data_dir` the job's tables start with. Doing it again changes nothing."""
 
+    @abstractmethod
     def prepare(self, rows: DataFrame) -> DataFrame:
-        """Streaming steps between the inputs, stacked and labelled in `source_table`, and `apply`."""
-        return rows
+        """The streaming aggregate of the inputs, stacked and labelled in `source_table`, that is the job's state."""
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the job's tables up to date with one batch. Repeating a batch must change nothing."""
+        """Update the tables from the new state of the keys that a batch touched. Repeating it must change nothing."""
+
+    def _run(self, batch: DataFrame, batch_id: int) -> None:
+        # Spark saves its state as a batch is consumed, so that must happen once and in full. It cannot
+        # cache a batch that still claims the sort order of its aggregate, which `as_lookup` hides.
+        with cached(as_lookup(batch)) as changed:
+            self.apply(changed, batch_id)
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -74,17 +94,18 @@ class StreamJob(ABC):
             return reader.schema(ddl(INPUT_TABLES[name])).parquet(path)
 
         rows = self.prepare(stack({name: stream(name) for name in self.inputs}, "source_table"))
-        writer = rows.writeStream.outputMode("update").foreachBatch(self.apply)
+        writer = rows.writeStream.outputMode("update").foreachBatch(self._run)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        with session_settings(self.spark, {**_SHARED_SETTINGS, **self.settings}):
+        with session_settings(self.spark, _SETTINGS):
             return writer.option("checkpointLocation", f"{self.folder}/progress").start()
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for several writes of one batch. Spark recomputes any part that an executor loses."""
+    """Compute rows now for several writes, which then know their size. Spark recomputes what an executor loses."""
     try:
-        yield rows.persist()
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()
 
@@ -123,6 +144,6 @@ def _feed(job: StreamJob, data_dir: str, name: str, batches: int) -> Feed:
 
 def _partitions_for(job: StreamJob, data_dir: str) -> int:
     """As many shuffle partitions as the input can fill, since Spark never merges those that hold state."""
-    size = sum(size_in_bytes(job.spark, table_path(data_dir, name)) for name in job.inputs)
+    size = sum(table_bytes(job.spark, data_dir, name) for name in job.inputs)
     needed = max(size // INPUT_BYTES_PER_PARTITION, job.spark.sparkContext.defaultParallelism)
     return min(needed, int(job.spark.conf.get("spark.sql.shuffle.partitions")))

@@ -1,59 +1,59 @@
 """A feed of price changes, kept current from a stream of API snapshots."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.operators.ordered import OrderedGroups
+from matchmart.operators.reshape import with_costly_column
+from matchmart.operators.skew import as_lookup
 from matchmart.plans.player_versions import sightings
 from matchmart.sources.game_api import parse_snapshots
-from matchmart.sources.responses import FETCH_ORDER, good_responses
+from matchmart.sources.responses import FETCH_ORDER, is_good
 from matchmart.streaming.job import StreamJob
-from matchmart.streaming.tables import MergingTable, last_wins
 
-_QUOTE = ["player_id", *FETCH_ORDER]
+_PERIOD = ["player_id", "week"]
 
 
-def _first_arrivals(quotes: DataFrame) -> DataFrame:
-    return quotes.groupBy(*_QUOTE, "price").agg(F.min("batch_no").alias("batch_no"))
+def _unlike_neighbour(field: str, step: int) -> Column:
+    """Those of the `quotes` whose `field` is not that of the quote `step` places on."""
+    return F.filter("quotes", lambda quote, at: ~quote[field].eqNullSafe(F.get("quotes", at + step)[field]))
 
 
 class PriceChanges(StreamJob):
     """Records each price that differs from the player's previous one, in the order of fetching.
 
-    Every quoted price is kept, because a late snapshot can land between any two. It then adds
-    its own change and corrects or withdraws that of the snapshot after it.
+    The state holds every quoted price, because a late snapshot can land between any two. It does so by player
+    and week, so that no entry grows with the season. Each week's first price and its changes go to the table
+    `steps`, from which the changes across weeks follow.
     """
 
     inputs = ("snapshot_docs",)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.quotes = MergingTable(spark, f"{folder}/quotes", _first_arrivals, looked_up_by=["player_id"])
-        self.changes = last_wins(spark, f"{folder}/price_changes", ["player_id", "fetch_id"], "batch_no")
+        self.steps, self.changes = self.table("steps"), self.table("price_changes")
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """Remember the distinct `quotes` of each player and week, in order."""
+        priced = sightings(parse_snapshots(rows.where(is_good()))).where(F.col("price").isNotNull())
+        weeks = priced.withColumn("week", F.trunc(F.col("fetched_at").cast("date"), "week")).groupBy(*_PERIOD)
+        return weeks.agg(F.sort_array(F.collect_set(F.struct(*FETCH_ORDER, "entry_no", "price"))).alias("quotes"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the batch's prices, then rework the steps that lead to or from a new one."""
-        priced = sightings(parse_snapshots(good_responses(batch))).where(F.col("price").isNotNull())
-        quoted = priced.groupBy(*_QUOTE).agg(F.max_by("price", "entry_no").alias("price"))
-        self.quotes.upsert(quoted.withColumn("batch_no", F.lit(batch_id)), batch_id)
-
-        is_new = F.col("batch_no") == batch_id
-        stored = self.quotes.unmerged_matching(self.quotes.changes(batch_id).select("player_id"))
-        timelines = OrderedGroups.of(_first_arrivals(stored), ["player_id"], FETCH_ORDER, sized_by=stored)
-        quote = F.struct("price", "batch_no")
-        steps = timelines.look_back(1, lambda window: {"before": F.lag(quote).over(window)}).rows
-        adds_change = is_new & (F.col("price") != F.col("before.price"))
-        follows_late_quote = ~is_new & (F.col("before.batch_no") == batch_id)
-        reworked = steps.where(adds_change | follows_late_quote).select(
-            "player_id",
-            "fetch_id",
-            F.col("fetched_at").alias("changed_at"),
-            F.col("before.price").alias("old_price"),
-            F.col("price").alias("new_price"),
-            F.lit(batch_id).alias("batch_no"),
+        """Store the steps of the touched weeks, then rework the changes of their players."""
+        last_entries = with_costly_column(batch, "quotes", _unlike_neighbour("fetch_id", 1))
+        moves = last_entries.select(*_PERIOD, F.inline(_unlike_neighbour("price", -1))).drop("entry_no")
+        self.steps.replace(batch.select(*_PERIOD), moves)
+
+        players = batch.select("player_id").distinct()
+        steps = self.steps.read().join(as_lookup(players), "player_id", "left_semi")
+        timelines = OrderedGroups.of(steps, ["player_id"], FETCH_ORDER)
+        compared = timelines.look_back(1, lambda window: {"old_price": F.lag("price").over(window)}).rows
+        changed = compared.where(F.col("price") != F.col("old_price")).select(
+            "player_id", "fetch_id", "fetched_at", "old_price", "price"
         )
-        self.changes.upsert(reworked, batch_id)
+        self.changes.replace(players, changed.withColumnsRenamed({"fetched_at": "changed_at", "price": "new_price"}))
 
     def result(self) -> DataFrame:
-        """The price changes. A withdrawn one is stored with equal prices and left out here."""
-        return self.changes.read().where(F.col("old_price") != F.col("new_price")).drop("batch_no")
+        """The price changes."""
+        return self.changes.read()

@@ -1,120 +1,33 @@
-"""Keyed Parquet tables to which a batch writes only its changes, and of which it reads only its keys' clusters."""
+"""The tables in which streaming jobs publish their results. What a job must remember is in Spark's state store."""
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
-from itertools import islice
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from matchmart.operators.selection import last_rows
 from matchmart.operators.skew import as_lookup
-from matchmart.sinks.folders import numbered_folders
 from matchmart.sinks.warehouse import ParquetWarehouse
 
-COMPACT_EVERY = 16
-CLUSTERS = 16_384
-IDS_PER_CLUSTER = 256
 
-Transform = Callable[[DataFrame], DataFrame]
+@dataclass(frozen=True)
+class ResultTable:
+    """A warehouse table of which every batch that changes it writes one whole new version."""
 
-
-def _cluster(key: str) -> Column:
-    """Neighbouring ids tend to arrive together, so they share a cluster, also where they begin a key or end a url."""
-    number = F.regexp_extract(F.col(key).cast("string"), r"(\d++)(?:_|\D*+$)", 1).try_cast("bigint")
-    return F.pmod(F.coalesce(F.floor(number / IDS_PER_CLUSTER), F.xxhash64(key)), F.lit(CLUSTERS)).cast("int")
-
-
-class MergingTable:
-    """A table stored as a base and the changes of each batch since, which `merge` resolves on reading.
-
-    `changes-<n>` holds the rows of batch `n`, and `base-<n>` the merged table before that batch.
-    A new base is written every `compact_every` batches. Unfinished folders are ignored, and
-    superseded ones are never deleted here.
-
-    Files are sorted by the cluster of each column that rows are `looked_up_by`. A lookup passes its
-    keys' clusters to the Parquet reader, which skips the row groups and pages of all others.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        merge: Transform,
-        compact_every: int = COMPACT_EVERY,
-        looked_up_by: Sequence[str] = (),
-    ):
-        self._layers = ParquetWarehouse(spark, path)
-        self._merge = merge
-        self._compact_every = compact_every
-        self._clusters = {f"{key}_cluster": key for key in looked_up_by}
-        self._schema = None
-
-    def seed(self, rows: DataFrame) -> None:
-        """Set the content that the first batch finds. Once that is stored, this does nothing."""
-        self._write_once(rows, "base-0")
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch's rows. A batch that is replayed after a restart is stored only once."""
-        if batch_id and batch_id % self._compact_every == 0:
-            self._write_once(self.read(), f"base-{batch_id}")
-        self._write_once(rows, f"changes-{batch_id}")
-
-    def holds(self, batch_id: int) -> bool:
-        """Whether the batch is stored already."""
-        return self._layers.exists(f"changes-{batch_id}")
+    warehouse: ParquetWarehouse
+    name: str
 
     def read(self) -> DataFrame:
-        """The table's present rows."""
-        return self._merge(self.unmerged())
+        """The table as the last finished write left it."""
+        return self.warehouse.read(self.name)
 
-    def read_matching(self, keys: DataFrame) -> DataFrame:
-        """The present rows that match a row of `keys`. No other rows are merged."""
-        return self._merge(self.unmerged_matching(keys))
-
-    def unmerged_matching(self, keys: DataFrame) -> DataFrame:
-        """The stored rows, superseded ones included, that match `keys`: a table of one `looked_up_by` column."""
-        (key,) = keys.columns
-        clusters = ", ".join(map(str, keys.agg(F.collect_set(_cluster(key))).first()[0])) or "NULL"
-        nearby = self._stored().where(f"`{key}_cluster` IN ({clusters})").drop(*self._clusters)
-        return nearby.join(as_lookup(keys.distinct()), key, "left_semi")
-
-    def changes(self, batch_id: int) -> DataFrame:
-        """The rows that one batch stored."""
-        return self._scan(self._layers.locations(f"changes-{batch_id}")).drop(*self._clusters)
-
-    def unmerged(self) -> DataFrame:
-        """The stored rows, with those that have been superseded since the last base."""
-        return self._stored().drop(*self._clusters)
-
-    def _stored(self) -> DataFrame:
-        base = dict(islice(self._finished("base-"), 1))
-        changes = dict(self._finished("changes-", since=max(base, default=0)))
-        if not base and not changes:
-            raise FileNotFoundError(f"no batch has reached {self._layers.root} yet")
-        return self._scan([*base.values(), *changes.values()])
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        reader = self._layers.spark.read
-        return (reader.schema(self._schema) if self._schema else reader).parquet(*folders)
-
-    def _finished(self, prefix: str, since: int = 0) -> Iterator[tuple[int, str]]:
-        """The number and folder of each finished layer of one kind, newest first."""
-        for number in numbered_folders(self._layers.spark, self._layers.root, prefix):
-            if number >= since:
-                yield from ((number, location) for location in self._layers.locations(f"{prefix}{number}"))
-
-    def _write_once(self, rows: DataFrame, layer: str) -> None:
-        if self._clusters:
-            clustered = rows.withColumns({name: _cluster(key) for name, key in self._clusters.items()})
-            if layer.startswith("base-"):
-                clustered = clustered.repartitionByRange(*self._clusters, F.xxhash64(*rows.columns))
-            rows = clustered.sortWithinPartitions(*self._clusters)
-        self._schema = rows.schema
-        if not self._layers.exists(layer):
-            self._layers.replace(layer, rows)
-
-
-def last_wins(spark: SparkSession, path: str, keys: Sequence[str], *order: str) -> MergingTable:
-    """A table with one row per key: the one that comes last in `order`. It can be looked up by its first key."""
-    return MergingTable(spark, path, partial(last_rows, keys=keys, order=order), looked_up_by=keys[:1])
+    def seed(self, rows: DataFrame) -> None:
+        """Make `rows` the table, unless there is one."""
+        if not self.warehouse.exists(self.name):
+            self.warehouse.replace(self.name, rows)
+
+    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Put `rows` in place of all that match `keys`. Doing so again after a restart changes nothing."""
+        if not self.warehouse.exists(self.name):
+            self.warehouse.replace(self.name, rows)
+        elif not keys.isEmpty():
+            others = self.read().join(as_lookup(keys), keys.columns, "left_anti")
+            self.warehouse.replace(self.name, rows.unionByName(others))

@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from matchmart.functions.aggregates import total
 from matchmart.streaming.job import StreamJob
-from matchmart.streaming.tables import last_wins
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
 _SUMS = ("points", "goals", "assists", "xg", "xa")
 
 
@@ -16,16 +14,9 @@ class WeeklyTeamTotals(StreamJob):
 
     inputs = ("player_archive",)
 
-    # A copy may come at any time, so the key of every fact is remembered: on disk, not on the heap.
-    settings = {
-        f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-    }
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.totals = last_wins(spark, f"{folder}/weekly_totals", ["team_id", "week_start"], "batch_no")
+        self.totals = self.table("weekly_totals")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         """Drop copies and add up; each batch then holds the new totals of the weeks that it touched."""
@@ -38,11 +29,8 @@ class WeeklyTeamTotals(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Overwrite the totals of the touched weeks."""
-        if self.totals.holds(batch_id):
-            # Spark saves its state only as a batch is consumed, so a replayed one must still be run.
-            batch.write.format("noop").mode("append").save()
-        self.totals.upsert(batch.withColumn("batch_no", F.lit(batch_id)), batch_id)
+        self.totals.replace(batch.select("team_id", "week_start"), batch)
 
     def result(self) -> DataFrame:
         """The totals per team and week."""
-        return self.totals.read().drop("batch_no")
+        return self.totals.read()

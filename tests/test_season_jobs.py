@@ -3,7 +3,9 @@
 from datetime import date
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from matchmart.analytics.queries import league_table
 from matchmart.jobs import archiving, inbox
@@ -14,7 +16,7 @@ from matchmart.plans.queries import link_fixtures
 from matchmart.settings import LAST_SAVED_DAY
 from matchmart.sinks.csv_folders import read_csv
 from matchmart.sinks.warehouse import ParquetWarehouse
-from tests.building import REPORTS, entry, handed_in, history, line, player_url, report_page, response, workbook
+from tests.building import REPORTS, entry, handed_in, history, line, player_url, report_page, response, table, workbook
 from tests.comparing import rows_of
 from tests.season import HARBOUR, HILLSIDE, OPENER, RETURN_MATCH, season_tables
 
@@ -106,6 +108,16 @@ def test_a_later_run_picks_up_new_documents_once(run_on, warehouse):
     assert rows_of(again) == [(*row[:3], 0, 0) for row in runs[9:]]
 
 
+def test_taking_in_documents_reads_no_stored_body_that_the_refresh_does_not_need(spark, run_on, warehouse):
+    # Bodies of the wrong type, made up for the test: reading them as text would fail.
+    stored = table(spark, "schedule_pages", [response(50, "old", None)])
+    warehouse.replace("schedule_pages", stored)
+    unreadable = stored.withColumn("body", F.array(F.lit(1))).toArrow()
+    pq.write_table(unreadable, f"{warehouse.location('schedule_pages')}/unreadable.parquet")
+    changes = run_on(partial(take_in_documents, target=warehouse, run_date=LAST_SAVED_DAY), **season_tables())
+    assert (LAST_SAVED_DAY, "schedule_pages", 3, 1, 0) in rows_of(changes)
+
+
 def disputed_season() -> dict[str, list[dict]]:
     """The return match was moved to gameweek 6 in the game, and some entries are wrong or incomplete."""
     later = "2022-08-13T15:00:00Z"

@@ -4,6 +4,7 @@ import shutil
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -113,24 +114,31 @@ def test_appended_rows_join_the_stored_ones(spark, warehouse):
     assert rows_of(warehouse.read("log")) == [(0,), (1,), (1,), (2,), (5,)]
 
 
-def test_an_upsert_reads_and_writes_only_the_sections_that_it_touches(spark, parquet):
+def test_an_append_does_not_take_over_the_files_that_a_killed_one_staged(spark, parquet):
+    parquet.replace("log", spark.range(2))
+    staged = Path(parquet.location("log"), "_temporary/0/task_202208050000000000000000000_0001_m_000000")
+    spark.range(2, 4).write.parquet(str(staged))
+    parquet.append("log", spark.range(2, 4))
+    assert rows_of(parquet.read("log")) == [(0,), (1,), (2,), (3,)]
+
+
+def test_each_upsert_leaves_one_whole_version_that_any_parquet_reader_can_open(spark, parquet):
     parquet.replace("target", spark.createDataFrame([(f"k{n}", "old", 0.0) for n in (1, 2, 1002)], SCHEMA), RULE)
-    (untouched,) = Path(parquet.root, "target/v000001/section=1").glob("*.parquet")
-    content = untouched.read_bytes()
-    untouched.write_bytes(b"unreadable for the time of the upserts, made up for the test")
     for key in ("k2", "k3"):
         parquet.upsert("target", spark.createDataFrame([(key, "new", 1.0)], SCHEMA), RULE)
-    untouched.write_bytes(content)
-    folders = sorted(folder.removeprefix(f"{parquet.root}/target/") for folder in parquet.locations("target"))
-    assert folders == ["v000001/section=1", "v000002/patch=2", "v000003/patch=3"]
     stored = [("k1", "old", 0.0), ("k1002", "old", 0.0), ("k2", "old", 1.0), ("k3", "new", 1.0)]
+    assert rows_of(parquet.read("target")) == rows_of(pq.read_table(parquet.location("target"))) == stored
+
+    finished = Path(parquet.root, "target/v000003")
+    shutil.copytree(finished.with_name("v000002"), finished.with_name("v000004"), ignore=lambda *_: ["_SUCCESS"])
     assert rows_of(parquet.read("target")) == stored
 
-    parquet.upsert("target", spark.createDataFrame([("k1", "", 5.0), ("k2", "", 5.0)], SCHEMA), RULE)
-    finished = Path(parquet.root, "target/v000004")
-    assert parquet.read("target").where("figure = 5").count() == 2
-    shutil.copytree(finished.with_name("v000002"), finished.with_name("v000005"), ignore=lambda *_: ["_SUCCESS"])
-    assert parquet.read("target").where("figure = 5").count() == 2
+
+def test_a_snapshot_outlasts_a_replace(spark, warehouse):
+    warehouse.replace("target", spark.range(3))
+    before = warehouse.snapshot("target")
+    warehouse.replace("target", spark.range(1))
+    assert before.count() == 3
 
 
 def test_a_version_without_its_marker_is_not_read(spark, parquet):

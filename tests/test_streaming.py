@@ -1,23 +1,23 @@
 """Streaming jobs, fed delivery by delivery with late, repeated and corrected rows."""
 
+import random
 import uuid
 from datetime import date, datetime
 from functools import partial
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from matchmart.operators.reshape import stack
-from matchmart.operators.selection import last_rows
-from matchmart.runtime import session_settings
+from matchmart.sinks.warehouse import ParquetWarehouse
 from matchmart.streaming.actual_vs_expected import ActualVersusExpected
 from matchmart.streaming.appearances import AppearanceUpsert
 from matchmart.streaming.documents import HistoryIngest, ReportIngest
 from matchmart.streaming.job import replay
 from matchmart.streaming.prices import PriceChanges
 from matchmart.streaming.service import follow_inbox
-from matchmart.streaming.tables import COMPACT_EVERY, MergingTable, last_wins
+from matchmart.streaming.tables import ResultTable
 from matchmart.streaming.weekly_totals import WeeklyTeamTotals
 from tests.building import (
     arrow_table,
@@ -64,14 +64,17 @@ def deliver(spark, tmp_path):
     return run
 
 
-def test_a_table_ignores_replays_and_unfinished_folders_and_compacts(spark, tmp_path):
-    stored = MergingTable(spark, str(tmp_path), partial(last_rows, keys=["key"], order=["turn"]), compact_every=2)
-    (tmp_path / "changes-2/v000001").mkdir(parents=True)
-    (tmp_path / "changes-2/v000001/part-0.parquet").write_bytes(b"half a file, made up for the test")
+def test_a_table_ignores_replays_and_unfinished_folders(spark, tmp_path):
+    stored = ResultTable(ParquetWarehouse(spark, str(tmp_path)), "result")
+    (tmp_path / "result/v000002").mkdir(parents=True)
+    (tmp_path / "result/v000002/part-0.parquet").write_bytes(b"half a file, made up for the test")
     for batch_id in (0, 1, 1, 2):
-        stored.upsert(spark.createDataFrame([("a", batch_id), (str(batch_id), 0)], "key string, turn int"), batch_id)
+        rows = spark.createDataFrame([("a", batch_id), (str(batch_id), 0)], "key string, turn int")
+        stored.replace(rows.select("key"), rows)
         assert rows_of(stored.read()) == [*((str(number), 0) for number in range(batch_id + 1)), ("a", batch_id)]
-    assert stored.unmerged().count() == 5
+    versions = stored.warehouse.versions("result")
+    stored.replace(rows.select("key").limit(0), rows.limit(0))
+    assert stored.warehouse.versions("result") == versions
 
 
 def test_a_late_row_can_set_the_kept_columns_but_not_the_figures(spark, deliver):
@@ -101,7 +104,7 @@ def test_only_a_newer_good_response_replaces_a_report(deliver):
     job = deliver(ReportIngest, report_pages=third)
     lines = rows_of(job.result(), "url", "player", "fetch_id")
     assert lines == [("kept", "Ann", 0), ("kept", "Bo", 0), ("shorter", "Cy", 4)]
-    assert rows_of(job.documents.quarantine.read(), "url", "verdict") == [("broken", "missing_table")]
+    assert rows_of(job.quarantine.read(), "url", "verdict") == [("broken", "missing_table")]
 
 
 def test_entries_vanish_with_the_document_that_had_them(deliver):
@@ -178,25 +181,24 @@ def test_the_live_appearance_table_starts_as_the_store(spark, tmp_path):
     assert rows_of(result, "appearance_key", "last_row_id") == [("new", 1), ("old", None)]
 
 
-def test_a_lookup_reads_only_the_stored_rows_near_its_keys(spark, tmp_path):
-    stored = last_wins(spark, str(tmp_path), ["key"], "turn")
-    stored.seed(spark.range(1_000_000).selectExpr("(id * 7 % 1000000) || '_1_7' AS key", "0 AS turn"))
-    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        found = stored.read_matching(spark.sql("VALUES ('5_1_7'), ('900000_1_7') AS keys (key)"))
-        assert sorted(found.collect()) == [("5_1_7", 0), ("900000_1_7", 0)]
-    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert 2 <= scan.metrics().apply("numOutputRows").value() < 100_000
-
-
-def test_an_entry_is_withdrawn_also_in_a_batch_that_compacts(spark, tmp_path):
-    job = ActualVersusExpected(spark, str(tmp_path))
-
-    def apply(batch_id: int, gameweeks: list[int], keys: list[str]) -> list[tuple]:
-        document = response(batch_id, "p", history(*(entry(1, gw) for gw in gameweeks)))
-        batch = {"player_docs": [document], "appearance_batches": [staged(*row) for row in enumerate(keys)]}
-        job.apply(stack({name: table(spark, name, rows) for name, rows in batch.items()}, "source_table"), batch_id)
-        return rows_of(job.result(), "appearance_key")
-
-    assert apply(COMPACT_EVERY - 1, [1, 2], ["1_1_7", "1_2_7"]) == [("1_1_7",), ("1_2_7",)]
-    assert apply(COMPACT_EVERY, [2], []) == [("1_2_7",)]
-    assert (tmp_path / f"actual/rows/base-{COMPACT_EVERY}").exists()
+def test_a_batch_touches_only_the_state_of_its_own_keys(spark, deliver, tmp_path):
+    job = deliver(AppearanceUpsert, appearance_batches=[staged(n, f"{n}_1_7") for n in range(5000)])
+    resent = arrow_table("appearance_batches", [staged(n, f"{n % 2}_1_7") for n in range(5000, 9000)])
+    pq.write_table(resent, tmp_path / "inbox/appearance_batches.parquet/resent.parquet")
+    run = job.start(str(tmp_path / "inbox"))
+    run.awaitTermination()
+    assert [state.numRowsUpdated for state in run.lastProgress.stateOperators] == [2]
+    assert rows_of(job.result(), "last_row_id") == [(n,) for n in (*range(2, 5000), 8998, 8999)]
+
+
+def test_prices_in_any_order_of_arrival_equal_a_plain_walk(deliver):
+    dice = random.Random(3)
+    prices = {day: [dice.choice([50, 50, 51, None]) for _ in range(5)] for day in range(40)}
+    arrivals = dice.sample(list(prices), len(prices))
+    for days in (arrivals[:15], arrivals[10:30], arrivals[25:]):
+        quoted = {day: [element(player, now_cost=cost) for player, cost in enumerate(prices[day])] for day in days}
+        documents = [response(day, "s", snapshot(*quoted[day]), day // 2) for day in days]
+        job = deliver(PriceChanges, snapshot_docs=documents)
+    timelines = [[(day, costs[player]) for day, costs in prices.items() if costs[player]] for player in range(5)]
+    steps = [(player, day, old, new) for player, own in enumerate(timelines) for (_, old), (day, new) in pairwise(own)]
+    assert rows_of(job.result().drop("changed_at")) == [step for step in steps if step[2] != step[3]]
