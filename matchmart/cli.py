@@ -18,10 +18,12 @@ from matchmart.jobs import (
     api_tables,
     appearances,
     archiving,
+    compaction,
     importing,
     inbox,
     intake,
     mending,
+    publishing,
     refresh,
     staged,
     star_schema,
@@ -38,9 +40,10 @@ from matchmart.steps import joining, reading, storing
 from matchmart.streaming import queries as streaming
 from matchmart.streaming import service
 
-_JOB_MODULES = (star_schema, refresh, intake, appearances, api_tables, staged, inbox, mending, archiving, importing)
+_LOAD_MODULES = (star_schema, refresh, publishing, intake, appearances, api_tables, staged)
+_UPKEEP_MODULES = (inbox, mending, archiving, importing, compaction)
 _QUERY_MODULES = (sources, plans, quality, analytics, models, streaming, service, reading, joining, storing)
-_MODULES = (*_JOB_MODULES, *_QUERY_MODULES)
+_MODULES = (*_LOAD_MODULES, *_UPKEEP_MODULES, *_QUERY_MODULES)
 
 
 def _json_file(path: str) -> dict[str, str]:

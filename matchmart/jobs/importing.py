@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.functions.parsing import to_integer, utc_wall_clock
+from matchmart.jobs.audit import write_audit
+from matchmart.jobs.intake import store_new_responses
+from matchmart.operators.membership import split_by_membership
 from matchmart.operators.reshape import stack
-from matchmart.runtime import run_together
+from matchmart.runtime import materialize_as_table, run_together
 from matchmart.schemas import INPUT_TABLES, ddl
-from matchmart.sinks.folders import entry_names
+from matchmart.sinks.folders import entry_names, marked_writer
+from matchmart.sinks.warehouse import ParquetWarehouse, Target, Warehouse, open_warehouse
 from matchmart.sources import mapping_files
-from matchmart.sources.responses import LOGS, unseen_responses
+from matchmart.sources.charsets import decode_documents
+from matchmart.sources.reports import parse_reports, report_lines
+from matchmart.sources.responses import HTML_LOGS, LOGS, is_usable, unseen_responses
 from matchmart.sources.tables import read_table, table_path
 
 
@@ -28,11 +34,48 @@ def _responses(files: DataFrame) -> DataFrame:
         F.url_decode("name").alias("url"),
         utc_wall_clock(F.col("modificationTime")).alias("fetched_at"),
         F.lit(200).alias("status"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
+        "content",
         F.col("parent").alias("competition"),
     )
 
 
+def _decoded(saved: DataFrame, log: str, findings: Warehouse) -> DataFrame:
+    """Saved responses as text. Those that may have lost characters are added to the table `misread_<log>`."""
+    decoded, audit = materialize_as_table(decode_documents(saved, log in HTML_LOGS)), f"misread_{log}"
+    misread = decoded.where(~is_usable()).select("url", "fetch_id", "charset", "verdict")
+    if findings.exists(audit):
+        misread = misread.union(findings.read(audit))
+    write_audit(findings, audit, misread.distinct())
+    return decoded
+
+
+def import_reports(saved: DataFrame, target: Target = None) -> DataFrame:
+    """Add match reports to the warehouse's `report_pages`, each decoded by its own character set.
+
+    `saved` is a request log with bytes as `content` in place of `body`. A `fetch_id` is stored only once,
+    however often it is imported. Pages with an unknown character set or undecodable bytes are stored as well
+    as they can be read, and listed in `misread_report_pages`. Returns each page's `charset` and, from the stored
+    log, its `players`: the home side's first, and none for an unusable page.
+    """
+    warehouse, log = open_warehouse(saved.sparkSession, target), "report_pages"
+    decoded = _decoded(saved.select("fetch_id", "url", "fetched_at", "status", "content"), log, warehouse)
+    store_new_responses(warehouse, log, decoded)
+    pages = decoded.select("fetch_id", "url", "charset").distinct()
+    likely, _ = split_by_membership(warehouse.read(log), pages, "fetch_id")
+    lines = report_lines(parse_reports(likely), "fetch_id")
+    in_order = F.sort_array(F.collect_list(F.struct(F.col("side") == "away", "row_no", "player")))
+    named = pages.join(lines.groupBy("fetch_id").agg(in_order["player"].alias("players")), "fetch_id", "left")
+    return named.withColumn("players", F.coalesce("players", F.array()))
+
+
+def import_saved_pages(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
+    """Add the match reports saved as files below `data_dir` to the warehouse's log, each in its own character set.
+
+    Files are named by their percent-encoded url. Returns each page's character set and players.
+    """
+    return import_reports(_responses(_files(spark, data_dir)), target)
+
+
 def _handed_in(files: DataFrame) -> DataFrame:
     modified_at = utc_wall_clock(F.col("modificationTime")).alias("modified_at")
     return files.select(F.col("path").alias("file_path"), modified_at, F.col("content").alias("file_bytes"))
@@ -44,13 +87,14 @@ def import_files(spark: SparkSession, data_dir: str, files_dir: str) -> DataFram
     `files_dir` has a folder for each request log, whose files are named by their percent-encoded
     url, and the folders `teams`, `players` and `fixtures` with the hand-kept CSV files and
     workbooks. Schedules stand in a subfolder named after their competition, and fixture lists in
-    one named by their league id.
+    one named by their league id. Each document is decoded by its own character set; those for which that
+    fails are listed in the warehouse `<data_dir>/audit`.
 
     A later run adds the files that are new or have changed, and overwrites nothing. Those for the
     hand-kept lists then count as corrections, for `apply_corrections_and_reload` to merge.
     """
     kinds = {kind: _handed_in(_files(spark, f"{files_dir}/{kind}")) for kind in ("teams", "players", "fixtures")}
-    lists = stack(kinds, "kind")
+    lists, findings = stack(kinds, "kind"), ParquetWarehouse(spark, f"{data_dir}/audit")
     league_id = to_integer(F.element_at(F.split("file_path", "/"), -2), "bigint")
     fixtures = mapping_files.fixture_records(mapping_files.parse_fixture_files(lists))
     tables = {
@@ -63,14 +107,14 @@ def import_files(spark: SparkSession, data_dir: str, files_dir: str) -> DataFram
     }
 
     def store(name: str) -> DataFrame:
-        rows, path = tables[name].select(*INPUT_TABLES[name]), table_path(data_dir, name)
-        if not entry_names(spark, path, "*.parquet"):
-            rows.write.mode("append").parquet(path)
-        elif name in LOGS:
-            unseen_responses(rows, read_table(spark, data_dir, name)).write.mode("append").parquet(path)
-        elif name == "mapping_files":
-            known = read_table(spark, data_dir, name)
-            rows.join(known, ["file_path", "modified_at"], "left_anti").write.mode("append").parquet(path)
+        rows, path = tables[name], table_path(data_dir, name)
+        known = read_table(spark, data_dir, name) if entry_names(spark, path, "*.parquet") else None
+        if name in LOGS:
+            rows = _decoded(rows if known is None else unseen_responses(rows, known), name, findings)
+        elif name == "mapping_files" and known is not None:
+            rows = rows.join(known.select("file_path", "modified_at"), ["file_path", "modified_at"], "left_anti")
+        if known is None or name in (*LOGS, "mapping_files"):
+            marked_writer(rows.select(*INPUT_TABLES[name])).mode("append").parquet(path)
         return read_table(spark, data_dir, name).agg(F.count("*").alias("row_count"))
 
     return stack(dict(zip(tables, run_together(spark, [partial(store, name) for name in tables]))), "table_name")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from matchmart.functions.aggregates import or_zero
 from matchmart.functions.text import fold_name
 from matchmart.operators.components import connected_components
+from matchmart.operators.reshape import both_sides
 from matchmart.operators.skew import as_lookup, never_broadcast, spread
 from matchmart.plans.matches import played
 from matchmart.runtime import materialize
@@ -35,6 +36,32 @@ def unmapped_teams(schedule: DataFrame, team_map: DataFrame) -> DataFrame:
     return found.dropna(subset=["problem"])
 
 
+def suggest_team_mappings(schedule: DataFrame, team_map: DataFrame, fixtures: DataFrame) -> DataFrame:
+    """For each of the `unmapped_teams`, the API team that met the same opponents on the same days.
+
+    One of a name's distinct `matches` supports an id if one of the API's `fixtures` has that date, the id on the
+    name's side, and on the other an id that the crosswalk lists for the opponent. `team_id` has the most
+    `support`, and is the lowest of the `tied` ids that have as much. How the API spells a team plays no part.
+    """
+    match = ["match_date", "home_name", "away_name"]
+    schedule = materialize(played(schedule).select(*match, "match_link"))
+    names = as_lookup(unmapped_teams(schedule, team_map).select("team_name"))
+    sides = both_sides(schedule.select(*match).distinct(), match, name=("team_name", "opponent_name"))
+    sides = sides.join(names, "team_name", "left_semi")
+    opponents = team_map.select("team_name", "team_id").distinct().toDF("opponent_name", "opponent_id")
+    meetings = both_sides(fixtures, ["match_date"], id=("team_id", "opponent_id")).dropna().distinct()
+    pointed_to = sides.join(as_lookup(opponents), "opponent_name").join(
+        never_broadcast(as_lookup(meetings)), ["match_date", "side", "opponent_id"]
+    )
+    distinct_matches = F.count_distinct(F.struct(*match))
+    votes = pointed_to.groupBy("team_name", "team_id").agg(distinct_matches.alias("support"))
+    levels = votes.groupBy("team_name", "support").agg(F.min("team_id").alias("team_id"), F.count("*").alias("tied"))
+    best = levels.groupBy("team_name").agg(F.max(F.struct("support", "team_id", "tied")).alias("best"))
+    found = sides.groupBy("team_name").agg(distinct_matches.alias("matches")).join(best, "team_name", "left")
+    tied = F.col("best.tied").cast("int").alias("tied")
+    return found.select("team_name", "matches", "best.team_id", "best.support", tied).fillna(0, ["support", "tied"])
+
+
 def crosswalk_conflicts(player_map: DataFrame) -> DataFrame:
     """Player keys that would multiply appearances or leave them without an id."""
     keys = player_map.where(F.col("name_key").isNotNull()).groupBy("name_key")

@@ -6,9 +6,11 @@ from matchmart.jobs.audit import write_audit
 from matchmart.plans.dimensions import api_players
 from matchmart.plans.marts import StarSchema
 from matchmart.plans.queries import appearance_log, audit_unmapped_players, match_list, player_gameweeks
+from matchmart.plans.season import api_fixtures
 from matchmart.quality import changes, crosswalks, documents, keys, reconciliation
 from matchmart.sinks.warehouse import Target, open_warehouse
 from matchmart.sources.documents import AuditedDocuments
+from matchmart.sources.game_api import history_rows_with_setting
 from matchmart.sources.queries import parsed_log, report_player_rows, schedule_rows
 from matchmart.sources.responses import is_usable
 from matchmart.sources.tables import InputFolder, read_table
@@ -46,6 +48,13 @@ def unmapped_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     return crosswalks.unmapped_teams(schedule_rows(spark, data_dir), read_table(spark, data_dir, "team_map"))
 
 
+def suggest_team_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each name that the team crosswalk fails on, the API team that played its opponents on its match days."""
+    fixtures = api_fixtures(history_rows_with_setting(parsed_log(spark, data_dir, "player_docs")))
+    team_map = read_table(spark, data_dir, "team_map")
+    return crosswalks.suggest_team_mappings(schedule_rows(spark, data_dir), team_map, fixtures)
+
+
 def crosswalk_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player crosswalk keys that would multiply appearances or leave them without an id."""
     return crosswalks.crosswalk_conflicts(read_table(spark, data_dir, "player_map"))

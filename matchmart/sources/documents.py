@@ -6,7 +6,7 @@ from matchmart.operators.reshape import stack
 from matchmart.runtime import materialize
 from matchmart.sources.game_api import parse_histories, parse_snapshots
 from matchmart.sources.reports import parse_reports
-from matchmart.sources.responses import current, current_among, document_problems
+from matchmart.sources.responses import MATCH_DAY, REPORT_DAYS, current, current_among, document_problems, on_match_days
 from matchmart.sources.schedules import parse_schedules
 from matchmart.sources.tables import Tables
 
@@ -24,11 +24,18 @@ class Documents:
     def __init__(self, tables: Tables):
         self.tables = tables
 
-    def parsed(self, log: str, wanted: DataFrame | None = None, counted: int | None = None) -> DataFrame:
-        """One row per current document of a log, or per document whose `url` is in `wanted`, of `counted` rows."""
+    def responses(self, log: str, wanted: DataFrame | None = None, counted: int | None = None) -> DataFrame:
+        """The current responses of a log, or those whose `url` is in `wanted`, of `counted` rows."""
         saved = self.tables[log]
-        responses = current(saved) if wanted is None else current_among(saved, wanted, counted)
-        return PARSERS[log](responses).drop("body")
+        if wanted is None:
+            return current(saved)
+        if MATCH_DAY in saved.columns:
+            saved = on_match_days(saved, wanted, self.tables[REPORT_DAYS])
+        return current_among(saved, wanted, counted)
+
+    def parsed(self, log: str, wanted: DataFrame | None = None, counted: int | None = None) -> DataFrame:
+        """One row for each of those `responses`, with its content and verdict in place of its body."""
+        return PARSERS[log](self.responses(log, wanted, counted)).drop("body")
 
 
 class AuditedDocuments(Documents):

@@ -10,6 +10,7 @@ from matchmart.analytics.queries import matches_per_day
 from matchmart.functions.football import clean_sheet_chance
 from matchmart.functions.keys import name_key
 from matchmart.operators.reshape import both_sides
+from matchmart.operators.skew import never_broadcast
 from matchmart.plans import appearances, dimensions, matches, player_facts
 from matchmart.plans.marts import StarSchema
 from matchmart.plans.queries import match_list, player_info, player_match_xg
@@ -17,7 +18,6 @@ from matchmart.runtime import materialize
 from matchmart.settings import LAST_SAVED_DAY, SEASON_START
 from matchmart.sources.documents import Documents
 from matchmart.sources.queries import parsed_log, report_player_rows, schedule_rows
-from matchmart.sources.responses import current_among
 from matchmart.sources.tables import InputFolder, read_table
 
 
@@ -53,8 +53,8 @@ def count_matches_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fixture of the load window with the saved report that is read for it."""
     fixtures = filter_date_window(spark, data_dir)
-    pages = current_among(read_table(spark, data_dir, "report_pages"), fixtures)
-    return fixtures.join(pages, "url").select(*fixtures.columns, "fetch_id", "body")
+    pages = Documents(InputFolder(spark, data_dir)).responses("report_pages", fixtures)
+    return fixtures.join(never_broadcast(pages), "url").select(*fixtures.columns, "fetch_id", "body")
 
 
 def unpivot_home_away(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,3 +69,26 @@ def assert_as_stated(result: DataFrame, name: str, data_dir: str) -> None:
     expected = stated_rows(name, data_dir)
     assert result.schema.simpleString() == from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
     assert_rows(result, rows_of(expected))
+
+
+def executed_nodes(rows: DataFrame) -> list:
+    """Run a query, and return the nodes of the physical plan that Spark settled on."""
+    rows.collect()
+    return nodes_below(rows._jdf.queryExecution().executedPlan())
+
+
+def nodes_below(node) -> list:
+    """A node of a physical plan and all that feed it, across adaptive stages."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return nodes_below(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return nodes_below(node.plan())
+    children = map(node.children().apply, range(node.children().size()))
+    return [node, *(below for child in children for below in nodes_below(child))]
+
+
+def scan_metrics(nodes: list, table: str, metric: str) -> list[int]:
+    """One figure, such as `numPartitions`, of each scan of a table's folder."""
+    scans = (node for node in nodes if node.getClass().getSimpleName() == "FileSourceScanExec")
+    own = (scan for scan in scans if f"/{table}/" in scan.metadata().apply("Location"))
+    return [scan.metrics().apply(metric).value() for scan in own]

@@ -22,6 +22,7 @@ def spark():
     conf = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.session.timeZone": "Asia/Tokyo",
     }
     session = build_session("local[*]", conf)

@@ -12,10 +12,14 @@ from matchmart.sources.game_api import parse_snapshots
 from tests.building import (
     REPORTS,
     element,
+    entry,
+    history,
     line,
     player_url,
+    report_link,
     report_page,
     response,
+    schedule_page,
     snapshot,
     staged,
     table,
@@ -144,3 +148,22 @@ def test_each_staged_row_has_exactly_one_effect(spark, tmp_path, limit_groups, g
     store = [dict(appearance_key="stored", xg=0.1)]
     folder = write_folder(tmp_path, appearance_store=store, appearance_batches=second + first + first)
     assert rows_of(queries.batch_load_report(spark, folder)) == [(1, 4, 1, 1, 1, 1), (2, 4, 0, 1, 1, 2)]
+
+
+def test_a_team_is_suggested_by_whom_it_met_on_which_day(run_on):
+    played = [(5, "New", "Known"), (5, "New", "Known"), (6, "Known", "New"), (7, "New", "Twice"), (8, "Lost", "new")]
+    played += [(9, "Twice", "Twice"), (None, "New", "Known")]
+    rows = [(1, f"2022-08-0{day}", home, 1, "1–0", 1, away, report_link("a-Top-League")) for day, home, away in played]
+    fixtures = [(5, 9, 1), (5, 1, 8), (6, 1, 9), (7, 4, 2), (7, 4, 3), (8, 5, 6), (9, 2, 3), (9, 3, 2)]
+    entries = [
+        entry(1, number, opponent, f"2022-08-0{day}T15:00:00Z", was_home=at_home)
+        for number, (day, home, away) in enumerate(fixtures)
+        for opponent, at_home in ((home, False), (away, True))
+    ]
+    found = run_on(
+        queries.suggest_team_mappings,
+        schedule_pages=[response(1, "s", schedule_page(*rows))],
+        player_docs=[response(1, "p", history(*entries))],
+        team_map=[dict(team_name=name, team_id=team) for name, team in (("Known", 1), ("Twice", 2), ("Twice", 3))],
+    )
+    assert_rows(found, [("Lost", 1, None, 0, 0), ("New", 4, 9, 2, 1), ("Twice", 2, 2, 1, 2), ("new", 1, None, 0, 0)])
