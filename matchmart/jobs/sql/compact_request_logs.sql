@@ -1,7 +1,8 @@
 -- Each url's runs of good responses with the same body.
 -- uses: good_responses
 WITH compared AS (
-    SELECT *, body IS DISTINCT FROM lag(body) OVER (PARTITION BY source_table, url ORDER BY fetched_at, fetch_id) AS opens
+    SELECT *,
+           body IS DISTINCT FROM lag(body) OVER (PARTITION BY source_table, url ORDER BY fetched_at, fetch_id) AS opens
     FROM good_responses
 ), numbered AS (
     SELECT *, count(*) FILTER (opens) OVER (PARTITION BY source_table, url ORDER BY fetched_at, fetch_id) AS run

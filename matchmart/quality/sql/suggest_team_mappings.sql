@@ -16,7 +16,8 @@ WITH played AS (
     SELECT team_name, team_id, count(*) AS support FROM votes WHERE team_id IS NOT NULL GROUP BY team_name, team_id
     QUALIFY support = max(support) OVER (PARTITION BY team_name)
 )
-SELECT team_name, matches, min(team_id) AS team_id, coalesce(max(support), 0) AS support, count(team_id)::INTEGER AS tied
+SELECT team_name, matches, min(team_id) AS team_id, coalesce(max(support), 0) AS support,
+       count(team_id)::INTEGER AS tied
 FROM (SELECT team_name, count(*) AS matches FROM played GROUP BY team_name)
 LEFT JOIN leaders USING (team_name)
 GROUP BY team_name, matches

@@ -129,6 +129,16 @@ class PublishedWarehouse(ParquetWarehouse):
         super().replace(table, rows, rule)
         self.publish(table)
 
+    def arrange(self, table: str, rows: DataFrame, layout: Layout) -> None:
+        """Write the next version in a layout, and publish it."""
+        super().arrange(table, rows, layout)
+        self.publish(table)
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add files, and make the catalog list them."""
+        super().append(table, rows)
+        self.publish(table)
+
     def publish(self, table: str) -> None:
         """Give the table's name to its present version, whatever had that name before and whatever its columns."""
         name, path = catalog.quoted(self.namespace, table), self.location(table)

@@ -63,7 +63,7 @@ def parse_record_arrays(responses: DataFrame, arrays: RecordArrays) -> DataFrame
 
 
 def parse_objects(responses: DataFrame, *carried: str) -> DataFrame:
-    """The `carried` columns of the responses whose `body` is one complete JSON object, and that as a VARIANT `value`."""
+    """Each `body` that is one complete JSON object as a VARIANT `value`, after its response's `carried` columns."""
     objects = responses.where(F.col("body").rlike(r"^\s*\{"))
     parsed = with_costly_column(objects, "_envelope", F.try_parse_json(_enveloped(F.col("body"))))
     sealed = parsed.where(F.try_variant_get("_envelope", f"$.{_SEAL}[1].{_SEAL}", "boolean"))

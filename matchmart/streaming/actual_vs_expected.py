@@ -3,14 +3,13 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matchmart.functions.keys import appearance_key
 from matchmart.operators.selection import last_rows
 from matchmart.runtime import run_together
 from matchmart.sources.game_api import history_rows, parse_histories
 from matchmart.sources.responses import FETCH_ORDER, is_good
-from matchmart.streaming.job import StreamJob, cached
+from matchmart.streaming.job import StreamJob
 
 _KEY = "appearance_key"
 _ACTUAL = ("player_id", "fixture_id", "minutes", "points", "goals_scored", "assists")
@@ -54,9 +53,10 @@ class ActualVersusExpected(StreamJob):
             ],
         )
         outdated = self.combined.read().join(urls, "url", "left_semi")
-        with cached(staged.select(_KEY).union(entries.select(_KEY)).union(outdated.select(_KEY)).distinct()) as touched:
-            sides = (side.read().join(touched, _KEY, "left_semi") for side in (self.actual, self.expected))
-            self.combined.replace(touched, _paired(*sides))
+        keys = staged.select(_KEY).union(entries.select(_KEY)).union(outdated.select(_KEY))
+        touched = self.table("last_keys").overwrite(keys.distinct())
+        sides = (side.read().join(touched, _KEY, "left_semi") for side in (self.actual, self.expected))
+        self.combined.replace(touched, _paired(*sides))
 
     def result(self) -> DataFrame:
         """One row per key of which both sides have arrived."""

@@ -1,8 +1,7 @@
 """What all streaming jobs share: reading inboxes, saved progress, and replaying saved tables."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from functools import partial
 from math import ceil
 from typing import ClassVar, NamedTuple
@@ -11,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from matchmart.operators.reshape import stack
-from matchmart.operators.skew import as_lookup
 from matchmart.runtime import run_together, session_settings
 from matchmart.schemas import INPUT_TABLES, ddl
 from matchmart.sinks.folders import entry_names
@@ -28,8 +26,6 @@ _SETTINGS = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-    # Otherwise cached rows are written as one file per shuffle partition, however few they are.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 # A stream runs its first batch at once. With this interval it then waits, and can be stopped between batches.
 _NEVER_AGAIN = "100000 days"
@@ -72,10 +68,8 @@ class StreamJob(ABC):
         """Update the tables from the new state of the keys that a batch touched. Repeating it must change nothing."""
 
     def _run(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark saves its state as a batch is consumed, so that must happen once and in full. It cannot
-        # cache a batch that still claims the sort order of its aggregate, which `as_lookup` hides.
-        with cached(as_lookup(batch)) as changed:
-            self.apply(changed, batch_id)
+        # Spark saves its state as a batch is consumed, so that must happen once and in full.
+        self.apply(self.table("last_batch").overwrite(batch), batch_id)
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -100,16 +94,6 @@ class StreamJob(ABC):
             return writer.option("checkpointLocation", f"{self.folder}/progress").start()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute rows now for several writes, which then know their size. Spark recomputes what an executor loses."""
-    try:
-        rows.persist().count()
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def replay(job: StreamJob, data_dir: str, batches: int = 3) -> DataFrame:
     """Backfill a new job from a folder of saved tables in about `batches` batches, and return its result.
 

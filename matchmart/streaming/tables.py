@@ -19,6 +19,11 @@ class ResultTable:
         """The table as the last finished write left it."""
         return self.warehouse.read(self.name)
 
+    def overwrite(self, rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole table, and return them as stored."""
+        self.warehouse.replace(self.name, rows)
+        return rows.sparkSession.read.schema(rows.schema).parquet(self.warehouse.location(self.name))
+
     def seed(self, rows: DataFrame) -> None:
         """Make `rows` the table, unless there is one."""
         if not self.warehouse.exists(self.name):

@@ -1,6 +1,7 @@
 """Comparing tables as unordered collections of rows."""
 
 import math
+import re
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -90,5 +91,5 @@ def nodes_below(node) -> list:
 def scan_metrics(nodes: list, table: str, metric: str) -> list[int]:
     """One figure, such as `numPartitions`, of each scan of a table's folder."""
     scans = (node for node in nodes if node.getClass().getSimpleName() == "FileSourceScanExec")
-    own = (scan for scan in scans if f"/{table}/" in scan.metadata().apply("Location"))
+    own = (scan for scan in scans if re.search(rf"/{table}\b", scan.metadata().apply("Location")))
     return [scan.metrics().apply(metric).value() for scan in own]

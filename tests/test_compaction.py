@@ -34,7 +34,7 @@ def season(tmp_path_factory):
     """The season with every document fetched four times, and one report also listed under a wrong, earlier day."""
     tables = season_tables()
     for log in LOGS:
-        tables[log] += [{**row, "fetch_id": row["fetch_id"] + again} for row in tables[log] for again in (500, 700, 900)]
+        tables[log] += [{**row, "fetch_id": row["fetch_id"] + step} for row in tables[log] for step in (500, 700, 900)]
     tables["fixture_list"].append({**tables["fixture_list"][1], "match_date": date(2022, 8, 9)})
     return write_folder(tmp_path_factory.mktemp("season"), **tables)
 
@@ -93,11 +93,19 @@ def test_a_one_day_load_scans_one_partition_of_the_fixtures_and_of_the_reports(s
     fixtures = executed_nodes(filter_date_window(spark, compacted, MATCH_DAY, DAY_AFTER))
     assert scan_metrics(fixtures, "fixture_list", "numPartitions") == [1]
     nodes = executed_nodes(day_load(spark, compacted))
-    assert scan_metrics(nodes, "report_pages", "numPartitions") == scan_metrics(nodes, "report_pages", "numFiles") == [1]
+    assert [scan_metrics(nodes, "report_pages", metric) for metric in ("numPartitions", "numFiles")] == [[1], [1]]
     assert "dynamicpruningexpression(match_day" in nodes[0].toString()
     assert rows_of(day_load(spark, compacted)) == rows_of(day_load(spark, season)) != []
 
 
+def test_a_plain_input_folder_may_be_partitioned_by_date_too(spark, season, tmp_path):
+    fixtures = read_table(spark, season, "fixture_list")
+    fixtures.write.partitionBy("match_date").parquet(f"{tmp_path}/fixture_list.parquet")
+    pruned, whole = (filter_date_window(spark, folder, MATCH_DAY, DAY_AFTER) for folder in (str(tmp_path), season))
+    assert scan_metrics(executed_nodes(pruned), "fixture_list.parquet", "numPartitions") == [1]
+    assert rows_of(pruned) == rows_of(whole)
+
+
 def test_one_url_is_read_from_its_bucket_alone_also_in_a_copy_that_no_catalog_knows(spark, compacted, tmp_path):
     copy, url = shutil.copytree(compacted, tmp_path / "copy"), player_url(159)
     files = list(copy.glob("player_docs/**/*.parquet"))

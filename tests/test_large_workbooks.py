@@ -16,7 +16,7 @@ from tests.comparing import assert_rows, rows_of
 def edited(content: bytes, edits: dict[str, str]) -> bytes:
     """A workbook with some of its markup replaced."""
     result = io.BytesIO()
-    with zipfile.ZipFile(io.BytesIO(content)) as old, zipfile.ZipFile(result, "w", zipfile.ZIP_DEFLATED, True, 1) as new:
+    with zipfile.ZipFile(io.BytesIO(content)) as old, zipfile.ZipFile(result, "w", zipfile.ZIP_DEFLATED) as new:
         for name in old.namelist():
             text = old.read(name).decode()
             for before, after in edits.items():

@@ -54,7 +54,8 @@ def test_a_run_that_stops_with_a_name_released_is_simply_repeated(spark, tmp_pat
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(catalog, "attach", attach_or_stop)
         publish_sql_tables(spark, season, f"{tmp_path}/warehouse", namespace)
-    assert_as_stated(publish_sql_tables(spark, season, f"{tmp_path}/warehouse", namespace), "publish_sql_tables", season)
+    facts = publish_sql_tables(spark, season, f"{tmp_path}/warehouse", namespace)
+    assert_as_stated(facts, "publish_sql_tables", season)
     assert_as_stated(spark.table(f"{namespace}.appearances"), "load_appearances", season)
 
 
@@ -81,3 +82,11 @@ def test_a_later_session_can_query_any_warehouse(spark, tmp_path, namespace):
     warehouse.arrange("split", spark.range(4).selectExpr("id", "id % 2 AS odd"), catalog.Layout(["odd"], "id", 2))
     sql = f"SELECT id, odd FROM {namespace}.plain JOIN {namespace}.split USING (id)"
     assert rows_of(query_warehouse(spark, str(tmp_path), sql, namespace)) == [(0, 0), (1, 1), (2, 0)]
+
+
+def test_appended_rows_and_partitions_show_under_the_published_name(spark, tmp_path, namespace):
+    warehouse, rows = PublishedWarehouse(spark, str(tmp_path), namespace), spark.range(4).selectExpr("id", "-id AS day")
+    warehouse.arrange("log", rows.where("id < 2"), catalog.Layout(["day"]))
+    assert spark.table(f"{namespace}.log").count() == 2
+    warehouse.append("log", rows.where("id >= 2"))
+    assert rows_of(spark.table(f"{namespace}.log")) == rows_of(rows)
