@@ -135,6 +135,7 @@ def score_by_neighbours(documents: DataFrame, model: NeighbourModel, neighbours:
     The score depends on the text alone; other columns are ignored. Vectors tied with the last
     neighbour all vote, and those with no positive cosine do not. A null or empty text has no
     neighbours and gets the smoothed share of good labels, which is 0.5 if nothing was labelled.
+    Very long texts are counted whole, and an empty table gives no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
 

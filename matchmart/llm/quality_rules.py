@@ -131,6 +131,10 @@ def judge_quality(documents: DataFrame, model: QualityModel, limits: QualityLimi
 def keep_good_documents(
     documents: DataFrame, model: QualityModel, limits: QualityLimits = QualityLimits()
 ) -> DataFrame:
-    """The rows that `judge_quality` keeps, with all their columns unchanged, whatever those are called."""
+    """The rows that `judge_quality` keeps, with all their columns unchanged, whatever those are called.
+
+    Null and empty texts go, very long ones are judged whole, and a tie with the limit is kept. Repeated rows
+    fare alike, and an empty table stays empty.
+    """
     _, kept = _verdicts(limits)
     return documents.select(F.struct("*").alias("row"), _measures(model)).where(kept).select("row.*")

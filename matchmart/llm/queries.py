@@ -167,6 +167,8 @@ def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 4)
     """Each finite embedding's whitened coordinate along each leading component, with how well the whitening holds.
 
     Vectors are rounded down to 256ths, and each distinct one is fitted once, so copies do not bend the components.
+    Null vectors and those with a null or non-finite entry give no rows, and an empty table gives none. Repeated rows
+    each get theirs. Along a component without variance `whitened` is 0, and a `deviation` beyond 64 bits is null.
     """
     finite = read_corpus_table(spark, data_dir, "embeddings").where(whitening.is_finite(F.col("embedding")))
     rows = finite.select("vec_id", whitening.quantized(F.col("embedding")).alias("vector"))

@@ -54,7 +54,7 @@ def is_finite(vector: Column) -> Column:
 
 
 def quantized(vector: Column, steps: int = 256) -> Column:
-    """A finite vector in whole `steps` to the unit, rounded down, so that near copies become equal."""
+    """A finite vector in whole `steps` to the unit, rounded down and clamped to 64 bits. Near copies become equal."""
     return F.transform(vector, lambda entry: F.floor(entry.cast("double") * steps))
 
 

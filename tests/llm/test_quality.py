@@ -4,10 +4,12 @@ import random
 import re
 import zlib
 from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from matchmart.llm import quality_neighbours
 from matchmart.llm.labels import labelled_sample
@@ -15,9 +17,23 @@ from matchmart.llm.logistic import calibrate
 from matchmart.llm.quality_neighbours import score_by_neighbours, train_neighbour_model
 from matchmart.llm.quality_rules import judge_quality, keep_good_documents, train_quality_model
 from matchmart.llm.queries import quality_scores, quality_verdicts, read_corpus_table
+from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table, with_clashing_columns
 
 LABELS = "doc_id bigint, quality int"
+# The multiplier of Fibonacci hashing.
+MIX = 0x9E3779B97F4A7C15
+
+
+def plain_features(text: str | None, bits: int) -> list[list[int]]:
+    """The buckets of a text's words, word pairs, letter pairs and letter triples, one n-gram at a time."""
+    words = list(map(xxh3_64_intdigest, (text or "").encode().split()))
+    kinds = [words, [word * MIX + following for word, following in zip(words, [*words[1:], 0])]]
+    for size in (2, 3):
+        letters = list(map(ord, " " * (size - 1) + (text or "") + " " * (size - 1)))
+        runs = zip(*(letters[shift:] for shift in range(size)))
+        kinds.append([reduce(lambda code, letter: code * MIX + letter, run, size) for run in runs])
+    return [[code * MIX % 2**64 >> 64 - bits for code in kind] for kind in kinds]
 
 
 def counts_of(text: str | None) -> tuple:
@@ -58,6 +74,15 @@ def test_the_regression_is_accurate_and_calibrated_on_held_out_labels(spark, lar
     assert ((judged.probability - judged.quality) ** 2).mean() < 0.01
 
 
+def test_probabilities_equal_a_plain_scorer(spark, sample):
+    rows, labels = (read_corpus_table(spark, sample, name) for name in ("documents", "labels"))
+    model, texts = train_quality_model(rows, labels), [*ODD_TEXTS, *(row.text for row in rows.take(150))]
+    for row in judge_quality(documents(spark, texts), model).collect():
+        kinds = filter(None, plain_features(texts[row.doc_id], 16))
+        log_odds = model.bias + sum(model.weights[kind].mean() for kind in kinds)
+        assert row.probability == pytest.approx((1 + np.tanh(log_odds / 2)) / 2, abs=1e-9)
+
+
 def test_calibration_recovers_overconfident_odds():
     chance = np.random.default_rng(0)
     odds = chance.normal(size=(20_000, 1))
@@ -90,6 +115,30 @@ def test_blocked_votes_equal_a_full_sort(monkeypatch):
         assert score == pytest.approx(np.average(labels[near], weights=cosines[near]), abs=1e-5)
 
 
+def test_the_scores_of_a_corpus_with_repeated_rows_equal_a_plain_version(spark, tmp_path):
+    """Fewer labelled texts than dimensions span the whole latent space, so the plain version needs no truncation."""
+    texts = [prose(seed, 20 + seed) + " buy it now" * (seed % 4) for seed in range(45)] + ODD_TEXTS
+    rows, labels = [*enumerate(texts), *[(1, texts[1])] * 20], [(n, int(n % 4 < 2)) for n in range(45)]
+    table(spark, rows, "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    table(spark, labels, LABELS).write.parquet(f"{tmp_path}/labels.parquet")
+
+    def term_counts(text: str | None) -> np.ndarray:
+        words, _, letter_pairs, _ = plain_features(text, 12)
+        return np.array([counts_of(text)[4], *np.bincount(words + letter_pairs, minlength=4096)[1:]]) * bool(words)
+
+    counts = np.array([term_counts(text) for _, text in rows])
+    weighted = counts * (np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0))) + 1)
+    ids, good = np.array([label for label in labels if zlib.crc32(str(label[0]).encode()) % 3 != 1]).T
+    latent = weighted @ np.linalg.qr(weighted[ids].T)[0]
+    latent /= np.linalg.norm(latent, axis=1, keepdims=True).clip(1e-9)
+    expected = []
+    for (doc_id, _), cosines in zip(rows, latent @ latent[ids].T):
+        near = np.argsort(cosines)[-7:]
+        score = np.average(good[near], weights=cosines[near]) if cosines.any() else (good.sum() + 1) / (len(good) + 2)
+        expected.append((doc_id, float(score), int(score >= 0.5)))
+    assert_rows(quality_scores(spark, str(tmp_path)).drop("held_out"), expected, tolerance=1e-5)
+
+
 def test_neighbours_predict_held_out_labels(spark, large_sample):
     labels = read_corpus_table(spark, large_sample, "labels")
     scores = quality_scores(spark, large_sample).join(labels, "doc_id").collect()

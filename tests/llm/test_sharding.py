@@ -2,6 +2,8 @@
 
 import random
 from collections import Counter
+from fractions import Fraction
+from zlib import crc32
 
 import duckdb
 import pyarrow.parquet as pq
@@ -15,7 +17,7 @@ from matchmart.llm.sharding import assign_shards, write_shards
 from matchmart.llm.statements import BALANCED_SHARDS
 from matchmart.runtime import session_settings
 from tests.comparing import assert_rows
-from tests.llm.corpus import documents, table, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashing_columns
 
 SCHEMA = "doc_id bigint, bytes bigint"
 
@@ -57,6 +59,20 @@ def test_sizes_count_bytes_and_a_separator(spark, tmp_path):
     assert_rows(found, [(0, 1, 0, "bytes", None), (1, 1, 0, "bytes", None), (2, 3, 235179326, "bytes", None)])
 
 
+def test_a_corpus_with_a_very_long_text_equals_one_running_sum(spark, tmp_path):
+    texts = [*(prose(seed, seed) for seed in range(900)), *ODD_TEXTS]
+    texts.insert(500, prose(1, 200_000))
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    payloads, offset, filled, expected = [(text or "").encode() for text in texts], 0, Counter(), []
+    total = sum(map(len, payloads)) + len(payloads)
+    for doc_id, payload in enumerate(payloads):
+        size = len(payload) + 1
+        shard = int(8 * (offset + Fraction(size, 2)) / total)
+        expected.append((doc_id, size, crc32(payload), "bytes", shard, filled[shard], None))
+        offset, filled[shard] = offset + size, filled[shard] + 1
+    assert_rows(balanced_shards(spark, str(tmp_path)), expected)
+
+
 def test_the_sample_matches_its_statement(spark, sample):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{sample}/documents.parquet").create_view("documents")

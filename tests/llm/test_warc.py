@@ -136,6 +136,20 @@ def test_an_empty_table(spark, tmp_path):
     assert index_pages(read_warc(spark, f"{tmp_path}/w")).isEmpty()
 
 
+def test_pages_with_many_equal_payloads_equal_a_plain_version(spark, tmp_path):
+    chance = random.Random(7)
+    bodies = [*ODD_TEXTS, "é" * 500, "x" * 999, *(prose(seed, 10 * seed) for seed in range(60))]
+    pages = {page_id: chance.choice(bodies) for page_id in chance.sample(range(-500, 500), 200)}
+    rows = [(page_id, f"//{page_id}", html) for page_id, html in pages.items()]
+    table(spark, rows, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    expected = []
+    for page_id, html in pages.items():
+        payload, last = (html or "").encode(), max(other for other in pages if pages[other] == html)
+        kind = ("revisit", last) if len(payload) >= 1000 and last != page_id else ("response", None)
+        expected.append((page_id, len(payload), sha1(payload).hexdigest(), *kind))
+    assert_rows(archived_pages(spark, str(tmp_path)), expected)
+
+
 def test_the_sample_matches_its_statement(spark, sample):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{sample}/pages.parquet").create_view("pages")

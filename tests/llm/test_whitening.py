@@ -95,6 +95,10 @@ def test_a_deviation_beyond_64_bits_is_null(query):
     assert_rows(query([(1, [1e12]), (2, [-1e12])]), [(1, 1, 2, None, 1.0, 1.0, 0.0), (2, 1, 2, None, -1.0, 1.0, 0.0)])
 
 
+def test_entries_beyond_64_bits_are_clamped(query):
+    assert_rows(query([(1, [3e38]), (2, [1e300]), (3, [0.0])]).select("n", "whitened"), [(2, 1.0), (2, 1.0), (2, -1.0)])
+
+
 def test_tied_variances_far_from_the_origin_are_whitened(spark):
     corners = 1e9 + np.vstack([np.eye(300), -np.eye(300)])
     rows = with_clashing_columns(table(spark, enumerate(corners.tolist()), SCHEMA))
