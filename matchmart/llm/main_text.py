@@ -49,16 +49,15 @@ class _Streams:
 
     def __init__(self, pages: pa.Table, limits: RepeatLimits):
         _, firsts, self.page_of_row = np.unique(pages["identity"].to_numpy(), return_index=True, return_inverse=True)
-        unpacked = list(map(zstandard.ZstdDecompressor().decompress, pages["blocks"].take(firsts).to_pylist()))
-        counts, width = pages["block_count"].to_numpy()[firsts], len(Block._fields) - 1
-        cuts = (4 * width * counts).tolist()
-        texts = [text for page, cut in zip(unpacked, cuts) for text in page[cut:].splitlines()]
-        marks = np.frombuffer(b"".join(page[:cut] for page, cut in zip(unpacked, cuts)), "<u4").reshape(-1, width)
-        self.blocks, self.block_offsets = Block(texts, *marks.T.astype(np.int64)), offsets_of(counts)
+        unpack, width = zstandard.ZstdDecompressor().decompress, len(Block._fields) - 1
+        lines = [unpack(page).splitlines() for page in pages["texts"].take(firsts).to_pylist()]
+        marks = np.frombuffer(b"".join(map(unpack, pages["marks"].take(firsts).to_pylist())), "<u4").reshape(-1, width)
+        texts = [text for page in lines for text in page]
+        self.blocks, self.block_offsets = Block(texts, *marks.T.astype(np.int64)), offsets_of(list(map(len, lines)))
         self.words, self.length = split_words([_OPEN + text + _CLOSE for text in texts]), limits.min_tokens
         self.voices = np.repeat(_voices(self.blocks), self.words.counts)
         self.page_of_token = np.repeat(np.arange(len(firsts)), np.diff(self.words.offsets[self.block_offsets]))
-        self.size = HostSize(np.count_nonzero(counts), len(self.voices) - 2 * len(texts))
+        self.size = HostSize(sum(map(bool, lines)), len(self.voices) - 2 * len(texts))
 
     def pages_sharing(self) -> np.ndarray:
         """By the suffix array: for each token, how many of these pages have the substring that starts there."""
@@ -137,16 +136,15 @@ def _host(url: Column) -> Column:
 
 
 def _parsed(pages: DataFrame, *carried: Column | str) -> DataFrame:
-    """Each page's `blocks`: their marks and then their texts, one to a line, packed tighter than the shuffle would."""
+    """The `texts` of each page's blocks, one to a line, and their `marks`, packed tighter than the shuffle would."""
 
     def read(htmls: list[bytes]) -> tuple[list, list]:
-        reader, packer = BlockReader(), zstandard.ZstdCompressor(level=1)
+        reader, pack = BlockReader(), zstandard.ZstdCompressor().compress
         found = [reader.read(html.decode(errors="replace")) for html in htmls]
-        marks = (np.array([block[1:] for block in page], "<u4").tobytes() for page in found)
-        texts = ("\n".join(block.text for block in page).encode() for page in found)
-        return list(map(packer.compress, map(bytes.__add__, marks, texts))), list(map(len, found))
+        texts = [pack("\n".join(block.text for block in page).encode()) for page in found]
+        return texts, [pack(np.array([block[1:] for block in page], "<u4").tobytes()) for page in found]
 
-    blocks = measure_texts("html", read, blocks=pa.binary(), block_count=pa.int64())
+    blocks = measure_texts("html", read, texts=pa.binary(), marks=pa.binary())
     return pages.select("host", *carried, "page_id", "url", "identity", blocks)
 
 
