@@ -10,8 +10,8 @@ from matchmart.llm.spans import let
 
 TITLE, GRANT = "title", "grant"
 
-# A denial and the rest of its clause. Python and Java read this pattern alike.
-DENIED = rf"(?s)(?:\b(?:{'|'.join(DENIALS)})|n['’]t)\b.*?(?=[,;:!?()]|\.\s|\b(?:and|but|except|unless)\b|$)"
+# A denial and the rest of its clause, in a text that starts with a space. Python and Java read this pattern alike.
+DENIED = rf"(?s)(?:[\s(](?:{'|'.join(DENIALS)})|n['’]t)\b.*?(?=[,;:!?()]|\.\s|\b(?:and|but|except|unless)\b|$)"
 
 FAMILY_OF_NAME = {
     " ".join(re.findall(r"\w+", name.lower())): family for name, family in [*names(), *zip(SHORT_NAMES, SHORT_NAMES)]
@@ -38,7 +38,8 @@ _GRANT = "|".join(
 
 def affirmed(paragraph: Column) -> Column:
     """A paragraph in lower case and one spelling, without the clauses that it denies."""
-    return F.regexp_replace(F.replace(F.lower(paragraph), F.lit("licenc"), F.lit("licens")), DENIED, " not ")
+    lowered = F.concat(F.lit(" "), F.replace(F.lower(paragraph), F.lit("licenc"), F.lit("licens")))
+    return F.regexp_replace(lowered, DENIED, " not ")
 
 
 def citations(paragraph: Column) -> Column:

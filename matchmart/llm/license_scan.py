@@ -59,7 +59,7 @@ class LicenseModel(NamedTuple):
 
 def grams_of(paragraph: str) -> set[str]:
     """The n-grams of a training example or template, read as `_known_grams` reads the corpus."""
-    words = [_START, *re.findall(r"[^\W_]+", re.sub(DENIED, " not ", paragraph.lower().replace("licenc", "licens")))]
+    words = re.findall(r"[^\W_]+", re.sub(DENIED, " not ", f"{_START} {paragraph.lower()}".replace("licenc", "licens")))
     runs = [*zip(words), *pairwise(words)]
     return {" ".join(run) for run in runs if not _FUNCTION_WORDS.issuperset(run)}
 
@@ -130,16 +130,17 @@ def _model_table(spark: SparkSession, rows: list[dict], fields: str) -> DataFram
 
 def _known_grams(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
     """One row for each `gram` of the model that a paragraph affirms, however often."""
-    text = F.concat(F.lit(f"{_START} "), affirmed(F.col("paragraph")))
+    text = F.concat(F.lit(_START), affirmed(F.col("paragraph")))
     words = paragraphs.select(*_PARAGRAPH, F.split(text, r"[^\p{L}\p{N}]+").alias("words"))
     placed = words.select(*_PARAGRAPH, "words", F.posexplode("words").alias("place", "word"))
     pairs = placed.select(*_PARAGRAPH, "word", F.get("words", F.col("place") + 1).alias("next"))
-    entries = [
-        dict(zip(("gram", "word", "second"), (number, *gram.split()))) for number, gram in enumerate(model.grams)
-    ]
-    table = _model_table(paragraphs.sparkSession, entries, "gram int, word string, second string")
-    found = pairs.join(table, "word").where(F.col("second").isNull() | (F.col("second") == F.col("next")))
-    sets = found.groupBy(*_PARAGRAPH).agg(F.collect_set("gram").alias("grams"))
+    numbers, spark = {gram: number for number, gram in enumerate(model.grams)}, paragraphs.sparkSession
+    firsts = [{"word": word, "unigram": numbers.get(word)} for word in {gram.split()[0] for gram in numbers}]
+    bigrams = [dict(zip(("word", "next"), gram.split()), bigram=numbers[gram]) for gram in numbers if " " in gram]
+    found = pairs.join(_model_table(spark, firsts, "word string, unigram int"), "word")
+    found = found.join(_model_table(spark, bigrams, "word string, next string, bigram int"), ["word", "next"], "left")
+    grams = found.withColumn("gram", F.explode(F.array("unigram", "bigram"))).where(F.col("gram").isNotNull())
+    sets = grams.groupBy(*_PARAGRAPH).agg(F.collect_set("gram").alias("grams"))
     return sets.select(*_PARAGRAPH, F.explode(F.sort_array("grams")).alias("gram"))
 
 
