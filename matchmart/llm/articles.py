@@ -4,15 +4,18 @@ This is the per-page step of `main_text`, after the host's repeats have been cou
 reader comments, or anything on a host of one page, so what the markup surely marks as furniture goes too.
 """
 
-from collections import Counter, namedtuple
+from collections import Counter, defaultdict, namedtuple
+from collections.abc import Iterator
 from itertools import groupby
 from typing import NamedTuple
 
-from matchmart.llm.html_blocks import ANYWHERE, IN_ARTICLE, Block
+from matchmart.llm.html_blocks import ANYWHERE, IN_ARTICLE, IN_MAIN, Block
 
 # A block with its number of words, and the pages that share half of them, any of them and each of them.
 MeasuredBlock = namedtuple("MeasuredBlock", [*Block._fields, "words", "pages", "most_pages", "pages_by_word"])
 
+_MORE_THAN_A_PAIR = 3
+
 
 class RepeatLimits(NamedTuple):
     """What counts as template.
@@ -38,14 +41,9 @@ class HostSize(NamedTuple):
     words: int
 
 
-def _richest_region(blocks: list[MeasuredBlock], site_wide: int, limits: RepeatLimits) -> list[MeasuredBlock]:
-    """The blocks of the region with the most unique words, which count double for a headline and for vouching markup.
-
-    Without a headline of its own, it is one of a row of sections, and the regions that look alike join it.
-    """
-    candidates = [block for block in blocks if not block.furniture]
-    headed = {block.region for block in candidates if block.headline}
-    own, shared = Counter(), Counter()
+def _richest_region(candidates: list[MeasuredBlock], site_wide: int, limits: RepeatLimits) -> int | None:
+    """The region with the most unique words. They count double for a headline, and again for vouching markup."""
+    headed, own, shared = {block.region for block in candidates if block.headline}, Counter(), Counter()
     for block in candidates:
         if block.mostly_links and block.scope == ANYWHERE:
             continue
@@ -55,9 +53,32 @@ def _richest_region(blocks: list[MeasuredBlock], site_wide: int, limits: RepeatL
         weight = 0 if block.mostly_links else block.words * rarity * 2**signs * limits.doubt**-block.doubts
         shared[block.region] += weight
         own[block.region] += weight if is_own or block.scope > ANYWHERE else 0
-    best = max(shared, key=lambda region: (own[region], shared[region]), default=None)
-    looks = {block.look for block in candidates if block.region == best and best not in headed}
-    return [block for block in candidates if block.region == best or block.look in looks]
+    return max(shared, key=lambda region: (own[region], shared[region]), default=None)
+
+
+def _article(blocks: list[MeasuredBlock], site_wide: int, limits: RepeatLimits) -> list[MeasuredBlock]:
+    """The blocks of the richest region and of its fellow sections.
+
+    Those are the regions that look alike, unless it has a headline of its own. Within an article element they are
+    also that element itself, and those in doubt that have no links and a fair share of unique words.
+    """
+    candidates = [block for block in blocks if not block.furniture]
+    regions = defaultdict(list)
+    for block in candidates:
+        regions[block.region].append(block)
+    if not (best := regions.get(_richest_region(candidates, site_wide, limits))):
+        return []
+    first, is_headed, words = best[0], any(block.headline for block in best), sum(block.words for block in best)
+
+    def belongs(region: list[MeasuredBlock]) -> bool:
+        other, unique = region[0], sum(block.words for block in region if block.pages == 1 and not block.set_apart)
+        if region is best or (other.look == first.look and not is_headed):
+            return True
+        is_fair = other.doubts and unique * limits.doubt > words and not any(block.mostly_links for block in region)
+        return other.article == first.article != 0 and (other.region == other.article or is_fair)
+
+    chosen = {number for number, region in regions.items() if belongs(region)}
+    return [block for block in candidates if block.region in chosen]
 
 
 def _body(region: list[MeasuredBlock]) -> tuple[int, int]:
@@ -73,19 +94,23 @@ def _body(region: list[MeasuredBlock]) -> tuple[int, int]:
 
 
 def _heading(blocks: list[MeasuredBlock], first: MeasuredBlock, rare: int, compared: bool) -> list[MeasuredBlock]:
-    """The headline before an article that has none, and what stands with it, if under `rare` pages have it.
+    """For an article without a headline: the one before it that under `rare` pages have, and what stands with that.
 
-    One that could be the site's name counts only if the page was `compared` with others.
+    One in a header could be the site's name, and counts only if the page was `compared` with others. Without
+    any, it is the prose with which the main part begins.
     """
     before = blocks[: next(number for number, block in enumerate(blocks) if block is first)]
+
+    def is_at_hand(block: MeasuredBlock) -> bool:
+        return not block.furniture and block.doubts <= first.doubts
+
     for number, block in reversed(list(enumerate(before))):
-        if block.headline and block.article in (0, first.article):
-            at_hand = not block.furniture and block.doubts <= first.doubts and (block.scope or not first.scope)
-            if block.pages >= rare or not (at_hand or compared):
-                break
-            following = before[number + 1 :]
-            return [block, *(other for other in following if other.region == block.region and not other.furniture)]
-    return []
+        if block.headline and block.article in (0, first.article) and block.pages < rare:
+            if is_at_hand(block) or compared:
+                following = before[number + 1 :]
+                return [block, *(other for other in following if other.region == block.region and not other.furniture)]
+    opening = (block for block in before if block.scope == IN_MAIN and is_at_hand(block))
+    return [block for block in opening if not block.set_apart and not block.mostly_links]
 
 
 def _unique_runs(block: MeasuredBlock, limit: int, limits: RepeatLimits) -> bytes:
@@ -100,34 +125,40 @@ def _unique_runs(block: MeasuredBlock, limit: int, limits: RepeatLimits) -> byte
     return b" ".join(kept)
 
 
-def clean_page(blocks: list[MeasuredBlock], host: HostSize, limits: RepeatLimits) -> tuple[bytes, int, int, int]:
-    """The text, and the numbers of all blocks, of those removed that repeat, and of the others removed."""
-    site_wide = max(2, -(-limits.site_percent * host.pages // 100))
-    article = _richest_region(blocks, site_wide, limits)
-    texts = {id(block): text for block, text in _own_text(blocks, article, host, site_wide, limits)} if article else {}
-    repeated = sum(block.pages > 1 for block in blocks if id(block) not in texts)
-    return b"\n\n".join(texts.values()), len(blocks), repeated, len(blocks) - len(texts) - repeated
-
-
 def _own_text(
     blocks: list[MeasuredBlock], article: list[MeasuredBlock], host: HostSize, site_wide: int, limits: RepeatLimits
-) -> list[tuple[MeasuredBlock, bytes]]:
+) -> Iterator[tuple[MeasuredBlock, bytes]]:
+    """The article's blocks that are no template, each with what is left of its text."""
     scope, (place, copies) = article[0].scope, _body(article)
     is_short = 100 * sum(block.words for block in blocks) * host.pages < limits.bare_percent * host.words
     if scope > ANYWHERE:
-        site_wide = max(site_wide, 3)
+        site_wide = max(site_wide, _MORE_THAN_A_PAIR)
     elif is_short and copies >= site_wide:
         copies = 1
     # A copied article's title and captions may stand apart from it, and are shared about as often as it is.
-    rare = max(copies + 1, min(2 * copies, site_wide))
-    is_headed = any(block.headline for block in article)
-    heading = [] if is_headed else _heading(blocks, article[0], rare, host.pages > copies)
-    body = [number for number, block in enumerate(article) if block.place == place]
-    flow = range(len(article)) if scope == IN_ARTICLE else range(body[0], body[-1])
-    kept = []
-    for number, block in enumerate(heading + article, -len(heading)):
-        is_prose = block.place == place or (number in flow and not block.set_apart)
-        is_menu = block.mostly_links and block.scope == ANYWHERE and not block.headline
-        if is_prose or (not is_menu and block.pages < (2 if block.set_apart else rare)):
-            kept.append((block, _unique_runs(block, max(site_wide, 2 * copies), limits)))
-    return [(block, text) for block, text in kept if text]
+    rare, common = max(copies + 1, min(2 * copies, site_wide)), max(site_wide, 2 * copies)
+    if not any(block.headline for block in article):
+        article = _heading(blocks, article[0], rare, host.pages > copies) + article
+    own = [number for number, block in enumerate(article) if block.pages < rare and not block.mostly_links] or [0]
+    body = [number for number in own if article[number].place == place] or own
+    for number, block in enumerate(article):
+        is_amid = body[0] < number < body[-1] or (scope == IN_ARTICLE and own[0] < number < own[-1])
+        is_prose = block.place == place or ((is_amid or scope == IN_ARTICLE) and not block.set_apart)
+        is_label = block.words + 2 < limits.min_tokens
+        if is_prose and is_amid:
+            # Headings and table cells recur in every article of a kind.
+            yield block, block.text if is_label else _unique_runs(block, max(common, _MORE_THAN_A_PAIR), limits)
+        elif block.mostly_links and block.scope == ANYWHERE and not block.headline:
+            continue
+        elif is_prose or (is_label and is_amid) or block.pages < (2 if block.set_apart else rare):
+            yield block, _unique_runs(block, common, limits)
+
+
+def clean_page(blocks: list[MeasuredBlock], host: HostSize, limits: RepeatLimits) -> tuple[bytes, int, int, int]:
+    """The text, and the numbers of all blocks, of those removed that repeat, and of the others removed."""
+    site_wide = max(2, -(-limits.site_percent * host.pages // 100))
+    article = _article(blocks, site_wide, limits)
+    kept = _own_text(blocks, article, host, site_wide, limits) if article else ()
+    texts = {id(block): text for block, text in kept if text}
+    repeated = sum(block.pages > 1 for block in blocks if id(block) not in texts)
+    return b"\n\n".join(texts.values()), len(blocks), repeated, len(blocks) - len(texts) - repeated

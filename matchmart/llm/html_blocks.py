@@ -6,7 +6,7 @@ the elements that HTML lets a page leave open.
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import lru_cache
 from typing import NamedTuple
 from zlib import crc32
@@ -87,40 +87,56 @@ class Block(NamedTuple):
 
 
 class _Tag(NamedTuple):
-    """What a start tag says. `bars` are the sure signs of furniture: elements, roles and names for comments."""
+    """What a start tag says. `bars` are the strong signs of furniture: elements, roles and names for comments.
+
+    An element is `named` like furniture by a whole class name, and `hinted` at by a part of one.
+    """
 
     look: bytes = b""
     scope: int = ANYWHERE
     bars: frozenset[str] = frozenset()
-    doubtful: bool = False
+    named: bool = False
     hinted: bool = False
     hidden: bool = False
 
 
 @dataclass(slots=True)
 class _Region:
-    """An element that says what its content is. A landmark is an article, the main part or a top heading."""
+    """An element that says what its content is. It may hold another `region`, the page's `title`, or a `landmark`.
+
+    The title is the first top heading, and a landmark is an article or the main part.
+    """
 
     number: int = 0
     parent: "_Region | None" = None
     tag: _Tag = _Tag()
     look: int = 0
     scope: int = ANYWHERE
-    holds_landmark: bool = False
-    holds_region: bool = False
-    holds_body_text: bool = False
+    holds: set[str] = field(default_factory=set)
     article: int = 0
     doubts: int = 0
+    named: bool = False
     bars: frozenset[str] = frozenset()
 
+    def note(self, content: str) -> None:
+        """Record that this region holds something, and so do all around it."""
+        region = self
+        while region and content not in region.holds:
+            region.holds.add(content)
+            region = region.parent
+
     def inherit(self) -> None:
         """Work out what holds here from the regions around, once the page has been read."""
-        outer, tag = self.parent, self.tag
-        # A form around the whole page, menus and all, says little about what is inside it.
-        wraps = "form" in tag.bars and (self.holds_landmark or self.holds_region)
-        self.bars = {ANYWHERE: outer.bars, IN_MAIN: frozenset(), IN_ARTICLE: outer.bars - _WRAPPERS}[tag.scope]
-        self.doubts = 0 if tag.scope == IN_MAIN else outer.doubts + (tag.doubtful or wraps or self.bars != outer.bars)
-        self.bars |= tag.bars - {"form"} if wraps else tag.bars
+        outer, tag, own = self.parent, self.tag, self.tag.bars
+        # Furniture around the page's title, or a form around menus and all, says little about what is inside it.
+        if "title" in self.holds:
+            own &= {"header", "aside"}
+        if "region" in self.holds:
+            own -= {"form"}
+        self.bars = own | {ANYWHERE: outer.bars, IN_MAIN: frozenset(), IN_ARTICLE: outer.bars - _WRAPPERS}[tag.scope]
+        if tag.scope != IN_MAIN:
+            self.doubts = outer.doubts + (tag.hinted or self.bars != outer.bars | tag.bars)
+        self.named = (outer.named or tag.named) and self.holds.isdisjoint(("title", "landmark"))
         self.article = outer.article or (self.number if tag.scope == IN_ARTICLE else 0)
 
 
@@ -165,7 +181,7 @@ def _read_tag(name: str, markup: str, outer_scope: int) -> _Tag:
     scope = IN_MAIN if "main" in (name, role) else IN_ARTICLE if is_body or "article" in (name, role) else ANYWHERE
     label = " ".join([name, *_NAME_PART.findall(attributes.get("class") or attributes.get("id", ""))])
     look = b"" if name in _PROSE and not hinted else label.encode()
-    return _Tag(look, scope, bars, named if name in _PROSE - _LISTS else hinted, hinted and name in _PROSE, hidden)
+    return _Tag(look, scope, bars, named, hinted, hidden)
 
 
 class BlockReader:
@@ -191,14 +207,14 @@ class BlockReader:
         return self._blocks()
 
     def _blocks(self) -> list[Block]:
-        """A name alone makes text furniture only if the page has an article in less doubt."""
+        """A name alone makes text furniture only if the page marks an article, whose whole body it is not."""
         for region in self._regions[1:]:
             region.inherit()
-        articles = [region for region in self._regions[1:] if region.article == region.number and not region.bars]
-        plain = [region.doubts for region in articles if region.holds_body_text or not region.holds_region]
-        most_doubts, blocks = min(plain, default=len(self._regions)), []
+        articles = {region.number for region in self._regions if region.article and not region.bars}
+        body = {at.region.named for _, at, name, _ in self._found if at.region.number in articles and name != "h1"}
+        marked, blocks = bool(articles) and body != {True}, []
         for text, (region, place, _, _, hinted), name, mostly_links in self._found:
-            furniture = bool(region.bars) or (region.doubts > most_doubts and not region.holds_landmark)
+            furniture = bool(region.bars) or (marked and region.named)
             around = region.number, region.look, region.article, region.scope, region.doubts, furniture
             set_apart, headline = hinted or name not in _PROSE, name == "h1" and region.bars <= {"header"}
             blocks.append(Block(text, place, *around, mostly_links, set_apart, headline))
@@ -215,23 +231,24 @@ class BlockReader:
         if not self._texts:
             return
         if text := " ".join("".join(self._texts).split()):
-            context, name = self._open[-1][1], self._open_blocks[-1]
-            context.region.holds_body_text |= name != "h1"
-            self._found.append((text, context, name, 2 * self._linked > len(text)))
+            self._found.append((text, self._open[-1][1], self._open_blocks[-1], 2 * self._linked > len(text)))
         self._texts, self._linked = [], 0
 
     def _inside(self, name: str, attributes: str) -> _Context:
         region, place, hidden, link, hinted = self._open[-1][1]
         tag = self._read_tag(name, attributes, region.scope)
         place = crc32(tag.look, place)
-        if tag.scope or tag.bars or tag.doubtful:
-            region.holds_region = True
+        is_paragraph = name in _PROSE and name not in _LISTS
+        if tag.scope or tag.bars or (tag.named if is_paragraph else tag.hinted):
+            region.note("region")
             region = _Region(len(self._regions), region, tag, place, max(region.scope, tag.scope))
             self._regions.append(region)
-        around = region if tag.scope or name == "h1" else None
-        while around and not around.holds_landmark:
-            around.holds_landmark, around = True, around.parent
-        return _Context(region, place, hidden or tag.hidden, link or name == "a", hinted or tag.hinted)
+        if tag.scope:
+            region.note("landmark")
+        if name == "h1" and "title" not in self._regions[0].holds:
+            region.note("title")
+        hinted = hinted or (is_paragraph and tag.hinted)
+        return _Context(region, place, hidden or tag.hidden, link or name == "a", hinted)
 
     def _start(self, name: str, attributes: str) -> None:
         if name in _BLOCKS:

@@ -54,10 +54,14 @@ class _Streams:
         marks = np.frombuffer(b"".join(map(unpack, pages["marks"].take(firsts).to_pylist())), "<u4").reshape(-1, width)
         texts = [text for page in lines for text in page]
         self.blocks, self.block_offsets = Block(texts, *marks.T.astype(np.int64)), offsets_of(list(map(len, lines)))
-        self.words, self.length = split_words([_OPEN + text + _CLOSE for text in texts]), limits.min_tokens
+        self.word_counts, self.length = np.array([text.count(b" ") + 1 for text in texts], int), limits.min_tokens
+        # A short label or site name is padded to a whole substring, so that it repeats wherever it stands.
+        is_label = (self.blocks.set_apart | self.blocks.headline) > self.blocks.furniture
+        closings = np.maximum(is_label * (self.length - 1 - self.word_counts), 1).tolist()
+        self.words = split_words([_OPEN + text + _CLOSE * count for text, count in zip(texts, closings)])
         self.voices = np.repeat(_voices(self.blocks), self.words.counts)
         self.page_of_token = np.repeat(np.arange(len(firsts)), np.diff(self.words.offsets[self.block_offsets]))
-        self.size = HostSize(sum(map(bool, lines)), len(self.voices) - 2 * len(texts))
+        self.size = HostSize(sum(map(bool, lines)), int(self.word_counts.sum()))
 
     def pages_sharing(self) -> np.ndarray:
         """By the suffix array: for each token, how many of these pages have the substring that starts there."""
@@ -119,15 +123,15 @@ def _clean(pages: pa.Table, streams: _Streams, repeats: np.ndarray, host: HostSi
 
 
 def _measure(streams: _Streams, covering: np.ndarray) -> list[MeasuredBlock]:
-    starts, ends = streams.words.offsets[:-1], streams.words.offsets[1:]
-    top = covering.max(initial=0) + 1
-    covering[starts] = covering[ends - 1] = 0
-    ascending = np.sort(np.repeat(np.arange(len(starts)) * top, ends - starts) + covering)
-    words = ends - starts - 2
+    words, top = streams.word_counts, covering.max(initial=0) + 1
+    # A block's tokens are one opening, its words and its closings.
+    lengths = np.column_stack([np.ones_like(words), words, streams.words.counts - 1 - words]).ravel()
+    by_word, offsets = covering[np.repeat(np.tile([False, True, False], len(words)), lengths)], offsets_of(words)
+    ascending = np.sort(np.repeat(np.arange(len(words)) * top, words) + by_word)
     texts, *marks = streams.blocks
-    figures = *marks, words, ascending[starts + 2 + words // 2] % top, ascending[ends - 1] % top
-    by_word = (covering[start + 1 : end - 1] for start, end in zip(starts.tolist(), ends.tolist()))
-    return list(map(MeasuredBlock, texts, *(figure.tolist() for figure in figures), by_word))
+    figures = *marks, words, ascending[offsets[:-1] + words // 2] % top, ascending[offsets[1:] - 1] % top
+    by_block = (by_word[start:stop] for start, stop in pairwise(offsets.tolist()))
+    return list(map(MeasuredBlock, texts, *(figure.tolist() for figure in figures), by_block))
 
 
 def _host(url: Column) -> Column:

@@ -157,6 +157,12 @@ LAYOUTS = [
     "<article><h1>{title}</h1><div class='text share-top'>{story}</div><article>First!</article></article>",
     "<form><h1>{title}</h1>{story}<div class=comments><p>{title} Nice</div></form>",
     "<article><h1>{title}</h1><table class=share-prices><td>{story}</table></article>",
+    "<div class='page fixed-header'><p>{title}{story}</div><article>Teaser text</article>",
+    "<article class=comment-piece><h1>{title}</h1>{story}<div class=related-posts><p>More of this</div></article>",
+    "<article><h1>{title}</h1><div class=sponsored>{story}</div></article>",
+    "<main><h2>{title}</h2><article>{story}</article></main>",
+    "<nav><a href=1>Home</a><div><h1>{title}</h1>{story}</div>",
+    "<ul><li><a href=1>Home</a><li><a href=2>News</a></ul><h1><a href=3>{title}</a></h1>{story}",
 ]
 
 
@@ -171,6 +177,18 @@ def test_unique_words_outweigh_misleading_markup(spark, host_pages):
     assert [row.text for row in sorted(extract_main_text(table(spark, rows, PAGES)).collect())] == expected
 
 
+def test_sections_with_misleading_names_and_recurring_labels_stay_in_the_article(spark):
+    articles = [[prose(n, 5), prose(10 + n, 90), *"Name Price Mass Size".split(), prose(20 + n, 60)] for n in range(4)]
+    layout = "<article><h1>{}</h1><p>{}<table><th>{}<th>{}<th>{}<th>{}</table><section class=social-history><p>{}"
+    assert texts_of(spark, [layout.format(*blocks) for blocks in articles]) == list(map("\n\n".join, articles))
+
+
+def test_short_labels_that_stand_apart_go_if_the_whole_site_has_them(spark):
+    articles = [[prose(n, 50), "Update" if n < 2 else str(n), prose(10 + n, 50), prose(20 + n, 9)] for n in range(6)]
+    layout = "<div><h1>Our site</h1></div><div class=a><p>{}<div>{}</div><p>{}<div>Advertisement</div><p>{}</div>"
+    assert texts_of(spark, [layout.format(*blocks) for blocks in articles]) == list(map("\n\n".join, articles))
+
+
 def test_a_tie_goes_to_the_first_and_an_empty_article_is_not_replaced_by_an_advert(spark):
     tied = "<article><h1>One</h1><p>two</article><article><h1>Three</h1><p>four</article>"
     assert texts_of(spark, [tied, f"<div class=ad>{prose(1, 30)}</div><article></article>"]) == ["One\n\ntwo", ""]
