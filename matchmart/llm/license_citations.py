@@ -25,15 +25,15 @@ _FULL = "|".join(sorted(FAMILY_OF_NAME.keys() - _SHORT.split("|"), key=lambda na
 _NAME = rf"(?:{_FULL}|(?:{_SHORT})(?= (?:\||{_FILLER}|(?:{_FULL}|{_SHORT}) )))"
 _NAMES = rf"{_NAME} (?:{_NAME} |{_FILLER}|\| (?=(?:{_FILLER})*+(?:\| )?(?:{_FILLER})*+{_NAME} ))*+"
 _OWN_CLAUSE = rf"(?:the )?(?!(?:{_SHORT}) \|){_NAMES}"
-_TITLE = rf"^\| {_OWN_CLAUSE}(?=\||copyright )"
-_GRANT = "|".join(
-    [
-        rf"(?<= )(?:{'|'.join(GRANT_CUES)}) (?:[^| ]++ ){{0,7}}?{_NAMES}",
-        rf"(?<= )(?:licenses?|license identifier|under|either of) \| {_NAMES}",
-        rf"(?<= ){_NAMES}(?<=licensed )",
-        rf"(?<=\| ){_OWN_CLAUSE}(?=[| ]++$)",
-    ]
+_TITLE = rf"^\| ({_OWN_CLAUSE})(?=\||copyright )"
+_GRANT_FORMS = (
+    rf"(?:{'|'.join(GRANT_CUES)}) (?:[^| ]++ ){{0,7}}?{_NAMES}",
+    rf"(?:licenses?|license identifier|under|either of) \| {_NAMES}",
+    rf"{_NAMES}(?<=licensed )",
+    rf"(?<=\| ){_OWN_CLAUSE}(?=[| ]++$)",
 )
+# Names that are no grant are matched too, outside the group, so that a long list is not searched from each of them.
+_GRANT = rf"(?<= )(?:({'|'.join(_GRANT_FORMS)})|{_NAMES})"
 
 
 def affirmed(paragraph: Column) -> Column:
@@ -51,7 +51,7 @@ def citations(paragraph: Column) -> Column:
         def described(name: Column) -> Column:
             return F.struct(families[name].alias("family"), name.alias("name"), F.lit(evidence).alias("evidence"))
 
-        wordings = F.concat(F.array_join(F.regexp_extract_all(clauses, F.lit(pattern), 0), "| "), F.lit("|"))
+        wordings = F.concat(F.array_join(F.regexp_extract_all(clauses, F.lit(pattern), 1), "| "), F.lit("|"))
         return F.transform(F.regexp_extract_all(wordings, F.lit(rf"\b{_NAME}(?= )"), 0), described)
 
     def both(clauses: Column) -> Column:

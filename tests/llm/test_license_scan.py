@@ -147,6 +147,11 @@ def test_odd_rows(spark, model):
     assert scan_licenses(documents(spark, []), model).isEmpty()
 
 
+def test_a_paragraph_of_very_many_names_is_read_once(spark, model):
+    text = "See " + "MIT License, " * 50_000 + "and so on; released under the BSD License"
+    assert scan_licenses(documents(spark, [text]), model).first().families == ["BSD"]
+
+
 def test_the_background_is_bounded_and_free_of_notices(spark):
     rows = documents(spark, [f"{prose(seed, 9)}.\nAll rights reserved." for seed in range(200)])
     background = background_paragraphs(rows, 20)
