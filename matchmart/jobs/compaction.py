@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from matchmart.functions.keys import DEFAULT_SITES, Sites
 from matchmart.operators.reshape import stack
-from matchmart.operators.skew import as_lookup, never_broadcast
+from matchmart.operators.skew import as_lookup
 from matchmart.runtime import run_together, scratch_folder
 from matchmart.schemas import INPUT_TABLES
 from matchmart.sinks.catalog import Layout
 from matchmart.sinks.warehouse import ParquetWarehouse
 from matchmart.sources.responses import LOGS, MATCH_DAY, REPORT_DAYS, SUPERSEDED, UNFILED
 from matchmart.sources.tables import InputFolder, has_table, read_table, table_bytes
-from matchmart.sources.versions import url_versions, without_idle_refetches
+from matchmart.sources.versions import responses_to_keep, url_versions, with_responses
 
 BUCKET_BYTES = 1 << 30
 # The other tables that the loads and the star schema read.
@@ -42,7 +42,7 @@ def _filed_by_day(reports: DataFrame, fixture_list: DataFrame, warehouse: Parque
     days = listed.groupBy(url).agg(F.min("match_date").alias(MATCH_DAY))
     known = days.union(warehouse.read(REPORT_DAYS)).distinct() if warehouse.exists(REPORT_DAYS) else days
     warehouse.replace(REPORT_DAYS, known)
-    dated = never_broadcast(reports).join(as_lookup(days), "url", "left")
+    dated = reports.join(as_lookup(days), "url", "left")
     day = F.when(~F.col(SUPERSEDED), F.col(MATCH_DAY))
     return dated.select(*reports.columns, F.coalesce(day, F.lit(UNFILED[MATCH_DAY])).alias(MATCH_DAY))
 
@@ -71,9 +71,10 @@ def compact_request_logs(
     warehouse = ParquetWarehouse(spark, output_dir or scratch_folder(spark, "compacted-logs"))
 
     def compact(log: str) -> DataFrame:
-        rows = without_idle_refetches(tables[log].select(*INPUT_TABLES[log]))
+        kept = responses_to_keep(tables[log])
         if log == "report_pages":
-            rows = _filed_by_day(rows, tables["fixture_list"], warehouse, sites)
+            kept = _filed_by_day(kept, tables["fixture_list"], warehouse, sites)
+        rows = with_responses(kept, tables[log].select(*INPUT_TABLES[log]))
         _store_by_url(warehouse, log, rows, buckets or _bucket_count(spark, table_bytes(spark, data_dir, log)))
         return url_versions(warehouse.read(log))
 

@@ -18,18 +18,25 @@ def _timelines(log: DataFrame) -> OrderedGroups:
     return timelines.look_back(1, lambda window: {"opens": ~F.lag("digest").over(window).eqNullSafe(F.col("digest"))})
 
 
-def without_idle_refetches(log: DataFrame) -> DataFrame:
-    """Once each, every version's first and last response and every failure. All but current ones are `superseded`.
+def responses_to_keep(log: DataFrame) -> DataFrame:
+    """`fetch_id` and `url` of every version's first and last response and of every failure.
 
-    Runs are found on digests, and the bodies in between are dropped in the scan.
+    All but the current ones are `superseded`. Runs are found on digests, so no body is shuffled.
     """
     good = _timelines(log).look_ahead(1, lambda window: {"closes": F.lead("opens").over(window)}).rows
-    is_current = F.col("closes").isNull()
-    ends = good.where(F.col("opens") | F.col("closes") | is_current).select("fetch_id", (~is_current).alias(SUPERSEDED))
-    failures = log.where(~is_good()).select("fetch_id", F.lit(True)).distinct()
-    kept = materialize(ends.union(failures))
-    likely, _ = split_by_membership(log, kept, "fetch_id")
-    return never_broadcast(likely.dropDuplicates(["fetch_id"])).join(kept, "fetch_id")
+    ends = good.withColumn(SUPERSEDED, F.col("closes").isNotNull()).where(f"opens OR closes OR NOT {SUPERSEDED}")
+    failures = log.where(~is_good()).select("fetch_id", "url", F.lit(True)).distinct()
+    return ends.select("fetch_id", "url", SUPERSEDED).union(failures)
+
+
+def with_responses(chosen: DataFrame, log: DataFrame) -> DataFrame:
+    """Once each, the log's rows for the `fetch_id` values in `chosen`, whose further columns they get.
+
+    Other bodies are dropped in the scan.
+    """
+    chosen = materialize(chosen.drop("url"))
+    likely, _ = split_by_membership(log, chosen, "fetch_id")
+    return never_broadcast(likely.dropDuplicates(["fetch_id"])).join(chosen, "fetch_id")
 
 
 def url_versions(log: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from matchmart.sources import responses
 from matchmart.sources.documents import Documents
 from matchmart.sources.responses import LOGS, current, fetched_before
 from matchmart.sources.tables import InputFolder, read_table
+from matchmart.sources.versions import with_responses
 from matchmart.steps.joining import filter_date_window, join_payloads
 from tests.building import REPORTS, line, player_url, report_page, response, table, write_folder
 from tests.comparing import assert_as_stated, assert_rows, executed_nodes, rows_of, scan_metrics
@@ -123,8 +124,8 @@ def test_a_compacted_log_takes_new_responses_and_outlasts_a_stopped_compaction(s
     assert rows_of(day_load(spark, folder), "mins") == [(12,)]
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stop"):
-        failing = F.when(F.col("fetch_id") == 7, F.raise_error("stop")).otherwise(False)
-        patch.setattr(compaction, "without_idle_refetches", lambda log: log.withColumn("superseded", failing))
+        failing = F.when(F.col("fetch_id") == 7, F.raise_error("stop")).otherwise(F.col("body"))
+        patch.setattr(compaction, "with_responses", lambda *given: with_responses(*given).withColumn("body", failing))
         compact_request_logs(spark, folder, folder)
     assert rows_of(day_load(spark, folder), "mins") == [(12,)]
 
