@@ -120,12 +120,14 @@ def whiten(rows: DataFrame, column: str, model: Whitening) -> DataFrame:
     Missing entries count as 0, and entries beyond the fitted dimension lie along no component. Repeated rows
     stay repeated, other columns are kept unless one is called `whitened`, and an empty table stays empty.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(model)
+    # A broadcast names classes by their module, which executors need not have.
+    shared = rows.sparkSession.sparkContext.broadcast(tuple(model))
 
     @F.arrow_udf("array<double>")
     def projected(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        received = Whitening(*shared.value)
         for batch in batches:
-            for block in map(shared.value.project, _blocks(batch, len(shared.value.mean))):
+            for block in map(received.project, _blocks(batch, len(received.mean))):
                 yield pa.ListArray.from_arrays(np.arange(len(block) + 1) * block.shape[1], block.ravel())
 
     finite = with_costly_column(rows, column, F.col(column)).where(is_finite(F.col(column)))
