@@ -12,7 +12,7 @@ from matchmart.operators.upsert import UpsertRule
 from matchmart.runtime import scratch_folder
 from matchmart.sinks import catalog
 from matchmart.sinks.catalog import Layout
-from matchmart.sinks.folders import is_complete, marked_writer, numbered_folders, read_note, write_note
+from matchmart.sinks.folders import entry_names, is_complete, marked_writer, numbered_folders, read_note, write_note
 
 log = logging.getLogger(__name__)
 
@@ -71,8 +71,11 @@ class ParquetWarehouse:
     def read(self, table: str) -> DataFrame:
         """The present rows. A later version does not change what the result holds."""
         path = self.location(table)
-        name = self._arranged_name(path)
-        return self.spark.table(name) if name else self.spark.read.parquet(path)
+        if name := self._arranged_name(path):
+            return self.spark.table(name)
+        if entry_names(self.spark, path, "*=*"):
+            raise ValueError(f"{path} has partitions but no {_LAYOUT_NOTE}, so it may hold only part of the table")
+        return self.spark.read.parquet(path)
 
     snapshot = read
 
@@ -142,7 +145,7 @@ class PublishedWarehouse(ParquetWarehouse):
     def publish(self, table: str) -> None:
         """Give the table's name to its present version, whatever had that name before and whatever its columns."""
         name, path = catalog.quoted(self.namespace, table), self.location(table)
-        definition = self._definition(path) or (self.spark.read.parquet(path).schema.toDDL(), Layout())
+        definition = self._definition(path) or (self.read(table).schema.toDDL(), Layout())
         catalog.create_namespace(self.spark, self.namespace, f"{self.root}/{self.namespace}.db")
         catalog.release(self.spark, name)
         catalog.attach(self.spark, name, path, *definition)

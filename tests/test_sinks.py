@@ -134,6 +134,12 @@ def test_each_upsert_leaves_one_whole_version_that_any_parquet_reader_can_open(s
     assert rows_of(parquet.read("target")) == stored
 
 
+def test_a_version_with_unexplained_partitions_is_refused(spark, parquet):
+    spark.range(3).selectExpr("id", "1 AS part").write.partitionBy("part").parquet(f"{parquet.root}/target/v000001")
+    with pytest.raises(ValueError, match="only part of the table"):
+        parquet.read("target")
+
+
 def test_a_snapshot_outlasts_a_replace(spark, warehouse):
     warehouse.replace("target", spark.range(3))
     before = warehouse.snapshot("target")
