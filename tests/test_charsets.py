@@ -65,7 +65,8 @@ def test_a_windows_1252_report_keeps_its_accents_and_finds_its_player(spark, tmp
     assert rows_of(imported.drop("fetch_id")) == [(REPORTS + "a", "windows-1252", ["Zoë Šimon", "Йона"])]
     lines = report_player_rows(spark, f"{tmp_path}/warehouse").selectExpr("player", "7 AS team_id")
     crosswalk = table(spark, "player_map", [dict(name_key="Zoë Šimon_7", player_id=19)])
-    assert rows_of(resolve_players(lines, crosswalk), "player", "player_id") == [("Zoë Šimon", 19), ("Йона", None)]
+    resolved = resolve_players(lines, crosswalk)
+    assert rows_of(resolved, "player", "player_id") == [("Zoë Šimon", 19), ("Йона", None)]
 
 
 def test_a_later_import_doubles_nothing_and_keeps_the_list_of_misread_pages(spark, tmp_path):
