@@ -10,7 +10,13 @@ from matchmart.operators.reshape import with_costly_column
 from matchmart.schemas import ddl
 from matchmart.sources.responses import USABLE
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
+_STRICT = {
+    **dict.fromkeys(("allowSingleQuotes", "allowNonNumericNumbers"), "false"),
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
+    "columnNameOfCorruptRecord": "flaw",
+}
+# The longest field name that Spark's JSON parsers take. No option lifts this limit.
+_LONGEST_NAME = 50_000
 
 # No body can guess this, so none can close the envelope around it and forge the rest.
 _SEAL = f"seal{uuid.uuid4().hex}"
@@ -63,8 +69,22 @@ def parse_record_arrays(responses: DataFrame, arrays: RecordArrays) -> DataFrame
 
 
 def parse_objects(responses: DataFrame, *carried: str) -> DataFrame:
-    """Each `body` that is one complete JSON object as a VARIANT `value`, after its response's `carried` columns."""
-    objects = responses.where(F.col("body").rlike(r"^\s*\{"))
-    parsed = with_costly_column(objects, "_envelope", F.try_parse_json(_enveloped(F.col("body"))))
-    sealed = parsed.where(F.try_variant_get("_envelope", f"$.{_SEAL}[1].{_SEAL}", "boolean"))
-    return sealed.select(*carried, F.variant_get("_envelope", f"$.{_SEAL}[0]", "variant").alias("value"))
+    """Each `body` that is one complete JSON object as a VARIANT `value`, after its response's `carried` columns.
+
+    VARIANT limits a document's size and depth, and the length of its names, numbers and texts. A body that may
+    have failed only on those has no `value`, and is handed back as `refused` for another reader.
+    """
+    body = F.col("body")
+    objects = responses.where(body.rlike(r"^\s*\{"))
+    parsed = with_costly_column(objects, "_envelope", F.try_parse_json(_enveloped(body)))
+    is_sealed = F.try_variant_get("_envelope", f"$.{_SEAL}[1].{_SEAL}", "boolean")
+    is_json = F.exists(
+        F.array(_read_enveloped(body, f"struct<{_SEAL} boolean>")),
+        lambda envelope: _holds_one_value(envelope, lambda last: last[_SEAL]),
+    )
+    may_be_json = F.when(F.length(body) > _LONGEST_NAME, F.rtrim(body, F.lit(" \t\r\n")).endswith("}"))
+    outcome = F.struct(
+        F.when(is_sealed, F.variant_get("_envelope", f"$.{_SEAL}[0]", "variant")).alias("value"),
+        F.when(F.col("_envelope").isNull() & may_be_json.otherwise(is_json), body).alias("refused"),
+    )
+    return parsed.select(*carried, F.inline(F.array(outcome))).dropna(how="all", subset=["value", "refused"])

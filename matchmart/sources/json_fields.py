@@ -1,17 +1,21 @@
 """Every field of JSON documents by its path, with no list of fields assumed.
 
 Documents are parsed as VARIANT and opened level by level, all inside the JVM and without a shuffle.
+A Python worker starts only if some document is beyond VARIANT's limits, and reads only such documents.
 """
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchmart.operators.batching import Sized, expand_rows
 from matchmart.operators.reshape import with_costly_column
 from matchmart.runtime import materialize_as_table, session_settings
 from matchmart.sources.json_documents import RecordArrays, parse_objects
+from matchmart.sources.json_leaves import leaves
 
 # How many levels one pass opens. The first is enough for arrays of records; later ones see only what lies deeper.
 _FIRST_LEVELS, _FURTHER_LEVELS = 4, 16
@@ -19,6 +23,12 @@ _FIRST_LEVELS, _FURTHER_LEVELS = 4, 16
 # The JSON kinds by the name of their Spark type. All other types are numbers.
 _KINDS = {"string": "string", "boolean": "boolean", "void": "null", "array<void>": "array", "object<>": "object"}
 
+_LEAF = {
+    **dict.fromkeys(("path", "field", "kind", "text_value"), pa.string()),
+    "number_value": pa.float64(),
+    "boolean_value": pa.bool_(),
+}
+
 
 def _open_level(nodes: DataFrame, carried: Sequence[str]) -> DataFrame:
     """Replace each array and object by its members. What has none is marked `is_leaf` and stays."""
@@ -53,6 +63,17 @@ def _typed(nodes: DataFrame, carried: Sequence[str]) -> DataFrame:
     )
 
 
+def _walked(documents: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """The leaves of the bodies that VARIANT `refused`."""
+
+    def rows(batch: pa.RecordBatch) -> Sized:
+        for place, body in enumerate(batch["refused"]):
+            for path, field, kind, text, *others in leaves(body.as_py()):
+                yield (place, path, field, kind, text, *others), len(path) + len(field) + len(text or "")
+
+    return expand_rows(documents.select(*carried, "refused"), rows, carried, _LEAF)
+
+
 def field_values(responses: DataFrame, *carried: str) -> DataFrame:
     """One row for each leaf at any depth of each `body` that is one complete JSON object, after its `carried` columns.
 
@@ -60,17 +81,20 @@ def field_values(responses: DataFrame, *carried: str) -> DataFrame:
     `kind` is `string`, `number`, `boolean`, `null`, or `array` or `object` for an empty one. The value is in
     `text_value`, `number_value` (if finite) or `boolean_value`. Of a name repeated in one object, the last counts.
 
-    Each document is parsed once, now, and the rows are kept on shared storage.
+    No document is too large or too deep. They are parsed now, and the rows are kept on shared storage.
     """
+    kept = [*carried, "refused"]
     with session_settings(responses.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
         roots = parse_objects(responses, *carried).withColumnRenamed("value", "node")
         nodes, passes = roots.withColumns({"path": F.lit(""), "field": F.lit("")}), []
         while not passes or not nodes.isEmpty():
             for _ in range(_FURTHER_LEVELS if passes else _FIRST_LEVELS):
-                nodes = _open_level(nodes, carried)
-            passes.append(materialize_as_table(_typed(nodes, carried)))
+                nodes = _open_level(nodes, kept)
+            passes.append(materialize_as_table(_typed(nodes, kept)))
             nodes = passes[-1].where(F.col("kind").isNull())
-    return reduce(DataFrame.union, passes).where(F.col("kind").isNotNull() & (F.col("path") != "")).drop("node")
+    opened = reduce(DataFrame.union, passes).where(F.col("kind").isNotNull() & (F.col("path") != ""))
+    values, refused = opened.select(*carried, *_LEAF), passes[0].where(F.col("refused").isNotNull())
+    return values if refused.isEmpty() else values.union(materialize_as_table(_walked(refused, carried)))
 
 
 def field_inventory(values: DataFrame, declared: Mapping[str, RecordArrays]) -> DataFrame:

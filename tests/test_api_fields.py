@@ -4,8 +4,8 @@ import json
 import math
 
 from matchmart.runtime import session_settings
-from matchmart.sources import json_fields
-from matchmart.sources.queries import api_field_inventory, api_field_values
+from matchmart.sources import json_fields, json_leaves
+from matchmart.sources.queries import api_field_inventory, api_field_values, json_history_rows
 from tests.building import NOON, entry, history, response
 from tests.comparing import assert_rows, rows_of, stated_rows
 from tests.test_damage import damaged
@@ -56,6 +56,30 @@ def test_damaged_documents(run_on):
     assert_as_walked(run_on, damaged(original, ["", *'{}[],:"\\\'0.e-x \n', "null", "{}", "[]"]))
 
 
+def test_documents_beyond_the_limits_of_variant_come_back_whole(run_on):
+    long_name, long_number = "n/" * 30_000, "0." + "1" * 1200
+    wide = [f'{{"a": [{long_number}, {{}}], "a": [true, {long_number}]}}', f'{{"{long_name}": null, "b": []}}']
+    wide += [f'{{"a": "{"x" * 20_000_001}", "b": 2}}', f'{{"{long_name}": {{"cut": 1}}', '{"ordinary": 1}']
+    assert_as_walked(run_on, wide)
+    depths = (1000, 100_000)
+    deep = [response(depth, "deep" * (depth // 1000), '{"a":' * depth + "7" + "}" * depth) for depth in depths]
+    found = run_on(api_field_values, player_docs=[*deep, response(0, "cut", '{"a":' * 100_000 + "7}")])
+    assert rows_of(found, "path", "number_value") == [("/a" * depth, 7.0) for depth in depths]
+
+
+def test_the_reader_of_refused_documents_agrees_with_the_standard_parser():
+    original = history(entry(1, extra={"a/~": [1, "b", [], {}, None, False]}), entry(1, gw=2, minutes=-7.5))
+    for body in [original, *damaged(original, ["", *'{}[],:"\\\'0.e-x \n', "null", "NaN", "1e999", "{}", "[]"])]:
+        assert {(path, *rest) for path, _, *rest in json_leaves.leaves(body)} == set(plain_values(body))
+
+
+def test_an_extreme_undeclared_field_does_not_cost_a_document_its_declared_ones(run_on):
+    extras = ["[" * 2000 + "]" * 2000, "1" * 2000]
+    bodies = [f'{{"extra": {extra}, {history(entry(number))[1:]}' for number, extra in enumerate(extras)]
+    found = run_on(json_history_rows, player_docs=[response(n, str(n), body) for n, body in enumerate(bodies)])
+    assert rows_of(found, "player_id") == [(0,), (1,)]
+
+
 def test_the_sample_is_read_without_python(spark, sample, monkeypatch):
     plans, store = [], json_fields.materialize_as_table
 
@@ -69,7 +93,7 @@ def test_the_sample_is_read_without_python(spark, sample, monkeypatch):
     with session_settings(spark, {"spark.sql.variant.allowDuplicateKeys": "false"}):
         assert_rows(api_field_values(spark, sample), expected)
         assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
-    assert "Python" not in plans[0] and plans[0].count("parseJson") == 1
+    assert len(plans) == 1 and "Python" not in plans[0] and plans[0].count("parseJson") == 1
 
 
 def test_the_inventory_shows_new_fields_and_changed_kinds(run_on):
