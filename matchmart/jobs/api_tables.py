@@ -10,10 +10,14 @@ from matchmart.functions.keys import DEFAULT_SITES, Sites
 from matchmart.jobs.audit import audit_documents, measure, run_audited
 from matchmart.operators.reshape import stack
 from matchmart.plans.marts import ApiTables
-from matchmart.runtime import counting, scratch_folder
+from matchmart.runtime import counting, run_together, scratch_folder
 from matchmart.sinks.csv_folders import read_csv_records, write_csv
 from matchmart.sinks.warehouse import ParquetWarehouse, Target, Warehouse, open_warehouse
 from matchmart.sources.documents import AuditedDocuments
+from matchmart.sources.game_api import DECLARED_ARRAYS
+from matchmart.sources.json_fields import field_values
+from matchmart.sources.json_records import MAX_COLUMNS, record_table
+from matchmart.sources.responses import current
 from matchmart.sources.tables import InputFolder, Tables
 
 BAD_API_DOCUMENTS = "bad_api_documents"
@@ -63,6 +67,47 @@ def replace_api_tables(
     return replace_from_documents(spark, InputFolder(spark, data_dir), warehouse, strict, sites).drop("rows_in")
 
 
+def _column_changes(table: DataFrame, earlier: dict[str, str]) -> DataFrame:
+    """A row for each present or `earlier` column: its types, the `change`, and in how many rows it is `filled`."""
+    present = dict(table.dtypes)
+    columns = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(earlier.get(name)).cast("string").alias("old_type"),
+            F.lit(present.get(name)).cast("string").alias("new_type"),
+            F.count(name if name in present else F.lit(None)).alias("filled"),
+        )
+        for name in present | earlier
+    )
+    old, new = F.col("old_type"), F.col("new_type")
+    change = F.when(old.isNull(), "added").when(new.isNull(), "dropped").when(old != new, "retyped").otherwise("kept")
+    counted = table.agg(F.array(*columns).alias("columns"), F.count("*").alias("row_count"))
+    return counted.select(F.inline("columns"), "row_count").withColumn("change", change)
+
+
+def replace_api_records(
+    spark: SparkSession, data_dir: str, target: Target = None, max_columns: int = MAX_COLUMNS
+) -> DataFrame:
+    """Replace `api_elements`, `api_teams`, `api_element_types` and `api_history`, each with every field sent.
+
+    The columns follow the API, so a new field can be queried after the next run. Returns each table's columns
+    as read back, with those that were `added`, `dropped` or `retyped` since the run before.
+    """
+    warehouse, inputs = open_warehouse(spark, target), InputFolder(spark, data_dir)
+    documents = stack({log: current(inputs[log]) for log in DECLARED_ARRAYS}, "source_table")
+    values = field_values(documents, "source_table", "url")
+    sources = {f"api_{array}": (log, array) for log, arrays in DECLARED_ARRAYS.items() for array in arrays}
+
+    def replace(name: str, log: str, array: str) -> DataFrame:
+        earlier = dict(warehouse.read(name).dtypes) if warehouse.exists(name) else {}
+        of_log = values.where(F.col("source_table") == log)
+        warehouse.replace(name, record_table(of_log, array, "url", max_columns=max_columns))
+        return _column_changes(warehouse.read(name), earlier)
+
+    changes = run_together(spark, [partial(replace, name, *source) for name, source in sources.items()])
+    return stack(dict(zip(sources, changes)), "table_name")
+
+
 def export_api_tables_csv(
     spark: SparkSession,
     data_dir: str,

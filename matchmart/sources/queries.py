@@ -8,6 +8,7 @@ from matchmart.sources import game_api, reports, schedules
 from matchmart.sources.documents import Documents
 from matchmart.sources.html_tables import table_rows
 from matchmart.sources.json_fields import field_inventory, field_values
+from matchmart.sources.json_records import MAX_COLUMNS, record_table
 from matchmart.sources.responses import HTML_LOGS, JSON_LOGS, LOGS, current, fetch_summary, good_responses
 from matchmart.sources.tables import InputFolder, read_table
 from matchmart.sources.workbook_files import read_workbooks
@@ -80,6 +81,18 @@ def api_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_inventory(values, game_api.DECLARED_ARRAYS)
 
 
+def api_records(
+    spark: SparkSession,
+    data_dir: str,
+    log: str = "snapshot_docs",
+    array: str = "elements",
+    max_columns: int = MAX_COLUMNS,
+) -> DataFrame:
+    """Any array of the API's current documents with a typed column for each field sent: by default the players."""
+    values = field_values(current(read_table(spark, data_dir, log)), "url")
+    return record_table(values, array, "url", max_columns=max_columns)
+
+
 def scan_workbook_files(spark: SparkSession, data_dir: str, sheet: str | None = None) -> DataFrame:
     """The first or the named sheet of every XLSX file below `data_dir`, as rows of cell texts beside their header.
 
