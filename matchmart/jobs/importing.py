@@ -39,9 +39,9 @@ def _responses(files: DataFrame) -> DataFrame:
     )
 
 
-def _decoded(saved: DataFrame, log: str, findings: Warehouse) -> DataFrame:
+def _decoded(saved: DataFrame, log: str, findings: Warehouse, fallback_charset: str | None) -> DataFrame:
     """Saved responses as text. Those that may have lost characters are added to the table `misread_<log>`."""
-    decoded, audit = materialize_as_table(decode_documents(saved, log in HTML_LOGS)), f"misread_{log}"
+    decoded, audit = materialize_as_table(decode_documents(saved, log in HTML_LOGS, fallback_charset)), f"misread_{log}"
     misread = decoded.where(~is_usable()).select("url", "fetch_id", "charset", "verdict")
     if findings.exists(audit):
         misread = misread.union(findings.read(audit))
@@ -49,7 +49,7 @@ def _decoded(saved: DataFrame, log: str, findings: Warehouse) -> DataFrame:
     return decoded
 
 
-def import_reports(saved: DataFrame, target: Target = None) -> DataFrame:
+def import_reports(saved: DataFrame, target: Target = None, fallback_charset: str | None = None) -> DataFrame:
     """Add match reports to the warehouse's `report_pages`, each decoded by its own character set.
 
     `saved` is a request log with bytes as `content` in place of `body`. A `fetch_id` is stored only once,
@@ -58,7 +58,8 @@ def import_reports(saved: DataFrame, target: Target = None) -> DataFrame:
     log, its `players`: the home side's first, and none for an unusable page.
     """
     warehouse, log = open_warehouse(saved.sparkSession, target), "report_pages"
-    decoded = _decoded(saved.select("fetch_id", "url", "fetched_at", "status", "content"), log, warehouse)
+    responses = saved.select("fetch_id", "url", "fetched_at", "status", "content")
+    decoded = _decoded(responses, log, warehouse, fallback_charset)
     store_new_responses(warehouse, log, decoded)
     pages = decoded.select("fetch_id", "url", "charset").distinct()
     likely, _ = split_by_membership(warehouse.read(log), pages, "fetch_id")
@@ -68,12 +69,15 @@ def import_reports(saved: DataFrame, target: Target = None) -> DataFrame:
     return named.withColumn("players", F.coalesce("players", F.array()))
 
 
-def import_saved_pages(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
+def import_saved_pages(
+    spark: SparkSession, data_dir: str, target: Target = None, fallback_charset: str | None = None
+) -> DataFrame:
     """Add the match reports saved as files below `data_dir` to the warehouse's log, each in its own character set.
 
     Files are named by their percent-encoded url. Returns each page's character set and players.
+    `fallback_charset` reads the pages that name no other set than UTF-8, yet plainly are not in it.
     """
-    return import_reports(_responses(_files(spark, data_dir)), target)
+    return import_reports(_responses(_files(spark, data_dir)), target, fallback_charset)
 
 
 def _handed_in(files: DataFrame) -> DataFrame:
@@ -81,7 +85,7 @@ def _handed_in(files: DataFrame) -> DataFrame:
     return files.select(F.col("path").alias("file_path"), modified_at, F.col("content").alias("file_bytes"))
 
 
-def import_files(spark: SparkSession, data_dir: str, files_dir: str) -> DataFrame:
+def import_files(spark: SparkSession, data_dir: str, files_dir: str, fallback_charset: str | None = None) -> DataFrame:
     """Create or extend the season's input tables in `data_dir` from the files in `files_dir`; return their sizes.
 
     `files_dir` has a folder for each request log, whose files are named by their percent-encoded
@@ -110,7 +114,7 @@ def import_files(spark: SparkSession, data_dir: str, files_dir: str) -> DataFram
         rows, path = tables[name], table_path(data_dir, name)
         known = read_table(spark, data_dir, name) if entry_names(spark, path, "*.parquet") else None
         if name in LOGS:
-            rows = _decoded(rows if known is None else unseen_responses(rows, known), name, findings)
+            rows = _decoded(rows if known is None else unseen_responses(rows, known), name, findings, fallback_charset)
         elif name == "mapping_files" and known is not None:
             rows = rows.join(known.select("file_path", "modified_at"), ["file_path", "modified_at"], "left_anti")
         if known is None or name in (*LOGS, "mapping_files"):

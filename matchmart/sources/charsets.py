@@ -17,11 +17,26 @@ from matchmart.sources.responses import USABLE
 _BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8", codecs.BOM_UTF16_LE: "utf-16le", codecs.BOM_UTF16_BE: "utf-16be"}
 # The character sets that web pages are written in, each with the Python codec that reads it.
 _CODECS = {
-    **{name: name for name in "utf-8 ibm866 koi8-r koi8-u macintosh gb18030 big5 euc-jp iso-2022-jp".split()},
+    **{name: name for name in "utf-8 ibm866 koi8-r koi8-u macintosh gb18030 euc-jp iso-2022-jp".split()},
     **{f"windows-{number}": f"cp{number}" for number in (874, *range(1250, 1259))},
     **{f"iso-8859-{number}": f"iso8859-{number}" for number in (*range(2, 9), 10, *range(13, 17))},
     "shift_jis": "cp932",
     "euc-kr": "cp949",
+    "big5": "big5hkscs",
+    "x-mac-cyrillic": "mac-cyrillic",
+}
+# Labels that browsers know and Python does not, each with one that it does.
+_LABELS = {
+    **dict.fromkeys(("unicode-1-1-utf-8", "unicode11utf8", "unicode20utf8"), "utf-8"),
+    **dict.fromkeys(("unicode", "ucs-2", "iso-10646-ucs-2"), "utf-16"),
+    **{f"iso8859{number}": f"iso-8859-{number}" for number in range(1, 16)},
+    "iso-8859-8-i": "iso-8859-8",
+    "koi8": "koi8-r",
+    "koi8-ru": "koi8-u",
+    "mac": "macintosh",
+    "dos-874": "cp874",
+    "windows-31j": "cp932",
+    "windows-949": "cp949",
 }
 # Declarations that browsers read as another set: a wider one, or UTF-8 since the declaration was legible as ASCII.
 _READ_AS = {
@@ -31,6 +46,7 @@ _READ_AS = {
     **dict.fromkeys(("gb2312", "gbk"), "gb18030"),
     "shift_jis": "shift_jis",
     "euc_kr": "euc-kr",
+    "big5": "big5",
     **dict.fromkeys(("utf-16", "utf-16-le", "utf-16-be"), "utf-8"),
 }
 _CHARSET_OF_CODEC = {codecs.lookup(codec).name: charset for charset, codec in _CODECS.items()} | _READ_AS
@@ -50,34 +66,56 @@ def _declarations(page: bytes) -> Iterator[str]:
 
 def _charset_named(label: str) -> str | None:
     try:
-        return label if label in _CODECS else _CHARSET_OF_CODEC[codecs.lookup(label).name]
+        known = _LABELS.get(bare := label.removeprefix("x-"), bare)
+        return label if label in _CODECS else _CHARSET_OF_CODEC[codecs.lookup(known).name]
     except (LookupError, ValueError):
         return None
 
 
-def _decode(content: bytes, is_html: bool) -> tuple[str, str, str]:
-    mark = next(filter(content.startswith, _BYTE_ORDER_MARKS), b"")
-    labels = _declarations(content) if is_html else iter(())
-    named = _BYTE_ORDER_MARKS.get(mark) or _charset_named(next(labels, "utf-8").lower())
-    charset, content = named or "utf-8", content.removeprefix(mark)
+def _read_as(content: bytes, charset: str) -> tuple[str, str, str]:
     try:
-        text, verdict = content.decode(_CODECS.get(charset, charset)), USABLE
+        return content.decode(_CODECS.get(charset, charset)), charset, USABLE
     except UnicodeDecodeError:
-        text, verdict = content.decode(_CODECS.get(charset, charset), "replace"), "undecodable"
+        return content.decode(_CODECS.get(charset, charset), "replace"), charset, "undecodable"
+
+
+def _is_other_than_utf8(content: bytes) -> bool:
+    """Whether most bytes beyond ASCII are not UTF-8. A stray byte or a cut-off last character does not make it so."""
+    valid, consumed = codecs.utf_8_decode(content, "ignore")
+    valid_bytes = len(valid.encode())
+    return consumed - valid_bytes > valid_bytes - len(valid.encode("ascii", "ignore"))
+
+
+def _decode(content: bytes, is_html: bool, fallback: str | None) -> tuple[str, str, str]:
+    if mark := next(filter(content.startswith, _BYTE_ORDER_MARKS), None):
+        return _read_as(content.removeprefix(mark), _BYTE_ORDER_MARKS[mark])
+    labels = _declarations(content) if is_html else iter(())
+    named = _charset_named(next(labels, "utf-8").lower())
+    text, charset, verdict = _read_as(content, named or "utf-8")
+    if fallback and charset == "utf-8" and verdict != USABLE and _is_other_than_utf8(content):
+        assumed, _, outcome = _read_as(content, fallback)
+        if outcome == USABLE:
+            return assumed, fallback, "assumed_charset"
     return text, charset, verdict if named else "unknown_charset"
 
 
-def decode_documents(saved: DataFrame, is_html: bool = True) -> DataFrame:
+def decode_documents(saved: DataFrame, is_html: bool = True, fallback_charset: str | None = None) -> DataFrame:
     """Replace each row's bytes in `content` by their text as `body`, the `charset` used and a `verdict`.
 
     A byte-order mark decides; else, in HTML, the first meta declaration anywhere on the page; else UTF-8. No
     document is lost: one with an `unknown_charset` is read as UTF-8, and `undecodable` bytes become U+FFFD.
     Null bytes, as of a failed request, give a null body.
+
+    Old sites often declare nothing, or UTF-8 falsely. A document without a mark that would be read as UTF-8 but
+    plainly is not is read in `fallback_charset`, if one is given and fits all its bytes: `assumed_charset`.
     """
+    fallback = fallback_charset and _charset_named(fallback_charset.lower())
+    if fallback_charset and not fallback:
+        raise ValueError(f"unknown character set: {fallback_charset}")
 
     def decode(batch: pa.RecordBatch) -> Sized:
         for place, content in enumerate(batch["content"]):
-            decoded = _decode(content.as_py(), is_html) if content.is_valid else (None, None, USABLE)
+            decoded = _decode(content.as_py(), is_html, fallback) if content.is_valid else (None, None, USABLE)
             yield (place, *decoded), len(decoded[0] or "")
 
     others = [name for name in saved.columns if name != "content"]

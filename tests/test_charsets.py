@@ -3,6 +3,8 @@
 import codecs
 from urllib.parse import quote
 
+import pytest
+
 from matchmart.jobs.importing import import_reports, import_saved_pages
 from matchmart.plans.appearances import resolve_players
 from matchmart.schemas import RESPONSE
@@ -22,6 +24,14 @@ READABLE = [
     ('<META content="text/html;CHARSET = \'KOI8-R\'" HTTP-EQUIV=content-type>Йона', "koi8-r", "koi8-r"),
     ("<meta charset=Shift_JIS>香川①", "cp932", "shift_jis"),
     ("<meta charset=gb2312>武磊", "gbk", "gb18030"),
+    ("<meta charset=x-sjis>香川", "cp932", "shift_jis"),
+    ("<meta charset=windows-949>손흥민", "cp949", "euc-kr"),
+    ("<meta charset=big5-hkscs>陳喆", "big5hkscs", "big5"),
+    ("<meta charset=csbig5>陳", "big5", "big5"),
+    ("<meta charset=X-CP1251>Йона", "cp1251", "windows-1251"),
+    ("<meta charset=x-mac-cyrillic>Йона", "mac-cyrillic", "x-mac-cyrillic"),
+    ("<meta charset=iso88592>Łukasz", "iso8859-2", "iso-8859-2"),
+    ("<meta charset=unicode-1-1-utf-8>Zoë", "utf-8", "utf-8"),
     ("<meta charset=cp1251><meta charset=utf-8>Йона", "cp1251", "windows-1251"),
     ("<meta charset=''><meta name=x content='charset=koi8-r'><metadata charset=koi8-r>Йона", "utf-8", "utf-8"),
     ("<!-- <meta charset=koi8-r> --><script>'<meta charset=koi8-r>'</script>Йона", "utf-8", "utf-8"),
@@ -52,6 +62,22 @@ def test_what_cannot_be_read_is_kept_and_marked(spark):
     ]
 
 
+def test_the_fallback_reads_only_what_plainly_is_not_utf8(spark):
+    expected = {
+        b"Zo\xeb \x8aimon": ("Zoë Šimon", "windows-1252", "assumed_charset"),
+        b"<meta charset=utf-8>Zo\xeb!": ("<meta charset=utf-8>Zoë!", "windows-1252", "assumed_charset"),
+        b"<meta charset=koi8-r>\xeb!": ("<meta charset=koi8-r>К!", "koi8-r", "ok"),
+        "Zoë".encode(): ("Zoë", "utf-8", "ok"),
+        "Zoë".encode() + b"\xff!": ("Zoë\ufffd!", "utf-8", "undecodable"),
+        "Zoë".encode()[:-1]: ("Zo\ufffd", "utf-8", "undecodable"),
+        codecs.BOM_UTF8 + b"\xeb!": ("\ufffd!", "utf-8", "undecodable"),
+        b"\x81!": ("\ufffd!", "utf-8", "undecodable"),
+    }
+    assert decoded(spark, list(expected), fallback_charset="Latin1") == list(expected.values())
+    with pytest.raises(ValueError, match="runes"):
+        decoded(spark, [b""], fallback_charset="runes")
+
+
 def test_a_tag_in_a_json_text_declares_nothing(spark):
     document = '{"news": "<meta charset=koi8-r>Йона"}'
     assert decoded(spark, [document.encode()], is_html=False) == [(document, "utf-8", "ok")]
@@ -69,6 +95,15 @@ def test_a_windows_1252_report_keeps_its_accents_and_finds_its_player(spark, tmp
     assert rows_of(resolved, "player", "player_id") == [("Zoë Šimon", 19), ("Йона", None)]
 
 
+def test_an_undeclared_report_keeps_its_accents_by_the_fallback_and_is_listed(spark, tmp_path):
+    (tmp_path / "pages").mkdir()
+    (tmp_path / "pages" / "a").write_bytes(report_page([line("Zoë Šimon")]).encode("cp1252"))
+    warehouse = ParquetWarehouse(spark, f"{tmp_path}/warehouse")
+    imported = import_saved_pages(spark, f"{tmp_path}/pages", warehouse, "windows-1252")
+    assert rows_of(imported, "charset", "players") == [("windows-1252", ["Zoë Šimon"])]
+    assert rows_of(warehouse.read("misread_report_pages"), "url", "verdict") == [("a", "assumed_charset")]
+
+
 def test_a_later_import_doubles_nothing_and_keeps_the_list_of_misread_pages(spark, tmp_path):
     warehouse = ParquetWarehouse(spark, str(tmp_path))
 
