@@ -1,6 +1,7 @@
 """Sheets of any length, and workbooks read as files. The damaged ones are made up for the tests."""
 
 import io
+import random
 import tracemalloc
 import zipfile
 
@@ -50,6 +51,22 @@ def test_memory_grows_only_by_the_bytes_of_the_shared_texts():
     assert peak(45_000) - peak(15_000) < 30 * 30_000
 
 
+def test_shared_texts_far_larger_than_their_file_are_read_in_any_order_and_in_bounded_memory():
+    def note(number: int) -> str:
+        return f"{number}é" + "x" * 20_000
+
+    order = random.Random(0).sample(range(6000), 6000)
+    texts = "".join(f"<si><t>{note(number)}</t></si>" for number in range(len(order)))
+    cells = "".join(f'<row><c t="s"><v>{number + 1}</v></c></row>' for number in order)
+    content = edited(workbook({1: ["key"]}), {"</sst>": f"{texts}</sst>", "</sheetData>": f"{cells}</sheetData>"})
+    tracemalloc.start()
+    rows = (row for row, _ in read_sheet(io.BytesIO(content)) if row[0] > 1)
+    right = sum(cells == [(note(order[number - 2]), False)] for number, _, cells in rows)
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert right == len(order) and most < len(texts) / 3
+
+
 def test_damage_at_the_end_of_a_long_sheet_gives_no_rows():
     for ending in ("<row><c>", '<row><c t="s"><v>-1</v></c></row>', '<row r="2000000"/>'):
         assert [row for row, _ in read_sheet(io.BytesIO(long_workbook(25_000, ending)))] == [(0, None, None)]
