@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from matchmart.llm.logistic import fit_logistic, sparse_blocks
 from matchmart.llm.spans import let
 from matchmart.llm.url_examples import labelled_urls
-from matchmart.operators.skew import as_lookup, broadcast_if_small
+from matchmart.operators.skew import as_lookup, broadcast_if_small, never_broadcast
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -32,6 +32,8 @@ DEFAULT_RULES = (
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _PENALTY = 1e-5
+# The most rules of one host that are gathered in an array and tried one by one.
+_RULES_PER_HOST = 64
 
 
 class UrlFeatures(NamedTuple):
@@ -112,16 +114,46 @@ def train_url_model(labelled: DataFrame, features: UrlFeatures = UrlFeatures(),
     return UrlModel(features, weights[0].round(6), float(bias[0]))
 
 
+def _host_suffix(labels: int) -> Column:
+    return F.slice(F.split("host", r"\."), -labels, labels)
+
+
+def _longest_by_prefix(addresses: DataFrame, rules: DataFrame, label_counts: Iterable[int]) -> DataFrame:
+    """The winning rule of each distinct `host` and `path` that has one, however many rules a host has.
+
+    A path is cut at each length that its host's rules have, and the pieces are looked up. Only those lengths
+    are gathered per host, and they cannot outnumber the characters of its longest rule.
+    """
+    lengths = rules.groupBy("suffix").agg(F.collect_set(F.length("rule.path")).alias("lengths"))
+    by_start = rules.groupBy("suffix", F.col("rule.path").alias("start")).agg(F.max("rule").alias("rule"))
+    suffix = F.explode(F.array(*map(_host_suffix, label_counts))).alias("suffix")
+    asked = addresses.select("host", "path", suffix).join(never_broadcast(as_lookup(lengths)), "suffix")
+    cuts = asked.withColumn("length", F.explode(F.filter("lengths", lambda length: length <= F.length("path"))))
+    starts = cuts.select("host", "path", "suffix", F.left("path", "length").alias("start"))
+    fitting = starts.join(never_broadcast(as_lookup(by_start)), ["suffix", "start"])
+    return fitting.groupBy("host", "path").agg(F.max("rule").alias("listed"))
+
+
 def _with_longest_rule(addresses: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add the winning rule as `listed`. A host is looked up once for each number of labels that a rule's host has."""
+    """Add the winning rule as `listed`. A host is looked up once for each number of labels that a rule's host has.
+
+    A platform whose users' pages are listed one by one has too many rules for that, and goes by prefix instead.
+    """
     rules = rules.select(_ascii_lower(F.col("host")).alias("host"), "path", "verdict").dropna().distinct()
     text = F.concat("host", "path")
     rule = F.struct(F.length(text), F.length("host"), "verdict", text.alias("rule"), "path")
     rules = rules.select(F.split("host", r"\.").alias("suffix"), rule.alias("rule"))
     found = addresses.withColumn("listed", F.lit(None).cast(rules.schema["rule"].dataType))
-    for labels, count in rules.groupBy(F.size("suffix")).count().collect():
+    sizes = rules.groupBy("suffix").count()
+    levels = sizes.groupBy(F.size("suffix")).agg(F.sum("count"), F.max("count")).collect()
+    if crowded_levels := [labels for labels, _, most in levels if most > _RULES_PER_HOST]:
+        crowded = as_lookup(sizes.where(F.col("count") > _RULES_PER_HOST).select("suffix"))
+        winners = _longest_by_prefix(addresses, rules.join(crowded, "suffix", "left_semi"), crowded_levels)
+        found = addresses.join(never_broadcast(as_lookup(winners)), ["host", "path"], "left")
+        rules = rules.join(crowded, "suffix", "left_anti")
+    for labels, count, _ in levels:
         hosts = rules.where(F.size("suffix") == labels).groupBy("suffix").agg(F.collect_list("rule").alias("rules"))
-        found = found.withColumn("suffix", F.slice(F.split("host", r"\."), -labels, labels))
+        found = found.withColumn("suffix", _host_suffix(labels))
         found = found.join(broadcast_if_small(as_lookup(hosts), count), "suffix", "left")
         fitting = F.filter("rules", lambda each: F.col("path").startswith(each["path"]))
         found = found.withColumn("listed", F.greatest("listed", F.array_max(fitting))).drop("suffix", "rules")

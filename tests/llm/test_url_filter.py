@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from matchmart.llm import url_filter
 from matchmart.llm.queries import read_corpus_table, url_verdicts
 from matchmart.llm.url_examples import labelled_urls
 from matchmart.llm.url_filter import (
@@ -76,8 +77,8 @@ def test_probabilities_equal_a_plain_sum_of_weights(spark, model):
         assert row.block_probability == pytest.approx(1 / (1 + math.exp(-log_odds)))
 
 
-@pytest.mark.parametrize("broadcast_rows", [1000, 0])
-def test_random_rules_equal_a_plain_matcher(spark, model, monkeypatch, broadcast_rows):
+@pytest.mark.parametrize("broadcast_rows, rules_per_host", [(1000, 64), (0, 64), (0, 2)])
+def test_random_rules_equal_a_plain_matcher(spark, model, monkeypatch, broadcast_rows, rules_per_host):
     chance = random.Random(2)
 
     def pieces(most: int) -> list[str]:
@@ -86,12 +87,21 @@ def test_random_rules_equal_a_plain_matcher(spark, model, monkeypatch, broadcast
     rules = [(chance.choice(["allow", "block"]), ".".join(pieces(3)), "/" + "/".join(pieces(2))) for _ in range(80)]
     urls = [f"http://{'.'.join(pieces(4)).upper()}/{'/'.join(pieces(3))}" for _ in range(1000)]
     monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(url_filter, "_RULES_PER_HOST", rules_per_host)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         found = judged(spark, urls, model, [*rules, ("block", None, "/"), (None, "a", "/")])
     assert [row[1:5] for row in found] == [plain_reading(url, rules, row[5]) for url, row in zip(urls, found)]
     assert len(found) == len(urls)
 
 
+def test_one_host_may_have_any_number_of_rules(spark, model):
+    users = spark.range(0, 100_000, 2).selectExpr("'block' verdict", "'blogs.test' host", "'/u' || id || '/' path")
+    rules = users.unionByName(rule_table(spark, [("allow", "test", "/")]))
+    pages = spark.range(20_000).selectExpr("id AS page_id", "'http://www.blogs.test/u' || id || '/post' AS url")
+    kept = keep_allowed_pages(pages.union(pages), model, rules)
+    assert kept.groupBy(F.col("page_id") % 2).count().collect() == [(1, 20_000)]
+
+
 def test_odd_rows(spark, model):
     long = "/en/" + "é" * 300_000
     expected = {
