@@ -202,6 +202,25 @@ class Manifest:
         )
         return folded.withColumn("verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)))
 
+    def differences(self, documents: DataFrame) -> DataFrame:
+        """Each `doc_id` for which a whole copy of the data set differs from the manifest; none for a true copy.
+
+        Proofs show only that the rows present belong to the data set. This also finds those that were lost or
+        multiplied: `lacking` counts the id's leaves without a row, and `surplus` its rows without a leaf. With
+        both the `status` is `changed`, and otherwise `missing`, `repeated`, or `added` for rows never listed.
+        Null is an id like any other, further columns are ignored, and from an empty table every id is missing.
+        """
+        listed = self._read("groups/leaves").select("doc_id", "digest", F.lit(-1).alias("excess"))
+        present = documents.select("doc_id", _leaf(self.head.fields), F.lit(1))
+        rows = listed.union(present).groupBy("doc_id", "digest")
+        balances = rows.agg(F.sum("excess").alias("excess"), (F.min("excess") < 0).alias("is_listed"))
+        excess, none = F.col("excess"), F.lit(0)
+        lacking, surplus = F.sum(F.greatest(-excess, none)), F.sum(F.greatest(excess, none))
+        status = F.when(surplus == 0, "missing").when(lacking > 0, "changed").when(F.every("is_listed"), "repeated")
+        return balances.where(excess != 0).groupBy("doc_id").agg(
+            status.otherwise("added").alias("status"), lacking.alias("lacking"), surplus.alias("surplus")
+        )
+
 
 def write_manifest(
     documents: DataFrame,

@@ -16,7 +16,7 @@ from matchmart.llm.bpe import round_trip
 from matchmart.llm.decontamination import find_contamination
 from matchmart.llm.license_scan import background_paragraphs, scan_licenses, train_license_model
 from matchmart.llm.main_text import extract_main_text
-from matchmart.llm.merkle import proof_siblings, write_manifest
+from matchmart.llm.merkle import Manifest, proof_siblings, write_manifest
 from matchmart.llm.quality_neighbours import score_by_neighbours, train_neighbour_model
 from matchmart.llm.quality_rules import judge_quality, train_quality_model
 from matchmart.llm.secret_scan import RULES, find_secrets
@@ -163,20 +163,31 @@ def manifest_proofs(
     return summarize_proofs(manifest.verify(read_corpus_table(spark, copy_dir or data_dir, "documents")))
 
 
-def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 4) -> DataFrame:
+def manifest_differences(spark: SparkSession, data_dir: str, manifest_dir: str) -> DataFrame:
+    """The documents that were lost, changed, repeated or added since the manifest in `manifest_dir` was written."""
+    return Manifest(spark, manifest_dir).differences(read_corpus_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(
+    spark: SparkSession, data_dir: str, components: int = 4, model_dir: str | None = None
+) -> DataFrame:
     """Each finite embedding's whitened coordinate along each leading component, with how well the whitening holds.
 
     Vectors are rounded down to 256ths, and each distinct one is fitted once, so copies do not bend the components.
     Null vectors and those with a null or non-finite entry give no rows, and an empty table gives none. Repeated rows
-    each get theirs. Along a component without variance `whitened` is 0, and a `deviation` beyond 64 bits is null.
+    each get theirs. Along a component without variance `whitened` is 0. `deviation` grows with the squared count
+    and is null beyond 64 bits; `wide_deviation` holds it up to 38 digits. The model is stored in `model_dir`, if given.
     """
     finite = read_corpus_table(spark, data_dir, "embeddings").where(whitening.is_finite(F.col("embedding")))
     rows = finite.select("vec_id", whitening.quantized(F.col("embedding")).alias("vector"))
     distinct = materialize_as_table(rows.select("vector").distinct())
     model = whitening.fit_whitening(distinct, "vector", components)
-    deviation = whitening.scaled_deviation(F.col("vector"), model)
+    if model_dir:
+        whitening.write_whitening(spark, model, model_dir)
+    deviation, wide = (whitening.scaled_deviation(F.col("vector"), model, kind) for kind in ("bigint", "decimal(38,0)"))
     projected = whitening.whiten(rows, "vector", model).select("*", F.explode(F.array(deviation)).alias("deviation"))
-    return projected.select("vec_id", "deviation", F.posexplode("whitened")).select(
+    projected = projected.withColumn("wide_deviation", F.coalesce("deviation", wide))
+    return projected.select("vec_id", "deviation", "wide_deviation", F.posexplode("whitened")).select(
         "vec_id",
         (F.col("pos") + 1).alias("component"),
         F.lit(model.count).cast("bigint").alias("n"),
@@ -184,6 +195,7 @@ def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 4)
         F.col("col").alias("whitened"),
         F.lit(model.explained.tolist()).cast("array<double>")[F.col("pos")].alias("explained"),
         F.lit(whitening.identity_error(distinct, "vector", model)).alias("identity_error"),
+        "wide_deviation",
     )
 
 

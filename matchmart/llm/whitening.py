@@ -5,12 +5,13 @@ and Spark adds those up into the covariance. Only that matrix is collected, whos
 alone. Its leading components are broadcast, so projecting takes no shuffle.
 """
 
+import json
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.llm.eigenpairs import leading_eigenpairs
@@ -143,12 +144,26 @@ def identity_error(rows: DataFrame, column: str, model: Whitening) -> float:
     return float(np.abs(covariance - np.diag(model.variances > 0)).max(initial=0))
 
 
-def scaled_deviation(vector: Column, model: Whitening) -> Column:
-    """An integer vector's squared distance from the mean, times the squared count: exact, or null beyond 64 bits."""
+def scaled_deviation(vector: Column, model: Whitening, kind: str = "bigint") -> Column:
+    """An integer vector's squared distance from the mean, times the squared count: exact, or null beyond `kind`."""
 
     def square(entry: Column, total: Column) -> Column:
-        offset = F.try_subtract(F.try_multiply(F.coalesce(entry, F.lit(0)), F.lit(model.count)), total)
+        offset = F.try_subtract(F.try_multiply(F.coalesce(entry, F.lit(0)).cast(kind), F.lit(model.count)), total)
         return F.try_multiply(offset, offset)
 
     squares = F.zip_with(vector, F.lit(model.sums).cast("array<bigint>"), square)
-    return F.aggregate(squares, F.lit(0).cast("bigint"), F.try_add)
+    return F.aggregate(squares, F.lit(0).cast(kind), F.try_add)
+
+
+def write_whitening(spark: SparkSession, model: Whitening, folder: str) -> None:
+    """Store a model in a new `folder`, so that later vectors, such as search queries, get the same coordinates."""
+    plain = [part.tolist() if isinstance(part, np.ndarray) else part for part in model]
+    spark.range(1, numPartitions=1).select(F.lit(json.dumps(dict(zip(model._fields, plain))))).write.text(folder)
+
+
+def read_whitening(spark: SparkSession, folder: str) -> Whitening:
+    """Exactly the model that `write_whitening` stored."""
+    stored = json.loads(spark.read.text(folder).first()[0])
+    mean, variances = np.array(stored["mean"]), np.array(stored["variances"])
+    components = np.reshape(stored["components"], (len(mean), len(variances)))
+    return Whitening(**stored)._replace(mean=mean, components=components, variances=variances)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from matchmart.llm.merkle import LEAF_FIELDS, Manifest, TreeShape, write_manifest
-from matchmart.llm.queries import manifest_proofs, read_corpus_table, summarize_proofs
+from matchmart.llm.queries import manifest_differences, manifest_proofs, read_corpus_table, summarize_proofs
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, table, with_clashing_columns
 
@@ -77,6 +77,20 @@ def test_a_stored_manifest_tells_original_changed_and_foreign_rows_apart(spark,
         write_manifest(table(spark, rows, SCHEMA), str(tmp_path))
 
 
+def test_a_whole_copy_shows_its_lost_changed_repeated_and_added_rows(spark, tmp_path):
+    def row(doc_id: int | None, text: str | None = "x") -> tuple:
+        return doc_id, "web", "en", 1, text
+
+    original = table(spark, list(map(row, (None, 1, 2, 3, 4, 5, 5, 6))), SCHEMA)
+    manifest = write_manifest(original, f"{tmp_path}/manifest")
+    copy = [row(None, ""), row(1), row(3, None), *[row(4)] * 3, row(5), row(6), row(6, "y"), row(7)]
+    with_clashing_columns(table(spark, copy, SCHEMA)).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(None, "changed", 1, 1), (2, "missing", 1, 0), (3, "changed", 1, 1), (4, "repeated", 0, 2)]
+    expected += [(5, "missing", 1, 0), (6, "added", 0, 1), (7, "added", 0, 1)]
+    assert_rows(manifest_differences(spark, str(tmp_path), manifest.folder), expected)
+    assert manifest.differences(original).isEmpty() and manifest.differences(original.limit(0)).count() == 7
+
+
 def test_odd_rows(spark, tmp_path, limit_groups):
     limit_groups(100)
     rows = [(1, None, None, None, text) for text in ODD_TEXTS] + [(None,) * 5, (None, "-", "", -1, "1:-")]

@@ -7,7 +7,7 @@ import pytest
 
 from matchmart.llm.eigenpairs import leading_eigenpairs
 from matchmart.llm.queries import read_corpus_table, whitened_embeddings
-from matchmart.llm.whitening import fit_whitening, identity_error, whiten
+from matchmart.llm.whitening import fit_whitening, identity_error, read_whitening, whiten, write_whitening
 from tests.comparing import assert_rows
 from tests.llm.corpus import table, with_clashing_columns
 
@@ -57,7 +57,8 @@ def plain_whitening(rows: list[tuple]) -> list[tuple]:
         for vec_id, vector in steps:
             deviation = sum((n * x - total) ** 2 for x, total in zip(vector, sums))
             along = float((vector - fitted.mean(axis=0)) @ axis * np.sign(axis[np.abs(axis).argmax()]))
-            results.append((vec_id, component, n, deviation, along / value**0.5, value / covariance.trace(), 0.0))
+            explained = value / covariance.trace()
+            results.append((vec_id, component, n, deviation, along / value**0.5, explained, 0.0, deviation))
     return results
 
 
@@ -86,13 +87,23 @@ def test_unusable_vectors_go_and_copies_are_fitted_once(query):
 def test_directions_without_variance_short_vectors_and_empty_tables(query):
     line = [(1, 1, 2, 65536, 1.0, 1.0), (2, 1, 2, 65536, -1.0, 1.0)]
     line += [(1, 2, 2, 65536, 0.0, 0.0), (2, 2, 2, 65536, 0.0, 0.0)]
-    assert_rows(query([(1, [0.0, 1.0]), (2, [])]), [(*row, 0.0) for row in line])
-    assert_rows(query([(1, [0.5])]), [(1, 1, 1, 0, 0.0, 0.0, 0.0)])
+    assert_rows(query([(1, [0.0, 1.0]), (2, [])]), [(*row, 0.0, 65536) for row in line])
+    assert_rows(query([(1, [0.5])]), [(1, 1, 1, 0, 0.0, 0.0, 0.0, 0)])
     assert query([]).isEmpty() and query([(1, None)]).isEmpty()
 
 
-def test_a_deviation_beyond_64_bits_is_null(query):
-    assert_rows(query([(1, [1e12]), (2, [-1e12])]), [(1, 1, 2, None, 1.0, 1.0, 0.0), (2, 1, 2, None, -1.0, 1.0, 0.0)])
+def test_a_deviation_beyond_64_bits_is_null_and_exact_in_the_wide_column(query):
+    entry, exact = 1e12 + 1, (2 * 256 * (10**12 + 1)) ** 2
+    expected = [(1, 1, 2, None, 1.0, 1.0, 0.0, exact), (2, 1, 2, None, -1.0, 1.0, 0.0, exact)]
+    assert_rows(query([(1, [entry]), (2, [-entry])]), expected)
+
+
+@pytest.mark.parametrize("count", [20, 0])
+def test_a_stored_model_comes_back_exactly(spark, tmp_path, count):
+    vectors = np.random.default_rng(2).standard_normal((count, 5))
+    model = fit_whitening(table(spark, enumerate(vectors.tolist()), SCHEMA), "embedding", 3)
+    write_whitening(spark, model, f"{tmp_path}/model")
+    assert all(map(np.array_equal, read_whitening(spark, f"{tmp_path}/model"), model))
 
 
 def test_entries_beyond_64_bits_are_clamped(query):
