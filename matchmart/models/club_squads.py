@@ -1,10 +1,18 @@
 """The exact best squad when only so many players may come from one club."""
 
+from heapq import heappop, heappush
+
 import numpy as np
 
 from matchmart.settings import SQUAD_PLACES
 
 _PLACES = np.array(list(SQUAD_PLACES.values()))
+_SIZE = sum(SQUAD_PLACES.values())
+
+# Multiples of the estimated worth of money. Each gives a valid bound, and the lowest bound counts.
+_RATE_FACTORS = np.array([0, 0.35, 0.6, 0.8, 1, 1.25, 1.7, 3])
+# After this many steps the search has cost about as much as the knapsack, which then takes over.
+_SEARCH_STEPS = 20_000
 
 
 def _contenders(roles: np.ndarray, clubs: np.ndarray, prices: np.ndarray, scores: np.ndarray, limit: int) -> np.ndarray:
@@ -17,13 +25,77 @@ def _contenders(roles: np.ndarray, clubs: np.ndarray, prices: np.ndarray, scores
     return kept
 
 
+def _worth_of_money(roles: np.ndarray, costs: np.ndarray, scores: np.ndarray, spare: int) -> float:
+    """About the lowest charge per unit of cost at which each position's best players are affordable together."""
+    rates = np.ptp(scores) * np.geomspace(1e-4, 1, 64)
+    spent = np.zeros(len(rates))
+    for role, places in enumerate(_PLACES):
+        own = roles == role
+        spent += costs[own][np.argsort(rates[:, None] * costs[own] - scores[own])[:, :places]].sum(axis=1)
+    return rates[min((spent > spare).sum(), len(rates) - 1)]
+
+
+def _best_completions(roles: np.ndarray, ends_club: np.ndarray, gains: np.ndarray, limit: int) -> np.ndarray:
+    """The most `gains` that those after each player can add, whatever they cost.
+
+    The axes are the player, how many are taken from that player's club, how many per position, and the kind of gain.
+    """
+    after = np.empty((len(roles), limit + 1, *(_PLACES + 1), gains.shape[1]))
+    after[-1] = -np.inf
+    after[(-1, slice(None), *_PLACES)] = 0
+    for player in range(len(roles) - 1, 0, -1):
+        here, between = after[player - 1], [slice(None)] * roles[player]
+        here[:] = after[player]
+        with_room = here[(slice(-1), *between, slice(-1))]
+        np.maximum(with_room, after[(player, slice(1, None), *between, slice(1, None))] + gains[player], out=with_room)
+        if ends_club[player - 1]:
+            here[1:] = here[0]
+    return after
+
+
+def _in_best_squads(
+    roles: np.ndarray, clubs: np.ndarray, costs: np.ndarray, scores: np.ndarray, spare: int, limit: int
+) -> list[int] | None:
+    """Which of the players, given club by club, are in some best squad; None if the search does not settle that.
+
+    Charging for money in place of limiting it bounds what a partial squad can still reach. Partial squads are
+    extended in the order of that bound, until none can match a finished one.
+    """
+    if not len(roles) or not np.isfinite(scores).all():
+        return None
+    rates = _worth_of_money(roles, costs, scores, spare) * _RATE_FACTORS
+    ends_club = np.append(clubs[1:] != clubs[:-1], True)
+    after = _best_completions(roles, ends_club, scores[:, None] - costs[:, None] * rates, limit)
+    offers = list(zip(roles.tolist(), costs.tolist(), scores.tolist(), ends_club.tolist()))
+    rounding, bar, found = 1e-9 * (1 + np.abs(scores).max()), -np.inf, set()
+    waiting = [(-np.inf, 0, (), 0, (0,) * len(_PLACES), int(spare), 0.0)]
+    for _ in range(_SEARCH_STEPS):
+        if not waiting or -waiting[0][0] <= bar:
+            return sorted(found)
+        _, player, squad, of_club, taken, money, score = heappop(waiting)
+        if len(squad) == _SIZE:
+            bar = max(bar, score - rounding)
+            found.update(squad)
+            continue
+        role, cost, points, is_last = offers[player]
+        choices = [(squad, of_club, taken, money, score)]
+        if of_club < limit and taken[role] < _PLACES[role] and cost <= money:
+            more = (*taken[:role], taken[role] + 1, *taken[role + 1 :])
+            choices.append(((*squad, player), of_club + 1, more, money - cost, score + points))
+        for squad, of_club, taken, money, score in choices:
+            bound = score + min((after[(player, of_club, *taken)] + rates * money).tolist())
+            if bound > bar:
+                heappush(waiting, (-bound, player + 1, squad, 0 if is_last else of_club, taken, money, score))
+    return None
+
+
 def solve_squad_by_clubs(
     positions: np.ndarray, clubs: np.ndarray, prices: np.ndarray, scores: np.ndarray, budget: int, club_limit: int
 ) -> list[int]:
     """Indices of a full squad with the highest total score within both limits; empty if there is none.
 
-    A knapsack whose state is the players taken from the present club, those taken per position, and
-    the money spent above each position's lowest price. Players are offered club by club.
+    A search with bounds usually proves one squad the best. A knapsack decides between squads that tie, and
+    among all players if the search drags on.
     """
     roles = np.array([list(SQUAD_PLACES).index(position) for position in positions])
     if len(set(roles)) < len(_PLACES):
@@ -33,6 +105,29 @@ def solve_squad_by_clubs(
     if spare < 0:
         return []
     offered = _contenders(roles, clubs, prices, scores, club_limit) & (extra <= spare)
+    order = np.flatnonzero(offered)[np.argsort(clubs[offered], kind="stable")]
+    finalists = _in_best_squads(roles[order], clubs[order], extra[order], scores[order], spare, club_limit)
+    if finalists is not None:
+        if len(finalists) <= _SIZE:
+            return list(order[finalists[::-1]])
+        offered = np.isin(np.arange(len(roles)), order[finalists])
+    return _knapsack(offered, roles, clubs, extra, scores, spare, club_limit)
+
+
+def _knapsack(
+    offered: np.ndarray,
+    roles: np.ndarray,
+    clubs: np.ndarray,
+    extra: np.ndarray,
+    scores: np.ndarray,
+    spare: int,
+    club_limit: int,
+) -> list[int]:
+    """The best squad of the `offered` players, who come club by club.
+
+    The state is the players taken from the present club, those taken per position, and the money spent
+    above each position's lowest price.
+    """
     best = np.full((club_limit + 1, *(_PLACES + 1), spare + 1), -np.inf)
     best[(0,) * (best.ndim - 1)] = 0
     by_club = []

@@ -16,11 +16,20 @@ _WEIGHT_DECIMALS = 7
 
 
 def split_examples(
-    rows: DataFrame, keep: Sequence[str], features: Sequence[Column | str], label: str, cutoff: date
+    rows: DataFrame,
+    keep: Sequence[str],
+    features: Sequence[Column | str],
+    label: str,
+    cutoff: date,
+    stored: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
-    """Compute the features once; return the training rows, whose `day` is before `cutoff`, and the others."""
+    """Compute the features once; return the training rows, whose `day` is before `cutoff`, and the others.
+
+    If `rows` are `stored` already, the features are not stored as well, but worked out whenever they are read.
+    """
     inputs = F.array(*features).cast("array<double>").alias("inputs")
-    examples = materialize(rows.select(*keep, "day", inputs, F.col(label).cast("double").alias("label")))
+    examples = rows.select(*keep, "day", inputs, F.col(label).cast("double").alias("label"))
+    examples = examples if stored else materialize(examples)
     training = examples.where(F.col("day") < cutoff).select(array_to_vector("inputs").alias("features"), "label")
     return training, examples.where(F.col("day") >= cutoff)
 

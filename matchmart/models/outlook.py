@@ -18,13 +18,17 @@ from matchmart.models.learning import learn_amount, split_examples
 from matchmart.operators.reshape import both_sides
 from matchmart.operators.selection import last_rows, top_rows
 from matchmart.operators.skew import as_lookup, never_broadcast
-from matchmart.runtime import materialize_together
+from matchmart.runtime import materialize_as_table, materialize_together
 
 # Long spans only: who missed the last match says little about a month from now.
 PLAYER_RECORD = TrackRecord({"points": 2.0, "minutes": 45.0, "ict": 2.0}, {"form": 8, "season": None}, prior_weight=1)
 CONCEDED_RECORD = TrackRecord({"points": 2.0}, {"season": None}, prior_weight=100)
 
 _LISTING = ["player_name", "position_code", "team_id", "price"]
+_SCORING = [
+    *("player_id", "fixture_id", "kickoff_time", "opponent_id", "was_home", "price"),
+    *("points", "minutes", "ict_index"),
+]
 _WEEK = ["league_id", "gw"]
 # A gameweek's matches lie within this many days of its median one.
 _DAYS_FROM_MEDIAN = 3
@@ -106,6 +110,7 @@ def forecast_gameweeks(
     tomorrow = today + timedelta(days=1)
     listed = players.dropna(subset=["player_id"]).select("player_id", *_LISTING)
     once = never_broadcast(last_rows(listed, ["player_id"], _LISTING))
+    history = materialize_as_table(history.select(*_SCORING))
     season, unplayed = materialize_together(
         _results(history, today, "was_home", "price").join(once.select("player_id", "position_code"), "player_id"),
         once.join(coming_fixtures(fixture_list, today, count), "team_id").withColumn("day", F.lit(tomorrow)),
@@ -114,12 +119,14 @@ def forecast_gameweeks(
     archived = _results(player_archive, today, "was_home", "position_code", "price")
     timeline = archived.unionByName(season, allowMissingColumns=True).unionByName(unplayed, allowMissingColumns=True)
     everyone = reduce(DataFrame.union, (part.select("player_id") for part in (player_archive, season, unplayed)))
-    rows = PLAYER_RECORD.added_to(timeline, "player_id", sized_by=everyone)
-    rows = CONCEDED_RECORD.attach(rows, CONCEDED_RECORD.by_day(timeline, "opponent_id"), "opponent_id", "conceded_")
+    rows = CONCEDED_RECORD.attach(timeline, CONCEDED_RECORD.by_day(timeline, "opponent_id"), "opponent_id", "conceded_")
+    rows = PLAYER_RECORD.added_to(rows, "player_id", sized_by=everyone)
+    rows = materialize_as_table(rows.drop("fixture_id", "minutes", "ict"))
     ease = F.col("conceded_season_points")
     features = [*PLAYER_RECORD.columns(), *listing_features(), *setting_features(ease), *position_features(ease)]
     weeks = ["league_id", "gw", "player_id", *_LISTING]
-    training, ahead = split_examples(rows, [*weeks, "opponent_id", "chance", "doubtful"], features, "points", tomorrow)
+    kept = [*weeks, "opponent_id", "chance", "doubtful"]
+    training, ahead = split_examples(rows, kept, features, "points", tomorrow, stored=True)
     points = F.col("chance") * F.greatest(learn_amount(training), F.lit(0.0))
     return ahead.groupBy(*weeks).agg(
         F.count("opponent_id").cast("int").alias("fixtures"),
