@@ -1,11 +1,14 @@
 """Arrays of JSON records as tables with a column for every field, whose names and types are learned from the data."""
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_COLUMNS = 500
@@ -63,7 +66,8 @@ def _common_type(needed: set[str]) -> str:
 
 def _fields(members: DataFrame, taken: Iterable[str], max_columns: int) -> list[Field]:
     """The commonest named members of all records, by name. Of two that would share a name, the commoner keeps it."""
-    seen = members.where("is_named").groupBy("member").agg(F.collect_set("type"), F.count("*").alias("records"))
+    by_type = members.where("is_named").groupBy("member", "type").count()
+    seen = by_type.groupBy("member").agg(F.collect_set("type"), F.sum("count").alias("records"))
     fields, taken = [], {name.lower() for name in taken}
     for member, types, _ in seen.orderBy(F.desc("records"), "member").limit(max_columns).collect():
         stem = re.sub(r"\W", "_", member[1:].lower())[:_NAME_LENGTH] or "_"
@@ -73,6 +77,38 @@ def _fields(members: DataFrame, taken: Iterable[str], max_columns: int) -> list[
     return sorted(fields, key=lambda field: field.name)
 
 
+def _record_parts(members: DataFrame, key: Sequence[str], fields: Sequence[Field]) -> DataFrame:
+    """One row for each run of neighbouring members with the same `key`: a text per field, and a list of the others.
+
+    A record's members usually lie together, so this leaves about one row per record, without a sort.
+    """
+    number = F.lit(None).cast("int")
+    if fields:
+        numbers = F.map_from_arrays(F.lit([field.member for field in fields]), F.lit(list(range(len(fields)))))
+        number = F.try_element_at(numbers, "member")
+    numbered = members.withColumn("_number", number)
+    cells = numbered.select(*key, "_number", F.when(F.isnull("_number"), F.col("member")).alias("member"), "value")
+    names = [field.name for field in fields]
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            changes = [np.asarray(pc.not_equal(batch[name][1:], batch[name][:-1]).fill_null(True)) for name in key]
+            opens = np.append(True, np.any(changes, axis=0))
+            run, column = opens.cumsum() - 1, np.asarray(batch["_number"].fill_null(len(names)))
+            places = np.full((len(names) + 1, run[-1] + 1), -1, np.int32)
+            places[column, run] = np.arange(len(batch))
+            texts = [batch["value"].take(pa.array(place, mask=place < 0)) for place in places[:-1]]
+            unnamed = np.flatnonzero(column == len(names))
+            offsets = pa.array(np.searchsorted(run[unnamed], np.arange(run[-1] + 2)), pa.int32())
+            pairs = batch.select(["member", "value"]).take(unnamed).to_struct_array()
+            arrays = [*batch.select(key).filter(opens).columns, *texts, pa.ListArray.from_arrays(offsets, pairs)]
+            yield pa.record_batch(arrays, [*key, *names, OTHER_FIELDS])
+
+    no_text, no_pairs = F.lit(None).cast("string"), F.lit(None).cast("array<struct<member string, value string>>")
+    shape = cells.select(*key, *(no_text.alias(name) for name in names), no_pairs.alias(OTHER_FIELDS))
+    return cells.mapInArrow(gather, shape.schema.toNullable())
+
+
 def record_table(values: DataFrame, array: str, *document: str, max_columns: int = MAX_COLUMNS) -> DataFrame:
     """One row per entry of a top-level `array` in some `field_values`, whose `document` columns tell documents apart.
 
@@ -86,14 +122,9 @@ def record_table(values: DataFrame, array: str, *document: str, max_columns: int
     """
     members, key = _members(values, array, document), [*document, "entry_no"]
     fields = _fields(members, [*key, OTHER_FIELDS], max_columns)
-    has_column = F.col("member").isin([field.member for field in fields])
-
-    def gathered(wanted: Column) -> Column:
-        return F.map_from_entries(F.sort_array(F.collect_list(F.when(wanted, F.struct("member", "value")))))
-
-    records = members.groupBy(*key).agg(gathered(has_column).alias("_named"), gathered(~has_column).alias("_others"))
-    return records.select(
-        *key,
-        *(F.try_element_at("_named", F.lit(field.member)).cast(field.type).alias(field.name) for field in fields),
-        F.when(F.size("_others") > 0, F.to_json("_others")).alias(OTHER_FIELDS),
+    records = _record_parts(members, key, fields).groupBy(*key).agg(
+        *(F.max(F.col(field.name).cast(field.type)).alias(field.name) for field in fields),
+        F.sort_array(F.flatten(F.collect_list(OTHER_FIELDS))).alias(OTHER_FIELDS),
     )
+    others = F.when(F.size(OTHER_FIELDS) > 0, F.to_json(F.map_from_entries(OTHER_FIELDS)))
+    return records.withColumn(OTHER_FIELDS, others)
