@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from matchmart.operators.batching import Sized, expand_rows
 from matchmart.operators.reshape import with_costly_column
+from matchmart.operators.skew import broadcast_if_small
 from matchmart.runtime import materialize_as_table, session_settings
 from matchmart.sources.json_documents import RecordArrays, parse_objects
 from matchmart.sources.json_leaves import leaves
@@ -97,6 +98,19 @@ def field_values(responses: DataFrame, *carried: str) -> DataFrame:
     return values if refused.isEmpty() else values.union(materialize_as_table(_walked(refused, carried)))
 
 
+def _documents_per_field(values: DataFrame) -> DataFrame:
+    """How many `documents` have each `field_no`.
+
+    A document's fields are noted as bits, 64 to a word, so it takes a row or two in place of one for every field.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("field_no") % 64).cast("int"))
+    per_document = values.groupBy("fetch_id", "fetched_at", F.shiftright("field_no", 6).alias("word"))
+    shapes = per_document.agg(F.bit_or(bit).alias("bits")).groupBy("word", "bits").count()
+    present = shapes.withColumn("place", F.explode(F.lit(list(range(64))))).where(F.getbit("bits", "place") == 1)
+    field_no = (F.col("word") * 64 + F.col("place")).alias("field_no")
+    return present.groupBy(field_no).agg(F.sum("count").alias("documents"))
+
+
 def field_inventory(values: DataFrame, declared: Mapping[str, RecordArrays]) -> DataFrame:
     """Per `source_table`, `field` and `kind` of some responses' `field_values`: how often and when it was sent.
 
@@ -113,10 +127,17 @@ def field_inventory(values: DataFrame, declared: Mapping[str, RecordArrays]) ->
     read_as = F.try_element_at(kinds, F.concat("source_table", "field"))
     fits = F.col("kind").isin(read_as, F.lit("null"))
     field = ["source_table", "field", "kind"]
-    return values.groupBy(*field, "fetch_id", "fetched_at").count().groupBy(*field).agg(
-        F.when(read_as.isNull(), "undeclared").when(fits, "declared").otherwise("other_kind").alias("status"),
-        F.count("*").alias("documents"),
-        F.sum("count").alias("occurrences"),
+    totals = values.groupBy(*field).agg(
+        F.count("*").alias("occurrences"),
         F.min("fetched_at").alias("first_seen"),
         F.max("fetched_at").alias("last_seen"),
     )
+    totals = materialize_as_table(totals.orderBy(*field).withColumn("field_no", F.monotonically_increasing_id()))
+    numbers = totals.select("field_no", *(F.col(name).alias(f"_{name}") for name in field))
+    same_field = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in field]
+    documents = _documents_per_field(values.join(broadcast_if_small(numbers, totals.count()), same_field))
+    return totals.join(documents, "field_no").select(
+        *field,
+        F.when(read_as.isNull(), "undeclared").when(fits, "declared").otherwise("other_kind").alias("status"),
+        *("documents", "occurrences", "first_seen", "last_seen"),
+    )

@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 
 from matchmart.runtime import session_settings
 from matchmart.sources import json_fields, json_leaves
@@ -106,3 +107,15 @@ def test_the_inventory_shows_new_fields_and_changed_kinds(run_on):
         ("/history/*/minutes", "string", "other_kind", 2, 4, 3, 5),
         ("/history/*/xg/0", "number", "undeclared", 2, 4, 3, 5),
     ]
+
+
+def test_the_inventory_counts_documents_without_a_group_for_each_of_their_fields(run_on, capsys):
+    records = {step: {f"f{number}": 1 for number in range(0, 200, step)} for step in range(1, 6)}
+    log = [response(step, "a", history(record, record)) for step, record in records.items()]
+    found = run_on(api_field_inventory, player_docs=log, snapshot_docs=log[:1])
+    found.explain()
+    assert not re.search(r"keys=\[[^]]*field#[^]]*fetch_id", capsys.readouterr().out)
+    senders = {("player_docs", n): sum(n % step == 0 for step in records) for n in range(200)}
+    senders |= {("snapshot_docs", n): 1 for n in range(200)}
+    expected = [(source, f"/history/*/f{n}", count, 2 * count) for (source, n), count in senders.items()]
+    assert_rows(found.select("source_table", "field", "documents", "occurrences"), expected)
