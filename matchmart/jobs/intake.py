@@ -17,7 +17,7 @@ from matchmart.runtime import counting, run_together
 from matchmart.schemas import INPUT_TABLES
 from matchmart.settings import FIRST_INTAKE_DAY, LAST_SAVED_DAY, SEASON_START
 from matchmart.sinks.warehouse import Target, Warehouse, open_warehouse
-from matchmart.sources.responses import LOGS, REPORT_DAYS, UNFILED, fetched_before, unseen_responses
+from matchmart.sources.responses import LOGS, REPORT_DAYS, UNFILED, fetched_before, unseen_responses, without_copies
 from matchmart.sources.tables import InputFolder, Tables
 
 _REFRESHED = (APPEARANCES, *CSV_FOLDERS)
@@ -27,7 +27,7 @@ def store_new_responses(warehouse: Warehouse, log: str, offered: DataFrame) -> i
     """Add to a stored log, once each, the offered responses whose `fetch_id` it lacks. Returns how many they were."""
     offered = offered.select(*INPUT_TABLES[log])
     if not warehouse.exists(log):
-        return counting(offered.dropDuplicates(["fetch_id"]), partial(warehouse.replace, log))[1]
+        return counting(without_copies(offered), partial(warehouse.replace, log))[1]
     stored = warehouse.read(log)
     unfiled = {name: F.lit(value) for name, value in UNFILED.items() if name in stored.columns}
     return counting(unseen_responses(offered, stored).withColumns(unfiled), partial(warehouse.append, log))[1]

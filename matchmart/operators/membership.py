@@ -4,21 +4,24 @@ Keys are hashed into a bitmap, which is broadcast as a table of its non-empty 64
 pass by chance, and more do as the keys run into the tens of millions, so an exact step must follow.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchmart.operators.skew import never_broadcast
+
 BITMAP_WORDS = 1 << 21
 
 
-def _place(key: str) -> tuple[Column, Column]:
-    code = F.xxhash64(key)
+def _place(code: Column) -> tuple[Column, Column]:
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(code, F.lit(64)).cast("int"))
     return F.pmod(F.shiftright(code, 6), F.lit(BITMAP_WORDS)), bit
 
 
 def with_membership(rows: DataFrame, members: DataFrame, key: str) -> tuple[DataFrame, Column]:
     """The rows with two helper columns, and a test on those of whether their `key` may be in `members`."""
-    word, bit = _place(key)
+    word, bit = _place(F.xxhash64(key))
     bitmap = members.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
     return marked, F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))
@@ -28,3 +31,32 @@ def split_by_membership(rows: DataFrame, members: DataFrame, key: str) -> tuple[
     """The rows whose `key` may be in `members`, and those whose key surely is not. Neither are shuffled."""
     marked, possible = with_membership(rows, members, key)
     return marked.where(possible).select(*rows.columns), marked.where(~possible).select(*rows.columns)
+
+
+def once_each(rows: DataFrame, keys: Sequence[str], chosen: DataFrame | None = None) -> DataFrame:
+    """One of the `rows` for each value of `keys`, or only for those in `chosen`, which must all occur in `rows`.
+
+    The keys alone fill two bitmaps: of what to keep, and of what to drop or has copies. A row that only one of
+    them claims is settled in the scan. Just the few that both claim are shuffled, for an exact step.
+    """
+    code = F.xxhash64(*keys)
+    marks = rows.select(code.alias("code"), F.lit(1).alias("copies"), F.lit(chosen is None).alias("chosen"))
+    if chosen is not None:
+        marks = marks.union(chosen.select(code, F.lit(0), F.lit(True)))
+    word, bit = _place(F.col("code"))
+    codes = marks.groupBy("code").agg(F.sum("copies").alias("copies"), F.bool_or("chosen").alias("chosen"))
+    claims = {"_keep": F.col("chosen"), "_drop": ~F.col("chosen") | (F.col("copies") > 1)}
+    bitmaps = codes.groupBy(word.alias("_word")).agg(
+        *(F.bit_or(F.when(claim, bit).otherwise(0)).alias(name) for name, claim in claims.items())
+    )
+
+    word, bit = _place(code)
+    may_stay, may_go = (F.col(name).bitwiseAND(bit) != 0 for name in claims)
+    marked = rows.join(F.broadcast(bitmaps), word == F.col("_word")).where(may_stay)
+    doubtful = marked.where(may_go).select(*rows.columns).dropDuplicates(list(keys))
+    if chosen is not None:
+        # Spark could move a semi join below the bitmaps, where it would shuffle every row.
+        exact = never_broadcast(chosen.select(*(F.col(key).alias(f"_chosen_{key}") for key in keys)).distinct())
+        same_key = [F.col(key).eqNullSafe(F.col(f"_chosen_{key}")) for key in keys]
+        doubtful = doubtful.join(exact, same_key).select(*rows.columns)
+    return marked.where(~may_go).select(*rows.columns).unionByName(doubtful)
