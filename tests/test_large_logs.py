@@ -28,3 +28,13 @@ def test_new_responses_come_once_each(log):
         assert rows_of(responses.without_copies(log)) == rows_of(log.distinct())
         unseen = responses.unseen_responses(log, log.where("fetch_id % 3 = 0"))
     assert rows_of(unseen) == rows_of(log.where("fetch_id % 3 > 0").distinct())
+
+
+def test_current_responses_are_chosen_without_their_bodies(log, capsys):
+    wanted = log.sparkSession.range(30, 80).selectExpr("concat('u', id) AS url")
+    with session_settings(log.sparkSession, AS_IF_LARGE):
+        every, some = responses.current(log), responses.current_among(log, wanted.union(wanted), BROADCAST_ROWS + 1)
+    every.union(some).explain()
+    assert not re.search(r"max_by\(.*body", capsys.readouterr().out)
+    assert rows_of(every) == rows_of(responses.current(log))
+    assert rows_of(some) == rows_of(responses.current(log).join(wanted, "url", "left_semi"))
