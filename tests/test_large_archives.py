@@ -42,3 +42,7 @@ def assert_dealt_once_by_player(spark, capsys, report) -> None:
 
 def test_the_best_value_players(spark, capsys):
     assert_dealt_once_by_player(spark, capsys, players.best_value_players)
+
+
+def test_the_team_of_the_week(spark, capsys):
+    assert_dealt_once_by_player(spark, capsys, squads.team_of_the_week)
