@@ -46,3 +46,7 @@ def test_the_best_value_players(spark, capsys):
 
 def test_the_team_of_the_week(spark, capsys):
     assert_dealt_once_by_player(spark, capsys, squads.team_of_the_week)
+
+
+def test_the_scoring_breakdown(spark, capsys):
+    assert_dealt_once_by_player(spark, capsys, scoring.scoring_breakdown)
