@@ -4,12 +4,17 @@ import re
 
 import pytest
 
+from matchmart.analytics.queries import player_dashboard_extract
 from matchmart.operators import membership
 from matchmart.operators.skew import BROADCAST_ROWS
+from matchmart.plans import queries as plans
+from matchmart.quality.queries import source_reconciliation
 from matchmart.runtime import session_settings
 from matchmart.sources import responses
+from matchmart.steps.joining import join_facts_right
 from tests.building import response, table
 from tests.comparing import rows_of
+from tests.season import season_tables
 
 AS_IF_LARGE = {responses.SHUFFLED_LOG_SETTING: "0"}
 
@@ -38,3 +43,21 @@ def test_current_responses_are_chosen_without_their_bodies(log, capsys):
     assert not re.search(r"max_by\(.*body", capsys.readouterr().out)
     assert rows_of(every) == rows_of(responses.current(log))
     assert rows_of(some) == rows_of(responses.current(log).join(wanted, "url", "left_semi"))
+
+
+def assert_chosen_without_bodies(spark, run_on, monkeypatch, query) -> None:
+    sorted_columns, choose = set(), responses.last_rows
+
+    def note_columns(rows, *arguments):
+        sorted_columns.update(rows.columns)
+        return choose(rows, *arguments)
+
+    monkeypatch.setattr(responses, "last_rows", note_columns)
+    with session_settings(spark, AS_IF_LARGE):
+        found = run_on(query, **season_tables())
+    assert sorted_columns == {"url", *responses.FETCH_ORDER}
+    assert rows_of(found) == rows_of(run_on(query, **season_tables())) != []
+
+
+def test_join_facts_right(spark, run_on, monkeypatch):
+    assert_chosen_without_bodies(spark, run_on, monkeypatch, join_facts_right)
