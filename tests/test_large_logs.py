@@ -61,3 +61,7 @@ def assert_chosen_without_bodies(spark, run_on, monkeypatch, query) -> None:
 
 def test_join_facts_right(spark, run_on, monkeypatch):
     assert_chosen_without_bodies(spark, run_on, monkeypatch, join_facts_right)
+
+
+def test_player_history(spark, run_on, monkeypatch):
+    assert_chosen_without_bodies(spark, run_on, monkeypatch, plans.player_history)
