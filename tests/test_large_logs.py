@@ -65,3 +65,7 @@ def test_join_facts_right(spark, run_on, monkeypatch):
 
 def test_player_history(spark, run_on, monkeypatch):
     assert_chosen_without_bodies(spark, run_on, monkeypatch, plans.player_history)
+
+
+def test_player_statistics(spark, run_on, monkeypatch):
+    assert_chosen_without_bodies(spark, run_on, monkeypatch, plans.player_statistics)
