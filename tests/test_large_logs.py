@@ -69,3 +69,7 @@ def test_player_history(spark, run_on, monkeypatch):
 
 def test_player_statistics(spark, run_on, monkeypatch):
     assert_chosen_without_bodies(spark, run_on, monkeypatch, plans.player_statistics)
+
+
+def test_player_statistics_as_of(spark, run_on, monkeypatch):
+    assert_chosen_without_bodies(spark, run_on, monkeypatch, plans.player_statistics_as_of)
