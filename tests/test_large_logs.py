@@ -73,3 +73,7 @@ def test_player_statistics(spark, run_on, monkeypatch):
 
 def test_player_statistics_as_of(spark, run_on, monkeypatch):
     assert_chosen_without_bodies(spark, run_on, monkeypatch, plans.player_statistics_as_of)
+
+
+def test_source_reconciliation(spark, run_on, monkeypatch):
+    assert_chosen_without_bodies(spark, run_on, monkeypatch, source_reconciliation)
