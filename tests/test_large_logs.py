@@ -77,3 +77,7 @@ def test_player_statistics_as_of(spark, run_on, monkeypatch):
 
 def test_source_reconciliation(spark, run_on, monkeypatch):
     assert_chosen_without_bodies(spark, run_on, monkeypatch, source_reconciliation)
+
+
+def test_player_dashboard_extract(spark, run_on, monkeypatch):
+    assert_chosen_without_bodies(spark, run_on, monkeypatch, player_dashboard_extract)
