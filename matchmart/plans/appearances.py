@@ -8,27 +8,40 @@ from pyspark.sql import functions as F
 from matchmart.functions.football import clean_sheet_chance
 from matchmart.functions.keys import DEFAULT_SITES, Sites, appearance_key, name_key
 from matchmart.operators.reshape import both_sides
-from matchmart.operators.skew import never_broadcast
+from matchmart.operators.skew import BROADCAST_ROWS, dealt_join, join_tasks, never_broadcast
 from matchmart.operators.upsert import UpsertRule
 from matchmart.schemas import APPEARANCE
 
 # A later load corrects an appearance's figures, but not who or which fixture it is about.
 APPEARANCE_RULE = UpsertRule(tuple(APPEARANCE), "appearance_key", kept=("player_id", "opponent_id", "gw", "player"))
 
+# Two elevens with five substitutes each. It only sets numbers of tasks.
+LINES_PER_REPORT = 32
 
-def resolve_players(lines: DataFrame, player_map: DataFrame) -> DataFrame:
+
+def line_tasks(matches: DataFrame, counted: int) -> int:
+    """How many tasks should join the lines of the `counted` reports that `matches` name in `url`."""
+    return join_tasks(matches.dropna(subset=["url"]), ["url", "home_id", "away_id"], counted, LINES_PER_REPORT)
+
+
+def resolve_players(lines: DataFrame, player_map: DataFrame, tasks: int = 1) -> DataFrame:
     """Add `player_id` by exact name and team. It is null for an unlisted name; a repeated one multiplies."""
-    keyed = lines.withColumn("name_key", name_key())
-    return keyed.join(player_map.select("name_key", "player_id"), "name_key", "left").drop("name_key")
+    keyed, crosswalk = lines.withColumn("name_key", name_key()), player_map.select("name_key", "player_id")
+    if tasks > 1 and crosswalk.count() <= BROADCAST_ROWS:
+        crosswalk, tasks = F.broadcast(crosswalk), 1
+    return dealt_join(keyed, crosswalk, ["name_key"], tasks, "left").drop("name_key")
 
 
-def player_match_xg(matches: DataFrame, lines: DataFrame, player_map: DataFrame, *carried: str) -> DataFrame:
+def player_match_xg(
+    matches: DataFrame, lines: DataFrame, player_map: DataFrame, *carried: str, tasks: int = 1
+) -> DataFrame:
     """The expected figures of every appearance in `matches`, whose `url` names their report.
 
     `xcs` is the team's chance for the whole match, however long the player was on.
     """
     sides = both_sides(matches, ["url", "gw", *carried], id=("team_id", "opponent_id"), xg=("xgf", "xga"))
-    return resolve_players(never_broadcast(lines).join(sides, ["url", "side"]), player_map).select(
+    placed = dealt_join(never_broadcast(lines), sides, ["url", "side"], tasks)
+    return resolve_players(placed, player_map, tasks).select(
         *("gw", "player", "player_id", "pos"),
         F.lit(1).alias("played"),
         *("xg", "npxg", "xa"),

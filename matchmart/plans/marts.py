@@ -6,27 +6,49 @@ Every table is a lazy property, so a caller pays only for what it uses.
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.functions.keys import DEFAULT_SITES, Sites
-from matchmart.operators.skew import join_in_shares, never_broadcast
+from matchmart.operators.skew import join_in_shares, join_tasks, never_broadcast
 from matchmart.plans import appearances, dimensions, matches, player_facts
 from matchmart.plans.player_versions import player_versions, with_version_at_kickoff
-from matchmart.runtime import counting, materialize, materialize_as_table, materialize_together, run_together
+from matchmart.runtime import (
+    counting,
+    estimated_bytes,
+    materialize,
+    materialize_as_table,
+    materialize_together,
+    run_together,
+)
 from matchmart.settings import LAST_SAVED_DAY, SEASON_START
 from matchmart.sources.documents import Documents
 from matchmart.sources.game_api import history_rows
 from matchmart.sources.reports import report_lines
+from matchmart.sources.responses import FILE_BYTES_PER_ROW
 from matchmart.sources.schedules import PAIRINGS
 
+# The fixtures of a long season. It only sets numbers of tasks.
+ENTRIES_PER_HISTORY = 50
 
-def _history_of(listings: DataFrame, documents: Documents) -> DataFrame:
+
+class _History(NamedTuple):
+    """History rows, and how many tasks should share them in a join."""
+
+    rows: DataFrame
+    tasks: int
+
+
+def _history_of(listings: DataFrame, documents: Documents) -> _History:
     """Each listing with every history row of the document at its `url`. No other document is parsed."""
     wanted, count = counting(listings, materialize)
     history = history_rows(documents.parsed("player_docs", wanted, count))
-    return join_in_shares(wanted, never_broadcast(history), "url", count)
+    # Entries cannot be counted without parsing them, so the size of the log stands in.
+    saved = estimated_bytes(documents.tables["player_docs"]) // FILE_BYTES_PER_ROW
+    tasks = join_tasks(wanted, ["url"], count, min(saved // max(count, 1) + 1, ENTRIES_PER_HISTORY))
+    return _History(join_in_shares(wanted, never_broadcast(history), "url", count, tasks), tasks)
 
 
 @dataclass
@@ -56,7 +78,8 @@ class StarSchema:
         in_range = matches.matches_between(self.match_list, self.start, self.stop)
         wanted, count = counting(in_range.withColumn("url", self.sites.report_url(F.col("match_link"))), materialize)
         lines = report_lines(self.documents.parsed("report_pages", wanted, count))
-        return appearances.player_match_xg(wanted, lines, self.documents.tables["player_map"])
+        tasks = appearances.line_tasks(wanted, count)
+        return appearances.player_match_xg(wanted, lines, self.documents.tables["player_map"], tasks=tasks)
 
     @cached_property
     def stored_appearances(self) -> DataFrame:
@@ -69,15 +92,19 @@ class StarSchema:
         return self.documents.parsed("snapshot_docs")
 
     @cached_property
-    def squad_scoring(self) -> DataFrame:
-        """Scoring rows in the date range for the whole squads of the teams that played in it."""
+    def _squad_history(self) -> _History:
         # The two sources do not depend on each other up to here, so they are read side by side.
         sources = [lambda: dimensions.player_info(self.snapshots), lambda: self.stored_appearances]
         squads = player_facts.squads_of(*run_together(self.match_list.sparkSession, sources))
         if self.team_id is not None:
             squads = player_facts.squad_of(squads, self.team_id)
         listings = squads.select(self.sites.player_url(F.col("player_id")).alias("url"), "team_id")
-        return player_facts.squad_scoring(_history_of(listings, self.documents), self.start, self.stop)
+        return _history_of(listings, self.documents)
+
+    @cached_property
+    def squad_scoring(self) -> DataFrame:
+        """Scoring rows in the date range for the whole squads of the teams that played in it."""
+        return player_facts.squad_scoring(self._squad_history.rows, self.start, self.stop)
 
     @cached_property
     def player_history(self) -> DataFrame:
@@ -131,7 +158,7 @@ class ApiTables:
     def player_gameweeks(self) -> DataFrame:
         """The whole scoring history of every player that a current snapshot lists."""
         listings = self.dimension_tables["players"].select(self.sites.player_url(F.col("id")).alias("url"))
-        return player_facts.player_gameweeks(_history_of(listings, self.documents))
+        return player_facts.player_gameweeks(_history_of(listings, self.documents).rows)
 
     def published_tables(self) -> dict[str, DataFrame]:
         """All four tables, by name."""

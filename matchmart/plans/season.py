@@ -12,7 +12,7 @@ from matchmart.operators.selection import last_rows
 from matchmart.operators.skew import as_lookup, never_broadcast
 from matchmart.plans import appearances, dimensions, matches
 from matchmart.plans.corrections import leagues_of_hosts
-from matchmart.runtime import materialize
+from matchmart.runtime import counting, materialize
 from matchmart.schemas import INPUT_TABLES
 from matchmart.sources.documents import Documents
 from matchmart.sources.game_api import history_rows_with_setting
@@ -132,7 +132,9 @@ class SeasonArchive:
         return facts.select(*INPUT_TABLES["player_archive"])
 
     def _expected_figures(self) -> DataFrame:
-        wanted = materialize(self.site_matches.withColumn("url", self.sites.report_url(F.col("match_link"))))
-        lines = report_lines(self.documents.parsed("report_pages", wanted))
-        reported = appearances.player_match_xg(wanted, lines, self.documents.tables["player_map"], "match_link")
+        linked = self.site_matches.withColumn("url", self.sites.report_url(F.col("match_link")))
+        wanted, count = counting(linked, materialize)
+        lines = report_lines(self.documents.parsed("report_pages", wanted, count))
+        player_map, tasks = self.documents.tables["player_map"], appearances.line_tasks(wanted, count)
+        reported = appearances.player_match_xg(wanted, lines, player_map, "match_link", tasks=tasks)
         return reported.groupBy("player_id", "match_link").agg(*(F.max(name).alias(name) for name in _EXPECTED))
