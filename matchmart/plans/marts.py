@@ -111,6 +111,11 @@ class StarSchema:
         """`squad_scoring` as it is published."""
         return self.squad_scoring.drop("kickoff_time")
 
+    @cached_property
+    def fact_tasks(self) -> int:
+        """How many tasks should join or group the player facts. An appearance has its scoring row, so those count."""
+        return self._squad_history.tasks
+
     @cached_property
     def player_statistics(self) -> DataFrame:
         """Actual beside expected performance per player and fixture."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.functions.keys import appearance_key
-from matchmart.operators.skew import as_lookup, never_broadcast
+from matchmart.operators.skew import as_lookup, dealt_join, never_broadcast
 from matchmart.schemas import COUNTS, INDICES
 
 _FACT_KEY = ["player_id", "gw", "team_id", "opponent_id"]
@@ -43,10 +43,10 @@ def expected_figures(appearances: DataFrame) -> DataFrame:
     return appearances.drop("player")
 
 
-def beside_expected(history: DataFrame, appearances: DataFrame) -> DataFrame:
+def beside_expected(history: DataFrame, appearances: DataFrame, tasks: int = 1) -> DataFrame:
     """Every scoring row, with the position and expected figures of each matching appearance, or nulls."""
     scoring = [name for name in history.columns if name not in _FACT_KEY]
-    facts = history.join(never_broadcast(expected_figures(appearances)), _FACT_KEY, "left")
+    facts = dealt_join(history, never_broadcast(expected_figures(appearances)), _FACT_KEY, tasks, "left")
     return facts.select(*_FACT_KEY, "pos", *_EXPECTED, *scoring)
 
 

@@ -113,7 +113,7 @@ def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_facts_right(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player facts before zeros are filled in, where a missing figure still differs from a 0."""
     model = StarSchema(Documents(InputFolder(spark, data_dir)))
-    return player_facts.beside_expected(model.player_history, model.stored_appearances)
+    return player_facts.beside_expected(model.player_history, model.stored_appearances, model.fact_tasks)
 
 
 def fill_missing_zero(spark: SparkSession, data_dir: str) -> DataFrame:

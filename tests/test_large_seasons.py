@@ -8,10 +8,12 @@ from matchmart.operators.skew import TASK_ROWS_SETTING, join_tasks
 from matchmart.plans import appearances
 from matchmart.plans import queries as plans
 from matchmart.runtime import session_settings
+from matchmart.steps.joining import join_facts_right
 from tests.comparing import rows_of
 from tests.season import season_tables
 
 AS_IF_LARGE = {TASK_ROWS_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+FACT_KEY = "player_id, gw, team_id, opponent_id"
 
 
 def dealt_keys(rows, capsys) -> list[str]:
@@ -52,3 +54,7 @@ def test_histories_are_dealt_to_meet_their_listings(dealt_by):
 def test_report_lines_are_dealt_to_meet_matches_and_names(dealt_by):
     keys = dealt_by(plans.player_match_xg)
     assert keys.count("url, side") == keys.count("name_key") == 2
+
+
+def test_scoring_rows_are_dealt_to_meet_appearances(dealt_by):
+    assert dealt_by(join_facts_right).count(FACT_KEY) == 2
