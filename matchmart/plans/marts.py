@@ -119,7 +119,7 @@ class StarSchema:
     @cached_property
     def player_statistics(self) -> DataFrame:
         """Actual beside expected performance per player and fixture."""
-        return player_facts.player_statistics(self.player_history, self.stored_appearances)
+        return player_facts.player_statistics(self.player_history, self.stored_appearances, self.fact_tasks)
 
     @cached_property
     def player_statistics_as_of(self) -> DataFrame:
@@ -138,7 +138,7 @@ class StarSchema:
             "player_info": dimensions.player_info(self.snapshots),
             "team_info": dimensions.team_info(self.snapshots),
             "player_history": history,
-            "player_statistics": player_facts.player_statistics(history, self.stored_appearances),
+            "player_statistics": player_facts.player_statistics(history, self.stored_appearances, self.fact_tasks),
         }
 
 

@@ -55,13 +55,13 @@ def with_zero_expectations(facts: DataFrame) -> DataFrame:
     return facts.fillna(0, [name for name in _EXPECTED if name in facts.columns])
 
 
-def player_statistics(history: DataFrame, appearances: DataFrame) -> DataFrame:
+def player_statistics(history: DataFrame, appearances: DataFrame, tasks: int = 1) -> DataFrame:
     """The main fact table: every scoring row with its expected figures, or zeros without any.
 
     `played` means that a report line was matched. It is 0, despite minutes, for an unmapped or
     transferred player and for a match whose gameweek differs between the sources.
     """
-    return with_zero_expectations(beside_expected(history, appearances))
+    return with_zero_expectations(beside_expected(history, appearances, tasks))
 
 
 def player_gameweeks(history: DataFrame, *carried: str) -> DataFrame:

@@ -58,3 +58,7 @@ def test_report_lines_are_dealt_to_meet_matches_and_names(dealt_by):
 
 def test_scoring_rows_are_dealt_to_meet_appearances(dealt_by):
     assert dealt_by(join_facts_right).count(FACT_KEY) == 2
+
+
+def test_the_main_fact_table_is_dealt(dealt_by):
+    assert dealt_by(plans.player_statistics).count(FACT_KEY) == 2
