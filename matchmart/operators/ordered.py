@@ -32,10 +32,15 @@ class OrderedGroups:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: DataFrame | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        sized_by: DataFrame | None = None,
+        dealt: bool = False,
     ) -> Self:
         """Measure the groups (see `split_oversized`) and slice the large ones by range."""
-        whole, oversized, oversized_rows = split_oversized(rows, keys, sized_by)
+        whole, oversized, oversized_rows = split_oversized(rows, keys, sized_by, dealt)
         if oversized is None:
             return cls(keys, order, whole, None)
         slices = min(oversized_rows // max_group_rows(rows.sparkSession) + 1, MAX_SLICES)
@@ -124,5 +129,6 @@ def as_of_join(
         key, F.col(since).alias("_time"), F.lit(False).alias("_event"), F.struct(sequence, *attributes).alias(name)
     )
     probes = events.withColumns({"_time": F.col(at), "_event": F.lit(True)})
-    timeline = OrderedGroups.of(probes.unionByName(changes, allowMissingColumns=True), [key], ["_time", "_event"])
+    merged = probes.unionByName(changes, allowMissingColumns=True)
+    timeline = OrderedGroups.of(merged, [key], ["_time", "_event"], dealt=True)
     return timeline.running(F.max, **{name: F.col(name)}).rows.where("_event").drop("_time", "_event")

@@ -127,7 +127,7 @@ class StarSchema:
         versions = player_versions(self.documents.tables["snapshot_docs"]).drop("element_type", "price", "valid_to")
         dated = with_version_at_kickoff(*materialize_together(self.squad_scoring, versions))
         history = dated.withColumn("team_id", F.coalesce("version.team_id", "team_id")).drop("version", "kickoff_time")
-        return player_facts.player_statistics(history, self.stored_appearances)
+        return player_facts.player_statistics(history, self.stored_appearances, self.fact_tasks)
 
     def published_tables(self) -> dict[str, DataFrame]:
         """The six tables that dashboards load, by name. The scoring rows that two of them share are computed once."""

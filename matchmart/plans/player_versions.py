@@ -31,7 +31,7 @@ def player_versions(snapshot_log: DataFrame) -> DataFrame:
     seen = materialize(sightings(parse_snapshots(good_responses(snapshot_log))))
     state = F.struct("team_id", "element_type", "price")
     timeline = (
-        OrderedGroups.of(seen, ["player_id"], [*FETCH_ORDER, "entry_no"])
+        OrderedGroups.of(seen, ["player_id"], [*FETCH_ORDER, "entry_no"], dealt=True)
         .look_back(1, lambda window: {"changed": ~state.eqNullSafe(F.lag(state).over(window))})
         .where(F.col("changed"))
         .numbered("version_no")

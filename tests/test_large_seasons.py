@@ -7,7 +7,9 @@ import pytest
 from matchmart.operators.skew import TASK_ROWS_SETTING, join_tasks
 from matchmart.plans import appearances
 from matchmart.plans import queries as plans
+from matchmart.plans.player_versions import player_versions
 from matchmart.runtime import session_settings
+from matchmart.sources.tables import read_table
 from matchmart.steps.joining import join_facts_right
 from tests.comparing import rows_of
 from tests.season import season_tables
@@ -62,3 +64,12 @@ def test_scoring_rows_are_dealt_to_meet_appearances(dealt_by):
 
 def test_the_main_fact_table_is_dealt(dealt_by):
     assert dealt_by(plans.player_statistics).count(FACT_KEY) == 2
+
+
+def test_versions_and_the_timeline_of_kickoffs_are_dealt(dealt_by):
+    assert dealt_by(lambda spark, folder: player_versions(read_table(spark, folder, "snapshot_docs"))) == ["player_id"]
+    assert dealt_by(plans.history_team_as_of) == ["player_id"]
+
+
+def test_the_facts_by_team_at_kickoff_are_dealt(dealt_by):
+    assert dealt_by(plans.player_statistics_as_of) == [FACT_KEY, "player_id", FACT_KEY]
