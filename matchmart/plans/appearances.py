@@ -61,18 +61,20 @@ def fixtures_in_window(fixture_list: DataFrame, start: date, stop: date, sites:
     return fixtures.withColumn("url", sites.report_url(sites.match_link(F.col("url_code"))))
 
 
-def lines_in_context(fixtures: DataFrame, lines: DataFrame) -> DataFrame:
+def lines_in_context(fixtures: DataFrame, lines: DataFrame, tasks: int = 1) -> DataFrame:
     """Report lines with the gameweek, date, team and opponent of each fixture that names their `url`."""
     sides = both_sides(fixtures, ["url", "gw", "match_date"], id=("team_id", "opponent_id"))
-    return never_broadcast(lines).join(sides, ["url", "side"])
+    return dealt_join(never_broadcast(lines), sides, ["url", "side"], tasks)
 
 
-def appearance_log(fixtures: DataFrame, lines: DataFrame, player_map: DataFrame, extract_date: Column) -> DataFrame:
+def appearance_log(
+    fixtures: DataFrame, lines: DataFrame, player_map: DataFrame, extract_date: Column, tasks: int = 1
+) -> DataFrame:
     """Keyed warehouse rows for the appearances in `fixtures`, whose `url` names their report.
 
     The extra column `load_order` settles the order in which rows that share a key are applied.
     """
-    rows = resolve_players(lines_in_context(fixtures, lines), player_map)
+    rows = resolve_players(lines_in_context(fixtures, lines, tasks), player_map, tasks)
     load_order = F.struct("match_date", "url", (F.col("side") == "away").alias("away"), "row_no", "team_id")
     stamped = rows.withColumns({"appearance_key": appearance_key(), "extract_date": extract_date})
     return stamped.select(*APPEARANCE, load_order.alias("load_order"))

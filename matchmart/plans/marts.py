@@ -178,5 +178,7 @@ def appearance_batch(
     Only those fixtures' reports are parsed.
     """
     wanted = appearances.fixtures_in_window(documents.tables["fixture_list"], start, stop, sites)
-    lines = report_lines(documents.parsed("report_pages", wanted))
-    return appearances.appearance_log(wanted, lines, documents.tables["player_map"], extract_date)
+    count = wanted.dropna(subset=["url"]).count()
+    lines = report_lines(documents.parsed("report_pages", wanted, count))
+    tasks = appearances.line_tasks(wanted, count)
+    return appearances.appearance_log(wanted, lines, documents.tables["player_map"], extract_date, tasks)

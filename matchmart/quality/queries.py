@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchmart.jobs.audit import write_audit
+from matchmart.operators.skew import tasks_for
 from matchmart.plans.dimensions import api_players
 from matchmart.plans.marts import StarSchema
 from matchmart.plans.queries import appearance_log, audit_unmapped_players, match_list, player_gameweeks
@@ -12,8 +13,8 @@ from matchmart.sinks.warehouse import Target, open_warehouse
 from matchmart.sources.documents import AuditedDocuments
 from matchmart.sources.game_api import history_rows_with_setting
 from matchmart.sources.queries import parsed_log, report_player_rows, schedule_rows
-from matchmart.sources.responses import is_usable
-from matchmart.sources.tables import InputFolder, read_table
+from matchmart.sources.responses import FILE_BYTES_PER_ROW, is_usable
+from matchmart.sources.tables import InputFolder, read_table, table_bytes
 
 QUARANTINE = "quarantined_documents"
 
@@ -73,7 +74,9 @@ def player_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the reports and the game API disagree about minutes, goals or assists."""
-    return reconciliation.source_reconciliation(appearance_log(spark, data_dir), player_gameweeks(spark, data_dir))
+    reported, scored = appearance_log(spark, data_dir), player_gameweeks(spark, data_dir)
+    log_bytes = sum(table_bytes(spark, data_dir, log) for log in ("report_pages", "player_docs"))
+    return reconciliation.source_reconciliation(reported, scored, tasks_for(spark, log_bytes // FILE_BYTES_PER_ROW))
 
 
 def team_xg_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from matchmart.functions.aggregates import or_zero
 from matchmart.functions.keys import DEFAULT_SITES, Sites
 from matchmart.operators.reshape import both_sides
-from matchmart.operators.skew import as_lookup, never_broadcast
+from matchmart.operators.skew import as_lookup, deal, never_broadcast
 from matchmart.plans.matches import played
 
 # The figures that both fact tables hold: their common name, then the report's and the API's column.
@@ -17,10 +17,11 @@ def _differ(one: str, other: str) -> Column:
     return ~F.col(one).eqNullSafe(F.col(other))
 
 
-def source_reconciliation(appearance_log: DataFrame, player_gameweeks: DataFrame) -> DataFrame:
+def source_reconciliation(appearance_log: DataFrame, player_gameweeks: DataFrame, tasks: int = 1) -> DataFrame:
     """Appearances that only one source has, or on whose minutes, goals or assists they disagree.
 
-    Stacking both tables and grouping once both removes repeats and lines the sources up.
+    Stacking both tables and grouping once both removes repeats and lines the sources up. A source has
+    about one row per key, so grouping before the shuffle gains nothing; large ones are dealt over `tasks` first.
     """
     reported = appearance_log.select(
         "appearance_key",
@@ -33,7 +34,8 @@ def source_reconciliation(appearance_log: DataFrame, player_gameweeks: DataFrame
         *(F.col(column).alias(f"api_{figure}") for figure, _, column in _SHARED_FIGURES),
     )
     both = reported.unionByName(scored, allowMissingColumns=True).where(F.col("appearance_key").isNotNull())
-    per_key = both.groupBy("appearance_key").agg(*(F.max(name).alias(name) for name in both.columns[1:]))
+    dealt = deal(both, tasks, "appearance_key")
+    per_key = dealt.groupBy("appearance_key").agg(*(F.max(name).alias(name) for name in both.columns[1:]))
     finding = F.when(F.col("in_api").isNull(), "report_only")
     finding = finding.when(F.col("in_report").isNull(), F.when(F.col("api_minutes") > 0, "api_only"))
     compared = [(f"report_{figure}", f"api_{figure}") for figure, _, _ in _SHARED_FIGURES]

@@ -8,6 +8,7 @@ from matchmart.operators.skew import TASK_ROWS_SETTING, join_tasks
 from matchmart.plans import appearances
 from matchmart.plans import queries as plans
 from matchmart.plans.player_versions import player_versions
+from matchmart.quality.queries import source_reconciliation
 from matchmart.runtime import session_settings
 from matchmart.sources.tables import read_table
 from matchmart.steps.joining import join_facts_right
@@ -73,3 +74,7 @@ def test_versions_and_the_timeline_of_kickoffs_are_dealt(dealt_by):
 
 def test_the_facts_by_team_at_kickoff_are_dealt(dealt_by):
     assert dealt_by(plans.player_statistics_as_of) == [FACT_KEY, "player_id", FACT_KEY]
+
+
+def test_both_sources_are_dealt_to_be_reconciled(dealt_by):
+    assert set(dealt_by(source_reconciliation)) == {"appearance_key", "name_key", "url, side", "url"}
