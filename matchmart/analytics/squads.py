@@ -12,7 +12,7 @@ from matchmart.analytics.archive import KICKOFF_ORDER, distinct_facts
 from matchmart.functions.aggregates import total
 from matchmart.functions.football import by_position
 from matchmart.operators.selection import top_rows
-from matchmart.operators.skew import spread
+from matchmart.operators.skew import split_oversized, spread
 from matchmart.settings import BUDGET, FEWEST_STARTERS, MOST_STARTERS, SQUAD_PLACES, STARTERS
 
 _SQUAD = pa.schema(
@@ -39,12 +39,19 @@ def best_eleven(players: DataFrame, keys: Sequence[str], score: str) -> DataFram
 
 
 def team_of_the_week(player_archive: DataFrame) -> DataFrame:
-    """The highest-scoring valid eleven of each competition and gameweek."""
+    """The highest-scoring valid eleven of each competition and gameweek.
+
+    A task sees too few players of an ordinary gameweek to drop any before the shuffle, so those gameweeks
+    are dealt over as many tasks as their rows call for. An oversized one is shortlisted in every task first.
+    """
     facts = distinct_facts(player_archive, "competition", "gw", "kickoff_time", "position_code", "points")
     weeks = facts.groupBy("competition", "gw", "player_id").agg(
         F.max_by("position_code", F.struct(*KICKOFF_ORDER)).alias("position_code"), total("points").alias("points")
     )
-    return best_eleven(weeks, ["competition", "gw"], "points")
+    keys = ["competition", "gw"]
+    ordinary, oversized, _ = split_oversized(weeks, keys, sized_by=player_archive, dealt=True)
+    elevens = best_eleven(ordinary, keys, "points")
+    return elevens if oversized is None else elevens.unionByName(best_eleven(oversized, keys, "points"))
 
 
 def squad_candidates(

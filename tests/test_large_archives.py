@@ -50,3 +50,17 @@ def test_the_team_of_the_week(spark, capsys):
 
 def test_the_scoring_breakdown(spark, capsys):
     assert_dealt_once_by_player(spark, capsys, scoring.scoring_breakdown)
+
+
+@pytest.mark.parametrize("competition", ["player_id DIV 12", "greatest(player_id DIV 12, 20)"])
+def test_a_task_picks_only_its_share_of_the_elevens(spark, limit_groups, competition):
+    listed = spark.range(12_000).selectExpr("id DIV 2 AS player_id", "id AS fixture_id", "id % 2 AS gw")
+    position = F.lit(list(SQUAD_PLACES))[F.col("player_id") % 4]
+    figures = {"competition": F.expr(competition), "points": F.col("fixture_id") % 13}
+    archive = listed.withColumns({**figures, "position_code": position, "kickoff_time": F.lit(NOON)})
+    plain = rows_of(squads.team_of_the_week(archive))
+    limit_groups(100)
+    with session_settings(spark, {TASK_ROWS_SETTING: "500"}):
+        elevens = squads.team_of_the_week(archive)
+    sizes = [size for _, size in elevens.groupBy(F.spark_partition_id()).count().collect()]
+    assert rows_of(elevens) == plain and max(sizes) <= 750
