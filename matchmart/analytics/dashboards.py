@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matchmart.analytics.archive import distinct_facts
 from matchmart.functions.aggregates import total
-from matchmart.operators.skew import as_lookup
+from matchmart.operators.skew import as_lookup, deal
 
 # The dashboard's filters, each with the amount that it adds to `rolled_up` when it is not set.
 FILTERS = {"competition": 8, "gw": 4, "position_code": 2, "was_home": 1}
@@ -58,14 +58,17 @@ def dashboard_cube(player_archive: DataFrame) -> DataFrame:
     return parts.groupBy("rolled_up", *FILTERS).agg(*figures)
 
 
-def player_dashboard_extract(player_info: DataFrame, team_info: DataFrame, player_statistics: DataFrame) -> DataFrame:
+def player_dashboard_extract(
+    player_info: DataFrame, team_info: DataFrame, player_statistics: DataFrame, tasks: int = 1
+) -> DataFrame:
     """The star schema as one row per player.
 
     Facts are first reduced to one per fixture, so that crosswalk repeats inflate nothing.
-    `unmatched_minutes` shows how much playing time the expected figures miss.
+    `unmatched_minutes` shows how much playing time the expected figures miss. With several `tasks`,
+    one shuffle by player serves both groupings and the join.
     """
     sums = ("minutes", "points", "goals", "assists", "xg", "xa", "xcs")
-    facts = player_statistics.withColumnRenamed("goals_scored", "goals")
+    facts = deal(player_statistics.withColumnRenamed("goals_scored", "goals"), tasks, "player_id")
     per_fixture = facts.groupBy("player_id", "fixture_id").agg(*(F.max(name).alias(name) for name in (*sums, "played")))
     seasons = per_fixture.groupBy("player_id").agg(
         F.count("*").alias("fixtures"),
@@ -74,5 +77,6 @@ def player_dashboard_extract(player_info: DataFrame, team_info: DataFrame, playe
     )
     team_names = as_lookup(team_info.groupBy("team_id").agg(F.min("team_name").alias("team_name")))
     figures = ["fixtures", *sums, "unmatched_minutes"]
-    players = player_info.join(team_names, "team_id", "left").join(seasons, "player_id", "left").fillna(0, figures)
+    named = deal(player_info.join(team_names, "team_id", "left"), tasks, "player_id")
+    players = named.join(seasons, "player_id", "left").fillna(0, figures)
     return players.select("player_id", "player_name", "position_code", "price", "team_name", *figures)

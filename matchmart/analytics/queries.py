@@ -83,7 +83,7 @@ def player_dashboard_extract(
     """The running season's star schema as one row per player."""
     model = StarSchema(Documents(InputFolder(spark, data_dir)), start, stop)
     return dashboards.player_dashboard_extract(
-        player_info(model.snapshots), team_info(model.snapshots), model.player_statistics
+        player_info(model.snapshots), team_info(model.snapshots), model.player_statistics, model.fact_tasks
     )
 
 

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from matchmart.analytics.queries import player_dashboard_extract
 from matchmart.operators.skew import TASK_ROWS_SETTING, join_tasks
 from matchmart.plans import appearances
 from matchmart.plans import queries as plans
@@ -78,3 +79,8 @@ def test_the_facts_by_team_at_kickoff_are_dealt(dealt_by):
 
 def test_both_sources_are_dealt_to_be_reconciled(dealt_by):
     assert set(dealt_by(source_reconciliation)) == {"appearance_key", "name_key", "url, side", "url"}
+
+
+def test_the_dashboard_extract_is_dealt_by_player(dealt_by):
+    keys = dealt_by(player_dashboard_extract)
+    assert keys.count("player_id") == keys.count(FACT_KEY) == 2
